@@ -44,7 +44,6 @@ CONTACT_FIELDS = (
     "notes",
 )
 
-NOTE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 NOTE_SEPARATOR = "\n\n"
 
 
@@ -96,7 +95,7 @@ def append_notes(patched: DataFrame, checked: DataFrame) -> DataFrame:
     rewrites = accepted(checked, UPDATE).where(has_any(["notes"]))
     last_rewrites = rewrites.groupBy("contact_id").agg(F.max("seq").alias("rewritten_by"))
     added = salted_join(accepted(checked, ADD_NOTE), last_rewrites, ["contact_id"], spread_by="seq")
-    entry = F.concat(F.lit("["), utc_text(F.col("received_at"), NOTE_TIME_FORMAT), F.lit("] "), sent("content"))
+    entry = F.concat(F.lit("["), utc_text(F.col("received_at"), separator=" "), F.lit("] "), sent("content"))
     surviving = added.where(F.isnotnull("contact_id") & ~holds(F.col("seq") < F.col("rewritten_by")))
     entries = materialize(surviving.select(F.col("contact_id").alias("id"), "seq", entry.alias("_added")), "notes")
     texts = joined_text(entries, ["id"], ["seq"], "_added", NOTE_SEPARATOR).drop("row_count")

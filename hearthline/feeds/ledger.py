@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.ordering import highest_first
-from hearthline.operators.rows import first_per_key, last_per_key
+from hearthline.operators.rows import first_per_key, last_per_key, replace_keys
 
 FAILED, SKIPPED, PROCESSED = "failed", "skipped", "processed"
 
@@ -56,8 +56,9 @@ def compare_with_ledger(ledger: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def record_files(ledger: DataFrame, states: DataFrame) -> DataFrame:
     """The ledger after a sync: the last processed download of each file name replaces its entry."""
-    processed = states.where(F.col("state") == PROCESSED)
-    return compare_with_ledger(ledger, last_per_key(processed, ["file_name"], ["landed_at", "file_id"])).drop("state")
+    last = last_per_key(states.where(F.col("state") == PROCESSED), ["file_name"], ["landed_at", "file_id"])
+    entries = last.withColumnRenamed("landed_at", "processed_at").select(*ledger.columns)
+    return replace_keys(ledger, entries.select("file_name"), entries)
 
 
 def earliest_good_downloads(files: DataFrame) -> DataFrame:

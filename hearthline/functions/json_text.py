@@ -1,5 +1,7 @@
 """JSON held as text: strict parsing of request bodies, and merging of keys into a document."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,11 +35,14 @@ def first_present(source: Column, keys: tuple[str, ...], default: Column) -> Col
 def with_members(document: Column, **members: Column) -> Column:
     """A JSON object with the members added at top level, in place of any that have the same names.
 
-    The members are spliced into the text, so a document is parsed only when it may hold one of them already.
+    The members are spliced into the text at its end, and namesakes that stand there are cut off first.
+    A document is parsed and written anew only if one of the names occurs elsewhere in it.
     """
+    names = "|".join(map(re.escape, members))
+    cut = F.regexp_replace(document, rf'(?:,\s*"(?:{names})"\s*:\s*(?:\w+|"[^"\\]*")\s*)+(?=}}\s*\z)', "")
     others = F.map_filter(F.from_json(document, "map<string,variant>"), lambda key, _: ~key.isin(*members))
-    kept = F.when(contains_any(document, members), F.to_json(others)).otherwise(document)
-    trimmed = F.btrim(kept, F.lit(_JSON_SPACE))
+    kept = F.when(~contains_any(document, members), document).when(~contains_any(cut, members), cut)
+    trimmed = F.btrim(kept.otherwise(F.to_json(others)), F.lit(_JSON_SPACE))
     inside = F.btrim(F.substr(trimmed, F.lit(2), F.length(trimmed) - 2), F.lit(_JSON_SPACE))
     added = F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(inside, F.lit("")), F.substr(added, F.lit(2))))

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
 _MICROSECOND = timedelta(microseconds=1)
 _DATE_OR_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -18,10 +17,13 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((aware - EPOCH) // _MICROSECOND))
 
 
-def utc_text(time: Column, pattern: str = ISO_SECONDS) -> Column:
-    """Format a timestamp as a clock in UTC shows it."""
+def utc_text(time: Column, separator: str = "T") -> Column:
+    """A timestamp in UTC as yyyy-MM-dd and HH:mm:ss, with the separator between them.
+
+    date_format is no use here: it goes through the session's zone, which may skip an hour in spring.
+    """
     clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.date_format(clock, pattern)
+    return F.replace(F.substring(clock.cast("string"), 1, 19), F.lit(" "), F.lit(separator))
 
 
 def parse_utc(text: Column) -> Column:

@@ -83,7 +83,15 @@ def append_events(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return _run(warehouse, "crm_timeline_events", requests, records.new_timeline_events, write=Table.append)
 
 
+def update_all(warehouse: Warehouse, requests: DataFrame, score: Column | None = None) -> None:
+    """Apply a log to all six tables."""
+    update_contacts(warehouse, requests, score=score)
+    for job in (update_neighborhoods, update_links, update_tasks, update_notes, append_events):
+        job(warehouse, requests)
+
+
 def screen_contact_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """A dry run: quarantine the contact requests that would be refused, and leave the contacts as they are."""
-    refused = contacts.rejected_requests(warehouse.table("crm_contacts").read(), contacts.check_contact_requests(requests))
+    checked = contacts.check_contact_requests(requests)
+    refused = contacts.rejected_requests(warehouse.table("crm_contacts").read(), checked)
     return warehouse.table("screened_requests").replace(refused)

@@ -1,5 +1,7 @@
 """An equi-join that spreads the rows of frequent keys over all tasks."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from hearthline.session import shuffle_partitions
 
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
+SALTS_PER_PARTITION = 8
 
 
 def _within_broadcast_threshold(table: DataFrame) -> bool:
@@ -16,9 +19,19 @@ def _within_broadcast_threshold(table: DataFrame) -> bool:
     return threshold >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    frequent = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the most frequent keys, grouped by the number of salts that they get.
+
+    The keys share a fixed number of salts in proportion to their rows, which bounds the copying on the other side.
+    """
+    frequent = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    rows_per_salt = sum(counts.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    by_salts = defaultdict(list)
+    for hashed, count in counts.items():
+        if count > rows_per_salt:
+            by_salts[2 ** math.ceil(math.log2(count / rows_per_salt))].append(hashed)
+    return by_salts
 
 
 def salted_join(
@@ -27,18 +40,17 @@ def salted_join(
     """Join rows whose keys may be very unevenly spread to a table with few rows per key.
 
     If the table is within the session's broadcast threshold, Spark does not shuffle the rows at all.
-    Otherwise the most frequent keys, null included, are counted first. Their rows are dealt over all tasks by a hash
+    Otherwise the most frequent keys, null included, are counted first. Their rows are dealt over the tasks by a hash
     of `spread_by`, which a retried task repeats exactly, and their table rows are copied to each of those tasks.
-    Any key that is left unsalted holds under a thousand rows or at most a thousandth of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    key_hash = F.xxhash64(*on)
-    hot = [] if _within_broadcast_threshold(table) else _hot_hashes(rows, key_hash)
+    # Equal keys of different types hash differently, so both sides are hashed in the types of the rows.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
+    hot = {} if _within_broadcast_threshold(table) else _hot_keys(rows, key_hash)
     if not hot:
         return rows.join(table, list(on), how)
-    ways = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on})
-    copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -8,13 +8,17 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type carries statistics, so time filters skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs and streams run the same plans many times; the default cache holds only 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without a master, the one given to spark-submit applies."""
+    """The active session as it is, or else a new one. Without a master, the one given to spark-submit applies."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("hearthline").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

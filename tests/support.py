@@ -3,8 +3,11 @@
 import json
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthline.schemas import SCHEMAS
+from hearthline.sources.warehouse import Table
 
 MIDNIGHT = datetime(2025, 4, 14, tzinfo=UTC)
 
@@ -22,6 +26,33 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_write(name: str) -> Iterator[None]:
+    """Make every write to the named warehouse table fail, which stops a job at that point."""
+    write = Table._write
+
+    def unless_named(table: Table, *arguments: object) -> DataFrame:
+        if table.name == name:
+            raise OSError("the store is unreachable")
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", unless_named):
+        yield
+
+
 def at(hours: float) -> datetime:
     """A time that many hours into the day of the test tables."""
     return MIDNIGHT + timedelta(hours=hours)
@@ -106,7 +137,8 @@ def _close(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Both sides hold the same rows, in any order. Floats may differ in their last digits."""
-    names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected)) if expected else []
+    columns = expected[0] if expected else []
+    names = sorted(columns, key=lambda name: any(isinstance(row[name], float) for row in expected))
     left, right = (sorted((tuple(row[n] for n in names) for row in side), key=_sort_key) for side in (actual, expected))
     for got, wanted in zip(left, right):
         assert all(map(_close, got, wanted)), f"got {dict(zip(names, got))}, expected {dict(zip(names, wanted))}"
