@@ -60,8 +60,12 @@ def _validate(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
     """Sync feed files as a stream: on a timer, or once for what has arrived."""
-    spark = warehouse.spark
-    files = stream_feed_folder(spark, options.feeds) if options.feeds else stream_table(spark, options.data, "feed_files")
+    if options.feeds:
+        files = stream_feed_folder(warehouse.spark, options.feeds)
+    elif options.data:
+        files = stream_table(warehouse.spark, options.data, "feed_files")
+    else:
+        raise SystemExit("Name the files to watch with --feeds or --data.")
     if options.once:
         feed_sync.run_feed_sync(warehouse, files)
     else:

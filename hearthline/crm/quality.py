@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.contacts import format_phone, full_name, national_number
 from hearthline.functions.text import empty_as_null
-from hearthline.operators.components import with_cluster_ids
-from hearthline.operators.joins import salted_join
+from hearthline.operators.components import with_clusters
 from hearthline.operators.rows import union_all
 
 # What people type into a form that insists on a phone number.
@@ -32,11 +31,12 @@ def duplicate_contacts(contacts: DataFrame) -> DataFrame:
     email = empty_as_null(F.lower(F.trim("primary_personal_email")))
     phone = F.nullif(national_number(F.col("primary_personal_phone")), F.lit(PLACEHOLDER_PHONE))
     tokens = F.array(F.concat(F.lit("email:"), email), F.concat(F.lit("phone:"), phone))
-    rows = with_cluster_ids(contacts.select("id", "updated_at", tokens.alias("tokens")))
-    clusters = rows.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.max(F.struct("updated_at", "id"))["id"].alias("survivor_id")
+    clustered = with_clusters(
+        contacts.select("id", "updated_at", tokens.alias("tokens")),
+        cluster_size=F.count("*"),
+        survivor_id=F.max_by("id", F.struct("updated_at", "id")),
     )
-    return salted_join(rows, clusters, ["cluster_id"], spread_by="id").select("id", *clusters.columns)
+    return clustered.drop("updated_at")
 
 
 def integrity_audit(

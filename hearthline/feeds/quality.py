@@ -25,8 +25,8 @@ def inspect_records(files: DataFrame) -> DataFrame:
     )
     counted = (state == "ok") & F.isnotnull("record_no")
     keyless = counted & ~non_empty(F.col("listing_key"))
-    price = F.col("fields")["LIST_PRICE"]
-    return scan_files(files.withColumn("size", F.length("content"))).select(
+    price = F.col("list_price")
+    return scan_files(files.withColumn("size", F.length("content")), ["LIST_PRICE"]).select(
         "file_id",
         "file_name",
         state.alias("state"),

@@ -58,18 +58,19 @@ def _split_fields(line: Column) -> Column:
 
 def _distinct_names(names: Column) -> Column:
     """Header names made fit to be map keys: of several equal names, all but the last get their place as a suffix."""
-    return F.transform(
-        names,
-        lambda name, place: F.when(
-            F.array_contains(F.slice(names, place + 2, F.size(names)), name), F.concat_ws("|", name, place + 1)
-        ).otherwise(name),
-    )
+
+    def renamed(name: Column, place: Column) -> Column:
+        comes_again = F.array_contains(F.slice(names, place + 2, F.size(names)), name)
+        return F.when(comes_again, F.concat_ws("|", name, place + 1)).otherwise(name)
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, renamed))
 
 
-def scan_files(files: DataFrame) -> DataFrame:
+def scan_files(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     """Like feed_records, but a file without records gives one row with a null `record_no`."""
     about = [name for name in files.columns if name != "content"]
-    lines, body, header, values = F.col("lines"), F.col("body"), F.col("header"), F.col("values")
+    columns = {"listing_key": KEY_FIELD} | {field.lower(): field for field in picked}
+    lines, body, header, places, values = map(F.col, ("lines", "body", "header", "places", "values"))
 
     cut = computed_once(files, lines=F.regexp_extract_all(_decode(F.col("content")), F.lit(_LINE), 1))
     headed = computed_once(
@@ -79,35 +80,33 @@ def scan_files(files: DataFrame) -> DataFrame:
     chunks = headed.withColumn("header", _distinct_names(F.col("names"))).select(
         *about,
         header,
+        F.transform(F.lit(list(columns.values())), lambda name: F.array_position(header, name) - 1).alias("places"),
         F.posexplode_outer(F.transform(starts, lambda at: F.slice(body, at, CHUNK_RECORDS))).alias("chunk", "lines"),
     )
     dealt = chunks.repartition("file_id", "chunk").select("*", F.posexplode_outer(lines).alias("place", "line"))
 
     padding = F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size(values))
+    fitted = F.slice(F.concat(values, padding), 1, F.size(header))
     return computed_once(dealt.drop("lines"), values=_split_fields(F.col("line"))).select(
         *about,
         header,
         (F.col("chunk").cast("long") * CHUNK_RECORDS + F.col("place") + 1).alias("record_no"),
         "line",
         F.size(values).alias("field_count"),
-        F.get(values, F.array_position(header, KEY_FIELD).cast("int") - 1).alias("listing_key"),
-        F.map_from_arrays(header, F.slice(F.concat(values, padding), 1, F.size(header))).alias("fields"),
+        F.map_from_arrays(header, F.when(F.size(values) == F.size(header), values).otherwise(fitted)).alias("fields"),
+        *(F.get(values, places[index].cast("int")).alias(name) for index, name in enumerate(columns)),
     )
 
 
-def feed_records(files: DataFrame) -> DataFrame:
+def feed_records(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     """One row per record of the files, keyless and repeated ones included.
 
     It has the file's columns but for its content, the file's `header`, `record_no` (from 1), the unsplit `line`,
-    its `field_count`, its `listing_key`, and `fields`, a map from each header name to its value.
-    An empty field is '', one that a short record lacks is null, and surplus fields are left out.
+    its `field_count`, its `listing_key`, and `fields`, a map from each header name to its value. Each `picked` field
+    is also a column, named in lower case, which is much faster than looking it up in the map.
+    An empty field is '', one that the header or a short record lacks is null, and surplus fields are left out.
     """
-    return scan_files(files).where(F.isnotnull("record_no"))
-
-
-def field_columns(names: Sequence[str]) -> list[Column]:
-    """Feed fields as columns, each named as its field in lower case; null where the header lacks the field."""
-    return [F.col("fields")[name].alias(name.lower()) for name in names]
+    return scan_files(files, picked).where(F.isnotnull("record_no"))
 
 
 def keyed_records(files: DataFrame) -> DataFrame:

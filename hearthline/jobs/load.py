@@ -13,7 +13,7 @@ from hearthline.listings.changes import new_listings, submitted_documents, upser
 from hearthline.listings.documents import Shape, to_listings
 from hearthline.listings.reconcile import apply_change_set, change_set, latest_snapshot
 from hearthline.sources.folders import feed_files_from
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ def has_real_listings(listings: DataFrame) -> bool:
     return not listings.where(~F.col("listing_key").startswith(SAMPLE_PREFIX)).isEmpty()
 
 
+@temporary_scratch()
 def full_load(warehouse: Warehouse, source: DataFrame | str, force: bool = False) -> LoadReport:
     """Upsert the newest download of each feed file as flat documents, and retire nothing.
 
@@ -81,6 +82,7 @@ def rebuild_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame
     return table.replace(rows.select(*current.columns))
 
 
+@temporary_scratch()
 def reconcile_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
     """Bring the whole table in line with the newest downloads, touching only what is new, changed or gone.
 

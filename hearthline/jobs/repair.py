@@ -29,8 +29,8 @@ class RepairReport(NamedTuple):
 
 
 def _assess(listings: DataFrame) -> tuple[int, int, int]:
-    counts = listings.groupBy("listing_key").count()
-    repeated, keys, rows = counts.agg(F.count_if(F.col("count") > 1), F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    totals = F.count_if(F.col("count") > 1), F.count("*"), F.zeroifnull(F.sum("count"))
+    repeated, keys, rows = listings.groupBy("listing_key").count().agg(*totals).first()
     log.info("Of %d rows, %d are surplus copies of %d repeated keys.", rows, rows - keys, repeated)
     return repeated, rows - keys, rows
 

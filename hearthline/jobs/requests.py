@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.crm import contacts, links, records
 from hearthline.crm.requests import Applied
+from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
 QUARANTINE = "rejected_requests"
@@ -28,6 +29,7 @@ def _label(job: str, requests: DataFrame) -> str:
     return "" if highest is None else f"{job}-to-{highest}"
 
 
+@temporary_scratch()
 def _run(
     warehouse: Warehouse,
     name: str,
@@ -94,4 +96,4 @@ def screen_contact_requests(warehouse: Warehouse, requests: DataFrame) -> DataFr
     """A dry run: quarantine the contact requests that would be refused, and leave the contacts as they are."""
     checked = contacts.check_contact_requests(requests)
     refused = contacts.rejected_requests(warehouse.table("crm_contacts").read(), checked)
-    return warehouse.table("screened_requests").replace(refused)
+    return warehouse.table("quarantined_contact_requests").replace(refused)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import one_download_per_drop
-from hearthline.feeds.ledger import FAILED, changed_files, download_states, hashed, record_files
-from hearthline.feeds.records import keyed_records
+from hearthline.feeds.ledger import FAILED, hashed, record_files
 from hearthline.jobs.history import logged_run
-from hearthline.listings.sync import apply_records, sync_summary
+from hearthline.listings.sync import apply_changes, read_changes, sync_summary
 from hearthline.sources.folders import feed_files_from
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
 
@@ -23,12 +22,6 @@ class SyncReport(NamedTuple):
     failed_files: DataFrame
 
 
-def read_changes(files: DataFrame, downloads: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The state of each hashed download, and the keyed records of the files that changed. Only those are parsed."""
-    states = materialize(download_states(downloads, ledger), "download-states")
-    return states, materialize(keyed_records(changed_files(files, states)), "records")
-
-
 def waiting_drops(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
     """The files that landed after the last drop that was synced."""
     files = feed_files_from(warehouse.spark, source)
@@ -37,6 +30,7 @@ def waiting_drops(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
     return files if synced is None else files.where(F.col("landed_at") > F.timestamp_micros(F.lit(synced)))
 
 
+@temporary_scratch()
 def sync_drops(warehouse: Warehouse, source: DataFrame | str, job: str = "feed_sync") -> SyncReport:
     """Sync the drops of a download folder or of feed_files rows, in time order and in a single write of the table.
 
@@ -49,11 +43,11 @@ def sync_drops(warehouse: Warehouse, source: DataFrame | str, job: str = "feed_s
         fingerprint = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_id", "file_name", "landed_at"))))
         label = f"sync-{files.agg(fingerprint).first()[0]}"
         current, known = listings.read(before=label), ledger.read(before=label)
-        states, records = read_changes(files, one_download_per_drop(hashed(files)), known)
+        changes = read_changes(files, one_download_per_drop(hashed(files)), known)
 
-        written = listings.replace(apply_records(current, records), label)
-        ledger.replace(record_files(known, states), label)
-        failed = states.where(F.col("state") == FAILED).select("landed_at", "file_id", "file_name", "file_path")
+        written = listings.replace(apply_changes(current, changes), label)
+        ledger.replace(record_files(known, changes.states), label)
+        failed = changes.states.where(F.col("state") == FAILED).drop("hash", "state")
         failed = warehouse.table("failed_downloads").append(failed, label)
-        summaries = warehouse.table("sync_summaries").append(sync_summary(current, records, states), label)
+        summaries = warehouse.table("sync_summaries").append(sync_summary(current, changes), label)
     return SyncReport(written, summaries, failed)

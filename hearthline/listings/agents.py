@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import first_present
 from hearthline.functions.ordering import newest_first, nulls_last
 from hearthline.functions.text import non_empty, null_as_empty, strip
-from hearthline.listings.documents import raw, raw_map, read_keys, top_level_map
+from hearthline.listings.documents import RAW_DATA, has_key, member_text, raw, read_keys, read_members, top
 from hearthline.operators.mentions import count_mentions
-from hearthline.operators.rows import computed_once
 from hearthline.operators.windows import joined_text, numbered
 from hearthline.sources.scratch import materialize
 
@@ -23,20 +21,27 @@ def derive_addresses(listings: DataFrame) -> DataFrame:
 
     An absent part shows as a placeholder and a null part as 'None', so that an auditor can tell the two apart.
     """
-    source = F.col("_source")
-    placeholders = {
-        "STREET_NUMBER": F.lit(""),
-        "STREET_NAME": F.lit("Unknown Street"),
-        "CITY": first_present(top_level_map(), ("City",), F.lit("Unknown City")),
-        "STATE": F.lit("Unknown State"),
-        "ZIP_CODE": F.lit("Unknown Zip"),
+    parts = [
+        member_text("_number", absent=""),
+        member_text("_street", absent="Unknown Street"),
+        member_text("_city", "_town", absent="Unknown City"),
+        member_text("_state", absent="Unknown State"),
+        member_text("_zip", absent="Unknown Zip"),
+    ]
+    keys = {
+        "_number": raw("STREET_NUMBER"),
+        "_street": raw("STREET_NAME"),
+        "_city": raw("CITY"),
+        "_town": top("City"),
+        "_state": raw("STATE"),
+        "_zip": raw("ZIP_CODE"),
+        "_agent": raw("LIST_AGENT"),
     }
-    parts = (F.coalesce(first_present(source, (key,), absent), F.lit("None")) for key, absent in placeholders.items())
     columns = {
-        "address": strip(F.format_string("%s %s, %s, %s %s", *parts)),
-        "list_agent": first_present(source, ("LIST_AGENT",), F.lit("Unknown Agent")),
+        "address": strip(F.format_string("%s %s, %s, %s %s", *(F.coalesce(part, F.lit("None")) for part in parts))),
+        "list_agent": member_text("_agent", absent="Unknown Agent"),
     }
-    return computed_once(listings, _source=raw_map()).where(source.isNotNull()).withColumns(columns).drop("_source")
+    return read_members(listings.where(has_key(RAW_DATA)), **keys).withColumns(columns).drop(*keys)
 
 
 def agent_addresses(listings: DataFrame, agent_id: str) -> DataFrame:

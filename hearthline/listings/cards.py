@@ -5,10 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import first_present
 from hearthline.functions.text import holds
-from hearthline.listings.documents import raw_map, top_level_map
-from hearthline.operators.rows import computed_once
+from hearthline.listings.documents import feed, member_text, read_members
 
 # Each card field with the document keys that can supply it, in order of preference.
 CARD_FIELDS = {
@@ -43,9 +41,12 @@ def with_card_fields(listings: DataFrame, featured: Agent) -> DataFrame:
     A card reads `_raw_data` if the document has it and the top level otherwise, never both. A key that is present
     wins even if its value is null or empty, and a field without any of its keys is ''.
     """
-    source = F.col("_source")
-    fields = {name: first_present(source, keys, F.lit("")) for name, keys in CARD_FIELDS.items()}
-    fields["is_featured"] = holds(fields["list_agent_id"] == featured.id)
-    if featured.name is not None:
-        fields["list_agent_name"] = F.when(fields["is_featured"], featured.name).otherwise(fields["list_agent_name"])
-    return computed_once(listings, _source=F.coalesce(raw_map(), top_level_map())).withColumns(fields).drop("_source")
+    members = {
+        name: {f"_{name}_{place}": feed(key) for place, key in enumerate(keys)} for name, keys in CARD_FIELDS.items()
+    }
+    keys = {column: key for choices in members.values() for column, key in choices.items()}
+    fields = {name: member_text(*choices, absent="") for name, choices in members.items()}
+    cards = read_members(listings, **keys).withColumns(fields).drop(*keys)
+    is_featured = holds(F.col("list_agent_id") == featured.id)
+    agent_name = F.coalesce(F.when(is_featured, featured.name), "list_agent_name")
+    return cards.withColumns({"list_agent_name": agent_name, "is_featured": is_featured})

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from hearthline.functions.json_text import TEXT_MAP, with_members
 from hearthline.functions.status import SOLD
@@ -117,55 +117,58 @@ def feed(name: str) -> Key:
     return Key("feed", name)
 
 
-def _text_fields(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def read_keys(listings: DataFrame, **keys: Key) -> DataFrame:
-    """Add a text column for each document key, null where it is absent.
-
-    A document is parsed once for all keys, and the parser skips the values that are not asked for.
-    """
+def _read(listings: DataFrame, keys: dict[str, Key], kind: DataType) -> DataFrame:
     top_names = sorted({key.name for key in keys.values() if key.level != "raw"})
     raw_names = sorted({key.name for key in keys.values() if key.level != "top"})
 
     def layout(at_top: list[str], inside: list[str]) -> StructType:
-        return _text_fields(at_top).add(RAW_DATA, _text_fields(inside)) if inside else _text_fields(at_top)
+        fields = StructType([StructField(name, kind) for name in at_top])
+        return fields.add(RAW_DATA, layout(inside, [])) if inside else fields
 
     # Spark resolves field names without regard to case, so the parsed fields get names that differ by more than that.
     safe = {name: f"k{place}" for place, name in enumerate(sorted({*top_names, *raw_names}))}
     renamed = layout([safe[name] for name in top_names], [safe[name] for name in raw_names])
     parsed = computed_once(listings, _document=F.from_json("data", layout(top_names, raw_names)).cast(renamed))
-    outer = F.col("_document")
-    inner = outer[RAW_DATA]
 
     def value(key: Key) -> Column:
-        name = safe[key.name]
-        if key.level == "feed":
-            return F.when(inner.isNotNull(), inner[name]).otherwise(outer[name])
-        return (outer if key.level == "top" else inner)[name]
+        nested, name = f"_document.{RAW_DATA}", safe[key.name]
+        paths = {"raw": f"{nested}.{name}", "top": f"_document.{name}"}
+        return F.nvl2(nested, *paths.values()) if key.level == "feed" else F.col(paths[key.level])
 
     return parsed.withColumns({column: value(key) for column, key in keys.items()}).drop("_document")
 
 
+def read_keys(listings: DataFrame, **keys: Key) -> DataFrame:
+    """Add a text column for each document key, null where the key is absent or null.
+
+    A document is parsed once for all keys, and the parser skips the values that are not asked for.
+    """
+    return _read(listings, keys, StringType())
+
+
+def read_members(listings: DataFrame, **keys: Key) -> DataFrame:
+    """Like read_keys, but the columns are variants that are null only where the key is absent. See member_text."""
+    return _read(listings, keys, VariantType())
+
+
+def member_text(*members: str, absent: str) -> Column:
+    """The text of the first of the members that is present, null if it is a JSON null, and `absent` if none is."""
+    return F.coalesce(*members, F.lit(absent).cast("variant")).cast("string")
+
+
 def top_value(name: str) -> Column:
     """The value of one top-level key. For several keys, read_keys is cheaper."""
     return F.get_json_object("data", f"$['{name}']")
 
 
 def top_level_map() -> Column:
-    """All top-level keys and values. Unlike read_keys, a map tells an absent key from a null one."""
+    """All top-level keys and values, for when the keys are not known in advance."""
     return F.from_json("data", TEXT_MAP)
 
 
-def raw_map() -> Column:
-    """All keys and values inside `_raw_data`; null if the document has none."""
-    return F.from_json("data", f"{RAW_DATA} {TEXT_MAP}")[RAW_DATA]
-
-
-def is_auto_sold() -> Column:
-    """Whether the document holds the mark that a sync leaves when it retires a listing."""
-    return holds(F.col("data").contains(AUTO_SOLD) & F.array_contains(F.json_object_keys("data"), AUTO_SOLD))
+def has_key(name: str) -> Column:
+    """Whether the document holds a top-level key. Only documents whose text has the name are parsed."""
+    return holds(F.col("data").contains(name) & F.array_contains(F.json_object_keys("data"), name))
 
 
 def with_sold_marks(sold_at: Column) -> Column:
@@ -178,9 +181,8 @@ def promote_fields(listings: DataFrame) -> DataFrame:
 
     A retired listing keeps its sold status, although its document still has the status from the feed.
     """
-    document = F.col("_document")
-    values = {column: document[key] for column, key in PROMOTED.items()}
-    values["listingstatus"] = F.when(F.map_contains_key(document, AUTO_SOLD), SOLD).otherwise(values["listingstatus"])
-    changed = sum((~value.eqNullSafe(F.col(column))).cast("int") for column, value in values.items())
-    parsed = computed_once(listings, _document=top_level_map())
-    return parsed.withColumns(values | {"changed_columns": changed}).drop("_document")
+    keys = {f"_{column}": top(key) for column, key in PROMOTED.items()} | {"_retired": top(AUTO_SOLD)}
+    values = {column: F.col(f"_{column}") for column in PROMOTED}
+    values["listingstatus"] = F.nvl2("_retired", F.lit(SOLD), values["listingstatus"])
+    changed = sum((~F.equal_null(column, value)).cast("int") for column, value in values.items())
+    return read_keys(listings, **keys).withColumns(values | {"changed_columns": changed}).drop(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.ordering import highest_first, newest_first
 from hearthline.functions.text import all_of, empty_as_null, holds, non_empty, null_as_empty, plain_spelling
 from hearthline.listings.documents import feed, read_keys, top
-from hearthline.operators.components import with_cluster_ids
+from hearthline.operators.components import with_clusters
 from hearthline.operators.joins import salted_join
 from hearthline.operators.paging import largest_groups
 from hearthline.operators.rows import last_per_key
@@ -158,12 +158,11 @@ def relisted_clusters(listings: DataFrame) -> DataFrame:
         F.concat(F.lit("number:"), empty_as_null(F.col("mls_number"))),
         F.when(all_of(non_empty(F.trim(part)) for part in building), address),
     )
-    rows = with_cluster_ids(read.select("id", "listing_key", "updated_at", tokens.alias("tokens")))
-    clusters = rows.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_rows"),
-        F.count_distinct("listing_key").alias("cluster_keys"),
-        F.max(F.struct("updated_at", "id"))["id"].alias("latest_id"),
+    clustered = with_clusters(
+        read.select("id", "listing_key", "updated_at", tokens.alias("tokens")),
+        cluster_rows=F.count("*"),
+        cluster_keys=F.count_distinct("listing_key"),
+        latest_id=F.max_by("id", F.struct("updated_at", "id")),
     )
     is_latest = (F.col("id") == F.col("latest_id")).alias("is_latest")
-    described = salted_join(rows, clusters, ["cluster_id"], spread_by="id")
-    return described.select("id", "listing_key", "cluster_id", "cluster_rows", "cluster_keys", is_latest)
+    return clustered.select("id", "listing_key", "cluster_id", "cluster_rows", "cluster_keys", is_latest)

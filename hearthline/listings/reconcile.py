@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import newest_downloads
 from hearthline.feeds.records import dedup_by_position, keyed_records
-from hearthline.functions.json_text import first_present
-from hearthline.functions.text import holds, strip
+from hearthline.functions.text import strip
 from hearthline.listings.changes import is_unsold, mark_sold, new_listings, update_listings
-from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, Shape, to_listings, top_level_map
+from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, Shape, member_text, read_members, to_listings, top
 from hearthline.listings.duplicates import current_listings
 from hearthline.operators.joins import salted_join
-from hearthline.operators.rows import computed_once
 from hearthline.schemas import CANONICAL_FIELDS
+from hearthline.sources.scratch import materialize
 
 CREATE, UPDATE, UNCHANGED, VANISHED = "create", "update", "unchanged", "vanished"
 
@@ -42,14 +41,14 @@ def change_set(current: DataFrame, snapshot: DataFrame, compare: Sequence[str] =
     an absent document key as '' and a null as 'None'. The structs `old` and `new` hold the compared values unaltered.
     `displaced` says that the stored row was retired or came from another file, so it is stale even if unchanged.
     """
-    document = F.col("document")
-    stored = computed_once(current, document=top_level_map()).select(
+    members = {f"_{key}": top(key) for key in compare}
+    stored = read_members(current, _retired=top(AUTO_SOLD), _source=top(FILE_SOURCE), **members).select(
         "listing_key",
         "id",
         "updated_at",
-        F.struct(*(document[key].alias(key) for key in compare)).alias("old"),
-        _comparable([first_present(document, (key,), F.lit("")) for key in compare]).alias("old_text"),
-        F.when(~F.map_contains_key(document, AUTO_SOLD), document[FILE_SOURCE]).alias("live_source"),
+        F.struct(*(F.col(column).cast("string").alias(key.name) for column, key in members.items())).alias("old"),
+        _comparable([member_text(column, absent="") for column in members]).alias("old_text"),
+        F.when(F.isnull("_retired"), F.col("_source").cast("string")).alias("live_source"),
     )
     values = {key: F.col("fields")[CANONICAL_FIELDS[key]] for key in compare}
     fed = snapshot.select(
@@ -76,12 +75,12 @@ def apply_change_set(current: DataFrame, snapshot: DataFrame, changes: DataFrame
     of the newest file, whatever file they came from. A snapshot without records has no such time and retires nothing.
     """
     change = F.col("change")
-    vanished = changes.where(change == VANISHED).select("listing_key", F.lit(True).alias("vanished"))
-    flagged = salted_join(current, vanished, ["listing_key"], spread_by="id")
-    sold_at = F.when(holds(F.col("vanished")) & is_unsold(), snapshot.agg(F.max("landed_at")).scalar())
-    retired = mark_sold(flagged, sold_at).select(*current.columns, "outcome")
+    stale = changes.where(change.isin(CREATE, UPDATE) | ((change == UNCHANGED) & F.col("displaced")))
+    records = snapshot.join(stale, "listing_key", "left_semi")
+    incoming = materialize(to_listings(records, Shape.NESTED, F.col("landed_at")), "incoming")
 
-    stale = changes.where((change == UPDATE) | ((change == UNCHANGED) & F.col("displaced")))
-    incoming = to_listings(snapshot, Shape.NESTED, F.col("landed_at"))
-    updated = update_listings(retired, incoming.join(stale, "listing_key", "left_semi"))
-    return updated.unionByName(new_listings(incoming, current))
+    newest = snapshot.agg(F.max("landed_at")).scalar()
+    vanished = changes.where(change == VANISHED).select("listing_key", newest.alias("vanished_at"))
+    flagged = salted_join(current, vanished, ["listing_key"], spread_by="id")
+    retired = mark_sold(flagged, F.when(is_unsold(), F.col("vanished_at"))).select(*current.columns, "outcome")
+    return update_listings(retired, incoming).unionByName(new_listings(incoming, current))

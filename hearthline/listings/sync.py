@@ -3,19 +3,23 @@
 Any number of drops is applied in one pass, with the result of applying them in turn. A listing ends up as the last
 record that supplied it. If a later version of that record's file exists, the listing was missing from it and was
 retired then. A listing that nothing supplies is retired by the first version of the file that it came from.
-A file without keyed records is more likely broken than sold out, so it retires nothing.
+A file without keyed records is more likely broken than sold out, so it does not count as a version.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import feed_order
-from hearthline.feeds.ledger import FAILED, PROCESSED, SKIPPED
+from hearthline.feeds.ledger import FAILED, PROCESSED, SKIPPED, changed_files, download_states
+from hearthline.feeds.records import keyed_records
 from hearthline.functions.text import holds
 from hearthline.functions.times import utc_text
 from hearthline.listings.changes import (
     CREATED,
     MARKED_SOLD,
+    UNTOUCHED,
     UPDATED,
     is_unsold,
     mark_sold,
@@ -25,57 +29,76 @@ from hearthline.listings.changes import (
 from hearthline.listings.documents import FILE_SOURCE, SOLD_AT, Shape, to_listings, top_value
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import last_per_key
+from hearthline.sources.scratch import materialize
+
+
+class FeedChanges(NamedTuple):
+    """The state of each download, the keyed records of the changed files, and the versions of those files."""
 
+    states: DataFrame
+    records: DataFrame
+    versions: DataFrame
 
-def _with_next_version(chosen: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to some of the records `replaced_at`, the time of their file's next download that has records."""
+
+def read_changes(files: DataFrame, downloads: DataFrame, ledger: DataFrame) -> FeedChanges:
+    """Compare the hashed downloads of the files with the ledger, and parse those that changed, each only once."""
+    states = materialize(download_states(downloads, ledger), "download-states")
+    records = materialize(keyed_records(changed_files(files, states)), "records")
     by_time = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
-    downloads = records.select("file_name", "file_id", "landed_at").distinct()
-    versions = downloads.select("file_name", "file_id", F.lead("landed_at").over(by_time).alias("replaced_at"))
-    return salted_join(chosen, versions, ["file_name", "file_id"], spread_by="listing_key")
+    succession = {"replaced_at": F.lead("landed_at").over(by_time), "version": F.row_number().over(by_time)}
+    versions = records.select("file_name", "file_id", "landed_at").distinct().withColumns(succession)
+    return FeedChanges(states, records, materialize(versions, "file-versions"))
+
 
+def _last_records(records: DataFrame, key: list[str], versions: DataFrame) -> DataFrame:
+    """The last record per key, with `replaced_at`, the time of the next version of its file."""
+    last = last_per_key(records, key, ["landed_at", *feed_order()])
+    replaced = versions.select("file_name", "file_id", "replaced_at").dropna()
+    return salted_join(last, replaced, ["file_name", "file_id"], spread_by="listing_key")
 
-def _with_first_version(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to stored rows with a `file_name` `replaced_at`, the time of that file's first download that has records."""
-    versions = records.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
-    return salted_join(stored, versions, ["file_name"], spread_by="id")
 
+def _with_first_version(current: DataFrame, retirable: Column, versions: DataFrame) -> DataFrame:
+    """Add to the retirable stored rows `replaced_at`, the time of the first version of the file that they came from."""
+    first = versions.where("version = 1").select("file_name", F.col("landed_at").alias("replaced_at"))
+    sourced = current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE)))
+    return salted_join(sourced, first, ["file_name"], spread_by="id").drop("file_name")
 
-def apply_records(current: DataFrame, records: DataFrame, replay: bool = False) -> DataFrame:
-    """The listings table after the keyed records of changed files, from one drop or several, are synced.
+
+def apply_changes(current: DataFrame, changes: FeedChanges, replay: bool = False) -> DataFrame:
+    """The listings table, with an `outcome` per row, after the changed files of one drop or several are synced.
 
     Set `replay` if some of these files were applied before, out of order. A listing that one of them retired then
     gets the earlier time of a file that arrived late.
     """
+    replaced_at = F.col("replaced_at")
+    last = _last_records(changes.records, ["listing_key"], changes.versions)
+    supplied = to_listings(last, Shape.NESTED, F.col("landed_at"), "replaced_at").drop("listingkey")
+    incoming = materialize(mark_sold(supplied, F.when(is_unsold(), replaced_at)).drop("replaced_at"), "incoming")
+
     retirable = is_unsold()
     if replay:
         retirable |= holds(top_value(SOLD_AT) == utc_text(F.col("updated_at"))) & F.isnotnull("listing_key")
-    stored = _with_first_version(current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE))), records)
-    sold_at = F.when(is_unsold() | (F.col("replaced_at") < F.col("updated_at")), F.col("replaced_at"))
-    retired = mark_sold(stored, sold_at).select(*current.columns, "outcome")
-
-    last = _with_next_version(last_per_key(records, ["listing_key"], ["landed_at", *feed_order()]), records)
-    supplied = to_listings(last, Shape.NESTED, F.col("landed_at"), "replaced_at")
-    incoming = mark_sold(supplied, F.when(is_unsold(), F.col("replaced_at"))).drop("replaced_at", "listingkey")
-    return update_listings(retired, incoming).unionByName(new_listings(incoming, current), allowMissingColumns=True)
+    updated = update_listings(_with_first_version(current, retirable, changes.versions), incoming)
+    vanished = (F.col("outcome") == UNTOUCHED) & (is_unsold() | (replaced_at < F.col("updated_at")))
+    stored = mark_sold(updated, F.when(vanished, replaced_at)).drop("replaced_at")
+    return stored.unionByName(new_listings(incoming, current), allowMissingColumns=True)
 
 
-def _key_events(current: DataFrame, records: DataFrame) -> DataFrame:
+def _key_events(current: DataFrame, changes: FeedChanges) -> DataFrame:
     """One row (event, landed_at) per key and drop in which the key is created, updated or marked sold.
 
     Stored rows enter as supplies without a time. After grouping, a key has at most two rows per drop.
     """
-    narrow = records.withColumn("listingstatus", F.col("fields")["STATUS"]).drop("fields")
-    fed = _with_next_version(last_per_key(narrow, ["listing_key", "landed_at"], feed_order()), records)
-    stored = _with_first_version(current.withColumn("file_name", F.when(is_unsold(), top_value(FILE_SOURCE))), records)
-    supplies = fed.select("listing_key", "landed_at", F.when(is_unsold(), F.col("replaced_at")).alias("replaced_at"))
-    supplies = supplies.unionByName(stored.select("listing_key", "replaced_at").distinct(), allowMissingColumns=True)
-
     landed_at, replaced_at = F.col("landed_at"), F.col("replaced_at")
+    narrow = changes.records.withColumn("listingstatus", F.col("fields")["STATUS"]).drop("fields")
+    fed = _last_records(narrow, ["listing_key", "landed_at"], changes.versions)
+    stored = _with_first_version(current, is_unsold(), changes.versions).select("listing_key", replaced_at).distinct()
+    supplies = fed.select("listing_key", landed_at, F.when(is_unsold(), replaced_at).alias("replaced_at"))
+
     backwards = Window.partitionBy("listing_key").orderBy(F.desc_nulls_last(landed_at))
     next_supply = F.min(landed_at).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     is_first = F.lead("listing_key").over(backwards).isNull()
-    events = supplies.select(
+    events = supplies.unionByName(stored, allowMissingColumns=True).select(
         F.when(is_first, landed_at).alias(CREATED),
         F.when(~is_first, landed_at).alias(UPDATED),
         F.when(~holds(next_supply <= replaced_at), replaced_at).alias(MARKED_SOLD),
@@ -83,9 +106,9 @@ def _key_events(current: DataFrame, records: DataFrame) -> DataFrame:
     return events.unpivot([], events.columns, "event", "landed_at").dropna()
 
 
-def sync_summary(current: DataFrame, records: DataFrame, states: DataFrame) -> DataFrame:
+def sync_summary(current: DataFrame, changes: FeedChanges) -> DataFrame:
     """One row per drop: its files by state, and the distinct keys that it creates, updates and marks sold."""
-    events = states.select(F.col("state").alias("event"), "landed_at").unionByName(_key_events(current, records))
+    events = _key_events(current, changes).union(changes.states.select("state", "landed_at"))
     names = {state: f"files_{state}" for state in (PROCESSED, SKIPPED, FAILED)}
     names |= {outcome: outcome for outcome in (CREATED, UPDATED, MARKED_SOLD)}
     counts = (F.count_if(F.col("event") == event).alias(name) for event, name in names.items())

@@ -1,62 +1,82 @@
-"""Connected components: group rows that are linked through chains of shared values."""
+"""Connected components: group rows that are linked through chains of shared values.
 
-from pyspark.sql import DataFrame, Observation
+The graph is contracted in passes, after Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node merges into the node with the least hash that any task finds it connected to. That shrinks any
+graph by a constant factor, so the passes grow with the logarithm of the longest chain. Finished components drop out.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import salted_join
 from hearthline.sources.scratch import materialize
 
-JUMPS_PER_PASS = 3
+# A task connects at most this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_AT_ONCE = 200
 
 
-def _contract(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """One pass over edges that point from a node to a smaller one. Returns the new edges and whether any moved.
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their labels. A node without a label stays."""
+    lookup = labels.toDF(column, "_label")
+    found = salted_join(rows, lookup, [column], spread_by=F.struct(*rows.columns))
+    return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
-    A node keeps only its edge to its least parent and hands its other parents over to that one.
-    Every edge then skips ahead along least parents, which shortens each chain by a constant factor.
-    """
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    onward = least.select(F.col("node").alias("target"), F.col("least").alias("beyond"))
-    targets = least.withColumn("target", F.col("least"))
-    for _ in range(JUMPS_PER_PASS):
-        jumped = salted_join(targets, onward, ["target"], spread_by="node")
-        targets = jumped.select("node", "least", F.coalesce("beyond", "target").alias("target"))
-
-    moves = Observation()
-    rewired = (
-        salted_join(edges, targets, ["node"], spread_by="parent")
-        .groupBy(
-            F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent")).alias("source"),
-            "target",
-        )
-        .agg(F.bool_or(F.col("parent") != F.col("target")).alias("moved"))
-        .observe(moves, F.count_if("moved").alias("edges"))
-        .select(F.col("source").alias("node"), F.col("target").alias("parent"))
-    )
-    return materialize(rewired, "edges"), moves.get["edges"] > 0
-
-
-def component_roots(links: DataFrame) -> DataFrame:
-    """For (id, token) rows, where ids that share a token are linked: each id with the least id that it can reach.
-
-    Returns (id, cluster_id) and leaves out the ids that are their own cluster_id. The holders of a token are tied
-    to the least of them instead of to each other, so a token gives one edge per holder however common it is.
-    """
-    shared = links.groupBy("token").agg(F.min("id").alias("parent"), F.count("*").alias("holders"))
-    tied = salted_join(links, shared.where("holders > 1"), ["token"], spread_by="id", how="inner")
-    edges = materialize(tied.where("id > parent").select(F.col("id").alias("node"), "parent"), "edges")
-    moved = not edges.isEmpty()
-    while moved:
-        edges, moved = _contract(edges)
-    return edges.select(F.col("node").alias("id"), F.col("parent").alias("cluster_id"))
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, label) for every node with an edge, where the label is the node to merge into."""
+
+    # Defined here so that it travels with the task, and executors need no copy of this package.
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            # Distinct 64-bit integers have distinct hashes, so the nodes can be numbered in the order of those.
+            hashes, first, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+            nodes, ends, root = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(hashes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root[root], root):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[root], hashes[root]], ["node", "label", "hash"])
+
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"))
+    proposals = hashed.mapInArrow(connect, "node long, label long, hash long")
+    return proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label"))
 
-def with_cluster_ids(rows: DataFrame) -> DataFrame:
-    """Replace the array `tokens` by `cluster_id`, the least id among the rows connected through shared tokens.
 
-    Null tokens link nothing, and a row without links is a cluster of its own.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for the nodes of the edges (a, b). Two nodes get the same label exactly if they are connected."""
+    edges, passes = materialize(edges, "edges"), []
+    while not passes or not edges.isEmpty():
+        passes.append(materialize(_merge_targets(edges, seed=len(passes)), "labels"))
+        merged = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]).where("a != b")
+        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        labels = _relabel(earlier, "label", labels)
+    return labels
+
+
+def with_clusters(rows: DataFrame, **totals: Column) -> DataFrame:
+    """Replace the array `tokens` by `cluster_id`, the least `id` among the rows connected through shared tokens.
+
+    Further aggregates over a cluster's rows are added as columns. Null tokens link nothing. The holders of a token
+    are tied to one of them instead of to each other, so a token gives one edge per holder however common it is.
     """
     rows = materialize(rows, "tokens")
-    links = rows.select("id", F.explode("tokens").alias("token")).where(F.isnotnull("token"))
-    clustered = rows.drop("tokens").join(component_roots(links), "id", "left")
-    return clustered.withColumn("cluster_id", F.coalesce("cluster_id", "id"))
+    links = rows.select(F.col("id").alias("a"), F.explode("tokens").alias("token")).where(F.isnotnull("token"))
+    shared = links.groupBy("token").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
+    edges = salted_join(links, shared, ["token"], spread_by="a", how="inner").where("a != b").select("a", "b")
+
+    labelled = rows.drop("tokens").join(component_labels(edges).toDF("id", "label"), "id", "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", "id")), "members")
+    totals = {"cluster_id": F.min("id"), **totals}
+    clusters = members.groupBy("label").agg(*(total.alias(name) for name, total in totals.items()))
+    return salted_join(members, clusters, ["label"], spread_by="id").drop("label")

@@ -135,7 +135,8 @@ adds AS (
     FROM requests WHERE action = 'link_add' AND sent IS NOT NULL AND contact_id IS NOT NULL AND neighborhood_id <> 0),
 standing AS (
     SELECT *, EXISTS (
-        FROM adds p WHERE p.contact_id = a.contact_id AND p.is_primary AND p.seq > coalesce(a.seq, p.seq - 1)) AS demoted
+        FROM adds p WHERE p.contact_id = a.contact_id AND p.is_primary AND p.seq > coalesce(a.seq, p.seq - 1)
+    ) AS demoted
     FROM adds a
     WHERE NOT EXISTS (
         FROM requests r WHERE action = 'link_remove' AND r.contact_id = a.contact_id
@@ -211,7 +212,8 @@ FROM api_requests LEFT JOIN crm_neighborhoods ON id = neighborhood_id WHERE neig
 CONTACT_NEIGHBORHOODS = """
 SELECT contact_id,
     (row_number() OVER (
-        PARTITION BY contact_id ORDER BY is_primary DESC NULLS FIRST, name NULLS LAST, neighborhood_id))::INT AS position,
+        PARTITION BY contact_id ORDER BY is_primary DESC NULLS FIRST, name NULLS LAST, neighborhood_id
+    ))::INT AS position,
     neighborhood_id, name, share_link, is_primary
 FROM crm_contact_neighborhoods JOIN crm_neighborhoods ON id = neighborhood_id
 """
@@ -277,7 +279,8 @@ WITH pointers AS (
     SELECT 'link_without_contact' AS problem, contact_id AS ref_id FROM crm_contact_neighborhoods
     UNION ALL SELECT 'event_without_contact', contact_id FROM crm_timeline_events
     UNION ALL SELECT 'task_without_contact', contact_id FROM crm_tasks)
-SELECT problem, ref_id, count(*) AS row_count FROM pointers WHERE ref_id NOT IN (SELECT id FROM crm_contacts) GROUP BY ALL
+SELECT problem, ref_id, count(*) AS row_count
+FROM pointers WHERE ref_id NOT IN (SELECT id FROM crm_contacts) GROUP BY ALL
 UNION ALL
 SELECT 'link_without_neighborhood', neighborhood_id, count(*) FROM crm_contact_neighborhoods
 WHERE neighborhood_id NOT IN (SELECT id FROM crm_neighborhoods) GROUP BY neighborhood_id

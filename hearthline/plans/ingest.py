@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import earliest_drop, newest_downloads
-from hearthline.feeds.records import feed_records, field_columns, keyed_records
+from hearthline.feeds.records import feed_records, keyed_records
 from hearthline.feeds.snapshots import repeated_keys
 from hearthline.jobs import housekeeping, load, repair, sync
 from hearthline.listings.changes import CREATED
-from hearthline.listings.documents import FILE_SOURCE, export_documents, is_auto_sold, read_keys, top
+from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, export_documents, read_keys, top
 from hearthline.listings.reconcile import change_set, latest_snapshot
 from hearthline.plans.site import TABLES_AS_OF
 from hearthline.runs import DAILY_RESET
@@ -49,14 +49,14 @@ def _outcomes(written: DataFrame, *columns: str) -> DataFrame:
 
 
 def _with_sync_state(listings: DataFrame) -> DataFrame:
-    read = read_keys(listings, doc_status=top("ListingStatus"), file_source=top(FILE_SOURCE))
-    return read.withColumn("auto_sold", is_auto_sold())
+    read = read_keys(listings, doc_status=top("ListingStatus"), file_source=top(FILE_SOURCE), auto_sold=top(AUTO_SOLD))
+    return read.withColumn("auto_sold", F.isnotnull("auto_sold"))
 
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every feed file as text, each file read under its own header."""
-    records = feed_records(read_table(spark, data_dir, "feed_files"))
-    return records.select("file_id", "record_no", "file_name", *field_columns(EXPORTED_FIELDS))
+    records = feed_records(read_table(spark, data_dir, "feed_files"), EXPORTED_FIELDS)
+    return records.select("file_id", "record_no", "file_name", *map(str.lower, EXPORTED_FIELDS))
 
 
 def export_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings table after that dry run is carried out: only real changes are written, and all that is gone sold."""
+    """The listings table after the latest feed's real changes are written and all that it lacks is retired."""
     written = load.reconcile_listings(Warehouse.scratch(spark, data_dir), read_table(spark, data_dir, "feed_files"))
     return _outcomes(_with_sync_state(written), "listprice", *_SYNC_STATE)
 

@@ -97,11 +97,13 @@ FROM listings LEFT JOIN names ON town_num = city
 
 
 def _coordinate(key: str) -> str:
-    return f"CASE WHEN regexp_full_match({feed(key)}, ' *-?[0-9]+([.][0-9]+)? *') THEN try_cast({feed(key)} AS DOUBLE) END"
+    text = feed(key)
+    return f"CASE WHEN regexp_full_match({text}, ' *-?[0-9]+([.][0-9]+)? *') THEN try_cast({text} AS DOUBLE) END"
 
 
 _PLACED = f"""{CURRENT_LISTINGS},
-points AS MATERIALIZED (SELECT id, {_coordinate('LONGITUDE')} AS x, {_coordinate('LATITUDE')} AS y FROM current_listings),
+points AS MATERIALIZED (
+    SELECT id, {_coordinate('LONGITUDE')} AS x, {_coordinate('LATITUDE')} AS y FROM current_listings),
 areas AS (SELECT id AS neighborhood_id, CASE WHEN json_valid(geojson) THEN geojson END AS shape FROM crm_neighborhoods),
 shapes AS (
     SELECT neighborhood_id, CASE {top('type', 'shape')}
@@ -109,7 +111,8 @@ shapes AS (
         WHEN 'MultiPolygon' THEN try_cast(json_extract(shape, '$.coordinates') AS DOUBLE[][][][]) END AS parts
     FROM areas),
 polygons AS (SELECT neighborhood_id, generate_subscripts(parts, 1) AS part, unnest(parts) AS outlines FROM shapes),
-rings AS (SELECT neighborhood_id, part, generate_subscripts(outlines, 1) AS ring, unnest(outlines) AS line FROM polygons),
+rings AS (
+    SELECT neighborhood_id, part, generate_subscripts(outlines, 1) AS ring, unnest(outlines) AS line FROM polygons),
 edges AS MATERIALIZED (
     SELECT neighborhood_id, part, ring, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
     FROM (SELECT *, unnest(line) AS a, unnest(line[2:] || line[:1]) AS b FROM rings)),

@@ -8,7 +8,8 @@ SELECT job, count(*) AS total_runs, count(*) FILTER (status = 'success') AS succ
     max(started_at) FILTER (status = 'success') AS last_success,
     max(started_at) FILTER (status = 'failed') AS last_failure,
     last(status ORDER BY started_at, run_id) AS last_status,
-    count(*) FILTER (status = 'failed' AND started_at >= (SELECT max({_DAY_START}) FROM sync_runs)) AS errors_since_reset
+    count(*) FILTER (status = 'failed' AND started_at >= (SELECT max({_DAY_START}) FROM sync_runs))
+        AS errors_since_reset
 FROM sync_runs GROUP BY job
 """
 

@@ -3,12 +3,19 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.sources.files import remove_folder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 @cache
 def _local_root() -> str:
@@ -41,4 +48,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove_folder, rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the tables that `materialize` writes within a block, or a decorated function, when it ends.
+
+    Use it where the results go to a warehouse. A DataFrame that still reads those tables fails afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

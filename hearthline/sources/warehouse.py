@@ -15,18 +15,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import SCHEMAS
+from hearthline.sources.files import matching_paths
 from hearthline.sources.scratch import scratch_path
 from hearthline.sources.tables import empty_table, read_table, table_path
 
 _REPLACE, _APPEND = "replace", "append"
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
-
-
 class Write(NamedTuple):
     """A completed write to a table."""
 
@@ -50,7 +45,8 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The completed writes, oldest first."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in _glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS")]
+        markers = matching_paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return [Write(folder, *folder.rpartition("/")[2].split("-", 2)[1:]) for folder in folders]
 
     def exists(self) -> bool:
@@ -93,7 +89,7 @@ class Table:
         return self._write(rows, _APPEND, label)
 
     def _has_seed(self) -> bool:
-        return self._seed_dir is not None and bool(_glob(self.spark, table_path(self._seed_dir, self.name)))
+        return self._seed_dir is not None and bool(matching_paths(self.spark, table_path(self._seed_dir, self.name)))
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[self.name]) if self.name in SCHEMAS else self.spark.read
@@ -102,8 +98,9 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         path = next((write.path for write in self.writes() if write.label == label), None) if label else None
         if path is None:
-            taken = [int(folder.rpartition("/")[2][:8]) for folder in _glob(self.spark, f"{self.path}/[0-9]*")]
-            path = f"{self.path}/{max(taken, default=0) + 1:08d}-{mode}-{label}"
+            begun = matching_paths(self.spark, f"{self.path}/[0-9]*")
+            number = int(begun[-1].rpartition("/")[2].partition("-")[0]) + 1 if begun else 1
+            path = f"{self.path}/{number:08d}-{mode}-{label}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import replace_keys
+from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
 
@@ -29,6 +30,11 @@ def start_stream(
     After a stop Spark replays the unfinished batch under the same label, and the tables skip the writes that they
     already have. The query is named for its checkpoint, so Spark refuses to start it while another run is active.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            apply_batch(batch, batch_label(name, batch_id))
+
     checkpoint = warehouse.checkpoint(name)
     trigger = {"processingTime": f"{interval.total_seconds():f} seconds"} if interval else {"availableNow": True}
     return (
@@ -36,7 +42,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_label(name, batch_id)))
+        .foreachBatch(run_batch)
         .start()
     )
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.feeds.ledger import download_states, hashed, record_files
 from hearthline.jobs.history import logged_run
-from hearthline.jobs.sync import read_changes
-from hearthline.listings.sync import apply_records
+from hearthline.listings.sync import apply_changes, read_changes
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.batches import batch_label, start_stream
 
@@ -38,9 +37,9 @@ def _sync_batch(warehouse: Warehouse, job: str, batch: DataFrame, label: str) ->
             known = record_files(initial, download_states(hashed(earlier.where(~overtook)), initial))
             files = files.unionByName(earlier.where(overtook))
 
-        states, records = read_changes(files, hashed(files), known)
-        listings.replace(apply_records(listings.read(before=label), records, replay), label)
-        ledger.replace(record_files(known, states), label)
+        changes = read_changes(files, hashed(files), known)
+        listings.replace(apply_changes(listings.read(before=label), changes, replay), label)
+        ledger.replace(record_files(known, changes.states), label)
 
 
 def start_feed_sync(warehouse: Warehouse, files: DataFrame, interval: timedelta = HOURLY) -> StreamingQuery:

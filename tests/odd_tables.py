@@ -13,8 +13,9 @@ from hearthline.schemas import CANONICAL_FIELDS, PROMOTED, SCHEMAS
 from tests.support import at, feed_file, request
 
 KEYS = [f"4100000{n}" for n in range(1, 60)] + ["", " ", "41000001 ", "TEST1", "test1", "MA7", "é", "\U0001f3e0", "ｚ"]
-PRICES = ["", "Call", "$450,000", " 450000 ", "450000.00", "0", "-5", "900", "1000", "6000", "7000.5", "1e5", "250000\n"]
-PRICES += ["\t300000", "None", "100000", "200000", "250000", "399999.99", "400000", "400000.01", "9999999999999"]
+PRICES = ["", "Call", "$450,000", " 450000 ", "450000.00", "0", "-5", "900", "1000", "6000", "7000.5", "1e5"]
+PRICES += ["250000\n", "\t300000", "None", "100000", "200000", "250000", "399999.99", "400000", "400000.01", "9" * 13]
+STREETS = ["Quillon Street", "QUILLON  street ", "Quilon Stret", "Tarnwood Way", "Tarnwöod Way", "A", "Bc", ""]
 ROOMS = ["", "0", "1", "2", "2.5", "3", "3", "3.0", " 3", "3+"]
 STATUSES = ["ACT", "ACT", "ACT", "NEW", "RAC", "SOLD", "SLD", "act", "ACT ", "", "Unsold", "Active"]
 AGENTS = [FEATURED.id, FEATURED.id, FEATURED.id.lower(), "AG2", "AG20", "", " ", "AGENT-000000123", "A.*", "Zoë"]
@@ -23,7 +24,7 @@ FEED_VALUES = {
     "STATUS": STATUSES,
     "LIST_PRICE": PRICES,
     "STREET_NUMBER": ["27", "27", "27 ", "5", "8", "13", ""],
-    "STREET_NAME": ["Quillon Street", "QUILLON  street ", "Quilon Stret", "Tarnwood Way", "Tarnwöod Way", "A", "Bc", ""],
+    "STREET_NAME": STREETS,
     "UNIT_NO": ["", " ", "2B", "2b", *map(str, range(20))],
     "TOWN_NUM": ["101", "101", "102", "210", "1_1", ""],
     "CITY": ["Velmouth", "VELMOUTH ", "Velmuth", "Ålby", "", " "],
@@ -42,8 +43,9 @@ FEED_VALUES = {
 }
 FILES = [(kind, board) for kind in ("sf", "cc", "rn", "bu") for board in "ab"]
 NAMES = [None, "", "Mara", "OMAR", " Zoë\t", " Lee", "Ann Marie"]
-PHONES = [None, "", "( ) -", "000-000-0000", "555-0142", "+1 978 555 0142", "19785550142.0", "9785550142\n", "٩٧٨٥٥٥٠١٤٢"]
-PHONES += [f"{prefix}978.555.01{n:02d}" for prefix in ("", "1-", "00 ") for n in range(38, 46)]
+PHONES = [None, "", "( ) -", "000-000-0000", "555-0142", "+1 978 555 0142", "19785550142.0", "9785550142\n"]
+PHONES += ["٩٧٨٥٥٥٠١٤٢", *(f"{prefix}978.555.01{n:02d}" for prefix in ("", "1-", "00 ") for n in range(38, 46))]
+BROKEN_FILES = [None, b"", b"LIST_NO|STATUS\n", b"<html>Session expired</html>\nsign in", b"\nLIST_NO\n7"]
 EMAILS = [None, "", " ", *(f"{name}{n}@example.com " for name in ("a", "A") for n in range(15))]
 TEXTS = [None, "", " ", "call back", "línea\nnueva", '{"json": "inside"}']
 BAD_BODIES = [None, "", "{", '{"content": "cut', "[]", '[{"title": "x"}]', "null", "{'title': 'x'}", '{"title": "x"} x']
@@ -79,7 +81,7 @@ class _Maker(Random):
 
     def feed_content(self, keys: list[str]) -> bytes | None:
         if self.random() < 0.2:
-            return self.choice([None, b"", b"LIST_NO|STATUS\n", b"<html>Session expired</html>\nsign in", b"\nLIST_NO\n7"])
+            return self.choice(BROKEN_FILES)
         header = ["LIST_NO", *self.sample(list(FEED_VALUES), len(FEED_VALUES) - 2)]
         self.shuffle(header)
         lines = ["|".join(header)]
@@ -169,11 +171,14 @@ class _Maker(Random):
             "event_create": self.some(event, 0.95) | self.some(metadata, 0.8),
             "link_add": self.some({"is_primary": [True, False]}, 0.8),
             "listing_get": self.some({"ListingKey": [self.hot(KEYS)]}, 0.9),
-            "listing_put": self.some({"ListingKey": [self.hot(KEYS), "own-1"], "ListPrice": PRICES, "City": NAMES}, 0.8),
+            "listing_put": self.some(
+                {"ListingKey": [self.hot(KEYS), "own-1"], "ListPrice": PRICES, "City": NAMES}, 0.8
+            ),
             "listing_search": self.some(search, 0.35),
         }
         without_body = ["contact_get", "contact_delete", "note_delete", "task_delete", "neighborhood_delete"]
-        action = self.choice([*bodies] * 3 + ["link_add", "link_remove", "contact_update", "note_add"] * 4 + without_body)
+        frequent = ["link_add", "link_remove", "contact_update", "note_add"]
+        action = self.choice([*bodies] * 3 + frequent * 4 + without_body)
         pick = self.choice if action.endswith("delete") else self.hot
         ranges = {"contact_id": 90, "neighborhood_id": 20, "task_id": 70, "note_id": 25}
         targets = {name: pick([*range(1, size), 0, None]) for name, size in ranges.items()}
@@ -191,7 +196,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     pairs = sorted({(make.hot(contacts), make.hot(list(range(1, 20)))) for _ in range(150)})
 
     def owned(row_id: int, options: dict[str, list]) -> dict:
-        return {"id": row_id, "contact_id": make.hot(contacts), "created_at": make.choice(times)} | make.some(options, 0.9)
+        required = {"id": row_id, "contact_id": make.hot(contacts), "created_at": make.choice(times)}
+        return required | make.some(options, 0.9)
 
     tables = {
         "feed_files": files,

@@ -91,7 +91,8 @@ def clusters_of(tokens: dict[int, set]) -> dict[int, frozenset[int]]:
             members, frontier = set(), {start}
             while frontier:
                 members |= frontier
-                frontier = {other for row_id in frontier for token in tokens[row_id] for other in holders[token]} - members
+                reached = {token for row_id in frontier for token in tokens[row_id]}
+                frontier = {other for token in reached for other in holders[token]} - members
             clusters |= dict.fromkeys(members, frozenset(members))
     return clusters
 

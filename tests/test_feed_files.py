@@ -38,7 +38,8 @@ def test_records_equal_those_of_the_standard_csv_reader(spark, contents):
 
 def test_empty_missing_and_surplus_fields(spark):
     [records] = _parse(spark, b'A|B\r\n|\r\n\r\n1\r\n1|2|3\r\n"x|\r\n""y"""|6" \\ z\xff')
-    assert records == [{"A": "", "B": ""}, {"A": "1", "B": None}, {"A": "1", "B": "2"}, {"A": 'x|\n"y"', "B": '6" \\ z'}]
+    assert records[:3] == [{"A": "", "B": ""}, {"A": "1", "B": None}, {"A": "1", "B": "2"}]
+    assert records[3:] == [{"A": 'x|\n"y"', "B": '6" \\ z'}]
 
 
 def test_broken_files_do_not_stop_the_others(spark):

@@ -60,13 +60,15 @@ def test_search_terms_have_wildcards_but_no_escapes(check):
 def test_no_cut_off_body_is_a_json_object(check):
     body = '{"a": {"b": [1, {}]}, "c": "}", "d": null}'
     broken = [body[:length] for length in range(len(body))]
-    others = [None, "[]", f"[{body}]", "null", '"text"', "{'a': 1}", f"{body} x", f"{body},{body}", f"{body}]", body * 2]
-    check(lambda text: json_object(text).isNotNull(), dict.fromkeys(broken + others, False) | {body: True, " {}\n": True})
+    trailed = [f"{body} x", f"{body},{body}", f"{body}]", body * 2]
+    refused = dict.fromkeys([*broken, *trailed, None, "[]", f"[{body}]", "null", '"text"', "{'a': 1}"], False)
+    check(lambda text: json_object(text).isNotNull(), refused | {body: True, " {}\n": True})
 
 
 def test_members_replace_their_namesakes_at_top_level_only(spark):
     documents = [{}, {"a": None}, {"sold": False, "n": {"sold": 1, "x": None}, "z": None}, {"remark": "not sold"}]
-    texts = spark.createDataFrame(pa.table({"text": [f" {json.dumps(document, indent=1)}\n" for document in documents]}))
+    padded = [f" {json.dumps(document, indent=1)}\n" for document in [*documents, {"a": 1, "sold": "last year"}]]
+    texts = spark.createDataFrame(pa.table({"text": padded}))
     for row in rows_of(texts.withColumn("merged", with_members(F.col("text"), sold=F.lit(True)))):
         assert json.loads(row["merged"]) == json.loads(row["text"]) | {"sold": True}
         assert [key for key, _ in json.loads(row["merged"], object_pairs_hook=list)].count("sold") == 1

@@ -62,8 +62,9 @@ def test_held_out_labels_do_not_reach_the_models(spark):
 @pytest.mark.parametrize("tables", ["odd", "no labels", "one label"])
 def test_every_row_gets_an_answer(spark, odd_dir, tmp_path, tables):
     labelled = tables == "one label"
+    priced = listing(1, "b", {"PROPERTY_TYPE": "SF" if labelled else ""}, listprice="9")
     sparse = {
-        "listings": [listing(5, "a", {"PROPERTY_TYPE": "CC"}), listing(1, "b", {"PROPERTY_TYPE": "SF" * labelled}, listprice="9")],
+        "listings": [listing(5, "a", {"PROPERTY_TYPE": "CC"}), priced],
         "crm_contacts": [{"id": 5}, {"id": 1, "health_score": 30 if labelled else None}],
     }
     folder = odd_dir if tables == "odd" else write_tables(tmp_path, **sparse)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.ordering import highest_first, nulls_last
 from hearthline.operators import paging, similarity, windows
-from hearthline.operators.components import with_cluster_ids
+from hearthline.operators.components import with_clusters
 from hearthline.operators.joins import salted_join
 from hearthline.operators.mentions import count_mentions, matching_terms
 from hearthline.operators.ranges import BLOCK, DOMAIN_END, blocks_covering, blocks_holding
@@ -111,7 +111,7 @@ def test_clusters_follow_long_chains_and_large_hubs(spark):
     tokens = chain | rising | {row_id: {"hub"} for row_id in ids[800:1_400]} | {row_id: set() for row_id in ids[1_400:]}
     rows = _table(spark, id=list(tokens), tokens=[[*held, None] for held in tokens.values()])
     expected = sorted((row_id, min(members)) for row_id, members in clusters_of(tokens).items())
-    assert values(with_cluster_ids(rows), "id", "cluster_id") == expected
+    assert values(with_clusters(rows), "id", "cluster_id") == expected
 
 
 def test_mentions_equal_substring_search(spark):

@@ -144,7 +144,8 @@ def test_town_inventory_is_close_to_exact_counts(spark, data_dir):
 def test_price_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
     statement = f"""WITH {APPEARANCES} SELECT snapshot_at, property_type, list(price ORDER BY price) AS prices
         FROM (SELECT *, {positive('list_price')} AS price FROM appearances) WHERE price IS NOT NULL GROUP BY ALL"""
-    exact = {(row["snapshot_at"], row["property_type"]): row["prices"] for row in run_sql(data_dir, statement).to_pylist()}
+    groups = run_sql(data_dir, statement).to_pylist()
+    exact = {(row["snapshot_at"], row["property_type"]): row["prices"] for row in groups}
     estimates = rows_of(market.approx_price_quantiles(spark, data_dir))
     assert len(estimates) == len(exact)
     for estimate in estimates:

@@ -18,8 +18,8 @@ def _refused(warehouse) -> list[tuple]:
 
 
 def test_contact_requests_take_effect_in_order(spark, warehouse_of):
-    stored = [{"id": row_id, "first_name": "Ann", "last_name": "Lee", "health_score": 1, "stage": "Lead"} for row_id in (1, 2, 3)]
-    warehouse = warehouse_of(crm_contacts=stored)
+    stored = {"first_name": "Ann", "last_name": "Lee", "health_score": 1, "stage": "Lead"}
+    warehouse = warehouse_of(crm_contacts=[stored | {"id": row_id} for row_id in (1, 2, 3)])
     log = _log(
         spark,
         request(7, "contact_update", {"first_name": "Late"}, contact_id=3),
@@ -94,11 +94,12 @@ def test_links_are_removed_and_demoted_in_order(spark, warehouse_of):
     steps = [("remove", 1, None), ("remove", 1, None), ("add", 3, {"is_primary": True}), ("remove", 3, None)]
     steps += [("add", 1, {"is_primary": None}), ("remove", 4, None), ("add", 0, {}), ("remove", None, None)]
     log = [
-        request(seq, f"link_{verb}", body, contact_id=1, neighborhood_id=area) for seq, (verb, area, body) in enumerate(steps)
+        request(seq, f"link_{verb}", body, contact_id=1, neighborhood_id=area)
+        for seq, (verb, area, body) in enumerate(steps)
     ]
     links = jobs.update_links(warehouse, _log(spark, *log))
     assert values(links, "neighborhood_id", "is_primary", "created_at") == [(1, None, at(4 / 60)), (2, False, at(-1))]
-    assert _refused(warehouse) == [(1, "not_found", 404), (5, "not_found", 404), (6, "no_target", 400), (7, "not_found", 404)]
+    assert _refused(warehouse) == sorted([(6, "no_target", 400), *((seq, "not_found", 404) for seq in (1, 5, 7))])
 
 
 def test_edits_after_a_deletion_are_refused(spark, warehouse_of):

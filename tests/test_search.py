@@ -17,7 +17,8 @@ def listings(spark):
         {"ListPrice": "500", "_raw_data": {"LIST_PRICE": "900", "LIST_AGENT": "a1"}},
     ]
     statuses = ["ACT", None, "SOLD"]
-    return frame(spark, "listings", [listing(n, "k", documents[n], hours=n, listingstatus=statuses[n]) for n in range(3)])
+    rows = [listing(n, "k", documents[n], hours=n, listingstatus=statuses[n]) for n in range(3)]
+    return frame(spark, "listings", rows)
 
 
 def _ids(found) -> list[int]:

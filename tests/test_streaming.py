@@ -1,6 +1,7 @@
 """Streams reach the results of their batch counterparts when rows arrive shuffled, in pieces and across failures."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -56,7 +57,7 @@ def test_feed_files_may_arrive_in_any_order(spark, odd_dir, tmp_path, arrival):
     drops = [[file for file in files if file["landed_at"] in map(at, hours)] for hours in ([1], [2, 3], [4])]
     pieces = {"shuffled": _shuffled_thirds(files), "in order": drops, "backwards": drops[::-1]}[arrival]
     piecemeal, at_once = Warehouse.scratch(spark, odd_dir), Warehouse.scratch(spark, odd_dir)
-    _deliver(spark, tmp_path, "feed_files", pieces, lambda rows: feed_sync.run_feed_sync(piecemeal, rows), "file_ledger")
+    _deliver(spark, tmp_path, "feed_files", pieces, partial(feed_sync.run_feed_sync, piecemeal), "file_ledger")
     feed_sync.run_feed_sync(at_once, stream_table(spark, odd_dir, "feed_files"))
 
     for name in ("listings", "file_ledger"):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from hearthline.jobs.migrate import copy_tables
 from hearthline.schemas import SCHEMAS
 from hearthline.sources.database import Database
-from hearthline.sources.scratch import materialize, scratch_root
+from hearthline.sources.scratch import materialize, scratch_root, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, data_folder, frame, rows_of, values
 
@@ -50,6 +51,15 @@ def test_scratch_space_is_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "x").inputFiles())
 
 
+def test_a_block_gives_back_only_its_own_scratch_space(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with temporary_scratch():
+        assert materialize(earlier, "inside").count() == 3
+    later = materialize(earlier, "later")
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("inside-*"))
+    assert earlier.count() == later.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
