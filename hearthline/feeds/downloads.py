@@ -1,5 +1,7 @@
 """Choose among downloaded feed files. A drop is all the files that share one `landed_at`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ def one_download_per_drop(files: DataFrame) -> DataFrame:
     return last_per_key(files, ["file_name", "landed_at"], ["file_id"])
 
 
+def landing_time(files: DataFrame, extreme: Callable[[Column], Column]) -> Column:
+    """The files' first (F.min) or last (F.max) `landed_at` as a literal, which a scan can skip files by."""
+    micros = files.agg(extreme(F.unix_micros("landed_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def earliest_drop(files: DataFrame) -> DataFrame:
     """The files of the drop that has waited longest."""
-    first = files.agg(F.min(F.unix_micros("landed_at"))).first()[0]
-    return files.where(F.col("landed_at") == F.timestamp_micros(F.lit(first).cast("long")))
+    return files.where(F.col("landed_at") == landing_time(files, F.min))

@@ -1,36 +1,44 @@
 """The file ledger, which holds the hash of the last synced version of each file so that unchanged ones are skipped."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.ordering import highest_first
+from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key, last_per_key, replace_keys
+from hearthline.operators.windows import with_previous
+from hearthline.sources.scratch import materialize
 
 FAILED, SKIPPED, PROCESSED = "failed", "skipped", "processed"
 
 
+def with_hash(files: DataFrame) -> DataFrame:
+    """Add `hash`, the MD5 of the content or null for a failed download, unless the files were stored with it."""
+    return files if "hash" in files.columns else files.withColumn("hash", F.md5("content"))
+
+
 def hashed(files: DataFrame) -> DataFrame:
-    """The downloads with an MD5 `hash` in place of their content, which is null if the download failed.
+    """The downloads with their `hash` in place of their content.
 
     A download that does not come from a folder gets a `file_path` that names its row.
     """
     in_table = F.concat_ws("/", F.lit("feed_files"), "file_id", "file_name")
     path = F.col("file_path") if "file_path" in files.columns else in_table
-    return files.select("file_id", "landed_at", "file_name", F.md5("content").alias("hash"), path.alias("file_path"))
+    return with_hash(files).select("file_id", "landed_at", "file_name", "hash", path.alias("file_path"))
 
 
 def download_states(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give hashed downloads the `state` that syncing them one by one would: failed, skipped or processed.
 
     Whether skipped or processed, a download leaves its hash in the ledger. So each is compared with the good download
-    before it, and only the first with the ledger. A window holds one short row per download of one file name.
+    before it, and only the first with the ledger.
     """
-    by_time = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
-    previous = F.last("hash", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    unchanged = F.col("hash") == F.coalesce(previous, "known_hash")
-    state = F.when(F.isnull("hash"), FAILED).when(unchanged, SKIPPED).otherwise(PROCESSED)
+    split = materialize(downloads, "downloads").withColumn("failed", F.isnull("hash"))
+    chained = with_previous(split, ["file_name", "failed"], ["landed_at", "file_id"], "hash", "previous_hash")
     known = ledger.select("file_name", F.col("hash").alias("known_hash"))
-    return downloads.join(known, "file_name", "left").select(*downloads.columns, state.alias("state"))
+    unchanged = F.col("hash") == F.coalesce("previous_hash", "known_hash")
+    state = F.when(F.col("failed"), FAILED).when(unchanged, SKIPPED).otherwise(PROCESSED).alias("state")
+    return salted_join(chained, known, ["file_name"], spread_by="file_id").select(*downloads.columns, state)
 
 
 def changed_files(files: DataFrame, states: DataFrame) -> DataFrame:

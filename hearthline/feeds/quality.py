@@ -1,11 +1,16 @@
 """Validate downloaded feed files before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.records import scan_files
+from hearthline.feeds.records import file_lines, scan_files
 from hearthline.functions.text import empty_as_null, non_empty, number
+from hearthline.operators.windows import with_previous
 from hearthline.schemas import KEY_FIELD
+from hearthline.sources.scratch import materialize
+
+# A download that keeps less than this share of its predecessor's records may have been cut off.
+SHRUNKEN_SHARE = 0.6
 
 _FILE = ["file_id", "file_name", "state"]
 _FINDINGS = ["records", "short_records", "long_records", "keyless", "bad_prices"]
@@ -52,3 +57,28 @@ def quality_report(inspected: DataFrame) -> DataFrame:
     repeats = F.sum(F.col("records") - F.col("keyless")) - F.count("listing_key")
     per_file = per_key.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _FINDINGS), repeats.alias("repeats"))
     return per_file.select(*_FILE, "records", "short_records", "long_records", "keyless", "repeats", "bad_prices")
+
+
+def download_drift(files: DataFrame, shrunken_share: float = SHRUNKEN_SHARE) -> DataFrame:
+    """The downloads whose fields differ from those of their file's previous usable download, or that shrank sharply.
+
+    Either spells trouble for a sync: a dropped field blanks a column, and a cut-off file marks live listings sold.
+    """
+    usable = file_lines(files).where(F.array_contains("header", KEY_FIELD))
+    outline = F.struct("header", F.size("body").alias("records")).alias("now")
+    outlines = materialize(usable.select("file_id", "file_name", "landed_at", outline), "file-outlines")
+
+    def only_in(side: str, other: str) -> Column:
+        return F.array_join(F.sort_array(F.array_except(f"{side}.header", f"{other}.header")), ",")
+
+    compared = with_previous(outlines, ["file_name"], ["landed_at", "file_id"], "now", "before").select(
+        "file_id",
+        "file_name",
+        "landed_at",
+        F.col("before.records").alias("previous_records"),
+        "now.records",
+        (F.col("now.records") < shrunken_share * F.col("before.records")).alias("shrunken"),
+        only_in("now", "before").alias("added_fields"),
+        only_in("before", "now").alias("dropped_fields"),
+    )
+    return compared.where("shrunken OR added_fields != '' OR dropped_fields != ''")

@@ -66,18 +66,24 @@ def _distinct_names(names: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, renamed))
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """The files with the arrays `header`, of field names, and `body`, of unsplit records, in place of their content."""
+    lines = F.col("lines")
+    cut = computed_once(files, lines=F.regexp_extract_all(_decode(F.col("content")), F.lit(_LINE), 1))
+    parts = computed_once(
+        cut, header=_split_fields(lines[0]), body=F.filter(lines, lambda line, place: (place > 0) & (line != ""))
+    )
+    return parts.withColumn("header", _distinct_names(F.col("header"))).drop("content", "lines")
+
+
 def scan_files(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     """Like feed_records, but a file without records gives one row with a null `record_no`."""
     about = [name for name in files.columns if name != "content"]
     columns = {"listing_key": KEY_FIELD} | {field.lower(): field for field in picked}
     lines, body, header, places, values = map(F.col, ("lines", "body", "header", "places", "values"))
 
-    cut = computed_once(files, lines=F.regexp_extract_all(_decode(F.col("content")), F.lit(_LINE), 1))
-    headed = computed_once(
-        cut, names=_split_fields(lines[0]), body=F.filter(lines, lambda line, place: (place > 0) & (line != ""))
-    )
     starts = F.sequence(F.lit(1), F.greatest(F.size(body), F.lit(1)), F.lit(CHUNK_RECORDS))
-    chunks = headed.withColumn("header", _distinct_names(F.col("names"))).select(
+    chunks = file_lines(files).select(
         *about,
         header,
         F.transform(F.lit(list(columns.values())), lambda name: F.array_position(header, name) - 1).alias("places"),

@@ -24,9 +24,9 @@ def _not_yet_in(table: Table, job: str, requests: DataFrame) -> DataFrame:
     return requests.where(F.col("seq") > max(marks)) if marks else requests
 
 
-def _label(job: str, requests: DataFrame) -> str:
+def _label(job: str, requests: DataFrame) -> str | None:
     highest = requests.agg(F.max("seq")).first()[0]
-    return "" if highest is None else f"{job}-to-{highest}"
+    return None if highest is None else f"{job}-to-{highest}"
 
 
 @temporary_scratch()
@@ -36,7 +36,7 @@ def _run(
     requests: DataFrame,
     apply: Callable[[DataFrame, DataFrame], Applied],
     job: str | None = None,
-    write: Callable[[Table, DataFrame, str], DataFrame] = Table.replace,
+    write: Callable[[Table, DataFrame, str | None], DataFrame] = Table.replace,
 ) -> DataFrame:
     job = job or name
     table, quarantine, label = warehouse.table(name), warehouse.table(QUARANTINE), _label(job, requests)

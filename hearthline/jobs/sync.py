@@ -5,17 +5,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.downloads import one_download_per_drop
+from hearthline.feeds.downloads import landing_time, one_download_per_drop
 from hearthline.feeds.ledger import FAILED, hashed, record_files
+from hearthline.functions.times import EPOCH, instant
 from hearthline.jobs.history import logged_run
-from hearthline.listings.sync import apply_changes, read_changes, sync_summary
+from hearthline.listings.changes import UNTOUCHED
+from hearthline.listings.sync import FeedChanges, apply_changes, read_changes, sync_summary
 from hearthline.sources.folders import feed_files_from
 from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
+SUMMARIES, DOWNLOAD_LOG = "sync_summaries", "download_log"
+
 
 class SyncReport(NamedTuple):
-    """The written listings with each row's `outcome`, one summary row per drop, and the downloads that failed."""
+    """The listings with each row's `outcome`, one summary row per drop, and the downloads that failed."""
 
     listings: DataFrame
     summaries: DataFrame
@@ -23,31 +27,46 @@ class SyncReport(NamedTuple):
 
 
 def waiting_drops(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
-    """The files that landed after the last drop that was synced."""
-    files = feed_files_from(warehouse.spark, source)
-    summaries = warehouse.table("sync_summaries")
-    synced = summaries.read().agg(F.max(F.unix_micros("landed_at"))).first()[0] if summaries.exists() else None
-    return files if synced is None else files.where(F.col("landed_at") > F.timestamp_micros(F.lit(synced)))
+    """The files of the drops after the last synced one, and those of that drop that landed too late for its run."""
+    files, log = feed_files_from(warehouse.spark, source), warehouse.table(DOWNLOAD_LOG)
+    if not log.exists():
+        return files
+    recent = F.col("landed_at") >= F.coalesce(landing_time(log.read(), F.max), instant(EPOCH))
+    return files.where(recent).join(log.read().where(recent), ["file_name", "file_id"], "left_anti")
+
+
+def write_changes(
+    warehouse: Warehouse, changes: FeedChanges, ledger: DataFrame, label: str | None, replay: bool = False
+) -> DataFrame:
+    """Write the synced listings, unless no file brought a record, and then the ledger. Returns the listings.
+
+    In this order a run that stops in between never hides a file from the next one.
+    """
+    table = warehouse.table("listings")
+    current = table.read(before=label)
+    if changes.versions.isEmpty():
+        listings = current.withColumn("outcome", F.lit(UNTOUCHED))
+    else:
+        listings = table.replace(apply_changes(current, changes, replay), label)
+    warehouse.table("file_ledger").replace(record_files(ledger, changes.states), label)
+    return listings
 
 
 @temporary_scratch()
 def sync_drops(warehouse: Warehouse, source: DataFrame | str, job: str = "feed_sync") -> SyncReport:
     """Sync the drops of a download folder or of feed_files rows, in time order and in a single write of the table.
 
-    The ledger is written after the listings, so a run that stops never hides a file from the next one. All writes are
-    labelled with a fingerprint of the files: running the same files again completes what is missing and no more.
+    All writes are labelled with a fingerprint of the files, so running the same files again
+    completes what is missing and does no more. The table download_log keeps what became of each file.
     """
-    listings, ledger = warehouse.table("listings"), warehouse.table("file_ledger")
     with logged_run(warehouse, job):
         files = feed_files_from(warehouse.spark, source)
-        fingerprint = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file_id", "file_name", "landed_at"))))
-        label = f"sync-{files.agg(fingerprint).first()[0]}"
-        current, known = listings.read(before=label), ledger.read(before=label)
-        changes = read_changes(files, one_download_per_drop(hashed(files)), known)
-
-        written = listings.replace(apply_changes(current, changes), label)
-        ledger.replace(record_files(known, changes.states), label)
-        failed = changes.states.where(F.col("state") == FAILED).drop("hash", "state")
-        failed = warehouse.table("failed_downloads").append(failed, label)
-        summaries = warehouse.table("sync_summaries").append(sync_summary(current, changes), label)
-    return SyncReport(written, summaries, failed)
+        fingerprint = F.hex(F.bit_xor(F.xxhash64("file_id", "file_name", "landed_at")))
+        label = files.agg(F.concat(F.lit("sync-"), fingerprint)).first()[0]
+        before, ledger = (warehouse.table(name).read(before=label) for name in ("listings", "file_ledger"))
+        changes = read_changes(files, one_download_per_drop(hashed(files)), ledger)
+
+        listings = write_changes(warehouse, changes, ledger, label)
+        summaries = warehouse.table(SUMMARIES).append(sync_summary(before, changes), label)
+        downloads = warehouse.table(DOWNLOAD_LOG).append(changes.states, label)
+    return SyncReport(listings, summaries, downloads.where(F.col("state") == FAILED))

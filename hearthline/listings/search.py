@@ -13,10 +13,11 @@ from hearthline.functions.json_text import json_object
 from hearthline.functions.status import SOLD
 from hearthline.functions.text import all_of, any_of, holds, matches_search, number
 from hearthline.listings.cards import Agent, with_card_fields
-from hearthline.listings.documents import Key, raw, read_keys, top
+from hearthline.listings.documents import Key, may_match, raw, read_keys, top
 from hearthline.listings.duplicates import current_listings
 from hearthline.operators.joins import salted_join
 from hearthline.operators.paging import check_page, first_rows, page
+from hearthline.operators.rows import computed_once
 
 # The largest page of the main search, the simple search and the card search.
 MAX_PAGE, MAX_PRICED_PAGE, MAX_CARDS = 50_000, 500, 100
@@ -108,7 +109,7 @@ def filter_listings(listings: DataFrame, criteria: Criteria, agent_id: str | Non
         (criteria.bedrooms, F.col("bedrooms") >= criteria.bedrooms),
         (criteria.bathrooms, F.col("bathrooms") >= criteria.bathrooms),
     )
-    return searchable(listings, agent_id).where(matches)
+    return searchable(listings.where(may_match(criteria.city)), agent_id).where(matches)
 
 
 def search_page(
@@ -142,7 +143,8 @@ def search_priced(
     """One page of the simple search, in which a listing without a usable price fails any price bound."""
     check_page(limit, offset, MAX_PRICED_PAGE)
     _check_bounds(min_price=min_price, max_price=max_price)
-    read = read_keys(listings, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
+    candidates = listings.where(may_match(city))
+    read = read_keys(candidates, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
     price = number(F.col("doc_price"))
     matches = _meets(
         (city, matches_search(F.col("doc_city"), F.lit(city))),
@@ -186,7 +188,8 @@ def search_cards(
         (max_price or None, any_of(number(text) <= max_price for text in prices)),
         (bedrooms or None, any_of(number(text) == bedrooms for text in rooms)),
     )
-    return with_card_fields(latest_listings(read_keys(listings, **keys).where(matches).drop(*keys), limit), featured)
+    found = read_keys(listings.where(may_match(agent_id) & may_match(city)), **keys).where(matches).drop(*keys)
+    return with_card_fields(latest_listings(found, limit), featured)
 
 
 def featured_pinned(listings: DataFrame, agent_id: str, count: int = 6) -> DataFrame:
@@ -207,7 +210,7 @@ def featured_quota(listings: DataFrame, featured: Agent, own: int = 2, other: in
 def lookup_listings(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Answer every listing_get request with the newest row of its key, or with `found` false."""
     gets = requests.where(F.col("action") == "listing_get")
-    asked = gets.select("seq", json_object(F.col("body"))["ListingKey"].alias("listing_key"))
+    asked = computed_once(gets, listing_key=json_object(F.col("body"))["ListingKey"]).select("seq", "listing_key")
     rows = listings.select("listing_key", "id", "data", "updated_at")
     wanted = salted_join(rows, asked.select("listing_key").distinct(), ["listing_key"], spread_by="id", how="left_semi")
     answered = salted_join(asked, current_listings(wanted), ["listing_key"], spread_by="seq")

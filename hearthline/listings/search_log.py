@@ -72,7 +72,8 @@ def answer_searches(requests: DataFrame, listings: DataFrame, agent_id: str | No
     """For each listing_search request, its number of `matches` and `top_id`, the id that its first page starts with."""
     searches = materialize(_logged_searches(requests), "searches")
     search = F.col("search")
-    wanted = blocks_covering(searches.select(search, "search.term").distinct(), search["start"], search["end"])
+    distinct = searches.select(search, "search.term").distinct()
+    wanted = materialize(blocks_covering(distinct, search["start"], search["end"]), "search-blocks")
 
     rank = F.struct((~F.col("pinned")).alias("unpinned"), newest_first("updated_at").alias("age"), "id")
     single = searchable(listings, agent_id).withColumns(

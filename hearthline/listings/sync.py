@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.feeds.downloads import feed_order
 from hearthline.feeds.ledger import FAILED, PROCESSED, SKIPPED, changed_files, download_states
 from hearthline.feeds.records import keyed_records
+from hearthline.functions.ordering import highest_first, newest_first
 from hearthline.functions.text import holds
 from hearthline.functions.times import utc_text
 from hearthline.listings.changes import (
@@ -29,6 +30,7 @@ from hearthline.listings.changes import (
 from hearthline.listings.documents import FILE_SOURCE, SOLD_AT, Shape, to_listings, top_value
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import last_per_key
+from hearthline.operators.windows import with_previous
 from hearthline.sources.scratch import materialize
 
 
@@ -43,10 +45,10 @@ class FeedChanges(NamedTuple):
 def read_changes(files: DataFrame, downloads: DataFrame, ledger: DataFrame) -> FeedChanges:
     """Compare the hashed downloads of the files with the ledger, and parse those that changed, each only once."""
     states = materialize(download_states(downloads, ledger), "download-states")
-    records = materialize(keyed_records(changed_files(files, states)), "records")
-    by_time = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
-    succession = {"replaced_at": F.lead("landed_at").over(by_time), "version": F.row_number().over(by_time)}
-    versions = records.select("file_name", "file_id", "landed_at").distinct().withColumns(succession)
+    records = materialize(keyed_records(changed_files(files, states).drop("hash", "file_path")), "records")
+    supplying = records.select("file_name", "file_id", "landed_at").distinct()
+    backwards = [newest_first("landed_at"), highest_first("file_id")]
+    versions = with_previous(supplying, ["file_name"], backwards, "landed_at", "replaced_at")
     return FeedChanges(states, records, materialize(versions, "file-versions"))
 
 
@@ -59,7 +61,7 @@ def _last_records(records: DataFrame, key: list[str], versions: DataFrame) -> Da
 
 def _with_first_version(current: DataFrame, retirable: Column, versions: DataFrame) -> DataFrame:
     """Add to the retirable stored rows `replaced_at`, the time of the first version of the file that they came from."""
-    first = versions.where("version = 1").select("file_name", F.col("landed_at").alias("replaced_at"))
+    first = versions.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
     sourced = current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE)))
     return salted_join(sourced, first, ["file_name"], spread_by="id").drop("file_name")
 

@@ -21,6 +21,9 @@ HOME_TYPES = ("SF", "MF", "CC")
 # Prices more than this factor away from their type's median are rents or typing errors, and teach nothing.
 PLAUSIBLE_FACTOR = 20
 
+# A price is flagged if it is more than this factor away from its estimate.
+FLAGGED_FACTOR = 3
+
 # A town's effect is shrunk as if it had this many more homes that are exactly average.
 TOWN_PRIOR_HOMES = 1
 
@@ -63,7 +66,10 @@ def _type_median(train: DataFrame) -> Column:
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
-    """Each current home with its `split`, its `price`, the model's `estimate` and the `baseline` to beat."""
+    """Each current home with its `split`, its `price`, the model's `estimate` and the `baseline` to beat.
+
+    `implausible` flags a price that is far from its estimate, and is null for a home without a price.
+    """
     homes = materialize(_homes(listings), "homes")
     homes = homes.withColumn("baseline", _type_median(homes.where(in_split(TRAIN))))
     premium = F.log(F.col("price") / F.col("baseline"))
@@ -79,7 +85,9 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
     effect = F.least(F.greatest(size_effect + F.zeroifnull("town_effect"), F.lit(-10)), F.lit(10))
     estimate = (F.col("baseline") * F.exp(effect)).alias("estimate")
     placed = salted_join(homes, towns, ["town"], spread_by="id")
-    return placed.select("id", "listing_key", "property_type", "split", "price", estimate, "baseline")
+    estimated = placed.select("id", "listing_key", "property_type", "split", "price", estimate, "baseline")
+    miss = F.abs(F.log(F.col("price") / F.col("estimate")))
+    return estimated.withColumn("implausible", miss > math.log(FLAGGED_FACTOR))
 
 
 def price_errors(estimates: DataFrame) -> DataFrame:

@@ -9,9 +9,13 @@ from hearthline.operators.windows import Order, numbered
 from hearthline.session import shuffle_partitions
 from hearthline.sources.scratch import materialize
 
-DIRECT_MERGE_ROWS = 1_000
-MERGE_TASKS = 200
+# The most rows that are taken from the top of a table, and the most that count as few.
 MAX_TOP_ROWS = 100_000
+FEW_ROWS = 1_000
+
+# How many tasks may hand their best rows to the final merge, when the rows are few and when they are not.
+SCANNING_TASKS = 20_000
+MERGING_TASKS = 200
 
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = 2**33 - 1
@@ -28,14 +32,15 @@ def check_page(limit: int, offset: int = 0, max_limit: int = MAX_TOP_ROWS) -> No
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first rows in the order, without sorting the whole table.
 
-    Spark merges the best rows of all tasks in a single one. For a large count that is too much,
-    so the best rows first pass through a fixed number of merging tasks.
+    Spark merges the best rows of all tasks in a single one, so the number of those tasks must not grow with the data.
+    For few rows, tasks each read more of the table. For many, the best rows first pass through merging tasks.
     """
-    if count > DIRECT_MERGE_ROWS:
-        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
-        best = rows.sortWithinPartitions(*order).withColumn("_place", place).where(F.col("_place") < count)
-        rows = best.repartition(min(MERGE_TASKS, shuffle_partitions(rows.sparkSession)), "_place").drop("_place")
-    return rows.orderBy(*order).limit(count)
+    if count <= FEW_ROWS:
+        return rows.coalesce(SCANNING_TASKS).orderBy(*order).limit(count)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
+    best = rows.sortWithinPartitions(*order).withColumn("_place", place).where(F.col("_place") < count)
+    dealt = best.repartition(min(MERGING_TASKS, shuffle_partitions(rows.sparkSession)), "_place")
+    return dealt.drop("_place").orderBy(*order).limit(count)
 
 
 def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFrame:
@@ -58,7 +63,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
 
     For counts up to 1,000 Spark applies the limit in each task before the shuffle, so a group of any size is safe.
     """
-    check_page(count, max_limit=DIRECT_MERGE_ROWS)
+    check_page(count, max_limit=FEW_ROWS)
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
 

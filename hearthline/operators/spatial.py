@@ -68,9 +68,8 @@ def points_in_areas(points: DataFrame, x: str, y: str, areas: DataFrame, geojson
 
     Areas may overlap and have holes. Text that is not a Polygon or a MultiPolygon contains nothing.
     """
-    shapes = materialize(_shapes(areas, geojson), "shapes")
-    levels = shapes.agg(F.collect_set("_level")).first()[0]
-    cells = shapes.select("*", F.inline(F.expr(_CELLS)))
+    cells = materialize(_shapes(areas, geojson).select("*", F.inline(F.expr(_CELLS))), "area-cells")
+    levels = cells.agg(F.collect_set("_level")).first()[0]
 
     width = F.pow(2, "_level")
     located = (

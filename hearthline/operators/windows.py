@@ -5,17 +5,21 @@ A plain window sends each group to one task. Here the rows are first cut into sl
 over what the group's earlier slices contributed.
 
 An order is a list of ascending sort keys (see functions.ordering) that leaves no ties within a group.
+The rows are shuffled once, but their keys are read several times, so materialize an input that is costly to compute.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthline.operators.rows import computed_once
 from hearthline.session import shuffle_partitions
 
+# A table of up to this many rows is not worth cutting.
+SINGLE_SLICE_ROWS = 5_000
+
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 ROLLING_BLOCK_ROWS = 1_024
@@ -31,32 +35,39 @@ def _packed(columns: Order) -> Column:
     return F.struct(*(value.alias(f"k{place}") for place, value in enumerate(values)))
 
 
-def _cut_points(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A sorted array literal of keys that cut the rows into even slices, and its length.
+def _cut_points(keys: DataFrame, total: int) -> tuple[Column, int]:
+    """A sorted array literal of values of `key` that cut the rows into even slices, and its length.
 
     The size of the sample depends on the number of shuffle partitions, not on the data.
     It decides only how even the slices are: any cut points give the same results.
     """
-    keys = rows.select(key.alias("key"))
-    wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
-    sample = keys.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    wanted = shuffle_partitions(keys.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
     points = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-    text, length = sample.agg(F.to_json(points), F.size(points)).first()
+    text, length = keys.sample(min(1.0, wanted / total), seed=0).agg(F.to_json(points), F.size(points)).first()
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), length
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add _group, _slice, and _split, which is true wherever the group may go on in another slice."""
-    key = F.struct(_packed(group).alias("group"), _packed(order).alias("order"))
-    cuts, length = _cut_points(rows, key)
+    total = rows.count()
+    if total <= SINGLE_SLICE_ROWS:
+        return computed_once(rows, _group=_packed(group), _slice=F.lit(0)).withColumn("_split", F.lit(False))
+
+    keyed = computed_once(rows, _key=F.struct(_packed(group).alias("group"), _packed(order).alias("order")))
+    key, own = F.col("_key"), F.col("_slice")
+    cuts, length = _cut_points(keyed.select(key.alias("key")), total)
     binary_search = F.aggregate(
         F.lit([2**power for power in reversed(range(max(length, 1).bit_length()))]),
         F.lit(0),
         lambda found, step: F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found),
     )
-    borders = F.array(F.get(cuts, F.col("_slice") - 1)["group"], F.get(cuts, F.col("_slice"))["group"])
-    sliced = computed_once(rows, _group=_packed(group), _slice=binary_search)
-    return sliced.withColumn("_split", F.array_contains(borders, F.col("_group")))
+    borders = F.array(F.get(cuts, own - 1)["group"], F.get(cuts, own)["group"])
+    columns = {"_group": key["group"], "_split": F.array_contains(borders, key["group"])}
+    return computed_once(keyed, _slice=binary_search).withColumns(columns).drop("_key")
+
+
+def _within_slice(order: Order) -> WindowSpec:
+    return Window.partitionBy(*_PIECE).orderBy(*order)
 
 
 def _with_carried(sliced: DataFrame, totals: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
@@ -74,7 +85,7 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **values:
     """Add, for each non-null value, its sum over the group's rows up to and including the current one."""
     totals = {f"_total_{name}": F.sum(value) for name, value in values.items()}
     carried = {f"_before_{name}": F.sum(f"_total_{name}") for name in values}
-    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [(F.zeroifnull(f"_before_{name}") + F.sum(value).over(so_far)).alias(name) for name, value in values.items()]
     return _with_carried(_sliced(rows, group, order), totals, carried).select(*rows.columns, *sums)
 
@@ -86,8 +97,7 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
     """Add, as `name`, the value of a column in the group's preceding row; null in its first row."""
-    totals = {"_last": F.max_by(column, _packed(order))}
-    within = Window.partitionBy(*_PIECE).orderBy(*order)
+    totals, within = {"_last": F.max_by(column, _packed(order))}, _within_slice(order)
     previous = F.when(F.row_number().over(within) == 1, F.col("_before")).otherwise(F.lag(column).over(within))
     joined = _with_carried(_sliced(rows, group, order), totals, {"_before": F.last("_last")})
     return joined.select(*rows.columns, previous.alias(name))

@@ -15,7 +15,7 @@ def learned_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every home's asking price from its type, size, rooms and town."""
     estimates = estimate_prices(read_table(spark, data_dir, "listings"))
     report = publish_predictions(Warehouse.scratch(spark), "price_estimates", estimates, price_errors)
-    return report.predictions.drop("baseline")
+    return report.predictions.drop("baseline", "implausible")
 
 
 def learned_rental_detector(spark: SparkSession, data_dir: str) -> DataFrame:

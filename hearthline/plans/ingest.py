@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import earliest_drop, newest_downloads
+from hearthline.feeds.quality import download_drift
 from hearthline.feeds.records import feed_records, keyed_records
 from hearthline.feeds.snapshots import repeated_keys
 from hearthline.jobs import housekeeping, load, repair, sync
@@ -69,6 +70,11 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.validate_feeds(Warehouse.scratch(spark), read_table(spark, data_dir, "feed_files"))
 
 
+def feed_download_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that gained or lost fields, or shrank sharply, since the previous download of their file."""
+    return download_drift(read_table(spark, data_dir, "feed_files"))
+
+
 def refresh_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file ledger after the next download of each file is told apart as new, changed or unchanged."""
     ledger = housekeeping.refresh_ledger(Warehouse.scratch(spark, data_dir), read_table(spark, data_dir, "feed_files"))

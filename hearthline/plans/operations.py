@@ -1,8 +1,11 @@
-"""Queries that monitor the scheduled jobs and the arriving feed."""
+"""Queries that monitor the tables, the scheduled jobs and the arriving feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline import runs
+from hearthline.operators.rows import stacked
+from hearthline.schemas import PRIMARY_KEYS
 from hearthline.sources.tables import read_table, stream_table
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.monitors import FEED_ARRIVALS, RUN_HEALTH, start_feed_arrivals, start_run_health
@@ -24,6 +27,17 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.select("run_id", "job", "position", "started_at", "duration", "status", "error")
 
 
+def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of every job: when it began, how many runs failed, the last error and when it ended."""
+    return runs.failure_streaks(read_table(spark, data_dir, "sync_runs"))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health check: the rows of the listings table and of each contact-management table."""
+    counts = {name: read_table(spark, data_dir, name).agg(F.count("*").alias("row_count")) for name in PRIMARY_KEYS}
+    return stacked("table_name", counts)
+
+
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's runs and errors per operating day, after the run history has been followed as a stream."""
     warehouse = Warehouse.scratch(spark)

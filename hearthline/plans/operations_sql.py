@@ -1,5 +1,7 @@
 """The results of the monitoring queries in DuckDB SQL."""
 
+from hearthline.schemas import PRIMARY_KEYS
+
 _DAY_START = "(date_trunc('day', started_at AT TIME ZONE 'UTC' - INTERVAL 2 HOUR) + INTERVAL 2 HOUR) AT TIME ZONE 'UTC'"
 
 RUN_STATS = f"""
@@ -26,6 +28,19 @@ SELECT run_id, job, (row_number() OVER (PARTITION BY job ORDER BY started_at, ru
 FROM (FROM sync_runs QUALIFY row_number() OVER (PARTITION BY job ORDER BY started_at DESC, run_id DESC) <= 10)
 """
 
+RUN_FAILURE_STREAKS = """
+WITH followed AS (
+    SELECT *, min((started_at, run_id)) FILTER (status = 'success') OVER later AS recovery FROM sync_runs
+    WINDOW later AS (PARTITION BY job ORDER BY started_at, run_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT job, first(run_id ORDER BY started_at, run_id) AS first_run_id, min(started_at) AS failing_since,
+    count(*) AS failures, last(error ORDER BY started_at, run_id) AS last_error, recovery[1] AS recovered_at
+FROM followed WHERE status = 'failed' GROUP BY job, recovery
+"""
+
+TABLE_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in PRIMARY_KEYS
+)
+
 STREAM_RUN_HEALTH = f"""
 SELECT job, {_DAY_START} AS day_start, count(*) AS runs, count(*) FILTER (status = 'failed') AS errors,
     avg(duration) FILTER (status = 'success') AS mean_duration, last(status ORDER BY started_at, run_id) AS last_status

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.times import period_start
 from hearthline.operators.paging import check_page, top_per_group
-from hearthline.operators.windows import rolling
+from hearthline.operators.windows import rolling, running_sums
 
 SUCCESS, FAILED = "success", "failed"
 
@@ -65,6 +65,21 @@ def rolling_run_duration(runs: DataFrame, history: int = 50) -> DataFrame:
     )
 
 
+def failure_streaks(runs: DataFrame) -> DataFrame:
+    """Each outage of a job: its failures between two successes, with `recovered_at` null while it lasts."""
+    succeeded = (F.col("status") == SUCCESS).cast("int")
+    counted = running_sums(runs, ["job"], _RUN_ORDER, successes=succeeded)
+    failed_run = F.when(F.col("status") == FAILED, F.struct(*_RUN_ORDER))
+    streaks = counted.groupBy("job", (F.col("successes") - succeeded).alias("successes_before")).agg(
+        F.min_by("run_id", failed_run).alias("first_run_id"),
+        F.min(_of(FAILED, "started_at")).alias("failing_since"),
+        F.count(failed_run).alias("failures"),
+        F.max_by("error", failed_run).alias("last_error"),
+        F.max(_of(SUCCESS, "started_at")).alias("recovered_at"),
+    )
+    return streaks.where("failures > 0").drop("successes_before")
+
+
 def recent_runs(runs: DataFrame, limit: int = 10) -> DataFrame:
     """The last runs of each job, numbered from the oldest of them."""
     check_page(limit, max_limit=MAX_RECENT_RUNS)

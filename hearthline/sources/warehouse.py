@@ -10,6 +10,7 @@ A folder counts once Spark has put its _SUCCESS marker there. Readers therefore
 and a job may read the table that it is replacing. Nothing is ever deleted. A table has one writer at a time.
 """
 
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ class Write(NamedTuple):
     label: str
 
 
+def _in_effect(writes: list[Write]) -> list[Write]:
+    """The last replacement, if there is one, and the appends after it."""
+    return writes[max((place for place, write in enumerate(writes) if write.mode == _REPLACE), default=0) :]
+
+
 class Table:
     """A table of a warehouse.
 
@@ -49,6 +55,11 @@ class Table:
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return [Write(folder, *folder.rpartition("/")[2].split("-", 2)[1:]) for folder in folders]
 
+    def superseded(self) -> list[Write]:
+        """The writes that the current rows no longer need, for a retention policy to archive or delete."""
+        writes = self.writes()
+        return writes[: len(writes) - len(_in_effect(writes))]
+
     def exists(self) -> bool:
         """Whether the table has a seed or has been written."""
         return self._has_seed() or bool(self.writes())
@@ -60,14 +71,8 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the write with the given label, if there is one."""
-        writes = self.writes()
-        labels = [write.label for write in writes]
-        if before in labels:
-            writes = writes[: labels.index(before)]
-        replaced = [place for place, write in enumerate(writes) if write.mode == _REPLACE]
-        if replaced:
-            return self._scan(writes[replaced[-1] :])
-        if self._has_seed():
+        writes = _in_effect(list(takewhile(lambda write: write.label != before, self.writes())))
+        if all(write.mode == _APPEND for write in writes) and self._has_seed():
             seed = read_table(self.spark, self._seed_dir, self.name)
             return seed.unionByName(self._scan(writes)) if writes else seed
         if writes:
@@ -76,7 +81,7 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return empty_table(self.spark, SCHEMAS[self.name])
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written.
 
         Columns beyond the table's declared schema, such as what a job did to each row, are stored and returned,
@@ -84,7 +89,7 @@ class Table:
         """
         return self._write(rows, _REPLACE, label)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows to the table, and return them as written."""
         return self._write(rows, _APPEND, label)
 
@@ -95,12 +100,12 @@ class Table:
         reader = self.spark.read.schema(SCHEMAS[self.name]) if self.name in SCHEMAS else self.spark.read
         return reader.parquet(*(write.path for write in writes))
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        path = next((write.path for write in self.writes() if write.label == label), None) if label else None
+    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+        path = next((write.path for write in self.writes() if write.label == label), None)
         if path is None:
             begun = matching_paths(self.spark, f"{self.path}/[0-9]*")
             number = int(begun[-1].rpartition("/")[2].partition("-")[0]) + 1 if begun else 1
-            path = f"{self.path}/{number:08d}-{mode}-{label}"
+            path = f"{self.path}/{number:08d}-{mode}-{label or ''}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthline.feeds.ledger import download_states, hashed, record_files
+from hearthline.feeds.downloads import landing_time
+from hearthline.feeds.ledger import download_states, hashed, record_files, with_hash
 from hearthline.jobs.history import logged_run
-from hearthline.listings.sync import apply_changes, read_changes
+from hearthline.jobs.sync import write_changes
+from hearthline.listings.sync import read_changes
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.batches import batch_label, start_stream
 
 STREAM = "feed-sync"
+ARCHIVE = "synced_files"
 HOURLY = timedelta(hours=1)
 
 
@@ -23,23 +26,16 @@ def _sync_batch(warehouse: Warehouse, job: str, batch: DataFrame, label: str) ->
     Normally the batch is simply next in line. If files that landed later have overtaken it, they are fetched from
     the archive and applied again after it, starting from the ledger as it stood when the batch should have come.
     """
-    listings, ledger, archive = (warehouse.table(name) for name in ("listings", "file_ledger", "synced_files"))
+    archive, ledgers = warehouse.table(ARCHIVE), warehouse.table("file_ledger")
     with logged_run(warehouse, job):
-        files, known = archive.append(batch, label), ledger.read(before=label)
-        replay = False
+        files, ledger, replay = archive.append(with_hash(batch), label), ledgers.read(before=label), False
         if len(archive.writes()) > 1:
-            first = files.agg(F.min(F.unix_micros("landed_at"))).first()[0]
-            overtook = F.col("landed_at") >= F.timestamp_micros(F.lit(first).cast("long"))
-            earlier = archive.read(before=label)
-            replay = not earlier.where(overtook).isEmpty()
-        if replay:
-            initial = ledger.read(before=batch_label(STREAM, 0))
-            known = record_files(initial, download_states(hashed(earlier.where(~overtook)), initial))
-            files = files.unionByName(earlier.where(overtook))
-
-        changes = read_changes(files, hashed(files), known)
-        listings.replace(apply_changes(listings.read(before=label), changes, replay), label)
-        ledger.replace(record_files(known, changes.states), label)
+            earlier, overtook = archive.read(before=label), F.col("landed_at") >= landing_time(files, F.min)
+            if replay := not earlier.where(overtook).isEmpty():
+                initial = ledgers.read(before=batch_label(STREAM, 0))
+                ledger = record_files(initial, download_states(hashed(earlier.where(~overtook)), initial))
+                files = files.unionByName(earlier.where(overtook))
+        write_changes(warehouse, read_changes(files, hashed(files), ledger), ledger, label, replay)
 
 
 def start_feed_sync(warehouse: Warehouse, files: DataFrame, interval: timedelta = HOURLY) -> StreamingQuery:

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthline.operators import joins
+from hearthline.operators import joins, windows
 from hearthline.session import build_session
 from hearthline.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -34,8 +34,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def large_table_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no automatic broadcasts, several tasks, and salted hot keys."""
+    """Make small tables take the paths of large ones: no automatic broadcasts, salted keys and sliced windows."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(windows, "SINGLE_SLICE_ROWS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
         yield

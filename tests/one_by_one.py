@@ -10,10 +10,15 @@ from itertools import groupby, zip_longest
 from hearthline.schemas import FEED_TYPES
 
 
-def parse_feed(content: bytes | None) -> list[dict]:
-    """The records of a feed file, read by the standard library."""
+def split_feed(content: bytes | None) -> list[list[str]]:
+    """The cells of a feed file's lines, header first, read by the standard library."""
     text = (content or b"").decode("utf-8", "ignore").replace("\r\n", "\n")
-    header, *lines = list(csv.reader(io.StringIO(text, newline=""), delimiter="|")) or [[]]
+    return list(csv.reader(io.StringIO(text, newline=""), delimiter="|")) or [[]]
+
+
+def parse_feed(content: bytes | None) -> list[dict]:
+    """The records of a feed file."""
+    header, *lines = split_feed(content)
     return [dict(zip_longest(header, cells[: len(header)])) for cells in lines if cells]
 
 

@@ -27,6 +27,7 @@ def test_price_estimates_beat_the_median_of_the_type(spark):
     error = median(abs(row["estimate"] / row["price"] - 1) for row in test)
     baseline = median(abs(medians[row["property_type"]] / row["price"] - 1) for row in test)
     assert error <= 0.7 * baseline
+    assert all(row["implausible"] == (not 1 / 3 <= row["price"] / row["estimate"] <= 3) for row in test)
     assert values(price_errors(result), "error", "baseline_error") == [pytest.approx((error, baseline), abs=0.01)]
 
 

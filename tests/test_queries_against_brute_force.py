@@ -10,7 +10,7 @@ from hearthline.plans import audits, crm, ingest, market
 from hearthline.plans.common_sql import APPEARANCES, positive
 from hearthline.plans.crm_sql import APPLY_CONTACT_REQUESTS
 from hearthline.schemas import CANONICAL_FIELDS
-from tests.one_by_one import SyncedTable, as_drops, clusters_of, edit_distance, in_feed_order, parse_feed
+from tests.one_by_one import SyncedTable, as_drops, clusters_of, edit_distance, in_feed_order, parse_feed, split_feed
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
 
@@ -55,6 +55,25 @@ def test_exported_documents_parse_back_to_their_records(spark, data_dir):
         assert shown == (document["ListingKey"], document["City"], document["BedroomsTotal"])
 
 
+def test_download_drift_compares_each_file_with_the_one_before(spark, data_dir):
+    previous, expected = {}, []
+    for file in in_feed_order(stored_rows(data_dir, "feed_files")):
+        fields, records = set(split_feed(file["content"])[0]), len(parse_feed(file["content"]))
+        if "LIST_NO" in fields:
+            old_fields, old_records = previous.get(file["file_name"], (fields, records))
+            previous[file["file_name"]] = fields, records
+            findings = {
+                "shrunken": records < 0.6 * old_records,
+                "added_fields": ",".join(sorted(fields - old_fields)),
+                "dropped_fields": ",".join(sorted(old_fields - fields)),
+            }
+            if any(findings.values()):
+                expected.append({"file_id": file["file_id"], "previous_records": old_records, "records": records})
+                expected[-1] |= findings
+    assert expected
+    assert_same_rows(rows_of(ingest.feed_download_drift(spark, data_dir)), expected)
+
+
 def test_contact_clusters_equal_a_graph_walk(spark, data_dir):
     contacts = {row["id"]: row for row in stored_rows(data_dir, "crm_contacts")}
 

@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state returns what its SQL does."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -15,5 +16,8 @@ def _statement(query) -> str | None:
 
 
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if _statement(query)])
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, _statement(query))
+def test_query_matches_its_sql_without_cross_joins_or_python(spark, data_dir, query, capsys):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, _statement(query))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

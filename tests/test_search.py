@@ -57,6 +57,11 @@ def test_limits_and_bounds_are_checked(listings, search):
         search(listings)
 
 
+def test_a_city_is_found_even_if_its_json_is_escaped(spark):
+    escaped = frame(spark, "listings", [listing(1, "k") | {"data": '{"City": "\\u0041shby"}'}, listing(2, "k")])
+    assert _ids(search_page(escaped, Criteria(city="as_by"))) == [1]
+
+
 def test_a_document_search_can_be_negated(listings):
     assert values(search_documents(listings, {"agent": Term("A1")}, negate=True), "id") == [0, 2]
 
