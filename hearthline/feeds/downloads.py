@@ -9,9 +9,18 @@ from hearthline.operators.rows import last_per_key
 from hearthline.schemas import FEED_TYPES
 
 
+def _type_rank() -> Column:
+    return F.find_in_set("feed_type", F.lit(",".join(FEED_TYPES)))
+
+
 def feed_order() -> list[Column | str]:
     """The order in which records are read: by property type, file name, download and place in the file."""
-    return [F.find_in_set("feed_type", F.lit(",".join(FEED_TYPES))), "file_name", "file_id", "record_no"]
+    return [_type_rank(), "file_name", "file_id", "record_no"]
+
+
+def download_order() -> list[Column]:
+    """The order, as integers, in which the downloads of one file name are synced: by drop and then in feed order."""
+    return [F.unix_micros("landed_at"), _type_rank(), F.col("file_id")]
 
 
 def newest_downloads(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.feeds.downloads import download_order
 from hearthline.functions.ordering import highest_first
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key, last_per_key, replace_keys
@@ -24,7 +25,7 @@ def hashed(files: DataFrame) -> DataFrame:
     """
     in_table = F.concat_ws("/", F.lit("feed_files"), "file_id", "file_name")
     path = F.col("file_path") if "file_path" in files.columns else in_table
-    return with_hash(files).select("file_id", "landed_at", "file_name", "hash", path.alias("file_path"))
+    return with_hash(files).select("file_id", "landed_at", "file_name", "feed_type", "hash", path.alias("file_path"))
 
 
 def download_states(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def download_states(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     before it, and only the first with the ledger.
     """
     split = materialize(downloads, "downloads").withColumn("failed", F.isnull("hash"))
-    chained = with_previous(split, ["file_name", "failed"], ["landed_at", "file_id"], "hash", "previous_hash")
+    chained = with_previous(split, ["file_name", "failed"], download_order(), "hash", "previous_hash")
     known = ledger.select("file_name", F.col("hash").alias("known_hash"))
     unchanged = F.col("hash") == F.coalesce("previous_hash", "known_hash")
     state = F.when(F.col("failed"), FAILED).when(unchanged, SKIPPED).otherwise(PROCESSED).alias("state")
@@ -64,7 +65,7 @@ def compare_with_ledger(ledger: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def record_files(ledger: DataFrame, states: DataFrame) -> DataFrame:
     """The ledger after a sync: the last processed download of each file name replaces its entry."""
-    last = last_per_key(states.where(F.col("state") == PROCESSED), ["file_name"], ["landed_at", "file_id"])
+    last = last_per_key(states.where(F.col("state") == PROCESSED), ["file_name"], download_order())
     entries = last.withColumnRenamed("landed_at", "processed_at").select(*ledger.columns)
     return replace_keys(ledger, entries.select("file_name"), entries)
 

@@ -137,7 +137,8 @@ def duplicate_members(listings: DataFrame, field: str = "MLS_NUMBER", top_groups
     read = read_keys(listings, field_value=top(field), street_name=top("STREET_NAME"), list_agent=top("LIST_AGENT"))
     narrow = read.select("id", "field_value", "listing_key", "street_name", "list_agent", "updated_at")
     values = materialize(narrow.dropna(subset="field_value"), "field-values")
-    members = values.join(materialize(duplicate_field_values(values, top_groups), "top-values"), "field_value")
+    most_repeated = materialize(duplicate_field_values(values, top_groups), "top-values")
+    members = values.join(F.broadcast(most_repeated), "field_value")
     return numbered(members, ["value_rank"], [newest_first("updated_at"), highest_first("id")])
 
 

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds.downloads import feed_order
+from hearthline.feeds.downloads import download_order, feed_order
 from hearthline.feeds.ledger import FAILED, PROCESSED, SKIPPED, changed_files, download_states
 from hearthline.feeds.records import keyed_records
-from hearthline.functions.ordering import highest_first, newest_first
+from hearthline.functions.ordering import highest_first
 from hearthline.functions.text import holds
 from hearthline.functions.times import utc_text
 from hearthline.listings.changes import (
@@ -46,8 +46,8 @@ def read_changes(files: DataFrame, downloads: DataFrame, ledger: DataFrame) -> F
     """Compare the hashed downloads of the files with the ledger, and parse those that changed, each only once."""
     states = materialize(download_states(downloads, ledger), "download-states")
     records = materialize(keyed_records(changed_files(files, states).drop("hash", "file_path")), "records")
-    supplying = records.select("file_name", "file_id", "landed_at").distinct()
-    backwards = [newest_first("landed_at"), highest_first("file_id")]
+    supplying = records.select("file_name", "file_id", "feed_type", "landed_at").distinct()
+    backwards = [highest_first(key) for key in download_order()]
     versions = with_previous(supplying, ["file_name"], backwards, "landed_at", "replaced_at")
     return FeedChanges(states, records, materialize(versions, "file-versions"))
 

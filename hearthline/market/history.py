@@ -21,6 +21,11 @@ def _by_listing() -> WindowSpec:
     return Window.partitionBy("list_no").orderBy("snapshot_at")
 
 
+def _with_calendar(seen: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    calendar = materialize(snapshot_calendar(feed_rows), "calendar")
+    return salted_join(seen, calendar, ["snapshot_at"], spread_by="list_no")
+
+
 def _offers(feed_rows: DataFrame) -> DataFrame:
     """Each appearance of a listing with its `offer`, and with the appearances `before` and `after` it."""
     offer = F.struct(F.trim("list_price").alias("list_price"), F.trim("status").alias("status")).alias("offer")
@@ -42,8 +47,7 @@ def version_history(feed_rows: DataFrame) -> DataFrame:
 
     `valid_to` is the first snapshot after the run, and `ended_by` says whether the listing changed or vanished then.
     """
-    calendar = materialize(snapshot_calendar(feed_rows), "calendar")
-    offers = salted_join(_offers(feed_rows), calendar, ["snapshot_at"], spread_by="list_no")
+    offers = _with_calendar(_offers(feed_rows), feed_rows)
     stays = _adjacent("after", "next_at")
     started_at = F.when(~(_adjacent("before", "previous_at") & _same_offer("before")), F.col("snapshot_at"))
     runs = offers.withColumns(
@@ -82,22 +86,17 @@ def time_on_market(feed_rows: DataFrame) -> DataFrame:
     """Per town and property type: the listings seen, those gone and their mean days on offer, and the price cuts."""
     seen = appearances(feed_rows, "town_num", "property_type", positive_number(F.col("list_price")).alias("price"))
     listings = last_per_key(
-        seen, ["list_no"], ["snapshot_at"], first_at=F.min("snapshot_at"), first_price=F.min_by("price", "snapshot_at")
-    )
-    cohorts = listings.groupBy("town_num", "property_type", "first_at", "snapshot_at").agg(
-        F.count("*").alias("listings"), F.count_if(F.col("price") < F.col("first_price")).alias("reduced")
+        _with_calendar(seen, feed_rows).drop("row_id", "previous_at"),
+        ["list_no"],
+        ["snapshot_at"],
+        first_at=F.min("snapshot_at"),
+        first_price=F.min_by("price", "snapshot_at"),
     )
-    days = elapsed(F.col("first_at"), F.col("next_at"), timedelta(days=1))
-    gone = F.sum(F.when(days.isNotNull(), F.col("listings")))
-    return (
-        cohorts.join(snapshot_calendar(feed_rows), "snapshot_at", "left")
-        .groupBy("town_num", "property_type")
-        .agg(
-            F.sum("listings").alias("listings"),
-            F.zeroifnull(gone).alias("gone"),
-            (F.sum(days * F.col("listings")) / gone).alias("mean_days"),
-            F.sum("reduced").alias("reduced"),
-        )
+    return listings.groupBy("town_num", "property_type").agg(
+        F.count("*").alias("listings"),
+        F.count("next_at").alias("gone"),
+        F.avg(elapsed(F.col("first_at"), F.col("next_at"), timedelta(days=1))).alias("mean_days"),
+        F.count_if(F.col("price") < F.col("first_price")).alias("reduced"),
     )
 
 
