@@ -82,7 +82,6 @@ def _follow(warehouse: Warehouse, options: Options) -> None:
 def _apply_requests(warehouse: Warehouse, options: Options) -> None:
     """Apply the request log to the listings and to all contact-management tables."""
     log = warehouse.table("api_requests").read()
-    load.upsert_manual_listings(warehouse, log)
     requests.update_all(warehouse, log, engagement_score() if options.rescore else None)
 
 

@@ -103,11 +103,12 @@ def append_notes(patched: DataFrame, checked: DataFrame) -> DataFrame:
     return patched.join(texts, "id", "left").withColumn("notes", F.coalesce(notes, "notes")).drop("_added")
 
 
-def created_contacts(contacts: DataFrame, checked: DataFrame) -> DataFrame:
+def created_contacts(contacts: DataFrame, checked: DataFrame, reserved: DataFrame | None = None) -> DataFrame:
     """One new contact per accepted creation, even an empty or a repeated one."""
     created = created_records(
         contacts,
         accepted(checked, CREATE),
+        reserved,
         **{field: sent(field) for field in CONTACT_FIELDS},
         full_name=full_name(sent("first_name"), sent("last_name")),
         updated_at=F.col("received_at"),
@@ -124,9 +125,13 @@ def rescore_contacts(contacts: DataFrame, touched: Column, score: Column) -> Dat
 
 
 def apply_contact_requests(
-    contacts: DataFrame, requests: DataFrame, actions: Sequence[str] = CONTACT_ACTIONS, score: Column | None = None
+    contacts: DataFrame,
+    requests: DataFrame,
+    actions: Sequence[str] = CONTACT_ACTIONS,
+    score: Column | None = None,
+    reserved: DataFrame | None = None,
 ) -> Applied:
-    """Apply the requests of the given actions in `seq` order.
+    """Apply the requests of the given actions in `seq` order. New contacts get ids above the `reserved` ones.
 
     With a `score` formula, created and updated contacts get a new health score from their final row.
     Beside the table's columns the rows have `applied` and `edited`, and created ones have their `request_seq`.
@@ -136,7 +141,7 @@ def apply_contact_requests(
     if ADD_NOTE in actions:
         rows = append_notes(rows, checked)
     if CREATE in actions:
-        rows = rows.unionByName(created_contacts(contacts, checked), allowMissingColumns=True)
+        rows = rows.unionByName(created_contacts(contacts, checked, reserved), allowMissingColumns=True)
     if score is not None:
         rows = rescore_contacts(rows, F.col("edited"), score)
     return Applied(rows, rejected_requests(contacts, checked))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.crm.requests import Applied, accepted, is_action, parse_requests, rejections, validate
-from hearthline.functions.json_text import first_present
+from hearthline.crm.requests import Applied, accepted, is_action, parse_requests, rejections, sent, validate
 from hearthline.functions.text import holds
 from hearthline.operators.joins import salted_join
 from hearthline.operators.windows import with_previous
@@ -20,7 +19,7 @@ def _steps(links: DataFrame, checked: DataFrame) -> DataFrame:
 
     `linked` and `was_linked` say whether the pair has a link after and before the step.
     """
-    flag = first_present(F.col("fields"), ("is_primary",), F.lit("false")).try_cast("boolean")
+    flag = sent("is_primary", absent="false").try_cast("boolean")
     requested = accepted(checked, ADD, REMOVE).select(
         *_PAIR,
         F.when(is_action(ADD), flag).alias("is_primary"),

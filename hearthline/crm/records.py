@@ -17,7 +17,6 @@ from hearthline.crm.requests import (
     sent,
     validate,
 )
-from hearthline.functions.json_text import first_present
 from hearthline.functions.text import any_of, non_empty
 from hearthline.functions.times import parse_utc
 
@@ -39,7 +38,7 @@ def apply_task_requests(tasks: DataFrame, requests: DataFrame) -> Applied:
     """Create, update and delete tasks. A request with a due date that is not a real one is refused as a whole."""
     create, update, delete = actions = "task_create", "task_update", "task_delete"
     values = {column: sent(key) for column, key in TASK_FIELDS.items()} | {"due_at": parse_utc(sent("due_date"))}
-    defaulted = {key: first_present(F.col("fields"), (key,), F.lit(value)) for key, value in TASK_DEFAULTS.items()}
+    defaulted = {key: sent(key, absent=value) for key, value in TASK_DEFAULTS.items()}
     checked = validate(
         parse_requests(requests, actions),
         bad_body=~is_action(delete) & F.isnull("fields"),
@@ -55,7 +54,9 @@ def apply_task_requests(tasks: DataFrame, requests: DataFrame) -> Applied:
     return Applied(patched.unionByName(created, allowMissingColumns=True), rejected)
 
 
-def apply_neighborhood_requests(neighborhoods: DataFrame, requests: DataFrame) -> Applied:
+def apply_neighborhood_requests(
+    neighborhoods: DataFrame, requests: DataFrame, reserved: DataFrame | None = None
+) -> Applied:
     """Create, update and delete neighborhoods. Boundaries are stored as sent, without being interpreted."""
     create, update, delete = actions = "neighborhood_create", "neighborhood_update", "neighborhood_delete"
     checked = validate(
@@ -66,7 +67,8 @@ def apply_neighborhood_requests(neighborhoods: DataFrame, requests: DataFrame) -
     )
     target, patches = "neighborhood_id", {field: patch(field) for field in NEIGHBORHOOD_FIELDS}
     patched = patch_records(neighborhoods, accepted(checked, update, delete), target, is_action(delete), patches)
-    created = created_records(neighborhoods, accepted(checked, create), **{field: sent(field) for field in patches})
+    values = {field: sent(field) for field in NEIGHBORHOOD_FIELDS}
+    created = created_records(neighborhoods, accepted(checked, create), reserved, **values)
     rejected = rejections(check_targets(checked, neighborhoods, target, is_action(delete), is_action(create)))
     return Applied(patched.unionByName(created, allowMissingColumns=True), rejected)
 

@@ -28,6 +28,9 @@ STATUS_CODES = {
     "bad_due_date": 422,
 }
 
+# No table counts up to this id, so a stray value beyond it need not push new ids toward an overflow.
+_UNREACHABLE_ID = 2**53
+
 
 class Applied(NamedTuple):
     """The rows that result from a log of requests, and the requests that were refused, with `reason` and `code`."""
@@ -46,9 +49,10 @@ def is_action(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
-def sent(key: str) -> Column:
-    """The value of a body key; null if the key is absent."""
-    return F.col("fields")[key]
+def sent(key: str, absent: str | None = None) -> Column:
+    """The value of a body key, even if that is null; `absent` if the body lacks the key."""
+    value = F.col("fields")[key]
+    return value if absent is None else F.when(F.map_contains_key("fields", key), value).otherwise(absent)
 
 
 def has_any(keys: Iterable[str]) -> Column:
@@ -106,12 +110,17 @@ def patch_records(
     return remaining.withColumns(values).select(*table.columns, *totals)
 
 
-def created_records(table: DataFrame, requests: DataFrame, **values: Column) -> DataFrame:
+def created_records(
+    table: DataFrame, requests: DataFrame, reserved: DataFrame | None = None, **values: Column
+) -> DataFrame:
     """One new record of the table per request, with its `request_seq`. Columns without a value are null.
 
-    The ids lie above all ids of the table and rise with `seq`.
+    The ids rise with `seq`, and lie above those of the table and those in the `id` column of `reserved`.
     """
-    highest = table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    taken = table.select("id")
+    if reserved is not None:
+        taken = taken.union(reserved.where(F.col("id") < _UNREACHABLE_ID))
+    highest = taken.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     values["id"] = highest + F.col("seq") - requests.agg(F.min("seq")).scalar() + 1
     values |= {"created_at": F.col("received_at"), "request_seq": F.col("seq")}
     records = requests.select(*(value.alias(name) for name, value in values.items()))

@@ -66,6 +66,16 @@ def _distinct_names(names: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, renamed))
 
 
+def _in_chunks(lines: Column) -> Column:
+    """An array cut into consecutive chunks; null if it is empty. slice() would copy the whole array for each chunk."""
+    last = F.size(lines) - 1
+
+    def chunk(first: Column) -> Column:
+        return F.transform(F.sequence(first, F.least(first + CHUNK_RECORDS - 1, last)), lambda place: lines[place])
+
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(CHUNK_RECORDS)), chunk))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """The files with the arrays `header`, of field names, and `body`, of unsplit records, in place of their content."""
     lines = F.col("lines")
@@ -82,12 +92,11 @@ def scan_files(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     columns = {"listing_key": KEY_FIELD} | {field.lower(): field for field in picked}
     lines, body, header, places, values = map(F.col, ("lines", "body", "header", "places", "values"))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(body), F.lit(1)), F.lit(CHUNK_RECORDS))
     chunks = file_lines(files).select(
         *about,
         header,
         F.transform(F.lit(list(columns.values())), lambda name: F.array_position(header, name) - 1).alias("places"),
-        F.posexplode_outer(F.transform(starts, lambda at: F.slice(body, at, CHUNK_RECORDS))).alias("chunk", "lines"),
+        F.posexplode_outer(_in_chunks(body)).alias("chunk", "lines"),
     )
     dealt = chunks.repartition("file_id", "chunk").select("*", F.posexplode_outer(lines).alias("place", "line"))
 

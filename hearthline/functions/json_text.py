@@ -24,14 +24,6 @@ def json_object(text: Column) -> Column:
     return F.when(F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"), only_value)
 
 
-def first_present(source: Column, keys: tuple[str, ...], default: Column) -> Column:
-    """The value of the first key that the map holds, even if that value is null; otherwise the default."""
-    value = default
-    for key in reversed(keys):
-        value = F.when(F.map_contains_key(source, key), source[key]).otherwise(value)
-    return value
-
-
 def with_members(document: Column, **members: Column) -> Column:
     """A JSON object with the members added at top level, in place of any that have the same names.
 

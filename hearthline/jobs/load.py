@@ -1,4 +1,4 @@
-"""Fill the listings table from whole feeds and from hand-entered documents."""
+"""Fill the listings table from whole feeds."""
 
 import logging
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.feeds.downloads import newest_downloads
 from hearthline.feeds.records import dedup_by_position, feed_records
 from hearthline.functions.text import empty_as_null
-from hearthline.listings.changes import new_listings, submitted_documents, upsert_listings
+from hearthline.listings.changes import new_listings, upsert_listings
 from hearthline.listings.documents import Shape, to_listings
 from hearthline.listings.reconcile import apply_change_set, change_set, latest_snapshot
 from hearthline.sources.folders import feed_files_from
@@ -93,9 +93,3 @@ def reconcile_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFra
     snapshot = materialize(latest_snapshot(feed_files_from(warehouse.spark, source)), "snapshot")
     changes = materialize(change_set(current, snapshot).drop("old", "new"), "changes")
     return table.replace(apply_change_set(current, snapshot, changes))
-
-
-def upsert_manual_listings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Upsert the hand-entered documents of a request log, leaving the promoted columns as they are."""
-    table = warehouse.table("listings")
-    return table.replace(upsert_listings(table.read(), submitted_documents(requests)))

@@ -1,4 +1,4 @@
-"""Apply a log of API requests to the contact-management tables, and quarantine the requests that are refused.
+"""Apply a log of API requests to the stored tables, and quarantine the requests that are refused.
 
 Each write is labelled with the highest `seq` that it covers, and a run takes only the requests above that mark.
 The same log, or one that has grown since, can therefore be run again without applying anything twice.
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from hearthline.crm import contacts, links, records
 from hearthline.crm.requests import Applied
+from hearthline.listings.changes import submitted_documents, upsert_listings
+from hearthline.operators.rows import union_all
 from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
 QUARANTINE = "rejected_requests"
 
+_LINKS = "crm_contact_neighborhoods"
+
 
 def _not_yet_in(table: Table, job: str, requests: DataFrame) -> DataFrame:
     prefix = f"{job}-to-"
@@ -29,6 +33,12 @@ def _label(job: str, requests: DataFrame) -> str | None:
     return None if highest is None else f"{job}-to-{highest}"
 
 
+def _ids_pointed_to(warehouse: Warehouse, requests: DataFrame, column: str, *tables: str) -> DataFrame:
+    """The ids that other rows name. Deletions do not cascade, so a new record with such an id would inherit rows."""
+    sources = [requests, *(warehouse.table(name).read() for name in tables)]
+    return union_all(rows.select(F.col(column).alias("id")) for rows in sources)
+
+
 @temporary_scratch()
 def _run(
     warehouse: Warehouse,
@@ -56,7 +66,8 @@ def update_contacts(
 
     Each set of actions keeps its own mark, so do not run sets that overlap on one warehouse.
     """
-    apply = partial(contacts.apply_contact_requests, actions=actions, score=score)
+    reserved = _ids_pointed_to(warehouse, requests, "contact_id", _LINKS, "crm_tasks", "crm_timeline_events")
+    apply = partial(contacts.apply_contact_requests, actions=actions, score=score, reserved=reserved)
     return _run(warehouse, "crm_contacts", requests, apply, job=".".join(sorted(actions)))
 
 
@@ -67,12 +78,14 @@ def update_tasks(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def update_neighborhoods(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Create, update and delete neighborhoods."""
-    return _run(warehouse, "crm_neighborhoods", requests, records.apply_neighborhood_requests)
+    reserved = _ids_pointed_to(warehouse, requests, "neighborhood_id", _LINKS)
+    apply = partial(records.apply_neighborhood_requests, reserved=reserved)
+    return _run(warehouse, "crm_neighborhoods", requests, apply)
 
 
 def update_links(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Add contacts to neighborhoods and remove them."""
-    return _run(warehouse, "crm_contact_neighborhoods", requests, links.assign_neighborhoods)
+    return _run(warehouse, _LINKS, requests, links.assign_neighborhoods)
 
 
 def update_notes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -85,10 +98,17 @@ def append_events(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return _run(warehouse, "crm_timeline_events", requests, records.new_timeline_events, write=Table.append)
 
 
+def upsert_manual_listings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Upsert hand-entered listing documents, leaving the promoted columns as they are."""
+    table, job = warehouse.table("listings"), "listing_put"
+    documents = submitted_documents(_not_yet_in(table, job, requests))
+    return table.replace(upsert_listings(table.read(), documents), _label(job, requests))
+
+
 def update_all(warehouse: Warehouse, requests: DataFrame, score: Column | None = None) -> None:
-    """Apply a log to all six tables."""
+    """Apply a log to every table that it can change."""
     update_contacts(warehouse, requests, score=score)
-    for job in (update_neighborhoods, update_links, update_tasks, update_notes, append_events):
+    for job in (update_neighborhoods, update_links, update_tasks, update_notes, append_events, upsert_manual_listings):
         job(warehouse, requests)
 
 

@@ -7,7 +7,7 @@ from hearthline.feeds.downloads import earliest_drop, newest_downloads
 from hearthline.feeds.quality import download_drift
 from hearthline.feeds.records import feed_records, keyed_records
 from hearthline.feeds.snapshots import repeated_keys
-from hearthline.jobs import housekeeping, load, repair, sync
+from hearthline.jobs import housekeeping, load, repair, requests, sync
 from hearthline.listings.changes import CREATED
 from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, export_documents, read_keys, top
 from hearthline.listings.reconcile import change_set, latest_snapshot
@@ -142,8 +142,8 @@ def reconcile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_manual_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings table after the hand-entered documents of the request log are upserted."""
-    requests = read_table(spark, data_dir, "api_requests")
-    written = load.upsert_manual_listings(Warehouse.scratch(spark, data_dir), requests)
+    log = read_table(spark, data_dir, "api_requests")
+    written = requests.upsert_manual_listings(Warehouse.scratch(spark, data_dir), log)
     keys = {"doc_price": top("ListPrice"), "doc_city": top("City"), "doc_status": top("ListingStatus")}
     return _outcomes(read_keys(written, **keys), "listprice", "listingstatus", *keys, "updated_at")
 

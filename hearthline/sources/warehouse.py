@@ -2,9 +2,7 @@
 
 Plain Parquet cannot be changed in place, so every write goes to a new numbered folder:
 
-    listings/00000001-replace-load/
-    listings/00000002-replace-batch-0/
-    sync_runs/00000001-append-/
+    <table>/<number>-<replace or append>-<label>/
 
 A folder counts once Spark has put its _SUCCESS marker there. Readers therefore see all of a write or none of it,
 and a job may read the table that it is replacing. Nothing is ever deleted. A table has one writer at a time.
@@ -117,6 +115,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+        if seed_dir is not None and not matching_paths(spark, seed_dir):
+            raise FileNotFoundError(f"There is no data folder at {seed_dir}.")
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir

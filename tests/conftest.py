@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,13 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@contextmanager
+def _as_if_large(spark: SparkSession) -> Iterator[None]:
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_ROWS", 5)
+        patch.setattr(windows, "SINGLE_SLICE_ROWS", 0)
+        yield
+
+
 @pytest.fixture
-def large_table_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def large_table_plans(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no automatic broadcasts, salted keys and sliced windows."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(windows, "SINGLE_SLICE_ROWS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, settings):
+    with _as_if_large(spark):
         yield
 
 
@@ -47,13 +54,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
 
 
-@pytest.fixture(params=["shared", "odd"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(scope="module", params=["shared", "odd"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession, odd_dir: str) -> Iterator[str]:
     """The shared tables under default plans, and then the odd ones under the plans of large tables."""
     if request.param == "shared":
-        return data_folder("sf0.01")
-    request.getfixturevalue("large_table_plans")
-    return request.getfixturevalue("odd_dir")
+        yield data_folder("sf0.01")
+    else:
+        with _as_if_large(spark):
+            yield odd_dir
 
 
 @pytest.fixture

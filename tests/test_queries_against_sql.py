@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state returns what its SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -15,9 +16,21 @@ def _statement(query) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The comparisons of all selected queries, run side by side because each leaves most cores idle."""
+
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, _statement(query))
+        return result
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if _statement(query)])
-def test_query_matches_its_sql_without_cross_joins_or_python(spark, data_dir, query, capsys):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, data_dir, _statement(query))
-    result.explain()
+def test_query_matches_its_sql_without_cross_joins_or_python(comparisons, query, capsys):
+    comparisons[query].result().explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

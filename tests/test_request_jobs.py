@@ -35,11 +35,17 @@ def test_contact_requests_take_effect_in_order(spark, warehouse_of):
     assert values(warehouse.table("crm_contacts").read(), "id", "full_name", "notes", "stage", "health_score") == [
         (1, "Lee", "fresh\n\n[2025-04-14 00:03:00] kept", "Lead", 3),
         (2, None, None, "Lead", 1),
-        (4, "", None, None, 0),
+        (5, "", None, None, 0),
     ]
     assert _refused(warehouse) == [(4, "no_fields", 400), (7, "not_found", 404), (8, "not_found", 404)]
 
 
+def test_a_new_contact_does_not_inherit_the_tasks_of_a_deleted_one(spark, warehouse_of):
+    tasks = [{"id": 1, "contact_id": 2, "created_at": at(-1)}, {"id": 2, "contact_id": 2**63 - 1, "created_at": at(-1)}]
+    warehouse = warehouse_of(crm_contacts=[{"id": 1}], crm_tasks=tasks)
+    assert values(jobs.update_contacts(warehouse, _log(spark, request(9, "contact_create", {}))), "id") == [1, 3]
+
+
 def test_a_growing_log_applies_each_request_once_across_a_stop(spark, warehouse_of):
     warehouse = warehouse_of(crm_contacts=[{"id": 1}])
     notes = [request(seq, "note_add", {"content": text}, contact_id=1) for seq, text in enumerate(["a", "", "b", "c"])]
