@@ -110,6 +110,14 @@ def _expire(warehouse: Warehouse, options: Options) -> DataFrame:
     return housekeeping.expire_feeds(warehouse, options.at or datetime.now(UTC), options.keep_days)
 
 
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge the appends to a table into one folder, and print the folders that it no longer needs."""
+    table = warehouse.table(options.table)
+    table.compact()
+    for write in table.superseded():
+        print(write.path)
+
+
 def _migrate(warehouse: Warehouse, options: Options) -> DataFrame:
     """Copy the listings and the contact-management tables to another store."""
 
@@ -163,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_expire)
     option("--at", type=datetime.fromisoformat, help="the time of the run, in UTC; now by default")
     option("--keep-days", type=int, default=RETENTION_DAYS)
+    command(_compact)("table")
     option = command(_migrate)
     option("target", help="a warehouse folder or a JDBC URL")
     option("--source", help="a store to copy from instead of the warehouse")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.rows import last_per_key
 from hearthline.schemas import FEED_TYPES
+from hearthline.sources.scratch import materialize
 
 
 def _type_rank() -> Column:
@@ -24,8 +25,9 @@ def download_order() -> list[Column]:
 
 
 def newest_downloads(files: DataFrame) -> DataFrame:
-    """The latest download of each file name, even if that download failed."""
-    return last_per_key(files, ["file_name"], ["landed_at", "file_id"])
+    """The latest download of each file name, even if that download failed. It is chosen without reading any content."""
+    newest = files.groupBy("file_name").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    return files.join(materialize(newest, "newest-downloads"), ["file_name", "file_id"], "left_semi")
 
 
 def one_download_per_drop(files: DataFrame) -> DataFrame:

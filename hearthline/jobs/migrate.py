@@ -1,22 +1,19 @@
 """Copy tables from one store to another, creating what is missing and never duplicating or overwriting a row."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.rows import absent_from, serialize_nested, union_all
 from hearthline.schemas import PRIMARY_KEYS
-from hearthline.sources.database import Database
-from hearthline.sources.scratch import materialize
-from hearthline.sources.warehouse import Warehouse
+from hearthline.session import side_by_side
+from hearthline.sources.database import Database, DatabaseTable
+from hearthline.sources.scratch import materialize, temporary_scratch
+from hearthline.sources.warehouse import Table, Warehouse
 
 Store = Warehouse | Database
 
-PARALLEL_TABLES = 8
-
 
 def compare_tables(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
     """One row: the rows on either side, and the target rows that differ from the source row with their key.
@@ -36,12 +33,21 @@ def compare_tables(source: DataFrame, target: DataFrame, key: list[str]) -> Data
     )
 
 
+@temporary_scratch()
+def insert_if_absent(table: Table | DatabaseTable, rows: DataFrame, key: list[str]) -> None:
+    """Append the rows whose key the table lacks. Keys are compared first, so a complete table costs no wide shuffle."""
+    missing = materialize(absent_from(rows.select(*key), table.read(), key), "missing-keys")
+    if not missing.isEmpty():
+        table.append(rows.join(missing, key, "left_semi").select(*rows.columns))
+
+
 def _copy_table(source: Store, target: Store, name: str, key: list[str]) -> DataFrame:
     rows, table = serialize_nested(source.table(name).read()), target.table(name)
     table.create(rows)
-    present = table.read()
-    rows_before = present.count()
-    table.append(absent_from(rows, present, key).select(*rows.columns) if rows_before else rows)
+    if rows_before := table.read().count():
+        insert_if_absent(table, rows, key)
+    else:
+        table.append(rows)
     return compare_tables(rows, table.read(), key).select(
         F.lit(name).alias("table_name"),
         "source_rows",
@@ -54,13 +60,8 @@ def _copy_table(source: Store, target: Store, name: str, key: list[str]) -> Data
 def copy_tables(source: Store, target: Store, keys: Mapping[str, list[str]] = PRIMARY_KEYS) -> DataFrame:
     """Insert into the target the source rows whose key it lacks. Nested values are written as JSON text.
 
-    Rows that are already there win, so running a stopped copy again completes it. The tables are copied side by side,
-    so that small ones do not leave the cluster idle. Returns one row per table, counted from the written target.
+    Rows that are already there win, so running a stopped copy again completes it.
+    Returns one row per table, counted from the written target.
     """
-
-    @inheritable_thread_target(source.spark)
-    def copy(name: str) -> DataFrame:
-        return _copy_table(source, target, name, keys[name])
-
-    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
-        return materialize(union_all(pool.map(copy, keys)), "copy-report")
+    reports = side_by_side(source.spark, lambda name: _copy_table(source, target, name, keys[name]), keys)
+    return materialize(union_all(reports), "copy-report")

@@ -1,5 +1,6 @@
 """Listing cards: the display fields of a listing, whichever shape its document has."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,18 +36,18 @@ class Agent(NamedTuple):
     name: str | None = None
 
 
-def with_card_fields(listings: DataFrame, featured: Agent) -> DataFrame:
+def with_card_fields(listings: DataFrame, featured: Agent, fields: Collection[str] = CARD_FIELDS) -> DataFrame:
     """Add the card fields and `is_featured`. The card's city and coordinates take the place of the promoted columns.
 
     A card reads `_raw_data` if the document has it and the top level otherwise, never both. A key that is present
     wins even if its value is null or empty, and a field without any of its keys is ''.
     """
-    members = {
-        name: {f"_{name}_{place}": feed(key) for place, key in enumerate(keys)} for name, keys in CARD_FIELDS.items()
-    }
-    keys = {column: key for choices in members.values() for column, key in choices.items()}
-    fields = {name: member_text(*choices, absent="") for name, choices in members.items()}
-    cards = read_members(listings, **keys).withColumns(fields).drop(*keys)
-    is_featured = holds(F.col("list_agent_id") == featured.id)
-    agent_name = F.coalesce(F.when(is_featured, featured.name), "list_agent_name")
-    return cards.withColumns({"list_agent_name": agent_name, "is_featured": is_featured})
+    keys, values = {}, {}
+    for name in [*fields, "list_agent_id"]:
+        choices = {f"_{name}_{place}": feed(key) for place, key in enumerate(CARD_FIELDS[name])}
+        keys |= choices
+        values[name] = member_text(*choices, absent="")
+    values["is_featured"] = holds(values["list_agent_id"] == featured.id)
+    if featured.name is not None and "list_agent_name" in values:
+        values["list_agent_name"] = F.when(values["is_featured"], featured.name).otherwise(values["list_agent_name"])
+    return read_members(listings, **keys).withColumns(values).drop(*keys)

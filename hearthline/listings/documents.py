@@ -4,7 +4,6 @@ A flat document has the feed's fields and the canonical keys side by side. A nes
 and the name of its file, and keeps the feed's fields in `_raw_data`. Keys are case-sensitive: City is not CITY.
 """
 
-import re
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 
 from hearthline.functions.json_text import TEXT_MAP, with_members
 from hearthline.functions.status import SOLD
-from hearthline.functions.text import all_of, contains_any, holds
+from hearthline.functions.text import holds
 from hearthline.functions.times import utc_text
 from hearthline.operators.rows import computed_once
 from hearthline.schemas import CANONICAL_FIELDS, PROMOTED
@@ -134,7 +133,7 @@ def _read(listings: DataFrame, keys: dict[str, Key], kind: DataType) -> DataFram
     def value(key: Key) -> Column:
         nested, name = f"_document.{RAW_DATA}", safe[key.name]
         paths = {"raw": f"{nested}.{name}", "top": f"_document.{name}"}
-        return F.nvl2(nested, *paths.values()) if key.level == "feed" else F.col(paths[key.level])
+        return F.expr(paths.get(key.level, f"if({nested} IS NULL, {paths['top']}, {paths['raw']})"))
 
     return parsed.withColumns({column: value(key) for column, key in keys.items()}).drop("_document")
 
@@ -167,16 +166,6 @@ def top_level_map() -> Column:
     return F.from_json("data", TEXT_MAP)
 
 
-def may_match(term: str | None) -> Column:
-    """A cheap test to put before parsing: false only if no value of the document can match the search term.
-
-    Without a backslash a document shows all its values verbatim, so its text must hold each part of the term.
-    """
-    data, parts = F.col("data"), [part for part in re.split("[%_]", term or "") if part and part.isascii()]
-    held = (contains_any(data, [part], ignore_case=not part.isdigit()) for part in parts)
-    return all_of(held) | data.contains("\\")
-
-
 def has_key(name: str) -> Column:
     """Whether the document holds a top-level key. Only documents whose text has the name are parsed."""
     return holds(F.col("data").contains(name) & F.array_contains(F.json_object_keys("data"), name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.status import ACTIVE, SOLD_SPELLINGS, is_sold
 from hearthline.functions.text import any_of, contains_any, holds, number
-from hearthline.listings.documents import feed, may_match, raw, read_keys, top
+from hearthline.listings.documents import feed, raw, read_keys, top
 from hearthline.operators.paging import page, top_per_group
 from hearthline.operators.rows import computed_once
 
@@ -36,7 +36,7 @@ def search_documents(listings: DataFrame, terms: Mapping[str, Term], negate: boo
 def find_by_address(listings: DataFrame, street: str, numbers: Sequence[str], fallback: int = 5) -> DataFrame:
     """For each house number, the first listing at that number on the street, or else the first few on the street."""
     keys = {"street_number": feed("STREET_NUMBER"), "street_name": top("StreetName"), "list_price": top("ListPrice")}
-    read = read_keys(listings.where(may_match(street)), **keys)
+    read = read_keys(listings, **keys)
     exact = holds(F.col("street_number") == F.col("wanted_number"))
     on_street = read.where(contains_any(F.col("street_name"), [street], ignore_case=True))
     asked = on_street.withColumn("wanted_number", F.explode(F.lit(list(dict.fromkeys(numbers)))))

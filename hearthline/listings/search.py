@@ -4,6 +4,7 @@ Criteria read the documents, since promoted columns may be null or stale. Only t
 because that is where a sync records a sale. A criterion of None or '' is not given.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from hearthline.functions.json_text import json_object
 from hearthline.functions.status import SOLD
 from hearthline.functions.text import all_of, any_of, holds, matches_search, number
-from hearthline.listings.cards import Agent, with_card_fields
-from hearthline.listings.documents import Key, may_match, raw, read_keys, top
+from hearthline.listings.cards import CARD_FIELDS, Agent, with_card_fields
+from hearthline.listings.documents import Key, raw, read_keys, top
 from hearthline.listings.duplicates import current_listings
 from hearthline.operators.joins import salted_join
-from hearthline.operators.paging import check_page, first_rows, page
-from hearthline.operators.rows import computed_once
+from hearthline.operators.paging import check_page, first_rows, page, with_position
+from hearthline.operators.rows import computed_once, stacked
 
 # The largest page of the main search, the simple search and the card search.
 MAX_PAGE, MAX_PRICED_PAGE, MAX_CARDS = 50_000, 500, 100
@@ -109,7 +110,7 @@ def filter_listings(listings: DataFrame, criteria: Criteria, agent_id: str | Non
         (criteria.bedrooms, F.col("bedrooms") >= criteria.bedrooms),
         (criteria.bathrooms, F.col("bathrooms") >= criteria.bathrooms),
     )
-    return searchable(listings.where(may_match(criteria.city)), agent_id).where(matches)
+    return searchable(listings, agent_id).where(matches)
 
 
 def search_page(
@@ -143,8 +144,7 @@ def search_priced(
     """One page of the simple search, in which a listing without a usable price fails any price bound."""
     check_page(limit, offset, MAX_PRICED_PAGE)
     _check_bounds(min_price=min_price, max_price=max_price)
-    candidates = listings.where(may_match(city))
-    read = read_keys(candidates, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
+    read = read_keys(listings, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
     price = number(F.col("doc_price"))
     matches = _meets(
         (city, matches_search(F.col("doc_city"), F.lit(city))),
@@ -165,6 +165,7 @@ def search_cards(
     bedrooms: int | None = None,
     agent_id: str | None = None,
     limit: int = 50,
+    fields: Collection[str] = CARD_FIELDS,
 ) -> DataFrame:
     """The newest matches as cards. Each criterion may be met by the raw or by the canonical field.
 
@@ -188,8 +189,8 @@ def search_cards(
         (max_price or None, any_of(number(text) <= max_price for text in prices)),
         (bedrooms or None, any_of(number(text) == bedrooms for text in rooms)),
     )
-    found = read_keys(listings.where(may_match(agent_id) & may_match(city)), **keys).where(matches).drop(*keys)
-    return with_card_fields(latest_listings(found, limit), featured)
+    found = read_keys(listings, **keys).where(matches).drop(*keys)
+    return with_card_fields(latest_listings(found, limit), featured, fields)
 
 
 def featured_pinned(listings: DataFrame, agent_id: str, count: int = 6) -> DataFrame:
@@ -198,13 +199,17 @@ def featured_pinned(listings: DataFrame, agent_id: str, count: int = 6) -> DataF
     return page(read.withColumn("pinned", holds(F.col("pinned") == agent_id)), pinned_order(), count)
 
 
-def featured_quota(listings: DataFrame, featured: Agent, own: int = 2, other: int = 1) -> DataFrame:
+def featured_quota(
+    listings: DataFrame, featured: Agent, own: int = 2, other: int = 1, fields: Collection[str] = CARD_FIELDS
+) -> DataFrame:
     """Cards of the newest listings that mention the agent, then of the newest that do not. No slot is topped up."""
     mentioned = F.col("data").contains(featured.id)
-    own_rows = first_rows(listings.where(mentioned), newest_order(), own).withColumn("slot", F.lit("own"))
-    other_rows = first_rows(listings.where(~mentioned), newest_order(), other).withColumn("slot", F.lit("other"))
-    chosen = page(own_rows.unionByName(other_rows), [F.col("slot") != "own", *newest_order()], own + other)
-    return with_card_fields(chosen, featured)
+    slots = {
+        "own": first_rows(listings.where(mentioned), newest_order(), own),
+        "other": first_rows(listings.where(~mentioned), newest_order(), other),
+    }
+    chosen = with_position(stacked("slot", slots), [F.col("slot") != "own", *newest_order()])
+    return with_card_fields(chosen, featured, fields)
 
 
 def lookup_listings(requests: DataFrame, listings: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return dealt.drop("_place").orderBy(*order).limit(count)
 
 
+def with_position(few_rows: DataFrame, order: Order) -> DataFrame:
+    """Number rows from 1 in a single task. Use it only on rows that a limit has already bounded."""
+    return few_rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFrame:
     """One page of the ordered rows, with `position`, the rank among all rows from 1.
 
@@ -51,7 +56,7 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
     check_page(limit, offset)
     end = offset + limit
     if end <= MAX_TOP_ROWS:
-        ranked = first_rows(rows, order, end).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        ranked = with_position(first_rows(rows, order, end), order)
     else:
         in_order = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), "page")
         ranked = numbered(in_order, [], ["_serial"])

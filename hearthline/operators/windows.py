@@ -1,13 +1,14 @@
 """Window functions for groups of any size.
 
-A plain window sends each group to one task. Here the rows are first cut into slices of about equal size along
-(group, order), so a large group spans many slices. Each slice is processed by itself, and a small table carries
-over what the group's earlier slices contributed.
+A plain window sends each group to one task. Here a sample finds the groups that would fill much of a task, and those
+are cut into slices along their order. Each slice is processed by itself, and a small table carries over what the
+group's earlier slices contributed.
 
 An order is a list of ascending sort keys (see functions.ordering) that leaves no ties within a group.
 The rows are shuffled once, but their keys are read several times, so materialize an input that is costly to compute.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -35,35 +36,39 @@ def _packed(columns: Order) -> Column:
     return F.struct(*(value.alias(f"k{place}") for place, value in enumerate(values)))
 
 
-def _cut_points(keys: DataFrame, total: int) -> tuple[Column, int]:
-    """A sorted array literal of values of `key` that cut the rows into even slices, and its length.
+def _cut_points(rows: DataFrame, key: Column) -> tuple[Column, list[int]]:
+    """A sorted array literal of keys that cut the rows into even slices, and the hash of each one's group.
 
     The size of the sample depends on the number of shuffle partitions, not on the data.
     It decides only how even the slices are: any cut points give the same results.
     """
-    wanted = shuffle_partitions(keys.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
+    total = rows.count()
+    if total <= SINGLE_SLICE_ROWS:
+        return F.array(), []
+    keys = rows.select(key.alias("key"))
+    wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
     points = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-    text, length = keys.sample(min(1.0, wanted / total), seed=0).agg(F.to_json(points), F.size(points)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), length
+    summary = F.to_json(points), F.transform(points, lambda point: F.xxhash64(point["group"]))
+    text, groups = keys.sample(min(1.0, wanted / total), seed=0).agg(*summary).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), groups
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Add _group, _slice, and _split, which is true wherever the group may go on in another slice."""
-    total = rows.count()
-    if total <= SINGLE_SLICE_ROWS:
+    """Add _group, _split, which is true in the groups that hold several cut points, and _slice, which is else 0."""
+    key = F.struct(_packed(group).alias("group"), _packed(order).alias("order"))
+    cuts, cut_groups = _cut_points(rows, key)
+    large = ", ".join(f"{hashed}L" for hashed, count in Counter(cut_groups).items() if count > 1)
+    if not large:
         return computed_once(rows, _group=_packed(group), _slice=F.lit(0)).withColumn("_split", F.lit(False))
 
-    keyed = computed_once(rows, _key=F.struct(_packed(group).alias("group"), _packed(order).alias("order")))
-    key, own = F.col("_key"), F.col("_slice")
-    cuts, length = _cut_points(keyed.select(key.alias("key")), total)
+    keyed = computed_once(rows, _group=_packed(group), _key=key)
     binary_search = F.aggregate(
-        F.lit([2**power for power in reversed(range(max(length, 1).bit_length()))]),
+        F.lit([2**power for power in reversed(range(len(cut_groups).bit_length()))]),
         F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found),
+        lambda found, step: F.when(F.get(cuts, found + step - 1) <= F.col("_key"), found + step).otherwise(found),
     )
-    borders = F.array(F.get(cuts, own - 1)["group"], F.get(cuts, own)["group"])
-    columns = {"_group": key["group"], "_split": F.array_contains(borders, key["group"])}
-    return computed_once(keyed, _slice=binary_search).withColumns(columns).drop("_key")
+    marked = keyed.withColumn("_split", F.expr(f"xxhash64(_group) IN ({large})"))
+    return computed_once(marked, _slice=F.when(F.col("_split"), binary_search).otherwise(0)).drop("_key")
 
 
 def _within_slice(order: Order) -> WindowSpec:

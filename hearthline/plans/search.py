@@ -37,12 +37,12 @@ def search_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest cards of a search on raw and canonical fields, for all agents and for the featured one."""
     listings = read_table(spark, data_dir, "listings")
     criteria = {"city": "velm", "min_price": 200_000, "max_price": 900_000, "bedrooms": 3}
-    shown = ["position", "id", "listing_key", "list_price", "street_name", "city", "status", "is_featured"]
+    shown = ["list_price", "street_name", "city", "status"]
     pages = {
-        name: search.search_cards(listings, FEATURED, agent_id=agent_id, **criteria).select(*shown)
+        name: search.search_cards(listings, FEATURED, agent_id=agent_id, fields=shown, **criteria)
         for name, agent_id in {"all": None, "agent": FEATURED.id}.items()
     }
-    return stacked("search", pages)
+    return stacked("search", pages).select("search", "position", "id", "listing_key", *shown, "is_featured")
 
 
 def search_priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,9 @@ def featured_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featured_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home page's three listings: the two newest that mention the featured agent and the newest that does not."""
-    featured = search.featured_quota(read_table(spark, data_dir, "listings"), FEATURED)
-    return featured.select("position", "slot", "id", "listing_key", "list_price", "street_name", "list_agent_id")
+    shown = ["list_price", "street_name", "list_agent_id"]
+    featured = search.featured_quota(read_table(spark, data_dir, "listings"), FEATURED, fields=shown)
+    return featured.select("position", "slot", "id", "listing_key", *shown)
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
-"""The Spark session that the command line uses. The library itself runs in any session."""
+"""Starting and sharing a Spark session. The library needs none of these settings and runs in any session."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +30,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable, threads: int = 8) -> list:
+    """Run a job for each item, several at a time so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Each wrapping copies the caller's job group and tags. Threads must not share one such copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

@@ -91,6 +91,11 @@ class Table:
         """Add the rows to the table, and return them as written."""
         return self._write(rows, _APPEND, label)
 
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite the table as one folder if appends have spread it over more than `beyond` folders."""
+        if len(_in_effect(self.writes())) > beyond:
+            self.replace(self.read())
+
     def _has_seed(self) -> bool:
         return self._seed_dir is not None and bool(matching_paths(self.spark, table_path(self._seed_dir, self.name)))
 

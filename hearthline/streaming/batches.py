@@ -12,6 +12,9 @@ from hearthline.operators.rows import replace_keys
 from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
+# A journal is merged into one folder whenever its batches have filled this many.
+JOURNAL_FOLDERS = 100
+
 
 def batch_label(stream: str, batch_id: int) -> str:
     """The label of the writes of one batch."""
@@ -65,3 +68,4 @@ def refresh_keys(
     if len(journal.writes()) > 1:
         history = salted_join(history, touched, [key], spread_by=F.struct(*history.columns), how="left_semi")
     upsert(table, touched, derive(history), label)
+    journal.compact(beyond=JOURNAL_FOLDERS)

@@ -21,11 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "3g",
-        # The tests are many short jobs, which end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn384m "
-            f"-Dderby.stream.error.file={folder / 'derby.log'}"
-        ),
+        "spark.driver.extraJavaOptions": f"-Xmn512m -Dderby.stream.error.file={folder / 'derby.log'}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -13,7 +13,7 @@ from hearthline.plans import crm_sql, market_sql, operations_sql
 from hearthline.sources.folders import stream_feed_folder
 from hearthline.sources.tables import stream_table
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming import contacts, feed_sync, monitors
+from hearthline.streaming import batches, contacts, feed_sync, monitors
 from tests.support import arrow_table, assert_same_rows, at, failing_write, rows_of, run_sql, stored_rows, values
 
 
@@ -43,7 +43,8 @@ def _shuffled_thirds(rows: list[dict], seed: int = 0) -> list[list[dict]]:
     ],
     ids=["price changes", "feed arrivals", "run health", "contact patches"],
 )
-def test_arrival_order_and_restarts_do_not_matter(spark, odd_dir, tmp_path, start, source, table, statement):
+def test_order_and_restarts_do_not_matter(spark, odd_dir, tmp_path, monkeypatch, start, source, table, statement):
+    monkeypatch.setattr(batches, "JOURNAL_FOLDERS", 1)
     warehouse = Warehouse.scratch(spark, odd_dir)
     pieces = _shuffled_thirds(stored_rows(odd_dir, source))
     _deliver(spark, tmp_path, source, pieces, lambda rows: start(warehouse, rows).awaitTermination(), table)
