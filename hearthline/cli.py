@@ -45,7 +45,8 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 def _sync(warehouse: Warehouse, options: Options) -> DataFrame:
     """Sync all feed drops that are waiting."""
-    return sync.sync_drops(warehouse, sync.waiting_drops(warehouse, _feeds(warehouse, options))).summaries
+    waiting = sync.waiting_drops(warehouse, _feeds(warehouse, options))
+    return sync.sync_drops(warehouse, waiting).summaries.orderBy("landed_at")
 
 
 def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -111,11 +112,11 @@ def _expire(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """Merge the appends to a table into one folder, and print the folders that it no longer needs."""
+    """Merge the appends to a table into one folder, and print the data files that it no longer needs."""
     table = warehouse.table(options.table)
     table.compact()
-    for write in table.superseded():
-        print(write.path)
+    for pattern in table.superseded_files():
+        print(pattern)
 
 
 def _migrate(warehouse: Warehouse, options: Options) -> DataFrame:

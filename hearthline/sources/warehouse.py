@@ -53,10 +53,13 @@ class Table:
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return [Write(folder, *folder.rpartition("/")[2].split("-", 2)[1:]) for folder in folders]
 
-    def superseded(self) -> list[Write]:
-        """The writes that the current rows no longer need, for a retention policy to archive or delete."""
+    def superseded_files(self) -> list[str]:
+        """Patterns for the data files that the current rows no longer need, which a retention policy may delete.
+
+        Their folders and _SUCCESS markers must stay, since those record the labels that have been written.
+        """
         writes = self.writes()
-        return writes[: len(writes) - len(_in_effect(writes))]
+        return [f"{write.path}/*.parquet" for write in writes[: len(writes) - len(_in_effect(writes))]]
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been written."""

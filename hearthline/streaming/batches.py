@@ -16,11 +16,6 @@ from hearthline.sources.warehouse import Table, Warehouse
 JOURNAL_FOLDERS = 100
 
 
-def batch_label(stream: str, batch_id: int) -> str:
-    """The label of the writes of one batch."""
-    return f"{stream}-{batch_id}"
-
-
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -36,7 +31,7 @@ def start_stream(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch():
-            apply_batch(batch, batch_label(name, batch_id))
+            apply_batch(batch, f"{name}-{batch_id}")
 
     checkpoint = warehouse.checkpoint(name)
     trigger = {"processingTime": f"{interval.total_seconds():f} seconds"} if interval else {"availableNow": True}

@@ -1,6 +1,7 @@
 """Keep the contacts table current from updates, added notes and deletions that may arrive out of order."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.crm.contacts import ADD_NOTE, DELETE, UPDATE, append_notes, check_contact_requests, patch_contacts
 from hearthline.crm.requests import accepted
+from hearthline.operators.rows import absent_from
+from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming.batches import batch_label, refresh_keys, start_stream
+from hearthline.streaming.batches import refresh_keys, start_stream
 
-STREAM = "contact-patches"
-JOURNAL = "contact_journal"
+# The stream's own tables: every accepted request, and each contact as it was before its first one.
+JOURNAL, ORIGINALS = "contact_journal", "contact_originals"
 
 _ACTIONS = (UPDATE, ADD_NOTE, DELETE)
 
@@ -20,24 +23,29 @@ _ACTIONS = (UPDATE, ADD_NOTE, DELETE)
 def start_contact_patches(
     warehouse: Warehouse, requests: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Apply a stream of requests to crm_contacts, which nothing else may write from then on.
+    """Apply a stream of requests to crm_contacts. Nothing else may change a contact once the stream has.
 
-    A touched contact is rebuilt from its row before the stream began and all its requests so far, in `seq` order.
+    A touched contact is rebuilt from its original row and all its requests so far, in `seq` order.
     """
-    contacts = warehouse.table("crm_contacts")
+    contacts, journal, originals = (warehouse.table(name) for name in ("crm_contacts", JOURNAL, ORIGINALS))
 
-    def rebuild(history: DataFrame) -> DataFrame:
-        touched = history.select("id").distinct()
-        original = contacts.read(before=batch_label(STREAM, 0)).join(touched, "id", "left_semi")
+    def rebuild(label: str, history: DataFrame) -> DataFrame:
+        touched = materialize(history.select("id").distinct(), "touched-contacts")
+        first_touched = contacts.read(before=label).join(touched, "id", "left_semi")
+        if originals.exists():
+            first_touched = absent_from(first_touched, originals.read(), ["id"])
+        originals.append(first_touched, label)
+
+        before = originals.read().join(touched, "id", "left_semi")
         checked = history.withColumnRenamed("id", "contact_id")
-        return append_notes(patch_contacts(original, checked), checked).select(*original.columns)
+        return append_notes(patch_contacts(before, checked), checked).drop("applied", "edited")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        refresh_keys(batch, label, warehouse.table(JOURNAL), contacts, "id", rebuild)
+        refresh_keys(batch, label, journal, contacts, "id", partial(rebuild, label))
 
     sound = accepted(check_contact_requests(requests, _ACTIONS), *_ACTIONS).where(F.isnotnull("contact_id"))
     entries = sound.select(F.col("contact_id").alias("id"), "seq", "received_at", "action", "fields", "reason")
-    return start_stream(entries, warehouse, STREAM, apply_batch, interval)
+    return start_stream(entries, warehouse, "contact-patches", apply_batch, interval)
 
 
 def patched_contacts(warehouse: Warehouse) -> DataFrame:

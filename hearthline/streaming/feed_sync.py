@@ -13,12 +13,14 @@ from hearthline.jobs.history import logged_run
 from hearthline.jobs.sync import write_changes
 from hearthline.listings.sync import read_changes
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming.batches import batch_label, start_stream
+from hearthline.streaming.batches import start_stream
 
 STREAM = "feed-sync"
-ARCHIVE = "synced_files"
 HOURLY = timedelta(hours=1)
 
+# The stream's own tables: every file that has arrived, and the ledger as it stood before the first.
+ARCHIVE, FIRST_LEDGER = "synced_files", "first_file_ledger"
+
 
 def _sync_batch(warehouse: Warehouse, job: str, batch: DataFrame, label: str) -> None:
     """Apply a batch of files as if all files had come one by one, in the order in which they landed.
@@ -26,14 +28,17 @@ def _sync_batch(warehouse: Warehouse, job: str, batch: DataFrame, label: str) ->
     Normally the batch is simply next in line. If files that landed later have overtaken it, they are fetched from
     the archive and applied again after it, starting from the ledger as it stood when the batch should have come.
     """
-    archive, ledgers = warehouse.table(ARCHIVE), warehouse.table("file_ledger")
+    archive, first_ledger = warehouse.table(ARCHIVE), warehouse.table(FIRST_LEDGER)
     with logged_run(warehouse, job):
-        files, ledger, replay = archive.append(with_hash(batch), label), ledgers.read(before=label), False
-        if len(archive.writes()) > 1:
+        files, replay = archive.append(with_hash(batch), label), False
+        ledger = warehouse.table("file_ledger").read(before=label)
+        if len(archive.writes()) == 1:
+            first_ledger.replace(ledger, label)
+        else:
             earlier, overtook = archive.read(before=label), F.col("landed_at") >= landing_time(files, F.min)
             if replay := not earlier.where(overtook).isEmpty():
-                initial = ledgers.read(before=batch_label(STREAM, 0))
-                ledger = record_files(initial, download_states(hashed(earlier.where(~overtook)), initial))
+                settled = download_states(hashed(earlier.where(~overtook)), first_ledger.read())
+                ledger = record_files(first_ledger.read(), settled)
                 files = files.unionByName(earlier.where(overtook))
         write_changes(warehouse, read_changes(files, hashed(files), ledger), ledger, label, replay)
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from glob import glob
 from pathlib import Path
 from random import Random
 
@@ -17,8 +18,19 @@ from hearthline.streaming import batches, contacts, feed_sync, monitors
 from tests.support import arrow_table, assert_same_rows, at, failing_write, rows_of, run_sql, stored_rows, values
 
 
-def _deliver(spark, folder: Path, name: str, pieces: list[list[dict]], run, last_write: str) -> None:
-    """Run a stream anew after each piece arrives. The second run fails once, just before its last write."""
+def _apply_retention(warehouse: Warehouse) -> None:
+    for table in Path(warehouse.root).iterdir():
+        for pattern in warehouse.table(table.name).superseded_files():
+            for file in glob(pattern.removeprefix("file:")):
+                Path(file).unlink()
+
+
+def _deliver(warehouse: Warehouse, folder: Path, name: str, pieces: list[list[dict]], run, last_write: str) -> None:
+    """Run a stream anew after each piece arrives, and then drop old versions.
+
+    The second run fails once, just before its last write.
+    """
+    spark = warehouse.spark
     (folder / f"{name}.parquet").mkdir(parents=True)
     for number, piece in enumerate(pieces):
         pq.write_table(arrow_table(name, piece), folder / f"{name}.parquet" / f"{number}.parquet")
@@ -26,6 +38,7 @@ def _deliver(spark, folder: Path, name: str, pieces: list[list[dict]], run, last
             with failing_write(last_write), pytest.raises(StreamingQueryException, match="unreachable"):
                 run(stream_table(spark, str(folder), name))
         run(stream_table(spark, str(folder), name))
+        _apply_retention(warehouse)
 
 
 def _shuffled_thirds(rows: list[dict], seed: int = 0) -> list[list[dict]]:
@@ -47,7 +60,7 @@ def test_order_and_restarts_do_not_matter(spark, odd_dir, tmp_path, monkeypatch,
     monkeypatch.setattr(batches, "JOURNAL_FOLDERS", 1)
     warehouse = Warehouse.scratch(spark, odd_dir)
     pieces = _shuffled_thirds(stored_rows(odd_dir, source))
-    _deliver(spark, tmp_path, source, pieces, lambda rows: start(warehouse, rows).awaitTermination(), table)
+    _deliver(warehouse, tmp_path, source, pieces, lambda rows: start(warehouse, rows).awaitTermination(), table)
     result = contacts.patched_contacts(warehouse) if table == "crm_contacts" else warehouse.table(table).read()
     assert_same_rows(rows_of(result), run_sql(odd_dir, statement).to_pylist())
 
@@ -58,7 +71,7 @@ def test_feed_files_may_arrive_in_any_order(spark, odd_dir, tmp_path, arrival):
     drops = [[file for file in files if file["landed_at"] in map(at, hours)] for hours in ([1], [2, 3], [4])]
     pieces = {"shuffled": _shuffled_thirds(files), "in order": drops, "backwards": drops[::-1]}[arrival]
     piecemeal, at_once = Warehouse.scratch(spark, odd_dir), Warehouse.scratch(spark, odd_dir)
-    _deliver(spark, tmp_path, "feed_files", pieces, partial(feed_sync.run_feed_sync, piecemeal), "file_ledger")
+    _deliver(piecemeal, tmp_path, "feed_files", pieces, partial(feed_sync.run_feed_sync, piecemeal), "file_ledger")
     feed_sync.run_feed_sync(at_once, stream_table(spark, odd_dir, "feed_files"))
 
     for name in ("listings", "file_ledger"):

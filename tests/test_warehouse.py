@@ -29,7 +29,7 @@ def test_a_table_is_its_last_replacement_and_the_later_appends(spark, warehouse_
     table.append(_notes(spark, 3))
     assert values(table.read(), "id") == [2, 3]
     assert values(table.read(before="cleanup"), "id") == [1, 2]
-    assert table.superseded() == table.writes()[:1]
+    assert table.superseded_files() == [f"{table.writes()[0].path}/*.parquet"]
 
 
 def test_a_label_is_written_once(spark, warehouse_of):
