@@ -14,7 +14,7 @@ FAILED, SKIPPED, PROCESSED = "failed", "skipped", "processed"
 
 
 def with_hash(files: DataFrame) -> DataFrame:
-    """Add `hash`, the MD5 of the content or null for a failed download, unless the files were stored with it."""
+    """Add `hash`, the MD5 of the content or null for a failed download, unless the files come with one."""
     return files if "hash" in files.columns else files.withColumn("hash", F.md5("content"))
 
 
@@ -72,5 +72,5 @@ def record_files(ledger: DataFrame, states: DataFrame) -> DataFrame:
 
 def earliest_good_downloads(files: DataFrame) -> DataFrame:
     """The hashed download that is next in line for each file name, passing over failed ones."""
-    good = files.where(F.isnotnull("content"))
-    return first_per_key(hashed(good), ["file_name"], ["landed_at", highest_first("file_id")])
+    good = hashed(files).where(F.isnotnull("hash"))
+    return first_per_key(good, ["file_name"], ["landed_at", highest_first("file_id")])

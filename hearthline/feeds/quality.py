@@ -21,10 +21,9 @@ def inspect_records(files: DataFrame) -> DataFrame:
 
     The state is failed, empty, no_key_column (an error page, say) or ok. Only the records of ok files are flagged.
     """
-    size = F.col("size")
     state = (
-        F.when(size.isNull(), "failed")
-        .when(size == 0, "empty")
+        F.when(F.isnull("header"), "failed")
+        .when(F.col("size") == 0, "empty")
         .when(F.array_contains("header", KEY_FIELD), "ok")
         .otherwise("no_key_column")
     )
@@ -63,6 +62,7 @@ def download_drift(files: DataFrame, shrunken_share: float = SHRUNKEN_SHARE) ->
     """The downloads whose fields differ from those of their file's previous usable download, or that shrank sharply.
 
     Either spells trouble for a sync: a dropped field blanks a column, and a cut-off file marks live listings sold.
+    Files that a download folder leaves on disk for their size are not compared.
     """
     usable = file_lines(files).where(F.array_contains("header", KEY_FIELD))
     outline = F.struct("header", F.size("body").alias("records")).alias("now")

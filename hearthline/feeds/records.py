@@ -11,50 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import feed_order
+from hearthline.feeds.parts import in_parts
+from hearthline.feeds.syntax import decode, record_lines, split_fields, split_lines
 from hearthline.functions.text import non_empty
 from hearthline.operators.rows import computed_once, first_per_key, last_per_key
 from hearthline.schemas import KEY_FIELD
 
 CHUNK_RECORDS = 500
 
-# A quote opens a quoted field only at the start of a field. The possessive quantifiers never backtrack,
-# so these patterns need no stack however long the text is.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_LINE = rf'((?:[^"\n]++|(?<![^|\n])"{_IN_QUOTES}"|")*+)(?:\n|\z)'
-_FIELD = rf'\|((?:"{_IN_QUOTES}")?[^|]*+)'
-_QUOTED = rf'^"({_IN_QUOTES})"'
-
-_REPLACEMENT, _ESCAPE = "\N{REPLACEMENT CHARACTER}", "\N{ESCAPE}"
-
-
-def _replace(text: Column, *pairs: tuple[str, str]) -> Column:
-    for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def _decode(content: Column) -> Column:
-    """UTF-8 bytes as text, without invalid bytes and with LF for CRLF.
-
-    Spark can only turn invalid bytes into replacement characters. Those that the file really holds
-    are escaped while the others are removed.
-    """
-    text = content.cast("string")
-    escaped = _replace(text, (_ESCAPE, _ESCAPE + "e"), (_REPLACEMENT, _ESCAPE + "r"))
-    cleaned = _replace(
-        F.make_valid_utf8(escaped), (_REPLACEMENT, ""), (_ESCAPE + "r", _REPLACEMENT), (_ESCAPE + "e", _ESCAPE)
-    )
-    return _replace(F.when(F.is_valid_utf8(text), text).otherwise(cleaned), ("\r\n", "\n"))
-
-
-def _split_fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        unquoted = _replace(F.regexp_replace(field, _QUOTED, "$1"), ('""', '"'))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), 1), unquote)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, r"\|"))
-
 
 def _distinct_names(names: Column) -> Column:
     """Header names made fit to be map keys: of several equal names, all but the last get their place as a suffix."""
@@ -79,11 +43,9 @@ def _in_chunks(lines: Column) -> Column:
 def file_lines(files: DataFrame) -> DataFrame:
     """The files with the arrays `header`, of field names, and `body`, of unsplit records, in place of their content."""
     lines = F.col("lines")
-    cut = computed_once(files, lines=F.regexp_extract_all(_decode(F.col("content")), F.lit(_LINE), 1))
-    parts = computed_once(
-        cut, header=_split_fields(lines[0]), body=F.filter(lines, lambda line, place: (place > 0) & (line != ""))
-    )
-    return parts.withColumn("header", _distinct_names(F.col("header"))).drop("content", "lines")
+    cut = computed_once(files, lines=split_lines(decode(F.col("content"))))
+    headed = computed_once(cut, header=split_fields(lines[0]), body=record_lines(lines))
+    return headed.withColumn("header", _distinct_names(F.col("header"))).drop("content", "lines")
 
 
 def scan_files(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
@@ -92,20 +54,22 @@ def scan_files(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     columns = {"listing_key": KEY_FIELD} | {field.lower(): field for field in picked}
     lines, body, header, places, values = map(F.col, ("lines", "body", "header", "places", "values"))
 
-    chunks = file_lines(files).select(
+    chunks = file_lines(in_parts(files)).select(
         *about,
+        "records_before",
         header,
         F.transform(F.lit(list(columns.values())), lambda name: F.array_position(header, name) - 1).alias("places"),
         F.posexplode_outer(_in_chunks(body)).alias("chunk", "lines"),
     )
-    dealt = chunks.repartition("file_id", "chunk").select("*", F.posexplode_outer(lines).alias("place", "line"))
+    offset = F.col("records_before") + F.col("chunk") * CHUNK_RECORDS
+    dealt = chunks.repartition("file_id", offset).select("*", F.posexplode_outer(lines).alias("place", "line"))
 
     padding = F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size(values))
     fitted = F.slice(F.concat(values, padding), 1, F.size(header))
-    return computed_once(dealt.drop("lines"), values=_split_fields(F.col("line"))).select(
+    return computed_once(dealt.drop("lines"), values=split_fields(F.col("line"))).select(
         *about,
         header,
-        (F.col("chunk").cast("long") * CHUNK_RECORDS + F.col("place") + 1).alias("record_no"),
+        (offset + F.col("place") + 1).alias("record_no"),
         "line",
         F.size(values).alias("field_count"),
         F.map_from_arrays(header, F.when(F.size(values) == F.size(header), values).otherwise(fitted)).alias("fields"),

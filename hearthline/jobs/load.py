@@ -1,6 +1,7 @@
 """Fill the listings table from whole feeds."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from hearthline.feeds.records import dedup_by_position, feed_records
 from hearthline.functions.text import empty_as_null
 from hearthline.listings.changes import new_listings, upsert_listings
 from hearthline.listings.documents import Shape, to_listings
-from hearthline.listings.reconcile import apply_change_set, change_set, latest_snapshot
+from hearthline.listings.reconcile import COMPARED_KEYS, apply_change_set, change_set, latest_snapshot
 from hearthline.sources.folders import feed_files_from
 from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
@@ -84,13 +85,16 @@ def rebuild_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame
 
 
 @temporary_scratch()
-def reconcile_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
+def reconcile_listings(
+    warehouse: Warehouse, source: DataFrame | str, compare: Sequence[str] = COMPARED_KEYS
+) -> DataFrame:
     """Bring the whole table in line with the newest downloads, touching only what is new, changed or gone.
 
-    Every key that the downloads lack is retired, so run this only on a complete set of files.
+    A listing has changed if one of the canonical keys in `compare` has. Every key that the downloads lack is retired,
+    hand-entered ones too, so run this only on a complete set of files.
     """
     table = warehouse.table("listings")
     current = table.read()
     snapshot = materialize(latest_snapshot(feed_files_from(warehouse.spark, source)), "snapshot")
-    changes = materialize(change_set(current, snapshot).drop("old", "new"), "changes")
+    changes = materialize(change_set(current, snapshot, compare).drop("old", "new"), "changes")
     return table.replace(apply_change_set(current, snapshot, changes))

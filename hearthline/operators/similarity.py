@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import salted_join
+from hearthline.session import shuffle_partitions
 from hearthline.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -53,7 +54,14 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
                 xxhash64(left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1))))))
         """
     )
-    return texts.select("block", "item", F.explode_outer(variants).alias("signature"))
+    # Few bytes become many rows here, so the texts are dealt over all tasks whatever their size.
+    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    return dealt.select("block", "item", F.explode_outer(variants).alias("signature"))
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    # Spark's estimate of an exploded table is far too low to choose a broadcast by.
+    return left.hint("merge").join(right.withColumnRenamed("item", "other"), ["signature", "block"])
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -70,10 +78,9 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     crowded = F.col("count") > CROWDED_BLOCK
     by_deletion = _deletion_signatures(texts.where(crowded & (F.length("text") <= LONG_TEXT + MAX_DISTANCE)))
     by_segment = texts.where(~crowded | (F.length("text") > LONG_TEXT))
-    index = _segment_signatures(by_segment, _OWN_SEGMENTS).unionByName(by_deletion)
-    probes = _segment_signatures(by_segment, _PROBED_SEGMENTS).unionByName(by_deletion)
+    index, probes = (_segment_signatures(by_segment, segments) for segments in (_OWN_SEGMENTS, _PROBED_SEGMENTS))
 
-    candidates = index.hint("merge").join(probes.withColumnRenamed("item", "other"), ["signature", "block"])
+    candidates = _meet(index, probes).union(_meet(by_deletion, by_deletion).where("item < other"))
     pairs = candidates.select(
         "block.*",
         F.least("item", "other").alias("a"),

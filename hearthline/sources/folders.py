@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.times import period_start
 from hearthline.schemas import FEED_TYPES
 
+LARGE_FILE_BYTES = 32 * 2**20
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _OPTIONS = {
     "pathGlobFilter": "idx_{" + ",".join(FEED_TYPES).lower() + "}{.txt,_*.txt}",
@@ -22,31 +24,38 @@ _OPTIONS = {
 }
 
 
-def _as_feed_files(files: DataFrame) -> DataFrame:
+def _as_feed_files(listed: DataFrame, large_bytes: int) -> DataFrame:
+    is_large, version = F.col("length") > large_bytes, F.xxhash64("path", "modificationTime", "length")
+    files = listed.where(~is_large).unionByName(listed.where(is_large).drop("content"), allowMissingColumns=True)
     name = F.substring_index("path", "/", -1)
     folder = F.regexp_extract("path", "/([0-9]{8}T[0-9]{6})/[^/]+$", 1)
     named_time = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
     return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        version.alias("file_id"),
         F.coalesce(named_time, period_start(F.col("modificationTime"), timedelta(hours=1))).alias("landed_at"),
         name.alias("file_name"),
         F.upper(F.regexp_extract(name, "^idx_([a-z]+)", 1)).alias("feed_type"),
         "content",
         F.col("path").alias("file_path"),
+        F.when(is_large, F.col("path")).alias("large_path"),
+        F.when(is_large, F.hex(version)).otherwise(F.md5("content")).alias("hash"),
     )
 
 
-def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed files under a folder, with their `file_path`. Empty and unreadable files are left out."""
-    return _as_feed_files(spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS).load(folder))
+def read_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The feed files under a folder, with their `file_path` and `hash`. Empty and unreadable files are left out.
+
+    A file above `large_bytes` has a `large_path` in place of its content, and many tasks read it when it is parsed.
+    An MD5 cannot be shared among tasks, so its hash stands for the download, and a sync never skips it as unchanged.
+    """
+    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
+    return _as_feed_files(reader.load(folder), large_bytes)
 
 
-def stream_feed_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The same as a stream. A stream reads each path once, so every drop must land in a new subfolder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_feed_files(reader.load(folder))
+    return _as_feed_files(reader.load(folder), large_bytes)
 
 
 def feed_files_from(spark: SparkSession, source: DataFrame | str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Parsing of feed files. The malformed and corrupted contents are made up for the tests."""
 
 import os
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthline.feeds import parts
 from hearthline.feeds.records import CHUNK_RECORDS, feed_records
 from hearthline.sources.folders import read_feed_folder
 from tests.one_by_one import parse_feed
-from tests.support import at, feed_file, frame, rows_of, values
+from tests.support import at, feed_file, frame, rows_of, session_settings, values
 
 _PLAIN = st.text('ab" \\é�\x1b', max_size=4).filter(lambda text: not text.startswith('"'))
 _QUOTED = st.text('a"|\n', max_size=5).map(lambda text: '"' + text.replace('"', '""') + '"')
@@ -72,6 +75,29 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [(7, 100), (300, 4)])
+def test_a_large_file_read_in_blocks_gives_the_same_records(spark, tmp_path, monkeypatch, split_bytes, block_lines):
+    monkeypatch.setattr(parts, "BLOCK_LINES", block_lines)
+    cells = [b"", b"a\xff", b'6"', b'""', b'"x\n"', b'"\r\n|\n""\n\n|"', b'"' + b"long\n" * 30 + b'"', "é".encode()]
+    random, folder = Random(split_bytes), tmp_path / "drop 1+1%"
+    folder.mkdir()
+    contents = {
+        name: header + b"\n".join(b"|".join(random.choices(cells, k=random.randrange(4))) for _ in range(lines))
+        for name, header, lines in [("idx_sf.txt", b"A|B\r\n", 30), ("idx_cc.txt", b'"B\n2"|C\n', 15)]
+    } | {"idx_rn.txt": b"A\n1"}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        records = rows_of(feed_records(read_feed_folder(spark, str(folder), large_bytes=10)))
+    found = sorted((row["file_name"], row["record_no"], row["fields"]) for row in records)
+    assert found == [
+        (name, number, list(record.items()))
+        for name in sorted(contents)
+        for number, record in enumerate(parse_feed(contents[name]), 1)
+    ]
+
+
 def test_an_unreadable_file_is_passed_over(spark, tmp_path):
     (tmp_path / "idx_sf.txt").write_text("LIST_NO\n1\n")
     (tmp_path / "idx_cc.txt").write_text("LIST_NO\n2\n")

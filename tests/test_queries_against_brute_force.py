@@ -4,8 +4,11 @@ import json
 import math
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
+import pytest
+
 from hearthline.plans import audits, crm, ingest, market
 from hearthline.plans.common_sql import APPEARANCES, positive
 from hearthline.plans.crm_sql import APPLY_CONTACT_REQUESTS
@@ -13,6 +16,28 @@ from hearthline.schemas import CANONICAL_FIELDS
 from tests.one_by_one import SyncedTable, as_drops, clusters_of, edit_distance, in_feed_order, parse_feed, split_feed
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
+QUERIES = (
+    ingest.sync_run_summary,
+    ingest.stream_feed_sync,
+    ingest.export_feed_documents,
+    ingest.feed_download_drift,
+    crm.duplicate_contact_clusters,
+    audits.relisted_property_clusters,
+    market.similar_street_spellings,
+    crm.rescore_contacts,
+    market.approx_town_inventory,
+    market.approx_price_quantiles,
+    audits.approx_document_profile,
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """The rows of a query. All of them run side by side, because each leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        runs = {query: pool.submit(lambda run: rows_of(run(spark, data_dir)), query) for query in QUERIES}
+        yield lambda query: runs[query].result()
+
 
 def _plain(text: str | None) -> str:
     return re.sub(" +", " ", (text or "").lower().strip(" "))
@@ -22,20 +47,20 @@ def _is_close_count(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_catching_up_reports_what_each_drop_would(spark, data_dir):
+def test_catching_up_reports_what_each_drop_would(result_of, data_dir):
     table = SyncedTable(stored_rows(data_dir, "listings"), stored_rows(data_dir, "file_ledger"))
     expected = [table.sync(drop) for drop in as_drops(stored_rows(data_dir, "feed_files"))]
-    assert_same_rows(rows_of(ingest.sync_run_summary(spark, data_dir)), expected)
+    assert_same_rows(result_of(ingest.sync_run_summary), expected)
 
 
-def test_streamed_sync_equals_applying_files_singly(spark, data_dir):
+def test_streamed_sync_equals_applying_files_singly(result_of, data_dir):
     table = SyncedTable(stored_rows(data_dir, "listings"), stored_rows(data_dir, "file_ledger"))
     for file in in_feed_order(stored_rows(data_dir, "feed_files")):
         table.sync([file])
-    assert_same_rows(rows_of(ingest.stream_feed_sync(spark, data_dir)), table.rows)
+    assert_same_rows(result_of(ingest.stream_feed_sync), table.rows)
 
 
-def test_exported_documents_parse_back_to_their_records(spark, data_dir):
+def test_exported_documents_parse_back_to_their_records(result_of, data_dir):
     expected = {}
     for name, file in {file["file_name"]: file for file in in_feed_order(stored_rows(data_dir, "feed_files"))}.items():
         for number, record in enumerate(parse_feed(file["content"]), 1):
@@ -45,7 +70,7 @@ def test_exported_documents_parse_back_to_their_records(spark, data_dir):
                 expected[name, number, "flat"] = record | canonical
                 expected[name, number, "nested"] = canonical | {"_file_source": name, "_raw_data": record}
 
-    exported = rows_of(ingest.export_feed_documents(spark, data_dir))
+    exported = result_of(ingest.export_feed_documents)
     assert len(exported) == len(expected)
     for row in exported:
         document = expected[row["file_name"], row["record_no"], row["shape"]]
@@ -55,7 +80,7 @@ def test_exported_documents_parse_back_to_their_records(spark, data_dir):
         assert shown == (document["ListingKey"], document["City"], document["BedroomsTotal"])
 
 
-def test_download_drift_compares_each_file_with_the_one_before(spark, data_dir):
+def test_download_drift_compares_each_file_with_the_one_before(result_of, data_dir):
     previous, expected = {}, []
     for file in in_feed_order(stored_rows(data_dir, "feed_files")):
         fields, records = set(split_feed(file["content"])[0]), len(parse_feed(file["content"]))
@@ -71,10 +96,10 @@ def test_download_drift_compares_each_file_with_the_one_before(spark, data_dir):
                 expected.append({"file_id": file["file_id"], "previous_records": old_records, "records": records})
                 expected[-1] |= findings
     assert expected
-    assert_same_rows(rows_of(ingest.feed_download_drift(spark, data_dir)), expected)
+    assert_same_rows(result_of(ingest.feed_download_drift), expected)
 
 
-def test_contact_clusters_equal_a_graph_walk(spark, data_dir):
+def test_contact_clusters_equal_a_graph_walk(result_of, data_dir):
     contacts = {row["id"]: row for row in stored_rows(data_dir, "crm_contacts")}
 
     def tokens(contact: dict) -> set:
@@ -91,10 +116,10 @@ def test_contact_clusters_equal_a_graph_walk(spark, data_dir):
         {"id": row_id, "cluster_id": min(ids), "cluster_size": len(ids), "survivor_id": max(ids, key=recency)}
         for row_id, ids in clusters_of({row_id: tokens(row) for row_id, row in contacts.items()}).items()
     ]
-    assert_same_rows(rows_of(crm.duplicate_contact_clusters(spark, data_dir)), expected)
+    assert_same_rows(result_of(crm.duplicate_contact_clusters), expected)
 
 
-def test_property_clusters_equal_a_graph_walk(spark, data_dir):
+def test_property_clusters_equal_a_graph_walk(result_of, data_dir):
     listings = {row["id"]: row for row in stored_rows(data_dir, "listings")}
 
     def tokens(row: dict) -> set:
@@ -115,10 +140,10 @@ def test_property_clusters_equal_a_graph_walk(spark, data_dir):
         }
         for row_id, ids in clusters_of({row_id: tokens(row) for row_id, row in listings.items()}).items()
     ]
-    assert_same_rows(rows_of(audits.relisted_property_clusters(spark, data_dir)), expected)
+    assert_same_rows(result_of(audits.relisted_property_clusters), expected)
 
 
-def test_similar_streets_equal_comparing_all_pairs(spark, data_dir):
+def test_similar_streets_equal_comparing_all_pairs(result_of, data_dir):
     places = defaultdict(lambda: defaultdict(set))
     for row in stored_rows(data_dir, "feed_rows"):
         if row["list_no"] and row["town_num"] and row["street_number"] and _plain(row["street_name"]):
@@ -131,13 +156,13 @@ def test_similar_streets_equal_comparing_all_pairs(spark, data_dir):
         if edit_distance(a, b) <= 2
     ]
     assert expected
-    assert_same_rows(rows_of(market.similar_street_spellings(spark, data_dir)), expected)
+    assert_same_rows(result_of(market.similar_street_spellings), expected)
 
 
-def test_only_created_and_updated_contacts_are_rescored(spark, data_dir):
+def test_only_created_and_updated_contacts_are_rescored(result_of, data_dir):
     stored = {row["id"]: row for row in stored_rows(data_dir, "crm_contacts")}
     after = {(row["origin"], row["ref"]): row for row in run_sql(data_dir, APPLY_CONTACT_REQUESTS).to_pylist()}
-    scored = rows_of(crm.rescore_contacts(spark, data_dir))
+    scored = result_of(crm.rescore_contacts)
     assert sorted((row["origin"], row["ref"]) for row in scored) == sorted(after)
     for row in scored:
         before = stored[row["ref"]] if row["origin"] == "stored" else {}
@@ -146,12 +171,12 @@ def test_only_created_and_updated_contacts_are_rescored(spark, data_dir):
         assert 0 <= row["health_score"] <= 100 if row["rescored"] else row["health_score"] == row["previous_score"]
 
 
-def test_town_inventory_is_close_to_exact_counts(spark, data_dir):
+def test_town_inventory_is_close_to_exact_counts(result_of, data_dir):
     groups = defaultdict(list)
     for row in filter(lambda row: row["list_no"], stored_rows(data_dir, "feed_rows")):
         groups["town", row["town_num"]].append(row)
         groups["all", None].append(row)
-    estimates = rows_of(market.approx_town_inventory(spark, data_dir))
+    estimates = result_of(market.approx_town_inventory)
     assert len(estimates) == len(groups)
     for estimate in estimates:
         rows = groups[estimate["scope"], estimate["town_num"]]
@@ -160,12 +185,12 @@ def test_town_inventory_is_close_to_exact_counts(spark, data_dir):
         assert _is_close_count(estimate["agents"], len({row["list_agent"] for row in rows} - {None, ""}))
 
 
-def test_price_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
+def test_price_quantiles_lie_within_one_percent_of_their_rank(result_of, data_dir):
     statement = f"""WITH {APPEARANCES} SELECT snapshot_at, property_type, list(price ORDER BY price) AS prices
         FROM (SELECT *, {positive('list_price')} AS price FROM appearances) WHERE price IS NOT NULL GROUP BY ALL"""
     groups = run_sql(data_dir, statement).to_pylist()
     exact = {(row["snapshot_at"], row["property_type"]): row["prices"] for row in groups}
-    estimates = rows_of(market.approx_price_quantiles(spark, data_dir))
+    estimates = result_of(market.approx_price_quantiles)
     assert len(estimates) == len(exact)
     for estimate in estimates:
         prices = exact[estimate["snapshot_at"], estimate["property_type"]]
@@ -175,14 +200,14 @@ def test_price_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
             assert estimate[f"p{percent}"] in prices[max(lowest - 1, 0) : highest]
 
 
-def test_document_profile_is_close_to_exact_counts(spark, data_dir):
+def test_document_profile_is_close_to_exact_counts(result_of, data_dir):
     seen = defaultdict(list)
     for row in stored_rows(data_dir, "listings"):
         document = json.loads(row["data"])
         for level, members in {"raw": document.pop("_raw_data", {}), "top": document}.items():
             for key, value in members.items():
                 seen[level, key].append(value)
-    profile = rows_of(audits.approx_document_profile(spark, data_dir))
+    profile = result_of(audits.approx_document_profile)
     assert len(profile) == len(seen)
     for row in profile:
         held = seen[row["level"], row["document_key"]]

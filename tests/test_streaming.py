@@ -65,14 +65,21 @@ def test_order_and_restarts_do_not_matter(spark, odd_dir, tmp_path, monkeypatch,
     assert_same_rows(rows_of(result), run_sql(odd_dir, statement).to_pylist())
 
 
+@pytest.fixture(scope="module")
+def at_once(spark, odd_dir) -> Warehouse:
+    """A warehouse that received all feed files in one batch."""
+    warehouse = Warehouse.scratch(spark, odd_dir)
+    feed_sync.run_feed_sync(warehouse, stream_table(spark, odd_dir, "feed_files"))
+    return warehouse
+
+
 @pytest.mark.parametrize("arrival", ["shuffled", "in order", "backwards"])
-def test_feed_files_may_arrive_in_any_order(spark, odd_dir, tmp_path, arrival):
+def test_feed_files_may_arrive_in_any_order(spark, odd_dir, tmp_path, at_once, arrival):
     files = stored_rows(odd_dir, "feed_files")
     drops = [[file for file in files if file["landed_at"] in map(at, hours)] for hours in ([1], [2, 3], [4])]
     pieces = {"shuffled": _shuffled_thirds(files), "in order": drops, "backwards": drops[::-1]}[arrival]
-    piecemeal, at_once = Warehouse.scratch(spark, odd_dir), Warehouse.scratch(spark, odd_dir)
+    piecemeal = Warehouse.scratch(spark, odd_dir)
     _deliver(piecemeal, tmp_path, "feed_files", pieces, partial(feed_sync.run_feed_sync, piecemeal), "file_ledger")
-    feed_sync.run_feed_sync(at_once, stream_table(spark, odd_dir, "feed_files"))
 
     for name in ("listings", "file_ledger"):
         assert_same_rows(*(rows_of(warehouse.table(name).read().drop("id")) for warehouse in (piecemeal, at_once)))
@@ -87,7 +94,8 @@ def test_a_manual_run_cannot_overlap_the_timed_one(spark, tmp_path):
         (tmp_path / drop).mkdir()
         (tmp_path / drop / "idx_sf.txt").write_text(f"LIST_NO|STATUS\n{key}|ACT")
 
-    warehouse, files = Warehouse.scratch(spark), stream_feed_folder(spark, str(tmp_path))
+    # The second file is one byte longer than the first, and counts as too large to read whole.
+    warehouse, files = Warehouse.scratch(spark), stream_feed_folder(spark, str(tmp_path), large_bytes=24)
     land("20250414T010000", "first")
     timed = feed_sync.start_feed_sync(warehouse, files, timedelta(seconds=1))
     try:
