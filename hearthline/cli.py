@@ -101,6 +101,11 @@ def _backfill(warehouse: Warehouse, options: Options) -> DataFrame:
     return repair.backfill_columns(warehouse).groupBy("changed_columns").count()
 
 
+def _clear_orphans(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Remove the links, events and tasks of deleted contacts and neighborhoods."""
+    return repair.clear_orphans(warehouse)
+
+
 def _check_keys(warehouse: Warehouse, options: Options) -> None:
     """Fail if a listing key repeats."""
     check_unique(warehouse.table("listings").read())
@@ -168,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_repair)("--by-id", action="store_true", help="keep the last inserted row instead of the newest")
     command(_prune)("--dry-run", action="store_true", help="report and write nothing")
     command(_backfill)
+    command(_clear_orphans)
     command(_check_keys)
     option = command(_expire)
     option("--at", type=datetime.fromisoformat, help="the time of the run, in UTC; now by default")

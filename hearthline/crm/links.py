@@ -57,5 +57,5 @@ def assign_neighborhoods(links: DataFrame, requests: DataFrame) -> Applied:
     )
 
     futile = steps.where(~linked & ~was_linked).select(seq, F.lit("not_found").alias("outcome"))
-    judged = checked.join(futile, "seq", "left").withColumn("reason", F.coalesce("reason", "outcome"))
-    return Applied(rows, rejections(judged))
+    screened = checked.join(futile, "seq", "left").withColumn("reason", F.coalesce("reason", "outcome"))
+    return Applied(rows, rejections(screened))

@@ -1,11 +1,12 @@
-"""Clean contact fields, find people who were entered twice, and find what deletions left behind."""
+"""Clean contact fields, find people who were entered twice, and find and clear what deletions left behind."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.contacts import format_phone, full_name, national_number
-from hearthline.functions.text import empty_as_null
+from hearthline.functions.text import empty_as_null, holds
 from hearthline.operators.components import with_clusters
+from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import union_all
 
 # What people type into a form that insists on a phone number.
@@ -58,3 +59,20 @@ def integrity_audit(
         counted("several_primaries", links.where("is_primary")).where("row_count > 1"),
     ]
     return union_all(findings).select("problem", "ref_id", "row_count")
+
+
+def pointing_to(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """The rows whose `column` holds the id of a record that the table still has."""
+    unique = "id" if "id" in rows.columns else F.struct("contact_id", "neighborhood_id")
+    ids = table.select(F.col("id").alias(column))
+    return salted_join(rows, ids, [column], spread_by=unique, how="left_semi").select(*rows.columns)
+
+
+def sound_links(links: DataFrame, contacts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """The links between existing records, with all but each contact's newest primary link `demoted`."""
+    kept = pointing_to(pointing_to(links, "contact_id", contacts), "neighborhood_id", neighborhoods)
+    newest = F.max_by("neighborhood_id", F.struct("created_at", "neighborhood_id")).alias("chosen")
+    primaries = kept.where("is_primary").groupBy("contact_id").agg(newest)
+    demoted = holds(F.col("is_primary") & (F.col("neighborhood_id") != F.col("chosen")))
+    flags = {"is_primary": F.col("is_primary") & ~demoted, "demoted": demoted}
+    return salted_join(kept, primaries, ["contact_id"], spread_by="neighborhood_id").withColumns(flags).drop("chosen")

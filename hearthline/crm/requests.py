@@ -83,8 +83,8 @@ def check_targets(checked: DataFrame, table: DataFrame, target: str, deletes: Co
     targets = facts.groupBy(target).agg(F.bool_or("_stored").alias("_stored"), F.min("seq").alias("_deleted_by"))
     reachable = holds(F.col("_stored")) & ~holds(F.col("_deleted_by") < F.col("seq"))
     reason = F.coalesce("reason", F.when(~creates & ~reachable, "not_found"))
-    judged = salted_join(checked, targets, [target], spread_by="seq").withColumn("reason", reason)
-    return judged.select(*checked.columns)
+    screened = salted_join(checked, targets, [target], spread_by="seq").withColumn("reason", reason)
+    return screened.select(*checked.columns)
 
 
 def patch(key: str, value: Column | None = None) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.crm.quality import pointing_to
 from hearthline.functions.contacts import format_phone
 from hearthline.functions.ordering import highest_first, newest_first, nulls_last
 from hearthline.functions.text import any_of, holds, matches_search, non_empty, null_as_empty
@@ -107,12 +108,6 @@ def _with_neighborhoods(links: DataFrame, neighborhoods: DataFrame) -> DataFrame
     return salted_join(links, named, ["neighborhood_id"], spread_by="contact_id", how="inner")
 
 
-def links_of_contacts(links: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The links whose contact still exists."""
-    ids = contacts.select(F.col("id").alias("contact_id"))
-    return salted_join(links, ids, ["contact_id"], spread_by="neighborhood_id", how="left_semi")
-
-
 def contact_neighborhoods(links: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Each contact's existing neighborhoods, numbered by their flag (null, true, false) and then by name."""
     order = [~F.col("is_primary"), *nulls_last("name"), "neighborhood_id"]
@@ -137,7 +132,7 @@ def contact_tasks(tasks: DataFrame, status: str = PENDING) -> DataFrame:
 
 def neighborhood_directory(neighborhoods: DataFrame, links: DataFrame, contacts: DataFrame) -> DataFrame:
     """All neighborhoods numbered by name, with how many existing contacts follow each, and how many as primary."""
-    followed = links_of_contacts(links, contacts).groupBy(F.col("neighborhood_id").alias("id"))
+    followed = pointing_to(links, "contact_id", contacts).groupBy(F.col("neighborhood_id").alias("id"))
     counts = followed.agg(F.count("*").alias("contacts"), F.count_if("is_primary").alias("primary_contacts"))
     listed = numbered(neighborhoods, [], [*nulls_last("name"), "id"]).select("id", "position", "name", "share_link")
     return listed.join(counts, "id", "left").fillna({"contacts": 0, "primary_contacts": 0})

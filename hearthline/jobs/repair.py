@@ -1,4 +1,4 @@
-"""Repair the listings table: remove repeated rows by one of three rules, and rebuild stale promoted columns."""
+"""Repairs: remove repeated listings by one of three rules, rebuild stale columns, and clear orphaned rows."""
 
 import logging
 from typing import NamedTuple
@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.crm.quality import pointing_to, sound_links
 from hearthline.listings.documents import promote_fields
 from hearthline.listings.duplicates import check_unique, dedup_latest, dedup_latest_with_ties, dedup_max_id
+from hearthline.operators.rows import stacked
 from hearthline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,3 +69,25 @@ def backfill_columns(warehouse: Warehouse) -> DataFrame:
     """Rebuild the promoted columns from the documents, which stay as they are, like `updated_at`."""
     table = warehouse.table("listings")
     return table.replace(promote_fields(table.read()))
+
+
+def clear_orphans(warehouse: Warehouse) -> DataFrame:
+    """Cascade past deletions of contacts and neighborhoods, and leave each contact at most one primary link.
+
+    Returns one row per table with the rows kept, removed and demoted.
+    """
+    contacts, neighborhoods = (warehouse.table(name).read() for name in ("crm_contacts", "crm_neighborhoods"))
+    reports = {}
+    for name in ("crm_contact_neighborhoods", "crm_timeline_events", "crm_tasks"):
+        table = warehouse.table(name)
+        stored = table.read()
+        if name == "crm_contact_neighborhoods":
+            written = table.replace(sound_links(stored, contacts, neighborhoods))
+        else:
+            written = table.replace(pointing_to(stored, "contact_id", contacts)).withColumn("demoted", F.lit(False))
+        reports[name] = written.agg(
+            F.count("*").alias("kept"),
+            (stored.count() - F.count("*")).alias("removed"),
+            F.count_if("demoted").alias("demoted"),
+        )
+    return stacked("table_name", reports)

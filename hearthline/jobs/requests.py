@@ -51,7 +51,7 @@ def _run(
     job = job or name
     table, quarantine, label = warehouse.table(name), warehouse.table(QUARANTINE), _label(job, requests)
     applied = apply(table.read(), _not_yet_in(table, job, requests))
-    # Refusals are judged against the table as it was, so they are stored first.
+    # Refusals are decided against the table as it was, so they are stored first.
     quarantine.append(_not_yet_in(quarantine, job, applied.rejected), label)
     return write(table, applied.rows, label)
 

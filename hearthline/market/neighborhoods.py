@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.crm.views import links_of_contacts
+from hearthline.crm.quality import pointing_to
 from hearthline.functions.status import CATEGORIES
 from hearthline.functions.text import coordinate, holds
 from hearthline.listings.documents import feed, read_keys
@@ -39,7 +39,7 @@ def listing_suggestions(
     ranked = for_sale.withColumn("pinned", holds(F.col("list_agent") == agent_id)).select("neighborhood_id", *listing)
     best = materialize(top_per_group(ranked, ["neighborhood_id"], pinned_order(), count), "neighborhood-best")
 
-    followed = links_of_contacts(links, contacts)
+    followed = pointing_to(links, "contact_id", contacts)
     offers = salted_join(followed, best, ["neighborhood_id"], spread_by="contact_id", how="inner")
     candidates = offers.groupBy("contact_id", *listing).agg(holds(F.bool_or("is_primary")).alias("in_primary"))
     chosen = top_per_group(candidates, ["contact_id"], [F.desc("in_primary"), *pinned_order()], count)

@@ -10,6 +10,7 @@ from hearthline.crm.contacts import ADD_NOTE, CONTACT_FIELDS, CREATE, DELETE, UP
 from hearthline.functions.contacts import engagement_score
 from hearthline.functions.json_text import json_object
 from hearthline.jobs import requests as jobs
+from hearthline.jobs.repair import clear_orphans
 from hearthline.operators.rows import computed_once, stacked
 from hearthline.plans.site import TABLES_AS_OF
 from hearthline.sources.tables import read_table, stream_table
@@ -176,3 +177,8 @@ def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deletions without cascade left behind, and the contacts with more than one primary neighborhood."""
     return quality.integrity_audit(*_related_tables(spark, data_dir))
+
+
+def repair_crm_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links, events and tasks that are kept, removed and demoted when those findings are repaired."""
+    return clear_orphans(Warehouse.scratch(spark, data_dir))

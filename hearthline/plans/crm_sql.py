@@ -80,7 +80,7 @@ FROM ({_contacts_after('contact_update', 'contact_delete', 'note_add')})
 
 REJECTED_CONTACT_REQUESTS = f"""
 WITH {REQUESTS},
-judged AS (
+screened AS (
     SELECT seq, action, contact_id, CASE
         WHEN action <> 'contact_delete' AND sent IS NULL THEN 'bad_body'
         WHEN action = 'contact_update' AND NOT {_holds_any(CONTACT_FIELDS)} THEN 'no_fields'
@@ -90,7 +90,7 @@ judged AS (
         THEN 'not_found' END AS reason
     FROM requests r WHERE action IN ('contact_create', 'contact_update', 'contact_delete', 'note_add'))
 SELECT *, CASE reason WHEN 'bad_body' THEN 422 WHEN 'not_found' THEN 404 ELSE 400 END AS code
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 """
 
 APPLY_TASK_REQUESTS = rf"""
@@ -288,3 +288,18 @@ UNION ALL
 SELECT 'several_primaries', contact_id, count(*) FROM crm_contact_neighborhoods
 WHERE is_primary GROUP BY contact_id HAVING count(*) > 1
 """
+
+REPAIR_CRM_INTEGRITY = """
+WITH pointers AS (
+    SELECT 'crm_contact_neighborhoods' AS table_name, contact_id, is_primary,
+        neighborhood_id IN (SELECT id FROM crm_neighborhoods) AS located
+    FROM crm_contact_neighborhoods
+    UNION ALL SELECT 'crm_timeline_events', contact_id, false, true FROM crm_timeline_events
+    UNION ALL SELECT 'crm_tasks', contact_id, false, true FROM crm_tasks),
+flagged AS (SELECT *, located AND contact_id IN (SELECT id FROM crm_contacts) AS sound FROM pointers)
+SELECT table_name, count(*) FILTER (sound) AS kept, count(*) FILTER (NOT sound) AS removed,
+    count(*) FILTER (sound AND is_primary) - count(DISTINCT contact_id) FILTER (sound AND is_primary) AS demoted
+FROM (SELECT unnest(['crm_contact_neighborhoods', 'crm_timeline_events', 'crm_tasks']) AS table_name)
+    LEFT JOIN flagged USING (table_name)
+GROUP BY table_name
+"""

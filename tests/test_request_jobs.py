@@ -5,7 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.crm.quality import integrity_audit
 from hearthline.jobs import requests as jobs
+from hearthline.jobs.repair import clear_orphans
+from hearthline.sources.warehouse import Warehouse
 from tests.support import at, failing_write, frame, request, values
 
 
@@ -121,3 +124,16 @@ def test_edits_after_a_deletion_are_refused(spark, warehouse_of):
     )
     assert jobs.update_notes(warehouse, log).isEmpty() and jobs.update_neighborhoods(warehouse, log).isEmpty()
     assert _refused(warehouse) == [(3, "not_found", 404), (5, "not_found", 404), (6, "missing_field", 422)]
+
+
+def test_clearing_orphans_after_a_whole_log_leaves_nothing_to_find(spark, odd_dir):
+    warehouse = Warehouse.scratch(spark, odd_dir)
+    names = ("crm_contacts", "crm_contact_neighborhoods", "crm_neighborhoods", "crm_timeline_events", "crm_tasks")
+
+    def problems() -> set[str]:
+        return set(values(integrity_audit(*(warehouse.table(name).read() for name in names)), "problem"))
+
+    jobs.update_all(warehouse, warehouse.table("api_requests").read())
+    assert len(problems()) == 5
+    clear_orphans(warehouse)
+    assert not problems()
