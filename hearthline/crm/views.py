@@ -43,7 +43,7 @@ def search_contacts(contacts: DataFrame, term: str | None = None) -> DataFrame:
     """The contacts whose name, email or stored phone contains the term, ignoring case; all of them without a term."""
     if not term:
         return contacts
-    return contacts.where(any_of(matches_search(F.col(column), F.lit(term)) for column in SEARCHED_COLUMNS))
+    return contacts.where(any_of(matches_search(F.col(column), term) for column in SEARCHED_COLUMNS))
 
 
 def contacts_page(

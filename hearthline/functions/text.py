@@ -1,6 +1,7 @@
 """Cleaning, matching and number parsing for text that comes from feeds and forms."""
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -54,15 +55,21 @@ def plain_spelling(text: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), " {2,}", " ")
 
 
+def _finds(text: Column, pattern: str) -> Column:
+    # The first lower() or ilike() in a JVM spends seconds on building case tables, which a pattern does not need.
+    return text.rlike(f"(?isu){pattern}")
+
+
 def contains_any(text: Column, terms: Iterable[str], ignore_case: bool = False) -> Column:
     """Whether the text holds any of the terms literally; false for null."""
-    if ignore_case:
-        text, terms = F.lower(text), [term.lower() for term in terms]
-    return holds(any_of(text.contains(term) for term in terms))
+    tests = (_finds(text, re.escape(term)) if ignore_case else text.contains(term) for term in terms)
+    return holds(any_of(tests))
 
 
-def matches_search(text: Column, term: Column) -> Column:
+def matches_search(text: Column, term: Column | str) -> Column:
     """Whether the text contains a search term, ignoring case. In the term only % and _ are wildcards."""
+    if isinstance(term, str):
+        return _finds(text, re.escape(term).replace("%", ".*").replace("_", "."))
     escaped = F.replace(term, F.lit("\\"), F.lit("\\\\"))
     return F.ilike(text, F.concat(F.lit("%"), escaped, F.lit("%")))
 

@@ -103,7 +103,7 @@ def filter_listings(listings: DataFrame, criteria: Criteria, agent_id: str | Non
     matches = _meets(
         (criteria.status, status == criteria.status),
         (criteria.exclude_sold or None, status != SOLD),
-        (criteria.city, matches_search(F.col("doc_city"), F.lit(criteria.city))),
+        (criteria.city, matches_search(F.col("doc_city"), criteria.city or "")),
         (criteria.state, F.col("doc_state") == criteria.state),
         (criteria.min_price, F.col("price") >= criteria.min_price),
         (criteria.max_price, F.col("price") <= criteria.max_price),
@@ -147,7 +147,7 @@ def search_priced(
     read = read_keys(listings, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
     price = number(F.col("doc_price"))
     matches = _meets(
-        (city, matches_search(F.col("doc_city"), F.lit(city))),
+        (city, matches_search(F.col("doc_city"), city or "")),
         (state, F.col("doc_state") == state),
         (min_price, price >= min_price),
         (max_price, price <= max_price),
@@ -184,7 +184,7 @@ def search_cards(
     cities, prices, rooms = ([F.col(f"_{name}"), F.col(f"_raw_{name}")] for name in ("city", "price", "bedrooms"))
     matches = _meets(
         (agent_id, F.col("_raw_agent") == agent_id),
-        (city, any_of(matches_search(text, F.lit(city)) for text in cities)),
+        (city, any_of(matches_search(text, city or "") for text in cities)),
         (min_price or None, any_of(number(text) >= min_price for text in prices)),
         (max_price or None, any_of(number(text) <= max_price for text in prices)),
         (bedrooms or None, any_of(number(text) == bedrooms for text in rooms)),

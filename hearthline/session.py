@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type carries statistics, so time filters skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM's own case mapping is ready at once; ICU's takes seconds to load on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Iterative jobs and streams run the same plans many times; the default cache holds only 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression takes longer than building the expression.

@@ -53,8 +53,11 @@ def test_full_names_lose_only_outer_white_space(check):
 
 
 def test_search_terms_have_wildcards_but_no_escapes(check):
-    cases = {"NORTH": True, "n_rth": True, "no%nd": True, "h\\e": True, "\\": True, "h\\_x": False, "south": False}
-    check(lambda term: matches_search(F.lit("North\\End"), term), cases)
+    text = F.lit("North\\End (Å)\n")
+    hits, misses = ["NORTH", "n_rth", "no%nd", "h\\e", "\\", " (å)_"], ["h\\_x", "south", "n.rth", "[a-z]", "\\w"]
+    cases = dict.fromkeys(hits, True) | dict.fromkeys(misses, False)
+    check(lambda term: matches_search(text, term), cases)
+    check(lambda _: F.array(*(matches_search(text, term) for term in cases)), {"": list(cases.values())})
 
 
 def test_no_cut_off_body_is_a_json_object(check):
