@@ -13,6 +13,7 @@ from hearthline.functions.text import null_as_empty
 from hearthline.operators.joins import salted_join
 from hearthline.sources.scratch import materialize
 
+# A block is a few megabytes, so a scratch file must hold only a few of them.
 BLOCK_LINES = 8_192
 BLOCKS_PER_FILE = 32
 

@@ -19,6 +19,9 @@ from hearthline.sources.scratch import materialize
 # A task connects at most this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_AT_ONCE = 200
 
+# A task with more edges finds longer chains, so the shrinking graph is spread over fewer tasks.
+MIN_EDGES_PER_TASK = 50_000
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels. A node without a label stays."""
@@ -53,8 +56,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for the nodes of the edges (a, b). Two nodes get the same label exactly if they are connected."""
     edges, passes = materialize(edges, "edges"), []
-    while not passes or not edges.isEmpty():
-        passes.append(materialize(_merge_targets(edges, seed=len(passes)), "labels"))
+    while (remaining := edges.count()) or not passes:
+        gathered = edges.coalesce(remaining // MIN_EDGES_PER_TASK + 1)
+        passes.append(materialize(_merge_targets(gathered, seed=len(passes)), "labels"))
         merged = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthline.operators import joins, windows
+from hearthline.operators import components, joins, windows
 from hearthline.session import build_session
 from hearthline.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -35,6 +35,7 @@ def _as_if_large(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "HOT_KEY_ROWS", 5)
         patch.setattr(windows, "SINGLE_SLICE_ROWS", 0)
+        patch.setattr(components, "MIN_EDGES_PER_TASK", 10)
         yield
 
 

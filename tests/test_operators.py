@@ -104,7 +104,7 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark, skewed):
     assert len({row_id for _, row_id in ids}) == 6_000 <= min(row_id for _, row_id in ids)
 
 
-def test_clusters_follow_long_chains_and_large_hubs(spark):
+def test_clusters_follow_long_chains_and_large_hubs(spark, large_table_plans):
     ids = Random(1).sample(range(-500, 5_000), 1_500)
     chain = {row_id: {f"link{place}", f"link{place + 1}"} for place, row_id in enumerate(ids[:400])}
     rising = {row_id: {f"step{place}", f"step{place + 1}"} for place, row_id in enumerate(sorted(ids[400:800]))}
