@@ -5,8 +5,10 @@ import hashlib
 import io
 import json
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import groupby, zip_longest
 
+from hearthline.crm.contacts import CONTACT_FIELDS
 from hearthline.schemas import FEED_TYPES
 
 
@@ -84,6 +86,56 @@ class SyncedTable:
         return {"landed_at": now, "marked_sold": len(sold), **counts}
 
 
+def _in_turn(requests: list[dict], *actions: str) -> Iterator[tuple[dict, dict | None]]:
+    """The requests of the actions in order, each with its body if that is a JSON object."""
+    for request in sorted(requests, key=lambda request: request["seq"]):
+        if request["action"] in actions:
+            try:
+                body = json.loads(request["body"] or "")
+            except json.JSONDecodeError:
+                body = None
+            yield request, body if isinstance(body, dict) else None
+
+
+def replay_links(stored: list[dict], requests: list[dict]) -> tuple[list[dict], list[int]]:
+    """The links after each request is applied by itself, and the `seq` of those that are refused."""
+    links, refused = {(link["contact_id"], link["neighborhood_id"]): link for link in stored}, []
+    for request, body in _in_turn(requests, "link_add", "link_remove"):
+        contact, area = pair = request["contact_id"], request["neighborhood_id"]
+        if request["action"] == "link_remove" and pair in links:
+            del links[pair]
+        elif request["action"] == "link_add" and body is not None and contact is not None and area:
+            flag = body.get("is_primary", False)
+            for link in links.values():
+                if flag and link["contact_id"] == contact:
+                    link["is_primary"] = False
+            new = {"contact_id": contact, "neighborhood_id": area, "created_at": request["received_at"]}
+            links.setdefault(pair, new)["is_primary"] = flag
+        else:
+            refused.append(request["seq"])
+    return list(links.values()), refused
+
+
+def replay_contacts(stored: list[dict], requests: list[dict]) -> tuple[list[dict], list[int]]:
+    """The same for the updates, notes and deletions of contacts."""
+    contacts, refused = {contact["id"]: contact for contact in stored}, []
+    for request, body in _in_turn(requests, "contact_update", "note_add", "contact_delete"):
+        contact, action, now = contacts.get(request["contact_id"]), request["action"], request["received_at"]
+        fields = {key: value for key, value in (body or {}).items() if key in CONTACT_FIELDS}
+        if contact and action == "contact_delete":
+            del contacts[contact["id"]]
+        elif contact and action == "contact_update" and fields:
+            contact.update(fields, updated_at=now)
+            if fields.keys() & {"first_name", "last_name"}:
+                contact["full_name"] = " ".join(contact[name] or "" for name in ("first_name", "last_name")).strip()
+        elif contact and action == "note_add" and (body or {}).get("content"):
+            entry = f"[{now:%Y-%m-%d %H:%M:%S}] {body['content']}"
+            contact.update(notes="\n\n".join(filter(None, [contact["notes"], entry])), updated_at=now)
+        else:
+            refused.append(request["seq"])
+    return list(contacts.values()), refused
+
+
 def clusters_of(tokens: dict[int, set]) -> dict[int, frozenset[int]]:
     """Each id's cluster, found by walking from row to row over shared tokens."""
     holders = defaultdict(set)

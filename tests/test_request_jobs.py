@@ -1,15 +1,18 @@
 """Applying request logs to the contact-management tables. The people and notes are made up for the tests."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.crm.contacts import ADD_NOTE, DELETE, UPDATE
 from hearthline.crm.quality import integrity_audit
 from hearthline.jobs import requests as jobs
 from hearthline.jobs.repair import clear_orphans
 from hearthline.sources.warehouse import Warehouse
-from tests.support import at, failing_write, frame, request, values
+from tests.one_by_one import replay_contacts, replay_links
+from tests.support import assert_same_rows, at, failing_write, frame, request, rows_of, stored_rows, values
 
 
 def _log(spark, *requests: dict):
@@ -20,6 +23,22 @@ def _refused(warehouse) -> list[tuple]:
     return values(warehouse.table(jobs.QUARANTINE).read(), "seq", "reason", "code")
 
 
+@pytest.mark.parametrize(
+    ("table", "job", "replay"),
+    [
+        ("crm_contact_neighborhoods", jobs.update_links, replay_links),
+        ("crm_contacts", partial(jobs.update_contacts, actions=(UPDATE, ADD_NOTE, DELETE)), replay_contacts),
+    ],
+    ids=["links", "contacts"],
+)
+def test_bulk_results_equal_applying_requests_one_by_one(spark, odd_dir, large_table_plans, table, job, replay):
+    warehouse = Warehouse.scratch(spark, odd_dir)
+    job(warehouse, warehouse.table("api_requests").read())
+    rows, refused = replay(stored_rows(odd_dir, table), stored_rows(odd_dir, "api_requests"))
+    assert_same_rows(rows_of(warehouse.table(table).read()), rows)
+    assert [seq for seq, _, _ in _refused(warehouse)] == refused
+
+
 def test_contact_requests_take_effect_in_order(spark, warehouse_of):
     stored = {"first_name": "Ann", "last_name": "Lee", "health_score": 1, "stage": "Lead"}
     warehouse = warehouse_of(crm_contacts=[stored | {"id": row_id} for row_id in (1, 2, 3)])
