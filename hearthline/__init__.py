@@ -1,3 +1,10 @@
 """Spark jobs for property-listing feeds, listing search, data audits and contact management."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,22 +30,27 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `nodes - 1`, the least node that the edges connect it to. `ends` has two rows."""
+    root = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """(node, label) for every node with an edge, where the label is the node to merge into."""
 
-    # Defined here so that it travels with the task, and executors need no copy of this package.
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, BATCHES_AT_ONCE)):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             # Distinct 64-bit integers have distinct hashes, so the nodes can be numbered in the order of those.
             hashes, first, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
-            nodes, ends, root = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(hashes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root[root], root):
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
+            nodes, root = np.concatenate([a, b])[first], least_connected(ends.reshape(2, -1), len(hashes))
             yield pa.record_batch([nodes, nodes[root], hashes[root]], ["node", "label", "hash"])
 
     hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"))
