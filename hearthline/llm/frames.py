@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -13,6 +13,17 @@ from hearthline.operators.rows import computed_once
 # A batch function gets at most this much input at a time, or else a single row.
 PIECE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about one piece at a time, unless the session has a limit of its own.
+
+    With Spark's default of 64 MB, the batches in flight take hundreds of megabytes outside each executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PIECE_BYTES * 3 // 4)
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A column as valid UTF-8 text, with null as the empty text."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import bpe
 from hearthline.llm.decontamination import find_contamination
-from hearthline.llm.frames import text_or_empty
+from hearthline.llm.frames import text_or_empty, use_small_batches
 from hearthline.llm.pii import find_pii, train_pii_model
 from hearthline.llm.pii_candidates import CERTAIN
 from hearthline.llm.pii_examples import starter_examples
@@ -40,6 +40,11 @@ def word_vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text: the fields of each joined by colons, and the spans by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
@@ -52,7 +57,7 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies after the corpus is shuffled and written as 40 shards of equally many rows."""
-    written = write_shards(read_table(spark, data_dir, "documents"), scratch_path(spark, "shards"), SHARDS)
+    written = write_shards(_documents(spark, data_dir), scratch_path(spark, "shards"), SHARDS)
     content = text_or_empty().cast("binary")
     return written.select(
         "doc_id",
@@ -68,7 +73,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate credentials, the spans of those that the forest upholds, and its masked text's digest."""
     forest = train_secret_forest(starter_findings(spark))
-    return scan_secrets(read_table(spark, data_dir, "documents"), forest, path="source").select(
+    return scan_secrets(_documents(spark, data_dir), forest, path="source").select(
         "doc_id",
         F.col("n_candidates").cast("long"),
         F.size("secrets").cast("long").alias("n_secrets"),
@@ -79,28 +84,28 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every 35-word window that occurs twice in the corpus is removed."""
-    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
+    kept = remove_repeated_passages(_documents(spark, data_dir), window=35)
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, from a model that never saw the labels of the held-out quarter."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_FOLD)
+    docs, held_out = _documents(spark, data_dir), in_fold(*QUALITY_FOLD)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _verdicts(score_quality(docs, model), held_out, GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that never saw the labels of the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    docs, held_out = _documents(spark, data_dir), in_fold(*TOXICITY_FOLD)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _verdicts(score_toxicity(docs, model), held_out, TOXIC_FROM)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), word_vocabulary(), packed=True)
+    encoded = bpe.encode(_documents(spark, data_dir), word_vocabulary(), packed=True)
     return bpe.decode(encoded, word_vocabulary()).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
@@ -111,12 +116,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds at least 80% of the five-word shingles of a benchmark item, with that item."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over four-word shingles, and its group under links of at most four differing bits."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
+    groups = near_duplicate_groups(_documents(spark, data_dir), shingle=4, distance=4)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -126,7 +131,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_pii(read_table(spark, data_dir, "documents"), train_pii_model(starter_examples(spark)))
+    found = find_pii(_documents(spark, data_dir), train_pii_model(starter_examples(spark)))
     certain = F.filter("spans", lambda span: span["certain"])
     return found.select(
         "doc_id",
