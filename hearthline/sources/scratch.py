@@ -3,9 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -63,3 +63,10 @@ def temporary_scratch() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+def materialize_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what a function builds, and at once remove the tables that it has materialized along the way."""
+    outside = copy_context()
+    with temporary_scratch():
+        return outside.run(materialize, build(), purpose)
