@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import bound, row_hash, text_or_empty, unused_name, with_fields
+from hearthline.llm.frames import bound, row_hash, text_or_empty, unused_name
 from hearthline.operators.joins import salted_join
+from hearthline.operators.rows import computed_once
 from hearthline.sources.scratch import materialize
 
 # The first subset holds about a ninth of the lexicon, and the share halves with every so many subsets.
@@ -93,6 +94,30 @@ def _fingerprint(terms: Column, in_lexicon: Column) -> Column:
     return bound(F.sort_array(chosen), _hashes)
 
 
+def _by_lookup(docs: DataFrame, table: DataFrame, text: Column, name: str) -> DataFrame:
+    terms, shared = unused_name(docs, f"{name.lower()}_terms"), unused_name(docs, f"{name.lower()}_lexicon")
+
+    def look_up(buckets: Column) -> Column:
+        def known(term: Column) -> Column:
+            return F.array_contains(F.get(buckets, F.pmod(term, F.size(buckets)).cast("int")), term)
+
+        return _fingerprint(F.col(terms), F.filter(terms, known))
+
+    # The table has a projection to itself and is mentioned once, so Spark reads it in place and copies it into no row.
+    rows = computed_once(docs, **{terms: _terms(text)}).withColumn(shared, table.scalar())
+    return rows.withColumn(name, bound(F.col(shared), look_up)).drop(terms, shared)
+
+
+def _by_join(docs: DataFrame, lexicon_terms: DataFrame, text: Column, name: str) -> DataFrame:
+    digest, kept = F.unhex(F.sha2(text, 256)).alias("digest"), unused_name(docs, f"{name.lower()}_terms")
+    uses = docs.select(digest, _terms(text).alias("terms")).distinct().select("digest", F.explode("terms").alias("term"))
+    known = salted_join(uses, lexicon_terms, ["term"], "digest", "left_semi")
+    by_text = known.groupBy("digest").agg(F.collect_list("term").alias(kept))
+    rows = docs.select(digest, F.struct("*").alias("row"), row_hash(docs).alias("spread"))
+    joined = salted_join(rows, by_text, ["digest"], "spread").select("row.*", kept)
+    return joined.withColumn(name, _fingerprint(_terms(text), F.col(kept))).drop(kept)
+
+
 def with_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of a whole text, which depends only on that text and the lexicon.
 
@@ -100,27 +125,9 @@ def with_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", nam
     subset that holds any of the text's terms. A text without lexicon terms is hashed by all its terms, so that such
     texts do not all match. Null and empty texts share one fingerprint. With a shared lexicon nothing is shuffled.
     """
-    terms, helper = _terms(text_or_empty(text)), unused_name(docs, "lexicon")
-    if lexicon.table is not None:
-
-        def look_up(table: Column) -> Column:
-            def known(term: Column) -> Column:
-                return F.array_contains(F.get(table, F.pmod(term, F.size(table)).cast("int")), term)
-
-            return bound(terms, lambda own: _fingerprint(own, F.filter(own, known)))
-
-        # The table is mentioned once, so Spark reads it in place instead of copying it into every row.
-        shared = docs.withColumn(helper, lexicon.table.scalar())
-        found = shared.withColumn(helper, bound(F.col(helper), look_up))
-        return found.withColumn(name, F.col(helper)).drop(helper)
-
-    digest = F.unhex(F.sha2(text_or_empty(text), 256)).alias("digest")
-    uses = docs.select(digest, terms.alias("terms")).distinct().select("digest", F.explode("terms").alias("term"))
-    kept = salted_join(materialize(uses, "terms"), lexicon.terms, ["term"], "digest", "left_semi")
-    by_text = kept.groupBy("digest").agg(F.collect_list("term").alias("kept"))
-    rows = docs.select(digest, F.struct("*").alias("row"), row_hash(docs).alias("spread"))
-    joined = salted_join(rows, by_text, ["digest"], "spread").select("row.*", F.col("kept").alias(helper))
-    return with_fields(joined, F.struct(_fingerprint(terms, F.col(helper)).alias(name))).drop(helper)
+    if lexicon.table is None:
+        return _by_join(docs, lexicon.terms, text_or_empty(text), name)
+    return _by_lookup(docs, lexicon.table, text_or_empty(text), name)
 
 
 def likeness(left: Column, right: Column) -> Column:
