@@ -38,13 +38,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def exact_json(value: Column) -> Column:
+    """A value of any type as JSON text that differs for different values."""
+    micros = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.to_json(F.struct(value), {"timestampFormat": f"{micros}XXX", "timestampNTZFormat": micros})
+
+
 def plain_values(rows: DataFrame) -> list[Column]:
-    """Every column in a form that can be hashed and measured: as it is if scalar, and as text otherwise."""
+    """Every column in a form that can be hashed and measured: as it is if scalar, and as JSON otherwise."""
     values = []
     for field in rows.schema:
         column = F.col("`" + field.name.replace("`", "``") + "`")
         scalar = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-        values.append(column if scalar else column.cast("string"))
+        values.append(column if scalar else exact_json(column))
     return values
 
 
@@ -58,7 +64,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computed once per row. They replace columns of the same name."""
     name = unused_name(rows, "result")
     computed = computed_once(rows, **{name: result})
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hearthline.llm.frames import plain_values, row_hash
+from hearthline.llm.frames import exact_json, plain_values, row_hash
 from hearthline.llm.words import GOLDEN_GAMMA, mixed
 from hearthline.operators.windows import running_sums
 from hearthline.sources.scratch import materialize
@@ -41,7 +41,9 @@ def fisher_yates(count: int, seed: int) -> np.ndarray:
 
 def _numbered_copies(hashed: DataFrame) -> DataFrame:
     """Number the copies of each row from 0, so that they scatter. Many copies are written out by many tasks."""
-    groups = hashed.groupBy("row", "high", "low").agg(F.count("*").alias("copies"))
+    # Rows are grouped by a digest, because Spark normalizes the maps and floats that it groups by.
+    alike = hashed.groupBy("high", "low", F.sha2(exact_json(F.col("row")), 256).alias("digest"))
+    groups = alike.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
     blocks = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_BLOCK))))
     large = F.col("copies") > COPIES_PER_BLOCK
     spread = blocks.where(~large).unionByName(blocks.where(large).repartition("high", "block"))
