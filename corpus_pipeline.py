@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import bpe
 from hearthline.llm.decontamination import drop_contaminated
+from hearthline.llm.frames import use_small_batches
 from hearthline.llm.quality import drop_low_quality, train_quality_model
 from hearthline.llm.queries import QUALITY_FOLD, word_vocabulary
 from hearthline.llm.secret_examples import starter_findings
@@ -29,17 +30,20 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts are scored like any other, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*QUALITY_FOLD))
     return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each SimHash group. Repeated rows are one group, as are texts without words."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle=4, distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -51,6 +55,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens) for every row. Null and empty texts have no ids."""
+    use_small_batches(spark)
     return bpe.encode(docs, word_vocabulary()).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
