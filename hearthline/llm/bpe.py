@@ -4,17 +4,11 @@ Leaving the last token off a BPE encoding gives the encoding of the text before
 prefixes of a word are known from one state per prefix: its last token. A task inserts the words that it has not met
 into a trie and walks it depth first, deriving each node's last token from those on the path above. A prefix that many
 words share is encoded once.
-
-Vocabularies are `tokenizer.json` files. The tokenizers library supplies only their rules for normalizing text and
-splitting it into words, since those depend on its Unicode tables.
 """
 
-import json
 import math
-import re
 from array import array
-from collections.abc import Iterable
-from pathlib import Path
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,172 +16,141 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
-from tokenizers import Tokenizer
 
+from hearthline.llm.bpe_vocabulary import BYTE_SYMBOLS, WordSplitter, cut_into_chunks, read_vocabulary, token_bytes
 from hearthline.llm.frames import in_batches, lists, text_or_empty, with_fields
 
-# A task forgets the encodings that it remembers once their chunks and ids take about this much memory.
-MEMO_BYTES = 64 << 20
-MEMO_ENTRY_BYTES = 150
-
-# The bytes that byte-level vocabularies write as themselves. The others become U+0100, U+0101 and so on.
-PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# A task forgets the encodings that it remembers once they take this much memory.
+MEMO_BYTES = 24 << 20
 
-# A chunk runs up to the next space that stands right before a word. No word crosses such a point.
-_CHUNK = re.compile(r"(?s:.)[^ ]*+(?: (?!\S)[^ ]*+)*+")
-_PROBE = "It's a  Probe,\n of 12 é ... words \t\n "
+# In the trie, the edge for a word's last byte has the byte's value plus this. Its symbol may mark the word's end.
+LAST = 256
 
 
 class Merges:
-    """The merge rules of a BPE model, arranged to extend an encoding by one symbol at a time."""
+    """The merge rules of a BPE model, arranged to extend an encoding by one byte at a time."""
 
     def __init__(self, model: dict) -> None:
-        self.ids, self.word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        made = {left + right for left, right in rules}
-        symbols = [number for token, number in self.ids.items() if token not in made]
-        self.lengths = dict.fromkeys(symbols, 1)
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.symbols = [ids.get(symbol + suffix) for suffix in ("", word_end) for symbol in BYTE_SYMBOLS]
+        lengths = dict.fromkeys(self.symbols, 1)
         # For each token, the tokens that end it while it forms, each with the rank of the rule that absorbs it.
-        self.endings = {symbol: ((symbol, math.inf),) for symbol in symbols}
-        # For each right part, and each left part that it merges with, the rank of the rule and its result.
-        self.rules: dict[int, dict[int, tuple[int, int]]] = {}
-        for rank, parts in enumerate(rules):
-            left, right, merged = (self.ids[token] for token in (*parts, "".join(parts)))
-            if merged in self.lengths or left not in self.lengths or right not in self.lengths:
+        self.endings = {symbol: ((symbol, math.inf),) for symbol in self.symbols}
+        # For each right part and left part of a rule: its rank, its result and the length of the left part.
+        self.rules: dict[int, dict[int, tuple[int, int, int]]] = {}
+        for rank, rule in enumerate(model["merges"]):
+            parts = rule.split(" ") if isinstance(rule, str) else rule
+            left, right, merged = (ids[token] for token in (*parts, "".join(parts)))
+            if merged in lengths or left not in lengths or right not in lengths:
                 raise ValueError("Each token must come from one merge rule, whose parts come from earlier rules.")
-            self.lengths[merged] = self.lengths[left] + self.lengths[right]
+            lengths[merged] = lengths[left] + lengths[right]
             self.endings[merged] = (*self.endings[right][:-1], (right, rank), (merged, math.inf))
-            self.rules.setdefault(right, {})[left] = rank, merged
+            self.rules.setdefault(right, {})[left] = rank, merged, lengths[left]
 
-    def _last_token(self, path: list[int], token: int) -> int:
-        """The last token after one more symbol, given the last token of every shorter prefix.
+    def _extend(self, path: list[tuple[int, int]], token: int) -> tuple[int, int]:
+        """The last token after one more symbol and where that token starts, given the same for every shorter prefix.
 
         The new token absorbs its left neighbor if their rule ranks before the one that would absorb that neighbor.
         """
-        before = len(path)
-        while before and (partners := self.rules.get(token)):
-            for left, absorbed_at in self.endings[path[before - 1]]:
+        start = len(path)
+        while start and (partners := self.rules.get(token)):
+            for left, absorbed_at in self.endings[path[start - 1][0]]:
                 if left in partners and partners[left][0] < absorbed_at:
-                    token = partners[left][1]
-                    before -= self.lengths[left]
+                    _, token, length = partners[left]
+                    start -= length
                     break
             else:
                 break
-        return token
+        return token, start
 
-    def _read_back(self, path: list[int], last: int) -> bytes:
-        tokens, end = [last], len(path) + 1 - self.lengths[last]
-        while end:
-            tokens.append(path[end - 1])
-            end -= self.lengths[tokens[-1]]
-        return array("I", reversed(tokens)).tobytes()
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The token ids of each word, as packed 32-bit integers."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of distinct non-empty words, as packed 32-bit integers."""
         trie: dict = {}
-        for word in words:
+        for number, word in enumerate(words):
             node = trie
-            for character in word[:-1]:
-                node = node.get(character) or node.setdefault(character, {})
-            # A word's last symbol may carry the mark of a word end, so it is a leaf of its own.
-            node[self.ids[word[-1] + self.word_end]] = word
+            for byte in word[:-1]:
+                node = node.get(byte) or node.setdefault(byte, {})
+            node[LAST + word[-1]] = number
 
-        encodings, path, branches = {}, [], [iter(trie.items())]
+        encodings, path, branches = [b""] * len(words), [], [iter(trie.items())]
         while branches:
             for edge, below in branches[-1]:
-                if isinstance(below, str):
-                    encodings[below] = self._read_back(path, self._last_token(path, edge))
-                else:
-                    path.append(self._last_token(path, self.ids[edge]))
+                token, start = state = self._extend(path, self.symbols[edge])
+                if edge < LAST:
+                    path.append(state)
                     branches.append(iter(below.items()))
                     break
+                backwards = [token]
+                while start:
+                    token, start = path[start - 1]
+                    backwards.append(token)
+                encodings[below] = array("I", backwards[::-1]).tobytes()
             else:
                 branches.pop()
                 del path[-1:]
         return encodings
 
 
-def _read_vocabulary(path: str) -> dict:
-    """A tokenizer.json file, refused if it asks for anything that this module would get wrong."""
-    spec = json.loads(Path(path).read_text(encoding="utf-8"))
-    options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    byte_level = "ByteLevel" in json.dumps(spec["pre_tokenizer"])
-    decoder = (spec["decoder"] or {}).get("type")
-    if spec["model"]["type"] != "BPE" or any(options) or not byte_level or decoder not in (None, "ByteLevel"):
-        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary.")
-    return spec
+class _Memo:
+    """The encodings of the byte strings that a task has met, up to MEMO_BYTES."""
+
+    def __init__(self) -> None:
+        self.keys = self.values = pa.array([], pa.binary())
+
+    def look_up(self, strings: pa.Array, encode_new: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """The encoding of each string. `encode_new` gets the distinct ones that are not remembered."""
+        if self.keys.nbytes + self.values.nbytes > MEMO_BYTES:
+            self.keys = self.values = pa.array([], pa.binary())
+        known = len(self.keys)
+        numbered = pa.concat_arrays([self.keys, strings]).dictionary_encode()
+        self.keys = numbered.dictionary
+        new = self.keys[known:].to_numpy(zero_copy_only=False).tolist()
+        self.values = pa.concat_arrays([self.values, encode_new(new)])
+        return self.values.take(numbered.indices[known:])
 
 
 class _Encoder:
-    """Encodes batches of texts, remembering the chunks of earlier batches up to MEMO_BYTES."""
+    """Encodes batches of texts. Each distinct chunk is split once, and each distinct word is encoded once."""
 
     def __init__(self, spec: dict, packed: bool) -> None:
-        rules = Tokenizer.from_str(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
-        self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
-        self.merges, self.packed = Merges(spec["model"]), packed
-        self.specials = {token["content"]: array("I", [token["id"]]).tobytes() for token in spec["added_tokens"]}
-        longest_first = sorted(self.specials, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.memo, self.memo_bytes = dict(self.specials), 0
-        if self._words(_PROBE) != [word for chunk in _CHUNK.findall(_PROBE) for word in self._words(chunk)]:
-            raise ValueError("The vocabulary's words must not depend on the text beyond the space before them.")
-
-    def _words(self, chunk: str) -> list[str]:
-        normalized = self.normalizer.normalize_str(chunk) if self.normalizer else chunk
-        return [word for word, _ in self.splitter.pre_tokenize_str(normalized)]
-
-    def _chunks(self, text: str) -> list[str]:
-        chunks = []
-        for part in self.special_pattern.split(text):
-            chunks += [part] if part in self.specials else _CHUNK.findall(part)
-        return chunks
-
-    def _learn(self, chunks: set[str]) -> None:
-        split = {chunk: self._words(chunk) for chunk in chunks}
-        encodings = self.merges.encode_words(set().union(*split.values()))
-        for chunk, words in split.items():
-            ids = self.memo[chunk] = b"".join(map(encodings.__getitem__, words))
-            self.memo_bytes += MEMO_ENTRY_BYTES + len(chunk) + len(ids)
+        self.splitter, self.merges, self.packed = WordSplitter(spec), Merges(spec["model"]), packed
+        self.chunks, self.words = _Memo(), _Memo()
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        return pa.array(map(self.splitter.special_ids.get, words, self.merges.encode_words(words)), pa.binary())
+
+    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+        words, counts = self.splitter.split(chunks)
+        return pc.binary_join(lists(self.words.look_up(words, self._encode_words), counts), b"")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self.memo_bytes > MEMO_BYTES:
-            self.memo, self.memo_bytes = dict(self.specials), 0
-        chunked = [self._chunks(text) for text in texts.to_pylist()]
-        self._learn(set().union(*chunked).difference(self.memo))
-        encoded = [b"".join(map(self.memo.__getitem__, chunks)) for chunks in chunked]
+        chunks, counts = cut_into_chunks(texts)
+        encoded = pc.binary_join(lists(self.chunks.look_up(chunks, self._encode_chunks), counts), b"")
         if self.packed:
-            return pa.array(encoded, pa.binary())
-        return lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
+            return encoded
+        return lists(np.frombuffer(b"".join(encoded.to_pylist()), np.int32), pc.binary_length(encoded).to_numpy() // 4)
 
 
 class _Decoder:
     """Decodes batches of id lists."""
 
     def __init__(self, spec: dict) -> None:
-        tokens = {number: token for token, number in spec["model"]["vocab"].items()}
-        self.separator = b"" if spec["decoder"] else b" "
-        if spec["decoder"]:
-            hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-            originals = dict(enumerate(hidden, start=0x100))
-            pieces = {number: token.translate(originals).encode("latin-1") for number, token in tokens.items()}
-        else:
-            pieces = {number: token.encode() for number, token in tokens.items()}
+        spell, self.separator = (token_bytes, b"") if spec["decoder"] else (str.encode, b" ")
+        pieces = {number: spell(token) for token, number in spec["model"]["vocab"].items()}
         pieces |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        # The last entry is null and stands for all unknown ids.
-        self.pieces = pa.array([pieces.get(number) for number in range(max(pieces) + 2)], pa.binary())
+        self.known = np.array(list(pieces))
+        self.pieces = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)], pa.binary())
 
     def __call__(self, encoded: pa.Array) -> pa.Array:
         if pa.types.is_list(encoded.type):
-            rows = (ids.values.fill_null(-1).to_numpy() for ids in encoded)
+            ids, counts = encoded.flatten().fill_null(-1).to_numpy(), encoded.value_lengths().to_numpy()
         else:
-            rows = (np.frombuffer(ids, np.int32, len(ids) // 4) for ids in encoded.to_pylist())
-        unknown, texts = len(self.pieces) - 1, []
-        for ids in rows:
-            pieces = self.pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)).drop_null()
-            joined = pc.binary_join(lists(pieces, [len(pieces)]), self.separator)
-            texts.append(joined[0].as_py().decode(errors="replace"))
-        return pa.array(texts, pa.string())
+            rows = [np.frombuffer(packed, np.int32, len(packed) // 4) for packed in encoded.to_pylist()]
+            ids, counts = np.concatenate(rows), np.array([len(row) for row in rows])
+        known = np.isin(ids, self.known, kind="table")
+        skipped = np.bincount(np.searchsorted(np.cumsum(counts), np.flatnonzero(~known), "right"), minlength=len(counts))
+        joined = pc.binary_join(lists(self.pieces.take(ids[known]), counts - skipped), self.separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: str, packed: bool = False) -> DataFrame:
@@ -197,7 +160,8 @@ def encode(docs: DataFrame, vocabulary: str, packed: bool = False) -> DataFrame:
     text are recognized but none are added, and nothing is truncated or padded. Null and empty texts have no ids.
     Time grows in proportion to the length even of a single huge word. There is no shuffle.
     """
-    ids = in_batches(_Encoder(_read_vocabulary(vocabulary), packed), text_or_empty(), "binary" if packed else "array<int>")
+    encoder = _Encoder(read_vocabulary(vocabulary), packed)
+    ids = in_batches(encoder, text_or_empty(), "binary" if packed else "array<int>")
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
@@ -209,4 +173,5 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """
     packed = isinstance(encoded.select("ids").schema[0].dataType, BinaryType)
     ids = F.coalesce("ids", F.lit(b"") if packed else F.array())
-    return with_fields(encoded, F.struct(in_batches(_Decoder(_read_vocabulary(vocabulary)), ids, "string").alias("decoded")))
+    decoded = in_batches(_Decoder(read_vocabulary(vocabulary)), ids, "string")
+    return with_fields(encoded, F.struct(decoded.alias("decoded")))
