@@ -16,7 +16,7 @@ from hearthline.listings.search import Criteria, search_page
 from hearthline.plans.catalog import named_queries
 from hearthline.session import build_session
 from hearthline.sources.database import Database
-from hearthline.sources.folders import stream_feed_folder
+from hearthline.sources.folders import FeedFolder
 from hearthline.sources.tables import stream_table
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming import contacts, feed_sync, monitors
@@ -50,8 +50,14 @@ def _sync(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Bring the whole table in line with a complete set of feed files."""
-    return load.reconcile_listings(warehouse, _feeds(warehouse, options)).groupBy("outcome").count()
+    """Bring the whole table in line with the newest feed files."""
+    written = load.reconcile_listings(warehouse, _feeds(warehouse, options), retire_all=options.retire_all)
+    return written.groupBy("outcome").count()
+
+
+def _failed_downloads(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Report the feed files that each drop lacked or could not use."""
+    return housekeeping.report_failed_downloads(warehouse, _feeds(warehouse, options))
 
 
 def _validate(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -62,7 +68,7 @@ def _validate(warehouse: Warehouse, options: Options) -> DataFrame:
 def _watch(warehouse: Warehouse, options: Options) -> None:
     """Sync feed files as a stream: on a timer, or once for what has arrived."""
     if options.feeds:
-        files = stream_feed_folder(warehouse.spark, options.feeds)
+        files = FeedFolder(options.feeds)
     elif options.data:
         files = stream_table(warehouse.spark, options.data, "feed_files")
     else:
@@ -106,6 +112,11 @@ def _clear_orphans(warehouse: Warehouse, options: Options) -> DataFrame:
     return repair.clear_orphans(warehouse)
 
 
+def _merge_contacts(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the contacts that share an email or a phone number."""
+    return repair.merge_contacts(warehouse).groupBy("members").count()
+
+
 def _check_keys(warehouse: Warehouse, options: Options) -> None:
     """Fail if a listing key repeats."""
     check_unique(warehouse.table("listings").read())
@@ -161,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, feeds=True)("--force", action="store_true", help="load even if there are listings")
     command(_sync, feeds=True)
-    command(_reconcile, feeds=True)
+    command(_reconcile, feeds=True)("--retire-all", action="store_true", help="spare no listings of failed files")
+    command(_failed_downloads, feeds=True)
     command(_validate, feeds=True)
     option = command(_watch, feeds=True)
     option("--hours", type=int, choices=range(1, 25), default=1, metavar="1..24", help="the time between runs")
@@ -174,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_prune)("--dry-run", action="store_true", help="report and write nothing")
     command(_backfill)
     command(_clear_orphans)
+    command(_merge_contacts)
     command(_check_keys)
     option = command(_expire)
     option("--at", type=datetime.fromisoformat, help="the time of the run, in UTC; now by default")

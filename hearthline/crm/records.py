@@ -33,10 +33,15 @@ TASK_DEFAULTS = {"status": "pending", "priority": "medium"}
 NEIGHBORHOOD_FIELDS = ("name", "geojson", "share_link")
 REQUIRED_EVENT_FIELDS = ("occurred_at", "type", "title")
 
+TASK_ACTIONS = ("task_create", "task_update", "task_delete")
+NEIGHBORHOOD_ACTIONS = ("neighborhood_create", "neighborhood_update", "neighborhood_delete")
+NOTE_ACTIONS = ("note_update", "note_delete")
+EVENT_CREATE = "event_create"
+
 
 def apply_task_requests(tasks: DataFrame, requests: DataFrame) -> Applied:
     """Create, update and delete tasks. A request with a due date that is not a real one is refused as a whole."""
-    create, update, delete = actions = "task_create", "task_update", "task_delete"
+    create, update, delete = actions = TASK_ACTIONS
     values = {column: sent(key) for column, key in TASK_FIELDS.items()} | {"due_at": parse_utc(sent("due_date"))}
     defaulted = {key: sent(key, absent=value) for key, value in TASK_DEFAULTS.items()}
     checked = validate(
@@ -58,7 +63,7 @@ def apply_neighborhood_requests(
     neighborhoods: DataFrame, requests: DataFrame, reserved: DataFrame | None = None
 ) -> Applied:
     """Create, update and delete neighborhoods. Boundaries are stored as sent, without being interpreted."""
-    create, update, delete = actions = "neighborhood_create", "neighborhood_update", "neighborhood_delete"
+    create, update, delete = actions = NEIGHBORHOOD_ACTIONS
     checked = validate(
         parse_requests(requests, actions),
         bad_body=~is_action(delete) & F.isnull("fields"),
@@ -75,7 +80,7 @@ def apply_neighborhood_requests(
 
 def apply_note_requests(notes: DataFrame, requests: DataFrame) -> Applied:
     """Edit and delete free-standing notes, and count each remaining note's `edits`."""
-    update, delete = actions = "note_update", "note_delete"
+    update, delete = actions = NOTE_ACTIONS
     checked = validate(
         parse_requests(requests, actions),
         bad_body=is_action(update) & F.isnull("fields"),
@@ -89,7 +94,7 @@ def apply_note_requests(notes: DataFrame, requests: DataFrame) -> Applied:
 
 def new_timeline_events(events: DataFrame, requests: DataFrame) -> Applied:
     """The rows to append to the events table. An event is dated by its arrival, not by the time that it claims."""
-    create = "event_create"
+    create = EVENT_CREATE
     checked = validate(
         parse_requests(requests, [create]),
         bad_body=F.isnull("fields"),

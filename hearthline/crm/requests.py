@@ -23,6 +23,7 @@ STATUS_CODES = {
     "empty_note": 400,
     "no_target": 400,
     "not_found": 404,
+    "out_of_order": 409,
     "bad_body": 422,
     "missing_field": 422,
     "bad_due_date": 422,

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.rows import last_per_key
+from hearthline.operators.sizes import is_small
 from hearthline.schemas import FEED_TYPES
 from hearthline.sources.scratch import materialize
 
+# The columns that identify a download.
+DOWNLOAD = ["file_name", "file_id"]
+
 
 def _type_rank() -> Column:
     return F.find_in_set("feed_type", F.lit(",".join(FEED_TYPES)))
@@ -24,10 +28,31 @@ def download_order() -> list[Column]:
     return [F.unix_micros("landed_at"), _type_rank(), F.col("file_id")]
 
 
+def synced_after(downloads: DataFrame) -> Column:
+    """Whether a row of the download log is due after the first of the downloads. Scans skip earlier drops by it."""
+    micros, rank, file_id = download_order()
+    first = downloads.agg(F.min(F.struct(micros, rank, "file_name", file_id))).first()[0]
+    if first is None:
+        return F.lit(False)
+    kind = "struct<micros long, rank int, name string, id long>"
+    later = F.struct(micros, rank, "file_name", file_id).cast(kind) > F.struct(*map(F.lit, first)).cast(kind)
+    return (F.col("landed_micros") >= first[0]) & later
+
+
+def chosen_files(files: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The files, with their content, of a stored table of downloads.
+
+    If those are too many to broadcast, the join shuffles content. Then the scan first skips all earlier drops.
+    """
+    if not is_small(downloads):
+        files = files.where(F.col("landed_at") >= landing_time(downloads, F.min))
+    return files.join(downloads, DOWNLOAD, "left_semi")
+
+
 def newest_downloads(files: DataFrame) -> DataFrame:
     """The latest download of each file name, even if that download failed. It is chosen without reading any content."""
-    newest = files.groupBy("file_name").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
-    return files.join(materialize(newest, "newest-downloads"), ["file_name", "file_id"], "left_semi")
+    newest = files.groupBy("file_name").agg(F.max(F.struct("landed_at", "file_id")).alias("newest"))
+    return chosen_files(files, materialize(newest.select("file_name", "newest.*"), "newest-downloads"))
 
 
 def one_download_per_drop(files: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.downloads import download_order
+from hearthline.feeds.downloads import chosen_files, download_order
 from hearthline.functions.ordering import highest_first
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key, last_per_key, replace_keys
+from hearthline.operators.sizes import is_costly
 from hearthline.operators.windows import with_previous
 from hearthline.sources.scratch import materialize
 
 FAILED, SKIPPED, PROCESSED = "failed", "skipped", "processed"
 
+# The state of a download whose file was fetched again in the same drop.
+SUPERSEDED = "superseded"
+
 
 def with_hash(files: DataFrame) -> DataFrame:
     """Add `hash`, the MD5 of the content or null for a failed download, unless the files come with one."""
@@ -34,7 +38,8 @@ def download_states(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     Whether skipped or processed, a download leaves its hash in the ledger. So each is compared with the good download
     before it, and only the first with the ledger.
     """
-    split = materialize(downloads, "downloads").withColumn("failed", F.isnull("hash"))
+    stored = materialize(downloads, "downloads") if is_costly(downloads) else downloads
+    split = stored.withColumn("failed", F.isnull("hash"))
     chained = with_previous(split, ["file_name", "failed"], download_order(), "hash", "previous_hash")
     known = ledger.select("file_name", F.col("hash").alias("known_hash"))
     unchanged = F.col("hash") == F.coalesce("previous_hash", "known_hash")
@@ -44,7 +49,7 @@ def download_states(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def changed_files(files: DataFrame, states: DataFrame) -> DataFrame:
     """The files, with their content, whose download is to be processed."""
-    return files.join(states.where(F.col("state") == PROCESSED), ["file_name", "file_id"], "left_semi")
+    return chosen_files(files, states.where(F.col("state") == PROCESSED))
 
 
 def compare_with_ledger(ledger: DataFrame, downloads: DataFrame) -> DataFrame:

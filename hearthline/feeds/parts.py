@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.feeds.syntax import decode, ends_in_quotes, first_line, record_lines, split_lines
 from hearthline.functions.text import null_as_empty
 from hearthline.operators.joins import salted_join
+from hearthline.sources.files import literal_path, plain_path
 from hearthline.sources.scratch import materialize
 
 # A block is a few megabytes, so a scratch file must hold only a few of them.
@@ -28,8 +29,8 @@ def _joined(order: str) -> Column:
 
 def _read_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The decoded `text` of each block: a run of lines within one of the splits that Spark reads a file in."""
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("large_path"),
+    lines = spark.read.text([*map(literal_path, paths)], lineSep="\n").select(
+        plain_path(F.col("_metadata.file_path")).alias("large_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
@@ -96,5 +97,7 @@ def in_parts(files: DataFrame) -> DataFrame:
     before = F.zeroifnull(F.sum("records").over(_earlier("part"))).alias("records_before")
     described = salted_join(parts.select("large_path", "part", before), large, ["large_path"], spread_by="part")
     filled = parts.join(materialize(described, "part-offsets"), ["large_path", "part"], "left")
-    as_files = filled.withColumn("content", F.col("content").cast("binary")).select(*whole.columns)
+    # Spark's text reader drops a byte order mark, which a file that is read whole keeps.
+    mark = F.when(F.col("marked"), "\N{BYTE ORDER MARK}")
+    as_files = filled.withColumn("content", F.concat_ws("", mark, "content").cast("binary")).select(*whole.columns)
     return whole.where(F.isnull("large_path")).union(as_files)

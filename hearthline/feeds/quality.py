@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.feeds.parts import in_parts
 from hearthline.feeds.records import file_lines, scan_files
 from hearthline.functions.text import empty_as_null, non_empty, number
 from hearthline.operators.windows import with_previous
@@ -62,11 +63,11 @@ def download_drift(files: DataFrame, shrunken_share: float = SHRUNKEN_SHARE) ->
     """The downloads whose fields differ from those of their file's previous usable download, or that shrank sharply.
 
     Either spells trouble for a sync: a dropped field blanks a column, and a cut-off file marks live listings sold.
-    Files that a download folder leaves on disk for their size are not compared.
     """
-    usable = file_lines(files).where(F.array_contains("header", KEY_FIELD))
-    outline = F.struct("header", F.size("body").alias("records")).alias("now")
-    outlines = materialize(usable.select("file_id", "file_name", "landed_at", outline), "file-outlines")
+    usable = file_lines(in_parts(files)).where(F.array_contains("header", KEY_FIELD))
+    outline = F.struct("header", F.sum(F.size("body")).alias("records")).alias("now")
+    by_download = usable.groupBy("file_id", "file_name", "landed_at", "header").agg(outline)
+    outlines = materialize(by_download.drop("header"), "file-outlines")
 
     def only_in(side: str, other: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(f"{side}.header", f"{other}.header")), ",")

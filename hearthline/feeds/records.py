@@ -88,9 +88,9 @@ def feed_records(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     return scan_files(files, picked).where(F.isnotnull("record_no"))
 
 
-def keyed_records(files: DataFrame) -> DataFrame:
+def keyed_records(files: DataFrame, picked: Sequence[str] = ()) -> DataFrame:
     """The records that can become listings: those with a non-empty key. Keys are never trimmed."""
-    return scan_files(files).where(non_empty(F.col("listing_key"))).drop("header", "line", "field_count")
+    return scan_files(files, picked).where(non_empty(F.col("listing_key"))).drop("header", "line", "field_count")
 
 
 def dedup_by_position(records: DataFrame, keep: str = "first") -> DataFrame:

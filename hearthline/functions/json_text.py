@@ -16,12 +16,17 @@ _JSON_SPACE = " \t\r\n"
 def json_object(text: Column) -> Column:
     """The keys and values of a JSON object as a map of text; null if the text is anything else.
 
-    Spark stops reading after the first value, so the text is parsed as the only element of an array.
-    That turns whatever trails the object into an error. Nested values stay JSON text.
+    Spark stops reading after the first value, so the text is parsed as the first element of an array. The second holds
+    the text's own digest, which the text cannot forge, and is reached only if nothing else trails the object.
+    Nested values stay JSON text.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{TEXT_MAP}>", _STRICT)
-    only_value = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))[0]
-    return F.when(F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"), only_value)
+    seal = F.md5(text.cast("binary"))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+
+    def body(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal), F.get(parsed, 0))
+
+    return F.transform(F.array(F.from_json(sealed, f"array<{TEXT_MAP}>", _STRICT)), body)[0]
 
 
 def with_members(document: Column, **members: Column) -> Column:

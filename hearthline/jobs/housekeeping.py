@@ -5,22 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hearthline.feeds.ledger import compare_with_ledger, earliest_good_downloads
+from hearthline.feeds.outages import failed_downloads
 from hearthline.feeds.quality import inspect_records, keyless_records, quality_report
 from hearthline.feeds.snapshots import RETENTION_DAYS, archived_downloads, retained_rows, retention_summary
 from hearthline.market.towns import town_names
-from hearthline.sources.folders import feed_files_from
-from hearthline.sources.scratch import materialize
+from hearthline.sources.folders import FeedSource, feed_files_from, with_read_errors
+from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
 
-def validate_feeds(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
+def validate_feeds(warehouse: Warehouse, source: FeedSource) -> DataFrame:
     """Write the files' keyless records to the table keyless_records, and return one row of findings per file."""
     inspected = materialize(inspect_records(feed_files_from(warehouse.spark, source)), "inspected-records")
     warehouse.table("keyless_records").replace(keyless_records(inspected))
     return quality_report(inspected)
 
 
-def refresh_ledger(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
+@temporary_scratch()
+def report_failed_downloads(warehouse: Warehouse, source: FeedSource) -> DataFrame:
+    """Write the table failed_downloads. An unreadable file of a folder comes with the file system's `error`."""
+    stored = (warehouse.table(name).read() for name in ("file_ledger", "listings"))
+    failures = materialize(failed_downloads(feed_files_from(warehouse.spark, source), *stored), "failures")
+    return warehouse.table("failed_downloads").replace(with_read_errors(failures))
+
+
+def refresh_ledger(warehouse: Warehouse, source: FeedSource) -> DataFrame:
     """Enter the next download of each file in the ledger without syncing it. Returns the ledger with each `state`."""
     ledger = warehouse.table("file_ledger")
     downloads = earliest_good_downloads(feed_files_from(warehouse.spark, source))
@@ -30,13 +39,15 @@ def refresh_ledger(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
 def expire_feeds(warehouse: Warehouse, run_at: datetime, keep_days: int = RETENTION_DAYS) -> DataFrame:
     """Write the archive without the downloads that are more than `keep_days` old, and summarize it per snapshot.
 
-    The removed downloads are listed in the table expired_downloads.
+    The removed downloads are listed in the table expired_downloads. The list is written first, and without what it
+    already holds, so a run that stops in between and is repeated lists each download once.
     """
     archive = warehouse.table("feed_rows")
     rows = archive.read()
     downloads = materialize(archived_downloads(rows, run_at, keep_days), "downloads")
+    listed, expired = warehouse.table("expired_downloads"), downloads.where("expired").drop("expired")
+    listed.append(expired.subtract(listed.read(like=expired)))
     archive.replace(retained_rows(rows, downloads))
-    warehouse.table("expired_downloads").append(downloads.where("expired").drop("expired"))
     return retention_summary(downloads)
 
 

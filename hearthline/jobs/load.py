@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import newest_downloads
-from hearthline.feeds.records import dedup_by_position, feed_records
+from hearthline.feeds.ledger import with_hash
+from hearthline.feeds.records import dedup_by_position, feed_records, keyed_records
 from hearthline.functions.text import empty_as_null
 from hearthline.listings.changes import new_listings, upsert_listings
 from hearthline.listings.documents import Shape, to_listings
-from hearthline.listings.reconcile import COMPARED_KEYS, apply_change_set, change_set, latest_snapshot
-from hearthline.sources.folders import feed_files_from
+from hearthline.listings.reconcile import (
+    COMPARED_KEYS,
+    VANISHED,
+    apply_change_set,
+    change_set,
+    latest_snapshot,
+    unaccounted_keys,
+)
+from hearthline.operators.rows import replace_keys
+from hearthline.session import concurrently
+from hearthline.sources.folders import EMPTY_HASH, FeedSource, feed_files_from
 from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
@@ -22,6 +32,9 @@ log = logging.getLogger(__name__)
 # The keys of the sample listings that a new installation is seeded with start with this.
 SAMPLE_PREFIX = "MA"
 
+# A flat document does not name its file, so this table keeps the file from which each key was last loaded.
+LOADED_FROM = "loaded_from"
+
 
 class NoFeedError(RuntimeError):
     """Every feed file is missing, failed or empty."""
@@ -42,7 +55,7 @@ def has_real_listings(listings: DataFrame) -> bool:
 
 
 @temporary_scratch()
-def full_load(warehouse: Warehouse, source: DataFrame | str, force: bool = False) -> LoadReport:
+def full_load(warehouse: Warehouse, source: FeedSource, force: bool = False) -> LoadReport:
     """Upsert the newest download of each feed file as flat documents, and retire nothing.
 
     `source` is a download folder or rows of feed_files. A missing table is created. Unless forced, the load runs only
@@ -55,27 +68,32 @@ def full_load(warehouse: Warehouse, source: DataFrame | str, force: bool = False
         log.info("Skipped the load: the table already has listings.")
         return LoadReport(current, loaded=False)
 
-    files = feed_files_from(warehouse.spark, source)
-    downloads = newest_downloads(files)
+    downloads = feed_files_from(warehouse.spark, source, newest_downloads)
     # Keyless records stay until here as one group, so that a single pass counts them and the repeats.
     records = feed_records(downloads).withColumn("listing_key", empty_as_null(F.col("listing_key")))
     first = dedup_by_position(records.drop("header", "line", "field_count"), keep="first")
-    rows = materialize(to_listings(first, Shape.FLAT, files.agg(F.max("landed_at")).scalar(), "copies"), "load")
+    loaded_at = downloads.agg(F.max("landed_at")).scalar()
+    rows = materialize(to_listings(first, Shape.FLAT, loaded_at, "copies", "file_name"), "load")
 
     keyed = F.isnotnull("listing_key")
     total, with_key, keys = rows.agg(
         F.zeroifnull(F.sum("copies")), F.zeroifnull(F.sum(F.when(keyed, F.col("copies")))), F.count_if(keyed)
     ).first()
-    if total == 0 and downloads.where(F.length("content") > 0).isEmpty():
+    if total == 0 and with_hash(downloads).where(F.col("hash") != EMPTY_HASH).isEmpty():
         raise NoFeedError("No feed file has any content.")
 
-    written = table.replace(upsert_listings(current, rows.where(keyed).drop("copies")))
+    origins, sources = warehouse.table(LOADED_FROM), rows.where(keyed).select("listing_key", "file_name")
+    written, _ = concurrently(
+        warehouse.spark,
+        lambda: table.replace(upsert_listings(current, rows.where(keyed).drop("copies", "file_name"))),
+        lambda: origins.replace(replace_keys(origins.read(like=sources), sources.select("listing_key"), sources)),
+    )
     log.info("Loaded %d listings; dropped %d keyless and %d repeated records.", keys, total - with_key, with_key - keys)
     return LoadReport(written, True, total - with_key, with_key - keys)
 
 
 @temporary_scratch()
-def rebuild_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
+def rebuild_listings(warehouse: Warehouse, source: FeedSource) -> DataFrame:
     """Replace the listings table by what the feed holds now, as nested documents dated by their files."""
     table = warehouse.table("listings")
     snapshot = latest_snapshot(feed_files_from(warehouse.spark, source))
@@ -86,15 +104,20 @@ def rebuild_listings(warehouse: Warehouse, source: DataFrame | str) -> DataFrame
 
 @temporary_scratch()
 def reconcile_listings(
-    warehouse: Warehouse, source: DataFrame | str, compare: Sequence[str] = COMPARED_KEYS
+    warehouse: Warehouse, source: FeedSource, compare: Sequence[str] = COMPARED_KEYS, retire_all: bool = False
 ) -> DataFrame:
     """Bring the whole table in line with the newest downloads, touching only what is new, changed or gone.
 
-    A listing has changed if one of the canonical keys in `compare` has. Every key that the downloads lack is retired,
-    hand-entered ones too, so run this only on a complete set of files.
+    A listing has changed if one of the canonical keys in `compare` has. A key that the downloads lack is retired, flat
+    and hand-entered ones too, unless it came from a file that is now missing, failed, empty or without keyed records.
+    With `retire_all` those go as well, which suits only a source that is known to be complete.
     """
-    table = warehouse.table("listings")
-    current = table.read()
-    snapshot = materialize(latest_snapshot(feed_files_from(warehouse.spark, source)), "snapshot")
-    changes = materialize(change_set(current, snapshot, compare).drop("old", "new"), "changes")
-    return table.replace(apply_change_set(current, snapshot, changes))
+    table, files = warehouse.table("listings"), feed_files_from(warehouse.spark, source)
+    current, records = table.read(), materialize(keyed_records(newest_downloads(files)), "records")
+    snapshot = materialize(dedup_by_position(records, keep="last"), "snapshot")
+    changes = change_set(current, snapshot, compare).drop("old", "new")
+    if not retire_all:
+        loaded_from = warehouse.table(LOADED_FROM).read(like=records.select("listing_key", "file_name"))
+        spared = unaccounted_keys(current, loaded_from, files, records).withColumn("change", F.lit(VANISHED))
+        changes = changes.join(spared, ["listing_key", "change"], "left_anti")
+    return table.replace(apply_change_set(current, snapshot, materialize(changes, "changes")))

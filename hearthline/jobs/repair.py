@@ -1,15 +1,19 @@
-"""Repairs: remove repeated listings by one of three rules, rebuild stale columns, and clear orphaned rows."""
+"""Repairs: remove repeated listings, rebuild stale columns, clear orphaned rows and merge duplicate contacts."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.crm import merging
 from hearthline.crm.quality import pointing_to, sound_links
 from hearthline.listings.documents import promote_fields
 from hearthline.listings.duplicates import check_unique, dedup_latest, dedup_latest_with_ties, dedup_max_id
 from hearthline.operators.rows import stacked
+from hearthline.session import concurrently
+from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,3 +95,36 @@ def clear_orphans(warehouse: Warehouse) -> DataFrame:
             F.count_if("demoted").alias("demoted"),
         )
     return stacked("table_name", reports)
+
+
+class DanglingReferenceError(RuntimeError):
+    """A table still points to a contact that is about to be removed."""
+
+
+@temporary_scratch()
+def merge_contacts(warehouse: Warehouse) -> DataFrame:
+    """Merge duplicate contacts, move their links, events and tasks, and return the survivors with their `members`.
+
+    Removed contacts are kept in the table merged_contacts, as they were stored and with their `survivor_id`.
+    The contacts are written last. Until then a rerun finds the same clusters, and repeating the other steps is harmless.
+    """
+    contacts, archive = warehouse.table("crm_contacts"), warehouse.table("merged_contacts")
+    stored = contacts.read()
+    members = materialize(merging.cluster_members(stored), "members")
+    gone = merging.removed_ids(members)
+
+    def move(name: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        table = warehouse.table(name)
+        written = table.replace(merge(table.read(), members))
+        if not written.select("contact_id").distinct().join(gone, "contact_id", "left_semi").isEmpty():
+            raise DanglingReferenceError(f"The table {name} still points to a merged contact.")
+
+    removed = stored.join(gone.withColumnRenamed("contact_id", "id"), "id")
+    concurrently(
+        warehouse.spark,
+        lambda: archive.append(removed.subtract(archive.read(like=removed))),
+        lambda: move("crm_contact_neighborhoods", merging.merged_links),
+        lambda: move("crm_timeline_events", merging.repointed),
+        lambda: move("crm_tasks", merging.repointed),
+    )
+    return contacts.replace(merging.merged_contacts(stored, members))

@@ -1,20 +1,25 @@
 """Apply a log of API requests to the stored tables, and quarantine the requests that are refused.
 
-Each write is labelled with the highest `seq` that it covers, and a run takes only the requests above that mark.
-The same log, or one that has grown since, can therefore be run again without applying anything twice.
+A job first writes down which requests a run takes, under the label that the run's other writes then carry. So the same
+log, or one that has grown since, can be run again without applying or refusing anything twice. A request that turns up
+late is applied too, unless a later one for the same record has been handled. It is then refused as out_of_order.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.crm import contacts, links, records
-from hearthline.crm.requests import Applied
+from hearthline.crm.requests import Applied, is_action, rejections, validate
+from hearthline.functions.json_text import json_object
+from hearthline.functions.text import non_empty
 from hearthline.listings.changes import submitted_documents, upsert_listings
+from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import union_all
-from hearthline.sources.scratch import temporary_scratch
+from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
 QUARANTINE = "rejected_requests"
@@ -22,15 +27,18 @@ QUARANTINE = "rejected_requests"
 _LINKS = "crm_contact_neighborhoods"
 
 
-def _not_yet_in(table: Table, job: str, requests: DataFrame) -> DataFrame:
-    prefix = f"{job}-to-"
-    marks = [int(write.label.removeprefix(prefix)) for write in table.writes() if write.label.startswith(prefix)]
-    return requests.where(F.col("seq") > max(marks)) if marks else requests
+class _Job(NamedTuple):
+    """How the requests of some actions change a table."""
 
+    table: str
+    actions: Sequence[str]
+    record: Column  # The record whose requests must keep their order; null if the order does not matter.
+    apply: Callable[[DataFrame, DataFrame], Applied]
+    write: Callable[[Table, DataFrame, str], DataFrame] = Table.replace
 
-def _label(job: str, requests: DataFrame) -> str | None:
-    highest = requests.agg(F.max("seq")).first()[0]
-    return None if highest is None else f"{job}-to-{highest}"
+
+def _unless_created(column: str) -> Column:
+    return F.when(~F.col("action").endswith("_create"), F.col(column))
 
 
 def _ids_pointed_to(warehouse: Warehouse, requests: DataFrame, column: str, *tables: str) -> DataFrame:
@@ -39,21 +47,36 @@ def _ids_pointed_to(warehouse: Warehouse, requests: DataFrame, column: str, *tab
     return union_all(rows.select(F.col(column).alias("id")) for rows in sources)
 
 
+def _taken_into(taken: Table, table: Table, like: DataFrame) -> DataFrame:
+    """The requests of those runs that got as far as writing the table."""
+    unfinished = {write.label for write in taken.writes()} - {write.label for write in table.writes()}
+    return taken.read(like=like).where(~F.col("run").isin(*unfinished))
+
+
 @temporary_scratch()
-def _run(
-    warehouse: Warehouse,
-    name: str,
-    requests: DataFrame,
-    apply: Callable[[DataFrame, DataFrame], Applied],
-    job: str | None = None,
-    write: Callable[[Table, DataFrame, str | None], DataFrame] = Table.replace,
-) -> DataFrame:
-    job = job or name
-    table, quarantine, label = warehouse.table(name), warehouse.table(QUARANTINE), _label(job, requests)
-    applied = apply(table.read(), _not_yet_in(table, job, requests))
+def _run(warehouse: Warehouse, job: _Job, requests: DataFrame) -> DataFrame:
+    name = ".".join(sorted(job.actions))
+    table, quarantine, taken = (warehouse.table(own) for own in (job.table, QUARANTINE, f"taken_{name}"))
+    runs = len(taken.writes())
+    label = f"{name}-{runs + 1}"
+    own = requests.where(is_action(*job.actions)).withColumn("record", job.record.cast("string"))
+    entries = own.select("seq", "record", F.lit(label).alias("run"))
+    handled, screened = (_taken_into(taken, written, entries) for written in (table, quarantine))
+
+    fresh, refused = own, []
+    if runs:
+        latest = handled.groupBy("record").agg(F.max("seq").alias("latest"))
+        compared = salted_join(own.join(handled, "seq", "left_anti"), latest, ["record"], spread_by="seq")
+        checked = materialize(validate(compared, out_of_order=F.col("seq") < F.col("latest")), "requests")
+        if checked.isEmpty():
+            return table.read() if job.write is Table.replace else table.read().limit(0)
+        fresh, refused = checked.where(F.isnull("reason")), [rejections(checked)]
+    taken.append(entries.join(handled, "seq", "left_anti"), label)
+
+    applied = job.apply(table.read(), fresh.select(*requests.columns))
     # Refusals are decided against the table as it was, so they are stored first.
-    quarantine.append(_not_yet_in(quarantine, job, applied.rejected), label)
-    return write(table, applied.rows, label)
+    quarantine.append(union_all([applied.rejected, *refused]).join(screened, "seq", "left_anti"), label)
+    return job.write(table, applied.rows, label)
 
 
 def update_contacts(
@@ -64,45 +87,54 @@ def update_contacts(
 ) -> DataFrame:
     """Apply the given contact actions, rescoring created and updated contacts if there is a `score` formula.
 
-    Each set of actions keeps its own mark, so do not run sets that overlap on one warehouse.
+    Each set of actions keeps its own account of what it has taken, so do not run sets that overlap on one warehouse.
     """
     reserved = _ids_pointed_to(warehouse, requests, "contact_id", _LINKS, "crm_tasks", "crm_timeline_events")
     apply = partial(contacts.apply_contact_requests, actions=actions, score=score, reserved=reserved)
-    return _run(warehouse, "crm_contacts", requests, apply, job=".".join(sorted(actions)))
+    return _run(warehouse, _Job("crm_contacts", actions, _unless_created("contact_id"), apply), requests)
 
 
 def update_tasks(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Create, update and delete tasks."""
-    return _run(warehouse, "crm_tasks", requests, records.apply_task_requests)
+    job = _Job("crm_tasks", records.TASK_ACTIONS, _unless_created("task_id"), records.apply_task_requests)
+    return _run(warehouse, job, requests)
 
 
 def update_neighborhoods(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Create, update and delete neighborhoods."""
     reserved = _ids_pointed_to(warehouse, requests, "neighborhood_id", _LINKS)
     apply = partial(records.apply_neighborhood_requests, reserved=reserved)
-    return _run(warehouse, "crm_neighborhoods", requests, apply)
+    job = _Job("crm_neighborhoods", records.NEIGHBORHOOD_ACTIONS, _unless_created("neighborhood_id"), apply)
+    return _run(warehouse, job, requests)
 
 
 def update_links(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Add contacts to neighborhoods and remove them."""
-    return _run(warehouse, _LINKS, requests, links.assign_neighborhoods)
+    job = _Job(_LINKS, (links.ADD, links.REMOVE), F.col("contact_id"), links.assign_neighborhoods)
+    return _run(warehouse, job, requests)
 
 
 def update_notes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Edit and delete free-standing notes."""
-    return _run(warehouse, "crm_notes", requests, records.apply_note_requests)
+    job = _Job("crm_notes", records.NOTE_ACTIONS, F.col("note_id"), records.apply_note_requests)
+    return _run(warehouse, job, requests)
 
 
 def append_events(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Append new timeline events without rewriting the stored ones, and return the new events."""
-    return _run(warehouse, "crm_timeline_events", requests, records.new_timeline_events, write=Table.append)
+    job = _Job("crm_timeline_events", [records.EVENT_CREATE], F.lit(None), records.new_timeline_events, Table.append)
+    return _run(warehouse, job, requests)
 
 
 def upsert_manual_listings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Upsert hand-entered listing documents, leaving the promoted columns as they are."""
-    table, job = warehouse.table("listings"), "listing_put"
-    documents = submitted_documents(_not_yet_in(table, job, requests))
-    return table.replace(upsert_listings(table.read(), documents), _label(job, requests))
+    body = json_object(F.col("body"))
+
+    def apply(listings: DataFrame, puts: DataFrame) -> Applied:
+        checked = validate(puts, bad_body=body.isNull(), missing_field=~non_empty(body["ListingKey"]))
+        return Applied(upsert_listings(listings, submitted_documents(puts)), rejections(checked))
+
+    return _run(warehouse, _Job("listings", ["listing_put"], body["ListingKey"], apply), requests)
 
 
 def update_all(warehouse: Warehouse, requests: DataFrame, score: Column | None = None) -> None:

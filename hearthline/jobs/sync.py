@@ -1,21 +1,30 @@
-"""The hourly sync: skip unchanged files, create and update listings, and mark those that vanished as sold."""
+"""The hourly sync: skip unchanged files, create and update listings, and mark those that vanished as sold.
+
+Downloads take effect in the order in which they landed. One that turns up late is synced all the same, and the
+downloads that overtook it are then applied again after it, so that old data never overwrites new.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.downloads import landing_time, one_download_per_drop
-from hearthline.feeds.ledger import FAILED, hashed, record_files
-from hearthline.functions.times import EPOCH, instant
+from hearthline.feeds.downloads import DOWNLOAD, chosen_files, one_download_per_drop, synced_after
+from hearthline.feeds.ledger import FAILED, SUPERSEDED, changed_files, download_states, hashed, record_files
 from hearthline.jobs.history import logged_run
-from hearthline.listings.changes import UNTOUCHED
-from hearthline.listings.sync import FeedChanges, apply_changes, read_changes, sync_summary
-from hearthline.sources.folders import feed_files_from
-from hearthline.sources.scratch import temporary_scratch
+from hearthline.listings.sync import FeedChanges, apply_changes, changes_from, sync_records, sync_summary
+from hearthline.operators.rows import replace_keys
+from hearthline.session import concurrently
+from hearthline.sources.folders import FeedSource, feed_files_from
+from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
-SUMMARIES, DOWNLOAD_LOG = "sync_summaries", "download_log"
+# Beside the summaries: what became of each download, and each file's ledger entry before its first download.
+SUMMARIES, DOWNLOAD_LOG, FIRST_LEDGER = "sync_summaries", "download_log", "first_file_ledger"
+
+
+class LateFileError(RuntimeError):
+    """A late download cannot be synced, because the source lacks later drops that must be applied again after it."""
 
 
 class SyncReport(NamedTuple):
@@ -26,47 +35,100 @@ class SyncReport(NamedTuple):
     failed_files: DataFrame
 
 
-def waiting_drops(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
-    """The files of the drops after the last synced one, and those of that drop that landed too late for its run."""
-    files, log = feed_files_from(warehouse.spark, source), warehouse.table(DOWNLOAD_LOG)
-    if not log.exists():
-        return files
-    recent = F.col("landed_at") >= F.coalesce(landing_time(log.read(), F.max), instant(EPOCH))
-    return files.where(recent).join(log.read().where(recent), ["file_name", "file_id"], "left_anti")
+def waiting_drops(warehouse: Warehouse, source: FeedSource) -> DataFrame:
+    """The files that no sync has seen, however early their drop, and any synced files that have overtaken them."""
+    log = warehouse.table(DOWNLOAD_LOG)
+
+    def waiting(files: DataFrame) -> DataFrame:
+        listed = files.select(*DOWNLOAD, "landed_at", "feed_type")
+        unseen = materialize(listed.join(log.read(), DOWNLOAD, "left_anti"), "downloads")
+        overtaking = log.read().where(F.isnotnull("hash") & synced_after(unseen)).select(*unseen.columns)
+        return chosen_files(files, materialize(unseen.union(overtaking), "downloads"))
+
+    return feed_files_from(warehouse.spark, source, waiting if log.exists() else None)
 
 
-def write_changes(
-    warehouse: Warehouse, changes: FeedChanges, ledger: DataFrame, label: str | None, replay: bool = False
-) -> DataFrame:
-    """Write the synced listings, unless no file brought a record, and then the ledger. Returns the listings.
+def rewind(warehouse: Warehouse, arrived: DataFrame, label: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """The ledger as it stood when newly arrived, hashed downloads were due, and the downloads that overtook them.
 
-    In this order a run that stops in between never hides a file from the next one.
+    Normally none have, which is found without reading the older part of the log. The second result is then None.
+    """
+    ledger, log = warehouse.table("file_ledger").read(before=label), warehouse.table(DOWNLOAD_LOG)
+    if not log.exists(before=label):
+        return ledger, None
+    synced, later = log.read(before=label).dropna(subset="hash"), synced_after(arrived.dropna(subset="hash"))
+    overtaking = synced.where(later).select(*arrived.columns)
+    if overtaking.isEmpty():
+        return ledger, None
+    names = materialize(overtaking.select("file_name").distinct(), "file-names")
+    first = warehouse.table(FIRST_LEDGER).read().dropna(subset="hash").join(names, "file_name", "left_semi")
+    settled = synced.where(~later).join(names, "file_name", "left_semi").select(*arrived.columns)
+    rewound = replace_keys(ledger, names, record_files(first, download_states(settled, first)))
+    return materialize(rewound, "ledger"), overtaking
+
+
+def note_new_names(warehouse: Warehouse, downloads: DataFrame, label: str | None) -> DataFrame:
+    """Keep and return the ledger entry, or nulls, of each file name that has its first good download."""
+    ledger, first = warehouse.table("file_ledger").read(before=label), warehouse.table(FIRST_LEDGER)
+    names = downloads.dropna(subset="hash").select("file_name").distinct()
+    unknown = names.join(first.read(before=label, like=ledger), "file_name", "left_anti")
+    return first.append(unknown.join(ledger, "file_name", "left"), label)
+
+
+def write_listings(warehouse: Warehouse, changes: FeedChanges, label: str | None, replay: bool) -> DataFrame:
+    """Write the synced listings, unless no file brought a record, and return them.
+
+    Write the ledger only afterwards, so that a run that stops in between never hides a file from the next one.
     """
     table = warehouse.table("listings")
-    current = table.read(before=label)
     if changes.versions.isEmpty():
-        listings = current.withColumn("outcome", F.lit(UNTOUCHED))
-    else:
-        listings = table.replace(apply_changes(current, changes, replay), label)
-    warehouse.table("file_ledger").replace(record_files(ledger, changes.states), label)
-    return listings
+        return apply_changes(table.read(before=label), None)
+    return table.replace(apply_changes(table.read(before=label), changes, replay), label)
+
+
+def log_downloads(warehouse: Warehouse, states: DataFrame, label: str | None) -> DataFrame:
+    """Close a run by logging its new downloads. Their time is also stored as a number, by which scans skip files."""
+    return warehouse.table(DOWNLOAD_LOG).append(states.withColumn("landed_micros", F.unix_micros("landed_at")), label)
+
+
+def _check_replayable(overtaking: DataFrame, files: DataFrame, arrived: DataFrame) -> None:
+    later = overtaking.where(F.col("landed_at") > arrived.agg(F.min("landed_at")).scalar())
+    if missing := later.join(files, DOWNLOAD, "left_anti").select("file_path").first():
+        raise LateFileError(f"A late download needs the drops after it, but the source lacks {missing.file_path}.")
 
 
 @temporary_scratch()
-def sync_drops(warehouse: Warehouse, source: DataFrame | str, job: str = "feed_sync") -> SyncReport:
-    """Sync the drops of a download folder or of feed_files rows, in time order and in a single write of the table.
+def sync_drops(warehouse: Warehouse, source: FeedSource, job: str = "feed_sync") -> SyncReport:
+    """Sync the new drops of a download folder or of feed_files rows, in time order and in a single write of the table.
 
-    All writes are labelled with a fingerprint of the files, so running the same files again
-    completes what is missing and does no more. The table download_log keeps what became of each file.
+    All writes are labelled with a fingerprint of the files, so running the same files again completes what is missing
+    and does no more. A drop that gets a late file gets a further summary.
     """
     with logged_run(warehouse, job):
-        files = feed_files_from(warehouse.spark, source)
-        fingerprint = F.hex(F.bit_xor(F.xxhash64("file_id", "file_name", "landed_at")))
-        label = files.agg(F.concat(F.lit("sync-"), fingerprint)).first()[0]
-        before, ledger = (warehouse.table(name).read(before=label) for name in ("listings", "file_ledger"))
-        changes = read_changes(files, one_download_per_drop(hashed(files)), ledger)
-
-        listings = write_changes(warehouse, changes, ledger, label)
-        summaries = warehouse.table(SUMMARIES).append(sync_summary(before, changes), label)
-        downloads = warehouse.table(DOWNLOAD_LOG).append(changes.states, label)
+        files = source if isinstance(source, DataFrame) else waiting_drops(warehouse, source)
+        given = hashed(files)
+        label = files.agg(F.concat(F.lit("sync-"), F.hex(F.bit_xor(F.xxhash64(*DOWNLOAD, "landed_at"))))).first()[0]
+        logged = warehouse.table(DOWNLOAD_LOG).read(before=label, like=given)
+        if warehouse.table(DOWNLOAD_LOG).exists(before=label):
+            given = materialize(given, "downloads")
+        due = arrived = given.join(logged, DOWNLOAD, "left_anti")
+        ledger, overtaking = rewind(warehouse, arrived, label)
+        if replay := overtaking is not None:
+            _check_replayable(overtaking, given, arrived)
+            due = arrived.unionByName(given.join(overtaking, DOWNLOAD, "left_semi"))
+
+        states = materialize(download_states(one_download_per_drop(due), ledger), "download-states")
+        changes = changes_from(materialize(sync_records(changed_files(files, states)), "records"))
+        listings = write_listings(warehouse, changes, label, replay)
+
+        unseen = arrived.drop("hash").join(states.select(*DOWNLOAD, "hash", "state"), DOWNLOAD, "left")
+        fates = unseen.fillna({"state": SUPERSEDED})
+        summary = sync_summary(listings, changes, fates if replay else states)
+        summaries, *_ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.table(SUMMARIES).append(summary, label),
+            lambda: warehouse.table("file_ledger").replace(record_files(ledger, states), label),
+            lambda: note_new_names(warehouse, states, label),
+        )
+        downloads = log_downloads(warehouse, fates, label)
     return SyncReport(listings, summaries, downloads.where(F.col("state") == FAILED))

@@ -30,11 +30,16 @@ def _set_where(listings: DataFrame, condition: Column, outcome: str, **values: C
     return listings.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()})
 
 
-def update_listings(current: DataFrame, incoming: DataFrame, promoted: Sequence[str] = SYNCED_COLUMNS) -> DataFrame:
-    """Overwrite the document, `updated_at` and the given promoted columns of the rows whose key comes in."""
+def update_listings(
+    current: DataFrame, incoming: DataFrame, promoted: Sequence[str] = SYNCED_COLUMNS, stored: DataFrame | None = None
+) -> DataFrame:
+    """Overwrite the document, `updated_at` and the given promoted columns of the rows whose key comes in.
+
+    If `current` has been through other steps, pass the table as `stored`, in which hot keys are cheaper to find.
+    """
     columns = [*promoted, "data", "updated_at"]
     updates = incoming.select("listing_key", F.struct(*columns).alias("_new"))
-    matched = salted_join(current, updates, ["listing_key"], spread_by="id").select(*current.columns, "_new")
+    matched = salted_join(current, updates, ["listing_key"], "id", keys_like=stored).select(*current.columns, "_new")
     values = {name: F.col(f"_new.{name}") for name in columns}
     return _set_where(matched, F.isnotnull("_new"), UPDATED, **values).drop("_new")
 

@@ -1,7 +1,7 @@
-"""Compare the whole listings table with one complete snapshot of the feed, and apply the differences.
+"""Compare the whole listings table with the newest snapshot of the feed, and apply the differences.
 
-Unlike the hourly sync, this looks past the file ledger and the files that listings came from,
-and it tells real changes from records that were merely sent again.
+Unlike the hourly sync, this looks past the file ledger, also retires listings whose documents name no file,
+and tells real changes from records that were merely sent again.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,16 @@ from hearthline.feeds.downloads import newest_downloads
 from hearthline.feeds.records import dedup_by_position, keyed_records
 from hearthline.functions.text import strip
 from hearthline.listings.changes import is_unsold, mark_sold, new_listings, update_listings
-from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, Shape, member_text, read_members, to_listings, top
+from hearthline.listings.documents import (
+    AUTO_SOLD,
+    FILE_SOURCE,
+    Shape,
+    member_text,
+    read_members,
+    to_listings,
+    top,
+    top_value,
+)
 from hearthline.listings.duplicates import current_listings
 from hearthline.operators.joins import salted_join
 from hearthline.schemas import CANONICAL_FIELDS
@@ -68,11 +77,29 @@ def change_set(current: DataFrame, snapshot: DataFrame, compare: Sequence[str] =
     return both.select("listing_key", change.alias("change"), "old", "new", displaced.alias("displaced"))
 
 
+def unaccounted_keys(current: DataFrame, loaded_from: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
+    """The keys whose absence proves nothing, because they came from a file that supplied none of the newest records.
+
+    A key's files are those that its stored documents name. If they name none, as after a full load, its files are
+    the one in `loaded_from` (listing_key, file_name) and those of which an earlier download among `files` holds it.
+    """
+    supplying = materialize(records.select("file_name").distinct(), "file-names")
+
+    def silent(rows: DataFrame, spread_by: str = "listing_key") -> DataFrame:
+        return salted_join(rows, supplying, ["file_name"], spread_by, "left_anti")
+
+    sources = current.select("listing_key", top_value(FILE_SOURCE).alias("file_name"))
+    named = materialize(sources.distinct(), "sources").dropna()
+    held = keyed_records(silent(files, "file_id")).select("listing_key")
+    traced = silent(loaded_from).select("listing_key").union(held).distinct().join(named, "listing_key", "left_anti")
+    return silent(named).select("listing_key").union(traced)
+
+
 def apply_change_set(current: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The listings table, with an `outcome` per row, after a change set is applied.
 
     Created and updated rows get a nested document and the time of their file. Vanished keys are retired at the time
-    of the newest file, whatever file they came from. A snapshot without records has no such time and retires nothing.
+    of the newest file. A snapshot without records has no such time and retires nothing.
     """
     change = F.col("change")
     stale = changes.where(change.isin(CREATE, UPDATE) | ((change == UNCHANGED) & F.col("displaced")))
@@ -83,4 +110,4 @@ def apply_change_set(current: DataFrame, snapshot: DataFrame, changes: DataFrame
     vanished = changes.where(change == VANISHED).select("listing_key", newest.alias("vanished_at"))
     flagged = salted_join(current, vanished, ["listing_key"], spread_by="id")
     retired = mark_sold(flagged, F.when(is_unsold(), F.col("vanished_at"))).select(*current.columns, "outcome")
-    return update_listings(retired, incoming).unionByName(new_listings(incoming, current))
+    return update_listings(retired, incoming, stored=current).unionByName(new_listings(incoming, current))

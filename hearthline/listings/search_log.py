@@ -1,8 +1,11 @@
 """Answer a whole log of main searches in one job.
 
-Testing every search on every listing would grow with the product of the two. Instead the listings are summarized per
-city term and price block (see operators.ranges), and a search reads the few blocks that make up its price range.
-Its other criteria are tested on those summaries, which hold one row per combination of state, status and rooms.
+Testing every search on every listing would grow with the product of the two. Instead prices are cut at the searches'
+own bounds, and the listings are summed per city and price block (see operators.ranges). A city term then gathers only
+the blocks that its searches ask for, and a search reads the few blocks that make up its price range. Its other
+criteria are tested on those sums, which hold one row per combination of state, status and rooms.
+
+Searches that name no city, or only wildcards, would match nearly every city. They read sums per length of the city.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,34 +18,34 @@ from hearthline.functions.text import all_of, empty_as_null, holds, null_as_empt
 from hearthline.listings.search import searchable
 from hearthline.operators.joins import salted_join
 from hearthline.operators.mentions import matching_terms
-from hearthline.operators.ranges import BLOCK, DOMAIN_END, blocks_covering, blocks_holding
+from hearthline.operators.ranges import BLOCK, block_widths, blocks_covering, blocks_holding, slots
 from hearthline.operators.rows import computed_once
+from hearthline.session import concurrently
 from hearthline.sources.scratch import materialize
 
-# Prices have at most twelve digits and may be negative. In cents and shifted by this, they fit the blocks' domain.
-_CENTS_SHIFT = 10**14
-
-# The term of searches that name no city.
-_ANY_CITY = ""
-
 _TRAITS = ["doc_state", "listingstatus", "bedrooms", "bathrooms"]
 
 
-def _shifted_cents(cents: Column) -> Column:
-    return F.least(F.greatest(cents + _CENTS_SHIFT, F.lit(0)), F.lit(DOMAIN_END)).cast("long")
+def _wildcards(least_length: Column) -> Column:
+    """The term for cities of at least a length. From -1 it is '', which takes listings without a city as well."""
+    return F.when(least_length >= 0, F.concat(F.lit("%"), F.repeat(F.lit("_"), least_length))).otherwise("")
 
 
 def _logged_searches(requests: DataFrame) -> DataFrame:
-    """Each well-formed listing_search request with its criteria in the struct `search`; null means not given."""
-    body = F.col("fields")
+    """Each well-formed listing_search request with its criteria in the struct `search`; null means not given.
+
+    Prices run from `start` up to but excluding `end`, in cents.
+    """
+    body, city = F.col("fields"), null_as_empty(F.col("fields")["city"])
 
     def amount(key: str) -> Column:
         return body[key].try_cast("decimal(30,4)")
 
+    term = F.when(city.rlike(r"^[%_]+\z"), _wildcards(F.regexp_count(city, F.lit("_")))).otherwise(city)
     search = F.struct(
-        null_as_empty(body["city"]).alias("term"),
-        _shifted_cents(F.coalesce(F.ceil(amount("min_price") * 100), F.lit(-DOMAIN_END))).alias("start"),
-        _shifted_cents(F.coalesce(F.floor(amount("max_price") * 100) + 1, F.lit(DOMAIN_END))).alias("end"),
+        term.alias("term"),
+        F.ceil(amount("min_price") * 100).cast("double").alias("start"),
+        (F.floor(amount("max_price") * 100) + 1).cast("double").alias("end"),
         empty_as_null(body["state"]).alias("state"),
         empty_as_null(body["status"]).alias("status"),
         F.when(body["exclude_sold"] == "true", True).alias("exclude_sold"),
@@ -68,27 +71,71 @@ def _summarize(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))
 
 
-def answer_searches(requests: DataFrame, listings: DataFrame, agent_id: str | None) -> DataFrame:
-    """For each listing_search request, its number of `matches` and `top_id`, the id that its first page starts with."""
-    searches = materialize(_logged_searches(requests), "searches")
-    search = F.col("search")
-    distinct = searches.select(search, "search.term").distinct()
-    wanted = materialize(blocks_covering(distinct, search["start"], search["end"]), "search-blocks")
+def _scope(city: Column | None = None, length: Column | None = None) -> Column:
+    """What listings are summed under: their city, or else the length of their city."""
+    return F.struct(F.lit(city).cast("string").alias("city"), F.lit(length).cast("int").alias("length")).alias("scope")
+
+
+def _length(city: str) -> Column:
+    return F.coalesce(F.length(city), F.lit(-1))
 
+
+def _offers(listings: DataFrame, agent_id: str | None) -> DataFrame:
+    """What searches see of each listing. `best` sorts in the order of a page."""
     rank = F.struct((~F.col("pinned")).alias("unpinned"), newest_first("updated_at").alias("age"), "id")
-    single = searchable(listings, agent_id).withColumns(
-        {"value": F.col("doc_city"), "cents": _shifted_cents(F.col("price") * 100), "matches": F.lit(1), "best": rank}
+    cents = (F.col("price") * 100).cast("double").alias("point")
+    return searchable(listings, agent_id).select("doc_city", cents, *_TRAITS, rank.alias("best"))
+
+
+def _term_scopes(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """(term, scope) for the disjoint scopes that make up the listings of each city term."""
+    cities = offers.select(F.col("doc_city").alias("value")).distinct()
+    terms = searches.select("search.term").where(F.col("term").rlike("[^%_]")).distinct()
+    named = matching_terms(cities, terms).select("term", _scope(city=F.col("value")))
+    lengths = cities.select(_length("value").alias("length")).distinct()
+    reached = lengths.withColumn("least", F.explode(F.sequence(F.lit(-1), "length")))
+    return named.union(reached.select(_wildcards(F.col("least")), _scope(length=F.col("length"))))
+
+
+def _wanted_blocks(searches: DataFrame, price_slots: DataFrame, widths: list[int]) -> DataFrame:
+    """Each distinct search with its `term`, once for each block of its price range."""
+    placed = searches.select("search", "search.term", "search.start", "search.end").distinct()
+    for bound in ("start", "end"):
+        placed = salted_join(placed, price_slots.toDF(bound, f"{bound}_slot"), [bound], spread_by="search")
+    blocks = blocks_covering(placed, F.zeroifnull("start_slot"), F.coalesce("end_slot", F.lit(widths[-1])), widths)
+    return blocks.select("search", "term", *BLOCK)
+
+
+def answer_searches(requests: DataFrame, listings: DataFrame, agent_id: str | None) -> DataFrame:
+    """For each listing_search request, its number of `matches` and `top_id`, the id that its first page starts with."""
+    spark, search = requests.sparkSession, F.col("search")
+    searches, offers = concurrently(
+        spark,
+        lambda: materialize(_logged_searches(requests), "searches"),
+        lambda: materialize(_offers(listings, agent_id), "offers"),
+    )
+    bounds = searches.select(F.explode(F.array("search.start", "search.end")).alias("point")).dropna()
+    price_slots, term_scopes, widths = concurrently(
+        spark,
+        lambda: slots(offers.select("point"), bounds),
+        lambda: materialize(_term_scopes(searches, offers), "term-scopes"),
+        lambda: block_widths(bounds.distinct().count()),
     )
-    cells = materialize(_summarize(single, "value", "cents", *_TRAITS), "cells")
 
-    terms = searches.select("search.term").where(F.col("term") != _ANY_CITY).distinct()
-    city_terms = matching_terms(cells.select("value").distinct(), terms)
-    by_term = salted_join(cells, materialize(city_terms, "city-terms"), ["value"], spread_by="best", how="inner")
-    placed = blocks_holding(by_term.unionByName(cells.withColumn("term", F.lit(_ANY_CITY))), F.col("cents"))
+    scopes = F.explode(F.array(_scope(city=F.col("doc_city")), _scope(length=_length("doc_city"))))
+    slotted = salted_join(offers, price_slots, ["point"], spread_by="best").withColumn("matches", F.lit(1))
+    placed = blocks_holding(slotted.withColumn("scope", scopes), F.col("slot"), widths)
+    wanted, sums = concurrently(
+        spark,
+        lambda: materialize(_wanted_blocks(searches, price_slots, widths), "search-blocks"),
+        lambda: materialize(_summarize(placed, "scope", *BLOCK, *_TRAITS), "block-sums"),
+    )
 
     key = ["term", *BLOCK]
-    read = salted_join(placed, wanted.select(*key).distinct(), key, spread_by="best", how="left_semi")
-    parts = salted_join(wanted, _summarize(read, *key, *_TRAITS), key, spread_by=search, how="inner")
-    answers = _summarize(parts.where(_meets_other_criteria(search)), "search")
+    asked = wanted.select(*key).distinct().join(term_scopes, "term")
+    gathered = salted_join(sums, materialize(asked, "asked-blocks"), ["scope", *BLOCK], spread_by="best", how="inner")
+    by_term = materialize(_summarize(gathered, *key, *_TRAITS), "term-sums")
+    parts = salted_join(wanted, by_term, key, spread_by=search, how="inner")
+    answers = materialize(_summarize(parts.where(_meets_other_criteria(search)), "search"), "answers")
     answered = salted_join(searches, answers, ["search"], spread_by="seq")
     return answered.select("seq", F.zeroifnull("matches").alias("matches"), F.col("best.id").alias("top_id"))

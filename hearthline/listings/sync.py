@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds.downloads import download_order, feed_order
+from hearthline.feeds.downloads import DOWNLOAD, download_order, feed_order
 from hearthline.feeds.ledger import FAILED, PROCESSED, SKIPPED, changed_files, download_states
 from hearthline.feeds.records import keyed_records
 from hearthline.functions.ordering import highest_first
@@ -33,74 +33,90 @@ from hearthline.operators.rows import last_per_key
 from hearthline.operators.windows import with_previous
 from hearthline.sources.scratch import materialize
 
+_VERSION = [*DOWNLOAD, "feed_type", "landed_at"]
 
-class FeedChanges(NamedTuple):
-    """The state of each download, the keyed records of the changed files, and the versions of those files."""
 
-    states: DataFrame
-    records: DataFrame
-    versions: DataFrame
+class FeedChanges(NamedTuple):
+    """What the changed files of one drop or several hold."""
 
+    records: DataFrame  # Their keyed records.
+    supplies: DataFrame  # The narrow columns of the last record per key and drop; `final` marks each key's very last.
+    versions: DataFrame  # The downloads that have keyed records, and so retire what they lack.
 
-def read_changes(files: DataFrame, downloads: DataFrame, ledger: DataFrame) -> FeedChanges:
-    """Compare the hashed downloads of the files with the ledger, and parse those that changed, each only once."""
-    states = materialize(download_states(downloads, ledger), "download-states")
-    records = materialize(keyed_records(changed_files(files, states).drop("hash", "file_path")), "records")
-    supplying = records.select("file_name", "file_id", "feed_type", "landed_at").distinct()
-    backwards = [highest_first(key) for key in download_order()]
-    versions = with_previous(supplying, ["file_name"], backwards, "landed_at", "replaced_at")
-    return FeedChanges(states, records, materialize(versions, "file-versions"))
 
+def sync_records(files: DataFrame, *keep: str) -> DataFrame:
+    """The keyed records of the files, with the columns that a sync needs and those of the files named in `keep`."""
+    status = F.col("status").alias("listingstatus")
+    return keyed_records(files, ["STATUS"]).select(*_VERSION, *keep, "record_no", "listing_key", status, "fields")
 
-def _last_records(records: DataFrame, key: list[str], versions: DataFrame) -> DataFrame:
-    """The last record per key, with `replaced_at`, the time of the next version of its file."""
-    last = last_per_key(records, key, ["landed_at", *feed_order()])
-    replaced = versions.select("file_name", "file_id", "replaced_at").dropna()
-    return salted_join(last, replaced, ["file_name", "file_id"], spread_by="listing_key")
 
+def changes_from(records: DataFrame, caused_by: DataFrame | None = None) -> FeedChanges:
+    """Work out, on narrow columns, which of the stored sync records count and when their files were replaced.
 
-def _with_first_version(current: DataFrame, retirable: Column, versions: DataFrame) -> DataFrame:
-    """Add to the retirable stored rows `replaced_at`, the time of the first version of the file that they came from."""
-    first = versions.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
-    sourced = current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE)))
-    return salted_join(sourced, first, ["file_name"], spread_by="id").drop("file_name")
+    If some of the records have been applied before, `caused_by` names the files that are new. Only the keys that
+    those files have held, and only the listings that came from them, can then change.
+    """
+    backwards = [highest_first(key) for key in download_order()]
+    chained = with_previous(records.select(*_VERSION).distinct(), ["file_name"], backwards, "landed_at", "replaced_at")
+    versions = materialize(chained, "file-versions")
+    narrow = salted_join(records.drop("fields"), versions.select(*DOWNLOAD, "replaced_at"), DOWNLOAD, "record_no")
+    if caused_by is not None:
+        names = caused_by.select("file_name").distinct()
+        versions = versions.join(names, "file_name", "left_semi")
+        own = salted_join(records.drop("fields"), names, ["file_name"], "record_no", "left_semi")
+        keys = materialize(own.select("listing_key").distinct(), "affected-keys")
+        narrow = salted_join(narrow, keys, ["listing_key"], F.struct("file_id", "record_no"), "left_semi")
+    last = last_per_key(narrow, ["listing_key", "landed_at"], feed_order())
+    final = F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("listing_key"))
+    return FeedChanges(records, materialize(last.withColumn("final", final), "supplies"), versions)
+
+
+def _incoming(changes: FeedChanges) -> DataFrame:
+    """The listing row of each supplied key, already retired if its last file has been replaced since."""
+    place = [*DOWNLOAD, "record_no"]
+    last = changes.records.join(changes.supplies.where("final").select(*place, "replaced_at"), place)
+    supplied = to_listings(last, Shape.NESTED, F.col("landed_at"), "replaced_at").drop("listingkey")
+    return mark_sold(supplied, F.when(is_unsold(), F.col("replaced_at"))).drop("replaced_at")
 
 
-def apply_changes(current: DataFrame, changes: FeedChanges, replay: bool = False) -> DataFrame:
+def apply_changes(current: DataFrame, changes: FeedChanges | None, replay: bool = False) -> DataFrame:
     """The listings table, with an `outcome` per row, after the changed files of one drop or several are synced.
 
+    A stored row that was unsold gets `source_replaced_at`, the time of the first version of the file that it came from.
     Set `replay` if some of these files were applied before, out of order. A listing that one of them retired then
     gets the earlier time of a file that arrived late.
     """
-    replaced_at = F.col("replaced_at")
-    last = _last_records(changes.records, ["listing_key"], changes.versions)
-    supplied = to_listings(last, Shape.NESTED, F.col("landed_at"), "replaced_at").drop("listingkey")
-    incoming = materialize(mark_sold(supplied, F.when(is_unsold(), replaced_at)).drop("replaced_at"), "incoming")
+    if changes is None:
+        return current.withColumns({"source_replaced_at": F.lit(None).cast("timestamp"), "outcome": F.lit(UNTOUCHED)})
+    incoming, replaced_at = materialize(_incoming(changes), "incoming"), F.col("replaced_at")
 
     retirable = is_unsold()
     if replay:
         retirable |= holds(top_value(SOLD_AT) == utc_text(F.col("updated_at"))) & F.isnotnull("listing_key")
-    updated = update_listings(_with_first_version(current, retirable, changes.versions), incoming)
+    first_versions = changes.versions.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
+    sourced = current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE)))
+    dated = salted_join(sourced, first_versions, ["file_name"], spread_by="id").drop("file_name")
+
+    noted = dated.withColumn("source_replaced_at", F.when(is_unsold(), replaced_at))
+    updated = update_listings(noted, incoming, stored=current)
     vanished = (F.col("outcome") == UNTOUCHED) & (is_unsold() | (replaced_at < F.col("updated_at")))
     stored = mark_sold(updated, F.when(vanished, replaced_at)).drop("replaced_at")
     return stored.unionByName(new_listings(incoming, current), allowMissingColumns=True)
 
 
-def _key_events(current: DataFrame, changes: FeedChanges) -> DataFrame:
+def _key_events(synced: DataFrame, changes: FeedChanges) -> DataFrame:
     """One row (event, landed_at) per key and drop in which the key is created, updated or marked sold.
 
     Stored rows enter as supplies without a time. After grouping, a key has at most two rows per drop.
     """
     landed_at, replaced_at = F.col("landed_at"), F.col("replaced_at")
-    narrow = changes.records.withColumn("listingstatus", F.col("fields")["STATUS"]).drop("fields")
-    fed = _last_records(narrow, ["listing_key", "landed_at"], changes.versions)
-    stored = _with_first_version(current, is_unsold(), changes.versions).select("listing_key", replaced_at).distinct()
-    supplies = fed.select("listing_key", landed_at, F.when(is_unsold(), replaced_at).alias("replaced_at"))
+    stored = synced.where(F.col("outcome") != CREATED).selectExpr("listing_key", "source_replaced_at AS replaced_at")
+    supplies = changes.supplies.select("listing_key", landed_at, F.when(is_unsold(), replaced_at).alias("replaced_at"))
 
     backwards = Window.partitionBy("listing_key").orderBy(F.desc_nulls_last(landed_at))
     next_supply = F.min(landed_at).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     is_first = F.lead("listing_key").over(backwards).isNull()
-    events = supplies.unionByName(stored, allowMissingColumns=True).select(
+    events = supplies.unionByName(stored.distinct(), allowMissingColumns=True).select(
         F.when(is_first, landed_at).alias(CREATED),
         F.when(~is_first, landed_at).alias(UPDATED),
         F.when(~holds(next_supply <= replaced_at), replaced_at).alias(MARKED_SOLD),
@@ -108,10 +124,14 @@ def _key_events(current: DataFrame, changes: FeedChanges) -> DataFrame:
     return events.unpivot([], events.columns, "event", "landed_at").dropna()
 
 
-def sync_summary(current: DataFrame, changes: FeedChanges) -> DataFrame:
-    """One row per drop: its files by state, and the distinct keys that it creates, updates and marks sold."""
-    events = _key_events(current, changes).union(changes.states.select("state", "landed_at"))
-    names = {state: f"files_{state}" for state in (PROCESSED, SKIPPED, FAILED)}
-    names |= {outcome: outcome for outcome in (CREATED, UPDATED, MARKED_SOLD)}
+def sync_summary(synced: DataFrame, changes: FeedChanges, states: DataFrame) -> DataFrame:
+    """One row per drop of `states`: its files by state, and the distinct keys that it creates, updates and marks sold.
+
+    `synced` is the result of apply_changes, of which only narrow columns are read.
+    """
+    events = _key_events(synced, changes).union(states.select("state", "landed_at"))
+    outcomes = (CREATED, UPDATED, MARKED_SOLD)
+    names = {state: f"files_{state}" for state in (PROCESSED, SKIPPED, FAILED)} | dict(zip(outcomes, outcomes))
     counts = (F.count_if(F.col("event") == event).alias(name) for event, name in names.items())
-    return events.groupBy("landed_at").agg(*counts)
+    drops = events.groupBy("landed_at").agg(*counts, F.bool_or(~F.col("event").isin(*outcomes)).alias("has_files"))
+    return drops.where("has_files").drop("has_files")

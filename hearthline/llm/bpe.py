@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from hearthline.llm.bpe_vocabulary import BYTE_SYMBOLS, WordSplitter, cut_into_chunks, read_vocabulary, token_bytes
-from hearthline.llm.frames import in_batches, lists, text_or_empty, with_fields
+from hearthline.llm.frames import in_batches, lists, structs, text_or_empty, with_fields
 
 # A task forgets the encodings that it remembers once they take this much memory.
 MEMO_BYTES = 24 << 20
@@ -175,3 +175,15 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     ids = F.coalesce("ids", F.lit(b"") if packed else F.array())
     decoded = in_batches(_Decoder(read_vocabulary(vocabulary)), ids, "string")
     return with_fields(encoded, F.struct(decoded.alias("decoded")))
+
+
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add packed `ids` and their `decoded` text, as `encode` and `decode` would, but with one Python process a task."""
+    spec = read_vocabulary(vocabulary)
+    encoder, decoder = _Encoder(spec, packed=True), _Decoder(spec)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return structs(ids=ids, decoded=decoder(ids))
+
+    return with_fields(docs, in_batches(there_and_back, text_or_empty(), "struct<ids binary, decoded string>"))

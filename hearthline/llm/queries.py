@@ -105,8 +105,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(_documents(spark, data_dir), word_vocabulary(), packed=True)
-    return bpe.decode(encoded, word_vocabulary()).select(
+    return bpe.round_trip(_documents(spark, data_dir), word_vocabulary()).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from hearthline.llm.count_min import with_estimated_counts
 from hearthline.llm.frames import in_batches, lists, structs, text_or_empty, with_fields
 from hearthline.llm.words import sliding_hashes, split_words, unbroken_starts
-from hearthline.sources.scratch import materialize
+from hearthline.operators.rows import first_per_key
+from hearthline.sources.scratch import materialize, materialize_alone
 
 _KEY = ["id_hash", "text_hash"]
 _WORD_AND_SPACE = re.compile(r"\s*\S+\s*", re.ASCII)
@@ -86,8 +87,40 @@ def _cut(documents: pa.StructArray, window: int) -> pa.Array:
     return structs(text=pa.array(texts), n_words=pa.array(sizes), n_removed=pa.array(removed))
 
 
+def _key() -> list[Column]:
+    return [F.xxhash64(column).alias(name) for column, name in zip(("doc_id", "text"), _KEY)]
+
+
 def _with_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    return texts.join(found, (F.xxhash64("doc_id") == F.col("id_hash")) & (F.xxhash64("text") == F.col("text_hash")), how)
+    """Both passes join the texts in this one way, so Spark shuffles them only once."""
+    return texts.join(found, [own == F.col(name) for own, name in zip(_key(), _KEY)], how)
+
+
+def _starts() -> Column:
+    return F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["first"] + run["length"] - 1)))
+
+
+def _suspects(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The first pass: for each document that has any, the `runs` of windows that are estimated to repeat."""
+    find_runs = partial(_runs, window=window, anchor=anchor)
+    runs = in_batches(find_runs, F.col("text"), "array<struct<first int, length int, anchor long>>")
+    estimated = with_estimated_counts(materialize(texts.select(*_key(), F.inline(runs)), "runs"), "anchor")
+    return estimated.where("estimate > 1").groupBy(*_KEY).agg(F.collect_set(F.struct("first", "length")).alias("runs"))
+
+
+def _false_alarms(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """The second pass: for each document that has any, the starts of suspected windows that stand `alone` after all.
+
+    Of several copies of a text only one sends its windows, and counts for all.
+    """
+    identified = texts.select(*_key(), F.unhex(F.sha2("text", 256)).alias("digest"))
+    representatives = first_per_key(identified, ["digest"], ["id_hash"], copies=F.count("*")).drop("digest")
+    suspected = F.struct("text", _starts().alias("starts"))
+    digests = in_batches(partial(_digests, window=window), suspected, "array<struct<start int, high long, low long>>")
+    witnesses = _with_texts(texts, suspects.join(representatives, _KEY), "inner")
+    groups = witnesses.select(*_KEY, "copies", F.inline(digests)).groupBy("high", "low")
+    counted = groups.agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in (*_KEY, "start")))
+    return counted.where("copies = 1").groupBy(*_KEY).agg(F.collect_list("start").alias("alone"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 12) -> DataFrame:
@@ -104,25 +137,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 12
     if window < 1 or anchor < 1:
         raise ValueError("Windows and anchors need at least one word.")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-
-    find_runs = partial(_runs, window=window, anchor=min(anchor, window))
-    runs = texts.select(
-        F.xxhash64("doc_id").alias("id_hash"),
-        F.xxhash64("text").alias("text_hash"),
-        F.inline(in_batches(find_runs, F.col("text"), "array<struct<first int, length int, anchor long>>")),
-    )
-    frequent = with_estimated_counts(materialize(runs, "runs"), "anchor").where("estimate > 1")
-    suspects = materialize(frequent.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "length")).alias("runs")), "runs")
-    starts = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["first"] + run["length"] - 1)))
-
-    suspected = F.struct("text", starts.alias("starts"))
-    digests = in_batches(partial(_digests, window=window), suspected, "array<struct<start int, high long, low long>>")
-    windows = _with_texts(texts, suspects, "inner").select(*_KEY, F.inline(digests))
-    whereabouts = (F.min(name).alias(name) for name in (*_KEY, "start"))
-    alone = windows.groupBy("high", "low").agg(F.count("*").alias("copies"), *whereabouts).where("copies = 1")
-    false_alarms = alone.groupBy(*_KEY).agg(F.collect_list("start").alias("alone"))
-
-    repeated = F.struct("text", F.coalesce(F.array_except(starts, "alone"), starts).alias("starts"))
+    suspects = materialize_alone(lambda: _suspects(texts, window, min(anchor, window)), "suspects")
+    judged = _with_texts(texts, suspects.join(_false_alarms(texts, suspects, window), _KEY, "left"), "left")
+    repeated = F.struct("text", F.coalesce(F.array_except(_starts(), "alone"), _starts()).alias("starts"))
     cut = in_batches(partial(_cut, window=window), repeated, "struct<text string, n_words long, n_removed long>")
-    judged = _with_texts(texts, suspects.join(false_alarms, _KEY, "left"), "left")
     return with_fields(judged, cut).select("doc_id", "text", "n_words", "n_removed")

@@ -5,39 +5,61 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.text import non_empty
+from hearthline.functions.text import non_empty, null_as_empty
 from hearthline.functions.times import elapsed, instant
 from hearthline.models.training import TEST, TRAIN, fit_linear, in_split, split
+from hearthline.operators.joins import salted_join
+from hearthline.sources.scratch import materialize
 
 # The regression mixes decays of these lengths, in days, into the curve by which a score fades without contact.
 DECAY_DAYS = (7, 30, 90, 365)
 
-# The most common stages get an effect of their own. Rarer ones share the intercept.
-MAX_STAGES = 50
+# A stage's level is drawn toward the overall one as if it had this many more contacts, all of them average.
+STAGE_PRIOR_CONTACTS = 1
 
 FILLED_COLUMNS = ("primary_personal_email", "primary_personal_phone", "mailing_address_line_1", "notes", "custom_tags")
 
 _NEUTRAL_SCORE = 50.0
 
 
-def _features(stages: list[str], as_of: datetime) -> list[Column]:
+def _features(as_of: datetime) -> list[Column]:
     idle_days = elapsed(F.col("last_contacted_at"), instant(as_of), timedelta(days=1))
     return [
         idle_days.isNull(),
         *(F.exp(-F.when(idle_days < 0, 0).otherwise(idle_days) / days) for days in DECAY_DAYS),
         *(non_empty(F.col(column)) for column in FILLED_COLUMNS),
-        *(F.col("stage") == stage for stage in stages),
     ]
 
 
 def estimate_health(contacts: DataFrame, as_of: datetime) -> DataFrame:
-    """Each contact with its `split`, its stored `health_score` and the model's `estimate`, from 0 to 100."""
-    rows = contacts.withColumn("split", split(F.col("health_score"), "unscored"))
+    """Each contact with its `split`, its stored `health_score` and the model's `estimate`, from 0 to 100.
+
+    Every stage has a level of its own, however many stages there are. The other features are fitted to how contacts
+    differ from the means of their stage, and a stage's level is what they leave unexplained of its mean score.
+    """
+    score = F.col("health_score")
+    features = {f"x{place}": F.zeroifnull(own.cast("double")) for place, own in enumerate(_features(as_of))}
+    rows = contacts.withColumns(features).select(
+        "id", split(score, "unscored").alias("split"), score, null_as_empty(F.col("stage")).alias("stage"), *features
+    )
     train = rows.where(in_split(TRAIN))
-    stages = [row.stage for row in train.groupBy("stage").count().orderBy(F.desc("count"), "stage").take(MAX_STAGES)]
-    estimate = fit_linear(train, _features(stages, as_of), F.col("health_score")) if stages else F.lit(_NEUTRAL_SCORE)
-    bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0))
-    return rows.select("id", "split", "health_score", bounded.alias("estimate"))
+    means = F.struct(*(F.avg(name).alias(name) for name in ("health_score", *features)))
+    stages = materialize(train.groupBy("stage").agg(means.alias("mean"), F.count("*").alias("contacts")), "stages")
+    overall = train.agg(means).first()[0].asDict()
+    if overall["health_score"] is None:
+        return rows.select("id", "split", score, F.lit(_NEUTRAL_SCORE).alias("estimate"))
+
+    def centered(trust: Column) -> DataFrame:
+        """The rows with `level`, and with features relative to a blend of their stage's means and the overall ones."""
+        blend = {name: mean + F.zeroifnull(trust * (F.col("mean")[name] - mean)) for name, mean in overall.items()}
+        relative = {name: F.col(name) - blend[name] for name in features}
+        return placed.withColumns(relative | {"level": blend["health_score"]})
+
+    placed = salted_join(rows, stages, ["stage"], spread_by="id")
+    effect = fit_linear(centered(F.lit(1)).where(in_split(TRAIN)), [*map(F.col, features)], score - F.col("level"))
+    bounded = F.least(F.greatest(F.col("level") + effect, F.lit(0.0)), F.lit(100.0))
+    trust = F.col("contacts") / (F.col("contacts") + STAGE_PRIOR_CONTACTS)
+    return centered(trust).select("id", "split", score, bounded.alias("estimate"))
 
 
 def health_errors(estimates: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ Naive Bayes over hashed words and size bands trains in one pass, and its size do
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import empty_as_null, null_as_empty, number, positive_number
 from hearthline.listings.documents import feed, read_keys
 from hearthline.listings.duplicates import current_listings
 from hearthline.models.training import TEST, TRAIN, in_split, split
+from hearthline.operators.windows import running_sums
 from hearthline.sources.scratch import materialize
 
 RENTAL_TYPE = "RN"
@@ -20,9 +21,6 @@ RENTAL_TYPE = "RN"
 HASHED_FEATURES = 2**14
 SMOOTHING = 0.05
 
-# Scores are compared in this many bands when the area under the curve is measured.
-SCORE_BANDS = 100_000
-
 
 def _tokens() -> Column:
     words = F.regexp_extract_all(F.lower(null_as_empty(F.col("remarks"))), F.lit(r"\p{L}+"), 0)
@@ -68,9 +66,10 @@ def score_rentals(listings: DataFrame) -> DataFrame:
 
 def area_under_curve(scores: DataFrame) -> DataFrame:
     """One row: the chance that a test rental outscores another test listing, with ties counting half."""
-    bands = scores.where(in_split(TEST)).groupBy(F.floor(F.col("score") * SCORE_BANDS).alias("band"))
-    counts = bands.agg(F.count_if("is_rental").alias("rentals"), F.count_if(~F.col("is_rental")).alias("others"))
-    outscored = F.sum("others").over(Window.orderBy("band")) - F.col("others") / 2
+    by_score = scores.where(in_split(TEST)).groupBy("score")
+    tied = by_score.agg(F.count_if("is_rental").alias("rentals"), F.count_if(~F.col("is_rental")).alias("others"))
+    counts = running_sums(materialize(tied, "scores"), [], ["score"], others_so_far=F.col("others"))
+    outscored = F.col("others_so_far") - F.col("others") / 2
     pairs = F.sum("rentals").cast("double") * F.sum("others")
     return counts.withColumn("wins", F.col("rentals") * outscored).agg(
         F.zeroifnull(F.sum(F.col("rentals") + F.col("others"))).alias("test_rows"),

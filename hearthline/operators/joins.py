@@ -1,4 +1,4 @@
-"""An equi-join that spreads the rows of frequent keys over all tasks."""
+"""An equi-join that spreads the rows of frequent keys over all tasks, and a filter that spares a join its misses."""
 
 import math
 from collections import defaultdict
@@ -7,26 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.sizes import estimated_bytes, is_costly, is_small
 from hearthline.session import shuffle_partitions
+from hearthline.sources.scratch import materialize
 
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 8
 
+# Hot keys are looked for in a sample of this many stored bytes per shuffle partition.
+SAMPLE_BYTES_PER_PARTITION = 2**20
 
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+# A Bloom filter has one 64-bit word for this many keys, and at most 8 MB.
+KEYS_PER_FILTER_WORD = 1
+MAX_FILTER_WORDS = 2**20
+FILTER_PROBES = 7
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
-    """The hashes of the most frequent keys, grouped by the number of salts that they get.
+    """The hashes of the most frequent keys of a sample, grouped by the number of salts that they get.
 
     The keys share a fixed number of salts in proportion to their rows, which bounds the copying on the other side.
     """
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1))
+    # Spark takes a table of unknown size for a huge one, which would leave nothing to sample.
+    share = max(share, 1 / HOT_KEY_ROWS)
+    frequent = rows.sample(share, seed=0).groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS * share)
     counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    rows_per_salt = sum(counts.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    rows_per_salt = sum(counts.values()) / (SALTS_PER_PARTITION * partitions)
     by_salts = defaultdict(list)
     for hashed, count in counts.items():
         if count > rows_per_salt:
@@ -35,22 +44,49 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly spread to a table with few rows per key.
 
     If the table is within the session's broadcast threshold, Spark does not shuffle the rows at all.
-    Otherwise the most frequent keys, null included, are counted first. Their rows are dealt over the tasks by a hash
+    Otherwise a sample finds the most frequent keys, null included. Their rows are dealt over the tasks by a hash
     of `spread_by`, which a retried task repeats exactly, and their table rows are copied to each of those tasks.
+
+    The sample is drawn from `keys_like`, if the caller has a stored table with the same keys. Else it is drawn from
+    the rows, which are materialized first if they are costly, so that nothing is computed twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
+    if is_small(table):
+        return rows.join(table, list(on), how)
+    if keys_like is None:
+        keys_like = rows = materialize(rows, "join-input") if is_costly(rows) else rows
     # Equal keys of different types hash differently, so both sides are hashed in the types of the rows.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
-    hot = {} if _within_broadcast_threshold(table) else _hot_keys(rows, key_hash)
-    if not hot:
+    if not (hot := _hot_keys(keys_like, key_hash)):
         return rows.join(table, list(on), how)
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in the column is among the stored keys, and hardly any others, without a shuffle of the rows.
+
+    Keys beyond the broadcast threshold are reduced to a Bloom filter of bounded size, so follow up with an exact join.
+    """
+    if is_small(keys):
+        return rows.join(keys, column, "left_semi")
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.hash(column), F.lit(words))
+    bits = F.expr(" | ".join(f"1L << int(xxhash64({column}) >> {6 * probe} & 63)" for probe in range(FILTER_PROBES)))
+    marks = keys.select(word.alias("id"), bits.alias("bits")).union(keys.sparkSession.range(words).select("id", F.lit(0)))
+    merged = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bloom = merged.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return rows.where(F.get(bloom, word).bitwiseAND(bits) == bits)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import matches_search
-from hearthline.operators.joins import salted_join
+from hearthline.operators.joins import probably_among, salted_join
+from hearthline.sources.scratch import materialize
 
 ANCHOR_LENGTH = 8
 
@@ -48,17 +49,25 @@ def _candidates(text: Column, pattern: str, lengths: list[int]) -> Column:
     return F.flatten(F.transform(starts, lambda start: F.transform(F.lit(lengths), lambda size: F.left(start, size))))
 
 
-def count_mentions(rows: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
-    """For a table of distinct, non-empty `term` values, add `mentions`: the rows whose text holds the term literally.
+def likely_mentions(rows: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
+    """A row with the `term` for each text and each of the stored terms that it holds, and hardly any others.
 
-    Each text is scanned from end to end for substrings that look like a term. These are counted before they meet
-    the terms, so the join has one row per key on either side, and neither side has to fit in memory.
+    Each text is scanned from end to end for substrings that look like a term, and these are filtered on the spot.
     """
     found = [_candidates(text, pattern, lengths) for pattern, lengths in _term_shapes(terms)]
     if not found:
-        return terms.withColumn("mentions", F.lit(0).cast("long"))
-    candidates = rows.select(F.explode_outer(F.array_distinct(F.concat(*found))).alias("term"))
-    counts = candidates.groupBy("term").agg(F.count("*").alias("mentions"))
+        return terms.select("term")
+    return probably_among(rows.select(F.explode_outer(F.array_distinct(F.concat(*found))).alias("term")), terms, "term")
+
+
+def count_mentions(rows: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
+    """For a table of distinct, non-empty `term` values, add `mentions`: the rows whose text holds the term literally.
+
+    Mentions are counted before they meet the terms, so the join has one row per key on either side, and neither side
+    has to fit in memory.
+    """
+    terms = materialize(terms, "terms")
+    counts = likely_mentions(rows, text, terms).groupBy("term").agg(F.count("*").alias("mentions"))
     return terms.join(counts, "term", "left").fillna({"mentions": 0})
 
 
@@ -66,7 +75,8 @@ def matching_terms(values: DataFrame, terms: DataFrame) -> DataFrame:
     """The (value, term) pairs in which a short `value`, such as a town name, matches a search `term`.
 
     Both inputs hold distinct values. A match must contain the term's longest stretch without wildcards,
-    so the values are indexed by their substrings and only the pairs that meet there are tested.
+    so the values are indexed by their substrings and only the pairs that meet there are tested. A term of wildcards
+    alone meets every value, so answer such terms by the values' lengths instead.
     """
     stretches = F.transform(F.split(F.lower("term"), "[%_]"), lambda text: F.struct(F.length(text), text.alias("text")))
     anchored = terms.select("term", F.substring(F.array_max(stretches)["text"], 1, ANCHOR_LENGTH).alias("anchor"))

@@ -13,6 +13,9 @@ from hearthline.sources.scratch import materialize
 MAX_TOP_ROWS = 100_000
 FEW_ROWS = 1_000
 
+# Positions are 32-bit integers on every page.
+LAST_POSITION = 2**31 - 1
+
 # How many tasks may hand their best rows to the final merge, when the rows are few and when they are not.
 SCANNING_TASKS = 20_000
 MERGING_TASKS = 200
@@ -22,11 +25,13 @@ _PLACE_BITS = 2**33 - 1
 
 
 def check_page(limit: int, offset: int = 0, max_limit: int = MAX_TOP_ROWS) -> None:
-    """Refuse a page size outside 1 to max_limit, and a negative offset."""
+    """Refuse a page size outside 1 to max_limit, a negative offset, and a page that ends beyond LAST_POSITION."""
     if not 1 <= limit <= max_limit:
         raise ValueError(f"The limit must be from 1 to {max_limit}, not {limit}.")
     if offset < 0:
         raise ValueError(f"The offset must not be negative, but is {offset}.")
+    if offset + limit > LAST_POSITION:
+        raise ValueError(f"A page must end by position {LAST_POSITION}, but this one ends at {offset + limit}.")
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -60,7 +65,8 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
     else:
         in_order = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), "page")
         ranked = numbered(in_order, [], ["_serial"])
-    return ranked.where(F.col("position").between(offset + 1, end)).select("position", *rows.columns)
+    position = F.col("position")
+    return ranked.where(position.between(offset + 1, end)).select(position.cast("int"), *rows.columns)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -1,35 +1,50 @@
-"""Turn range conditions on integers into equality, so that many ranges can be answered by one equi-join.
+"""Turn range conditions into equality, so that many ranges can be answered by one equi-join.
 
-The integers from 0 up to 10**LEVELS are grouped into blocks of 1, 10, 100 and so on. A value lies in one block
-of each width, and a range is the disjoint union of at most 18 blocks of each width. Values can therefore be
-aggregated per block first, and a range then reads a few blocks instead of all its values.
+The ranges' distinct bounds cut the number line into slots. The slots are grouped into blocks of 1, 10, 100 and so on,
+up to one block that holds them all. A value lies in one block of each width, and a range is the disjoint union of at
+most 18 blocks of each width. Values can therefore be aggregated per block first, and a range then reads a few blocks
+instead of all its values.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 15
-DOMAIN_END = 10**LEVELS
+from hearthline.operators.windows import running_sums
+from hearthline.sources.scratch import materialize
 
 BLOCK = ["block_width", "block_start"]
 
 
-def _per_width(rows: DataFrame) -> DataFrame:
-    widths = ", ".join(f"{10**level}L" for level in range(LEVELS + 1))
-    return rows.withColumn("block_width", F.expr(f"explode(array({widths}))"))
+def slots(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(point, slot) for all values and bounds, each given as the column `point`. A slot counts the bounds up to there.
 
+    So a value is at least a bound exactly if its slot is at least the bound's.
+    """
+    points = values.withColumn("bounds", F.lit(0)).unionByName(bounds.withColumn("bounds", F.lit(1)))
+    distinct = points.groupBy("point").agg(F.max("bounds").alias("bounds"))
+    return materialize(running_sums(distinct, [], ["point"], slot=F.col("bounds")).drop("bounds"), "slots")
 
-def blocks_holding(rows: DataFrame, value: Column) -> DataFrame:
-    """Repeat each row for every block that holds its value."""
-    return _per_width(rows).withColumn("block_start", value - value % F.col("block_width"))
 
+def block_widths(last_slot: int) -> list[int]:
+    """The widths of the blocks over the slots from 0 to `last_slot`. The widest block holds all of them."""
+    return [10**level for level in range(len(str(last_slot)) + 1)]
 
-def blocks_covering(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Repeat each row for every block of the fewest that make up its range, from start up to but excluding end."""
+
+def _per_width(rows: DataFrame, widths: list[int]) -> DataFrame:
+    return rows.withColumn("block_width", F.explode(F.lit(widths).cast("array<long>")))
+
+
+def blocks_holding(rows: DataFrame, slot: Column, widths: list[int]) -> DataFrame:
+    """Repeat each row for every block that holds its slot."""
+    return _per_width(rows, widths).withColumn("block_start", slot - slot % F.col("block_width"))
+
+
+def blocks_covering(rows: DataFrame, start: Column, end: Column, widths: list[int]) -> DataFrame:
+    """Repeat each row for every block of the fewest that make up its slots, from start up to but excluding end."""
     width, block = F.col("block_width"), F.col("block_start")
     first, last = start + F.pmod(-start, width), end - end % width - width
     near_ends = F.array_union(F.sequence(first, first + 8 * width, width), F.sequence(last - 8 * width, last, width))
     wider = block - block % (10 * width)
     fits = (block >= start) & (block + width <= end)
     wider_fits = (wider >= start) & (wider + 10 * width <= end)
-    return _per_width(rows).withColumn("block_start", F.explode(near_ends)).where(fits & ~wider_fits)
+    return _per_width(rows, widths).withColumn("block_start", F.explode(near_ends)).where(fits & ~wider_fits)

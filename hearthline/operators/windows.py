@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthline.operators.rows import computed_once
+from hearthline.operators.sizes import is_small
 from hearthline.session import shuffle_partitions
 
-# A table of up to this many rows is not worth cutting.
+# A table of up to this many rows is not worth cutting, and neither is one that Spark would broadcast.
 SINGLE_SLICE_ROWS = 5_000
 
 SLICES_PER_PARTITION = 4
@@ -42,8 +43,7 @@ def _cut_points(rows: DataFrame, key: Column) -> tuple[Column, list[int]]:
     The size of the sample depends on the number of shuffle partitions, not on the data.
     It decides only how even the slices are: any cut points give the same results.
     """
-    total = rows.count()
-    if total <= SINGLE_SLICE_ROWS:
+    if is_small(rows) or (total := rows.count()) <= SINGLE_SLICE_ROWS:
         return F.array(), []
     keys = rows.select(key.alias("key"))
     wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.crm import quality, views
+from hearthline.crm import follow_ups, quality, views
 from hearthline.crm.contacts import ADD_NOTE, CONTACT_FIELDS, CREATE, DELETE, UPDATE
 from hearthline.functions.contacts import engagement_score
 from hearthline.functions.json_text import json_object
 from hearthline.jobs import requests as jobs
-from hearthline.jobs.repair import clear_orphans
+from hearthline.jobs.repair import clear_orphans, merge_contacts
 from hearthline.operators.rows import computed_once, stacked
 from hearthline.plans.site import TABLES_AS_OF
 from hearthline.sources.tables import read_table, stream_table
@@ -174,6 +174,26 @@ def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_contacts(read_table(spark, data_dir, "crm_contacts"))
 
 
+def merge_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts after each cluster of duplicates is merged into one, with the rows that now point to each."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    details = ["primary_personal_email", "primary_personal_phone", "mailing_city", "lead_source", "health_score"]
+    survivors = merge_contacts(warehouse).select("id", "members", *_NAMES, *details, "notes", "updated_at")
+    tables = {"links": _LINKS, "events": "crm_timeline_events", "tasks": "crm_tasks"}
+    pointers = stacked("kind", {kind: warehouse.table(name).read().select("contact_id") for kind, name in tables.items()})
+    owner = F.col("contact_id").alias("id")
+    counts = pointers.groupBy(owner).agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in tables))
+    primaries = warehouse.table(_LINKS).read().where("is_primary").groupBy(owner)
+    first_primary = primaries.agg(F.min("neighborhood_id").alias("primary_neighborhood_id"))
+    return survivors.join(counts, "id", "left").fillna(0, list(tables)).join(first_primary, "id", "left")
+
+
+def viewed_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing in a contact's timeline, whether it has sold or changed its price since they last saw it."""
+    names = ("crm_timeline_events", "crm_contacts", "feed_rows", "listings")
+    return follow_ups.viewed_listing_changes(*(read_table(spark, data_dir, name) for name in names))
+
+
 def crm_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deletions without cascade left behind, and the contacts with more than one primary neighborhood."""
     return quality.integrity_audit(*_related_tables(spark, data_dir))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 from hearthline.crm.contacts import CONTACT_FIELDS
-from hearthline.plans.common_sql import REQUESTS, has, strip, top
+from hearthline.plans.common_sql import APPEARANCES, CURRENT_LISTINGS, REQUESTS, has, positive, strip, top
 
 
 def _sent(key: str) -> str:
@@ -303,3 +303,18 @@ FROM (SELECT unnest(['crm_contact_neighborhoods', 'crm_timeline_events', 'crm_ta
     LEFT JOIN flagged USING (table_name)
 GROUP BY table_name
 """
+
+VIEWED_LISTING_CHANGES = f"""
+WITH {CURRENT_LISTINGS}, {APPEARANCES},
+seen AS (
+    SELECT contact_id, if(json_valid(metadata), {top('listing_key', 'metadata')}, NULL) AS listing_key,
+        count(*) AS events, max(created_at) AS last_seen_at
+    FROM crm_timeline_events WHERE contact_id IN (SELECT id FROM crm_contacts) AND listing_key <> '' GROUP BY ALL)
+SELECT contact_id, listing_key, events, last_seen_at, {positive('list_price')} AS seen_price,
+    {positive('listprice')} AS current_price, listingstatus,
+    CASE WHEN id IS NULL THEN 'not_stored' WHEN listingstatus = 'SOLD' THEN 'sold'
+        WHEN seen_price IS NULL OR current_price IS NULL THEN 'unknown' WHEN current_price < seen_price THEN 'price_cut'
+        WHEN current_price > seen_price THEN 'price_rise' ELSE 'unchanged' END AS change
+FROM seen ASOF LEFT JOIN appearances ON listing_key = list_no AND last_seen_at >= snapshot_at
+LEFT JOIN current_listings USING (listing_key)
+"""

@@ -75,6 +75,12 @@ def feed_download_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return download_drift(read_table(spark, data_dir, "feed_files"))
 
 
+def failed_download_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that a drop lacked or could not use, how long it has been failing, and the listings that rely on it."""
+    files = read_table(spark, data_dir, "feed_files")
+    return housekeeping.report_failed_downloads(Warehouse.scratch(spark, data_dir), files).drop("error")
+
+
 def refresh_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file ledger after the next download of each file is told apart as new, changed or unchanged."""
     ledger = housekeeping.refresh_ledger(Warehouse.scratch(spark, data_dir), read_table(spark, data_dir, "feed_files"))
@@ -135,7 +141,7 @@ def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings table after the latest feed's real changes are written and all that it lacks is retired."""
+    """The listings table after the latest feed's real changes are written and what surely vanished is retired."""
     written = load.reconcile_listings(Warehouse.scratch(spark, data_dir), read_table(spark, data_dir, "feed_files"))
     return _outcomes(_with_sync_state(written), "listprice", *_SYNC_STATE)
 

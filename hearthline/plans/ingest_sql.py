@@ -141,10 +141,15 @@ WITH {SNAPSHOT}, {CURRENT_LISTINGS},
 stale AS (
     SELECT listing_key FROM current_listings JOIN snapshot USING (listing_key)
     WHERE {_REALLY_CHANGED} OR {has('auto_marked_sold')} OR {top('_file_source')} IS DISTINCT FROM file_name),
+sources AS (SELECT listing_key, {top('_file_source')} AS file_name FROM listings WHERE file_name IS NOT NULL),
+silent_files AS (FROM feed_files ANTI JOIN newest_records USING (file_name)),
+spared AS (
+    SELECT listing_key FROM sources ANTI JOIN newest_records USING (file_name)
+    UNION SELECT listing_key FROM ({records_of('silent_files')}) ANTI JOIN sources USING (listing_key)),
 merged AS (
     SELECT *, id IS NULL OR coalesce(listing_key IN (FROM stale), false) AS fed,
         file_id IS NULL AND listing_key IS NOT NULL AND listingstatus IS DISTINCT FROM 'SOLD'
-            AND EXISTS (FROM snapshot) AS sold
+            AND EXISTS (FROM snapshot) AND NOT coalesce(listing_key IN (FROM spared), false) AS sold
     FROM listings FULL JOIN snapshot USING (listing_key))
 SELECT id AS stored_id, listing_key, {_SYNC_OUTCOME} AS outcome, {_fed_or_stored(listprice='LIST_PRICE')},
     {_SYNC_STATE},
@@ -190,3 +195,28 @@ SELECT id, listing_key, {", ".join(f"{value} AS {column}" for column, value in _
     {" + ".join(f"({value} IS DISTINCT FROM l.{column})::INT" for column, value in _REBUILT.items())} AS changed_columns
 FROM listings l
 """
+
+FAILED_DOWNLOAD_REPORT = rf"""
+WITH counting AS (
+    FROM feed_files QUALIFY row_number() OVER (PARTITION BY landed_at, file_name ORDER BY file_id DESC) = 1),
+good AS (SELECT DISTINCT file_id FROM ({records_of('counting')}) WHERE listing_key <> ''),
+seen AS (SELECT file_name, landed_at AS since FROM feed_files UNION SELECT file_name, '-infinity' FROM file_ledger),
+expected AS (
+    SELECT DISTINCT landed_at, file_name FROM (SELECT DISTINCT landed_at FROM feed_files) JOIN seen ON since <= landed_at),
+judged AS (
+    SELECT *, coalesce(file_id IN (FROM good), false) AS is_good,
+        max(if(is_good, landed_at, NULL)) OVER (PARTITION BY file_name ORDER BY landed_at) AS last_good_at
+    FROM expected LEFT JOIN counting USING (landed_at, file_name)),
+live AS (
+    SELECT {top('_file_source')} AS file_name, count(DISTINCT listing_key) AS keys FROM listings
+    WHERE listingstatus IS DISTINCT FROM 'SOLD' GROUP BY ALL)
+SELECT landed_at, file_name, file_id,
+    CASE WHEN file_id IS NULL THEN 'missing' WHEN content IS NULL THEN 'unreadable'
+        WHEN octet_length(content) = 0 THEN 'empty'
+        WHEN regexp_matches(decode(content, 'ignore'), '^([^\n]*\|)?(LIST_NO|"LIST_NO")(\||\r?\n|$)')
+            THEN 'no_keyed_records'
+        ELSE 'no_key_column' END AS problem,
+    last_good_at, row_number() OVER (PARTITION BY file_name, last_good_at ORDER BY landed_at) AS failed_drops,
+    coalesce(keys, 0) AS live_listings
+FROM judged LEFT JOIN live USING (file_name) WHERE NOT is_good
+"""

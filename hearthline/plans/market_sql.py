@@ -143,3 +143,22 @@ SELECT contact_id,
     listing_key, in_primary
 FROM candidates JOIN for_sale USING (id) QUALIFY position <= 6
 """
+
+COMPARABLE_SALES = f"""
+WITH {CURRENT_LISTINGS},
+placed AS (
+    SELECT id, listing_key, listingstatus, {positive('listprice')} AS price, {feed('PROPERTY_TYPE')} AS kind,
+        try_cast({feed('LATITUDE')} AS DOUBLE) AS lat, try_cast({feed('LONGITUDE')} AS DOUBLE) AS lon
+    FROM current_listings
+    WHERE regexp_full_match({feed('LATITUDE')} || '|' || {feed('LONGITUDE')} || '|', '(-?[0-9]+([.][0-9]+)?[|]){{2}}')
+        AND kind <> '' AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)),
+pairs AS (
+    SELECT s.listing_key, c.id, c.listing_key AS comparable_key, c.price AS comparable_price,
+        round(2 * 6371000 * asin(sqrt(least(1, sin(radians(c.lat - s.lat) / 2) ** 2
+            + cos(radians(s.lat)) * cos(radians(c.lat)) * sin(radians(c.lon - s.lon) / 2) ** 2))))::INT AS distance_m
+    FROM placed s JOIN placed c USING (kind)
+    WHERE s.listingstatus IN {FOR_SALE} AND c.listingstatus = 'SOLD' AND c.price IS NOT NULL)
+SELECT listing_key, (row_number() OVER (PARTITION BY listing_key ORDER BY distance_m, id))::INT AS position,
+    comparable_key, comparable_price, distance_m
+FROM pairs WHERE distance_m <= 5000 QUALIFY position <= 5
+"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,5 +39,10 @@ def side_by_side(spark: SparkSession, job: Callable, items: Iterable, threads: i
     """Run a job for each item, several at a time so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(threads) as pool:
         # Each wrapping copies the caller's job group and tags. Threads must not share one such copy.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that do not depend on each other, run side by side."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
@@ -14,6 +18,31 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's URI without its percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan."""
+    spark = scan.sparkSession
+    # DataFrame.inputFiles would call the JVM once per file.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", scan._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"uri": uris.split("\r\n")}))
+    return listed.where("uri != ''").select(plain_path(F.col("uri")).alias("path"))
+
+
+def modified_millis(spark: SparkSession, files: list[str]) -> list[int]:
+    """When each of the files was last modified."""
+    located = (_locate(spark, file) for file in files)
+    return [file_system.getFileStatus(path).getModificationTime() for file_system, path in located]
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that it holds."""
     file_system, path = _locate(spark, folder)

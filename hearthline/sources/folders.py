@@ -1,63 +1,186 @@
-"""Read a folder of downloaded feed files as rows of the feed_files table.
+"""Read a folder of downloaded feed files as rows of the feed_files table, with the same results at every file size.
 
 Files are named `idx_<type>.txt` or `idx_<type>_<board>.txt`; other files are ignored. The files of one drop lie in
 a subfolder named for its time in UTC, such as `20250414T010000`. A file outside such a folder belongs to the drop
-of the hour in which it was last modified.
+of the hour in which it was last modified. An empty file has empty content, and an unreadable one is a failed download.
 """
 
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
 from datetime import timedelta
+from hashlib import md5
+from itertools import groupby
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.times import period_start
 from hearthline.schemas import FEED_TYPES
+from hearthline.session import side_by_side
+from hearthline.sources.files import input_files, literal_path, modified_millis, plain_path
+from hearthline.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 32 * 2**20
+EMPTY_HASH = md5(b"").hexdigest()
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_OPTIONS = {
-    "pathGlobFilter": "idx_{" + ",".join(FEED_TYPES).lower() + "}{.txt,_*.txt}",
-    "recursiveFileLookup": "true",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-}
-
-
-def _as_feed_files(listed: DataFrame, large_bytes: int) -> DataFrame:
-    is_large, version = F.col("length") > large_bytes, F.xxhash64("path", "modificationTime", "length")
-    files = listed.where(~is_large).unionByName(listed.where(is_large).drop("content"), allowMissingColumns=True)
-    name = F.substring_index("path", "/", -1)
-    folder = F.regexp_extract("path", "/([0-9]{8}T[0-9]{6})/[^/]+$", 1)
-    named_time = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
-    return files.select(
-        version.alias("file_id"),
-        F.coalesce(named_time, period_start(F.col("modificationTime"), timedelta(hours=1))).alias("landed_at"),
-        name.alias("file_name"),
-        F.upper(F.regexp_extract(name, "^idx_([a-z]+)", 1)).alias("feed_type"),
-        "content",
-        F.col("path").alias("file_path"),
-        F.when(is_large, F.col("path")).alias("large_path"),
-        F.when(is_large, F.hex(version)).otherwise(F.md5("content")).alias("hash"),
+_FEED_NAMES = {"pathGlobFilter": "idx_{" + ",".join(FEED_TYPES).lower() + "}{.txt,_*.txt}", "recursiveFileLookup": True}
+_TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+
+
+def _pieces_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """The path and length of a file, with the next piece of its lines."""
+    for batch in batches:
+        offsets = [0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]
+        for first, piece in zip(offsets, pc.binary_join(pa.ListArray.from_arrays(offsets, batch["line"]), b"")):
+            yield (batch["path"][first].as_py(), batch["length"][first].as_py()), piece.as_py()
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The MD5 of each file whose lines add up to its length. A file that was read only in part gets no row.
+
+    Spark's reader drops a leading byte order mark and does not tell whether the last line had a line break.
+    The difference to the file's length reveals both.
+    """
+    for (path, length), pieces in groupby(_pieces_by_file(batches), key=lambda entry: entry[0]):
+        digests, held_back, read = {False: md5(), True: md5(BOM_UTF8)}, b"", 0
+        for _, piece in pieces:
+            for digest in digests.values():
+                digest.update(held_back + piece[:-1])
+            held_back, read = b"\n", read + len(piece)
+        for marked, digest in digests.items():
+            if (last_break := length - marked * len(BOM_UTF8) - read + 1) in (0, 1):
+                digest.update(b"\n" * last_break)
+                yield pa.record_batch({"file_path": [path], "hash": [digest.hexdigest()], "marked": [marked]})
+
+
+def _large_hashes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(file_path, hash, marked) for those files that can be read. One task streams through each, in small pieces."""
+    unsplit = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            unsplit.conf.set(key, value)
+    unsplit.conf.set("spark.sql.files.maxPartitionBytes", 2**42)
+    unsplit.conf.set("spark.sql.files.openCostInBytes", 2**42)
+    lines = unsplit.read.options(**_TOLERANT).text([*map(literal_path, paths)], lineSep="\n")
+    described = lines.select(
+        plain_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_size").alias("length"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
+    return materialize(described.mapInArrow(_hash_lines, "file_path string, hash string, marked boolean"), "hashes")
+
+
+class FeedFolder(NamedTuple):
+    """A download folder. Files above `large_bytes` are never held whole by a task."""
+
+    path: str
+    large_bytes: int = LARGE_FILE_BYTES
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_FEED_NAMES, **_TOLERANT).load(self.path)
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """A stream that has a batch whenever a new path appears. So every drop must land in a new subfolder."""
+        reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_FEED_NAMES, **_TOLERANT)
+        return reader.load(self.path).select("path")
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The columns of feed_files but for the content, with `file_path`, `length` and `modificationTime`."""
+        scan = self._scan(spark).drop("content")
+        # Spark lists empty files, but no scan gives them a row.
+        empty = [row.path for row in input_files(scan).join(scan, "path", "left_anti").collect()]
+        times = {"path": pa.array(empty, pa.string()), "millis": pa.array(modified_millis(spark, empty), pa.int64())}
+        dated = spark.createDataFrame(pa.table(times)).select("path", F.timestamp_millis("millis"), F.lit(0))
+
+        name = F.substring_index("path", "/", -1)
+        folder = F.regexp_extract("path", "/([0-9]{8}T[0-9]{6})/[^/]+$", 1)
+        named_time = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
+        return scan.union(dated).select(
+            F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+            F.coalesce(named_time, period_start(F.col("modificationTime"), timedelta(hours=1))).alias("landed_at"),
+            name.alias("file_name"),
+            F.upper(F.regexp_extract(name, "^idx_([a-z]+)", 1)).alias("feed_type"),
+            F.col("path").alias("file_path"),
+            "length",
+            "modificationTime",
+        )
+
+    def read(self, spark: SparkSession, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The files as rows of feed_files, with their `file_path` and `hash`, which is null if they cannot be read.
+
+        `choose` picks rows of the listing before any file is opened. A large file has a `large_path` in place of its
+        content, and many tasks read it when it is parsed. `marked` says that it starts with a byte order mark.
+        """
+        listed = materialize(choose(self.listing(spark)) if choose else self.listing(spark), "folder")
+        is_large = F.col("length") > self.large_bytes
+        oldest, large = listed.agg(
+            F.min(F.unix_micros("modificationTime")), F.collect_list(F.when(is_large, F.col("file_path")))
+        ).first()
+        recent = F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+        small = self._scan(spark).where(recent & ~is_large)
+        contents = small.select(F.col("path").alias("file_path"), F.md5("content").alias("hash"), "content")
+
+        hashes = contents.select("file_path", "hash", F.lit(False).alias("marked"))
+        found = listed.join(hashes.union(_large_hashes(spark, large)) if large else hashes, "file_path", "left")
+        is_empty = F.col("length") == 0
+        hashed = materialize(found.withColumn("hash", F.when(is_empty, EMPTY_HASH).otherwise(F.col("hash"))), "folder")
+
+        # Had a file changed since it was hashed, the ledger would record a version that was never synced.
+        same = F.coalesce("content", F.raise_error(F.concat("file_path", F.lit(" changed while it was being read."))))
+        readable = F.isnotnull("hash")
+        return hashed.join(contents, ["file_path", "hash"], "left").select(
+            "file_id",
+            "landed_at",
+            "file_name",
+            "feed_type",
+            F.when(is_empty, F.lit(b"")).when(readable & ~is_large, same).alias("content"),
+            "file_path",
+            F.when(readable & is_large, F.col("file_path")).alias("large_path"),
+            "marked",
+            "hash",
+        )
+
+
+FeedSource = DataFrame | FeedFolder | str
 
 
 def read_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The feed files under a folder, with their `file_path` and `hash`. Empty and unreadable files are left out.
+    """All feed files under a folder; see FeedFolder.read."""
+    return FeedFolder(folder, large_bytes).read(spark)
 
-    A file above `large_bytes` has a `large_path` in place of its content, and many tasks read it when it is parsed.
-    An MD5 cannot be shared among tasks, so its hash stands for the download, and a sync never skips it as unchanged.
-    """
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
-    return _as_feed_files(reader.load(folder), large_bytes)
+
+def feed_files_from(
+    spark: SparkSession, source: FeedSource, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Rows of feed_files from such rows or a download folder. `choose` picks among them without using their content."""
+    if isinstance(source, DataFrame):
+        return choose(source) if choose else source
+    return (FeedFolder(source) if isinstance(source, str) else source).read(spark, choose)
 
 
-def stream_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The same as a stream. A stream reads each path once, so every drop must land in a new subfolder."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
-    return _as_feed_files(reader.load(folder), large_bytes)
+def with_read_errors(files: DataFrame) -> DataFrame:
+    """Add `error`, the file system's message, to rows whose `unreadable_path` is set. Each such file is tried again."""
+    spark = files.sparkSession
 
+    def error(path: str) -> str:
+        try:
+            spark.read.text(literal_path(path)).count()
+        except Py4JJavaError as failure:
+            cause = failure.java_exception
+            while cause.getCause():
+                cause = cause.getCause()
+            return cause.toString()
+        except PySparkException as failure:
+            return str(failure).partition("\n")[0]
+        return "The file could not be read at first, but can be now."
 
-def feed_files_from(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Rows of feed_files from either such rows or the path of a download folder."""
-    return read_feed_folder(spark, source) if isinstance(source, str) else source
+    paths = [row[0] for row in files.select("unreadable_path").dropna().distinct().collect()]
+    errors = {"unreadable_path": paths, "error": side_by_side(spark, error, paths)}
+    table = pa.table({name: pa.array(values, pa.string()) for name, values in errors.items()})
+    return files.join(spark.createDataFrame(table), "unreadable_path", "left").drop("unreadable_path")

@@ -61,26 +61,29 @@ class Table:
         writes = self.writes()
         return [f"{write.path}/*.parquet" for write in writes[: len(writes) - len(_in_effect(writes))]]
 
-    def exists(self) -> bool:
-        """Whether the table has a seed or has been written."""
-        return self._has_seed() or bool(self.writes())
+    def exists(self, before: str | None = None) -> bool:
+        """Whether the table has a seed or has been written, before the write with the given label if there is one."""
+        return self._has_seed() or bool(self._writes_before(before))
 
     def create(self, like: DataFrame) -> None:
         """Create the table, without rows and with the columns of `like`, unless it exists."""
         if not self.exists():
             self.replace(like.limit(0))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the write with the given label, if there is one."""
-        writes = _in_effect(list(takewhile(lambda write: write.label != before, self.writes())))
+    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the write with the given label, if there is one.
+
+        A table that does not exist reads as empty if it has a declared schema or `like` gives its columns.
+        """
+        writes = _in_effect(self._writes_before(before))
         if all(write.mode == _APPEND for write in writes) and self._has_seed():
             seed = read_table(self.spark, self._seed_dir, self.name)
             return seed.unionByName(self._scan(writes)) if writes else seed
         if writes:
             return self._scan(writes)
-        if self.name not in SCHEMAS:
+        if like is None and self.name not in SCHEMAS:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return empty_table(self.spark, SCHEMAS[self.name])
+        return empty_table(self.spark, SCHEMAS[self.name] if like is None else like.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written.
@@ -99,6 +102,9 @@ class Table:
         if len(_in_effect(self.writes())) > beyond:
             self.replace(self.read())
 
+    def _writes_before(self, label: str | None) -> list[Write]:
+        return list(takewhile(lambda write: write.label != label, self.writes()))
+
     def _has_seed(self) -> bool:
         return self._seed_dir is not None and bool(matching_paths(self.spark, table_path(self._seed_dir, self.name)))
 

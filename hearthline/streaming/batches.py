@@ -1,19 +1,21 @@
-"""What all streams share: starting one, and writing its batches exactly once."""
+"""What all streams share: starting one, and writing its batches exactly once.
+
+No stream has a watermark. Those that need history keep a *journal* of their input in Parquet, of which a batch reads
+only what its late rows need.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import replace_keys
 from hearthline.sources.scratch import temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
 # A journal is merged into one folder whenever its batches have filled this many.
-JOURNAL_FOLDERS = 100
+JOURNAL_FOLDERS = 1_000
 
 
 def start_stream(
@@ -50,17 +52,6 @@ def upsert(table: Table, keys: DataFrame, rows: DataFrame, label: str) -> None:
     table.replace(replace_keys(table.read(), keys, rows) if table.exists() else rows, label)
 
 
-def refresh_keys(
-    batch: DataFrame, label: str, journal: Table, table: Table, key: str, derive: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add a batch to its journal, and derive the table's rows anew for the keys that the batch touches.
-
-    `derive` gets all that the journal holds for those keys, so a late row takes effect in its proper place.
-    No watermark is needed and no row is dropped, and the history lies in Parquet instead of executor memory.
-    """
-    touched = journal.append(batch, label).select(key).distinct()
-    history = journal.read()
-    if len(journal.writes()) > 1:
-        history = salted_join(history, touched, [key], spread_by=F.struct(*history.columns), how="left_semi")
-    upsert(table, touched, derive(history), label)
+def close_journal(journal: Table) -> None:
+    """End a batch's use of a journal, by merging its folders if they have become too many."""
     journal.compact(beyond=JOURNAL_FOLDERS)

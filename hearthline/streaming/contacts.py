@@ -1,7 +1,6 @@
 """Keep the contacts table current from updates, added notes and deletions that may arrive out of order."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.crm.contacts import ADD_NOTE, DELETE, UPDATE, append_notes, check_contact_requests, patch_contacts
 from hearthline.crm.requests import accepted
-from hearthline.operators.rows import absent_from
+from hearthline.operators.joins import salted_join
+from hearthline.operators.rows import replace_keys
 from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming.batches import refresh_keys, start_stream
+from hearthline.streaming.batches import close_journal, start_stream
 
-# The stream's own tables: every accepted request, and each contact as it was before its first one.
-JOURNAL, ORIGINALS = "contact_journal", "contact_originals"
+# The stream's tables: every accepted request, each contact as it was before its first one, and how far each has got.
+JOURNAL, ORIGINALS, PROGRESS = "contact_journal", "contact_originals", "contact_progress"
 
 _ACTIONS = (UPDATE, ADD_NOTE, DELETE)
 
@@ -25,30 +25,35 @@ def start_contact_patches(
 ) -> StreamingQuery:
     """Apply a stream of requests to crm_contacts. Nothing else may change a contact once the stream has.
 
-    A touched contact is rebuilt from its original row and all its requests so far, in `seq` order.
+    Requests in order are applied to the current row. A contact with a late request is rebuilt from its original row
+    and all its requests so far.
     """
-    contacts, journal, originals = (warehouse.table(name) for name in ("crm_contacts", JOURNAL, ORIGINALS))
-
-    def rebuild(label: str, history: DataFrame) -> DataFrame:
-        touched = materialize(history.select("id").distinct(), "touched-contacts")
-        first_touched = contacts.read(before=label).join(touched, "id", "left_semi")
-        if originals.exists():
-            first_touched = absent_from(first_touched, originals.read(), ["id"])
-        originals.append(first_touched, label)
-
-        before = originals.read().join(touched, "id", "left_semi")
-        checked = history.withColumnRenamed("id", "contact_id")
-        return append_notes(patch_contacts(before, checked), checked).drop("applied", "edited")
+    contacts, journal, originals, progress = map(warehouse.table, ("crm_contacts", JOURNAL, ORIGINALS, PROGRESS))
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        refresh_keys(batch, label, journal, contacts, "id", partial(rebuild, label))
+        due, rows = journal.append(batch, label), contacts.read(before=label)
+        steps = due.selectExpr("contact_id AS id", "seq AS last_seq", "1L AS applied")
+        known = progress.read(before=label, like=steps)
+        firsts = steps.groupBy("id").agg(F.min("last_seq").alias("first_seq"))
+        touched = materialize(firsts.join(known, "id", "left"), "touched-contacts")
+        originals.append(rows.join(touched.where(F.isnull("last_seq")), "id", "left_semi"), label)
+        totals = F.max("last_seq").alias("last_seq"), F.sum("applied").alias("applied")
+        progress.replace(known.unionByName(steps).groupBy("id").agg(*totals), label)
+
+        overtaken = touched.where("first_seq < last_seq").select("id")
+        if not overtaken.isEmpty():
+            rows = replace_keys(rows, overtaken, originals.read().join(overtaken, "id", "left_semi"))
+            earlier = journal.read(before=label)
+            due = due.unionByName(salted_join(earlier, overtaken.toDF("contact_id"), ["contact_id"], "seq", "left_semi"))
+        contacts.replace(append_notes(patch_contacts(rows, due), due).drop("applied", "edited"), label)
+        close_journal(journal)
 
     sound = accepted(check_contact_requests(requests, _ACTIONS), *_ACTIONS).where(F.isnotnull("contact_id"))
-    entries = sound.select(F.col("contact_id").alias("id"), "seq", "received_at", "action", "fields", "reason")
+    entries = sound.select("contact_id", "seq", "received_at", "action", "fields", "reason")
     return start_stream(entries, warehouse, "contact-patches", apply_batch, interval)
 
 
 def patched_contacts(warehouse: Warehouse) -> DataFrame:
     """The current contacts, with the number of requests that the stream has `applied` to each."""
-    counts = warehouse.table(JOURNAL).read().groupBy("id").agg(F.count("*").alias("applied"))
+    counts = warehouse.table(PROGRESS).read().select("id", "applied")
     return warehouse.table("crm_contacts").read().join(counts, "id", "left").fillna({"applied": 0})

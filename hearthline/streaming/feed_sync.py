@@ -1,54 +1,124 @@
-"""Keep the listings table and the file ledger current as feed files arrive."""
+"""Keep the listings table and the file ledger current as feed files arrive, in whatever order.
+
+A stream cannot go back for a file, so it archives the parsed records of each content that a file takes on. An
+unchanged download adds nothing. A batch that is next in line reads no older part of the archive. A late one reads it
+from the time that it needs, and applies again only the keys that its own files have held.
+"""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthline.feeds.downloads import landing_time
-from hearthline.feeds.ledger import download_states, hashed, record_files, with_hash
+from hearthline.feeds.downloads import DOWNLOAD, chosen_files
+from hearthline.feeds.ledger import PROCESSED, download_states, hashed, record_files, with_hash
+from hearthline.jobs import sync
 from hearthline.jobs.history import logged_run
-from hearthline.jobs.sync import write_changes
-from hearthline.listings.sync import read_changes
+from hearthline.listings.sync import changes_from, sync_records
+from hearthline.operators.joins import salted_join
+from hearthline.operators.rows import first_per_key
+from hearthline.session import concurrently
+from hearthline.sources.folders import FeedFolder
+from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.batches import start_stream
 
 STREAM = "feed-sync"
 HOURLY = timedelta(hours=1)
 
-# The stream's own tables: every file that has arrived, and the ledger as it stood before the first.
-ARCHIVE, FIRST_LEDGER = "synced_files", "first_file_ledger"
+# The stream's own tables: the records of each content, and the files of a download folder that each batch took.
+ARCHIVE, TAKEN_FILES = "synced_records", "taken_files"
+
+_CONTENT = ["file_name", "hash"]
+
+
+def _unarchived(states: DataFrame, first_entries: DataFrame) -> DataFrame:
+    """One download for each content that the archive may lack.
+
+    A download that is skipped for matching the first ledger is among them, since a late file can turn it into a change.
+    """
+    changed = states.where(F.col("state") == PROCESSED)
+    return first_per_key(changed.unionByName(states.join(first_entries, _CONTENT, "left_semi")), _CONTENT, ["file_id"])
+
+
+def _records_of(downloads: DataFrame, archived: DataFrame, copies: DataFrame) -> DataFrame:
+    """The archived records of each download's content, as its own. `copies` names one archived download per content."""
+    held = downloads.join(copies.select(*_CONTENT, F.col("file_id").alias("copy_id")), _CONTENT)
+    owners = materialize(held.select(*DOWNLOAD, "copy_id", "feed_type", "landed_at"), "downloads")
+    records = archived.withColumnRenamed("file_id", "copy_id").drop("hash", "feed_type", "landed_at", "landed_micros")
+    return salted_join(records, owners, ["file_name", "copy_id"], spread_by="record_no", how="inner")
+
+
+def _archive_since(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
+    """The archive from the first time that any of the downloads' contents landed."""
+    alike = warehouse.table(sync.DOWNLOAD_LOG).read().join(downloads, _CONTENT, "left_semi")
+    times = alike.select("landed_micros").union(downloads.select(F.unix_micros("landed_at")))
+    since = times.agg(F.min("landed_micros")).first()[0]
+    return warehouse.table(ARCHIVE).read().where(F.col("landed_micros") >= since)
+
+
+def _sync_batch(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+    """Apply a batch of files as if all files had come one by one, in the order in which they landed."""
+    spark, arrived = warehouse.spark, materialize(hashed(files), "downloads")
+    ledger, overtaking = sync.rewind(warehouse, arrived, label)
+    replay = overtaking is not None
+    due = arrived.unionByName(overtaking) if replay else arrived
+    states, first_entries = concurrently(
+        spark,
+        lambda: materialize(download_states(due, ledger), "download-states"),
+        lambda: sync.note_new_names(warehouse, arrived, label),
+    )
+    own, processed = states, states.where(F.col("state") == PROCESSED)
+    if replay:
+        own, first_entries = states.join(arrived, DOWNLOAD, "left_semi"), warehouse.table(sync.FIRST_LEDGER).read()
 
+    copies = materialize(_unarchived(own, first_entries), "downloads")
+    parsed = sync_records(chosen_files(with_hash(files), copies), "hash")
+    archived = warehouse.table(ARCHIVE).append(parsed.withColumn("landed_micros", F.unix_micros("landed_at")), label)
+    if replay:
+        archived = _archive_since(warehouse, processed)
+        copies = archived.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
 
-def _sync_batch(warehouse: Warehouse, job: str, batch: DataFrame, label: str) -> None:
-    """Apply a batch of files as if all files had come one by one, in the order in which they landed.
+    changes = changes_from(_records_of(processed, archived, copies), caused_by=arrived if replay else None)
+    sync.write_listings(warehouse, changes, label, replay)
+    concurrently(
+        spark,
+        lambda: warehouse.table("file_ledger").replace(record_files(ledger, states), label),
+        lambda: sync.log_downloads(warehouse, own, label),
+    )
 
-    Normally the batch is simply next in line. If files that landed later have overtaken it, they are fetched from
-    the archive and applied again after it, starting from the ledger as it stood when the batch should have come.
+
+def _new_files(warehouse: Warehouse, folder: FeedFolder, label: str) -> DataFrame:
+    """The folder's files that no earlier batch took. They are written down first, so a retry takes the same ones.
+
+    Spark's own batch would lack the empty files.
     """
-    archive, first_ledger = warehouse.table(ARCHIVE), warehouse.table(FIRST_LEDGER)
-    with logged_run(warehouse, job):
-        files, replay = archive.append(with_hash(batch), label), False
-        ledger = warehouse.table("file_ledger").read(before=label)
-        if len(archive.writes()) == 1:
-            first_ledger.replace(ledger, label)
-        else:
-            earlier, overtook = archive.read(before=label), F.col("landed_at") >= landing_time(files, F.min)
-            if replay := not earlier.where(overtook).isEmpty():
-                settled = download_states(hashed(earlier.where(~overtook)), first_ledger.read())
-                ledger = record_files(first_ledger.read(), settled)
-                files = files.unionByName(earlier.where(overtook))
-        write_changes(warehouse, read_changes(files, hashed(files), ledger), ledger, label, replay)
-
-
-def start_feed_sync(warehouse: Warehouse, files: DataFrame, interval: timedelta = HOURLY) -> StreamingQuery:
-    """Sync a stream of feed files on a timer. Runs never overlap, and missed runs collapse into the next one."""
-    return start_stream(files, warehouse, STREAM, partial(_sync_batch, warehouse, "timed_run"), interval)
-
-
-def run_feed_sync(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    taken = warehouse.table(TAKEN_FILES)
+
+    def take(listed: DataFrame) -> DataFrame:
+        return taken.append(listed.join(taken.read(before=label, like=listed), DOWNLOAD, "left_anti"), label)
+
+    return folder.read(warehouse.spark, take)
+
+
+def _start(warehouse: Warehouse, source: DataFrame | FeedFolder, job: str, interval: timedelta | None) -> StreamingQuery:
+    is_folder = isinstance(source, FeedFolder)
+
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        with logged_run(warehouse, job):
+            _sync_batch(warehouse, _new_files(warehouse, source, label) if is_folder else batch, label)
+
+    arrivals = source.arrivals(warehouse.spark) if is_folder else source
+    return start_stream(arrivals, warehouse, STREAM, apply_batch, interval)
+
+
+def start_feed_sync(warehouse: Warehouse, source: DataFrame | FeedFolder, interval: timedelta = HOURLY) -> StreamingQuery:
+    """Sync a folder or a stream of feed_files on a timer. Runs never overlap, and missed runs collapse into one."""
+    return _start(warehouse, source, "timed_run", interval)
+
+
+def run_feed_sync(warehouse: Warehouse, source: DataFrame | FeedFolder) -> DataFrame:
     """A manual run: sync the files that have arrived since the last run of either kind, and return the listings."""
-    start_stream(files, warehouse, STREAM, partial(_sync_batch, warehouse, "manual_run"), None).awaitTermination()
+    _start(warehouse, source, "manual_run", None).awaitTermination()
     return warehouse.table("listings").read()

@@ -7,28 +7,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthline.feeds.snapshots import appearances
-from hearthline.functions.text import non_empty
+from hearthline.functions.text import non_empty, positive_number
 from hearthline.functions.times import elapsed, period_start
 from hearthline.market.history import price_changes
+from hearthline.operators.rows import last_per_key, replace_keys
 from hearthline.runs import daily_health
 from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming.batches import refresh_keys, start_stream, upsert
+from hearthline.streaming.batches import close_journal, start_stream, upsert
 
 PRICE_CHANGES, FEED_ARRIVALS, RUN_HEALTH = "price_changes", "feed_arrivals", "run_health"
+PRICE_JOURNAL, ARRIVAL_JOURNAL = "price_journal", "arrival_journal"
 
 # A row is late if it is received more than this long after its snapshot was taken.
 LATE_AFTER = timedelta(hours=1)
 
 
+def _latest_appearances(rows: DataFrame) -> DataFrame:
+    """All that the next snapshot needs of a listing's history: its last appearance, and its last one with a price."""
+    distinct = appearances(rows, "list_price").withColumn("priced", positive_number(F.col("list_price")).isNotNull())
+    return last_per_key(distinct, ["list_no", "priced"], ["snapshot_at"]).select(*rows.columns)
+
+
+def _late_listings(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The listings with an arrived row that comes before their last appearance or takes its place."""
+    last = known.groupBy("list_no").agg(F.max(F.struct("snapshot_at", "row_id")).alias("last"))
+    late = "snapshot_at < last.snapshot_at OR (snapshot_at = last.snapshot_at AND row_id > last.row_id)"
+    return arrived.join(last, "list_no").where(late).select("list_no").distinct()
+
+
 def start_price_changes(
     warehouse: Warehouse, feed_rows: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the table price_changes. A late row may add a change to it, alter one or withdraw one."""
-    journal, table = warehouse.table("price_journal"), warehouse.table(PRICE_CHANGES)
+    """Keep the table price_changes. A late row may add a change to it, alter one or withdraw one.
+
+    Rows in order are compared with each listing's last price, and their changes are appended. Only listings
+    with late rows are derived anew from the journal.
+    """
+    journal, latest, table = (warehouse.table(name) for name in (PRICE_JOURNAL, "latest_prices", PRICE_CHANGES))
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        refresh_keys(appearances(batch, "list_price"), label, journal, table, "list_no", price_changes)
+        arrived = journal.append(appearances(batch, "list_price"), label)
+        known = latest.read(before=label, like=arrived)
+        late, rows = materialize(_late_listings(arrived, known), "late-listings"), known.unionByName(arrived)
+        if late.isEmpty():
+            table.append(price_changes(rows), label)
+        else:
+            rows = materialize(replace_keys(rows, late, journal.read().join(late, "list_no", "left_semi")), "histories")
+            table.replace(replace_keys(table.read(), late, price_changes(rows)), label)
+        latest.replace(_latest_appearances(rows), label)
+        close_journal(journal)
 
     return start_stream(feed_rows, warehouse, "price-changes", apply_batch, interval)
 
@@ -64,10 +92,16 @@ def start_feed_arrivals(
     warehouse: Warehouse, feed_rows: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table feed_arrivals: per hour the deliveries, and the distinct, keyless and late rows."""
-    journal, table = warehouse.table("arrival_journal"), warehouse.table(FEED_ARRIVALS)
+    journal, table = warehouse.table(ARRIVAL_JOURNAL), warehouse.table(FEED_ARRIVALS)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        refresh_keys(_row_bitmaps(batch), label, journal, table, "window_start", _hourly_arrivals)
+        hour = F.unix_seconds("window_start")
+        arrived = journal.append(_row_bitmaps(batch).withColumn("hour", hour), label)
+        # The journal's files record their range of this number, so the scan skips those of other hours.
+        in_reach = F.col("hour").between(*arrived.agg(F.min("hour"), F.max("hour")).first())
+        hours = materialize(_hourly_arrivals(journal.read().where(in_reach)), "hours")
+        upsert(table, hours.select("window_start"), hours, label)
+        close_journal(journal)
 
     return start_stream(feed_rows, warehouse, "feed-arrivals", apply_batch, interval)
 

@@ -3,9 +3,11 @@
 import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from unittest.mock import patch
 
@@ -114,6 +116,12 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for value, in rows]
 
 
+def sql_of(query: Callable) -> str | None:
+    """The statement that lies beside a ready-made query, if it has one."""
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

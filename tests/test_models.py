@@ -11,7 +11,7 @@ from hearthline.models.prices import estimate_prices, price_errors
 from hearthline.models.rentals import area_under_curve
 from hearthline.plans import estimates
 from hearthline.sources.tables import read_table
-from tests.support import MIDNIGHT, assert_same_rows, data_folder, listing, rows_of, values, write_tables
+from tests.support import MIDNIGHT, assert_same_rows, data_folder, frame, listing, rows_of, values, write_tables
 
 
 def _splits(rows: list[dict]) -> tuple[list[dict], list[dict]]:
@@ -37,7 +37,7 @@ def test_rental_scores_separate_the_classes(spark):
     rentals, others = ([row["score"] for row in test if row["is_rental"] == label] for label in (True, False))
     area = mean((rental > other) + (rental == other) / 2 for rental in rentals for other in others)
     assert area >= 0.85
-    assert values(area_under_curve(result), "area_under_curve") == [pytest.approx(area, abs=0.01)]
+    assert values(area_under_curve(result), "area_under_curve") == [pytest.approx(area, abs=1e-12)]
 
 
 def test_health_estimates_beat_the_mean(spark):
@@ -50,6 +50,13 @@ def test_health_estimates_beat_the_mean(spark):
     assert values(health_errors(result), "error", "baseline_error") == [pytest.approx((error, baseline))]
 
 
+def test_the_rarest_of_sixty_stages_has_its_own_level(spark):
+    common = [{"id": number, "stage": f"stage {number % 59}", "health_score": 20} for number in range(1_180)]
+    rare = [{"id": number, "stage": "rare", "health_score": 90} for number in range(2_000, 2_012)]
+    result = estimate_health(frame(spark, "crm_contacts", common + rare), MIDNIGHT)
+    assert min(values(result.where("id >= 2000"), "estimate")) > 80
+
+
 def test_held_out_labels_do_not_reach_the_models(spark):
     def assert_unmoved(model, table: str, label: str, wrong: object) -> None:
         rows = read_table(spark, data_folder("sf0.001"), table)

@@ -1,8 +1,10 @@
 """The general operators equal their naive counterparts, and spread a hot key over several tasks."""
 
 import json
+import math
 from itertools import combinations
 from random import Random
+from string import ascii_letters, digits
 
 import pyarrow as pa
 import pytest
@@ -10,11 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.ordering import highest_first, nulls_last
-from hearthline.operators import paging, similarity, windows
+from hearthline.operators import joins, nearest, paging, similarity, windows
 from hearthline.operators.components import with_clusters
 from hearthline.operators.joins import salted_join
-from hearthline.operators.mentions import count_mentions, matching_terms
-from hearthline.operators.ranges import BLOCK, DOMAIN_END, blocks_covering, blocks_holding
+from hearthline.operators.mentions import count_mentions, likely_mentions, matching_terms
+from hearthline.operators.ranges import BLOCK, block_widths, blocks_covering, blocks_holding, slots
 from hearthline.operators.rows import serialize_nested, with_new_ids
 from hearthline.operators.spatial import points_in_areas
 from tests.one_by_one import clusters_of, edit_distance
@@ -84,6 +86,20 @@ def test_salted_join_splits_a_hot_key(spark, skewed, large_table_plans):
     assert _largest_task_share(joined) < 0.7
 
 
+def test_salted_join_finds_a_hot_key_in_a_sample_and_computes_its_rows_once(spark, skewed, large_table_plans, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_BYTES_PER_PARTITION", 100)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    joined = salted_join(skewed.mapInArrow(count, skewed.schema), _table(spark, key=["hot"]), ["key"], spread_by="id")
+    assert _largest_task_share(joined) < 0.7
+    assert computed.value == skewed.count()
+
+
 def test_salted_join_matches_keys_of_different_widths(spark, skewed, large_table_plans):
     table = _table(spark, tied=[1, 2**40])
     assert salted_join(skewed, table, ["tied"], spread_by="id", how="inner").count() == skewed.where("tied = 1").count()
@@ -94,7 +110,9 @@ def test_pages_are_stretches_of_the_full_order(skewed, monkeypatch, limit, offse
     monkeypatch.setattr(paging, "MAX_TOP_ROWS", 2_000)
     order = [F.desc_nulls_first("key"), "id"]
     ranked = list(enumerate((row["id"] for row in rows_of(skewed.orderBy(*order))), 1))
-    assert values(paging.page(skewed, order, limit, offset), "position", "id") == ranked[offset : offset + limit]
+    page = paging.page(skewed, order, limit, offset)
+    assert values(page, "position", "id") == ranked[offset : offset + limit]
+    assert page.dtypes[0] == ("position", "int")
 
 
 def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark, skewed):
@@ -142,6 +160,16 @@ def test_terms_find_their_values_through_the_index(spark):
     ]
 
 
+def test_terms_of_any_shape_send_hardly_more_than_their_mentions_to_the_shuffle(spark, large_table_plans):
+    random = Random(5)
+    words = sorted({"".join(random.choices(ascii_letters + digits, k=random.randint(5, 10))) for _ in range(6_000)})
+    ids, texts = words[::2], [" ".join([*random.sample(words[1::2], 15), random.choice(words)]) for _ in range(300)]
+    rows, terms = _table(spark, text=texts), _table(spark, term=ids)
+    expected = [(term, sum(term in text for text in texts)) for term in ids]
+    assert values(count_mentions(rows, F.col("text"), terms), "term", "mentions") == expected
+    assert likely_mentions(rows, F.col("text"), terms).count() < 1.2 * sum(mentions for _, mentions in expected)
+
+
 @pytest.mark.parametrize(("crowded", "long_text"), [(10_000, 64), (1, 64), (1, 4)])
 def test_no_similar_pair_is_missed(spark, monkeypatch, crowded, long_text):
     monkeypatch.setattr(similarity, "CROWDED_BLOCK", crowded)
@@ -154,13 +182,45 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, crowded, long_text):
     assert values(found, "a", "b", "distance") == [pair for pair in distances if pair[2] <= 2]
 
 
+def test_slots_count_the_bounds_up_to_each_point(spark):
+    found = slots(_table(spark, point=[-1, 5, 5, 7, 99]), _table(spark, point=[5, 9, 9]))
+    assert values(found, "point", "slot") == [(-1, 0), (5, 1), (7, 1), (9, 2), (99, 2)]
+
+
+def test_nearest_neighbors_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_TARGETS", 20)
+    random = Random(6)
+    # A town with a dense center and one shared address, then the date line and a pole: latitude, longitude, spreads.
+    places = [(42, -71, 0.1, 0.1), (42, -71, 0.0004, 0.0004), (42.01, -71, 0, 0), (0, 180, 0.05, 0.05), (89.98, 0, 0.02, 180)]
+
+    def points(count: int) -> list[tuple]:
+        chosen = enumerate(random.choices(places, k=count))
+        return [
+            (own, own % 2, lat + random.uniform(-up, up), (lon + random.uniform(-along, along) + 180) % 360 - 180)
+            for own, (lat, lon, up, along) in chosen
+        ]
+
+    def metres(*ends: tuple) -> int:
+        angles = [(math.radians(lat), math.radians(lon)) for _, _, lat, lon in ends]
+        chord = math.dist(*((math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in angles))
+        return round(2 * nearest.EARTH_RADIUS_M * math.asin(chord / 2))
+
+    subjects, targets, expected = points(200), points(900), []
+    for subject in subjects:
+        ranked = sorted((metres(subject, target), target[0]) for target in targets if target[1] == subject[1])
+        expected += [(subject[0], place, *pair) for place, pair in enumerate(ranked[:3], 1) if pair[0] <= 2_000]
+    tables = (spark.createDataFrame(rows, ["id", "kind", "lat", "lon"]) for rows in (subjects, targets))
+    found = nearest.nearest_neighbors(*tables, 3, 2_000).withColumn("target_id", F.col("target.id"))
+    assert values(found, "subject.id", "position", "distance_m", "target_id") == expected
+
+
 def test_blocks_cover_each_value_of_a_range_once(spark):
-    random = Random(4)
-    numbers = sorted({0, DOMAIN_END - 1, *(random.randrange(10 ** random.randrange(1, 16)) for _ in range(150))})
-    ranges = sorted({(0, DOMAIN_END), *((random.choice(numbers), random.choice(numbers) + 1) for _ in range(80))})
+    random, widths = Random(4), block_widths(10**15 - 1)
+    numbers = sorted({0, widths[-1] - 1, *(random.randrange(10 ** random.randrange(1, 16)) for _ in range(150))})
+    ranges = sorted({(0, widths[-1]), *((random.choice(numbers), random.choice(numbers) + 1) for _ in range(80))})
     starts, ends = map(list, zip(*ranges))
-    covering = blocks_covering(_table(spark, start=starts, end=ends), F.col("start"), F.col("end"))
-    met = covering.join(blocks_holding(_table(spark, value=numbers), F.col("value")), BLOCK)
+    covering = blocks_covering(_table(spark, start=starts, end=ends), F.col("start"), F.col("end"), widths)
+    met = covering.join(blocks_holding(_table(spark, value=numbers), F.col("value"), widths), BLOCK)
     expected = [(start, end, value) for start, end in ranges for value in numbers if start <= value < end]
     assert values(met, "start", "end", "value") == expected
 

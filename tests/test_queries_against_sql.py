@@ -2,18 +2,11 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from hearthline.plans.catalog import named_queries
-from tests.support import assert_matches_sql
-
-
-def _statement(query) -> str | None:
-    module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+from tests.support import assert_matches_sql, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +15,7 @@ def comparisons(spark, data_dir, request):
 
     def compare(query):
         result = query(spark, data_dir)
-        assert_matches_sql(result, data_dir, _statement(query))
+        assert_matches_sql(result, data_dir, sql_of(query))
         return result
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
@@ -30,7 +23,7 @@ def comparisons(spark, data_dir, request):
         yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
 
 
-@pytest.mark.parametrize("query", [query for query in named_queries().values() if _statement(query)])
+@pytest.mark.parametrize("query", [query for query in named_queries().values() if sql_of(query)])
 def test_query_matches_its_sql_without_cross_joins_or_python(comparisons, query, capsys):
     comparisons[query].result().explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

@@ -80,6 +80,31 @@ def test_a_growing_log_applies_each_request_once_across_a_stop(spark, warehouse_
     assert _refused(warehouse) == [(1, "empty_note", 400)]
 
 
+def test_a_late_event_is_still_appended(spark, warehouse_of):
+    warehouse, event = warehouse_of(), {"occurred_at": "2025-01-01", "type": "CALL"}
+    for numbers in ([1, 3], [1, 2, 3, 4]):
+        log = [request(seq, "event_create", event | {"title": str(seq)}, contact_id=9) for seq in numbers]
+        jobs.append_events(warehouse, _log(spark, *log))
+    events = dict(values(warehouse.table("crm_timeline_events").read(), "id", "title"))
+    assert sorted(events.values()) == ["1", "2", "3", "4"] and _refused(warehouse) == []
+
+
+def test_a_late_update_is_applied_unless_its_record_has_moved_on(spark, warehouse_of):
+    warehouse = warehouse_of(crm_notes=[{"id": 1}, {"id": 2}])
+    log = [request(seq, "note_update", {"content": str(seq)}, note_id=note) for seq, note in enumerate([1, 2, 1])]
+    for known in (log[2:], log, log):
+        jobs.update_notes(warehouse, _log(spark, *known))
+    assert values(warehouse.table("crm_notes").read(), "id", "content") == [(1, "2"), (2, "1")]
+    assert _refused(warehouse) == [(0, "out_of_order", 409)]
+
+
+def test_a_body_with_trailing_text_is_refused(spark, warehouse_of):
+    warehouse, tails = warehouse_of(crm_contacts=[{"id": 1}]), [" \n", "]}", "] junk {}", ',{"seal":""}] {}', ",{}"]
+    log = [request(seq, "note_add", '{"content":"x"}' + tail, contact_id=1) for seq, tail in enumerate(tails)]
+    refused = values(jobs.screen_contact_requests(warehouse, _log(spark, *log)), "seq", "reason")
+    assert refused == [(seq, "bad_body") for seq in range(1, 5)]
+
+
 def test_events_are_appended_once_with_their_metadata(spark, warehouse_of):
     warehouse = warehouse_of(crm_timeline_events=[{"id": 50, "contact_id": 1, "created_at": at(-1), "metadata": "{}"}])
     event = {"occurred_at": "2025-01-01", "type": "CALL", "title": "Intro"}

@@ -70,3 +70,28 @@ def test_an_unknown_contact_order_falls_back_to_the_newest_first(spark):
     contacts = frame(spark, "crm_contacts", [{"id": 1, "updated_at": at(1)}, {"id": 2, "updated_at": at(2)}, {"id": 3}])
     assert _ids(contacts_page(contacts, sort="notes", direction="sideways")) == [3, 2, 1]
     assert _ids(contacts_page(contacts, direction="ASC")) == [1, 2, 3]
+
+
+def test_a_log_of_searches_equals_testing_each_on_every_listing(spark, large_table_plans):
+    random = Random(0)
+    cities = [None, "", "a", "Ab", "bAb", "b_", "aaaaaaaaab"]
+    homes = [(row_id, random.choice(cities), random.randrange(-5, 300), random.randrange(4)) for row_id in range(300)]
+    choices = {"city": ["", "%", "_", "%__%", "____", "a", "AB", "b_", "a%b", "aaaaaaaaab", "c"], "bedrooms": range(4)}
+    choices |= dict.fromkeys(("min_price", "max_price"), [*range(-9, 320), 10**20])
+    searches = [{key: random.choice(own) for key, own in choices.items() if random.random() < 0.6} for _ in range(400)]
+
+    def answer(search: dict) -> tuple:
+        pattern = search.get("city", "").replace("%", ".*").replace("_", ".")
+        found = [
+            row_id
+            for row_id, city, price, bedrooms in homes
+            if not pattern or (city is not None and re.search(pattern, city, re.IGNORECASE))
+            if search.get("min_price", price) <= price <= search.get("max_price", price)
+            if bedrooms >= search.get("bedrooms", 0)
+        ]
+        return len(found), min(found, default=None)
+
+    stored = [listing(own, "k", {"City": city, "ListPrice": str(price), "BedroomsTotal": str(beds)}) for own, city, price, beds in homes]
+    log = frame(spark, "api_requests", [request(seq, "listing_search", search) for seq, search in enumerate(searches)])
+    answers = values(answer_searches(log, frame(spark, "listings", stored), None), "seq", "matches", "top_id")
+    assert answers == [(seq, *answer(search)) for seq, search in enumerate(searches)]

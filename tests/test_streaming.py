@@ -10,12 +10,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
+from hearthline.jobs import sync
 from hearthline.plans import crm_sql, market_sql, operations_sql
-from hearthline.sources.folders import stream_feed_folder
+from hearthline.sources.folders import FeedFolder
 from hearthline.sources.tables import stream_table
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming import batches, contacts, feed_sync, monitors
-from tests.support import arrow_table, assert_same_rows, at, failing_write, rows_of, run_sql, stored_rows, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    failing_write,
+    feed_file,
+    rows_of,
+    run_sql,
+    stored_rows,
+    values,
+)
 
 
 def _apply_retention(warehouse: Warehouse) -> None:
@@ -65,6 +76,62 @@ def test_order_and_restarts_do_not_matter(spark, odd_dir, tmp_path, monkeypatch,
     assert_same_rows(rows_of(result), run_sql(odd_dir, statement).to_pylist())
 
 
+def _wipe_rows(warehouse: Warehouse, table: str) -> None:
+    """Overwrite all but the footer of the table's files, so that any scan which does not skip them fails."""
+    for file in Path(warehouse.root, table).glob("*/*.parquet"):
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+@pytest.mark.parametrize(
+    ("start", "source", "order", "journal", "table", "statement"),
+    [
+        (
+            monitors.start_price_changes,
+            *("feed_rows", "snapshot_at", monitors.PRICE_JOURNAL, monitors.PRICE_CHANGES),
+            market_sql.STREAM_PRICE_CHANGES,
+        ),
+        (
+            monitors.start_feed_arrivals,
+            *("feed_rows", "received_at", monitors.ARRIVAL_JOURNAL, monitors.FEED_ARRIVALS),
+            operations_sql.STREAM_FEED_ARRIVALS,
+        ),
+        (contacts.start_contact_patches, "api_requests", "seq", contacts.JOURNAL, None, crm_sql.STREAM_CONTACT_PATCHES),
+    ],
+    ids=["price changes", "feed arrivals", "contact patches"],
+)
+def test_a_batch_in_order_reads_no_history(spark, odd_dir, tmp_path, start, source, order, journal, table, statement):
+    rows, warehouse = stored_rows(odd_dir, source), Warehouse.scratch(spark, odd_dir)
+    middle = sorted(row[order] for row in rows)[len(rows) // 2]
+    middle = middle if order == "seq" else middle.replace(minute=0, second=0, microsecond=0)
+    (tmp_path / f"{source}.parquet").mkdir()
+    for later in (False, True):
+        piece = arrow_table(source, [row for row in rows if (row[order] >= middle) == later])
+        assert len(piece)
+        pq.write_table(piece, tmp_path / f"{source}.parquet" / f"{later}.parquet")
+        start(warehouse, stream_table(spark, str(tmp_path), source)).awaitTermination()
+        _wipe_rows(warehouse, journal)
+    result = warehouse.table(table).read() if table else contacts.patched_contacts(warehouse)
+    assert_same_rows(rows_of(result), run_sql(odd_dir, statement).to_pylist())
+
+
+def test_an_unchanged_file_adds_nothing_to_the_archive_and_no_history_is_read(spark, tmp_path):
+    warehouse, archived = Warehouse.scratch(spark), []
+    (tmp_path / "feed_files.parquet").mkdir()
+    for hour, key in enumerate("aab"):
+        files = arrow_table("feed_files", [feed_file(hour, hour, "sf", f"LIST_NO|STATUS\n{key}|ACT")])
+        pq.write_table(files, tmp_path / "feed_files.parquet" / f"{hour}.parquet")
+        listings = feed_sync.run_feed_sync(warehouse, stream_table(spark, str(tmp_path), "feed_files"))
+        written = Path(warehouse.root, feed_sync.ARCHIVE).glob("*/*.parquet")
+        archived.append(sum(pq.read_metadata(file).num_rows for file in written))
+        _wipe_rows(warehouse, feed_sync.ARCHIVE)
+        _wipe_rows(warehouse, sync.DOWNLOAD_LOG)
+    assert archived == [1, 1, 2]
+    assert values(listings, "listing_key", "listingstatus") == [("a", "SOLD"), ("b", "ACT")]
+
+
 @pytest.fixture(scope="module")
 def at_once(spark, odd_dir) -> Warehouse:
     """A warehouse that received all feed files in one batch."""
@@ -95,7 +162,7 @@ def test_a_manual_run_cannot_overlap_the_timed_one(spark, tmp_path):
         (tmp_path / drop / "idx_sf.txt").write_text(f"LIST_NO|STATUS\n{key}|ACT")
 
     # The second file is one byte longer than the first, and counts as too large to read whole.
-    warehouse, files = Warehouse.scratch(spark), stream_feed_folder(spark, str(tmp_path), large_bytes=24)
+    warehouse, files = Warehouse.scratch(spark), FeedFolder(str(tmp_path), large_bytes=24)
     land("20250414T010000", "first")
     timed = feed_sync.start_feed_sync(warehouse, files, timedelta(seconds=1))
     try:
