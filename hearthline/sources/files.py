@@ -30,11 +30,8 @@ def plain_path(uri: Column) -> Column:
 
 def input_files(scan: DataFrame) -> DataFrame:
     """The `path` of every file that Spark has listed for a scan."""
-    spark = scan.sparkSession
-    # DataFrame.inputFiles would call the JVM once per file.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", scan._jdf.inputFiles())
-    listed = spark.createDataFrame(pa.table({"uri": uris.split("\r\n")}))
-    return listed.where("uri != ''").select(plain_path(F.col("uri")).alias("path"))
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(uris).select(plain_path(F.col("uri")).alias("path"))
 
 
 def modified_millis(spark: SparkSession, files: list[str]) -> list[int]:
