@@ -199,14 +199,14 @@ FROM listings l
 FAILED_DOWNLOAD_REPORT = rf"""
 WITH counting AS (
     FROM feed_files QUALIFY row_number() OVER (PARTITION BY landed_at, file_name ORDER BY file_id DESC) = 1),
-good AS (SELECT DISTINCT file_id FROM ({records_of('counting')}) WHERE listing_key <> ''),
-seen AS (SELECT file_name, landed_at AS since FROM feed_files UNION SELECT file_name, '-infinity' FROM file_ledger),
+good AS (SELECT DISTINCT file_id, true AS is_good FROM ({records_of('counting')}) WHERE listing_key <> ''),
+seen AS (
+    SELECT file_name, landed_at AS since FROM feed_files UNION SELECT file_name, TIMESTAMPTZ '-infinity' FROM file_ledger),
 expected AS (
     SELECT DISTINCT landed_at, file_name FROM (SELECT DISTINCT landed_at FROM feed_files) JOIN seen ON since <= landed_at),
 judged AS (
-    SELECT *, coalesce(file_id IN (FROM good), false) AS is_good,
-        max(if(is_good, landed_at, NULL)) OVER (PARTITION BY file_name ORDER BY landed_at) AS last_good_at
-    FROM expected LEFT JOIN counting USING (landed_at, file_name)),
+    SELECT *, max(if(is_good, landed_at, NULL)) OVER (PARTITION BY file_name ORDER BY landed_at) AS last_good_at
+    FROM expected LEFT JOIN counting USING (landed_at, file_name) LEFT JOIN good USING (file_id)),
 live AS (
     SELECT {top('_file_source')} AS file_name, count(DISTINCT listing_key) AS keys FROM listings
     WHERE listingstatus IS DISTINCT FROM 'SOLD' GROUP BY ALL)
@@ -218,5 +218,5 @@ SELECT landed_at, file_name, file_id,
         ELSE 'no_key_column' END AS problem,
     last_good_at, row_number() OVER (PARTITION BY file_name, last_good_at ORDER BY landed_at) AS failed_drops,
     coalesce(keys, 0) AS live_listings
-FROM judged LEFT JOIN live USING (file_name) WHERE NOT is_good
+FROM judged LEFT JOIN live USING (file_name) WHERE is_good IS NULL
 """

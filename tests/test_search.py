@@ -1,12 +1,16 @@
 """The rules of the searches that the ready-made queries do not reach: optional criteria, limits and fallbacks."""
 
+import re
+from random import Random
+
 import pytest
 
 from hearthline.crm.views import contacts_page
 from hearthline.listings.cards import Agent
 from hearthline.listings.finders import Term, search_documents
 from hearthline.listings.search import Criteria, search_cards, search_page, search_priced
-from tests.support import at, frame, listing, values
+from hearthline.listings.search_log import answer_searches
+from tests.support import at, frame, listing, request, values
 
 
 @pytest.fixture
