@@ -24,8 +24,9 @@ def literal_path(path: str) -> str:
 
 
 def plain_path(uri: Column) -> Column:
-    """A file's URI without its percent escapes."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """A file's URI as a scan of whole files spells it: without percent escapes, and `file:/a` for `file:///a`."""
+    shortened = F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(shortened, F.lit("+"), F.lit("%2B")))
 
 
 def input_files(scan: DataFrame) -> DataFrame:
