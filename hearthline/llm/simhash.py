@@ -25,7 +25,7 @@ from hearthline.operators.components import component_labels, least_connected
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key
 from hearthline.session import shuffle_partitions
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, materialize_alone
 
 BITS = 64
 HASH_SEED = 42
@@ -184,12 +184,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     return named.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _surplus(members: DataFrame) -> DataFrame:
+    """(id_hash, text_hash, stays, repeated) for the documents that lose rows: all of them, or all but one if they stay."""
+    key = F.struct(F.xxhash64("doc_id").alias("id_hash"), "text_hash")
+    counted = members.groupBy("label", "doc_id", "text_hash").count().withColumn("key", key)
+    documents = materialize(counted, "members")
+    keeper = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("keeper")
+    groups = documents.groupBy("label").agg(keeper, F.sum("count").alias("size")).where("size > 1")
+    judged = salted_join(documents, groups, ["label"], "key", "inner").withColumn("stays", F.expr("key = keeper"))
+    return judged.where("NOT stays OR count > 1").select("key.*", "stays", (F.col("count") > 1).alias("repeated"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the least id. Null ids come last, and hashes settle ties."""
-    key = F.struct("doc_id", "text_hash")
-    keepers = _members(docs, shingle, distance).groupBy("label").agg(
-        F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("key")
-    )
-    own_key = F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
-    keyed = docs.select(own_key.alias("key"), F.struct("*").alias("row"), row_hash(docs).alias("order"))
-    return first_per_key(keyed, ["key"], ["order"]).join(keepers, "key", "left_semi").select("row.*")
+    """Exactly one row of each group, unchanged: that with the least id. Null ids come last, and hashes settle ties.
+
+    The choice is made on hashes. Texts are shuffled at most once, and not at all if no id and text occur together
+    twice and the list of dropped documents is within the session's broadcast threshold.
+    """
+    surplus = materialize_alone(lambda: _surplus(_members(docs, shingle, distance)), "surplus")
+    hashes = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text_or_empty()).alias("text_hash")
+    keyed, key = docs.select(*hashes, F.struct("*").alias("row"), row_hash(docs).alias("order")), ["id_hash", "text_hash"]
+    if not surplus.where("repeated").isEmpty():
+        keyed = first_per_key(keyed, key, ["order"])
+    return keyed.join(surplus.where("NOT stays"), key, "left_anti").select("row.*")

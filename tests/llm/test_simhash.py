@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import simhash
 from hearthline.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicate_groups, plan_segments
-from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, physical_plan, prose, unordered, with_clashing_columns
 from tests.support import rows_of, values
 
 
@@ -101,5 +101,22 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     )
 
 
+def test_dropping_a_few_copies_does_not_shuffle_the_texts(spark, tmp_path):
+    random = Random(5)
+    text = prose(random, 2_000)
+    documents(spark, [(5, text), (3, text + " more"), (9, text), (1, prose(random, 50))]).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert values(kept, "doc_id") == [1, 3]
+
+
+def test_repeated_rows_go_whether_their_document_stays_or_not(spark, large_table_plans):
+    random = Random(6)
+    first, second = prose(random, 50), prose(random, 50)
+    rows = [(1, first), (2, first), (2, first), (None, first), (2, second), (2, second), (3, second)]
+    assert values(drop_near_duplicates(documents(spark, rows)), "doc_id", "text") == [(1, first), (2, second)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
