@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,29 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def might_be_among(value: Column, keys: DataFrame) -> Column:
+    """A test by a Bloom filter of bounded size: true for the values in the one column of `keys`, and for few others.
+
+    The value must have the type of the keys. The filter is built each time that the test runs, so store the keys first.
+    """
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftrightunsigned(hashed, 6 * FILTER_PROBES), F.lit(words)).cast("int")
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(FILTER_PROBES))
+        first, *others = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return reduce(lambda some, bit: some.bitwiseOR(bit), others, first)
+
+    key, sought = F.xxhash64(*keys.columns), F.xxhash64(value)
+    blank = keys.sparkSession.range(words).select("id", F.lit(0))
+    marks = keys.select(word(key).alias("id"), bits(key).alias("bits")).union(blank)
+    merged = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bloom = merged.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return F.bitwise_not(F.get(bloom, word(sought))).bitwiseAND(bits(sought)) == 0
+
+
 def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose value in the column is among the stored keys, and hardly any others, without a shuffle of the rows.
 
@@ -83,10 +107,4 @@ def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """
     if is_small(keys):
         return rows.join(keys, column, "left_semi")
-    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.pmod(F.hash(column), F.lit(words))
-    bits = F.expr(" | ".join(f"1L << int(xxhash64({column}) >> {6 * probe} & 63)" for probe in range(FILTER_PROBES)))
-    marks = keys.select(word.alias("id"), bits.alias("bits")).union(keys.sparkSession.range(words).select("id", F.lit(0)))
-    merged = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    bloom = merged.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
-    return rows.where(F.get(bloom, word).bitwiseAND(bits) == bits)
+    return rows.where(might_be_among(F.col(column), keys.select(column)))

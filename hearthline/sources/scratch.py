@@ -40,15 +40,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0, compact: bool = False) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     The result outlives any executor and has no lineage. Later steps read only the columns that they need,
     and Spark chooses their joins by the real size of the files. For rows of megabytes, set `rows_per_file`:
-    Spark reads thousands of a file's rows at once.
+    Spark reads thousands of a file's rows at once. `compact` spends more time to take less space.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression="zstd" if compact else None)
     if cleanup := _cleanup.get():
         cleanup.callback(remove_folder, rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
