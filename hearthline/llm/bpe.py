@@ -2,8 +2,8 @@
 
 Leaving the last token off a BPE encoding gives the encoding of the text before that token. So the encodings of all
 prefixes of a word are known from one state per prefix: its last token. A task inserts the words that it has not met
-into a trie and walks it depth first, deriving each node's last token from those on the path above. A prefix that many
-words share is encoded once.
+into a trie and walks it depth first, deriving each prefix's last token from those on the path above. A prefix that many
+words share is encoded once. An unbranched path is a single edge, so the trie has at most two nodes per word.
 """
 
 import math
@@ -27,13 +27,28 @@ MEMO_BYTES = 24 << 20
 LAST = 256
 
 
+def _insert(trie: dict, word: bytes, number: int) -> None:
+    """Add a word to a trie. A node maps the first byte of each edge to the edge's bytes and the node below."""
+    node, stem, at = trie, word[:-1], 0
+    while at < len(stem):
+        first = stem[at]
+        label, below = node.get(first) or node.setdefault(first, (stem[at:], {}))
+        if not stem.startswith(label, at):
+            shared = 1
+            while at + shared < len(stem) and label[shared] == stem[at + shared]:
+                shared += 1
+            label, below = node[first] = label[:shared], {label[shared]: (label[shared:], below)}
+        node, at = below, at + len(label)
+    node[LAST + word[-1]] = number
+
+
 class Merges:
     """The merge rules of a BPE model, arranged to extend an encoding by one byte at a time."""
 
     def __init__(self, model: dict) -> None:
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.symbols = [ids.get(symbol + suffix) for suffix in ("", word_end) for symbol in BYTE_SYMBOLS]
-        lengths = dict.fromkeys(self.symbols, 1)
+        self.lengths = lengths = dict.fromkeys(self.symbols, 1)
         # For each token, the tokens that end it while it forms, each with the rank of the rule that absorbs it.
         self.endings = {symbol: ((symbol, math.inf),) for symbol in self.symbols}
         # For each right part and left part of a rule: its rank, its result and the length of the left part.
@@ -47,88 +62,89 @@ class Merges:
             self.endings[merged] = (*self.endings[right][:-1], (right, rank), (merged, math.inf))
             self.rules.setdefault(right, {})[left] = rank, merged, lengths[left]
 
-    def _extend(self, path: list[tuple[int, int]], token: int) -> tuple[int, int]:
-        """The last token after one more symbol and where that token starts, given the same for every shorter prefix.
+    def _extend(self, path: list[int], token: int) -> int:
+        """The last token after one more symbol, given the last token of every shorter prefix.
 
         The new token absorbs its left neighbor if their rule ranks before the one that would absorb that neighbor.
         """
         start = len(path)
         while start and (partners := self.rules.get(token)):
-            for left, absorbed_at in self.endings[path[start - 1][0]]:
+            for left, absorbed_at in self.endings[path[start - 1]]:
                 if left in partners and partners[left][0] < absorbed_at:
                     _, token, length = partners[left]
                     start -= length
                     break
             else:
                 break
-        return token, start
+        return token
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The token ids of distinct non-empty words, as packed 32-bit integers."""
         trie: dict = {}
         for number, word in enumerate(words):
-            node = trie
-            for byte in word[:-1]:
-                node = node.get(byte) or node.setdefault(byte, {})
-            node[LAST + word[-1]] = number
-
-        encodings, path, branches = [b""] * len(words), [], [iter(trie.items())]
-        while branches:
-            for edge, below in branches[-1]:
-                token, start = state = self._extend(path, self.symbols[edge])
+            _insert(trie, word, number)
+
+        extend, symbols, lengths = self._extend, self.symbols, self.lengths
+        encodings, path, pending = [b""] * len(words), [], [(0, b"", trie)]
+        while pending:
+            depth, label, node = pending.pop()
+            del path[depth:]
+            for byte in label:
+                path.append(extend(path, symbols[byte]))
+            for edge, below in node.items():
                 if edge < LAST:
-                    path.append(state)
-                    branches.append(iter(below.items()))
-                    break
-                backwards = [token]
-                while start:
-                    token, start = path[start - 1]
-                    backwards.append(token)
-                encodings[below] = array("I", backwards[::-1]).tobytes()
-            else:
-                branches.pop()
-                del path[-1:]
+                    pending.append((len(path), *below))
+                    continue
+                ids, end = array("I", [extend(path, symbols[edge])]), len(path) + 1
+                while end := end - lengths[ids[-1]]:
+                    ids.append(path[end - 1])
+                ids.reverse()
+                encodings[below] = ids.tobytes()
         return encodings
 
 
-class _Memo:
+class Memo:
     """The encodings of the byte strings that a task has met, up to MEMO_BYTES."""
 
     def __init__(self) -> None:
-        self.keys = self.values = pa.array([], pa.binary())
+        self.keys, self.values = pa.array([], pa.binary()), []
 
     def look_up(self, strings: pa.Array, encode_new: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """The encoding of each string. `encode_new` gets the distinct ones that are not remembered."""
-        if self.keys.nbytes + self.values.nbytes > MEMO_BYTES:
-            self.keys = self.values = pa.array([], pa.binary())
+        if sum(own.nbytes for own in (self.keys, *self.values)) > MEMO_BYTES:
+            self.keys, self.values = pa.array([], pa.binary()), []
         known = len(self.keys)
         numbered = pa.concat_arrays([self.keys, strings]).dictionary_encode()
         self.keys = numbered.dictionary
         new = self.keys[known:].to_numpy(zero_copy_only=False).tolist()
-        self.values = pa.concat_arrays([self.values, encode_new(new)])
-        return self.values.take(numbered.indices[known:])
+        self.values = [pa.concat_arrays([*self.values, encode_new(new)])]
+        return self.values[0].take(numbered.indices[known:])
 
 
-class _Encoder:
+class Encoder:
     """Encodes batches of texts. Each distinct chunk is split once, and each distinct word is encoded once."""
 
-    def __init__(self, spec: dict, packed: bool) -> None:
+    def __init__(self, spec: dict, packed: bool = True) -> None:
         self.splitter, self.merges, self.packed = WordSplitter(spec), Merges(spec["model"]), packed
-        self.chunks, self.words = _Memo(), _Memo()
+        self.chunks, self.words = Memo(), Memo()
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         return pa.array(map(self.splitter.special_ids.get, words, self.merges.encode_words(words)), pa.binary())
 
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+    def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+        """The packed ids of each chunk that `cut_into_chunks` has made."""
         words, counts = self.splitter.split(chunks)
         return pc.binary_join(lists(self.words.look_up(words, self._encode_words), counts), b"")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks, counts = cut_into_chunks(texts)
-        encoded = pc.binary_join(lists(self.chunks.look_up(chunks, self._encode_chunks), counts), b"")
-        if self.packed:
-            return encoded
-        return lists(np.frombuffer(b"".join(encoded.to_pylist()), np.int32), pc.binary_length(encoded).to_numpy() // 4)
+        encoded = pc.binary_join(lists(self.chunks.look_up(chunks, self.encode_chunks), counts), b"")
+        return encoded if self.packed else lists(*unpacked(encoded))
+
+
+def unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some packed encodings, and how many each has."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int32), pc.binary_length(packed).to_numpy() // 4
 
 
 class _Decoder:
@@ -158,9 +174,10 @@ def encode(docs: DataFrame, vocabulary: str, packed: bool = False) -> DataFrame:
 
     `vocabulary` is the path of a tokenizer.json file, which only the submitting machine reads. Special tokens in a
     text are recognized but none are added, and nothing is truncated or padded. Null and empty texts have no ids.
-    Time grows in proportion to the length even of a single huge word. There is no shuffle.
+    Time and memory grow in proportion to the length even of a single huge word: about 25 bytes for each of its bytes,
+    or about 100 if it has characters beyond Latin-1. There is no shuffle.
     """
-    encoder = _Encoder(read_vocabulary(vocabulary), packed)
+    encoder = Encoder(read_vocabulary(vocabulary), packed)
     ids = in_batches(encoder, text_or_empty(), "binary" if packed else "array<int>")
     return with_fields(docs, F.struct(ids.alias("ids")))
 
@@ -180,7 +197,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add packed `ids` and their `decoded` text, as `encode` and `decode` would, but with one Python process a task."""
     spec = read_vocabulary(vocabulary)
-    encoder, decoder = _Encoder(spec, packed=True), _Decoder(spec)
+    encoder, decoder = Encoder(spec), _Decoder(spec)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = encoder(texts)

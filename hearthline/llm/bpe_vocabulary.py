@@ -46,13 +46,14 @@ def read_vocabulary(path: str) -> dict:
 
 
 def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that no white space follows, and each one's number of chunks.
+    """The texts cut before each single space that no white space follows, and each one's number of chunks.
 
     No word crosses such a point, so chunks can be encoded by themselves, and most of them recur.
     """
     encoded = texts.cast(pa.binary()).to_pylist()
     data, edges = np.frombuffer(b"".join(encoded) + b" ", np.uint8), np.cumsum([0, *map(len, encoded)])
-    starts = (data == ord(" ")) & ~np.isin(np.arange(256), SPACE_LEADS)[np.roll(data, -1)]
+    spaces = data == ord(" ")
+    starts = spaces & ~np.roll(spaces, 1) & ~np.isin(np.arange(256), SPACE_LEADS)[np.roll(data, -1)]
     starts[edges - 1] = False
     starts[edges] = True
     offsets = np.flatnonzero(starts).astype(np.int32)

@@ -60,6 +60,11 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def digest(*values: Column | str) -> Column:
+    """A 128-bit hash, as a struct. It is wide enough to stand for the values among trillions of rows."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computed once per row. They replace columns of the same name."""
     name = unused_name(rows, "result")
@@ -73,10 +78,11 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda once: body(once))[0]
 
 
-def _pieces(batch: pa.Array) -> Iterator[pa.Array]:
+def pieces(batch: pa.Array) -> Iterator[pa.Array]:
+    """An array in non-empty parts of at most PIECE_BYTES, or else of a single row."""
     if len(batch) > 1 and batch.nbytes > PIECE_BYTES:
-        yield from _pieces(batch[: len(batch) // 2])
-        yield from _pieces(batch[len(batch) // 2 :])
+        yield from pieces(batch[: len(batch) // 2])
+        yield from pieces(batch[len(batch) // 2 :])
     elif len(batch):
         yield batch
 
@@ -87,7 +93,7 @@ def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, returns
     @F.arrow_udf(returns)
     def piecewise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, _pieces(batch))
+            yield from map(function, pieces(batch))
 
     return piecewise(values)
 
@@ -100,3 +106,9 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Values cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The exact sums of consecutive runs of integers. A run may be empty."""
+    totals = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return np.diff(totals[np.cumsum(lengths)], prepend=0)
