@@ -1,7 +1,8 @@
 """Ready-made corpus queries. Each takes a session and a data folder, and runs one operator over all documents.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic) and `benchmark`
-(item_id, text). Where an operator returns texts or ids, the query reports digests of them.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `benchmark`
+(item_id, text) and `embeddings` (vec_id, embedding, label). Where an operator returns texts or ids, the query reports
+digests of them.
 """
 
 import os
@@ -10,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm import bpe
+from hearthline.llm.alignment import TokenizerPair, align_tokens, count_links, with_link_support
 from hearthline.llm.decontamination import find_contamination
+from hearthline.llm.embedding_dedup import embedding_groups
 from hearthline.llm.frames import text_or_empty, use_small_batches
 from hearthline.llm.pii import find_pii, train_pii_model
 from hearthline.llm.pii_candidates import CERTAIN
 from hearthline.llm.pii_examples import starter_examples
 from hearthline.llm.quality import GOOD_FROM, score_quality, train_quality_model
+from hearthline.llm.resampling import fit_importance, with_draws, with_weights
 from hearthline.llm.secret_examples import starter_findings
 from hearthline.llm.secret_scan import scan_secrets, train_secret_forest
 from hearthline.llm.sharding import write_shards
@@ -23,7 +27,7 @@ from hearthline.llm.simhash import near_duplicate_groups
 from hearthline.llm.substring_dedup import remove_repeated_passages
 from hearthline.llm.toxicity import score_toxicity, train_toxicity_model
 from hearthline.llm.training import in_fold
-from hearthline.sources.scratch import scratch_path
+from hearthline.sources.scratch import materialize, scratch_path
 from hearthline.sources.tables import read_table
 
 SHARDS = 40
@@ -35,9 +39,19 @@ QUALITY_FOLD = 4, 2
 TOXICITY_FOLD = 5, 0
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file, in a folder that defaults to $TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary(folder: str | None = None) -> str:
-    """The path of the vocabulary that the queries encode with, in a folder that defaults to $TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The path of the vocabulary that the queries encode with."""
+    return tokenizer_file("word_bpe_49k.json", folder)
+
+
+def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """The two tokenizers that the queries align."""
+    return TokenizerPair.from_files(*(tokenizer_file(name, folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +64,10 @@ def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
 
 
+def _digest_unless_empty(column: str) -> Column:
+    return F.when(F.col(column) == "", "").otherwise(F.sha2(column, 256))
+
+
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -138,3 +156,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(certain, "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93, and whether it is the one kept."""
+    use_small_batches(spark)
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), cosine=0.93, within="label")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter that is drawn by that likeness."""
+    docs = _documents(spark, data_dir)
+    weighted = with_weights(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
+    narrow = weighted.select("doc_id", "n_words", "n_features", "weight")
+    return with_draws(narrow, percent=25, min_words=20, seed=7).drop("n_words")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers fall into groups, and how usual their links are in the corpus."""
+    pair, counts = tokenizer_pair(), ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(_documents(spark, data_dir), pair).withColumn("groups_sha256", _digest_unless_empty("groups"))
+    stored = materialize(aligned.select("doc_id", "ids_a", "ids_b", *counts, "groups_sha256"), "aligned", compact=True)
+    supported = with_link_support(stored, count_links(stored, pair), pair)
+    return supported.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
