@@ -10,6 +10,7 @@ from hearthline.functions.contacts import format_phone
 from hearthline.functions.ordering import highest_first, newest_first, nulls_last
 from hearthline.functions.text import any_of, holds, matches_search, non_empty, null_as_empty
 from hearthline.functions.times import instant
+from hearthline.operators.fetch import narrowed_to
 from hearthline.operators.joins import salted_join
 from hearthline.operators.paging import page
 from hearthline.operators.windows import numbered, running_sums
@@ -77,7 +78,8 @@ def lookup_by_key(requests: DataFrame, table: DataFrame, target: str) -> DataFra
     """Answer each request with the record whose id is its target. Without one, `found` is false and the rest null."""
     details = [name for name in table.columns if name != "id"]
     records = table.select(F.col("id").alias(target), F.lit(True).alias("found"), *details)
-    answered = salted_join(requests.select("seq", target), records, [target], spread_by="seq")
+    wanted = narrowed_to(records, requests.select(target))
+    answered = salted_join(requests.select("seq", target), wanted, [target], spread_by="seq")
     return answered.select("seq", target, holds(F.col("found")).alias("found"), *details)
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.bitmaps import bit_of
 from hearthline.operators.sizes import estimated_bytes, is_costly, is_small
 from hearthline.session import shuffle_partitions
 from hearthline.sources.scratch import materialize
@@ -88,9 +89,8 @@ def might_be_among(value: Column, keys: DataFrame) -> Column:
         return F.pmod(F.shiftrightunsigned(hashed, 6 * FILTER_PROBES), F.lit(words)).cast("int")
 
     def bits(hashed: Column) -> Column:
-        places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(FILTER_PROBES))
-        first, *others = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        return reduce(lambda some, bit: some.bitwiseOR(bit), others, first)
+        probes = (bit_of(F.shiftright(hashed, 6 * probe)) for probe in range(FILTER_PROBES))
+        return reduce(lambda some, bit: some.bitwiseOR(bit), probes)
 
     key, sought = F.xxhash64(*keys.columns), F.xxhash64(value)
     blank = keys.sparkSession.range(words).select("id", F.lit(0))

@@ -8,6 +8,7 @@ A folder counts once Spark has put its _SUCCESS marker there. Readers therefore
 and a job may read the table that it is replacing. Nothing is ever deleted. A table has one writer at a time.
 """
 
+from collections.abc import Collection
 from itertools import takewhile
 from typing import NamedTuple, Self
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import SCHEMAS
 from hearthline.sources.files import matching_paths
+from hearthline.sources.layout import LAYOUTS, Layout
 from hearthline.sources.scratch import scratch_path
 from hearthline.sources.tables import empty_table, read_table, table_path
 
@@ -41,9 +43,10 @@ class Table:
     so a job that repeats its writes after a failure does not apply them twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, seed_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str, seed_dir: str | None, layout: Layout | None):
         self.spark = spark
         self.name = name
+        self.layout = layout
         self.path = f"{root}/{name}"
         self._seed_dir = seed_dir
 
@@ -53,6 +56,10 @@ class Table:
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return [Write(folder, *folder.rpartition("/")[2].split("-", 2)[1:]) for folder in folders]
 
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first. That of a write without one is empty."""
+        return [write.label for write in self.writes()]
+
     def superseded_files(self) -> list[str]:
         """Patterns for the data files that the current rows no longer need, which a retention policy may delete.
 
@@ -70,20 +77,26 @@ class Table:
         if not self.exists():
             self.replace(like.limit(0))
 
-    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, like: DataFrame | None = None, appends: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before the write with the given label, if there is one.
 
         A table that does not exist reads as empty if it has a declared schema or `like` gives its columns.
+        If `appends` is given, the folders of appends with other labels are not even listed.
         """
         writes = _in_effect(self._writes_before(before))
-        if all(write.mode == _APPEND for write in writes) and self._has_seed():
-            seed = read_table(self.spark, self._seed_dir, self.name)
-            return seed.unionByName(self._scan(writes)) if writes else seed
-        if writes:
+        return self._rows([own for own in writes if appends is None or own.mode == _REPLACE or own.label in appends], like)
+
+    def seed(self) -> DataFrame:
+        """The rows that the table had before any write."""
+        return self._rows([], None)
+
+    def written(self, label: str) -> DataFrame:
+        """The rows of the write with that label."""
+        if writes := [write for write in self.writes() if write.label == label]:
             return self._scan(writes)
-        if like is None and self.name not in SCHEMAS:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return empty_table(self.spark, SCHEMAS[self.name] if like is None else like.schema)
+        raise FileNotFoundError(f"The table at {self.path} has no write labelled {label}.")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written.
@@ -108,6 +121,16 @@ class Table:
     def _has_seed(self) -> bool:
         return self._seed_dir is not None and bool(matching_paths(self.spark, table_path(self._seed_dir, self.name)))
 
+    def _rows(self, writes: list[Write], like: DataFrame | None) -> DataFrame:
+        if all(write.mode == _APPEND for write in writes) and self._has_seed():
+            seed = read_table(self.spark, self._seed_dir, self.name)
+            return seed.unionByName(self._scan(writes)) if writes else seed
+        if writes:
+            return self._scan(writes)
+        if like is None and self.name not in SCHEMAS:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return empty_table(self.spark, SCHEMAS[self.name] if like is None else like.schema)
+
     def _scan(self, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[self.name]) if self.name in SCHEMAS else self.spark.read
         return reader.parquet(*(write.path for write in writes))
@@ -118,7 +141,8 @@ class Table:
             begun = matching_paths(self.spark, f"{self.path}/[0-9]*")
             number = int(begun[-1].rpartition("/")[2].partition("-")[0]) + 1 if begun else 1
             path = f"{self.path}/{number:08d}-{mode}-{label or ''}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            writer = self.layout.writer(rows) if self.layout else rows.write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -140,9 +164,9 @@ class Warehouse:
         """A new warehouse in scratch space, to see what a job would make of the tables in `seed_dir`."""
         return cls(spark, scratch_path(spark, "warehouse"), seed_dir)
 
-    def table(self, name: str) -> Table:
-        """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, self.root, name, self.seed_dir)
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        """The table of that name, whether or not it exists yet. It is written in the given or in its usual layout."""
+        return Table(self.spark, self.root, name, self.seed_dir, layout or LAYOUTS.get(name))
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress, beside the tables that it writes."""

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hearthline.operators import components, joins, windows
 from hearthline.session import build_session
+from hearthline.sources import layout
 from hearthline.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import data_folder, session_settings, write_tables
@@ -46,6 +47,14 @@ def large_table_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="module")
+def small_row_groups() -> Iterator[None]:
+    """Give small tables as many row groups as large ones have. Parquet closes none before its hundredth row."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "ROW_GROUP_BYTES", 1)
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))

@@ -116,6 +116,19 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for value, in rows]
 
 
+def scanned_rows(result: DataFrame, table: Table) -> int:
+    """How many rows of a warehouse table the Parquet reader hands to Spark, having skipped what it can."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = result.select("*")
+        query.collect()
+        leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    files = [scan for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec"]
+    own = [scan for scan in files if f"/{table.name}/" in scan.relation().location().rootPaths().toString()]
+    assert own, f"The table {table.name} is not read at all."
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 def sql_of(query: Callable) -> str | None:
     """The statement that lies beside a ready-made query, if it has one."""
     module = f"{query.__module__}_sql"
