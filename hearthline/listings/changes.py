@@ -71,11 +71,18 @@ def mark_sold(listings: DataFrame, sold_at: Column) -> DataFrame:
     return _set_where(timed, F.isnotnull("_sold_at"), MARKED_SOLD, **values).drop("_sold_at")
 
 
+def requests_with_keys(requests: DataFrame, action: str) -> DataFrame:
+    """The requests of an action with the `listing_key` that their body names, or null."""
+    own = requests.where(F.col("action") == action)
+    return computed_once(own, listing_key=json_object(F.col("body"))["ListingKey"])
+
+
+def hand_entered(requests: DataFrame) -> DataFrame:
+    """(listing_key, seq, data, updated_at) for every document of a request log that has a key."""
+    puts = requests_with_keys(requests, "listing_put").where(non_empty(F.col("listing_key")))
+    return puts.select("listing_key", "seq", F.col("body").alias("data"), F.col("received_at").alias("updated_at"))
+
+
 def submitted_documents(requests: DataFrame) -> DataFrame:
     """The hand-entered documents of a request log, the last one per key, as incoming rows without promoted columns."""
-    puts = requests.where(F.col("action") == "listing_put")
-    keyed = computed_once(puts, listing_key=json_object(F.col("body"))["ListingKey"])
-    documents = keyed.where(non_empty(F.col("listing_key"))).select(
-        "listing_key", "seq", F.col("body").alias("data"), F.col("received_at").alias("updated_at")
-    )
-    return last_per_key(documents, ["listing_key"], ["seq"]).drop("seq")
+    return last_per_key(hand_entered(requests), ["listing_key"], ["seq"]).drop("seq")

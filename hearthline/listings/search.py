@@ -2,28 +2,34 @@
 
 Criteria read the documents, since promoted columns may be null or stale. Only the status comes from its column,
 because that is where a sync records a sale. A criterion of None or '' is not given.
+The searches take the listings table, or the search table with its stored fields (see search_fields).
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import json_object
 from hearthline.functions.status import SOLD
-from hearthline.functions.text import all_of, any_of, holds, matches_search, number
+from hearthline.functions.text import all_of, any_of, holds, matches_search
 from hearthline.listings.cards import CARD_FIELDS, Agent, with_card_fields
-from hearthline.listings.documents import Key, raw, read_keys, top
+from hearthline.listings.changes import requests_with_keys
+from hearthline.listings.documents import Key, raw, read_keys
 from hearthline.listings.duplicates import current_listings
+from hearthline.listings.search_fields import SEARCH_FIELDS, TEXT_FIELDS, with_search_fields
+from hearthline.operators.fetch import rows_with_keys
 from hearthline.operators.joins import salted_join
 from hearthline.operators.paging import check_page, first_rows, page, with_position
-from hearthline.operators.rows import computed_once, stacked
+from hearthline.operators.rows import stacked
 
 # The largest page of the main search, the simple search and the card search.
 MAX_PAGE, MAX_PRICED_PAGE, MAX_CARDS = 50_000, 500, 100
 DEFAULT_PAGE = 25_000
 
+_AGENT_FIELDS = "doc_agent", "raw_agent"
+
 
 def _given(value: object) -> bool:
     return value is not None and value != ""
@@ -69,11 +75,14 @@ def pinned_order(tie_breaker: str = "id") -> list[Column]:
     return [F.desc("pinned"), *newest_order(tie_breaker)]
 
 
+def _is_pinned(agent_id: str | None) -> Column:
+    return holds(any_of(F.col(name) == F.lit(agent_id) for name in _AGENT_FIELDS))
+
+
 def with_pinned(listings: DataFrame, agent_id: str | None, **keys: Key) -> DataFrame:
     """Add `pinned`, true for the agent's listings in either document shape, and any further document keys."""
-    read = read_keys(listings, _top_agent=top("LIST_AGENT"), _raw_agent=raw("LIST_AGENT"), **keys)
-    pinned = holds(any_of(F.col(name) == F.lit(agent_id) for name in ("_top_agent", "_raw_agent")))
-    return read.withColumn("pinned", pinned).drop("_top_agent", "_raw_agent")
+    read = read_keys(listings, **{name: TEXT_FIELDS[name] for name in _AGENT_FIELDS}, **keys)
+    return read.withColumn("pinned", _is_pinned(agent_id)).drop(*_AGENT_FIELDS)
 
 
 def searchable(listings: DataFrame, agent_id: str | None) -> DataFrame:
@@ -81,20 +90,9 @@ def searchable(listings: DataFrame, agent_id: str | None) -> DataFrame:
 
     The last three are numbers, and 0 where the document has no usable one.
     """
-    read = with_pinned(
-        listings,
-        agent_id,
-        doc_city=top("City"),
-        doc_state=top("StateOrProvince"),
-        doc_price=top("ListPrice"),
-        bedrooms=top("BedroomsTotal"),
-        _bedrooms=top("NO_BEDROOMS"),
-        bathrooms=top("BathroomsTotalInteger"),
-        _bathrooms=top("NO_FULL_BATHS"),
-    )
-    sources = {"price": ["doc_price"], "bedrooms": ["bedrooms", "_bedrooms"], "bathrooms": ["bathrooms", "_bathrooms"]}
-    numbers = {name: F.coalesce(*(number(F.col(text)) for text in texts), F.lit(0)) for name, texts in sources.items()}
-    return read.withColumns(numbers).drop("_bedrooms", "_bathrooms")
+    tested = "doc_city", "doc_state", "doc_price", "price", "bedrooms", "bathrooms"
+    read = with_search_fields(listings, *tested, *_AGENT_FIELDS)
+    return read.withColumn("pinned", _is_pinned(agent_id)).drop(*_AGENT_FIELDS)
 
 
 def filter_listings(listings: DataFrame, criteria: Criteria, agent_id: str | None = None) -> DataFrame:
@@ -144,8 +142,8 @@ def search_priced(
     """One page of the simple search, in which a listing without a usable price fails any price bound."""
     check_page(limit, offset, MAX_PRICED_PAGE)
     _check_bounds(min_price=min_price, max_price=max_price)
-    read = read_keys(listings, doc_city=top("City"), doc_state=top("StateOrProvince"), doc_price=top("ListPrice"))
-    price = number(F.col("doc_price"))
+    read = with_search_fields(listings, "doc_city", "doc_state", "doc_price", "stated_price")
+    price = F.col("stated_price")
     matches = _meets(
         (city, matches_search(F.col("doc_city"), city or "")),
         (state, F.col("doc_state") == state),
@@ -172,24 +170,16 @@ def search_cards(
     Bedrooms must match exactly, and a number of 0 is not given.
     """
     check_page(limit, max_limit=MAX_CARDS)
-    keys = {
-        "_city": top("City"),
-        "_raw_city": raw("CITY"),
-        "_price": top("ListPrice"),
-        "_raw_price": raw("LIST_PRICE"),
-        "_bedrooms": top("BedroomsTotal"),
-        "_raw_bedrooms": raw("NO_BEDROOMS"),
-        "_raw_agent": raw("LIST_AGENT"),
-    }
-    cities, prices, rooms = ([F.col(f"_{name}"), F.col(f"_raw_{name}")] for name in ("city", "price", "bedrooms"))
+    tested = ("doc_city", "raw_city"), ("stated_price", "raw_price"), ("stated_bedrooms", "raw_bedrooms")
+    cities, prices, rooms = ([*map(F.col, names)] for names in tested)
     matches = _meets(
-        (agent_id, F.col("_raw_agent") == agent_id),
+        (agent_id, F.col("raw_agent") == agent_id),
         (city, any_of(matches_search(text, city or "") for text in cities)),
-        (min_price or None, any_of(number(text) >= min_price for text in prices)),
-        (max_price or None, any_of(number(text) <= max_price for text in prices)),
-        (bedrooms or None, any_of(number(text) == bedrooms for text in rooms)),
+        (min_price or None, any_of(price >= min_price for price in prices)),
+        (max_price or None, any_of(price <= max_price for price in prices)),
+        (bedrooms or None, any_of(count == bedrooms for count in rooms)),
     )
-    found = read_keys(listings, **keys).where(matches).drop(*keys)
+    found = with_search_fields(listings, "raw_agent", *chain(*tested)).where(matches).drop(*SEARCH_FIELDS)
     return with_card_fields(latest_listings(found, limit), featured, fields)
 
 
@@ -212,13 +202,15 @@ def featured_quota(
     return with_card_fields(chosen, featured, fields)
 
 
+def fetch_listings(listings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The newest row of each `listing_key` in `keys` that has one. Of a written table, little else is read."""
+    return current_listings(rows_with_keys(listings, keys.select("listing_key"), spread_by="id"))
+
+
 def lookup_listings(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Answer every listing_get request with the newest row of its key, or with `found` false."""
-    gets = requests.where(F.col("action") == "listing_get")
-    asked = computed_once(gets, listing_key=json_object(F.col("body"))["ListingKey"]).select("seq", "listing_key")
-    rows = listings.select("listing_key", "id", "data", "updated_at")
-    wanted = salted_join(rows, asked.select("listing_key").distinct(), ["listing_key"], spread_by="id", how="left_semi")
-    answered = salted_join(asked, current_listings(wanted), ["listing_key"], spread_by="seq")
-    return answered.select(
+    asked = requests_with_keys(requests, "listing_get").select("seq", "listing_key")
+    found = fetch_listings(listings.select("listing_key", "id", "data", "updated_at"), asked)
+    return salted_join(asked, found, ["listing_key"], spread_by="seq").select(
         "seq", F.col("listing_key").alias("requested_key"), F.isnotnull("id").alias("found"), "id", "data", "updated_at"
     )
