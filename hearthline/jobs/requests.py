@@ -1,8 +1,10 @@
 """Apply a log of API requests to the stored tables, and quarantine the requests that are refused.
 
-A job first writes down which requests a run takes, under the label that the run's other writes then carry. So the same
-log, or one that has grown since, can be run again without applying or refusing anything twice. A request that turns up
-late is applied too, unless a later one for the same record has been handled. It is then refused as out_of_order.
+Each run stores an account under its label: the `seq` values seen so far, as merged intervals, and the latest one of each
+record. An account counts once the job's table has the same label. So the same log, or one that has grown since, can be
+run again without applying or refusing anything twice, and the account grows with the log's gaps, not with its length.
+A request that turns up late is applied too, unless a later one for the same record has been handled. It is then
+refused as out_of_order.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,8 +19,10 @@ from hearthline.crm.requests import Applied, is_action, rejections, validate
 from hearthline.functions.json_text import json_object
 from hearthline.functions.text import non_empty
 from hearthline.listings.changes import submitted_documents, upsert_listings
+from hearthline.operators.intervals import outside, to_intervals
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import union_all
+from hearthline.session import concurrently
 from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Table, Warehouse
 
@@ -47,36 +51,47 @@ def _ids_pointed_to(warehouse: Warehouse, requests: DataFrame, column: str, *tab
     return union_all(rows.select(F.col(column).alias("id")) for rows in sources)
 
 
-def _taken_into(taken: Table, table: Table, like: DataFrame) -> DataFrame:
-    """The requests of those runs that got as far as writing the table."""
-    unfinished = {write.label for write in taken.writes()} - {write.label for write in table.writes()}
-    return taken.read(like=like).where(~F.col("run").isin(*unfinished))
+def _last_run(name: str, *tables: Table) -> int:
+    """The number of the job's last run that wrote any of the tables, or 0."""
+    labels = (label.rpartition("-") for table in tables for label in table.labels())
+    return max((int(number) for job, _, number in labels if job == name), default=0)
 
 
 @temporary_scratch()
 def _run(warehouse: Warehouse, job: _Job, requests: DataFrame) -> DataFrame:
     name = ".".join(sorted(job.actions))
-    table, quarantine, taken = (warehouse.table(own) for own in (job.table, QUARANTINE, f"taken_{name}"))
-    runs = len(taken.writes())
-    label = f"{name}-{runs + 1}"
-    own = requests.where(is_action(*job.actions)).withColumn("record", job.record.cast("string"))
-    entries = own.select("seq", "record", F.lit(label).alias("run"))
-    handled, screened = (_taken_into(taken, written, entries) for written in (table, quarantine))
-
-    fresh, refused = own, []
-    if runs:
-        latest = handled.groupBy("record").agg(F.max("seq").alias("latest"))
-        compared = salted_join(own.join(handled, "seq", "left_anti"), latest, ["record"], spread_by="seq")
+    table, quarantine, seen, latest = map(warehouse.table, (job.table, QUARANTINE, f"seen_{name}", f"latest_{name}"))
+    done, label = _last_run(name, table), f"{name}-{_last_run(name, quarantine, seen, latest) + 1}"
+
+    # The requests of all actions count as seen, or else those of other jobs would leave gaps.
+    intervals = seen.written(f"{name}-{done}") if done else None
+    unseen = outside(requests, "seq", intervals) if done else requests
+    fresh = unseen.where(is_action(*job.actions)).withColumn("record", job.record.cast("string"))
+    marks, refused = fresh.select("record", F.col("seq").alias("latest")), []
+    if done:
+        known = latest.written(f"{name}-{done}")
+        compared = salted_join(fresh, known, ["record"], spread_by="seq")
         checked = materialize(validate(compared, out_of_order=F.col("seq") < F.col("latest")), "requests")
-        if checked.isEmpty():
+        if (first := checked.agg(F.min("seq")).first()[0]) is None:
             return table.read() if job.write is Table.replace else table.read().limit(0)
         fresh, refused = checked.where(F.isnull("reason")), [rejections(checked)]
-    taken.append(entries.join(handled, "seq", "left_anti"), label)
-
-    applied = job.apply(table.read(), fresh.select(*requests.columns))
-    # Refusals are decided against the table as it was, so they are stored first.
-    quarantine.append(union_all([applied.rejected, *refused]).join(screened, "seq", "left_anti"), label)
-    return job.write(table, applied.rows, label)
+        marks = known.union(checked.select("record", "seq"))
+
+    def apply() -> DataFrame:
+        applied = job.apply(table.read(), fresh.select(*requests.columns))
+        rejected = union_all([applied.rejected, *refused])
+        # Refusals are decided against the table as it was, so they are stored first. A stopped run may have stored some.
+        stored = quarantine.read(like=rejected).where(F.col("seq") >= first if done else F.lit(True))
+        quarantine.append(rejected.join(stored, "seq", "left_anti"), label)
+        return applied.rows
+
+    rows, *_ = concurrently(
+        warehouse.spark,
+        apply,
+        lambda: seen.replace(to_intervals(unseen.select("seq"), intervals), label),
+        lambda: latest.replace(marks.dropna().groupBy("record").agg(F.max("latest").alias("latest")), label),
+    )
+    return job.write(table, rows, label)
 
 
 def update_contacts(

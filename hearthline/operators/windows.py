@@ -95,6 +95,27 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **values:
     return _with_carried(_sliced(rows, group, order), totals, carried).select(*rows.columns, *sums)
 
 
+def running_max(rows: DataFrame, group: Sequence[str], order: Order, *columns: str) -> DataFrame:
+    """Replace each of the columns by its greatest non-null value among the group's rows up to the current one."""
+    totals = {f"_top_{name}": F.max(name) for name in columns}
+    carried = {f"_before_{name}": F.max(f"_top_{name}") for name in columns}
+    so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tops = {name: F.greatest(f"_before_{name}", F.max(name).over(so_far)).alias(name) for name in columns}
+    return _with_carried(_sliced(rows, group, order), totals, carried).select(*(tops.get(own, own) for own in rows.columns))
+
+
+def as_of_join(rows: DataFrame, events: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+    """Add to each row the events' further columns, each at its greatest among the group's events up to the row's time.
+
+    So a struct that starts with the time comes from the latest event. Rows and events are merged into one order and
+    never paired, which keeps a group with many of both linear.
+    """
+    added = [name for name in events.columns if name not in (*group, time)]
+    asking, told = rows.withColumn("_asks", F.lit(True)), events.withColumn("_asks", F.lit(False))
+    merged = running_max(asking.unionByName(told, allowMissingColumns=True), group, [time, "_asks"], *added)
+    return merged.where("_asks").select(*rows.columns, *added)
+
+
 def numbered(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add `position`, which counts each group's rows from 1. Without group columns it counts the whole table."""
     return running_sums(rows, group, order, position=F.lit(1))

@@ -98,6 +98,25 @@ def test_a_late_update_is_applied_unless_its_record_has_moved_on(spark, warehous
     assert _refused(warehouse) == [(0, "out_of_order", 409)]
 
 
+def test_the_account_of_a_job_follows_the_gaps_of_the_log_and_not_its_length(spark, warehouse_of):
+    warehouse, accounts = warehouse_of(crm_notes=[{"id": 1}]), []
+    log = [request(seq, "note_update" if seq % 2 else "contact_get", {"content": str(seq)}, note_id=1) for seq in range(900)]
+    for known in (log[:300], log[:401] + log[402:600], log):
+        jobs.update_notes(warehouse, _log(spark, *known))
+        accounts.append(values(warehouse.table("seen_note_delete.note_update").read(), "low", "high"))
+    assert accounts == [[(0, 299)], [(0, 400), (402, 599)], [(0, 899)]]
+    assert values(warehouse.table("latest_note_delete.note_update").read(), "record", "latest") == [("1", 899)]
+    assert _refused(warehouse) == [(401, "out_of_order", 409)]
+
+
+def test_a_run_that_stops_before_its_account_refuses_nothing_twice(spark, warehouse_of):
+    warehouse, log = warehouse_of(), [request(seq, "note_delete", note_id=seq) for seq in (1, 2)]
+    with failing_write("seen_note_delete.note_update"), pytest.raises(OSError):
+        jobs.update_notes(warehouse, _log(spark, log[0]))
+    jobs.update_notes(warehouse, _log(spark, *log))
+    assert _refused(warehouse) == [(1, "not_found", 404), (2, "not_found", 404)]
+
+
 def test_a_body_with_trailing_text_is_refused(spark, warehouse_of):
     warehouse, tails = warehouse_of(crm_contacts=[{"id": 1}]), [" \n", "]}", "] junk {}", ',{"seal":""}] {}', ",{}"]
     log = [request(seq, "note_add", '{"content":"x"}' + tail, contact_id=1) for seq, tail in enumerate(tails)]
