@@ -1,20 +1,41 @@
 """A relational database as the source or the target of a table copy, through JDBC."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hearthline.schemas import PRIMARY_KEYS
 
+# The type of a text key in the tables that a copy creates.
+TEXT_KEY = "VARCHAR(1000)"
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    if isinstance(value, int | Decimal):
+        return f"{Decimal(value):f}"
+    raise TypeError(f"A key must consist of text, integers or decimals, not of {type(value).__name__}.")
+
+
+def _at_least(columns: Sequence[str], values: Sequence) -> str:
+    """The condition that a key does not come before the given one."""
+    column, value = columns[0], _literal(values[0])
+    if len(columns) == 1:
+        return f"{column} >= {value}"
+    return f"{column} >= {value} AND ({column} > {value} OR {_at_least(columns[1:], values[1:])})"
+
 
 @dataclass(frozen=True)
 class Database:
     """A database with the same `table` method as a warehouse.
 
     `options` go to Spark's JDBC source, such as the user and the password. Reads and writes use up to `connections`
-    connections. A table is read in parallel ranges of its first key column, which must be an integer.
+    connections. A table is read in parallel ranges that are cut at the quantiles of its key, in standard SQL.
     """
 
     spark: SparkSession
@@ -45,18 +66,39 @@ class DatabaseTable:
         """Create the table with the columns of `like`, unless it exists."""
         self.append(like.limit(0))
 
+    def _first_row(self, query: str) -> Row | None:
+        options = self._options() | {"dbtable": f"({query}) answer"}
+        return self.database.spark.read.format("jdbc").options(**options, pushDownLimit=False).load().first()
+
+    def key_ranges(self) -> list[str]:
+        """Conditions that deal the rows into at most `connections` parts of about equal size, each row into one.
+
+        The database finds the cuts, by stepping through its key in its own collation. So they suit any spread of keys,
+        and no other row leaves it. Rows with a null in their key belong to the first part.
+        """
+        database = self.database
+        dialect = database.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+        columns = [dialect.quoteIdentifier(name) for name in database.keys[self.name]]
+        key, keyed = ", ".join(columns), " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        rows = self._first_row(f"SELECT COUNT(*) AS total FROM {self.name} WHERE {keyed}")[0]
+        step, onwards = max(math.ceil(rows / database.connections), 1), [keyed]
+        for _ in range(database.connections - 1):
+            rest = f"SELECT {key} FROM {self.name} WHERE {onwards[-1]} ORDER BY {key}"
+            if (cut := self._first_row(f"{rest} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY")) is None:
+                break
+            onwards.append(f"{keyed} AND {_at_least(columns, cut)}")
+        return [f"({start}) AND NOT ({stop})" for start, stop in pairwise(["1 = 1", *onwards[1:], "1 = 0"])]
+
     def read(self) -> DataFrame:
         """The rows that the table holds at the time they are used."""
-        reader = self.database.spark.read.format("jdbc").options(**self._options())
-        key = self.database.keys[self.name][0]
-        low, high = reader.load().agg(F.min(key), F.max(key)).first()
-        if low is None:
-            return reader.load()
-        return reader.options(
-            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.database.connections
-        ).load()
+        return self.database.spark.read.jdbc(
+            self.database.url, self.name, predicates=self.key_ranges(), properties=self._options()
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Insert the rows. Each connection commits its share in one transaction."""
         writer = rows.write.format("jdbc").options(**self._options(), numPartitions=self.database.connections)
+        # Some databases cannot compare values of the type that Spark would give a new text column.
+        if texts := [name for name, kind in rows.dtypes if kind == "string" and name in self.database.keys[self.name]]:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"`{name}` {TEXT_KEY}" for name in texts))
         writer.mode("append").save()

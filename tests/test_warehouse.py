@@ -96,3 +96,26 @@ def test_tables_survive_a_trip_through_a_database(spark, tmp_path):
     assert values(copy_tables(source, database, keys), "inserted_rows") == [0]
     copy_tables(database, back, keys)
     assert_same_rows(rows_of(back.table("crm_contacts").read()), rows_of(source.table("crm_contacts").read()))
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        ["if(id < 390, id, id * 1000000000000) AS sparse"],
+        ["concat(element_at(array('é', 'O', 'o'), int(id % 3) + 1), chr(39), ' -- ', id) AS name"],
+        ["if(id < 300, 7, id) AS hot", "if(id % 100 = 0, NULL, id) AS rest"],
+    ],
+    ids=["sparse", "text", "hot first column and nulls"],
+)
+def test_a_database_table_is_read_in_even_parts_whatever_its_keys(spark, tmp_path, key):
+    rows = spark.range(400).selectExpr(*key, "id AS payload")
+    # Derby runs inside the JVM of the test and opens no port.
+    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", keys={"keyed": rows.columns[:-1]}, connections=4)
+    table = database.table("keyed")
+    table.create(rows)
+    assert table.read().isEmpty()
+    table.append(rows)
+    read = table.read()
+    assert_same_rows(rows_of(read), rows_of(rows))
+    sizes = values(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 4
