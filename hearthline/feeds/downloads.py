@@ -28,14 +28,19 @@ def download_order() -> list[Column]:
     return [F.unix_micros("landed_at"), _type_rank(), F.col("file_id")]
 
 
+def sync_order() -> list[Column]:
+    """The order in which the downloads of all files are synced one by one."""
+    micros, rank, file_id = download_order()
+    return [micros, rank, F.col("file_name"), file_id]
+
+
 def synced_after(downloads: DataFrame) -> Column:
     """Whether a row of the download log is due after the first of the downloads. Scans skip earlier drops by it."""
-    micros, rank, file_id = download_order()
-    first = downloads.agg(F.min(F.struct(micros, rank, "file_name", file_id))).first()[0]
+    first = downloads.agg(F.min(F.struct(*sync_order()))).first()[0]
     if first is None:
         return F.lit(False)
     kind = "struct<micros long, rank int, name string, id long>"
-    later = F.struct(micros, rank, "file_name", file_id).cast(kind) > F.struct(*map(F.lit, first)).cast(kind)
+    later = F.struct(*sync_order()).cast(kind) > F.struct(*map(F.lit, first)).cast(kind)
     return (F.col("landed_micros") >= first[0]) & later
 
 

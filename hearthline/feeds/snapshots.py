@@ -52,14 +52,19 @@ def repeated_keys(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def archived_downloads(feed_rows: DataFrame, run_at: datetime, keep_days: int = RETENTION_DAYS) -> DataFrame:
-    """One row per archived download, `expired` if its last row arrived more than `keep_days` before the run."""
+def cutoff_at(run_at: datetime, keep_days: int) -> datetime:
+    """The time before which a cleanup removes downloads."""
     if keep_days < 0:
         raise ValueError(f"The days to keep must not be negative, but are {keep_days}.")
+    return run_at - timedelta(days=keep_days)
+
+
+def archived_downloads(feed_rows: DataFrame, run_at: datetime, keep_days: int = RETENTION_DAYS) -> DataFrame:
+    """One row per archived download, `expired` if its last row arrived more than `keep_days` before the run."""
     downloads = feed_rows.groupBy(*_DOWNLOAD).agg(
         F.max("received_at").alias("received_at"), F.count("*").alias("row_count")
     )
-    return downloads.withColumn("expired", F.col("received_at") < instant(run_at - timedelta(days=keep_days)))
+    return downloads.withColumn("expired", F.col("received_at") < instant(cutoff_at(run_at, keep_days)))
 
 
 def retained_rows(feed_rows: DataFrame, downloads: DataFrame) -> DataFrame:

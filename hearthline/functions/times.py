@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_MICROSECOND = timedelta(microseconds=1)
+MICROSECOND = timedelta(microseconds=1)
 _DATE_OR_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds since 1970. A datetime without a zone is taken as UTC."""
+    return ((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH) // MICROSECOND
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A datetime without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - EPOCH) // _MICROSECOND))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def utc_text(time: Column, separator: str = "T") -> Column:
@@ -35,9 +39,9 @@ def parse_utc(text: Column) -> Column:
 def period_start(time: Column, length: timedelta, offset: timedelta = timedelta()) -> Column:
     """The start of the period that holds the time. Periods begin at midnight UTC plus the offset."""
     micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros - offset // _MICROSECOND, F.lit(length // _MICROSECOND)))
+    return F.timestamp_micros(micros - F.pmod(micros - offset // MICROSECOND, F.lit(length // MICROSECOND)))
 
 
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     """The time from start to end in the given unit, with its fraction."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / (unit // _MICROSECOND)
+    return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import DOWNLOAD, chosen_files, one_download_per_drop, synced_after
 from hearthline.feeds.ledger import FAILED, SUPERSEDED, changed_files, download_states, hashed, record_files
+from hearthline.jobs.discovery import unseen_files
 from hearthline.jobs.history import logged_run
 from hearthline.listings.sync import FeedChanges, apply_changes, changes_from, sync_records, sync_summary
 from hearthline.operators.rows import replace_keys
 from hearthline.session import concurrently
-from hearthline.sources.folders import FeedSource, feed_files_from
+from hearthline.sources.folders import FeedFolder, FeedSource, feed_files_from
 from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 
@@ -36,16 +37,26 @@ class SyncReport(NamedTuple):
 
 
 def waiting_drops(warehouse: Warehouse, source: FeedSource) -> DataFrame:
-    """The files that no sync has seen, however early their drop, and any synced files that have overtaken them."""
+    """The files that no sync has seen, however early their drop, and any synced files that have overtaken them.
+
+    Of a download folder, only the subfolders that can hold such files are listed.
+    """
     log = warehouse.table(DOWNLOAD_LOG)
+    if not log.exists():
+        return feed_files_from(warehouse.spark, source)
+    logged, about = log.read(), [*DOWNLOAD, "landed_at", "feed_type"]
 
-    def waiting(files: DataFrame) -> DataFrame:
-        listed = files.select(*DOWNLOAD, "landed_at", "feed_type")
-        unseen = materialize(listed.join(log.read(), DOWNLOAD, "left_anti"), "downloads")
-        overtaking = log.read().where(F.isnotnull("hash") & synced_after(unseen)).select(*unseen.columns)
-        return chosen_files(files, materialize(unseen.union(overtaking), "downloads"))
+    def overtaking(unseen: DataFrame) -> DataFrame:
+        return logged.where(F.isnotnull("hash") & synced_after(unseen))
 
-    return feed_files_from(warehouse.spark, source, waiting if log.exists() else None)
+    if isinstance(source, DataFrame):
+        unseen = materialize(source.select(*about).join(logged, DOWNLOAD, "left_anti"), "downloads")
+        return chosen_files(source, materialize(unseen.union(overtaking(unseen).select(*about)), "downloads"))
+    folder = FeedFolder(source) if isinstance(source, str) else source
+    unseen = unseen_files(warehouse, folder, logged)
+    synced = overtaking(unseen)
+    again = folder.around(synced).listing(warehouse.spark).join(synced, DOWNLOAD, "left_semi")
+    return folder.open(materialize(unseen.unionByName(again), "folder"))
 
 
 def rewind(warehouse: Warehouse, arrived: DataFrame, label: str | None) -> tuple[DataFrame, DataFrame | None]:
@@ -118,12 +129,12 @@ def sync_drops(warehouse: Warehouse, source: FeedSource, job: str = "feed_sync")
             due = arrived.unionByName(given.join(overtaking, DOWNLOAD, "left_semi"))
 
         states = materialize(download_states(one_download_per_drop(due), ledger), "download-states")
-        changes = changes_from(materialize(sync_records(changed_files(files, states)), "records"))
+        changes, supplies = changes_from(materialize(sync_records(changed_files(files, states)), "records"))
         listings = write_listings(warehouse, changes, label, replay)
 
         unseen = arrived.drop("hash").join(states.select(*DOWNLOAD, "hash", "state"), DOWNLOAD, "left")
         fates = unseen.fillna({"state": SUPERSEDED})
-        summary = sync_summary(listings, changes, fates if replay else states)
+        summary = sync_summary(listings, supplies, fates if replay else states)
         summaries, *_ = concurrently(
             warehouse.spark,
             lambda: warehouse.table(SUMMARIES).append(summary, label),

@@ -33,49 +33,45 @@ from hearthline.operators.rows import last_per_key
 from hearthline.operators.windows import with_previous
 from hearthline.sources.scratch import materialize
 
-_VERSION = [*DOWNLOAD, "feed_type", "landed_at"]
+# The columns that identify a download and give its place in the order of syncing.
+VERSION = [*DOWNLOAD, "feed_type", "landed_at"]
 
 
 class FeedChanges(NamedTuple):
     """What the changed files of one drop or several hold."""
 
-    records: DataFrame  # Their keyed records.
-    supplies: DataFrame  # The narrow columns of the last record per key and drop; `final` marks each key's very last.
+    last_records: DataFrame  # The last record of each key, with the time at which its file was `replaced_at`.
     versions: DataFrame  # The downloads that have keyed records, and so retire what they lack.
 
 
-def sync_records(files: DataFrame, *keep: str) -> DataFrame:
-    """The keyed records of the files, with the columns that a sync needs and those of the files named in `keep`."""
+def sync_records(files: DataFrame) -> DataFrame:
+    """The keyed records of the files, with the columns that a sync needs."""
     status = F.col("status").alias("listingstatus")
-    return keyed_records(files, ["STATUS"]).select(*_VERSION, *keep, "record_no", "listing_key", status, "fields")
+    return keyed_records(files, ["STATUS"]).select(*VERSION, "record_no", "listing_key", status, "fields")
 
 
-def changes_from(records: DataFrame, caused_by: DataFrame | None = None) -> FeedChanges:
-    """Work out, on narrow columns, which of the stored sync records count and when their files were replaced.
+def file_versions(downloads: DataFrame) -> DataFrame:
+    """Store downloads that have keyed records with `replaced_at`, the time of the next one of their file."""
+    backwards = [highest_first(key) for key in download_order()]
+    return materialize(with_previous(downloads, ["file_name"], backwards, "landed_at", "replaced_at"), "file-versions")
+
 
-    If some of the records have been applied before, `caused_by` names the files that are new. Only the keys that
-    those files have held, and only the listings that came from them, can then change.
+def changes_from(records: DataFrame) -> tuple[FeedChanges, DataFrame]:
+    """The changes that stored sync records make, and their *supplies*: the last record per key and drop, without fields.
+
+    Which records count is worked out on narrow columns.
     """
-    backwards = [highest_first(key) for key in download_order()]
-    chained = with_previous(records.select(*_VERSION).distinct(), ["file_name"], backwards, "landed_at", "replaced_at")
-    versions = materialize(chained, "file-versions")
+    versions, place = file_versions(records.select(*VERSION).distinct()), [*DOWNLOAD, "record_no"]
     narrow = salted_join(records.drop("fields"), versions.select(*DOWNLOAD, "replaced_at"), DOWNLOAD, "record_no")
-    if caused_by is not None:
-        names = caused_by.select("file_name").distinct()
-        versions = versions.join(names, "file_name", "left_semi")
-        own = salted_join(records.drop("fields"), names, ["file_name"], "record_no", "left_semi")
-        keys = materialize(own.select("listing_key").distinct(), "affected-keys")
-        narrow = salted_join(narrow, keys, ["listing_key"], F.struct("file_id", "record_no"), "left_semi")
     last = last_per_key(narrow, ["listing_key", "landed_at"], feed_order())
     final = F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("listing_key"))
-    return FeedChanges(records, materialize(last.withColumn("final", final), "supplies"), versions)
+    supplies = materialize(last.withColumn("final", final), "supplies")
+    return FeedChanges(records.join(supplies.where("final").select(*place, "replaced_at"), place), versions), supplies
 
 
 def _incoming(changes: FeedChanges) -> DataFrame:
     """The listing row of each supplied key, already retired if its last file has been replaced since."""
-    place = [*DOWNLOAD, "record_no"]
-    last = changes.records.join(changes.supplies.where("final").select(*place, "replaced_at"), place)
-    supplied = to_listings(last, Shape.NESTED, F.col("landed_at"), "replaced_at").drop("listingkey")
+    supplied = to_listings(changes.last_records, Shape.NESTED, F.col("landed_at"), "replaced_at").drop("listingkey")
     return mark_sold(supplied, F.when(is_unsold(), F.col("replaced_at"))).drop("replaced_at")
 
 
@@ -104,19 +100,19 @@ def apply_changes(current: DataFrame, changes: FeedChanges | None, replay: bool
     return stored.unionByName(new_listings(incoming, current), allowMissingColumns=True)
 
 
-def _key_events(synced: DataFrame, changes: FeedChanges) -> DataFrame:
+def _key_events(synced: DataFrame, supplies: DataFrame) -> DataFrame:
     """One row (event, landed_at) per key and drop in which the key is created, updated or marked sold.
 
     Stored rows enter as supplies without a time. After grouping, a key has at most two rows per drop.
     """
     landed_at, replaced_at = F.col("landed_at"), F.col("replaced_at")
     stored = synced.where(F.col("outcome") != CREATED).selectExpr("listing_key", "source_replaced_at AS replaced_at")
-    supplies = changes.supplies.select("listing_key", landed_at, F.when(is_unsold(), replaced_at).alias("replaced_at"))
+    timed = supplies.select("listing_key", landed_at, F.when(is_unsold(), replaced_at).alias("replaced_at"))
 
     backwards = Window.partitionBy("listing_key").orderBy(F.desc_nulls_last(landed_at))
     next_supply = F.min(landed_at).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     is_first = F.lead("listing_key").over(backwards).isNull()
-    events = supplies.unionByName(stored.distinct(), allowMissingColumns=True).select(
+    events = timed.unionByName(stored.distinct(), allowMissingColumns=True).select(
         F.when(is_first, landed_at).alias(CREATED),
         F.when(~is_first, landed_at).alias(UPDATED),
         F.when(~holds(next_supply <= replaced_at), replaced_at).alias(MARKED_SOLD),
@@ -124,12 +120,12 @@ def _key_events(synced: DataFrame, changes: FeedChanges) -> DataFrame:
     return events.unpivot([], events.columns, "event", "landed_at").dropna()
 
 
-def sync_summary(synced: DataFrame, changes: FeedChanges, states: DataFrame) -> DataFrame:
+def sync_summary(synced: DataFrame, supplies: DataFrame, states: DataFrame) -> DataFrame:
     """One row per drop of `states`: its files by state, and the distinct keys that it creates, updates and marks sold.
 
     `synced` is the result of apply_changes, of which only narrow columns are read.
     """
-    events = _key_events(synced, changes).union(states.select("state", "landed_at"))
+    events = _key_events(synced, supplies).union(states.select("state", "landed_at"))
     outcomes = (CREATED, UPDATED, MARKED_SOLD)
     names = {state: f"files_{state}" for state in (PROCESSED, SKIPPED, FAILED)} | dict(zip(outcomes, outcomes))
     counts = (F.count_if(F.col("event") == event).alias(name) for event, name in names.items())

@@ -1,13 +1,15 @@
 """Statistics over the run history of scheduled jobs (the sync_runs table)."""
 
-from datetime import timedelta
+import math
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.times import period_start
+from hearthline.functions.times import EPOCH, MICROSECOND, period_start
 from hearthline.operators.paging import check_page, top_per_group
-from hearthline.operators.windows import rolling, running_sums
+from hearthline.operators.windows import rolling, running_sums, with_previous
 
 SUCCESS, FAILED = "success", "failed"
 
@@ -16,6 +18,10 @@ DAILY_RESET = timedelta(hours=2)
 
 MAX_RECENT_RUNS = 100
 
+# How often the jobs whose names start with each prefix are due, and how late a run may start without counting as missed.
+SCHEDULES = {"sync_": timedelta(hours=1), "cleanup_": timedelta(days=1)}
+GRACE = timedelta(minutes=5)
+
 _RUN_ORDER = ["started_at", "run_id"]
 
 
@@ -24,6 +30,11 @@ def operating_day(time: Column) -> Column:
     return period_start(time, timedelta(days=1), DAILY_RESET)
 
 
+def last_reset(moment: datetime) -> datetime:
+    """The latest daily reset at or before a moment that has a time zone."""
+    return moment - (moment - EPOCH - DAILY_RESET) % timedelta(days=1)
+
+
 def _of(status: str, column: str) -> Column:
     return F.when(F.col("status") == status, F.col(column))
 
@@ -85,3 +96,43 @@ def recent_runs(runs: DataFrame, limit: int = 10) -> DataFrame:
     check_page(limit, max_limit=MAX_RECENT_RUNS)
     last = top_per_group(runs, ["job"], [F.desc(column) for column in _RUN_ORDER], limit)
     return last.withColumn("position", F.row_number().over(Window.partitionBy("job").orderBy(*_RUN_ORDER)))
+
+
+def _overlaps(runs: DataFrame) -> DataFrame:
+    """(run_id, still_running) for the runs that start before an earlier run of their job has ended.
+
+    Each run steps a counter up when it starts and down when it ends, so runs are never paired.
+    """
+    start, duration = F.unix_micros("started_at"), F.col("duration")
+    micros = F.when((duration > 0) & (duration < math.inf), F.round(F.least(duration * 1e6, F.lit(2.0**62))).cast("long"))
+    length = F.zeroifnull(micros)
+
+    def event(at: Column, step: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(step > 0).alias("starts"), F.when(length > 0, step).otherwise(0).alias("step"))
+
+    events = runs.select("job", "run_id", F.inline(F.array(event(start, 1), event(start + length, -1))))
+    counted = running_sums(events, ["job"], ["at", "starts", "run_id"], running=F.col("step"))
+    return counted.where("starts AND running > step").selectExpr("run_id", "running - step AS still_running")
+
+
+def schedule_audit(runs: DataFrame, schedules: Mapping[str, timedelta] = SCHEDULES, grace: timedelta = GRACE) -> DataFrame:
+    """The runs before which their job missed any, and those that started while it was still running.
+
+    `missed_runs` counts the due times since the previous start that passed by more than the grace. A job without a
+    schedule misses none. A negative or non-finite duration counts as 0.
+    """
+    named = runs.select("run_id", "job", "started_at", F.struct(*_RUN_ORDER).alias("run"))
+    chained = with_previous(named, ["job"], _RUN_ORDER, "run", "previous")
+    gap = F.unix_micros("started_at") - F.unix_micros("previous.started_at")
+    due = (F.when(F.col("job").startswith(prefix), every // MICROSECOND) for prefix, every in schedules.items())
+    missed = F.call_function("div", gap - grace // MICROSECOND - 1, F.coalesce(*due, F.lit(None)).cast("long"))
+    audited = chained.join(_overlaps(runs), "run_id", "left").select(
+        "run_id",
+        "job",
+        "started_at",
+        F.col("previous.run_id").alias("previous_run_id"),
+        (gap / 1e6).alias("gap_seconds"),
+        F.greatest(missed, F.lit(0)).alias("missed_runs"),
+        F.zeroifnull("still_running").alias("still_running"),
+    )
+    return audited.where("missed_runs > 0 OR still_running > 0")

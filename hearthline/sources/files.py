@@ -1,12 +1,25 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
 import re
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class Entry(NamedTuple):
+    """A file or a folder, and when it was last modified."""
+
+    path: str
+    is_folder: bool
+    millis: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -18,6 +31,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def matching_entries(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    statuses = file_system.globStatus(path) or ()
+    return [Entry(own.getPath().toString(), own.isDirectory(), own.getModificationTime()) for own in statuses]
+
+
+def children(spark: SparkSession, folder: str) -> list[Entry]:
+    """What a folder holds, but for the names that Spark takes for hidden."""
+    return matching_entries(spark, f"{literal_path(folder)}/[^._]*")
+
+
+def parent_folder(path: Column) -> Column:
+    """The folder in which a path lies."""
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
 def literal_path(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -30,9 +60,11 @@ def plain_path(uri: Column) -> Column:
 
 
 def input_files(scan: DataFrame) -> DataFrame:
-    """The `path` of every file that Spark has listed for a scan."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(plain_path(F.col("uri")).alias("path"))
+    """The `path` of every file that Spark has listed for a scan. The list does not pass through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(plain_path(F.col("value")).alias("path"))
 
 
 def modified_millis(spark: SparkSession, files: list[str]) -> list[int]:

@@ -5,12 +5,13 @@ a subfolder named for its time in UTC, such as `20250414T010000`. A file outside
 of the hour in which it was last modified. An empty file has empty content, and an unreadable one is a failed download.
 """
 
+import re
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 from hashlib import md5
-from itertools import groupby
-from typing import NamedTuple
+from itertools import accumulate, groupby
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,12 +23,22 @@ from pyspark.sql import functions as F
 from hearthline.functions.times import period_start
 from hearthline.schemas import FEED_TYPES
 from hearthline.session import side_by_side
-from hearthline.sources.files import input_files, literal_path, modified_millis, plain_path
+from hearthline.sources.files import (
+    Entry,
+    children,
+    input_files,
+    literal_path,
+    matching_entries,
+    modified_millis,
+    parent_folder,
+    plain_path,
+)
 from hearthline.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 32 * 2**20
 EMPTY_HASH = md5(b"").hexdigest()
 
+_DROP_NAME = "[0-9]{8}T[0-9]{6}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FEED_NAMES = {"pathGlobFilter": "idx_{" + ",".join(FEED_TYPES).lower() + "}{.txt,_*.txt}", "recursiveFileLookup": True}
 _TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
@@ -81,9 +92,36 @@ class FeedFolder(NamedTuple):
 
     path: str
     large_bytes: int = LARGE_FILE_BYTES
+    parts: tuple[str, ...] | None = None  # If given, only these files and subfolders are looked at.
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_FEED_NAMES, **_TOLERANT).load(self.path)
+        reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_FEED_NAMES, **_TOLERANT)
+        return reader.load(self.path if self.parts is None else [*map(literal_path, self.parts)])
+
+    def entries(self, spark: SparkSession) -> Iterator[Entry]:
+        """The folders of the drops, which are not opened, and the files that lie outside them."""
+        if not (pending := matching_entries(spark, self.path)):
+            raise FileNotFoundError(f"There is no download folder at {self.path}.")
+        while pending:
+            entry = pending.pop()
+            if entry.is_folder and not re.fullmatch(_DROP_NAME, entry.name):
+                pending += children(spark, entry.path)
+            else:
+                yield entry
+
+    def within(self, entries: Iterable[Entry]) -> Self:
+        """The folder, narrowed to some of its entries."""
+        return self._replace(parts=tuple(entry.path for entry in entries))
+
+    def around(self, downloads: DataFrame) -> Self:
+        """The folder, narrowed to the subfolders that hold the `file_path` of any of the downloads."""
+        parents = {path for path, in downloads.select(parent_folder(F.col("file_path"))).distinct().collect()}
+        above = {folder for path in parents for folder in accumulate(path.split("/"), "{}/{}".format)}
+        return self.within(
+            entry
+            for entry in self.entries(downloads.sparkSession)
+            if (entry.path in above if entry.is_folder else entry.path.rpartition("/")[0] in parents)
+        )
 
     def arrivals(self, spark: SparkSession) -> DataFrame:
         """A stream that has a batch whenever a new path appears. So every drop must land in a new subfolder."""
@@ -99,7 +137,7 @@ class FeedFolder(NamedTuple):
         dated = spark.createDataFrame(pa.table(times)).select("path", F.timestamp_millis("millis"), F.lit(0))
 
         name = F.substring_index("path", "/", -1)
-        folder = F.regexp_extract("path", "/([0-9]{8}T[0-9]{6})/[^/]+$", 1)
+        folder = F.regexp_extract("path", f"/({_DROP_NAME})/[^/]+$", 1)
         named_time = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
         return scan.union(dated).select(
             F.xxhash64("path", "modificationTime", "length").alias("file_id"),
@@ -112,18 +150,21 @@ class FeedFolder(NamedTuple):
         )
 
     def read(self, spark: SparkSession, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The files as rows of feed_files, with their `file_path` and `hash`, which is null if they cannot be read.
+        """Open all files, or those rows of the listing that `choose` picks."""
+        return self.open(materialize(choose(self.listing(spark)) if choose else self.listing(spark), "folder"))
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Stored rows of the listing as rows of feed_files, with `file_path` and `hash`, which is null if unreadable.
 
-        `choose` picks rows of the listing before any file is opened. A large file has a `large_path` in place of its
-        content, and many tasks read it when it is parsed. `marked` says that it starts with a byte order mark.
+        A large file has a `large_path` in place of its content, and many tasks read it when it is parsed. `marked` says
+        that it starts with a byte order mark.
         """
-        listed = materialize(choose(self.listing(spark)) if choose else self.listing(spark), "folder")
-        is_large = F.col("length") > self.large_bytes
+        spark, is_large = listed.sparkSession, F.col("length") > self.large_bytes
         oldest, large = listed.agg(
             F.min(F.unix_micros("modificationTime")), F.collect_list(F.when(is_large, F.col("file_path")))
         ).first()
         recent = F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-        small = self._scan(spark).where(recent & ~is_large)
+        small = self.around(listed)._scan(spark).where(recent & ~is_large)
         contents = small.select(F.col("path").alias("file_path"), F.md5("content").alias("hash"), "content")
 
         hashes = contents.select("file_path", "hash", F.lit(False).alias("marked"))
@@ -151,7 +192,7 @@ FeedSource = DataFrame | FeedFolder | str
 
 
 def read_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """All feed files under a folder; see FeedFolder.read."""
+    """All feed files under a folder; see FeedFolder.open."""
     return FeedFolder(folder, large_bytes).read(spark)
 
 

@@ -1,92 +1,55 @@
 """Keep the listings table and the file ledger current as feed files arrive, in whatever order.
 
-A stream cannot go back for a file, so it archives the parsed records of each content that a file takes on. An
-unchanged download adds nothing. A batch that is next in line reads no older part of the archive. A late one reads it
-from the time that it needs, and applies again only the keys that its own files have held.
+Each batch adds its new contents to an archive, and derives its changes from there. A batch that is next in line reads
+only the contents that it brings back. A late one applies again just the keys that its own files have held.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthline.feeds.downloads import DOWNLOAD, chosen_files
-from hearthline.feeds.ledger import PROCESSED, download_states, hashed, record_files, with_hash
+from hearthline.feeds.downloads import DOWNLOAD
+from hearthline.feeds.ledger import download_states, hashed, record_files
+from hearthline.feeds.snapshots import cutoff_at
 from hearthline.jobs import sync
+from hearthline.jobs.discovery import unseen_files
 from hearthline.jobs.history import logged_run
-from hearthline.listings.sync import changes_from, sync_records
-from hearthline.operators.joins import salted_join
-from hearthline.operators.rows import first_per_key
+from hearthline.runs import last_reset
 from hearthline.session import concurrently
 from hearthline.sources.folders import FeedFolder
 from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming.batches import start_stream
+from hearthline.streaming.archive import FeedArchive
+from hearthline.streaming.batches import close_journal, start_stream
+from hearthline.streaming.retention import STREAM, advance_cutoff, begin_baseline, in_time
 
-STREAM = "feed-sync"
 HOURLY = timedelta(hours=1)
 
-# The stream's own tables: the records of each content, and the files of a download folder that each batch took.
-ARCHIVE, TAKEN_FILES = "synced_records", "taken_files"
+# The files of a download folder that each batch took.
+TAKEN_FILES = "taken_files"
 
-_CONTENT = ["file_name", "hash"]
-
-
-def _unarchived(states: DataFrame, first_entries: DataFrame) -> DataFrame:
-    """One download for each content that the archive may lack.
-
-    A download that is skipped for matching the first ledger is among them, since a late file can turn it into a change.
-    """
-    changed = states.where(F.col("state") == PROCESSED)
-    return first_per_key(changed.unionByName(states.join(first_entries, _CONTENT, "left_semi")), _CONTENT, ["file_id"])
-
-
-def _records_of(downloads: DataFrame, archived: DataFrame, copies: DataFrame) -> DataFrame:
-    """The archived records of each download's content, as its own. `copies` names one archived download per content."""
-    held = downloads.join(copies.select(*_CONTENT, F.col("file_id").alias("copy_id")), _CONTENT)
-    owners = materialize(held.select(*DOWNLOAD, "copy_id", "feed_type", "landed_at"), "downloads")
-    records = archived.withColumnRenamed("file_id", "copy_id").drop("hash", "feed_type", "landed_at", "landed_micros")
-    return salted_join(records, owners, ["file_name", "copy_id"], spread_by="record_no", how="inner")
-
-
-def _archive_since(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
-    """The archive from the first time that any of the downloads' contents landed."""
-    alike = warehouse.table(sync.DOWNLOAD_LOG).read().join(downloads, _CONTENT, "left_semi")
-    times = alike.select("landed_micros").union(downloads.select(F.unix_micros("landed_at")))
-    since = times.agg(F.min("landed_micros")).first()[0]
-    return warehouse.table(ARCHIVE).read().where(F.col("landed_micros") >= since)
+Arrivals = DataFrame | FeedFolder
 
 
 def _sync_batch(warehouse: Warehouse, files: DataFrame, label: str) -> None:
     """Apply a batch of files as if all files had come one by one, in the order in which they landed."""
-    spark, arrived = warehouse.spark, materialize(hashed(files), "downloads")
+    spark, archive = warehouse.spark, FeedArchive(warehouse, label)
+    arrived = in_time(warehouse, materialize(hashed(files), "downloads"), label)
     ledger, overtaking = sync.rewind(warehouse, arrived, label)
     replay = overtaking is not None
     due = arrived.unionByName(overtaking) if replay else arrived
-    states, first_entries = concurrently(
+    states, *_ = concurrently(
         spark,
         lambda: materialize(download_states(due, ledger), "download-states"),
+        lambda: archive.add(files, arrived),
         lambda: sync.note_new_names(warehouse, arrived, label),
+        lambda: begin_baseline(warehouse, label),
     )
-    own, processed = states, states.where(F.col("state") == PROCESSED)
-    if replay:
-        own, first_entries = states.join(arrived, DOWNLOAD, "left_semi"), warehouse.table(sync.FIRST_LEDGER).read()
-
-    copies = materialize(_unarchived(own, first_entries), "downloads")
-    parsed = sync_records(chosen_files(with_hash(files), copies), "hash")
-    archived = warehouse.table(ARCHIVE).append(parsed.withColumn("landed_micros", F.unix_micros("landed_at")), label)
-    if replay:
-        archived = _archive_since(warehouse, processed)
-        copies = archived.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
-
-    changes = changes_from(_records_of(processed, archived, copies), caused_by=arrived if replay else None)
-    sync.write_listings(warehouse, changes, label, replay)
-    concurrently(
-        spark,
-        lambda: warehouse.table("file_ledger").replace(record_files(ledger, states), label),
-        lambda: sync.log_downloads(warehouse, own, label),
-    )
+    sync.write_listings(warehouse, archive.changes(states, late=arrived if replay else None), label, replay)
+    warehouse.table("file_ledger").replace(record_files(ledger, states), label)
+    sync.log_downloads(warehouse, states.join(arrived, DOWNLOAD, "left_semi") if replay else states, label)
 
 
 def _new_files(warehouse: Warehouse, folder: FeedFolder, label: str) -> DataFrame:
@@ -95,30 +58,41 @@ def _new_files(warehouse: Warehouse, folder: FeedFolder, label: str) -> DataFram
     Spark's own batch would lack the empty files.
     """
     taken = warehouse.table(TAKEN_FILES)
+    unseen = unseen_files(warehouse, folder, taken.read() if taken.exists() else None)
+    chosen = taken.append(unseen.withColumn("landed_micros", F.unix_micros("landed_at")), label)
+    close_journal(taken)
+    return folder.open(chosen)
 
-    def take(listed: DataFrame) -> DataFrame:
-        return taken.append(listed.join(taken.read(before=label, like=listed), DOWNLOAD, "left_anti"), label)
-
-    return folder.read(warehouse.spark, take)
 
-
-def _start(warehouse: Warehouse, source: DataFrame | FeedFolder, job: str, interval: timedelta | None) -> StreamingQuery:
+def _start(
+    warehouse: Warehouse, source: Arrivals, job: str, interval: timedelta | None, keep_days: int | None
+) -> StreamingQuery:
     is_folder = isinstance(source, FeedFolder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         with logged_run(warehouse, job):
-            _sync_batch(warehouse, _new_files(warehouse, source, label) if is_folder else batch, label)
+            advance_cutoff(warehouse)
+            # The log is a batch's last write, so a batch that it has is complete.
+            if label not in warehouse.table(sync.DOWNLOAD_LOG).labels():
+                _sync_batch(warehouse, _new_files(warehouse, source, label) if is_folder else batch, label)
+            if keep_days is not None:
+                advance_cutoff(warehouse, cutoff_at(last_reset(datetime.now(UTC)), keep_days))
 
     arrivals = source.arrivals(warehouse.spark) if is_folder else source
     return start_stream(arrivals, warehouse, STREAM, apply_batch, interval)
 
 
-def start_feed_sync(warehouse: Warehouse, source: DataFrame | FeedFolder, interval: timedelta = HOURLY) -> StreamingQuery:
-    """Sync a folder or a stream of feed_files on a timer. Runs never overlap, and missed runs collapse into one."""
-    return _start(warehouse, source, "timed_run", interval)
+def start_feed_sync(
+    warehouse: Warehouse, source: Arrivals, interval: timedelta = HOURLY, keep_days: int | None = None
+) -> StreamingQuery:
+    """Sync a folder or a stream of feed_files on a timer. Runs never overlap, and missed runs collapse into one.
+
+    With `keep_days`, the first run after each daily reset also folds older downloads into the baseline.
+    """
+    return _start(warehouse, source, "timed_run", interval, keep_days)
 
 
-def run_feed_sync(warehouse: Warehouse, source: DataFrame | FeedFolder) -> DataFrame:
+def run_feed_sync(warehouse: Warehouse, source: Arrivals, keep_days: int | None = None) -> DataFrame:
     """A manual run: sync the files that have arrived since the last run of either kind, and return the listings."""
-    _start(warehouse, source, "manual_run", None).awaitTermination()
+    _start(warehouse, source, "manual_run", None, keep_days).awaitTermination()
     return warehouse.table("listings").read()

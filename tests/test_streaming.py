@@ -15,7 +15,7 @@ from hearthline.plans import crm_sql, market_sql, operations_sql
 from hearthline.sources.folders import FeedFolder
 from hearthline.sources.tables import stream_table
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming import batches, contacts, feed_sync, monitors
+from hearthline.streaming import archive, batches, contacts, feed_sync, monitors
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -124,9 +124,9 @@ def test_an_unchanged_file_adds_nothing_to_the_archive_and_no_history_is_read(sp
         files = arrow_table("feed_files", [feed_file(hour, hour, "sf", f"LIST_NO|STATUS\n{key}|ACT")])
         pq.write_table(files, tmp_path / "feed_files.parquet" / f"{hour}.parquet")
         listings = feed_sync.run_feed_sync(warehouse, stream_table(spark, str(tmp_path), "feed_files"))
-        written = Path(warehouse.root, feed_sync.ARCHIVE).glob("*/*.parquet")
+        written = Path(warehouse.root, archive.RECORDS).glob("*/*.parquet")
         archived.append(sum(pq.read_metadata(file).num_rows for file in written))
-        _wipe_rows(warehouse, feed_sync.ARCHIVE)
+        _wipe_rows(warehouse, archive.RECORDS)
         _wipe_rows(warehouse, sync.DOWNLOAD_LOG)
     assert archived == [1, 1, 2]
     assert values(listings, "listing_key", "listingstatus") == [("a", "SOLD"), ("b", "ACT")]
