@@ -97,6 +97,46 @@ def _in_turn(requests: list[dict], *actions: str) -> Iterator[tuple[dict, dict |
             yield request, body if isinstance(body, dict) else None
 
 
+def replay_listings(listings: list[dict], ledger: list[dict], files: list[dict], requests: list[dict]) -> tuple:
+    """The listings after each file and request is applied by itself in time order, and the answer to each fetch."""
+    table, answers = SyncedTable(listings, ledger), []
+    prices = {row["id"]: json.loads(row["data"]).get("ListPrice") for row in listings}
+    for row in table.rows:
+        row.update(written_by="stored", doc_price=prices[row["stored_id"]])
+
+    def apply_file(file: dict) -> None:
+        times = {id(row): row.pop("updated_at") for row in table.rows}
+        table.sync([file])
+        for row in table.rows:
+            if "updated_at" not in row:
+                row["updated_at"] = times[id(row)]
+            elif row["auto_sold"]:
+                row["written_by"] = "retired"
+            else:
+                row.update(written_by="feed", doc_price=row["listprice"])
+
+    def apply_request(request: dict, body: dict) -> None:
+        key = body.get("ListingKey")
+        if request["action"] == "listing_get":
+            rows = table.by_key.get(key, []) if key is not None else []
+            row = max(rows, key=lambda own: (own["updated_at"], own["stored_id"]), default={"written_by": "not_found"})
+            shown = "written_by stored_id listprice listingstatus doc_price file_source updated_at".split()
+            answers.append({"seq": request["seq"], "requested_key": key} | {name: row.get(name) for name in shown})
+        elif key:
+            blank = dict.fromkeys(("stored_id", "listprice", "streetname", "city", "listingstatus"))
+            for row in table.by_key.setdefault(key, [blank | {"listing_key": key}]):
+                row.update(written_by="put", updated_at=request["received_at"], doc_price=body.get("ListPrice"))
+                row.update(doc_status=body.get("ListingStatus"), file_source=body.get("_file_source"))
+                row.update(auto_sold="auto_marked_sold" in body)
+
+    steps = [(file["landed_at"], apply_file, [file]) for file in in_feed_order(files)]
+    for request, body in _in_turn(requests, "listing_get", "listing_put"):
+        steps.append((request["received_at"], apply_request, [request, body or {}]))
+    for _, apply, arguments in sorted(steps, key=lambda step: step[0]):
+        apply(*arguments)
+    return table, answers
+
+
 def replay_links(stored: list[dict], requests: list[dict]) -> tuple[list[dict], list[int]]:
     """The links after each request is applied by itself, and the `seq` of those that are refused."""
     links, refused = {(link["contact_id"], link["neighborhood_id"]): link for link in stored}, []
