@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 
 from hearthline.feeds.snapshots import RETENTION_DAYS
 from hearthline.functions.contacts import engagement_score
-from hearthline.jobs import housekeeping, load, migrate, repair, requests, sync
+from hearthline.jobs import housekeeping, load, migrate, repair, replay, requests, search_index, sync
 from hearthline.listings.duplicates import check_unique
-from hearthline.listings.search import Criteria, search_page
+from hearthline.listings.finders import Term
+from hearthline.listings.search import Criteria, fetch_listings, search_page
 from hearthline.plans.catalog import named_queries
 from hearthline.session import build_session
 from hearthline.sources.database import Database
 from hearthline.sources.folders import FeedFolder
 from hearthline.sources.tables import stream_table
 from hearthline.sources.warehouse import Warehouse
-from hearthline.streaming import contacts, feed_sync, monitors
+from hearthline.streaming import contacts, feed_sync, monitors, retention
 
 Options = argparse.Namespace
 
@@ -74,9 +75,19 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     else:
         raise SystemExit("Name the files to watch with --feeds or --data.")
     if options.once:
-        feed_sync.run_feed_sync(warehouse, files)
+        feed_sync.run_feed_sync(warehouse, files, options.keep_days)
     else:
-        feed_sync.start_feed_sync(warehouse, files, timedelta(hours=options.hours)).awaitTermination()
+        feed_sync.start_feed_sync(warehouse, files, timedelta(hours=options.hours), options.keep_days).awaitTermination()
+
+
+def _compact_archive(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Fold the streaming sync's old downloads into its baseline."""
+    return retention.compact_archive(warehouse, options.at or datetime.now(UTC), options.keep_days)
+
+
+def _replay(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Apply feed files and hand-entered listings in time order, and answer each fetch as the table stood then."""
+    return replay.replay_day(warehouse, _feeds(warehouse, options), warehouse.table("api_requests").read()).answers
 
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
@@ -144,10 +155,28 @@ def _migrate(warehouse: Warehouse, options: Options) -> DataFrame:
     return migrate.copy_tables(store(options.source) if options.source else warehouse, store(options.target))
 
 
+def _fetch(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show the listings with the given keys."""
+    keys = warehouse.spark.createDataFrame([(key,) for key in options.keys], "listing_key string")
+    return fetch_listings(warehouse.table("listings").read(), keys)
+
+
+def _index(warehouse: Warehouse, options: Options) -> None:
+    """Bring the search table up to date with the listings."""
+    (search_index.refresh_postings if options.text else search_index.refresh_search_table)(warehouse)
+
+
+def _hunt(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show the listings whose document holds any of the terms."""
+    terms = {f"has_term_{place}": Term(text, options.ignore_case) for place, text in enumerate(options.terms, 1)}
+    return search_index.hunt(warehouse, terms).select("listing_key", *terms, "updated_at", "data")
+
+
 def _search(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show one page of the main listing search."""
     criteria = Criteria(**{field.name: getattr(options, field.name) for field in fields(Criteria)})
-    found = search_page(warehouse.table("listings").read(), criteria, options.agent, options.limit, options.offset)
+    listings = search_index.listings_to_search(warehouse)
+    found = search_page(listings, criteria, options.agent, options.limit, options.offset)
     return found.select("position", "listing_key", "listingstatus", "price", "bedrooms", "updated_at", "data")
 
 
@@ -178,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_watch, feeds=True)
     option("--hours", type=int, choices=range(1, 25), default=1, metavar="1..24", help="the time between runs")
     option("--once", action="store_true", help="a manual run")
+    option("--keep-days", type=int, help="once a day, fold older downloads into the baseline")
+    command(_replay, feeds=True)
     option = command(_follow)
     option("stream", choices=STREAMS)
     option("--minutes", type=float, help="the time between batches; without it the stream catches up and ends")
@@ -188,13 +219,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_clear_orphans)
     command(_merge_contacts)
     command(_check_keys)
-    option = command(_expire)
-    option("--at", type=datetime.fromisoformat, help="the time of the run, in UTC; now by default")
-    option("--keep-days", type=int, default=RETENTION_DAYS)
+    for option in map(command, (_expire, _compact_archive)):
+        option("--at", type=datetime.fromisoformat, help="the time of the run, in UTC; now by default")
+        option("--keep-days", type=int, default=RETENTION_DAYS)
     command(_compact)("table")
     option = command(_migrate)
     option("target", help="a warehouse folder or a JDBC URL")
     option("--source", help="a store to copy from instead of the warehouse")
+    command(_fetch)("keys", nargs="+", metavar="KEY")
+    command(_index)("--text", action="store_true", help="also index the documents' trigrams, for hunts")
+    option = command(_hunt)
+    option("terms", nargs="+", metavar="TERM")
+    option("--ignore-case", action="store_true")
     option = command(_search)
     for name in ("--city", "--state", "--status", "--agent"):
         option(name)

@@ -1,13 +1,16 @@
 """Queries that read feed files, and load, sync and repair the listings table."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import earliest_drop, newest_downloads
 from hearthline.feeds.quality import download_drift
 from hearthline.feeds.records import feed_records, keyed_records
-from hearthline.feeds.snapshots import repeated_keys
+from hearthline.feeds.snapshots import RETENTION_DAYS, repeated_keys
 from hearthline.jobs import housekeeping, load, repair, requests, sync
+from hearthline.jobs.replay import replay_day
 from hearthline.listings.changes import CREATED
 from hearthline.listings.documents import AUTO_SOLD, FILE_SOURCE, export_documents, read_keys, top
 from hearthline.listings.reconcile import change_set, latest_snapshot
@@ -16,6 +19,7 @@ from hearthline.runs import DAILY_RESET
 from hearthline.sources.tables import read_table, stream_table
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.feed_sync import run_feed_sync
+from hearthline.streaming.retention import compact_archive
 
 # The feed fields that the record export shows.
 EXPORTED_FIELDS = (
@@ -127,6 +131,19 @@ def stream_feed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_sync_state(listings).select(stored_id, "listing_key", "listprice", "streetname", "city", *_SYNC_STATE)
 
 
+def compact_sync_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file, what the cleanup a week after the streaming sync folds into the baseline and what it keeps."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    run_feed_sync(warehouse, stream_table(spark, data_dir, "feed_files"))
+    return compact_archive(warehouse, TABLES_AS_OF + timedelta(days=RETENTION_DAYS) + DAILY_RESET)
+
+
+def replay_listing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer that every fetch of the day got, with the syncs and hand-entered documents taking effect in between."""
+    files, log = (read_table(spark, data_dir, name) for name in ("feed_files", "api_requests"))
+    return replay_day(Warehouse.scratch(spark, data_dir), files, log).answers
+
+
 def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the latest feed against the whole listings table: what is new, really changed or gone."""
     snapshot = latest_snapshot(read_table(spark, data_dir, "feed_files"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import runs
+from hearthline.operators.intervals import to_intervals
 from hearthline.operators.rows import stacked
 from hearthline.schemas import PRIMARY_KEYS
 from hearthline.sources.tables import read_table, stream_table
@@ -32,6 +33,17 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failure_streaks(read_table(spark, data_dir, "sync_runs"))
 
 
+def run_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs before which a job missed its schedule, and those that started while it was still running."""
+    return runs.schedule_audit(read_table(spark, data_dir, "sync_runs"))
+
+
+def request_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches of `seq` in the request log. A request may still turn up in the gaps between them."""
+    stretches = to_intervals(read_table(spark, data_dir, "api_requests").select("seq"))
+    return stretches.selectExpr("low AS first_seq", "high AS last_seq", "high - low + 1 AS requests")
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health check: the rows of the listings table and of each contact-management table."""
     counts = {name: read_table(spark, data_dir, name).agg(F.count("*").alias("row_count")) for name in PRIMARY_KEYS}

@@ -37,6 +37,28 @@ SELECT job, first(run_id ORDER BY started_at, run_id) AS first_run_id, min(start
 FROM followed WHERE status = 'failed' GROUP BY job, recovery
 """
 
+RUN_SCHEDULE_AUDIT = """
+WITH timed AS (
+    SELECT run_id, job, started_at, epoch_us(started_at) AS starts, lag(run_id) OVER history AS previous_run_id,
+        starts - lag(epoch_us(started_at)) OVER history AS gap,
+        starts + if(isfinite(duration) AND duration > 0, round(least(duration, 1e12) * 1e6), 0)::BIGINT AS ends,
+        CASE WHEN starts_with(job, 'sync_') THEN 3600 WHEN starts_with(job, 'cleanup_') THEN 86400 END::BIGINT AS every
+    FROM sync_runs WINDOW history AS (PARTITION BY job ORDER BY started_at, run_id))
+FROM (
+    SELECT run_id, job, started_at, previous_run_id, gap / 1e6 AS gap_seconds,
+        coalesce(len([k FOR k IN range(1, gap // (every * 1000000) + 2) IF (k * every + 300) * 1000000 < gap]), 0)
+            AS missed_runs,
+        (SELECT count(*) FROM timed e
+         WHERE e.job = t.job AND (e.starts, e.run_id) < (t.starts, t.run_id) AND e.ends > t.starts) AS still_running
+    FROM timed t)
+WHERE missed_runs > 0 OR still_running > 0
+"""
+
+REQUEST_LOG_COVERAGE = """
+SELECT min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS requests
+FROM (SELECT seq, seq - row_number() OVER (ORDER BY seq) AS stretch FROM api_requests) GROUP BY stretch
+"""
+
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in PRIMARY_KEYS
 )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.status import ACTIVE
+from hearthline.jobs import search_index
 from hearthline.jobs.load import rebuild_listings
 from hearthline.listings import finders, search
 from hearthline.listings.cards import CARD_FIELDS, with_card_fields
@@ -19,20 +20,35 @@ from hearthline.sources.warehouse import Warehouse
 STARTER_HOMES = Criteria(min_price=100_000, max_price=400_000, bedrooms=2, exclude_sold=True)
 TOWN_SEARCH = Criteria(city="10", state="MA", max_price=900_000, bathrooms=1, status=ACTIVE)
 
+# What is known of a listing that has gone missing.
+CLUES = {
+    "has_number": Term("41000001"),
+    "has_street": Term("Quillon Street"),
+    "has_word": Term("TARNWOOD", ignore_case=True),
+}
+
 
 def _hits(found: DataFrame, *more: str) -> DataFrame:
     shown = F.col("doc_price").alias("list_price"), F.col("doc_city").alias("city")
     return found.select("position", "id", "listing_key", *shown, *more, "updated_at")
 
 
-def search_listings_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two pages of the main search, with the featured agent pinned first: starter homes, and a town's active stock."""
-    listings = read_table(spark, data_dir, "listings")
+def _two_pages(listings: DataFrame) -> DataFrame:
     homes = search.search_page(listings, STARTER_HOMES, FEATURED.id, limit=50)
     town = search.search_page(listings, TOWN_SEARCH, FEATURED.id, offset=1)
     return stacked("search", {"homes": _hits(homes, "listingstatus"), "town": _hits(town, "listingstatus")})
 
 
+def search_listings_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two pages of the main search, with the featured agent pinned first: starter homes, and a town's active stock."""
+    return _two_pages(read_table(spark, data_dir, "listings"))
+
+
+def indexed_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same two pages from a newly built search table, whose scan takes the filters and parses no document."""
+    return _two_pages(search_index.refresh_search_table(Warehouse.scratch(spark, data_dir)))
+
+
 def search_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest cards of a search on raw and canonical fields, for all agents and for the featured one."""
     listings = read_table(spark, data_dir, "listings")
@@ -96,16 +112,27 @@ def lookup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.lookup_listings(read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "listings"))
 
 
+def lookup_written_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from the table as every job writes it: sorted by key and with Bloom filters."""
+    table = Warehouse.scratch(spark, data_dir).table("listings")
+    return search.lookup_listings(read_table(spark, data_dir, "api_requests"), table.replace(table.read()))
+
+
+def _hunted(found: DataFrame) -> DataFrame:
+    flagged = finders.match_flags(found, {"has_agent": Term(FEATURED.id)})
+    return flagged.select("id", "listing_key", "listprice", "listingstatus", *CLUES, "has_agent")
+
+
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A free-text hunt for a missing listing through whole documents, showing which term matched."""
-    terms = {
-        "has_number": Term("41000001"),
-        "has_street": Term("Quillon Street"),
-        "has_word": Term("TARNWOOD", ignore_case=True),
-    }
-    found = finders.search_documents(read_table(spark, data_dir, "listings"), terms)
-    flagged = finders.match_flags(found, {"has_agent": Term(FEATURED.id)})
-    return flagged.select("id", "listing_key", "listprice", "listingstatus", *terms, "has_agent")
+    return _hunted(finders.search_documents(read_table(spark, data_dir, "listings"), CLUES))
+
+
+def indexed_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hunt through a newly built table of trigrams, which leaves only a few documents to check."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    search_index.refresh_postings(warehouse)
+    return _hunted(search_index.hunt(warehouse, CLUES))
 
 
 def find_by_address(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,8 @@ UNION ALL
 SELECT 'document', id, listing_key, {number(top('ListPrice'))} AS price, listingstatus, streetname, city
 FROM listings WHERE price BETWEEN 6000 AND 7000
 """
+
+# A layout or an index changes what is read, never what is found.
+INDEXED_SEARCH_PAGES = SEARCH_LISTINGS_PAGE
+LOOKUP_WRITTEN_LISTINGS = LOOKUP_LISTINGS
+INDEXED_DOCUMENT_SEARCH = SEARCH_DOCUMENTS

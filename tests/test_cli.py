@@ -20,6 +20,11 @@ def test_from_a_download_folder_to_a_search_page(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "summary")), "updated", "marked_sold") == [(2, 1)]
     assert values(spark.read.parquet(str(tmp_path / "page")), "listing_key", "price") == [("3", 250)]
 
+    main(["index", *where, "--text"])
+    for command in (["fetch", "3", "9"], ["hunt", "pcg", "--ignore-case"]):
+        main([*command, *where, "--output", str(tmp_path / command[0])])
+        assert values(spark.read.parquet(str(tmp_path / command[0])), "listing_key") == ["3"]
+
     main(["sync", *where, *feeds])
     assert len(Warehouse(spark, where[1]).table("listings").writes()) == 2
 

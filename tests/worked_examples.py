@@ -1,6 +1,7 @@
 """Small tables, and the rows that each query must give on them, worked out by hand. All content is made up."""
 
 import json
+import math
 from decimal import Decimal
 from hashlib import md5
 from typing import NamedTuple
@@ -440,4 +441,46 @@ TWO_JOBS = Example(
     },
 )
 
-EXAMPLES = [SIX_LISTINGS, A_LONG_PAGE, TWO_DROPS, THREE_SNAPSHOTS, THREE_CONTACTS, TWO_JOBS]
+# The hourly job starts just within the grace, then just beyond it, and then after three due times.
+# Run 5 ends as run 7 starts. Runs 7 and 8 start together, and the odd durations of the last job count as 0.
+A_BROKEN_SCHEDULE = Example(
+    {
+        "sync_runs": _rows(
+            "run_id job started_at duration",
+            *[(1, "sync_a", at(0), 1.0), (2, "sync_a", at(3_900 / 3_600), 1.0), (3, "sync_a", at(7_800.5 / 3_600), 1e300)],
+            *[(4, "sync_a", at(6), 1.0), (5, "Sync_b", at(0), 36_000.0), (6, "Sync_b", at(9), 3_600.000_000_6)],
+            *[(8, "Sync_b", at(10), 0.0), (7, "Sync_b", at(10), 1.0), (9, "cleanup_a", at(0), math.inf)],
+            *[(10, "cleanup_a", at(0), math.nan), (11, "cleanup_a", at(0), -5.0), (12, "cleanup_a", at(49), 1.0)],
+            status="success",
+        ),
+        "api_requests": [request(seq, "contact_get") for seq in (65, 1, 3, 62, 63, 64, 2, 7)],
+    },
+    {
+        "run_schedule_audit": [
+            "run_id previous_run_id gap_seconds missed_runs still_running",
+            *[(3, 2, 3_900.5, 1, 0), (4, 3, 13_799.5, 3, 1), (6, 5, 32_400.0, 0, 1), (7, 6, 3_600.0, 0, 1)],
+            *[(8, 7, 0.0, 0, 2), (12, 11, 176_400.0, 2, 0)],
+        ],
+        "request_log_coverage": ["first_seq last_seq requests", (1, 3, 3), (7, 7, 1), (62, 65, 4)],
+    },
+)
+
+SIX_STORED_LISTINGS = Example(
+    SIX_LISTINGS.tables,
+    {
+        "lookup_written_listings": SIX_LISTINGS.results["lookup_listings"],
+        "indexed_search_pages": SIX_LISTINGS.results["search_listings_page"],
+        "indexed_document_search": SIX_LISTINGS.results["search_documents"],
+    },
+)
+
+EXAMPLES = [
+    SIX_LISTINGS,
+    SIX_STORED_LISTINGS,
+    A_LONG_PAGE,
+    TWO_DROPS,
+    THREE_SNAPSHOTS,
+    THREE_CONTACTS,
+    TWO_JOBS,
+    A_BROKEN_SCHEDULE,
+]
