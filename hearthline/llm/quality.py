@@ -113,14 +113,15 @@ def train_quality_model(
 
     The sample has at most `max_rows` documents and `max_bytes` of text; see `labelled_sample` for odd rows. It is
     passed over in random order until `updates` steps are made, at a rate that falls to zero. If it holds no bad
-    document there is no ground to reject any, and the model scores every text 1.
+    document there is no ground to reject any, and the model scores every text 1. If it holds only bad ones,
+    the model scores every text 0.
     """
     sample = sorted(labelled_sample(docs, labels, label, max_rows, max_bytes).collect())
     random = np.random.default_rng(seed)
     embeddings = np.zeros((buckets, dimensions), np.float32)
     weights = random.normal(0, 1, (dimensions, 2)).astype(np.float32)
-    if all(row.label for row in sample):
-        return QualityModel(embeddings, weights, np.array([-np.inf, 0]))
+    if len(classes := {row.label for row in sample}) < 2:
+        return QualityModel(embeddings, weights, np.array([0, -np.inf] if classes == {0} else [-np.inf, 0]))
 
     biases = np.zeros(2, np.float32)
     examples = [(*feature_shares(row.text, buckets), row.label) for row in sample]

@@ -137,7 +137,7 @@ def _weight(toxic: Column, seen: Column, base_rate: float) -> Column:
     return F.when((toxic > 1) & (share > base_rate), (share - base_rate) / (1 - base_rate)).otherwise(0.0)
 
 
-def _learn_lexicons(sample: DataFrame, given: Sequence[str], max_terms: int) -> list[Lexicons]:
+def _learn_lexicons(sample: DataFrame, given: Sequence[str]) -> list[Lexicons]:
     """For each fold the lexicons that the other folds teach, and last those that all of them teach."""
     documents, toxic_documents = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (toxic_documents + 1) / (documents + 2)
@@ -145,10 +145,10 @@ def _learn_lexicons(sample: DataFrame, given: Sequence[str], max_terms: int) ->
     teachers = [F.col("fold") != fold for fold in range(FOLDS + 1)]
     weights = (_weight(F.count_if(rows & (F.col("label") == 1)), F.count_if(rows), base_rate) for rows in teachers)
     weighed = uses.groupBy("term").agg(F.array(*weights).alias("weights")).where(F.array_max("weights") > 0)
-    best = weighed.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).toArrow()
-    by_fold = pc.list_flatten(best["weights"]).to_numpy().reshape(-1, FOLDS + 1).T
+    telling = weighed.toArrow()
+    by_fold = pc.list_flatten(telling["weights"]).to_numpy().reshape(-1, FOLDS + 1).T
     given_words, _ = _unmasked(pa.array(given, pa.string()))
-    return [Lexicons(given_words, best["term"].combine_chunks(), own) for own in by_fold]
+    return [Lexicons(given_words, telling["term"].combine_chunks(), own) for own in by_fold]
 
 
 def _features_by_fold(rows: pa.StructArray, lexicons: list[Lexicons]) -> pa.Array:
@@ -179,20 +179,20 @@ def train_toxicity_model(
     lexicon: Sequence[str] = INSULTS,
     max_rows: int = 16_000,
     max_bytes: int = 64_000_000,
-    max_terms: int = 5_000,
     rounds: int = 40,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, as 1 (toxic) or 0.
 
     The sample has at most `max_rows` documents and `max_bytes` of text; see `labelled_sample` for odd rows. Spark
-    counts its terms and derives its features. Only the `max_terms` most telling terms and the dense features are
-    collected. A document's features come from lexicons learned without its fold, so the trees see the lexicons
-    perform as they will on new text. Without any toxic document, the model scores every text 0.
+    counts its terms and derives its features. Collected are the dense features and every term with a weight, which
+    the sample's size bounds. A document's features come from lexicons learned without its fold, so the trees see the
+    lexicons perform as they will on new text. Without any toxic document the model scores every text 0, and with
+    only toxic ones, 1.
     """
     drawn = labelled_sample(docs, labels, label, max_rows, max_bytes)
     sample = materialize(drawn.withColumn("fold", F.pmod("draw", F.lit(FOLDS))), "sample")
-    lexicons = _learn_lexicons(sample, lexicon, max_terms)
+    lexicons = _learn_lexicons(sample, lexicon)
     features = in_batches(partial(_features_by_fold, lexicons=lexicons), F.struct("text", "fold"), "array<double>")
     table = sample.select("draw", "fold", "label", features.alias("features")).toArrow().sort_by("draw")
     matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES))

@@ -1,36 +1,54 @@
 """Choosing the labelled documents that a classifier learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.frames import text_or_empty
+from hearthline.operators.rows import union_all
 from hearthline.sources.scratch import materialize
 
+# The classes keep their proportions in a sample, except that the rarer one gets at least this share if it can fill it.
+RARE_CLASS_SHARE = 0.05
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. False for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def _drawn_ids(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """(doc_id, label, draw) for at most `max_rows` of the documents that have a label."""
+    known = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).where("label IN (0, 1)")
+    by_id = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
+    present = materialize(by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    sizes = present.agg(*(F.count_if(F.col("label") == own) for own in (0, 1))).first()
+    rare = int(sizes[1] < sizes[0])
+    share = max(sizes[rare] / max(sum(sizes), 1), RARE_CLASS_SHARE)
+    quota = min(sizes[rare], math.ceil(max_rows * share))
+    quotas = {rare: quota, 1 - rare: max_rows - quota}
+    return union_all(present.where(F.col("label") == own).orderBy("draw").limit(rows) for own, rows in quotas.items())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
     """(draw, text, label): at most `max_rows` distinct whole texts with their labels, of at most `max_bytes` in all.
 
-    Documents are drawn in the order of a hash of their id, so the sample does not depend on partitioning. Only the
-    drawn ids are broadcast, and only their texts are shuffled. Null ids and labels other than 0 and 1 are ignored.
-    Where labels of one id or text disagree, 1 wins, and an id with several texts stands for the least of them.
-    A text that alone would take over a tenth of `max_bytes` is passed over.
+    Labels of other documents take up no room. Each class is drawn by itself, in the order of a hash of the ids, so the
+    sample does not depend on partitioning. Only the drawn ids are broadcast, and only their texts are shuffled. Null
+    ids and labels other than 0 and 1 are ignored. Where labels of one id or text disagree, 1 wins, and an id with several
+    texts stands for the least of them. A text that alone would take over a tenth of `max_bytes` is passed over.
     """
-    known = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).where("label IN (0, 1)").dropna()
-    by_id = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
-    drawn = docs.select("doc_id", text_or_empty().alias("text")).join(
-        F.broadcast(by_id.orderBy("draw").limit(max_rows)), "doc_id"
-    )
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    drawn = texts.join(F.broadcast(_drawn_ids(docs, labels, label, max_rows)), "doc_id")
     fitting = drawn.where(F.octet_length("text") <= max_bytes // 10)
     sample = materialize(fitting.groupBy("draw", "label").agg(F.min("text").alias("text")), "sample")
 
     distinct = sample.groupBy(F.xxhash64("text"), F.octet_length("text").alias("bytes")).agg(
         F.min("draw").alias("draw"), F.max("label").alias("label")
     )
-    spent = distinct.coalesce(1).withColumn("spent", F.sum("bytes").over(Window.orderBy("draw")))
+    # The classes take turns, so the bound on bytes cuts the same share from each.
+    turns = distinct.coalesce(1).withColumn("turn", F.percent_rank().over(Window.partitionBy("label").orderBy("draw")))
+    spent = turns.withColumn("spent", F.sum("bytes").over(Window.orderBy("turn", "draw")))
     kept = spent.where(F.col("spent") <= max_bytes).select("draw", "label")
     return sample.drop("label").join(F.broadcast(kept), "draw")

@@ -1,14 +1,20 @@
 """Held-out accuracy of the classifiers. The junk and the abuse are made up for the tests."""
 
+import math
+from functools import reduce
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+from xxhash import xxh3_64_intdigest
 
 from hearthline.llm import quality, toxicity
 from hearthline.llm.boosting import fit_calibrated, isotonic_curve
 from hearthline.llm.training import labelled_sample
+from hearthline.llm.words import PUNCTUATION
 from tests.llm.corpora import documents, labels, odd_rows, prose, unordered, with_clashing_columns
 from tests.support import rows_of, values
 
@@ -49,12 +55,67 @@ def test_unseen_junk_is_dropped_and_unseen_prose_kept(spark, quality_model):
     assert kept == [number for number in range(TRAINED, TRAINED + 200) if number % 4]
 
 
-def test_a_quality_score_is_the_softmax_of_the_mean_embedding(spark, quality_model):
-    texts = [_good_or_junk(1) + " " + _good_or_junk(number)[:number] for number in range(0, 400, 40)] + ["", "a"]
-    for text, score in values(quality.score_quality(documents(spark, texts), quality_model), "text", "score"):
-        rows, shares = quality.feature_shares(text, len(quality_model.embeddings))
-        powers = np.exp(shares @ quality_model.embeddings[rows] @ quality_model.weights + quality_model.biases)
-        assert score == pytest.approx(powers[1] / powers.sum(), abs=1e-4)
+def _plain_rows(text: str, buckets: int) -> list[int]:
+    """The embedding row of every feature of a text, hashed with Python's own integers."""
+
+    def run_hash(numbers: list[int]) -> int:
+        state = reduce(lambda total, number: (total * 0x9E3779B97F4A7C15 + number) % 2**64, numbers, len(numbers))
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> shift) * multiplier % 2**64
+        return state
+
+    words = text.encode().split()
+    hashes = [xxh3_64_intdigest(word) for word in words]
+    hashes += [run_hash(pair) for pair in pairwise(hashes) if pair[0] != pair[1]]
+    for marked in ([*map(ord, f"<{word.decode()}>")] for word in words):
+        hashes += [run_hash(marked[at : at + size]) for size in (3, 4) for at in range(len(marked) - size + 1)]
+    return [0, *(1 for left, right in pairwise(words) if left == right), *(own % (buckets - 2) + 2 for own in hashes)]
+
+
+def test_a_quality_score_is_the_softmax_of_the_mean_embedding(spark):
+    random = np.random.default_rng(0)
+    model = quality.QualityModel(*(random.normal(size=shape) for shape in ((999, 8), (8, 2), 2)))
+    texts = [_good_or_junk(1) + " " + _good_or_junk(number)[:number] for number in range(0, 400, 40)] + ["", "a", "😀 a a"]
+    for text, score in values(quality.score_quality(documents(spark, texts), model), "text", "score"):
+        rows = _plain_rows(text, 999)
+        powers = np.exp(model.embeddings[rows].mean(axis=0) @ model.weights + model.biases)
+        assert score == pytest.approx(powers[1] / powers.sum())
+        assert dict(zip(*quality.feature_shares(text, 999))) == pytest.approx({own: rows.count(own) / len(rows) for own in rows})
+
+
+def _plain_toxicity(text: str, model: toxicity.ToxicityModel) -> float:
+    """A toxicity score, one word and one tree at a time."""
+    words, learned = text.split(), dict(zip(model.lexicons.terms.to_pylist(), model.lexicons.weights))
+    trimmed, size = [word.lower().strip(PUNCTUATION) for word in words], max(len(words), 1)
+    hidden = [bool(regex.search(toxicity.OBFUSCATED, word)) for word in trimmed]
+    plain = [word.translate(toxicity.LOOK_ALIKES) if masked else word for word, masked in zip(trimmed, hidden)]
+    given = sum(word in toxicity.INSULTS for word in plain)
+    row = [math.log(size), given, given / size]
+    for terms in (plain, [word[:5] + " " for word in plain]):
+        weights = sorted([learned.get(term, 0) for term in terms] + [0, 0], reverse=True)
+        row += [*weights[:2], sum(own**2 for own in weights), sum(own**2 for own in weights) / size]
+    pronouns = [at for at, word in enumerate(plain) if word in toxicity.SECOND_PERSON]
+    insults = [at for at, word in enumerate(plain) if word in toxicity.INSULTS or learned.get(word, 0) >= 0.5]
+    row += [len(pronouns) / size, max((1 / abs(a - b) for a in pronouns for b in set(insults) - set(pronouns)), default=0)]
+    styles = sum(word.isupper() and len(word) > 2 for word in words), len("".join(words)) - len("".join(plain))
+    row += [count / size for count in (*styles, text.count("!"), sum(hidden))]
+    margin = 0
+    for levels, leaves in model.classifier.trees:
+        margin += leaves[reduce(lambda node, level: 2 * node + int(row[level[0][node]] > level[1][node]), levels, 0)]
+    return np.interp(margin, *model.classifier.curve)
+
+
+def test_toxicity_scores_equal_a_plain_version(spark, toxicity_model):
+    texts = ["", "YOU are an id10t!!", *map(_civil_or_abusive, range(TRAINED, TRAINED + 80))]
+    for text, score in values(toxicity.score_toxicity(documents(spark, texts), toxicity_model), "text", "score"):
+        assert score == pytest.approx(_plain_toxicity(text, toxicity_model))
+
+
+def test_every_telling_term_is_learned(spark):
+    abuse = " ".join(f"{number}x" for number in range(10_000, 16_000))
+    docs = documents(spark, [f"{number} {abuse * (number < 20)}" for number in range(200)])
+    model = toxicity.train_toxicity_model(docs, labels(spark, "toxic", [(number, int(number < 20)) for number in range(200)]))
+    assert model.lexicons.weigh(pa.array(abuse.split())).min() > 0
 
 
 def test_unseen_abuse_is_found_even_at_the_end_of_a_long_text(spark, toxicity_model):
@@ -97,6 +158,21 @@ def test_without_a_bad_example_nothing_is_rejected(spark, rows):
     assert quality.drop_low_quality(docs, good).count() == len(toxicity.score_toxicity(docs, civil).collect()) == len(rows)
 
 
+def test_with_only_bad_examples_everything_is_rejected(spark):
+    docs, probe = documents(spark, ["$$$ idiot", "### fool"]), documents(spark, ["ka lo mi"])
+    junk = quality.train_quality_model(docs, labels(spark, "quality", [(0, 0), (1, 0)]))
+    abuse = toxicity.train_toxicity_model(docs, labels(spark, "toxic", [(0, 1), (1, 1)]))
+    assert values(quality.score_quality(probe, junk), "score") == [0]
+    assert values(toxicity.score_toxicity(probe, abuse), "score") == [1]
+
+
+def test_a_small_part_of_a_labelled_corpus_is_sampled_with_its_rare_class(spark):
+    docs = documents(spark, [f"text {number:05d}" for number in range(5_000)])
+    known = spark.range(500_000).selectExpr("id AS doc_id", "int(id % 2500 > 0) AS good")
+    assert values(labelled_sample(docs, known, "good", 100, 10**6), "label") == [0] * 2 + [1] * 98
+    assert 0 in values(labelled_sample(docs, known, "good", 100, 100), "label")
+
+
 def test_a_sample_keeps_its_bounds_and_settles_conflicts(spark):
     docs = documents(spark, [f"text {number:05d}" for number in range(100)])
     known = labels(spark, "good", [(number, number % 2) for number in range(100)])
