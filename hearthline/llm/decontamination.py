@@ -1,148 +1,242 @@
 """Find benchmark items inside documents, by a size-partitioned MinHash containment search.
 
 A short item inside a long document has a tiny Jaccard similarity, so no single signature length suits all sizes.
-As in LSH Ensemble (Zhu et al., 2016), documents and items are partitioned by their number of shingles, and each pair
-of partitions gets the signature length that its worst case needs. Signatures are one-permutation MinHashes (Li, Owen
-and Zhang, 2012): the leading bits of a shingle's hash name its bin, and each bin keeps its minimum. An item is a
-candidate if it agrees with a document in any bin, and candidates are verified on the shingles' words.
+As in LSH Ensemble (Zhu et al., 2016), documents and items are partitioned by size, and each pair of partitions gets the
+signature length that its worst case needs. Signatures are one-permutation MinHashes (Li, Owen and Zhang, 2012): the
+leading bits of a shingle's hash name its bin, and each bin keeps its minimum. An item is a candidate for a document if
+enough of their bins agree, and candidates are verified on the shingles' words.
 
-The benchmark is indexed in blocks of bounded size, which go to the documents. The corpus is never shuffled.
+Many items may share a phrase, such as a question stem. An item is signed without such common shingles as far as a
+document that contains it must still hold some of the others. So a stem alone makes no candidate, and no match is lost.
+
+The benchmark's signatures are a table, to which the documents' are joined behind a filter of bounded size. The corpus
+is read a fixed number of times, and only the texts of candidates are shuffled.
 """
 
-import math
-from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import in_batches, lists, structs, text_or_empty
-from hearthline.llm.words import plain_spellings, sliding_hashes, split_words
-from hearthline.operators.rows import union_all
-from hearthline.operators.windows import running_sums
-from hearthline.sources.scratch import materialize
+from hearthline.functions.bitmaps import bit_of, word_of
+from hearthline.llm.frames import PIECE_BYTES, digest, in_batches, lists, sift, structs, text_or_empty, with_fields
+from hearthline.llm.words import Words, plain_spellings, sliding_hashes, split_words
+from hearthline.operators.joins import salted_join
+from hearthline.sources.scratch import materialize, materialize_alone
 
-# Partition p holds the sets of 2^(p-1) to 2^p - 1 shingles.
+# Partition p holds the sizes from 2^(p-1) to 2^p - 1.
 PARTITIONS = 33
 
-# What an item takes in a block besides its text.
-ITEM_OVERHEAD_BYTES = 32
+# This share of the shingles that a document must have in common with an item must show in agreeing bins.
+AGREEING_SHARE = 1 / 3
+
+# The filter of the benchmark's signature values has 2^b bits, for b in this range, and if it can, 64 for each value.
+FILTER_BITS = 24, 28
 
 
 class Search(NamedTuple):
     """What counts as contamination, and how hard to look for it."""
 
-    shingle: int = 5
+    shingle: int = 5  # An item of fewer words is a single shingle of its own length.
     containment: float = 0.8  # The least share of an item's distinct shingles that a document must hold.
-    miss_rate: float = 1e-6  # The greatest chance that the signatures of such a pair agree in no bin.
-    block_bytes: int = 8 << 20  # A block of the benchmark holds this much text, and at most one item more.
+    miss_rate: float = 1e-6  # The greatest chance that the signatures of such a pair agree in too few bins.
+    common_items: int = 16  # A shingle is common if more items than this hold it. This decides cost, not results.
 
-    def bin_bits(self) -> np.ndarray:
-        """For each partition of documents and each of items, the least b such that 2^b bins keep the miss rate.
+    def demands(self) -> tuple[np.ndarray, np.ndarray]:
+        """By the partition of the number of shingles that must be shared: the bins that must agree, and a `fineness`.
 
-        A shared shingle is hidden if a shingle that only one side has is smaller and in the same bin. The worst case
-        is the largest document and the smallest item. With 64 bits every shingle has a bin of its own.
+        Signatures with 2^(p + fineness) bins keep the miss rate for the documents of partition p. A shared shingle is
+        hidden if another one of either side is smaller and in the same bin. The Chernoff bound limits the chance that
+        too many are, for the largest document and the fewest shared shingles.
         """
-        limits = 2.0 ** np.arange(PARTITIONS)
-        shared = np.ceil(self.containment * limits / 2)[None, :, None]
-        rivals = (limits[:, None, None] + limits[None, :, None]) / 2.0 ** np.arange(64)
+        shared = np.ceil(2.0 ** np.arange(PARTITIONS) / 2)[:, None]
+        agreeing, fineness = np.ceil(shared * AGREEING_SHARE), np.arange(64)
+        rivals, fatal = 2.0**-fineness / self.containment, 1 - (agreeing - 1) / shared
         hidden = np.where(rivals < 1e-3, rivals / 2, 1 + np.expm1(-rivals) / rivals)
-        return (hidden**shared > self.miss_rate).sum(axis=2)
+        surprise = fatal * np.log(fatal / hidden) + (1 - fatal) * np.log(np.maximum(1 - fatal, 1e-99) / (1 - hidden))
+        too_coarse = (hidden >= fatal) | (shared * surprise < -np.log(self.miss_rate))
+        return agreeing.ravel().astype(np.int64), too_coarse.sum(axis=1)
+
+
+def _partition(sizes: np.ndarray) -> np.ndarray:
+    return np.frexp(sizes)[1].astype(np.int64)
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    words = split_words(texts)
+    return words.respelled(plain_spellings(words.spellings))
 
 
-class _ShingleSets:
-    """The distinct word shingles of a batch of texts, and their signatures of every length.
+class _Signatures(NamedTuple):
+    """The distinct hashes of some sets, ascending within each, as signatures of every length.
 
-    `hashes` ascends within each text. A hash is the minimum of its bin from `levels` leading bits on, so the
-    signature with 2^b bins consists of the hashes whose level is at most b.
+    A hash is the minimum of its bin from `levels` leading bits on, so the signature with 2^b bins consists of the
+    hashes whose level is at most b.
     """
 
-    def __init__(self, texts: pa.Array, shingle: int) -> None:
-        words = split_words(texts)
-        words = words.respelled(plain_spellings(words.spellings))
-        self.spellings, self.codes, self.shingle = words.spellings, words.codes, shingle
-        self.edges = np.searchsorted(words.owners, np.arange(len(texts) + 1))
-        every, counts = sliding_hashes(words.hashes(), shingle), np.maximum(np.diff(self.edges) - shingle + 1, 0)
-        hashes = np.concatenate([every[:0], *(np.sort(every[at : at + count]) for at, count in zip(self.edges, counts))])
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+    hashes: np.ndarray
+    owners: np.ndarray
+    levels: np.ndarray
 
-        first, changed_bits = np.diff(owners, prepend=-1) > 0, hashes ^ np.roll(hashes, 1)
+    @classmethod
+    def of(cls, every: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> "_Signatures":
+        """The signatures of sets that are stretches of one array of hashes."""
+        hashes = np.concatenate([every[:0], *(np.sort(every[at : at + count]) for at, count in zip(starts, counts))])
+        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        first, changed_bits = np.diff(owners, prepend=-1) > 0, (hashes ^ np.roll(hashes, 1)).view(np.uint64)
         levels = np.where(first, 0, 65 - np.frexp(changed_bits.astype(float))[1]).astype(np.int8)
         distinct = first | (changed_bits > 0)
-        self.hashes, self.owners, self.levels = hashes[distinct], owners[distinct], levels[distinct]
-        self.partitions = np.frexp(np.bincount(self.owners, minlength=len(texts)))[1]
-
-    def exact(self, text: int) -> set[tuple[str, ...]]:
-        """The shingles of one text, as words."""
-        codes = self.codes[self.edges[text] : self.edges[text + 1]]
-        words = self.spellings.take(codes).to_numpy(zero_copy_only=False).tolist()
-        return set(zip(*(words[skip:] for skip in range(self.shingle))))
-
-
-class _Index:
-    """One block of the benchmark, searchable by the values of its signatures."""
-
-    def __init__(self, block: pa.Table, search: Search) -> None:
-        self.search, self.bits, self.ids = search, search.bin_bits(), block["item_id"].combine_chunks()
-        self.items = _ShingleSets(block["text"].combine_chunks(), search.shingle)
-        self.order = np.argsort(self.items.hashes)
-        self.values = self.items.hashes[self.order]
-        # A document's signature is as long as the neediest partition of items asks.
-        self.longest = self.bits[:, np.setdiff1d(self.items.partitions, [0])].max(axis=1, initial=0)
-
-    def _candidates(self, docs: _ShingleSets) -> list[list[int]]:
-        """The pairs (document, item), in order, that agree in a bin of the signature for their two partitions."""
-        probes = np.flatnonzero(docs.levels <= self.longest[docs.partitions][docs.owners])
-        lows, highs = (np.searchsorted(self.values, docs.hashes[probes], side) for side in ("left", "right"))
-        counts = highs - lows
-        entries = self.order[np.repeat(highs - np.cumsum(counts), counts) + np.arange(counts.sum())]
-        probes = np.repeat(probes, counts)
-        owners, items = docs.owners[probes], self.items.owners[entries]
-        bits = self.bits[docs.partitions[owners], self.items.partitions[items]]
-        agreeing = np.maximum(docs.levels[probes], self.items.levels[entries]) <= bits
-        return np.unique(np.column_stack([owners, items])[agreeing], axis=0).tolist()
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        docs, found, current = _ShingleSets(texts, self.search.shingle), [], None
-        for doc, item in self._candidates(docs):
-            if doc != current:
-                current, present = doc, docs.exact(doc)
-            wanted = self.items.exact(item)
-            if (shared := len(wanted & present)) / len(wanted) >= self.search.containment:
-                found.append((doc, item, shared, len(wanted)))
-        owners, items, shared, sizes = np.array(found, np.int64).reshape(-1, 4).T
-        matches = structs(item_id=self.ids.take(items), containment=shared / sizes)
-        return lists(matches, np.bincount(owners, minlength=len(texts)))
-
-
-def _matches_by_block(benchmark: DataFrame, search: Search) -> Iterator[Column]:
-    """For each block of the benchmark, and at least once, the array of its items that the column `text` contains."""
+        return cls(hashes[distinct], owners[distinct], levels[distinct])
+
+    @classmethod
+    def of_shingles(cls, words: Words, width: int) -> "_Signatures":
+        """The signatures of the texts' shingles of one width."""
+        edges = np.searchsorted(words.owners, np.arange(words.text_count + 1))
+        return cls.of(sliding_hashes(words.hashes(), width).view(np.int64), edges, np.maximum(np.diff(edges) - width + 1, 0))
+
+
+def _item_shingles(texts: pa.Array, shingle: int) -> pa.Array:
+    """For each item, the `width` of its shingles and their distinct `hashes`."""
+    words = _plain_words(texts)
+    widths, parts = np.bincount(words.owners, minlength=len(texts)).clip(1, shingle), []
+    for width in np.unique(widths):
+        hashes, owners, _ = _Signatures.of_shingles(words, width)
+        parts.append((hashes[widths[owners] == width], owners[widths[owners] == width]))
+    hashes, owners = map(np.concatenate, zip(*parts))
+    return structs(width=widths, hashes=lists(hashes[owners.argsort()], np.bincount(owners, minlength=len(texts))))
+
+
+def _item_signatures(items: pa.StructArray, search: Search) -> pa.Array:
+    """The signature values of items that come with their `hashes`, rarest first, and the number of `rare` ones."""
+    hashes, rare = items.field("hashes"), items.field("rare").to_numpy()
+    sizes = hashes.value_lengths().to_numpy()
+    may_lack = sizes - np.ceil(search.containment * sizes - 1e-6).clip(1).astype(np.int64)
+    signed = np.maximum(rare, may_lack + 1)
+    own = _Signatures.of(hashes.flatten().to_numpy(), np.cumsum(sizes) - sizes, signed)
+    agreeing, fineness = (by_partition[_partition(signed - may_lack)][own.owners] for by_partition in search.demands())
+    return lists(structs(hash=own.hashes, item_level=own.levels, agreeing=agreeing, fineness=fineness), signed)
+
+
+def _index(items: DataFrame, search: Search) -> DataFrame:
+    """(item, width, hash, item_level, agreeing, fineness) for every signature value of every item."""
+    shingled = in_batches(partial(_item_shingles, shingle=search.shingle), F.col("text"), "struct<width long, hashes array<long>>")
+    shingles = materialize(with_fields(items, shingled).select("item", "width", F.explode("hashes").alias("hash")), "shingles")
+    common = shingles.groupBy("hash").count().where(F.col("count") > search.common_items)
+    ranked = salted_join(shingles, common, ["hash"], "item").groupBy("item", "width").agg(
+        F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"),
+        F.count_if(F.isnull("count")).alias("rare"),
+    )
+    returns = "array<struct<hash long, item_level byte, agreeing long, fineness long>>"
+    values = in_batches(partial(_item_signatures, search=search), F.struct("hashes", "rare"), returns)
+    return materialize(ranked.select("item", "width", F.inline(values)), "signatures")
+
+
+def _value_filter(index: DataFrame) -> np.ndarray:
+    """A Bloom filter of the signature values as 64-bit words. The two halves of a value name its bits."""
+    size = 2 ** int(np.clip((64 * index.count()).bit_length(), *FILTER_BITS))
+    places = index.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("half"))
+    place = F.col("half").bitwiseAND(size - 1)
+    marked, words = places.groupBy(word_of(place)).agg(F.bit_or(bit_of(place))).toArrow(), np.zeros(size // 64, np.int64)
+    words[marked[0].to_numpy()] = marked[1].to_numpy()
+    return words
+
+
+def candidate_pairs(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """(key, item) for the digests of the texts and the items (item, text) whose signatures agree in enough bins."""
+    index = _index(items, search)
+    # A document's signature is as long as the neediest partition of items asks. There are at most `shingle` widths.
+    finest = dict(index.groupBy("width").max("fineness").collect()) or {search.shingle: 0}
+    shared = docs.sparkSession.sparkContext.broadcast(_value_filter(index))
+
+    def probes(texts: pa.Array) -> pa.Array:
+        words, marks, parts = _plain_words(texts), shared.value, []
+        for width, fineness in finest.items():
+            hashes, owners, levels = _Signatures.of_shingles(words, width)
+            partitions = _partition(np.bincount(owners, minlength=len(texts)))
+            kept = np.flatnonzero(levels <= partitions[owners] + fineness)
+            for shift in (0, 32):
+                places = hashes[kept] >> shift & 64 * len(marks) - 1
+                kept = kept[marks[places >> 6] >> (places & 63) & 1 == 1]
+            parts.append((hashes[kept], levels[kept], partitions[owners[kept]], owners[kept]))
+        hashes, levels, partitions, owners = map(np.concatenate, zip(*parts))
+        values = structs(hash=hashes, level=levels, partition=partitions).take(owners.argsort())
+        return lists(values, np.bincount(owners, minlength=len(texts)))
+
+    values = in_batches(probes, text_or_empty(), "array<struct<hash long, level byte, partition long>>")
+    signed = docs.select(digest(text_or_empty()).alias("key"), values.alias("values"))
+    # Copies of a text go on as one.
+    probing = materialize(signed, "probes").where(F.size("values") > 0).select("key", F.inline("values")).distinct()
+    met = salted_join(probing, index, ["hash"], "key", "inner").where("greatest(level, item_level) <= partition + fineness")
+    return met.groupBy("key", "item", "agreeing").count().where("count >= agreeing").select("key", "item")
+
+
+def _containments(bundles: pa.StructArray, shingle: int) -> pa.Array:
+    """For each `text` with its candidate `items`, the share of each item's distinct shingles that the text holds."""
+
+    def word_lists(texts: pa.Array) -> list[list[str]]:
+        words = _plain_words(texts)
+        spelled = words.spellings.to_numpy(zero_copy_only=False)[words.codes]
+        return [own.tolist() for own in np.split(spelled, np.searchsorted(words.owners, np.arange(1, len(texts))))]
+
+    def shingles(words: list[str], width: int) -> zip:
+        return zip(*(words[skip:] for skip in range(width)))
+
+    items, shares = iter(word_lists(bundles.field("items").flatten())), []
+    counts = bundles.field("items").value_lengths().to_pylist()
+    for text, count in zip(word_lists(bundles.field("text")), counts):
+        own = [next(items) for _ in range(count)]
+        widths = [min(shingle, len(item)) for item in own]
+        wanted = [set(shingles(item, width)) for item, width in zip(own, widths)]
+        absent = set().union(*wanted).difference(*(shingles(text, width) for width in set(widths)))
+        shares += [len(one - absent) / len(one) for one in wanted]
+    return lists(pa.array(shares, pa.float64()), counts)
+
+
+def _verified(suspects: DataFrame, candidates: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """(key, item_id, containment) for the candidates that reach the containment. A text travels once per bundle of them."""
+    pairs = materialize(salted_join(candidates, items, ["item"], "key", "inner"), "pairs")
+    loads = pairs.groupBy("key").agg(F.ceil(F.sum(F.octet_length("text")) / PIECE_BYTES).alias("bundles"))
+    bundle = F.pmod(F.xxhash64("item"), F.coalesce("bundles", F.lit(1))).alias("bundle")
+    dealt = salted_join(pairs, loads.where("bundles > 1"), ["key"], "item")
+    bundles = dealt.groupBy("key", bundle).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    texts = suspects.select("key", text_or_empty("row.text").alias("text")).distinct()
+    given = F.struct("text", F.col("items.text").alias("items"))
+    shares = in_batches(partial(_containments, shingle=search.shingle), given, "array<double>").alias("containment")
+    judged = salted_join(bundles, texts.hint("merge"), ["key"], "bundle", "inner").select("key", "items.item_id", shares)
+    found = judged.select("key", F.inline(F.arrays_zip("item_id", "containment")))
+    return found.where(F.col("containment") >= search.containment)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, search: Search) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that are surely clean, the suspects as `sift` gives them, and the matches of the suspects' keys."""
     if search.shingle < 1 or not 0 < search.containment <= 1:
         raise ValueError("A shingle needs at least one word, and the containment must be above 0 and at most 1.")
-    items = materialize(benchmark.select("item_id", text_or_empty().alias("text")).distinct(), "benchmark")
-    size = F.octet_length("text") + ITEM_OVERHEAD_BYTES
-    filled = running_sums(items, [], ["item_id", F.xxhash64("text")], filled=size)
-    returns = f"array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, containment double>>"
-    for block in range(math.ceil((items.agg(F.sum(size)).first()[0] or 1) / search.block_bytes)):
-        own = filled.where(F.floor((F.col("filled") - size) / search.block_bytes) == block)
-        yield in_batches(_Index(own.select("item_id", "text").toArrow(), search), text_or_empty(), returns)
+    distinct = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
+    items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark")
+    candidates = materialize_alone(lambda: candidate_pairs(docs, items, search), "candidates")
+    clean, suspects = sift(docs, digest(text_or_empty()), candidates.select("key"))
+    # Unlike a hash of the row, this number spreads repeated rows too.
+    suspects = materialize(suspects.withColumn("spread", F.monotonically_increasing_id()), "suspects")
+    return clean, suspects, materialize_alone(lambda: _verified(suspects, candidates, items, search), "matches")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """(doc_id, item_id, containment) for each document and each item of `benchmark` (item_id, text) that it contains.
 
-    Words are compared in lower case and without the punctuation at their ends. A document or item that is null,
-    empty or shorter than a shingle has no shingles and matches nothing. Repeated benchmark rows count once, repeated
-    documents are each reported, and null ids are reported as null. Other columns are not returned.
+    Words are compared in lower case and without the punctuation at their ends. An item with fewer words than a
+    shingle must occur whole. A document or item without words matches nothing. Repeated benchmark rows count once,
+    repeated documents are each reported, and null ids are reported as null. Other columns are not returned.
     """
-    return union_all(docs.select("doc_id", F.inline(matches)) for matches in _matches_by_block(benchmark, search))
+    _, suspects, matches = _search(docs.select("doc_id", "text"), benchmark, search)
+    named = suspects.select("key", "spread", "row.doc_id")
+    return salted_join(named, matches, ["key"], "spread", "inner").select("doc_id", "item_id", "containment")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no item. An empty benchmark removes nothing."""
-    for block, matches in enumerate(_matches_by_block(benchmark, search)):
-        # Writing between blocks keeps a task from holding several indexes at once.
-        docs = (materialize(docs, "uncontaminated") if block else docs).where(F.size(matches) == 0)
-    return docs
+    clean, suspects, matches = _search(docs, benchmark, search)
+    cleared = salted_join(suspects, matches.select("key").distinct(), ["key"], "spread", "left_anti")
+    return clean.union(cleared.select("row.*"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from hearthline.operators.joins import might_be_among
 from hearthline.operators.rows import computed_once
 
 # A batch function gets at most this much input at a time, or else a single row.
@@ -73,6 +74,19 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in the one column of `keys`, and (key, row, spread) for the *suspects*.
+
+    A Bloom filter tells them apart without a shuffle, so only the suspects need an exact join. `spread` is a hash of
+    the whole row.
+    """
+    packed = rows.select(key.alias("value"), F.struct("*").alias("row"))
+    keyed, suspect = computed_once(packed, key=F.col("value")), might_be_among(F.col("key"), keys)
+    suspects = keyed.where(suspect).select("row.*")
+    described = key.alias("key"), F.struct("*").alias("row"), row_hash(rows).alias("spread")
+    return keyed.where(~suspect).select("row.*"), suspects.select(*described)
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body and its lambdas use it."""
     return F.transform(F.array(value), lambda once: body(once))[0]

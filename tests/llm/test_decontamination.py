@@ -2,7 +2,8 @@ from random import Random
 
 import pytest
 
-from hearthline.llm.decontamination import Search, drop_contaminated, find_contamination
+from hearthline.llm import decontamination
+from hearthline.llm.decontamination import Search, candidate_pairs, drop_contaminated, find_contamination
 from hearthline.llm.words import PUNCTUATION
 from tests.llm.corpora import Row, documents, odd_rows, prose, unordered, with_clashing_columns
 from tests.support import values
@@ -13,13 +14,17 @@ def _benchmark(spark, rows):
 
 
 def _all_pairs(docs: list[Row], items: list[Row], search: Search) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = [plain for word in (text or "").encode().split() if (plain := word.decode().lower().strip(PUNCTUATION))]
-        return set(zip(*(words[skip:] for skip in range(search.shingle))))
+    def words(text: str | None) -> list[str]:
+        return [plain for word in (text or "").encode().split() if (plain := word.decode().lower().strip(PUNCTUATION))]
 
-    wanted, pairs = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))], []
+    def shingles(own: list[str], width: int) -> set:
+        return {tuple(own[start : start + width]) for start in range(len(own) - width + 1)}
+
+    sought = [(item_id, own) for item_id, text in set(items) if (own := words(text))]
+    wanted, pairs = [(item_id, shingles(own, min(len(own), search.shingle))) for item_id, own in sought], []
     for doc_id, text in docs:
-        present = shingles(text)
+        held = words(text)
+        present = set().union(*(shingles(held, width) for width in {min(len(own), search.shingle) for _, own in sought}))
         pairs += [(doc_id, item_id, len(own & present) / len(own)) for item_id, own in wanted]
     return unordered([pair for pair in pairs if pair[2] >= search.containment])
 
@@ -28,10 +33,10 @@ def _found(docs, benchmark, search: Search) -> list[tuple]:
     return unordered(values(find_contamination(docs, benchmark, search), "doc_id", "item_id", "containment"))
 
 
-@pytest.mark.parametrize("search", [Search(), Search(shingle=8, containment=0.5, block_bytes=9_000)])
+@pytest.mark.parametrize("search", [Search(), Search(shingle=8, containment=0.5, common_items=0)])
 def test_whole_and_partial_items_in_documents_of_all_sizes_match_all_pairs(spark, search):
     random = Random(8)
-    items = list(enumerate(prose(random, random.choice([4, 5, 8, 14, 30, 60, 400])) for _ in range(40)))
+    items = list(enumerate(prose(random, random.choice([3, 4, 5, 8, 14, 30, 60, 400])) for _ in range(40)))
     rows = []
     for number in range(300):
         words = random.choice(items)[1].split()
@@ -46,10 +51,32 @@ def test_whole_and_partial_items_in_documents_of_all_sizes_match_all_pairs(spark
     assert kept == sorted(set(range(300)) - {doc_id for doc_id, _, _ in expected})
 
 
-def test_signatures_grow_with_the_document_and_shrink_with_the_item():
-    bits = Search().bin_bits()
-    assert bits[15, 5] > bits[10, 5] > bits[10, 8]
-    assert 2 ** bits[15, 9] < 2**15 / 4
+def test_the_more_shingles_must_be_shared_the_shorter_the_signatures_and_the_more_bins_must_agree():
+    agreeing, fineness = Search().demands()
+    assert fineness[1] > fineness[4] > fineness[9]
+    assert 1 == agreeing[1] < agreeing[4] < agreeing[9]
+
+
+def test_items_of_one_to_four_words_are_found_whole(spark):
+    items = list(enumerate(["Quokka", "red herring!", "to be or", "Who wrote Moby Dick?"]))
+    texts = ["Who wrote Moby Dick?", "who wrote it", f"{prose(Random(1), 9_000)} a quokka, a Red Herring", "to be", "or to be or"]
+    found = _found(documents(spark, texts), _benchmark(spark, items), Search())
+    assert found == [(0, 3, 1), (2, 0, 1), (2, 1, 1), (4, 2, 1)]
+
+
+def test_a_shared_stem_makes_no_candidates_and_hides_no_match(spark, large_table_plans, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_BYTES", 500)
+    random, stem = Random(9), "which of the following is the best answer to the question"
+    items = [(number, f"{stem} {number} {prose(random, random.randint(2, 20))}") for number in range(2_000)]
+    rows = [(number, f"{prose(random, 50)} {stem} {prose(random, 50)}") for number in range(200)]
+    rows += [(200, " ".join(text for _, text in items[:60])), *[(201, items[99][1].partition(" ")[2])] * 100]
+    docs, benchmark = documents(spark, rows), _benchmark(spark, items)
+    assert candidate_pairs(docs, benchmark.toDF("item", "text"), Search()).count() == 61
+
+    # The stem is most of this item, so every document does contain it.
+    items.append((-1, f"{stem} here"))
+    found = _found(docs, _benchmark(spark, items), Search())
+    assert found == _all_pairs(rows, items, Search()) and len(found) > 300
 
 
 def test_odd_rows_on_both_sides(spark):
