@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near copies and benchmark leaks, mask secrets, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, from which it may read
-`labels` or `benchmark`. All but the last return the columns of `documents`.
+`labels` or `benchmark`. All but the last return the columns that they are given, whatever those are called. Every
+stage processes texts whole, however long they are, and turns a table without rows into one without rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -15,9 +16,8 @@ from hearthline.llm import bpe
 from hearthline.llm.decontamination import drop_contaminated
 from hearthline.llm.frames import use_small_batches
 from hearthline.llm.quality import drop_low_quality, train_quality_model
-from hearthline.llm.queries import QUALITY_FOLD, word_vocabulary
-from hearthline.llm.secret_examples import starter_findings
-from hearthline.llm.secret_scan import mask_secrets, train_secret_forest
+from hearthline.llm.queries import QUALITY_FOLD, starter_forest, word_vocabulary
+from hearthline.llm.secret_scan import mask_secrets
 from hearthline.llm.simhash import drop_near_duplicates
 from hearthline.llm.training import in_fold
 from hearthline.session import build_session
@@ -28,7 +28,8 @@ from hearthline.sources.tables import read_table
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without a label of a bad document, all stay.
 
-    Null and empty texts are scored like any other, and repeated rows stay or go together.
+    Null, empty and very long texts are scored like any other, and repeated rows stay or go together. Kept rows are
+    unchanged, extra columns included, and an empty table stays empty.
     """
     use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*QUALITY_FOLD))
@@ -36,25 +37,39 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each SimHash group. Repeated rows are one group, as are texts without words."""
+    """Keep the row with the least id of each SimHash group. Repeated rows are one group, as are texts without words.
+
+    Every shingle of a very long text counts. Kept rows are unchanged, extra columns included, and an empty table
+    stays empty.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle=4, distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item, anywhere in their text. Null and empty texts contain none.
+
+    Repeated rows stay or go together. Kept rows are unchanged, extra columns included, and an empty table stays empty.
+    """
     use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text and bring `n_chars` up to date. All rows stay, and null texts stay null."""
-    masked = mask_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
+    """Mask the credentials in every text and bring `n_chars` up to date. All rows stay, and null texts stay null.
+
+    Very long texts are scanned whole, and a null `source` counts as empty. Other columns are unchanged, and an empty
+    table stays empty.
+    """
+    masked = mask_secrets(docs, starter_forest(spark), path="source")
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids, n_tokens) for every row. Null and empty texts have no ids."""
+    """(doc_id, ids, n_tokens) for every row, repeated or not. Null and empty texts have no ids.
+
+    Very long texts and words are encoded whole. Other columns are left out, and an empty table stays empty.
+    """
     use_small_batches(spark)
     return bpe.encode(docs, word_vocabulary()).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthline.llm import bpe
 from hearthline.llm.alignment import TokenizerPair, align_tokens, count_links, with_link_support
 from hearthline.llm.decontamination import find_contamination
+from hearthline.llm.dictionary import Dictionary
 from hearthline.llm.embedding_dedup import embedding_groups
 from hearthline.llm.frames import text_or_empty, use_small_batches
 from hearthline.llm.pii import find_pii, train_pii_model
@@ -21,7 +22,7 @@ from hearthline.llm.pii_examples import starter_examples
 from hearthline.llm.quality import GOOD_FROM, score_quality, train_quality_model
 from hearthline.llm.resampling import fit_importance, with_draws, with_weights
 from hearthline.llm.secret_examples import starter_findings
-from hearthline.llm.secret_scan import scan_secrets, train_secret_forest
+from hearthline.llm.secret_scan import SecretForest, scan_secrets, train_secret_forest
 from hearthline.llm.sharding import write_shards
 from hearthline.llm.simhash import near_duplicate_groups
 from hearthline.llm.substring_dedup import remove_repeated_passages
@@ -54,6 +55,12 @@ def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
     return TokenizerPair.from_files(*(tokenizer_file(name, folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
 
 
+def starter_forest(spark: SparkSession, folder: str | None = None) -> SecretForest:
+    """A forest that has learned from generated findings, with the words of the vocabulary as its dictionary."""
+    dictionary = Dictionary.from_vocabulary(word_vocabulary(folder))
+    return train_secret_forest(starter_findings(spark, dictionary), dictionary)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     use_small_batches(spark)
     return read_table(spark, data_dir, "documents")
@@ -90,8 +97,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate credentials, the spans of those that the forest upholds, and its masked text's digest."""
-    forest = train_secret_forest(starter_findings(spark))
-    return scan_secrets(_documents(spark, data_dir), forest, path="source").select(
+    return scan_secrets(_documents(spark, data_dir), starter_forest(spark), path="source").select(
         "doc_id",
         F.col("n_candidates").cast("long"),
         F.size("secrets").cast("long").alias("n_secrets"),

@@ -1,13 +1,14 @@
 """Labelled findings to train the secret forest on until reviewed ones exist. All values are random and open nothing."""
 
 import json
+import re
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm.secret_scan import DICTIONARY
+from hearthline.llm.dictionary import Dictionary
 
 
 class Shape(NamedTuple):
@@ -35,29 +36,16 @@ VENDOR_KEYS = [
     Shape([*BASE62, "."], 90, 200, "eyJ%s"),
     Shape(BASE64, 100, 400, "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"),
 ]
-NAMES = [
-    Shape(DICTIONARY, 2, 5, joiner="_"),
-    Shape([word.title() for word in DICTIONARY], 2, 6, "get%s"),
-    Shape([word.upper() for word in DICTIONARY], 2, 5, joiner="_"),
-    Shape([*DICTIONARY, "v2", "2024", "01"], 3, 7, joiner="/"),
-    Shape(DICTIONARY, 3, 6, "%s-2023", "-"),
-]
-PLACEHOLDERS = [
-    Shape(DICTIONARY, 1, 3),
-    Shape(DICTIONARY, 1, 2, "your_%s_here", "_"),
-    Shape(DICTIONARY, 1, 3, "<%s>", "-"),
-    Shape(DICTIONARY, 2, 3, "%s(", "."),
-    Shape([word.upper() for word in DICTIONARY], 1, 3, "${%s}", "_"),
-    Shape([word.upper() for word in DICTIONARY], 1, 1, "[%s]"),
-    Shape(["x"], 6, 32),
-    Shape(["*"], 6, 16),
-    Shape(["X"], 16, 16, "AKIA%s"),
-]
-
-# The text before a value.
-ASSIGNED = ["password=", "DB_PASSWORD: ", 'token = "', "api_key='", '"client_secret": "', "Bearer ", "db://app:"]
+BLANKS = [Shape(["x"], 6, 32), Shape(["*"], 6, 16), Shape(["X"], 16, 16, "AKIA%s")]
+NUMBERS = [Shape(list(digits), 6, 9), Shape(list(digits), 1, 4, "0x000%s")]
+
+# The text before a value: in settings, in a sentence, and where a telling word has its everyday meaning.
+PASSWORD_SET = ["password=", "DB_PASSWORD: ", 'passphrase = "', "pwd='", '"userPassword": "', "db://app:"]
+PASSWORD_TOLD = ["my password is ", "The passphrase is ", "Password: "]
+ASSIGNED = [*PASSWORD_SET[::2], 'token = "', "api_key='", '"client_secret": "', "Bearer ", "SECRET_KEY=", "db://app:"]
+EVERYDAY = ["sorted(rows, key=", "Key: ", "the secret: ", "next_token = ", "auth=", "primary key: ", "KEY_NAME = '"]
 IDENTIFIED = ["commit ", "sha256: ", 'checksum = "', "request_id=", 'ETag: "', "public_key: ", "uuid "]
-PROSE = ["", "and then we saw ", "it is called ", "see ", "(", "at the end of\n"]
+PROSE = ["", "and then we saw ", "it is called ", "see ", "(", "at the end of\n", "raise ", "self.", "import "]
 
 # The text after a value.
 ENDINGS = ["", '"', "\n", " and so on", '";\n', ". After that", " or write to me@example.org"]
@@ -68,16 +56,8 @@ HARMLESS_PATHS = ["tests/test_login.py", "docs/setup.md", "package-lock.json"]
 OTHER_PATHS = ["", "web", "src/main.py", "forum/thread"]
 ALL_PATHS = SETTINGS_PATHS + HARMLESS_PATHS + OTHER_PATHS
 
-# Whether it is a secret, and the shapes, leading texts, trailing texts and paths that are combined at random.
-CASES = [
-    (True, RANDOM, ASSIGNED, ENDINGS, ALL_PATHS),
-    (True, RANDOM + PASSWORDS, ASSIGNED, ENDINGS, SETTINGS_PATHS + OTHER_PATHS),
-    (True, VENDOR_KEYS, ASSIGNED + IDENTIFIED + PROSE + PROSE, ENDINGS, ALL_PATHS),
-    (False, PASSWORDS, ASSIGNED, DISCLAIMERS, HARMLESS_PATHS),
-    (False, PLACEHOLDERS + NAMES, ASSIGNED, ENDINGS + DISCLAIMERS, ALL_PATHS),
-    (False, RANDOM, IDENTIFIED, ENDINGS, ALL_PATHS),
-    (False, [*RANDOM, *NAMES, Shape(list(digits), 16, 24), Shape([*HEX, "-"], 36, 36)], PROSE, ENDINGS, ALL_PATHS),
-]
+# The examples draw on every so-manyth of the dictionary's most common words.
+COMMON_WORDS, WORD_STEP = 12_000, 24
 
 _RECIPES = (
     "array<struct<is_secret boolean, pieces array<string>, least int, most int, template string, joiner string,"
@@ -85,7 +65,46 @@ _RECIPES = (
 )
 
 
-def starter_findings(spark: SparkSession, per_shape: int = 120, seed: int = 0) -> DataFrame:
+def _cases(dictionary: Dictionary) -> list[tuple]:
+    """Whether it is a secret, and the shapes, leading texts, trailing texts and paths that are combined at random."""
+    words = [word for word in dictionary.words[:COMMON_WORDS:WORD_STEP] if len(word) > 3]
+    titled, capitals = [*map(str.title, words)], [*map(str.upper, words)]
+    # Programmers shorten words in ways that no dictionary knows.
+    jargon = words[::2] + [word[0] + re.sub("[aeiou]", "", word[1:]) for word in words[1::2]]
+    names = [
+        *(Shape(jargon, 2, 4, joiner=joiner) for joiner in "_."),
+        *(Shape(jargon, 1, 2, template, "_") for template in ("_%s", "self._%s", "%s_32", "%s[0]", "get(%s", "%s()")),
+        *(Shape(titled, 2, 5, template) for template in ("%s", "get%s", "HTTP%s", "%sKey", "%s256")),
+        *(Shape([*map(str.upper, jargon)], 2, 5, template, "_") for template in ("%s", "%s_V2")),
+        Shape([*words[::9], "v2", "2024", "01"], 3, 7, joiner="/"),
+    ]
+    placeholders = [
+        *(Shape(words, 1, 2, template, "_") for template in ("your_%s_here", "<%s>", "%s_password", "my%skey")),
+        *(Shape(capitals, 1, 2, template, "_") for template in ("${%s}", "[%s]", "$%s")),
+        *BLANKS,
+    ]
+    plain = [Shape(own, 1, most) for own in (words, titled, capitals, jargon) for most in (1, 2)]
+    chosen = [
+        *(Shape(words, 3, 5, joiner=joiner) for joiner in ("", "", "-")),
+        *(Shape(own, 1, 2, template) for own in (words, titled) for template in ("%s7", "%s123", "%s1984!", "%s4#q")),
+    ]
+    kept_paths = SETTINGS_PATHS + OTHER_PATHS
+    unannounced = [*RANDOM, *names, Shape(list(digits), 16, 24), Shape([*HEX, "-"], 36, 36), Shape(words, 3, 6, "%s-2023", "-")]
+    return [
+        (True, RANDOM * 2, ASSIGNED, ENDINGS, ALL_PATHS),
+        (True, (RANDOM + PASSWORDS) * 2, ASSIGNED + PASSWORD_SET + PASSWORD_TOLD, ENDINGS, kept_paths),
+        (True, chosen, PASSWORD_SET + PASSWORD_TOLD, ENDINGS, kept_paths),
+        (True, VENDOR_KEYS, ASSIGNED + IDENTIFIED + PROSE + PROSE, ENDINGS, ALL_PATHS),
+        (False, PASSWORDS, ASSIGNED, DISCLAIMERS, HARMLESS_PATHS),
+        (False, placeholders + names, ASSIGNED + EVERYDAY, ENDINGS + DISCLAIMERS, ALL_PATHS),
+        (False, plain, PASSWORD_SET + PASSWORD_TOLD, ENDINGS, ALL_PATHS),
+        (False, [*plain, *NUMBERS, *(Shape(words, 2, 3, joiner=own) for own in ("", "-"))], EVERYDAY, ENDINGS, ALL_PATHS),
+        (False, RANDOM, IDENTIFIED, ENDINGS, ALL_PATHS),
+        (False, unannounced, PROSE, ENDINGS, ALL_PATHS),
+    ]
+
+
+def starter_findings(spark: SparkSession, dictionary: Dictionary, per_shape: int = 80, seed: int = 0) -> DataFrame:
     """(value, before, after, path, is_secret): `per_shape` findings for each shape of each case."""
 
     def drawn(limit: Column, draw: Column) -> Column:
@@ -96,7 +115,7 @@ def starter_findings(spark: SparkSession, per_shape: int = 120, seed: int = 0) -
 
     recipes = [
         shape._asdict() | {"is_secret": is_secret, "before": before, "after": after, "path": paths}
-        for is_secret, shapes, before, after, paths in CASES
+        for is_secret, shapes, before, after, paths in _cases(dictionary)
         for shape in shapes
     ]
     recipe = F.get(F.from_json(F.lit(json.dumps(recipes)), _RECIPES), (F.col("id") % len(recipes)).cast("int"))

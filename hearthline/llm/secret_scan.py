@@ -14,11 +14,13 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.llm.dictionary import Dictionary
 from hearthline.llm.frames import bound, text_or_empty, with_fields
 from hearthline.sources.scratch import materialize
 
-# Words that announce a credential, words that announce a harmless identifier, and words that mark an illustration.
-SECRET_WORDS = "password|passwd|passphrase|pwd|secret|token|key|credential|auth|bearer"
+# Words that announce a password, any credential or a harmless identifier, and words that mark an illustration.
+PASSWORD_WORDS = "password|passwd|passphrase|passcode|pwd"
+SECRET_WORDS = f"{PASSWORD_WORDS}|secret|token|key|apikey|credential|credentials|auth|bearer"
 IDENTIFIER_WORDS = "commit|revision|sha|md5|hash|digest|checksum|etag|uuid|integrity|public|version|(?<![a-z])id"
 ILLUSTRATION_WORDS = "example|sample|dummy|fake|placeholder|mock"
 
@@ -29,31 +31,28 @@ HARMLESS_PATHS = r"test|spec|fixture|example|sample|docs?/|readme|lock"
 # The published prefixes of well-known kinds of key.
 VENDOR_PREFIXES = "AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|-----BEGIN"
 
-# The words that placeholders and identifiers are commonly made of.
-DICTIONARY = (
-    "access account admin api app auth base build cache change client code config connect data default demo dummy enter "
-    "env error example fake false field file form from get handler here hidden host image index input insert item key "
-    "list load local login main manager model name new none null number object option page pass password path "
-    "placeholder private public read redacted release replace report request required response sample secret server "
-    "service session set setting string test text the this token true type update user value version view word your"
-).split()
 
-# A private key block, a value assigned to a telling name, the password of a URL, or a long token that is no plain word.
+def _as_name_part(words: str) -> str:
+    """A pattern for any of the words as a whole part of a name: `key` in `api_key` and `apiKey`, but not in `Turkey`."""
+    return rf"(?:(?:(?<![A-Za-z])(?:{words})|{words.title()})(?![a-z])|(?<![A-Z])(?:{words.upper()})(?![A-Z]))"
+
+
+# A private key block, a value assigned to a telling name, a password that a sentence states, the password of a URL,
+# or a long token that is no plain word.
 _ASSIGNMENT = r"""[=:][ \t]{0,2}["']?"""
+_VALUE = r"""(?!=)[^\s"'`,;&]{5,}[^\s"'`,;&.:)]"""
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_ASSIGNED = (
-    rf"""(?<={_ASSIGNMENT})(?<=(?i:{SECRET_WORDS})\w{{0,12}}["']?[ \t]{{0,2}}{_ASSIGNMENT})"""
-    r"""[^\s"'`,;&]{5,}[^\s"'`,;&.)]"""
-)
+_ASSIGNED = rf"""(?<={_ASSIGNMENT})(?<={_as_name_part(SECRET_WORDS)}\w{{0,12}}["']?[ \t]{{0,2}}{_ASSIGNMENT}){_VALUE}"""
+_STATED = rf"""(?<=is ["']?)(?<=(?i:{PASSWORD_WORDS}) is ["']?){_VALUE}"""
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s:@/]{4,}+(?=@)"
 _LONG_TOKEN = r"(?<![_+/-])(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}"
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_URL_PASSWORD}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_STATED}|{_URL_PASSWORD}|{_LONG_TOKEN})"
 
 CONTEXT_CHARACTERS = 40
 MASK = "[SECRET]"
 
 
-def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
+def _features(value: Column, before: Column, after: Column, path: Column, dictionary: Dictionary) -> Column:
     """The struct of numbers that the forest sees of one candidate."""
 
     def count(pattern: str) -> Column:
@@ -62,24 +61,33 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     def share(pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
 
+    def announced(words: str) -> Column:
+        return before.rlike(rf"(?:{_as_name_part(words)}\w*(?: is)?[^\w\n.,(]+|://[\w.-]+:)\z")
+
+    def described(readings: Column) -> Column:
+        features = {
+            "length": length,
+            "transitions": (count("[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") - 1) / length,
+            "doublings": count(r"(.)(?=\1)") / length,
+            "digits": share("[0-9]+"),
+            "capitals": share("[A-Z]+"),
+            "signs": share("[^a-zA-Z0-9]+"),
+            "dictionary_coverage": F.aggregate(readings["letters"], F.lit(0), lambda some, more: some + more) / length,
+            "dictionary_words": F.aggregate(readings["words"], F.lit(0), lambda some, more: some + more),
+            "vendor_prefix": value.rlike(f"^(?:{VENDOR_PREFIXES})"),
+            "code_like": value.rlike(r"[<\[({]|^(?=.*[._])[A-Za-z_.]++[0-9]{0,3}[A-Za-z_.]*+=?\z"),
+            "names_a_secret": value.rlike(f"(?i){SECRET_WORDS}"),
+            "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
+            "harmless_path": path.rlike(f"(?i){HARMLESS_PATHS}"),
+            "after_password_word": announced(PASSWORD_WORDS),
+            "after_secret_word": announced(SECRET_WORDS),
+            "after_identifier_word": before.rlike(rf"(?i)(?:{IDENTIFIER_WORDS})(?:\d+|_\w+)?\W+\z"),
+            "near_illustration_word": F.concat_ws(" ", before, value, after).rlike(f"(?i){ILLUSTRATION_WORDS}"),
+        }
+        return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+
     length = F.greatest(F.length(value), F.lit(1))
-    features = {
-        "length": length,
-        "transitions": (count("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") - 1) / length,
-        "doublings": count(r"(.)(?=\1)") / length,
-        "digits": share("[0-9]+"),
-        "capitals": share("[A-Z]+"),
-        "signs": share("[^a-zA-Z0-9]+"),
-        "dictionary_coverage": share(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
-        "vendor_prefix": value.rlike(f"^(?:{VENDOR_PREFIXES})"),
-        "brackets": value.rlike(r"[<\[({]"),
-        "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
-        "harmless_path": path.rlike(f"(?i){HARMLESS_PATHS}"),
-        "after_secret_word": before.rlike(rf"(?i)(?:(?:{SECRET_WORDS})\w*(?: is)?\W+|://[\w.-]+:)$"),
-        "after_identifier_word": before.rlike(rf"(?i)(?:{IDENTIFIER_WORDS})(?:\d+|_\w+)?\W+$"),
-        "near_illustration_word": F.concat_ws(" ", before, value, after).rlike(f"(?i){ILLUSTRATION_WORDS}"),
-    }
-    return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+    return bound(dictionary.readings(value), described)
 
 
 def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
@@ -94,6 +102,7 @@ class SecretForest(NamedTuple):
     """A fitted forest as a SQL expression. It is plain text, so it can be stored and reviewed."""
 
     sql: str
+    dictionary: Dictionary = Dictionary()
 
     @classmethod
     def from_model(cls, model: RandomForestRegressionModel, names: list[str]) -> "SecretForest":
@@ -108,7 +117,7 @@ class SecretForest(NamedTuple):
 
 
 def train_secret_forest(
-    findings: DataFrame, max_rows: int = 50_000, trees: int = 24, depth: int = 8, seed: int = 0
+    findings: DataFrame, dictionary: Dictionary, max_rows: int = 50_000, trees: int = 24, depth: int = 9, seed: int = 0
 ) -> SecretForest:
     """Fit a forest to at most `max_rows` distinct labelled findings (value, before, after, path, is_secret).
 
@@ -119,14 +128,15 @@ def train_secret_forest(
     labelled = findings.select(*texts, F.col("is_secret").cast("double")).dropna().distinct()
     sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
     around = F.right("before", F.lit(CONTEXT_CHARACTERS)), F.left("after", F.lit(CONTEXT_CHARACTERS))
-    described = sample.select(_features(F.col("value"), *around, F.col("path")).alias("f"), "is_secret")
+    described = sample.select(_features(F.col("value"), *around, F.col("path"), dictionary).alias("f"), "is_secret")
     table = materialize(described.select("f.*", "is_secret"), "findings")
     if table.isEmpty():
         return SecretForest("1D")
     names = table.columns[:-1]
     # On labels of 0 and 1, regression trees split as Gini trees do, and their leaves hold probabilities.
     forest = RandomForestRegressor(labelCol="is_secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
-    return SecretForest.from_model(forest.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table)), names)
+    model = forest.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
+    return SecretForest.from_model(model, names)._replace(dictionary=dictionary)
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -146,7 +156,7 @@ def _judged(values: Column, gaps: Column, path: Column, forest: SecretForest, th
         def finding(value: Column, place: Column) -> Column:
             before = F.substring(F.get(gaps, place), -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
             after = F.substring(F.get(gaps, place + 1), 1, CONTEXT_CHARACTERS)
-            end, score = F.get(ends, place), forest.score(_features(value, before, after, path))
+            end, score = F.get(ends, place), forest.score(_features(value, before, after, path, forest.dictionary))
             return F.struct((end - F.length(value)).alias("start"), end.alias("end"), score.alias("score"))
 
         return F.transform(values, finding)

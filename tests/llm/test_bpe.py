@@ -1,14 +1,17 @@
 import json
 import os
 import struct
+import tracemalloc
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hearthline.llm import bpe, frames
+from hearthline.llm.bpe_vocabulary import read_vocabulary
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of, values
 
@@ -66,6 +69,25 @@ def test_packed_ids_are_little_endian_and_decode_alike(spark):
     assert values(result, "ids", "decoded") == [(b"", ""), (struct.pack(f"<{len(ids)}I", *ids), "Hello, world")]
 
 
+def test_a_round_trip_takes_odd_rows(spark):
+    docs, library = with_clashing_columns(documents(spark, odd_rows())), Tokenizer.from_file(BYTES)
+    result = bpe.round_trip(docs, BYTES)
+    assert result.columns == docs.columns and result.count() == len(odd_rows())
+    for text, ids, decoded in values(result, "text", "ids", "decoded"):
+        assert list(memoryview(ids).cast("I")) == library.encode(text or "").ids and decoded == (text or "")
+
+
+def test_huge_words_with_a_huge_shared_prefix_take_a_few_bytes_for_each_letter():
+    word, encoder = "".join(Random(6).choices("acgt", k=100_000)), bpe.Encoder(read_vocabulary(WORDS), packed=False)
+    text = f"{word}ac {word}gt"
+    tracemalloc.start()
+    encoded = encoder(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * len(text)
+    assert encoded.to_pylist() == [Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids]
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     half_a_character = Tokenizer.from_file(BYTES).token_to_id("Ã")
     encoded = spark.createDataFrame([(None,), ([64, -5, None, 10**6, 65],), ([half_a_character],)], "ids array<int>")
