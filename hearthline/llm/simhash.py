@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hearthline.llm.frames import in_batches, row_hash, text_or_empty
+from hearthline.llm.frames import in_batches, sift, text_or_empty
 from hearthline.operators.components import component_labels, least_connected
 from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key
@@ -185,25 +185,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
 
 
 def _surplus(members: DataFrame) -> DataFrame:
-    """(id_hash, text_hash, stays, repeated) for the documents that lose rows: all of them, or all but one if they stay."""
-    key = F.struct(F.xxhash64("doc_id").alias("id_hash"), "text_hash")
-    counted = members.groupBy("label", "doc_id", "text_hash").count().withColumn("key", key)
+    """(key, stays) for the documents that lose rows: all of them, or all but one if they stay."""
+    counted = members.groupBy("label", "doc_id", "text_hash").count().withColumn("key", _key(F.col("text_hash")))
     documents = materialize(counted, "members")
     keeper = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("keeper")
     groups = documents.groupBy("label").agg(keeper, F.sum("count").alias("size")).where("size > 1")
     judged = salted_join(documents, groups, ["label"], "key", "inner").withColumn("stays", F.expr("key = keeper"))
-    return judged.where("NOT stays OR count > 1").select("key.*", "stays", (F.col("count") > 1).alias("repeated"))
+    return judged.where("NOT stays OR count > 1").select("key", "stays")
+
+
+def _key(text_hash: Column) -> Column:
+    return F.struct(F.xxhash64("doc_id").alias("id_hash"), text_hash.alias("text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the least id. Null ids come last, and hashes settle ties.
 
-    The choice is made on hashes. Texts are shuffled at most once, and not at all if no id and text occur together
-    twice and the list of dropped documents is within the session's broadcast threshold.
+    The choice is made on hashes. The plan is the same at every size: rows that miss a Bloom filter of the documents
+    with rows to lose go straight through, and only the others are shuffled.
     """
     surplus = materialize_alone(lambda: _surplus(_members(docs, shingle, distance)), "surplus")
-    hashes = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text_or_empty()).alias("text_hash")
-    keyed, key = docs.select(*hashes, F.struct("*").alias("row"), row_hash(docs).alias("order")), ["id_hash", "text_hash"]
-    if not surplus.where("repeated").isEmpty():
-        keyed = first_per_key(keyed, key, ["order"])
-    return keyed.join(surplus.where("NOT stays"), key, "left_anti").select("row.*")
+    safe, suspects = sift(docs, _key(F.xxhash64(text_or_empty())), surplus.select("key"))
+    single = first_per_key(suspects, ["key"], ["spread"])
+    return safe.union(single.join(surplus.where("NOT stays").hint("merge"), "key", "left_anti").select("row.*"))

@@ -57,3 +57,14 @@ def unordered(rows: list) -> list:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows went through shuffles when the DataFrame was collected, with adaptive plans off."""
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total

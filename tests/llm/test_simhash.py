@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import simhash
 from hearthline.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicate_groups, plan_segments
-from tests.llm.corpora import documents, odd_rows, physical_plan, prose, unordered, with_clashing_columns
+from hearthline.sources.scratch import materialize
+from tests.llm.corpora import documents, odd_rows, prose, shuffled_rows, unordered, with_clashing_columns
 from tests.support import rows_of, values
 
 
@@ -101,13 +102,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     )
 
 
-def test_dropping_a_few_copies_does_not_shuffle_the_texts(spark, tmp_path):
+def test_only_rows_that_may_go_are_shuffled_even_without_broadcasts(spark, large_table_plans):
     random = Random(5)
-    text = prose(random, 2_000)
-    documents(spark, [(5, text), (3, text + " more"), (9, text), (1, prose(random, 50))]).write.parquet(f"{tmp_path}/docs")
-    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
-    assert "Exchange hashpartitioning" not in physical_plan(kept)
-    assert values(kept, "doc_id") == [1, 3]
+    rows = [(number, prose(random, 40)) for number in range(2_000)]
+    rows += [rows[0], (2_000, rows[1][1]), *[(2_001, rows[2][1])] * 1_000]
+    kept = drop_near_duplicates(materialize(documents(spark, rows), "docs"))
+    assert sorted(map(tuple, kept.collect())) == rows[:2_000]
+    assert shuffled_rows(kept) < 20
 
 
 def test_repeated_rows_go_whether_their_document_stays_or_not(spark, large_table_plans):
