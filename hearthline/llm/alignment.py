@@ -10,7 +10,7 @@ Texts are tokenized once and never shuffled. Counting and weighing links needs o
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from hearthline.llm.bpe import Encoder, Memo, unpacked
-from hearthline.llm.bpe_vocabulary import cut_into_chunks, read_vocabulary, token_bytes
+from hearthline.llm.bpe_vocabulary import DEFAULT_PATTERN, cut_into_chunks, read_vocabulary, token_bytes
 from hearthline.llm.frames import (
     digest,
     in_batches,
@@ -42,6 +43,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Up to this many distinct pairs of ids, at 17 bytes each, are sent to every task. More are joined.
 MAX_SHARED_PAIRS = 4_000_000
 
+_PLAIN_CHUNK = re.compile(rb"[\x00-\xc3]{1,256}")
 _SIDES = ("ids_a", "ids_b")
 _SUPPORT = ("n_best", "count_sum")
 
@@ -102,6 +104,9 @@ class TokenizerPair(NamedTuple):
 
         a = [token_bytes(tokens.get(number, "")) for number in range(max(tokens) + 1)]
         b = [piece_bytes(number) for number in range(processor.get_piece_size())]
+        merged = [spec["model"]["vocab"]["".join(rule).replace(" ", "")] for rule in spec["model"]["merges"]]
+        if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+            raise ValueError(f"{byte_bpe} must keep texts as they are, and number its tokens in the order of its merges.")
         if any(re.search(rb"[^ ] ", piece) for piece in b):
             raise ValueError(f"{sentence_piece} has pieces that span words, which is not supported.")
         return cls(spec, model, (pa.array(a, pa.binary()), pa.array(b, pa.binary())))
@@ -116,19 +121,32 @@ def _tokens(rows: pa.StructArray, widths: list[np.ndarray]) -> list[Tokens]:
     return [Tokens(ids, counts, own[ids]) for (ids, counts), own in zip(sides, widths)]
 
 
+def _packed(encodings: list[list[int]]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, encodings)], dtype=np.int32) * 4
+    ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(encodings), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
 class _Tokenizer:
     """Encodes batches of texts with both tokenizers, each distinct chunk once."""
 
     def __init__(self, pair: TokenizerPair) -> None:
-        self.a, self.b = Encoder(pair.spec_a), SentencePieceProcessor(model_proto=pair.model_b)
+        ranks = {spelling: number for number, spelling in enumerate(pair.spellings[0].to_pylist())}
+        self.plain_a = Encoding("a", pat_str=DEFAULT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.any_a, self.b = Encoder(pair.spec_a), SentencePieceProcessor(model_proto=pair.model_b)
         self.spellings, self.memo = pair.spellings, Memo()
 
+    def _by_a(self, chunks: list[bytes]) -> pa.Array:
+        """tiktoken is the fastest, but has its own Unicode tables and limits. So it gets only short Latin-1 chunks."""
+        plain = np.fromiter(map(bool, map(_PLAIN_CHUNK.fullmatch, chunks)), bool)
+        quick = _packed([self.plain_a.encode_ordinary(chunk.decode()) for chunk in compress(chunks, plain)])
+        both = pa.concat_arrays([quick, self.any_a.encode_chunks(list(compress(chunks, ~plain)))])
+        return both.take(np.argsort(np.argsort(~plain, kind="stable")))
+
     def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
         # Every chunk starts with a space, which B adds by itself.
         by_b = self.b.encode([chunk[1:].decode() for chunk in chunks], num_threads=1) if chunks else []
-        offsets = np.cumsum([0, *map(len, by_b)], dtype=np.int32) * 4
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(chain.from_iterable(by_b), np.int32))]
-        sides = self.a.encode_chunks(chunks), pa.Array.from_buffers(pa.binary(), len(chunks), buffers)
+        sides = self._by_a(chunks), _packed(by_b)
         altered, given = np.zeros(len(chunks), bool), pa.array(chunks, pa.binary())
         for (ids, counts), spellings in zip(map(unpacked, sides), self.spellings):
             spelled = pc.binary_join(lists(spellings.take(ids), counts), b"")
@@ -177,7 +195,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         return structs(**dict(zip(_SIDES, encoded.flatten())), groups=_written_groups(a, b, groups, numerals), **counts)
 
     returns = "struct<ids_a binary, ids_b binary, groups string, n_a long, n_b long, n_groups long, n_links long>"
-    return with_fields(docs, in_batches(align, text_or_empty(), returns))
+    return with_fields(docs, in_batches(align, text_or_empty(), returns, appetite=4))
 
 
 def count_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:

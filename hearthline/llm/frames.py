@@ -92,22 +92,25 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda once: body(once))[0]
 
 
-def pieces(batch: pa.Array) -> Iterator[pa.Array]:
-    """An array in non-empty parts of at most PIECE_BYTES, or else of a single row."""
-    if len(batch) > 1 and batch.nbytes > PIECE_BYTES:
-        yield from pieces(batch[: len(batch) // 2])
-        yield from pieces(batch[len(batch) // 2 :])
+def pieces(batch: pa.Array, appetite: int = 1) -> Iterator[pa.Array]:
+    """An array in non-empty parts of at most PIECE_BYTES over the appetite, or else of a single row."""
+    if len(batch) > 1 and batch.nbytes * appetite > PIECE_BYTES:
+        yield from pieces(batch[: len(batch) // 2], appetite)
+        yield from pieces(batch[len(batch) // 2 :], appetite)
     elif len(batch):
         yield batch
 
 
-def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """Apply a function from an Arrow array to one of equal length. Only this column leaves the JVM."""
+def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, returns: str, appetite: int = 1) -> Column:
+    """Apply a function from an Arrow array to one of equal length. Only this column leaves the JVM.
+
+    A function that needs `appetite` times the usual memory for its input gets that much less at a time.
+    """
 
     @F.arrow_udf(returns)
     def piecewise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, pieces(batch))
+            yield from map(function, pieces(batch, appetite))
 
     return piecewise(values)
 
