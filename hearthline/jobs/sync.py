@@ -129,7 +129,7 @@ def sync_drops(warehouse: Warehouse, source: FeedSource, job: str = "feed_sync")
             due = arrived.unionByName(given.join(overtaking, DOWNLOAD, "left_semi"))
 
         states = materialize(download_states(one_download_per_drop(due), ledger), "download-states")
-        changes, supplies = changes_from(materialize(sync_records(changed_files(files, states)), "records"))
+        changes, supplies = changes_from(materialize(sync_records(changed_files(files, states)), "records"), states)
         listings = write_listings(warehouse, changes, label, replay)
 
         unseen = arrived.drop("hash").join(states.select(*DOWNLOAD, "hash", "state"), DOWNLOAD, "left")

@@ -50,18 +50,19 @@ def sync_records(files: DataFrame) -> DataFrame:
     return keyed_records(files, ["STATUS"]).select(*VERSION, "record_no", "listing_key", status, "fields")
 
 
-def file_versions(downloads: DataFrame) -> DataFrame:
-    """Store downloads that have keyed records with `replaced_at`, the time of the next one of their file."""
+def file_versions(downloads: DataFrame, states: DataFrame) -> DataFrame:
+    """Store those downloads of `states` that have keyed records with `replaced_at`, the time of their file's next."""
     backwards = [highest_first(key) for key in download_order()]
-    return materialize(with_previous(downloads, ["file_name"], backwards, "landed_at", "replaced_at"), "file-versions")
+    chained = with_previous(downloads, ["file_name"], backwards, "landed_at", "replaced_at", keys_like=states)
+    return materialize(chained, "file-versions")
 
 
-def changes_from(records: DataFrame) -> tuple[FeedChanges, DataFrame]:
+def changes_from(records: DataFrame, states: DataFrame) -> tuple[FeedChanges, DataFrame]:
     """The changes that stored sync records make, and their *supplies*: the last record per key and drop, without fields.
 
     Which records count is worked out on narrow columns.
     """
-    versions, place = file_versions(records.select(*VERSION).distinct()), [*DOWNLOAD, "record_no"]
+    versions, place = file_versions(records.select(*VERSION).distinct(), states), [*DOWNLOAD, "record_no"]
     narrow = salted_join(records.drop("fields"), versions.select(*DOWNLOAD, "replaced_at"), DOWNLOAD, "record_no")
     last = last_per_key(narrow, ["listing_key", "landed_at"], feed_order())
     final = F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("listing_key"))

@@ -53,10 +53,10 @@ def _cut_points(rows: DataFrame, key: Column) -> tuple[Column, list[int]]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), groups
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def _sliced(rows: DataFrame, group: Sequence[str], order: Order, keys_like: DataFrame | None = None) -> DataFrame:
     """Add _group, _split, which is true in the groups that hold several cut points, and _slice, which is else 0."""
     key = F.struct(_packed(group).alias("group"), _packed(order).alias("order"))
-    cuts, cut_groups = _cut_points(rows, key)
+    cuts, cut_groups = _cut_points(rows if keys_like is None else keys_like, key)
     large = ", ".join(f"{hashed}L" for hashed, count in Counter(cut_groups).items() if count > 1)
     if not large:
         return computed_once(rows, _group=_packed(group), _slice=F.lit(0)).withColumn("_split", F.lit(False))
@@ -121,11 +121,16 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     return running_sums(rows, group, order, position=F.lit(1))
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
-    """Add, as `name`, the value of a column in the group's preceding row; null in its first row."""
+def with_previous(
+    rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add, as `name`, the value of a column in the group's preceding row; null in its first row.
+
+    The slices are cut by a sample of `keys_like`, if the caller has a stored table with much the same keys.
+    """
     totals, within = {"_last": F.max_by(column, _packed(order))}, _within_slice(order)
     previous = F.when(F.row_number().over(within) == 1, F.col("_before")).otherwise(F.lag(column).over(within))
-    joined = _with_carried(_sliced(rows, group, order), totals, {"_before": F.last("_last")})
+    joined = _with_carried(_sliced(rows, group, order, keys_like), totals, {"_before": F.last("_last")})
     return joined.select(*rows.columns, previous.alias(name))
 
 

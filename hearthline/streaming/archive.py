@@ -82,7 +82,8 @@ class FeedArchive:
         their names have held since, and to the listings that came from those files.
         """
         processed = states.where(F.col("state") == PROCESSED).select(*CONTENT, "file_id", "feed_type", "landed_at")
-        versions = file_versions(salted_join(processed, self.index.where("records > 0"), CONTENT, "file_id", "inner"))
+        archived = salted_join(processed, self.index.where("records > 0"), CONTENT, "file_id", "inner")
+        versions = file_versions(archived, states)
         records = self._scan(versions)
 
         def last_supplies(keyed: DataFrame) -> DataFrame:
