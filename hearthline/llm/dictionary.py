@@ -1,4 +1,4 @@
-"""How much of a string consists of dictionary words, as an expression of built-in functions."""
+"""Word lists from the vocabularies of tokenizers, and how much of a string they cover, in built-in functions."""
 
 import json
 import re
@@ -9,6 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthline.llm.bpe_vocabulary import BYTE_SYMBOLS
 from hearthline.llm.frames import bound
 
 # A string is cut into parts at changes of case and at other signs, and longer runs into parts of 64 letters.
@@ -20,6 +21,13 @@ SHORTEST_INNER_WORD, LONGEST_WORD = 4, 14
 WORDS_PER_BUCKET = 8
 
 
+def common_words(path: str) -> frozenset[str]:
+    """The words that a cased byte-level tokenizer.json file ranks higher in lower case than capitalized, unlike names."""
+    ids = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
+    words = {token[1:]: number for token, number in ids.items() if token.startswith(BYTE_SYMBOLS[ord(" ")])}
+    return frozenset(word for word, number in words.items() if word.islower() and number < words.get(word.title(), len(ids)))
+
+
 class Dictionary(NamedTuple):
     """Words of lower-case ASCII letters, the most common first."""
 

@@ -7,6 +7,7 @@ its context. Scanning is one pass without a shuffle.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from hearthline.llm.boosting import CalibratedTrees, fit_calibrated
 from hearthline.llm.frames import in_batches, structs, text_or_empty, with_fields
 from hearthline.llm.pii_candidates import CERTAIN, DOUBTFUL, FEATURE_COUNT, KINDS, Candidate, features, propose
 
-FOLDS = 3
+FOLDS = 4
 CANDIDATES_AT_ONCE = 20_000
 
 _SPAN = pa.struct(
@@ -46,16 +47,17 @@ class PiiModel(NamedTuple):
 
     classifier: CalibratedTrees
     thresholds: dict[str, float]
+    common_words: frozenset[str]
 
     def accepted(self, texts: list[str], candidates: Iterator[Candidate]) -> Iterator[tuple[Candidate, float]]:
         """The candidates that reach the threshold of their kind, with their probabilities."""
         while some := list(islice(candidates, CANDIDATES_AT_ONCE)):
-            matrix = np.array([features(texts[candidate.text], candidate) for candidate in some], float)
+            matrix = np.array([features(texts[own.text], own, self.common_words) for own in some], float)
             scored = zip(some, self.classifier.probabilities(matrix).tolist())
             yield from ((own, score) for own, score in scored if score >= self.thresholds.get(own.kind, np.inf))
 
 
-def _labelled_proposals(examples: pa.StructArray) -> pa.Array:
+def _labelled_proposals(examples: pa.StructArray, common_words: frozenset[str]) -> pa.Array:
     """For each example, its candidates. One is right if the example marks just that span, under that kind."""
     texts, proposals = examples.field("text").to_pylist(), [[] for _ in range(len(examples))]
     marked = [
@@ -64,7 +66,7 @@ def _labelled_proposals(examples: pa.StructArray) -> pa.Array:
     ]
     for own in propose(examples.field("text"), DOUBTFUL, overlapped=True):
         right = (own.kind, own.start, own.end) in marked[own.text]
-        proposals[own.text].append((own.kind, int(right), np.array(features(texts[own.text], own), float)))
+        proposals[own.text].append((own.kind, int(right), np.array(features(texts[own.text], own, common_words), float)))
     return pa.array(proposals, pa.list_(_PROPOSAL))
 
 
@@ -78,23 +80,31 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 
 
 def train_pii_model(
-    examples: DataFrame, precision: float = 0.95, max_candidates: int = 50_000, rounds: int = 40, depth: int = 5
+    examples: DataFrame,
+    common_words: frozenset[str],
+    precision: float = 0.95,
+    max_candidates: int = 50_000,
+    rounds: int = 60,
+    depth: int = 6,
 ) -> PiiModel:
     """Learn from examples: rows of `text` and `spans`, an array of (kind, start, end) that marks all personal data.
 
     Spark runs the generators over the examples, and the trees are fitted to at most `max_candidates` of the proposals.
-    Each kind's threshold is set on held-out probabilities, to reach `precision`. A kind that cannot reach it, or has
-    no examples, is never added. Null spans mark nothing, and repeated examples count once.
+    Each kind's threshold is set on held-out probabilities, to reach `precision`. Examples that share a value in the
+    optional column `template` are held out together, so the thresholds are set on wordings that the trees have not
+    seen. A kind that cannot reach the precision, or has no examples, is never added. Null spans mark nothing, and
+    repeated examples count once. `common_words` tell capitalized everyday words from names.
     """
-    distinct = examples.select(text_or_empty().alias("text"), "spans").distinct()
-    proposals = in_batches(_labelled_proposals, F.struct("text", "spans"), _PROPOSALS)
-    rows = distinct.select(F.xxhash64("text").alias("example"), F.inline(proposals))
+    example = F.xxhash64("template" if "template" in examples.columns else "text").alias("example")
+    distinct = examples.select(text_or_empty().alias("text"), "spans", example).distinct()
+    proposals = in_batches(partial(_labelled_proposals, common_words=common_words), F.struct("text", "spans"), _PROPOSALS)
+    rows = distinct.select("example", F.inline(proposals))
     table = rows.orderBy(F.xxhash64("example", "features"), "label").limit(max_candidates).toArrow()
     matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURE_COUNT)
     kinds, labels, folds = table["kind"].to_numpy(), table["label"].to_numpy(), table["example"].to_numpy() % FOLDS
     classifier, held_out = fit_calibrated(matrix, labels, folds, rounds, depth)
     thresholds = {kind: _threshold(held_out[kinds == kind], labels[kinds == kind], precision) for kind in set(kinds)}
-    return PiiModel(classifier, thresholds)
+    return PiiModel(classifier, thresholds, common_words)
 
 
 def _settled(spans: list[Span], length: int) -> list[Span]:

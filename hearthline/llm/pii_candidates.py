@@ -4,7 +4,7 @@ Every pattern takes time in proportion to the text, also on long runs of letters
 """
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,10 +17,46 @@ CONTEXT_CHARACTERS = 40
 PERSONAL_WORDS = "my|me|his|her|their|your|our|patient|customer|employee|contact"
 IMPERSONAL_WORDS = (
     "order|invoice|part|serial|isbn|sku|version|build|ticket|tracking|model|total|published|released|updated|page|code"
+    "|cost|costs|price|sum|budget|population|package|product|project|file|company|brand|chapter|title|item|batch|reference"
 )
+
+# Words that stand right before a person's name, and right after it.
+TITLES = "Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Officer|Nurse"
+ADDRESSING_WORDS = (
+    "dear|hi|hello|hey|thanks|regards|sincerely|cheers|signed|contact|ask|tell|call|meet|met|email|cc|attn"
+    "|name|name is|named|I am|I'm|patient|author|colleague|friend|neighbor|tenant|owner"
+)
+ACTING_WORDS = "said|says|wrote|writes|asked|told|called|replied|lives|works|was born|will call|signed"
+
+# Words that stand right before the name of a place or a thing, and right after an amount.
+PLACING_WORDS = "in|at|near|the|a|an|of|on|using|via"
+UNIT_WORDS = "euros?|dollars?|pounds?|yen|eur|usd|gbp|units?|items?|people|views|bytes|tons?|km|miles|kg|points|copies"
+
+# Common given names in several languages.
+GIVEN_NAMES = frozenset(
+    """Aaron Adam Ahmed Aisha Alan Alex Alexander Ali Alice Amanda Amy Ana Andrea Andrew Angela Anna Anne Anthony Antonio
+    Barbara Ben Benjamin Bob Brian Carlos Carmen Carol Catherine Charles Charlotte Chen Chris Christopher Claire Daniel
+    David Deborah Diana Diego Donald Edward Elena Elizabeth Emily Emma Eric Eva Fatima Francisco Frank Gabriel Gary George
+    Hannah Hans Helen Henry Hiroshi Ian Isabel Ivan Jack Jacob James Jane Jason Javier Jean Jennifer Jessica Joe John
+    Jonathan Jorge Jose José Joseph Joshua Juan Julia Julie Karen Kate Kenneth Kevin Klaus Laura Linda Lisa Louis Lucas
+    Lucy Luis Manuel Marco Margaret Maria María Marie Martin Mary Matthew Mei Melissa Michael Michelle Miguel Mike Mohammed
+    Muhammad Nancy Natalia Nicholas Nicole Noah Olga Oliver Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Pierre
+    Priya Rachel Raj Rebecca Richard Robert Ryan Sam Samuel Sandra Sara Sarah Scott Sofia Sophie Stefan Stephanie Stephen
+    Steven Susan Thomas Timothy Tom Victor Wei William Yuki""".split()
+)
+
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place"
-NAME_LEADS = r"(?:Mr|Mrs|Ms|Dr|Prof)\.? |Dear |[Nn]ame is |[Nn]ame: "
+STREET_TYPES = (
+    "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place|Terrace|Square|Parkway|Circle|Crescent|Close"
+)
+
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
+_NAME_WORD = rf"(?!(?:{TITLES})\b)(?:Mc|Mac|O')?\p{{Lu}}\p{{Ll}}{{1,20}}\b"
+_MORE_NAME = rf"(?:(?:-| (?:\p{{Lu}}\. |van |von |de )?){_NAME_WORD})"
+_NAME_LEAD = rf"\b(?:{TITLES}|(?i:{ADDRESSING_WORDS}))[.,:]?\s"
+
+# A single capitalized word may be a name if its neighbors say so, or if it is a given name within a sentence.
+_LONE_NAME = rf"{_NAME_WORD}(?= (?:{ACTING_WORDS})\b)|(?<={_NAME_LEAD}){_NAME_WORD}|(?<=[\p{{Ll}},] )\L<given_names>\b"
 
 _DIGIT_GROUP = regex.compile("[0-9]+")
 
@@ -92,7 +128,7 @@ DOUBTFUL = (
         "[0-9]",
         r"(?<![\w+(])(?:\([0-9]{2,5}\) ?)?[0-9](?:[ ./-]?[0-9]){5,12}(?!\w)",
         _fits("1?[2-9][0-9]{9}|0[1-9][0-9]{8,9}"),
-        "phone|telephone|tel|call|mobile|cell|fax|text",
+        "phone|telephone|tel|call|ring|dial|reach|mobile|cell|landline|fax|text",
     ),
     Generator(
         "ssn",
@@ -113,20 +149,20 @@ DOUBTFUL = (
     Generator(
         "birthdate",
         "[0-9]",
-        rf"\b(?:[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|(?:[0-9]{{1,2}} )?(?:{MONTHS})[a-z]{{0,6}}(?: [0-9]{{1,2}},)? [0-9]{{4}})\b",
+        rf"\b(?:[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|(?:{_DAY} )?(?:{MONTHS})[a-z]{{0,6}}(?: {_DAY},)? [0-9]{{4}})\b",
         cues="born|birth|birthday|dob",
     ),
     Generator(
         "address",
-        "[0-9] [A-Z]",
-        rf"\b[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}} (?:{STREET_TYPES})\b",
+        "[0-9][A-Za-z]{0,2} [A-Z]",
+        rf"\b[0-9]{{1,5}}[A-Za-z]?(?: (?:\p{{Lu}}\p{{Ll}}{{0,20}}\.?|[0-9]{{1,3}}[snrt][tdh])){{1,3}} (?:{STREET_TYPES})\b",
         cues="live|lives|address|home|ship|deliver",
     ),
     Generator(
         "name",
-        NAME_LEADS,
-        rf"\b(?=\p{{Lu}})(?<=\b(?:{NAME_LEADS}))\p{{Lu}}\p{{Ll}}{{1,20}}(?:[ -]\p{{Lu}}\p{{Ll}}{{1,20}}){{0,2}}\b",
-        cues="mr|mrs|ms|dr|prof",
+        r"\p{Lu}\p{Ll}",
+        rf"(?=\p{{Lu}})\b(?:{_NAME_WORD}{_MORE_NAME}{{1,2}}|{_LONE_NAME})",
+        cues=TITLES,
     ),
 )
 
@@ -150,7 +186,7 @@ def propose(texts: pa.Array, generators: tuple[Generator, ...], overlapped: bool
         if trigger not in triggered:
             numbers = pc.indices_nonzero(pc.match_substring_regex(texts, trigger))
             triggered[trigger] = list(zip(numbers.to_pylist(), texts.take(numbers).to_pylist()))
-        search = regex.compile(pattern).finditer
+        search = regex.compile(pattern, given_names=GIVEN_NAMES, ignore_unused=True).finditer
         for number, text in triggered[trigger]:
             for match in search(text, overlapped=overlapped):
                 yield Candidate(number, *match.span(), kind, check(match[0]))
@@ -164,11 +200,15 @@ _CUES = {generator.kind: _last_of(generator.cues) for generator in DOUBTFUL}
 _PERSONAL, _IMPERSONAL = _last_of(PERSONAL_WORDS), _last_of(IMPERSONAL_WORDS)
 _RUNS_IN, _RUNS_ON = regex.compile(r"[0-9][ ./:)-]{1,2}$"), regex.compile(r"[ ./:-][0-9]")
 
-FEATURE_COUNT = len(DOUBTFUL) + 17
+_JUST_BEFORE = [regex.compile(rf"(?ri)\b(?:{words})[.,:]?\s\Z") for words in (TITLES, ADDRESSING_WORDS, PLACING_WORDS)]
+_JUST_AFTER = [regex.compile(rf"(?i) (?:{words})\b") for words in (ACTING_WORDS, UNIT_WORDS)]
+_CAPITALIZED = regex.compile(r"\p{Lu}\p{L}+")
+
+FEATURE_COUNT = len(DOUBTFUL) + 26
 
 
-def features(text: str, candidate: Candidate) -> list[float]:
-    """A candidate's kind, then its format, then its context."""
+def features(text: str, candidate: Candidate, common_words: Container[str]) -> list[float]:
+    """A candidate's kind, then its format, then its context. `common_words` are those that are mostly lower case."""
     value = text[candidate.start : candidate.end]
     before = text[max(candidate.start - CONTEXT_CHARACTERS, 0) : candidate.start]
     after = text[candidate.end : candidate.end + CONTEXT_CHARACTERS]
@@ -183,4 +223,8 @@ def features(text: str, candidate: Candidate) -> list[float]:
     signs = [value.count(" "), value.count("-"), value.count("."), value.count("/"), value.count("(") + value.count("[")]
     cues = [nearness(_CUES[candidate.kind]), nearness(_PERSONAL), nearness(_IMPERSONAL)]
     edges = [bool(_CUES[candidate.kind].search(after)), bool(_RUNS_IN.search(before)), bool(_RUNS_ON.match(after))]
-    return kind + form + signs + cues + edges
+    neighbors = [*(bool(own.search(before)) for own in _JUST_BEFORE), *(bool(own.match(after)) for own in _JUST_AFTER)]
+    words = _CAPITALIZED.findall(value) or [""]
+    common = [word.lower() in common_words and word not in GIVEN_NAMES for word in words]
+    wording = [words[0] in GIVEN_NAMES, common[0], common[-1], all(common)]
+    return kind + form + signs + wording + cues + edges + neighbors

@@ -8,7 +8,17 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.llm.pii_candidates import MONTHS, STREET_TYPES, passes_iban_check, passes_luhn
+from hearthline.llm.pii_candidates import (
+    ACTING_WORDS,
+    ADDRESSING_WORDS,
+    GIVEN_NAMES,
+    MONTHS,
+    PLACING_WORDS,
+    STREET_TYPES,
+    TITLES,
+    passes_iban_check,
+    passes_luhn,
+)
 
 # What the signs in a format stand for.
 FILLERS = {
@@ -17,19 +27,34 @@ FILLERS = {
     "~": "0123456789abcdef",
     "<word>": "amber birch cedar delta ember fjord grove heath juniper ash".split(),
     "<Word>": "Alder Brook Castle Dale Elm Fenwick Garland Holloway Ives Marsh".split(),
+    "<Given>": sorted(GIVEN_NAMES),
+    "<Rare>": "Abara Brennic Castellanos Dovrin Eskelund Fenwick Halloway Ishikura Kowalczyk McArden Okonjo Varga".split(),
+    "<Common>": "Annual Board Central Customer Data Green Human Office Open Report Resources River Sales Support Team".split(),
     "<tld>": "com org net de fr".split(),
     "<month>": [*MONTHS.split("|"), "January", "March", "September"],
     "<street>": STREET_TYPES.split("|"),
 }
 NEUTRAL = ["", "and then ", "it says ", "see ", "as before, ", "noted:\n"]
 IMPERSONAL = ["order ", "invoice no. ", "part number ", "serial: ", "your tracking code is ", "build ", "our ticket #"]
+IMPERSONAL += ["the price was ", "a total of ", "item ", "batch no. ", "Reference: ", "the budget rose to "]
 OPENINGS = ["", "Thanks for asking. ", "We met on Monday and ", "Hello,\n", "In our records, "]
 ENDINGS = ["", ".", ", thanks.", " and nothing else", "\nSee you soon.", " (as of today)"]
 
+CONNECTED = ["from ", "ip ", "the host is ", "open from ", "Host: "]
+UNITS = [" euros", " USD.", " units", " people", " bytes in all", " km"]
+TITLED = [f"{title}{dot} " for title in TITLES.split("|") for dot in ("", ".")]
+ADDRESSED = [form for word in ADDRESSING_WORDS.split("|") for form in (f"{word} ", f"{word.capitalize()}, ", f"{word}: ")]
+PLACED = [f"{word} " for word in PLACING_WORDS.split("|")]
+ACTS = [f" {word} that" for word in ACTING_WORDS.split("|")]
+THINGS_NAMED = ["the model name is ", "file name: ", "Product Name: ", "a project named ", "Company name: ", "brand name "]
+
+FULL_NAMES = ["<Given> <Rare>", "<Given> <Rare>", "<Given> <Word>", "<Given> <Rare>-<Rare>", "<Given> K. <Rare>"]
+RARE_NAMES = ["<Rare>", "<Rare> <Rare>", "<Rare> van <Rare>"]
+HEADINGS = ["<Common> <Common>", "<Common> <Common> <Common>", "<Common> <Rare>"]
 PHONES = ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "0% ## ## ## ##", "0%# #### ####"]
 BARE_PHONES = ["%#########", "%##-####", "%## %## ####", "0%##/#######"]
 CARDS = ["4###.####.####.####", "4############", "5### #### #### ####", "4###-####-####-####", "4###############"]
-DATES = ["19##-0%-1#", "0%/1#/19##", "1#.0%.19##", "<month> 1#, 19##", "% <month> 20##"]
+DATES = ["19##-0%-1#", "0%/1#/19##", "1#.0%.19##", "<month> 1#, 19##", "% <month> 20##", "1#th <month> 19##", "%/%/##"]
 
 
 class Case(NamedTuple):
@@ -48,7 +73,9 @@ CASES = [
     Case(None, ["look at the dot <word>", "stop at <word>.<Word> dot <word>", "aim at one dot <word>"], NEUTRAL),
     Case("telephone", PHONES, NEUTRAL),
     Case("telephone", PHONES + BARE_PHONES, ["call me on ", "Phone: ", "tel. ", "their mobile is ", "fax "]),
+    Case("telephone", PHONES + BARE_PHONES, ["ring the desk on ", "dial ", "you can reach us at ", "cell no. ", "text "]),
     Case(None, PHONES + BARE_PHONES, IMPERSONAL),
+    Case(None, [*BARE_PHONES, "%## ### ###", "%##.###.###"], NEUTRAL + IMPERSONAL, endings=UNITS),
     Case(None, ["%######", "%#########", "%# ### ###", "19##-20##", "%##.######", "## ## # ###", "%########"], NEUTRAL),
     Case(None, ["1##.##.1##.%#", "%#.1##.2##.1##", "2##.2##.1#.##", "%.#.####.###"], NEUTRAL + IMPERSONAL),
     Case("ssn", ["%#%-%#-###%", "1##-#%-%###"], NEUTRAL),
@@ -59,14 +86,20 @@ CASES = [
     Case(None, ["978##########", "################"], [*IMPERSONAL, "ISBN "]),
     Case("iban", ["DE## #### #### #### #### ##", "GB##WXYZ##############"], [*NEUTRAL, "IBAN "], passes_iban_check),
     Case(None, ["XK##########", "AB## #### ####", "RR####################"], NEUTRAL + IMPERSONAL),
-    Case("host", ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~"], [*NEUTRAL, "from "]),
-    Case(None, ["1#:%#:%#", "#:#:#", "face::add", "a::b"], [*NEUTRAL, "from "]),
+    Case("host", ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~"], NEUTRAL + CONNECTED),
+    *[Case(None, ["1#:%#:%#", "#:#:#", "face::add", "a::b"], NEUTRAL + CONNECTED)] * 2,
     Case("birthdate", DATES, ["born on ", "date of birth: ", "DOB ", "my birthday is ", "was born "]),
+    Case("birthdate", DATES, ["born at home on ", "birthday, which is ", "Birth (day, month, year): ", "DOB given as "]),
     Case(None, [*DATES, "<month> 20##"], [*NEUTRAL, "published ", "updated on ", "our meeting is on "]),
     Case("address", ["%# <Word> <street>", "%### <Word> <Word> <street>"], [*NEUTRAL, "lives at ", "ship to "]),
-    Case("name", ["<Word>", "<Word> <Word>", "<Word> <Word>-<Word>"], ["Mr. ", "Mrs ", "Dr. ", "Ms. ", "my name is "]),
-    Case("name", ["<Word> <Word>"], ["Dear ", "Name: "]),
-    Case(None, ["Sir", "Customer", "Team", "Untitled"], ["Dear ", "the model name is ", "file name: "]),
+    Case("address", ["%#A <Rare> <street>", "%## W. %#th <street>", "% <Common> <street>"], NEUTRAL + PLACED),
+    Case("name", [*FULL_NAMES, *RARE_NAMES, "<Word>", "<Common>"], TITLED),
+    *[Case("name", [*FULL_NAMES, *RARE_NAMES, *RARE_NAMES, "<Given>", "<Given>"], ADDRESSED)] * 3,
+    *[Case("name", [*FULL_NAMES, "<Given>"], [*NEUTRAL, "Yesterday ", "from ", "to ", "with ", "by ", "of "])] * 2,
+    *[Case("name", ["<Given> <Rare>", "<Given>", *RARE_NAMES], NEUTRAL, endings=ACTS)] * 2,
+    *[Case(None, [*HEADINGS, "<Common>", "<Common>", "Madam"], ADDRESSED + NEUTRAL)] * 2,
+    *[Case(None, [*HEADINGS, *RARE_NAMES, "<Rare> <Common>"], NEUTRAL + PLACED + THINGS_NAMED)] * 3,
+    Case(None, [*HEADINGS, "<Common>", "She", "They"], NEUTRAL + PLACED, endings=ACTS),
 ]
 
 _FILLER = re.compile("|".join(FILLERS))
@@ -74,12 +107,14 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 
 def starter_examples(spark: SparkSession, per_case: int = 100, seed: int = 0) -> DataFrame:
-    """(text, spans): `per_case` sentences for each case, as `train_pii_model` takes them."""
-    random, texts, spans = Random(seed), [], []
+    """(text, spans, template): `per_case` sentences for each case, as `train_pii_model` takes them."""
+    random, rows = Random(seed), []
     for case in CASES * per_case:
-        form, lead = random.choice(case.formats), random.choice(OPENINGS) + random.choice(case.leads)
+        form, words = random.choice(case.formats), random.choice(case.leads)
         while not case.check(value := _FILLER.sub(lambda sign: random.choice(FILLERS[sign[0]]), form)):
             continue
-        texts.append(lead + value + random.choice(case.endings))
-        spans.append([(case.kind, len(lead), len(lead) + len(value))] if case.kind else [])
-    return spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string()), "spans": pa.array(spans, _SPANS)}))
+        lead = random.choice(OPENINGS) + words
+        spans = [(case.kind, len(lead), len(lead) + len(value))] if case.kind else []
+        rows.append({"text": lead + value + random.choice(case.endings), "spans": spans, "template": words})
+    schema = pa.schema({"text": pa.string(), "spans": _SPANS, "template": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))

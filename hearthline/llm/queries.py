@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from hearthline.llm import bpe
 from hearthline.llm.alignment import TokenizerPair, align_tokens, count_links, with_link_support
 from hearthline.llm.decontamination import find_contamination
-from hearthline.llm.dictionary import Dictionary
+from hearthline.llm.dictionary import Dictionary, common_words
 from hearthline.llm.embedding_dedup import embedding_groups
 from hearthline.llm.frames import text_or_empty, use_small_batches
-from hearthline.llm.pii import find_pii, train_pii_model
+from hearthline.llm.pii import PiiModel, find_pii, train_pii_model
 from hearthline.llm.pii_candidates import CERTAIN
 from hearthline.llm.pii_examples import starter_examples
 from hearthline.llm.quality import GOOD_FROM, score_quality, train_quality_model
@@ -61,6 +61,11 @@ def starter_forest(spark: SparkSession, folder: str | None = None) -> SecretFore
     return train_secret_forest(starter_findings(spark, dictionary), dictionary)
 
 
+def starter_pii_model(spark: SparkSession, folder: str | None = None) -> PiiModel:
+    """A model that has learned from generated sentences, and knows everyday words from a cased vocabulary."""
+    return train_pii_model(starter_examples(spark), common_words(tokenizer_file("byte_bpe_50k.json", folder)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     use_small_batches(spark)
     return read_table(spark, data_dir, "documents")
@@ -154,7 +159,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_pii(_documents(spark, data_dir), train_pii_model(starter_examples(spark)))
+    found = find_pii(_documents(spark, data_dir), starter_pii_model(spark))
     certain = F.filter("spans", lambda span: span["certain"])
     return found.select(
         "doc_id",

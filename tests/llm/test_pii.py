@@ -1,12 +1,19 @@
 """All names, numbers and addresses here are made up for the tests."""
 
 import re
+from collections import Counter
+from functools import reduce
 from random import Random
 
+import numpy as np
 import pytest
+import regex
 
 from hearthline.llm.pii import find_pii, train_pii_model
+from hearthline.llm.pii_candidates import DOUBTFUL, GIVEN_NAMES, Candidate, features
 from hearthline.llm.pii_examples import starter_examples
+from hearthline.llm.queries import starter_pii_model
+from tests.llm.annotated import annotated_sentences
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import rows_of, values
 
@@ -28,7 +35,7 @@ HARMLESS = ["order 555-010-4477", "published 1984-03-12", "at 12:30:45", "1914-1
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_pii_model(starter_examples(spark))
+    return starter_pii_model(spark)
 
 
 def _certain_spans(text: str) -> list[tuple]:
@@ -68,6 +75,42 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert found == REDACTIONS | {text: text for text in HARMLESS}
 
 
+def _added_spans(spark, model, texts: list[str]) -> set[tuple]:
+    rows = rows_of(find_pii(documents(spark, texts), model))
+    return {(row["text"], own["kind"], own["start"], own["end"]) for row in rows for own in row["spans"] if not own["certain"]}
+
+
+def test_every_kind_is_recalled_precisely_in_hand_written_sentences(spark, model):
+    sentences = annotated_sentences()
+    marked = {(text, *span) for text, spans in sentences.items() for span in spans}
+    added = _added_spans(spark, model, list(sentences))
+    right, wanted, found = (Counter(kind for _, kind, _, _ in spans) for spans in (marked & added, marked, added))
+    for kind, *_ in DOUBTFUL:
+        assert right[kind] >= 0.9 * max(wanted[kind], found[kind]) > 0, (kind, marked ^ added)
+
+
+def test_added_spans_equal_trying_every_generator_at_every_place(spark, model):
+    def chance(row: list[float]) -> float:
+        def leaf(levels: list) -> int:
+            return reduce(lambda node, level: 2 * node + int(row[level[0][node]] > level[1][node]), levels, 0)
+
+        return np.interp(sum(leaves[leaf(levels)] for levels, leaves in model.classifier.trees), *model.classifier.curve)
+
+    texts, expected = [*annotated_sentences(), *REDACTIONS], set()
+    patterns = [regex.compile(own.pattern, given_names=GIVEN_NAMES, ignore_unused=True) for own in DOUBTFUL]
+    for text in texts:
+        tried = ((own, pattern.match(text, start)) for own, pattern in zip(DOUBTFUL, patterns) for start in range(len(text)))
+        proposed = [Candidate(0, *match.span(), own.kind, own.check(match[0])) for own, match in tried if match]
+        scores = {own: chance(features(text, own, model.common_words)) for own in proposed}
+        certain, taken = {place for _, start, end in _certain_spans(text) for place in range(start, end)}, set()
+        for own in sorted(proposed, key=lambda one: (-scores[one], one.start - one.end, one.start)):
+            places = set(range(own.start, own.end))
+            if scores[own] >= model.thresholds[own.kind] and places - certain and not places & taken:
+                taken |= places
+                expected.add((text, own.kind, own.start, own.end))
+    assert _added_spans(spark, model, texts) == expected
+
+
 def test_examples_of_another_seed_are_judged_right(spark, model):
     examples = starter_examples(spark, per_case=30, seed=1).withColumnRenamed("spans", "marked")
     rows = rows_of(find_pii(examples, model))
@@ -77,7 +120,7 @@ def test_examples_of_another_seed_are_judged_right(spark, model):
 
 
 def test_without_examples_only_certain_spans_are_redacted(spark):
-    untaught = train_pii_model(starter_examples(spark, per_case=0))
+    untaught = train_pii_model(starter_examples(spark, per_case=0), frozenset())
     docs = documents(spark, ["call 555-010-4477 or a@b.example"])
     assert values(find_pii(docs, untaught), "redacted") == ["call 555-010-4477 or [EMAIL]"]
 
