@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.count_min import with_estimated_counts
-from hearthline.llm.frames import in_batches, lists, structs, text_or_empty, with_fields
+from hearthline.llm.frames import in_batches, lists, sift, structs, text_or_empty, with_fields
 from hearthline.llm.words import sliding_hashes, split_words, unbroken_starts
+from hearthline.operators.joins import salted_join
 from hearthline.operators.rows import first_per_key
 from hearthline.sources.scratch import materialize, materialize_alone
 
@@ -123,6 +124,22 @@ def _false_alarms(texts: DataFrame, suspects: DataFrame, window: int) -> DataFra
     return counted.where("copies = 1").groupBy(*_KEY).agg(F.collect_list("start").alias("alone"))
 
 
+def _set_aside_repeats(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The texts with two stand-ins for each row that is repeated, and all copies of such rows if there are any.
+
+    Every window of such a row repeats. So its copies, which would all meet in one task, need no join.
+    """
+    key = F.struct(*_key())
+    repeated = materialize(texts.groupBy(key.alias("key")).count().where("count > 1"), "repeats")
+    if repeated.isEmpty():
+        return texts, None
+    single, suspects = sift(texts, key, repeated.select("key"))
+    stored = materialize(suspects.withColumn("spread", F.monotonically_increasing_id()), "repeats")
+    others, copies = (salted_join(stored, repeated, ["key"], "spread", how).select("row.*") for how in ("left_anti", "left_semi"))
+    stand_ins = materialize(copies.distinct().withColumn("stand_in", F.explode(F.lit([True, True]))), "stand-ins")
+    return single.union(others).union(stand_ins), copies
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 12) -> DataFrame:
     """(doc_id, text, n_words, n_removed): each document without the words that a repeated window covers.
 
@@ -136,9 +153,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 12
     """
     if window < 1 or anchor < 1:
         raise ValueError("Windows and anchors need at least one word.")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts, repeats = _set_aside_repeats(docs.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("stand_in")))
     suspects = materialize_alone(lambda: _suspects(texts, window, min(anchor, window)), "suspects")
     judged = _with_texts(texts, suspects.join(_false_alarms(texts, suspects, window), _KEY, "left"), "left")
-    repeated = F.struct("text", F.coalesce(F.array_except(_starts(), "alone"), _starts()).alias("starts"))
-    cut = in_batches(partial(_cut, window=window), repeated, "struct<text string, n_words long, n_removed long>")
-    return with_fields(judged, cut).select("doc_id", "text", "n_words", "n_removed")
+    starts = F.coalesce(F.array_except(_starts(), "alone"), _starts())
+    marked = judged.where(~F.col("stand_in")).select("doc_id", "text", starts.alias("starts"))
+    if repeats is not None:
+        windows = F.regexp_count("text", F.lit(r"\S+")) - window + 1
+        marked = marked.union(repeats.select("doc_id", "text", F.when(windows > 0, F.sequence(F.lit(0), windows - 1))))
+    returns = "struct<text string, n_words long, n_removed long>"
+    cut = in_batches(partial(_cut, window=window), F.struct("text", "starts"), returns)
+    return with_fields(marked, cut).select("doc_id", "text", "n_words", "n_removed")

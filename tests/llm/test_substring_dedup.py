@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.count_min import MAX_COUNT, with_estimated_counts
 from hearthline.llm.substring_dedup import remove_repeated_passages
+from hearthline.sources.scratch import materialize
 from tests.llm.corpora import Row, documents, odd_rows, prose, unordered, with_clashing_columns
 from tests.support import rows_of, values
 
@@ -51,6 +52,16 @@ def test_a_passage_goes_from_35_words_on_however_many_share_it(spark, large_tabl
     assert {(doc_id % 3, removed) for doc_id, _, _, removed in cleaned} == {(0, 35), (1, 0), (2, 0)}
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_tasks(spark, large_table_plans):
+    random = Random(3)
+    hot = prose(random, 40)
+    rows = [*[(0, hot)] * 600, (1, f"{hot} and more"), *((number, prose(random, 36)) for number in range(2, 1_200))]
+    cleaned = remove_repeated_passages(materialize(documents(spark, rows), "docs"))
+    found = values(cleaned.withColumn("task", F.spark_partition_id()), "doc_id", "n_removed", "task")
+    assert Counter(row[:2] for row in found if row[1]) == {(0, 40): 600, (1, 40): 1} and len(found) == len(rows)
+    assert max(Counter(task for doc_id, _, task in found if doc_id == 0).values()) < 300
+
+
 def test_kept_words_keep_their_white_space(spark):
     docs = documents(spark, ["one\n\ntwo  a b\tc\nthree\r\n", "a\x0bb c", "A b c"])
     kept = values(remove_repeated_passages(docs, 3), "doc_id", "text")
