@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from functools import reduce
+from itertools import product
 from random import Random
 
 import pytest
@@ -53,6 +54,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == same == reordered > trimmed > rewritten > unrelated >= 0
 
 
+def test_likeness_is_the_share_of_lexicons_with_equal_hashes(spark):
+    def by_lexicon(fingerprint: str) -> dict[str, str]:
+        whole, *entries = fingerprint.split("-")
+        return {"whole": whole} | {entry[:2]: entry[2:] for entry in entries}
+
+    words = prose(Random(8), 400).split()
+    prints = _one_by_one([" ".join(words[start : start + size]) for start in (0, 3, 50) for size in (0, 1, 30, 300)], 0, 9)
+    pairs = spark.createDataFrame(list(product(prints, repeat=2)), "a string, b string")
+    for *sides, found in values(pairs.withColumn("likeness", likeness(F.col("a"), F.col("b"))), "a", "b", "likeness"):
+        left, right = map(by_lexicon, sides)
+        assert found == sum(left.get(name) == right.get(name) for name in left | right) / len(left | right)
+
+
 @pytest.mark.parametrize("max_shared_terms", [10**6, -1], ids=["shared lexicon", "joined lexicon"])
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_only_equal_odd_texts_have_equal_fingerprints(spark, rows, max_shared_terms):

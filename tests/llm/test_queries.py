@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline. The junk, copies and credentials that are planted here are made up."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from random import Random
 
@@ -12,7 +13,7 @@ import corpus_pipeline
 from hearthline.llm import queries, queries_sql
 from hearthline.llm.secret_scan import MASK
 from hearthline.sources.scratch import materialize
-from tests.llm.corpora import documents, labels, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, labels, odd_rows, prose, unordered, with_clashing_columns
 from tests.support import assert_matches_sql, data_folder, rows_of, stored_rows, values
 
 
@@ -65,7 +66,7 @@ def test_personal_data_is_counted_and_digested_from_its_certain_spans(spark):
 
 def _data_folder(spark, folder, docs, known: list[tuple], items: list[str]) -> str:
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(folder / "documents.parquet"))
-    labels(spark, "quality", known).write.parquet(str(folder / "labels.parquet"))
+    labels(spark, "quality", known).withColumn("toxic", 1 - F.col("quality")).write.parquet(str(folder / "labels.parquet"))
     documents(spark, items).withColumnRenamed("doc_id", "item_id").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -93,3 +94,21 @@ def test_every_stage_takes_odd_tables(spark, tmp_path, rows, counts):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder), name)
         assert docs.count() == count
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
+def test_every_ready_made_query_takes_odd_tables(spark, tmp_path, rows):
+    odd = with_clashing_columns(documents(spark, rows))
+    folder = _data_folder(spark, tmp_path, odd, [(6, 1), (8, 0), (None, 0), (5, None)], [text for _, text in rows[-1:]])
+    vectors = odd.selectExpr("doc_id AS vec_id", "array(float(length(text)), 1F) AS embedding", "int(doc_id % 2) AS label")
+    vectors.write.parquet(f"{folder}/embeddings.parquet")
+    per_row = [
+        *(queries.shuffled_shards, queries.secret_findings, queries.repeated_passages, queries.quality_scores),
+        *(queries.toxicity_scores, queries.token_digests, queries.simhash_groups, queries.personal_data),
+        *(queries.embedding_duplicates, queries.resampled_documents, queries.token_alignments),
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        leaks, *results = pool.map(lambda query: query(spark, folder).collect(), [queries.benchmark_leaks, *per_row])
+    assert sorted(map(tuple, leaks)) == [(doc_id, 0, 1) for doc_id, _ in rows[-3:]]
+    for result in results:
+        assert unordered([row[0] for row in result]) == unordered([doc_id for doc_id, _ in rows])

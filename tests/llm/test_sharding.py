@@ -1,10 +1,12 @@
 from collections import Counter
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from xxhash import xxh64_intdigest
 
 from hearthline.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, unordered, with_clashing_columns
@@ -38,6 +40,38 @@ def test_shards_are_even_mixed_and_written_in_order(spark, tmp_path):
         write_shards(docs, str(tmp_path / "shards"), 5)
 
 
+def _in_memory_order(texts: list[str], seed: int, buckets: int) -> list[int]:
+    """The ids of numbered texts after both passes, done with Python's own lists and integers."""
+
+    def spark_hash(*fields: bytes) -> int:
+        return (reduce(lambda state, field: xxh64_intdigest(field, state), fields, 42) + 2**63) % 2**64 - 2**63
+
+    def packed(number: int, size: int = 8) -> bytes:
+        return number.to_bytes(size, "little", signed=True)
+
+    def split_mix(state: int) -> int:
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> shift) * multiplier % 2**64
+        return state
+
+    piles = [[] for _ in range(buckets)]
+    for doc_id, text in enumerate(texts):
+        hashes = [spark_hash(packed(2 * seed + half, 4), packed(doc_id), text.encode(), bytes(4), bytes(4)) for half in (0, 1)]
+        piles[spark_hash(*map(packed, [*hashes, 0])) % buckets].append((hashes, doc_id))
+    for bucket, pile in enumerate(piles):
+        pile.sort()
+        for size in range(len(pile), 1, -1):
+            drawn = split_mix((spark_hash(packed(seed, 4), packed(bucket)) + size * 0x9E3779B97F4A7C15) % 2**64) % size
+            pile[size - 1], pile[drawn] = pile[drawn], pile[size - 1]
+    return [doc_id for pile in piles for _, doc_id in pile]
+
+
+def test_the_order_is_that_of_both_passes_done_in_memory(spark):
+    texts = [f"text {number}" for number in range(500)]
+    placed = values(shuffle_into_shards(documents(spark, texts), 3, seed=5), "shard", "slot", "doc_id")
+    assert [doc_id for _, _, doc_id in placed] == _in_memory_order(texts, seed=5, buckets=24)
+
+
 def test_the_seed_decides_the_order_and_partitioning_does_not(spark):
     docs = documents(spark, [str(number) for number in range(200)])
     runs = [(docs, 1), (docs.orderBy("text").coalesce(1), 1), (docs, 2)]
