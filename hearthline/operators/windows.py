@@ -122,16 +122,25 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    column: str,
+    name: str,
+    keys_like: DataFrame | None = None,
+    **derived: str,
 ) -> DataFrame:
     """Add, as `name`, the value of a column in the group's preceding row; null in its first row.
 
     The slices are cut by a sample of `keys_like`, if the caller has a stored table with much the same keys.
+    `derived` names the preceding values of further columns, which are too costly to compute for every row twice.
+    They are null in the first row of each slice, where the caller must derive them from `name`.
     """
     totals, within = {"_last": F.max_by(column, _packed(order))}, _within_slice(order)
     previous = F.when(F.row_number().over(within) == 1, F.col("_before")).otherwise(F.lag(column).over(within))
     joined = _with_carried(_sliced(rows, group, order, keys_like), totals, {"_before": F.last("_last")})
-    return joined.select(*rows.columns, previous.alias(name))
+    handed_on = (F.lag(source).over(within).alias(own) for own, source in derived.items())
+    return joined.select(*rows.columns, previous.alias(name), *handed_on)
 
 
 def rolling(rows: DataFrame, group: Sequence[str], order: Order, size: int, **aggregates: Column) -> DataFrame:
