@@ -21,7 +21,7 @@ from hearthline.llm.bpe_vocabulary import BYTE_SYMBOLS, WordSplitter, cut_into_c
 from hearthline.llm.frames import in_batches, lists, structs, text_or_empty, with_fields
 
 # A task forgets the encodings that it remembers once they take this much memory.
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 10 << 20
 
 # In the trie, the edge for a word's last byte has the byte's value plus this. Its symbol may mark the word's end.
 LAST = 256
@@ -178,7 +178,7 @@ def encode(docs: DataFrame, vocabulary: str, packed: bool = False) -> DataFrame:
     or about 100 if it has characters beyond Latin-1. There is no shuffle.
     """
     encoder = Encoder(read_vocabulary(vocabulary), packed)
-    ids = in_batches(encoder, text_or_empty(), "binary" if packed else "array<int>")
+    ids = in_batches(encoder, text_or_empty(), "binary" if packed else "array<int>", appetite=2)
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
@@ -203,4 +203,5 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
         ids = encoder(texts)
         return structs(ids=ids, decoded=decoder(ids))
 
-    return with_fields(docs, in_batches(there_and_back, text_or_empty(), "struct<ids binary, decoded string>"))
+    returns = "struct<ids binary, decoded string>"
+    return with_fields(docs, in_batches(there_and_back, text_or_empty(), returns, appetite=2))
