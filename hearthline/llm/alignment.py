@@ -106,7 +106,7 @@ class TokenizerPair(NamedTuple):
         b = [piece_bytes(number) for number in range(processor.get_piece_size())]
         merged = [spec["model"]["vocab"]["".join(rule).replace(" ", "")] for rule in spec["model"]["merges"]]
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
-            raise ValueError(f"{byte_bpe} must keep texts as they are, and number its tokens in the order of its merges.")
+            raise ValueError(f"{byte_bpe} must keep texts as they are, and number its tokens in the order of merging.")
         if any(re.search(rb"[^ ] ", piece) for piece in b):
             raise ValueError(f"{sentence_piece} has pieces that span words, which is not supported.")
         return cls(spec, model, (pa.array(a, pa.binary()), pa.array(b, pa.binary())))

@@ -95,7 +95,8 @@ class _Signatures(NamedTuple):
     def of_shingles(cls, words: Words, width: int) -> "_Signatures":
         """The signatures of the texts' shingles of one width."""
         edges = np.searchsorted(words.owners, np.arange(words.text_count + 1))
-        return cls.of(sliding_hashes(words.hashes(), width).view(np.int64), edges, np.maximum(np.diff(edges) - width + 1, 0))
+        counts = np.maximum(np.diff(edges) - width + 1, 0)
+        return cls.of(sliding_hashes(words.hashes(), width).view(np.int64), edges, counts)
 
 
 def _item_shingles(texts: pa.Array, shingle: int) -> pa.Array:
@@ -122,8 +123,9 @@ def _item_signatures(items: pa.StructArray, search: Search) -> pa.Array:
 
 def _index(items: DataFrame, search: Search) -> DataFrame:
     """(item, width, hash, item_level, agreeing, fineness) for every signature value of every item."""
-    shingled = in_batches(partial(_item_shingles, shingle=search.shingle), F.col("text"), "struct<width long, hashes array<long>>")
-    shingles = materialize(with_fields(items, shingled).select("item", "width", F.explode("hashes").alias("hash")), "shingles")
+    shingle = partial(_item_shingles, shingle=search.shingle)
+    shingled = with_fields(items, in_batches(shingle, F.col("text"), "struct<width long, hashes array<long>>"))
+    shingles = materialize(shingled.select("item", "width", F.explode("hashes").alias("hash")), "shingles")
     common = shingles.groupBy("hash").count().where(F.col("count") > search.common_items)
     ranked = salted_join(shingles, common, ["hash"], "item").groupBy("item", "width").agg(
         F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"),
@@ -139,7 +141,8 @@ def _value_filter(index: DataFrame) -> np.ndarray:
     size = 2 ** int(np.clip((64 * index.count()).bit_length(), *FILTER_BITS))
     places = index.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("half"))
     place = F.col("half").bitwiseAND(size - 1)
-    marked, words = places.groupBy(word_of(place)).agg(F.bit_or(bit_of(place))).toArrow(), np.zeros(size // 64, np.int64)
+    marked = places.groupBy(word_of(place)).agg(F.bit_or(bit_of(place))).toArrow()
+    words = np.zeros(size // 64, np.int64)
     words[marked[0].to_numpy()] = marked[1].to_numpy()
     return words
 
@@ -169,7 +172,8 @@ def candidate_pairs(docs: DataFrame, items: DataFrame, search: Search) -> DataFr
     signed = docs.select(digest(text_or_empty()).alias("key"), values.alias("values"))
     # Copies of a text go on as one.
     probing = materialize(signed, "probes").where(F.size("values") > 0).select("key", F.inline("values")).distinct()
-    met = salted_join(probing, index, ["hash"], "key", "inner").where("greatest(level, item_level) <= partition + fineness")
+    in_both_signatures = "greatest(level, item_level) <= partition + fineness"
+    met = salted_join(probing, index, ["hash"], "key", "inner").where(in_both_signatures)
     return met.groupBy("key", "item", "agreeing").count().where("count >= agreeing").select("key", "item")
 
 
@@ -196,7 +200,7 @@ def _containments(bundles: pa.StructArray, shingle: int) -> pa.Array:
 
 
 def _verified(suspects: DataFrame, candidates: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """(key, item_id, containment) for the candidates that reach the containment. A text travels once per bundle of them."""
+    """(key, item_id, containment) for the candidates that match. A text travels once per bundle of its candidates."""
     pairs = materialize(salted_join(candidates, items, ["item"], "key", "inner"), "pairs")
     loads = pairs.groupBy("key").agg(F.ceil(F.sum(F.octet_length("text")) / PIECE_BYTES).alias("bundles"))
     bundle = F.pmod(F.xxhash64("item"), F.coalesce("bundles", F.lit(1))).alias("bundle")
@@ -205,7 +209,8 @@ def _verified(suspects: DataFrame, candidates: DataFrame, items: DataFrame, sear
     texts = suspects.select("key", text_or_empty("row.text").alias("text")).distinct()
     given = F.struct("text", F.col("items.text").alias("items"))
     shares = in_batches(partial(_containments, shingle=search.shingle), given, "array<double>").alias("containment")
-    judged = salted_join(bundles, texts.hint("merge"), ["key"], "bundle", "inner").select("key", "items.item_id", shares)
+    with_texts = salted_join(bundles, texts.hint("merge"), ["key"], "bundle", "inner")
+    judged = with_texts.select("key", "items.item_id", shares)
     found = judged.select("key", F.inline(F.arrays_zip("item_id", "containment")))
     return found.where(F.col("containment") >= search.containment)
 

@@ -22,10 +22,10 @@ WORDS_PER_BUCKET = 8
 
 
 def common_words(path: str) -> frozenset[str]:
-    """The words that a cased byte-level tokenizer.json file ranks higher in lower case than capitalized, unlike names."""
+    """The words that a cased byte-level tokenizer.json file ranks higher in lower case, as it does no names."""
     ids = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
     words = {token[1:]: number for token, number in ids.items() if token.startswith(BYTE_SYMBOLS[ord(" ")])}
-    return frozenset(word for word, number in words.items() if word.islower() and number < words.get(word.title(), len(ids)))
+    return frozenset(word for word in words if word.islower() and words[word] < words.get(word.title(), len(ids)))
 
 
 class Dictionary(NamedTuple):
@@ -46,7 +46,8 @@ class Dictionary(NamedTuple):
         buckets = [" "] * (len(self.words) // WORDS_PER_BUCKET + 1)
         for own in self.words:
             buckets[zlib.crc32(own.encode()) % len(buckets)] += f"{own} "
-        bucket = F.get(F.split(F.lit(",".join(buckets)), ","), (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))
+        place = (F.crc32(word.cast("binary")) % len(buckets)).cast("int")
+        bucket = F.get(F.split(F.lit(",".join(buckets)), ","), place)
         return F.contains(bucket, F.concat(F.lit(" "), word, F.lit(" ")))
 
     def readings(self, text: Column) -> Column:
@@ -61,10 +62,11 @@ class Dictionary(NamedTuple):
 
             def step(so_far: Column, start: Column) -> Column:
                 def advanced(length: Column) -> Column:
-                    return F.nvl2(length, progress(start + length, so_far["words"] + 1, so_far["letters"] + length), so_far)
+                    further = progress(start + length, so_far["words"] + 1, so_far["letters"] + length)
+                    return F.nvl2(length, further, so_far)
 
                 lengths = F.sequence(shortest, F.least(size - start, F.lit(LONGEST_WORD)))
-                longest = F.array_max(F.filter(lengths, lambda length: self.knows(F.substring(part, start + 1, length))))
+                longest = F.array_max(F.filter(lengths, lambda own: self.knows(F.substring(part, start + 1, own))))
                 return F.when(start < so_far["reach"], so_far).otherwise(bound(longest, advanced))
 
             return F.aggregate(F.sequence(F.lit(0), size - shortest), progress(*[F.lit(0)] * 3), step)

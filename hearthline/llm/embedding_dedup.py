@@ -165,12 +165,14 @@ def embedding_groups(
         (F.col(within) if within else F.lit(0)).alias("group"),
         F.col(vector_column).cast("array<float>" if single else "array<double>").alias("vector"),
     )
-    keyed = given.withColumn("key", F.when(_comparable(F.col("vector")) & F.isnotnull("group"), digest("group", "vector")))
+    usable = _comparable(F.col("vector")) & F.isnotnull("group")
+    keyed = given.withColumn("key", F.when(usable, digest("group", "vector")))
     copies = keyed.where(F.isnotnull("key")).groupBy("key", "group", "vector").agg(F.count("*").alias("weight"))
-    points = materialize(copies.withColumns({"width": F.size("vector"), "node": F.monotonically_increasing_id()}), "points")
+    numbered = copies.withColumns({"width": F.size("vector"), "node": F.monotonically_increasing_id()})
+    points = materialize(numbered, "points")
 
     index = fit_index(points, cosine, tuning)
-    log.info("A grid of %d by %d cells has a measured recall of %.3f.", len(index.first), len(index.second), index.recall)
+    log.info("A grid of %d by %d cells has a recall of %.3f.", len(index.first), len(index.second), index.recall)
     findings = materialize_alone(partial(_findings, points, index, cosine), "findings")
     labels = component_labels(findings.where("node != root").selectExpr("node AS a", "root AS b").distinct())
     linked = points.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -65,7 +65,7 @@ def _distances(points: np.ndarray, codewords: np.ndarray) -> np.ndarray:
 def _fit_codebook(points: np.ndarray, size: int, resolution: float) -> np.ndarray:
     """At most `size` codewords by k-means.
 
-    They start far apart, and never within the squared distance `resolution`. So a crowd of near copies attracts a single
+    They start far apart, never within the squared distance `resolution`. So a crowd of near copies attracts a single
     codeword, and is not cut up by many.
     """
     chosen, gaps = [0], ((points - points[0]) ** 2).sum(axis=1)
@@ -105,7 +105,7 @@ class MultiIndex(NamedTuple):
         rows, columns = (own.argsort(axis=1) for own in excesses)
         down, across = (np.take_along_axis(own, order, axis=1) for own, order in zip(excesses, (rows, columns)))
         across = np.column_stack([across, np.full(len(units), np.inf)])
-        # The priority queue of the multi-sequence algorithm: the next unvisited column of each row that has been reached.
+        # The priority queue of the multi-sequence algorithm: the next unvisited column of each row reached.
         frontier, active, visits = np.zeros(down.shape, np.int32), np.arange(len(units)), []
         while len(active):
             reached = slice(len(visits) + 1)
@@ -122,7 +122,9 @@ class MultiIndex(NamedTuple):
         blocks = row_blocks(len(vectors), len(self.first) + len(self.second) + self.width)
         return pa.concat_arrays([self._traverse(unit_rows(vectors[block], self.width)) for block in blocks])
 
-    def steps_to_reach(self, seekers: list[np.ndarray], who: np.ndarray, units: np.ndarray, which: np.ndarray) -> np.ndarray:
+    def steps_to_reach(
+        self, seekers: list[np.ndarray], who: np.ndarray, units: np.ndarray, which: np.ndarray
+    ) -> np.ndarray:
         """The steps of slack that each seeker `who`, given by its excesses, needs to visit the vector `which`."""
         needed = sum(own[who, others.argmin(axis=1)[which]] for own, others in zip(seekers, self.excesses(units)))
         return np.minimum(np.ceil(needed / SLACK_STEP), SLACK_STEPS - 1).astype(np.int64)
@@ -141,7 +143,7 @@ def _recall_at_threshold(index: MultiIndex, units: np.ndarray, cosine: float, se
 
 
 def _recall_of_links(index: MultiIndex, probes: pa.Table, points: DataFrame, cosine: float) -> np.ndarray:
-    """By steps of slack, the mean share of its true links that a probe finds. Those come from one scan of all points."""
+    """By steps of slack, the mean share that a probe finds of its true links, which one scan of all points gives."""
     nodes, groups = probes["node"].to_numpy(), probes["group"].to_numpy()
     queries = unit_rows(probes["vector"].combine_chunks(), index.width)
 
@@ -169,8 +171,8 @@ def fit_index(points: DataFrame, cosine: float, tuning: Tuning = Tuning()) -> Mu
     which stand for links too rare for the probes to have.
     """
     sizes = points.groupBy("group", F.size("vector").alias("width")).count()
-    total, largest, width = sizes.agg(F.sum("count"), F.max("count"), F.max(F.struct("count", "width"))["width"]).first()
-    if not total:
+    largest, width = sizes.agg(F.max(F.struct("count", "width")).alias("largest")).select("largest.*").first()
+    if not largest:
         return MultiIndex(np.zeros((1, 0)), np.zeros((1, 1)), recall=1.0)
     alike = points.where(F.size("vector") == width).select("node", F.xxhash64("group").alias("group"), "vector")
     wanted, draw = max(tuning.sample_values // width, 1), F.pmod(F.xxhash64(F.lit(tuning.seed), "vector"), F.lit(2**40))

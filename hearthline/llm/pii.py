@@ -66,7 +66,8 @@ def _labelled_proposals(examples: pa.StructArray, common_words: frozenset[str])
     ]
     for own in propose(examples.field("text"), DOUBTFUL, overlapped=True):
         right = (own.kind, own.start, own.end) in marked[own.text]
-        proposals[own.text].append((own.kind, int(right), np.array(features(texts[own.text], own, common_words), float)))
+        described = np.array(features(texts[own.text], own, common_words), float)
+        proposals[own.text].append((own.kind, int(right), described))
     return pa.array(proposals, pa.list_(_PROPOSAL))
 
 
@@ -97,7 +98,8 @@ def train_pii_model(
     """
     example = F.xxhash64("template" if "template" in examples.columns else "text").alias("example")
     distinct = examples.select(text_or_empty().alias("text"), "spans", example).distinct()
-    proposals = in_batches(partial(_labelled_proposals, common_words=common_words), F.struct("text", "spans"), _PROPOSALS)
+    label = partial(_labelled_proposals, common_words=common_words)
+    proposals = in_batches(label, F.struct("text", "spans"), _PROPOSALS)
     rows = distinct.select("example", F.inline(proposals))
     table = rows.orderBy(F.xxhash64("example", "features"), "label").limit(max_candidates).toArrow()
     matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURE_COUNT)

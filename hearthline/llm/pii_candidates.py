@@ -17,7 +17,8 @@ CONTEXT_CHARACTERS = 40
 PERSONAL_WORDS = "my|me|his|her|their|your|our|patient|customer|employee|contact"
 IMPERSONAL_WORDS = (
     "order|invoice|part|serial|isbn|sku|version|build|ticket|tracking|model|total|published|released|updated|page|code"
-    "|cost|costs|price|sum|budget|population|package|product|project|file|company|brand|chapter|title|item|batch|reference"
+    "|cost|costs|price|sum|budget|population|package|product|project|file|company|brand|chapter|title|item|batch"
+    "|reference"
 )
 
 # Words that stand right before a person's name, and right after it.
@@ -34,20 +35,21 @@ UNIT_WORDS = "euros?|dollars?|pounds?|yen|eur|usd|gbp|units?|items?|people|views
 
 # Common given names in several languages.
 GIVEN_NAMES = frozenset(
-    """Aaron Adam Ahmed Aisha Alan Alex Alexander Ali Alice Amanda Amy Ana Andrea Andrew Angela Anna Anne Anthony Antonio
-    Barbara Ben Benjamin Bob Brian Carlos Carmen Carol Catherine Charles Charlotte Chen Chris Christopher Claire Daniel
-    David Deborah Diana Diego Donald Edward Elena Elizabeth Emily Emma Eric Eva Fatima Francisco Frank Gabriel Gary George
-    Hannah Hans Helen Henry Hiroshi Ian Isabel Ivan Jack Jacob James Jane Jason Javier Jean Jennifer Jessica Joe John
-    Jonathan Jorge Jose José Joseph Joshua Juan Julia Julie Karen Kate Kenneth Kevin Klaus Laura Linda Lisa Louis Lucas
-    Lucy Luis Manuel Marco Margaret Maria María Marie Martin Mary Matthew Mei Melissa Michael Michelle Miguel Mike Mohammed
-    Muhammad Nancy Natalia Nicholas Nicole Noah Olga Oliver Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Pierre
-    Priya Rachel Raj Rebecca Richard Robert Ryan Sam Samuel Sandra Sara Sarah Scott Sofia Sophie Stefan Stephanie Stephen
-    Steven Susan Thomas Timothy Tom Victor Wei William Yuki""".split()
+    """Aaron Adam Ahmed Aisha Alan Alex Alexander Ali Alice Amanda Amy Ana Andrea Andrew Angela Anna Anne Anthony
+    Antonio Barbara Ben Benjamin Bob Brian Carlos Carmen Carol Catherine Charles Charlotte Chen Chris Christopher
+    Claire Daniel David Deborah Diana Diego Donald Edward Elena Elizabeth Emily Emma Eric Eva Fatima Francisco Frank
+    Gabriel Gary George Hannah Hans Helen Henry Hiroshi Ian Isabel Ivan Jack Jacob James Jane Jason Javier Jean
+    Jennifer Jessica Joe John Jonathan Jorge Jose José Joseph Joshua Juan Julia Julie Karen Kate Kenneth Kevin Klaus
+    Laura Linda Lisa Louis Lucas Lucy Luis Manuel Marco Margaret Maria María Marie Martin Mary Matthew Mei Melissa
+    Michael Michelle Miguel Mike Mohammed Muhammad Nancy Natalia Nicholas Nicole Noah Olga Oliver Olivia Omar Pablo
+    Patricia Patrick Paul Pedro Peter Pierre Priya Rachel Raj Rebecca Richard Robert Ryan Sam Samuel Sandra Sara Sarah
+    Scott Sofia Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Tom Victor Wei William Yuki""".split()
 )
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 STREET_TYPES = (
-    "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place|Terrace|Square|Parkway|Circle|Crescent|Close"
+    "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place|Terrace|Square|Parkway|Circle|Crescent"
+    "|Close"
 )
 
 _DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
@@ -149,13 +151,14 @@ DOUBTFUL = (
     Generator(
         "birthdate",
         "[0-9]",
-        rf"\b(?:[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|(?:{_DAY} )?(?:{MONTHS})[a-z]{{0,6}}(?: {_DAY},)? [0-9]{{4}})\b",
+        r"\b(?:[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}"
+        rf"|(?:{_DAY} )?(?:{MONTHS})[a-z]{{0,6}}(?: {_DAY},)? [0-9]{{4}})\b",
         cues="born|birth|birthday|dob",
     ),
     Generator(
         "address",
         "[0-9][A-Za-z]{0,2} [A-Z]",
-        rf"\b[0-9]{{1,5}}[A-Za-z]?(?: (?:\p{{Lu}}\p{{Ll}}{{0,20}}\.?|[0-9]{{1,3}}[snrt][tdh])){{1,3}} (?:{STREET_TYPES})\b",
+        r"\b[0-9]{1,5}[A-Za-z]?(?: (?:\p{Lu}\p{Ll}{0,20}\.?|[0-9]{1,3}[snrt][tdh])){1,3}" + rf" (?:{STREET_TYPES})\b",
         cues="live|lives|address|home|ship|deliver",
     ),
     Generator(

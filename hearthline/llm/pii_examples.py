@@ -28,8 +28,12 @@ FILLERS = {
     "<word>": "amber birch cedar delta ember fjord grove heath juniper ash".split(),
     "<Word>": "Alder Brook Castle Dale Elm Fenwick Garland Holloway Ives Marsh".split(),
     "<Given>": sorted(GIVEN_NAMES),
-    "<Rare>": "Abara Brennic Castellanos Dovrin Eskelund Fenwick Halloway Ishikura Kowalczyk McArden Okonjo Varga".split(),
-    "<Common>": "Annual Board Central Customer Data Green Human Office Open Report Resources River Sales Support Team".split(),
+    "<Rare>": (
+        "Abara Brennic Castellanos Dovrin Eskelund Fenwick Halloway Ishikura Kowalczyk McArden Okonjo Varga"
+    ).split(),
+    "<Common>": (
+        "Annual Board Central Customer Data Green Human Office Open Report Resources River Sales Support Team"
+    ).split(),
     "<tld>": "com org net de fr".split(),
     "<month>": [*MONTHS.split("|"), "January", "March", "September"],
     "<street>": STREET_TYPES.split("|"),
@@ -43,10 +47,11 @@ ENDINGS = ["", ".", ", thanks.", " and nothing else", "\nSee you soon.", " (as o
 CONNECTED = ["from ", "ip ", "the host is ", "open from ", "Host: "]
 UNITS = [" euros", " USD.", " units", " people", " bytes in all", " km"]
 TITLED = [f"{title}{dot} " for title in TITLES.split("|") for dot in ("", ".")]
-ADDRESSED = [form for word in ADDRESSING_WORDS.split("|") for form in (f"{word} ", f"{word.capitalize()}, ", f"{word}: ")]
+ADDRESSED = [form for own in ADDRESSING_WORDS.split("|") for form in (f"{own} ", f"{own.capitalize()}, ", f"{own}: ")]
 PLACED = [f"{word} " for word in PLACING_WORDS.split("|")]
 ACTS = [f" {word} that" for word in ACTING_WORDS.split("|")]
-THINGS_NAMED = ["the model name is ", "file name: ", "Product Name: ", "a project named ", "Company name: ", "brand name "]
+THINGS_NAMED = ["the model name is ", "file name: ", "Product Name: ", "a project named "]
+THINGS_NAMED += ["Company name: ", "brand name "]
 
 FULL_NAMES = ["<Given> <Rare>", "<Given> <Rare>", "<Given> <Word>", "<Given> <Rare>-<Rare>", "<Given> K. <Rare>"]
 RARE_NAMES = ["<Rare>", "<Rare> <Rare>", "<Rare> van <Rare>"]
@@ -73,7 +78,9 @@ CASES = [
     Case(None, ["look at the dot <word>", "stop at <word>.<Word> dot <word>", "aim at one dot <word>"], NEUTRAL),
     Case("telephone", PHONES, NEUTRAL),
     Case("telephone", PHONES + BARE_PHONES, ["call me on ", "Phone: ", "tel. ", "their mobile is ", "fax "]),
-    Case("telephone", PHONES + BARE_PHONES, ["ring the desk on ", "dial ", "you can reach us at ", "cell no. ", "text "]),
+    Case(
+        "telephone", PHONES + BARE_PHONES, ["ring the desk on ", "dial ", "you can reach us at ", "cell no. ", "text "]
+    ),
     Case(None, PHONES + BARE_PHONES, IMPERSONAL),
     Case(None, [*BARE_PHONES, "%## ### ###", "%##.###.###"], NEUTRAL + IMPERSONAL, endings=UNITS),
     Case(None, ["%######", "%#########", "%# ### ###", "19##-20##", "%##.######", "## ## # ###", "%########"], NEUTRAL),
@@ -89,7 +96,9 @@ CASES = [
     Case("host", ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~"], NEUTRAL + CONNECTED),
     *[Case(None, ["1#:%#:%#", "#:#:#", "face::add", "a::b"], NEUTRAL + CONNECTED)] * 2,
     Case("birthdate", DATES, ["born on ", "date of birth: ", "DOB ", "my birthday is ", "was born "]),
-    Case("birthdate", DATES, ["born at home on ", "birthday, which is ", "Birth (day, month, year): ", "DOB given as "]),
+    Case(
+        "birthdate", DATES, ["born at home on ", "birthday, which is ", "Birth (day, month, year): ", "DOB given as "]
+    ),
     Case(None, [*DATES, "<month> 20##"], [*NEUTRAL, "published ", "updated on ", "our meeting is on "]),
     Case("address", ["%# <Word> <street>", "%### <Word> <Word> <street>"], [*NEUTRAL, "lives at ", "ship to "]),
     Case("address", ["%#A <Rare> <street>", "%## W. %#th <street>", "% <Common> <street>"], NEUTRAL + PLACED),

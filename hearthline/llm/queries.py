@@ -52,7 +52,8 @@ def word_vocabulary(folder: str | None = None) -> str:
 
 def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
     """The two tokenizers that the queries align."""
-    return TokenizerPair.from_files(*(tokenizer_file(name, folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return TokenizerPair.from_files(*(tokenizer_file(name, folder) for name in names))
 
 
 def starter_forest(spark: SparkSession, folder: str | None = None) -> SecretForest:
@@ -170,13 +171,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links and group among those of its label, at a cosine of 0.93, and whether it is the one kept."""
+    """Each embedding's links and group among those of its label, at a cosine of 0.93, and whether it is kept."""
     use_small_batches(spark)
     return embedding_groups(read_table(spark, data_dir, "embeddings"), cosine=0.93, within="label")
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeness to the benchmark, and its rank if it is in the quarter that is drawn by that likeness."""
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter that is drawn by it."""
     docs = _documents(spark, data_dir)
     weighted = with_weights(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
     narrow = weighted.select("doc_id", "n_words", "n_features", "weight")
@@ -186,7 +187,8 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens under two tokenizers fall into groups, and how usual their links are in the corpus."""
     pair, counts = tokenizer_pair(), ["n_a", "n_b", "n_groups", "n_links"]
-    aligned = align_tokens(_documents(spark, data_dir), pair).withColumn("groups_sha256", _digest_unless_empty("groups"))
+    aligned = align_tokens(_documents(spark, data_dir), pair)
+    aligned = aligned.withColumn("groups_sha256", _digest_unless_empty("groups"))
     stored = materialize(aligned.select("doc_id", "ids_a", "ids_b", *counts, "groups_sha256"), "aligned", compact=True)
     supported = with_link_support(stored, count_links(stored, pair), pair)
     return supported.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")

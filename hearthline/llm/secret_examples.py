@@ -89,7 +89,9 @@ def _cases(dictionary: Dictionary) -> list[tuple]:
         *(Shape(own, 1, 2, template) for own in (words, titled) for template in ("%s7", "%s123", "%s1984!", "%s4#q")),
     ]
     kept_paths = SETTINGS_PATHS + OTHER_PATHS
-    unannounced = [*RANDOM, *names, Shape(list(digits), 16, 24), Shape([*HEX, "-"], 36, 36), Shape(words, 3, 6, "%s-2023", "-")]
+    unannounced = [*RANDOM, *names, Shape(list(digits), 16, 24), Shape([*HEX, "-"], 36, 36)]
+    unannounced.append(Shape(words, 3, 6, "%s-2023", "-"))
+    everyday = [*plain, *NUMBERS, *(Shape(words, 2, 3, joiner=own) for own in ("", "-"))]
     return [
         (True, RANDOM * 2, ASSIGNED, ENDINGS, ALL_PATHS),
         (True, (RANDOM + PASSWORDS) * 2, ASSIGNED + PASSWORD_SET + PASSWORD_TOLD, ENDINGS, kept_paths),
@@ -98,7 +100,7 @@ def _cases(dictionary: Dictionary) -> list[tuple]:
         (False, PASSWORDS, ASSIGNED, DISCLAIMERS, HARMLESS_PATHS),
         (False, placeholders + names, ASSIGNED + EVERYDAY, ENDINGS + DISCLAIMERS, ALL_PATHS),
         (False, plain, PASSWORD_SET + PASSWORD_TOLD, ENDINGS, ALL_PATHS),
-        (False, [*plain, *NUMBERS, *(Shape(words, 2, 3, joiner=own) for own in ("", "-"))], EVERYDAY, ENDINGS, ALL_PATHS),
+        (False, everyday, EVERYDAY, ENDINGS, ALL_PATHS),
         (False, RANDOM, IDENTIFIED, ENDINGS, ALL_PATHS),
         (False, unannounced, PROSE, ENDINGS, ALL_PATHS),
     ]

@@ -33,7 +33,7 @@ VENDOR_PREFIXES = "AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_liv
 
 
 def _as_name_part(words: str) -> str:
-    """A pattern for any of the words as a whole part of a name: `key` in `api_key` and `apiKey`, but not in `Turkey`."""
+    """A pattern for any of the words as a whole part of a name: `key` in `api_key` and `apiKey`, not in `Turkey`."""
     return rf"(?:(?:(?<![A-Za-z])(?:{words})|{words.title()})(?![a-z])|(?<![A-Z])(?:{words.upper()})(?![A-Z]))"
 
 

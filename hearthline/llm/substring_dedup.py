@@ -135,7 +135,8 @@ def _set_aside_repeats(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         return texts, None
     single, suspects = sift(texts, key, repeated.select("key"))
     stored = materialize(suspects.withColumn("spread", F.monotonically_increasing_id()), "repeats")
-    others, copies = (salted_join(stored, repeated, ["key"], "spread", how).select("row.*") for how in ("left_anti", "left_semi"))
+    parts = (salted_join(stored, repeated, ["key"], "spread", how) for how in ("left_anti", "left_semi"))
+    others, copies = (part.select("row.*") for part in parts)
     stand_ins = materialize(copies.distinct().withColumn("stand_in", F.explode(F.lit([True, True]))), "stand-ins")
     return single.union(others).union(stand_ins), copies
 
@@ -153,7 +154,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor: int = 12
     """
     if window < 1 or anchor < 1:
         raise ValueError("Windows and anchors need at least one word.")
-    texts, repeats = _set_aside_repeats(docs.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("stand_in")))
+    given = docs.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("stand_in"))
+    texts, repeats = _set_aside_repeats(given)
     suspects = materialize_alone(lambda: _suspects(texts, window, min(anchor, window)), "suspects")
     judged = _with_texts(texts, suspects.join(_false_alarms(texts, suspects, window), _KEY, "left"), "left")
     starts = F.coalesce(F.array_except(_starts(), "alone"), _starts())

@@ -36,7 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     Labels of other documents take up no room. Each class is drawn by itself, in the order of a hash of the ids, so the
     sample does not depend on partitioning. Only the drawn ids are broadcast, and only their texts are shuffled. Null
-    ids and labels other than 0 and 1 are ignored. Where labels of one id or text disagree, 1 wins, and an id with several
+    ids and labels other than 0 and 1 are ignored. Where labels of one id or text disagree, 1 wins. An id with several
     texts stands for the least of them. A text that alone would take over a tenth of `max_bytes` is passed over.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
