@@ -77,7 +77,8 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     if options.once:
         feed_sync.run_feed_sync(warehouse, files, options.keep_days)
     else:
-        feed_sync.start_feed_sync(warehouse, files, timedelta(hours=options.hours), options.keep_days).awaitTermination()
+        interval = timedelta(hours=options.hours)
+        feed_sync.start_feed_sync(warehouse, files, interval, options.keep_days).awaitTermination()
 
 
 def _compact_archive(warehouse: Warehouse, options: Options) -> DataFrame:

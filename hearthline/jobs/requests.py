@@ -1,6 +1,6 @@
 """Apply a log of API requests to the stored tables, and quarantine the requests that are refused.
 
-Each run stores an account under its label: the `seq` values seen so far, as merged intervals, and the latest one of each
+Each run stores an account under its label: the `seq` values seen so far, as merged intervals, and the latest of each
 record. An account counts once the job's table has the same label. So the same log, or one that has grown since, can be
 run again without applying or refusing anything twice, and the account grows with the log's gaps, not with its length.
 A request that turns up late is applied too, unless a later one for the same record has been handled. It is then
@@ -80,7 +80,7 @@ def _run(warehouse: Warehouse, job: _Job, requests: DataFrame) -> DataFrame:
     def apply() -> DataFrame:
         applied = job.apply(table.read(), fresh.select(*requests.columns))
         rejected = union_all([applied.rejected, *refused])
-        # Refusals are decided against the table as it was, so they are stored first. A stopped run may have stored some.
+        # Refusals are decided against the table as it was, so they are stored first. A stopped run may have left some.
         stored = quarantine.read(like=rejected).where(F.col("seq") >= first if done else F.lit(True))
         quarantine.append(rejected.join(stored, "seq", "left_anti"), label)
         return applied.rows

@@ -92,7 +92,8 @@ def _puts(documents: DataFrame, versions: DataFrame) -> DataFrame:
 def build_timeline(records: DataFrame, documents: DataFrame) -> Timeline:
     """Put stored sync records and hand-entered documents into one order."""
     downloads = numbered(materialize(records.select(*VERSION).distinct(), "downloads"), [], sync_order())
-    timed = downloads.select(*DOWNLOAD, _moment(F.unix_micros("landed_at"), _FILE_TURN, F.col("position")).alias("moment"))
+    moment = _moment(F.unix_micros("landed_at"), _FILE_TURN, F.col("position"))
+    timed = downloads.select(*DOWNLOAD, moment.alias("moment"))
     backwards = [highest_first("moment.place")]
     versions = materialize(with_previous(timed, ["file_name"], backwards, "moment", "retire"), "file-versions")
 
@@ -120,7 +121,9 @@ def _own_retirement() -> Column:
     return F.when(is_unsold() & ~holds(F.col("first_write") <= F.col("retire")), F.col("retire"))
 
 
-def _answer(updated_at: Column, stored_id: Column, by: Column, price: Column, status: Column, document: Column) -> Column:
+def _answer(
+    updated_at: Column, stored_id: Column, by: Column, price: Column, status: Column, document: Column
+) -> Column:
     """What a fetch shows of a row. Of two answers the greater is that of the newer row."""
     names = "updated_at", "stored_id", "written_by", "listprice", "listingstatus", *_SHOWN_KEYS
     values = updated_at, stored_id, by, price, status, *(document[name] for name in _SHOWN_KEYS)
@@ -176,7 +179,8 @@ def answer_fetches(current: DataFrame, timeline: Timeline, requests: DataFrame)
         row.alias("top"),
         F.when(retire.isNull() & is_unsold(), row).alias("top_unsold"),
     )
-    known = as_of_join(materialize(ahead, "fetches"), writes.unionByName(settled, allowMissingColumns=True), _KEY, "moment")
+    events = writes.unionByName(settled, allowMissingColumns=True)
+    known = as_of_join(materialize(ahead, "fetches"), events, _KEY, "moment")
     answer = F.when(F.isnull("write"), F.greatest("standing", "retired")).otherwise(_answer_after_write())
     return known.withColumn("answer", answer).select(
         "seq",
@@ -187,9 +191,10 @@ def answer_fetches(current: DataFrame, timeline: Timeline, requests: DataFrame)
 
 
 def _last_states(timeline: Timeline) -> DataFrame:
-    """Per written key: its first and last write, its last record as the row `fed`, and its last document if that is later."""
+    """Per written key: its first and last write, its last record as the row `fed`, and any later document."""
     latest = (F.max(name).alias(name) for name in ("write", "supply", "sold_before"))
-    keys = materialize(timeline.writes.groupBy(*_KEY).agg(F.min("moment").alias("first_write"), *latest), "written-keys")
+    first_write = F.min("moment").alias("first_write")
+    keys = materialize(timeline.writes.groupBy(*_KEY).agg(first_write, *latest), "written-keys")
     place = [*DOWNLOAD, "record_no"]
     last_records = timeline.records.join(keys.select(*(f"supply.{name}" for name in place)), place, "left_semi")
     fed = to_listings(last_records, Shape.NESTED, F.col("landed_at"))

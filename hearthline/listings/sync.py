@@ -58,7 +58,7 @@ def file_versions(downloads: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def changes_from(records: DataFrame, states: DataFrame) -> tuple[FeedChanges, DataFrame]:
-    """The changes that stored sync records make, and their *supplies*: the last record per key and drop, without fields.
+    """The changes that stored sync records make, and their *supplies*: the last record per key and drop.
 
     Which records count is worked out on narrow columns.
     """

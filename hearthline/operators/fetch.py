@@ -32,7 +32,8 @@ def key_filter(keys: DataFrame) -> Column:
     # Keys come from requests. Spelled in hexadecimal, none can be taken for SQL.
     spelled = distinct.select(F.hex(F.col(name).cast("string"))).take(MAX_LISTED_KEYS + 1)
     if len(spelled) > MAX_LISTED_KEYS:
-        return F.col(name).between(*distinct.agg(F.min(name), F.max(name)).first()) & might_be_among(F.col(name), distinct)
+        lowest, highest = distinct.agg(F.min(name), F.max(name)).first()
+        return F.col(name).between(lowest, highest) & might_be_among(F.col(name), distinct)
     literals = [f"CAST(string(X'{digits}') AS {kind})" for digits, in spelled]
     length = SHORT_LIST if len(literals) <= MAX_SOUGHT_KEYS else len(literals)
     lists = (", ".join(literals[start : start + length]) for start in range(0, len(literals), length))

@@ -23,7 +23,7 @@ def _runs_within_words(values: DataFrame) -> DataFrame:
 
 
 def to_intervals(values: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The fewest intervals that hold the one column of `values`, and the `known` intervals, which must hold none of it."""
+    """The fewest intervals that hold the one column of `values` and the `known` ones, which must hold none of it."""
     runs = _runs_within_words(values)
     # Where two intervals touch, one stops at the very edge at which the other starts, and the two steps cancel.
     steps = "inline(array((CAST(low AS DECIMAL(20)), 1), (CAST(high AS DECIMAL(19)) + 1, -1))) AS (edge, step)"

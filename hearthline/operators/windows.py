@@ -101,7 +101,8 @@ def running_max(rows: DataFrame, group: Sequence[str], order: Order, *columns: s
     carried = {f"_before_{name}": F.max(f"_top_{name}") for name in columns}
     so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tops = {name: F.greatest(f"_before_{name}", F.max(name).over(so_far)).alias(name) for name in columns}
-    return _with_carried(_sliced(rows, group, order), totals, carried).select(*(tops.get(own, own) for own in rows.columns))
+    joined = _with_carried(_sliced(rows, group, order), totals, carried)
+    return joined.select(*(tops.get(name, name) for name in rows.columns))
 
 
 def as_of_join(rows: DataFrame, events: DataFrame, group: Sequence[str], time: str) -> DataFrame:

@@ -139,7 +139,7 @@ def compact_sync_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_listing_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer that every fetch of the day got, with the syncs and hand-entered documents taking effect in between."""
+    """The answer that every fetch of the day got, with syncs and hand-entered documents taking effect in between."""
     files, log = (read_table(spark, data_dir, name) for name in ("feed_files", "api_requests"))
     return replay_day(Warehouse.scratch(spark, data_dir), files, log).answers
 

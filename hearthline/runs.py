@@ -18,7 +18,7 @@ DAILY_RESET = timedelta(hours=2)
 
 MAX_RECENT_RUNS = 100
 
-# How often the jobs whose names start with each prefix are due, and how late a run may start without counting as missed.
+# How often the jobs whose names start with each prefix are due, and how late a run may start without being missed.
 SCHEDULES = {"sync_": timedelta(hours=1), "cleanup_": timedelta(days=1)}
 GRACE = timedelta(minutes=5)
 
@@ -104,18 +104,22 @@ def _overlaps(runs: DataFrame) -> DataFrame:
     Each run steps a counter up when it starts and down when it ends, so runs are never paired.
     """
     start, duration = F.unix_micros("started_at"), F.col("duration")
-    micros = F.when((duration > 0) & (duration < math.inf), F.round(F.least(duration * 1e6, F.lit(2.0**62))).cast("long"))
+    rounded = F.round(F.least(duration * 1e6, F.lit(2.0**62))).cast("long")
+    micros = F.when((duration > 0) & (duration < math.inf), rounded)
     length = F.zeroifnull(micros)
 
     def event(at: Column, step: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(step > 0).alias("starts"), F.when(length > 0, step).otherwise(0).alias("step"))
+        counted = F.when(length > 0, step).otherwise(0)
+        return F.struct(at.alias("at"), F.lit(step > 0).alias("starts"), counted.alias("step"))
 
     events = runs.select("job", "run_id", F.inline(F.array(event(start, 1), event(start + length, -1))))
     counted = running_sums(events, ["job"], ["at", "starts", "run_id"], running=F.col("step"))
     return counted.where("starts AND running > step").selectExpr("run_id", "running - step AS still_running")
 
 
-def schedule_audit(runs: DataFrame, schedules: Mapping[str, timedelta] = SCHEDULES, grace: timedelta = GRACE) -> DataFrame:
+def schedule_audit(
+    runs: DataFrame, schedules: Mapping[str, timedelta] = SCHEDULES, grace: timedelta = GRACE
+) -> DataFrame:
     """The runs before which their job missed any, and those that started while it was still running.
 
     `missed_runs` counts the due times since the previous start that passed by more than the grace. A job without a

@@ -86,7 +86,9 @@ class Table:
         If `appends` is given, the folders of appends with other labels are not even listed.
         """
         writes = _in_effect(self._writes_before(before))
-        return self._rows([own for own in writes if appends is None or own.mode == _REPLACE or own.label in appends], like)
+        if appends is not None:
+            writes = [write for write in writes if write.mode == _REPLACE or write.label in appends]
+        return self._rows(writes, like)
 
     def seed(self) -> DataFrame:
         """The rows that the table had before any write."""

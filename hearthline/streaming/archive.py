@@ -33,7 +33,8 @@ _ENTRY = "file_name string, hash string, copy_id long, records long, batch strin
 
 def _first_downloads(downloads: DataFrame) -> DataFrame:
     """The first download of each content."""
-    return first_per_key(downloads.dropna(subset="hash"), CONTENT, download_order()).select(*CONTENT, "file_id", "landed_at")
+    first = first_per_key(downloads.dropna(subset="hash"), CONTENT, download_order())
+    return first.select(*CONTENT, "file_id", "landed_at")
 
 
 class FeedArchive:
@@ -46,9 +47,10 @@ class FeedArchive:
         self.index = self._contents.read(before=label, like=warehouse.spark.createDataFrame([], _ENTRY))
 
     def add(self, files: DataFrame, downloads: DataFrame) -> None:
-        """Parse and store those contents of the hashed downloads that the archive lacks. Unchanged files add nothing."""
+        """Parse and store those contents of the hashed downloads that the archive lacks. Unchanged files add none."""
         copies = materialize(_first_downloads(downloads).join(self.index, CONTENT, "left_anti"), "downloads")
-        self._added = self._records.append(keyed_records(chosen_files(files, copies)).to(self._added.schema), self.label)
+        parsed = keyed_records(chosen_files(files, copies))
+        self._added = self._records.append(parsed.to(self._added.schema), self.label)
         sized = copies.join(self._added.groupBy(*DOWNLOAD).count(), DOWNLOAD, "left")
         entries = sized.select(*CONTENT, "file_id", F.zeroifnull("count"), F.lit(self.label)).toDF(*self.index.columns)
         self.index = self.index.union(self._contents.append(entries, self.label))
@@ -94,7 +96,8 @@ class FeedArchive:
             return FeedChanges(records.join(last_supplies(records.drop("fields")), [*_COPY, "record_no"]), versions)
 
         own = materialize(versions.join(late, "file_name", "left_semi"), "file-versions")
-        held = salted_join(self._scan(own).drop("fields"), own.select(*_COPY).distinct(), _COPY, "record_no", "left_semi")
+        copies = own.select(*_COPY).distinct()
+        held = salted_join(self._scan(own).drop("fields"), copies, _COPY, "record_no", "left_semi")
         keys = materialize(held.select("listing_key").distinct(), "affected-keys")
         affected, place = key_filter(keys), F.struct("copy_id", "record_no")
         keyed = salted_join(records.drop("fields").where(affected), keys, ["listing_key"], place, "left_semi")

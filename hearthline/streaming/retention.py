@@ -76,7 +76,7 @@ def baseline_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def begin_baseline(warehouse: Warehouse, label: str) -> None:
-    """Keep the listings from which the first batch starts, unless they are the data folder's, which stay in any case."""
+    """Keep the listings from which the first batch starts, unless they are the data folder's, which stay anyway."""
     listings, logged = warehouse.table("listings"), warehouse.table(DOWNLOAD_LOG).labels()
     if not any(own.startswith(STREAM) for own in logged) and set(listings.labels()) - {label}:
         warehouse.table(BASELINE).replace(listings.read(before=label), label)
@@ -110,7 +110,8 @@ def _clean_up(warehouse: Warehouse, cutoff: int) -> DataFrame:
     archive, logged = FeedArchive(warehouse, label), _download_log(warehouse, label)
     listings, ledger = baseline_listings(warehouse, label), _first_entries(warehouse, label)
     # A late file may have changed the state of a download since that was logged.
-    states = materialize(download_states(logged.where(is_old).drop("state", "landed_micros"), ledger), "download-states")
+    old = logged.where(is_old).drop("state", "landed_micros")
+    states = materialize(download_states(old, ledger), "download-states")
     removed, *_ = concurrently(
         spark,
         lambda: warehouse.table(REMOVED).append(archive.with_record_counts(states), label),
