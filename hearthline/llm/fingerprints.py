@@ -95,17 +95,18 @@ def _fingerprint(terms: Column, in_lexicon: Column) -> Column:
 
 
 def _by_lookup(docs: DataFrame, table: DataFrame, text: Column, name: str) -> DataFrame:
-    terms, shared = unused_name(docs, f"{name.lower()}_terms"), unused_name(docs, f"{name.lower()}_lexicon")
+    given, shared = unused_name(docs, f"{name.lower()}_text"), unused_name(docs, f"{name.lower()}_lexicon")
 
     def look_up(buckets: Column) -> Column:
         def known(term: Column) -> Column:
             return F.array_contains(F.get(buckets, F.pmod(term, F.size(buckets)).cast("int")), term)
 
-        return _fingerprint(F.col(terms), F.filter(terms, known))
+        return bound(_terms(F.col(given)), lambda terms: _fingerprint(terms, F.filter(terms, known)))
 
     # The table has a projection to itself and is mentioned once, so Spark reads it in place and copies it into no row.
-    rows = computed_once(docs, **{terms: _terms(text)}).withColumn(shared, table.scalar())
-    return rows.withColumn(name, bound(F.col(shared), look_up)).drop(terms, shared)
+    # All costly work lies in that projection, which a plan that does not use the fingerprint leaves out.
+    rows = computed_once(docs, **{given: text}).withColumn(shared, table.scalar())
+    return rows.withColumn(name, bound(F.col(shared), look_up)).drop(given, shared)
 
 
 def _by_join(docs: DataFrame, lexicon_terms: DataFrame, text: Column, name: str) -> DataFrame:
