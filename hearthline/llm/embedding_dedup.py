@@ -77,23 +77,25 @@ def _with_cores(crowds: DataFrame, cosine: float) -> DataFrame:
 def _split_crowds(crowds: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
     """For the entries of crowded cells: their meetings (low, high) of two blocks, and the findings within the cores.
 
-    The blocks of the rim are numbered before those of the core. A core block meets only those of the rim.
+    A block holds one kind of entry: its number has the bit 1 set for the core, and the bit 2 for visitors. Two blocks
+    meet unless they share either bit. So however many visit a cell, each is copied only once per block of residents.
     """
-    judged, core, weight = materialize(_with_cores(crowds, cosine), "crowds"), F.col("core"), F.col("weight")
+    core, home, weight = F.col("core"), F.col("home"), F.col("weight")
+    kind = core.cast("int") + 2 * (~home).cast("int")
+    judged = materialize(_with_cores(crowds, cosine).withColumn("kind", kind), "crowds")
     census = judged.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(~core) / BLOCK_VECTORS).alias("rims"),
-        F.ceil(F.count_if(core) / BLOCK_VECTORS).alias("cores"),
+        F.array(*(F.ceil(F.count_if(F.col("kind") == own) / BLOCK_VECTORS) for own in range(4))).alias("blocks"),
         F.sum(F.when(core, weight)).alias("core_weight"),
-        F.sum(F.when(core & F.col("home"), weight)).alias("resident_weight"),
-        F.min(F.when(core & F.col("home"), F.col("node"))).alias("root"),
+        F.sum(F.when(core & home, weight)).alias("resident_weight"),
+        F.min(F.when(core & home, F.col("node"))).alias("root"),
     )
     counted = salted_join(judged, materialize(census, "census"), _CELL, "node")
-    met = F.when(F.col("home"), F.col("core_weight") - weight).otherwise(F.col("resident_weight"))
+    met = F.when(home, F.col("core_weight") - weight).otherwise(F.col("resident_weight"))
     findings = counted.where(core & F.isnotnull("root")).select("node", met.alias("links"), "root")
 
-    block = F.expr("if(core, rims + pmod(xxhash64(node), cores), pmod(xxhash64(node), rims))")
-    partners = F.expr("sequence(0, if(core, rims, rims + cores) - 1)")
-    paired = counted.where("rims > 0").withColumn("block", block).withColumn("partner", F.explode(partners))
+    block = F.expr("4 * pmod(xxhash64(node), blocks[kind]) + kind")
+    partners = F.expr("filter(sequence(0, 4 * array_max(blocks) - 1), n -> n & kind = 0 AND n div 4 < blocks[n % 4])")
+    paired = counted.withColumn("block", block).withColumn("partner", F.explode(partners))
     ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return paired.select(*crowds.columns, "block", *ends), findings
 

@@ -33,7 +33,7 @@ class Tuning(NamedTuple):
     """How an index is fitted. Every vector is indexed, whatever the bounds of the samples."""
 
     recall: float = 0.97  # The share of links to find, also among those that only just reach the threshold.
-    cell_vectors: int = 256  # The grid is sized so that a cell holds about this many vectors of the largest group.
+    cell_vectors: int = 1_024  # The grid is sized so that a cell holds about this many vectors of the largest group.
     sample_values: int = 2**21  # The codebooks are fitted on whole vectors with at most this many components in all.
     probes: int = 256  # This many of them are compared with all vectors, to measure the recall.
     seed: int = 0

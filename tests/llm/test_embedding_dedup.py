@@ -83,6 +83,15 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeyp
     assert meetings.isEmpty() and set(values(findings, "links", "root")) == {(1_999, 0)}
 
 
+def test_the_many_visitors_of_a_cell_are_not_copied(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)
+    vectors = np.random.default_rng(5).normal(size=(1_000, 64))
+    columns = {"width": F.lit(64), "cell": F.lit(0), "home": F.col("node") < 20, "weight": F.lit(1)}
+    crowd = _table(spark, vectors, np.zeros(1_000, int)).toDF("node", "vector", "group").withColumns(columns)
+    meetings, _ = embedding_dedup._split_crowds(crowd, 0.93)
+    assert values(meetings.where("NOT home"), "node") == list(range(20, 1_000))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(number, vector, "a") for number, vector in enumerate(unusable, 100)]
