@@ -22,7 +22,7 @@ SHORT_LIST = 10
 
 
 def key_filter(keys: DataFrame) -> Column:
-    """A filter that passes the text or integer values in the one column of `keys`, under that column's name.
+    """A filter that passes the text or integer values in the one column of `keys`, under its name and type.
 
     At most MAX_LISTED_KEYS are collected. Of more, the filter knows just their range and a Bloom filter, so it passes
     a few other values too. Null passes nothing.
@@ -42,7 +42,10 @@ def key_filter(keys: DataFrame) -> Column:
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table under a `key_filter`, unless it is so small that making one costs more than reading it all."""
-    return table if is_small(table) else table.where(key_filter(keys))
+    if is_small(table):
+        return table
+    [(name, kind)] = table.select(*keys.columns).dtypes
+    return table.where(key_filter(keys.select(F.col(name).try_cast(kind))))
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
