@@ -19,7 +19,8 @@ from tests.support import data_folder, stored_rows, values
 COUNTS = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
 
 TRICKY = [
-    *("'s", "'ll", " ", " ", "  ", " " * 17, "\n", "\t", "\r\n", ");\r", "\xa0", " ", "　", "\x1c", "\x85", "\x00"),
+    *("'s", "'ll", " ", " ", "  ", " " * 17, "\n", "\t", "\r\n", ");\r", "\xa0", "\x1c", "\x85", "\x00"),
+    *("\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}"),
     *("é", "é", "ﬁ", "한", "語", "😀", "١٢", "123", "...", "“", "the", "There", "ing", "<|endoftext|>", "<s>", "<0x41>"),
 ]
 
@@ -57,10 +58,11 @@ def _by_the_libraries(rows: list[Row]) -> list[tuple]:
     counts, highest = Counter(link for *_, links, _ in aligned for link in links), Counter()
     for (_, right), count in counts.items():
         highest[right] = max(highest[right], count)
-    return unordered([
-        (doc_id, *sizes, len(links), sum(counts[own] == highest[own[1]] for own in links), sum(map(counts.get, links)), written)
-        for (doc_id, _), (*sizes, links, written) in zip(rows, aligned)
-    ])
+    results = []
+    for (doc_id, _), (*sizes, links, written) in zip(rows, aligned):
+        best = sum(counts[link] == highest[link[1]] for link in links)
+        results.append((doc_id, *sizes, len(links), best, sum(map(counts.get, links)), written))
+    return unordered(results)
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -74,7 +76,8 @@ def test_pointer_jumping_cuts_where_both_sides_end(cuts):
 
 
 def test_one_group_may_span_a_hundred_thousand_staggered_tokens():
-    a, b = (Tokens(np.zeros(len(own), np.int32), np.array([len(own)]), np.array(own)) for own in ([2] * 10**5 + [1], [1] + [2] * 10**5))
+    widths = np.array([2] * 10**5 + [1])
+    a, b = (Tokens(np.zeros(len(own), np.int32), np.array([len(own)]), own) for own in (widths, widths[::-1]))
     assert not any(own.any() for own in group_numbers(a, b))
 
 

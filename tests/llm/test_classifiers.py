@@ -75,12 +75,13 @@ def _plain_rows(text: str, buckets: int) -> list[int]:
 def test_a_quality_score_is_the_softmax_of_the_mean_embedding(spark):
     random = np.random.default_rng(0)
     model = quality.QualityModel(*(random.normal(size=shape) for shape in ((999, 8), (8, 2), 2)))
-    texts = [_good_or_junk(1) + " " + _good_or_junk(number)[:number] for number in range(0, 400, 40)] + ["", "a", "😀 a a"]
+    texts = ["", "a", "😀 a a", *(f"{_good_or_junk(1)} {_good_or_junk(size)[:size]}" for size in range(0, 400, 40))]
     for text, score in values(quality.score_quality(documents(spark, texts), model), "text", "score"):
         rows = _plain_rows(text, 999)
         powers = np.exp(model.embeddings[rows].mean(axis=0) @ model.weights + model.biases)
         assert score == pytest.approx(powers[1] / powers.sum())
-        assert dict(zip(*quality.feature_shares(text, 999))) == pytest.approx({own: rows.count(own) / len(rows) for own in rows})
+        shares = {own: rows.count(own) / len(rows) for own in rows}
+        assert dict(zip(*quality.feature_shares(text, 999))) == pytest.approx(shares)
 
 
 def _plain_toxicity(text: str, model: toxicity.ToxicityModel) -> float:
@@ -96,7 +97,8 @@ def _plain_toxicity(text: str, model: toxicity.ToxicityModel) -> float:
         row += [*weights[:2], sum(own**2 for own in weights), sum(own**2 for own in weights) / size]
     pronouns = [at for at, word in enumerate(plain) if word in toxicity.SECOND_PERSON]
     insults = [at for at, word in enumerate(plain) if word in toxicity.INSULTS or learned.get(word, 0) >= 0.5]
-    row += [len(pronouns) / size, max((1 / abs(a - b) for a in pronouns for b in set(insults) - set(pronouns)), default=0)]
+    nearness = max((1 / abs(a - b) for a in pronouns for b in set(insults) - set(pronouns)), default=0)
+    row += [len(pronouns) / size, nearness]
     styles = sum(word.isupper() and len(word) > 2 for word in words), len("".join(words)) - len("".join(plain))
     row += [count / size for count in (*styles, text.count("!"), sum(hidden))]
     margin = 0
@@ -114,7 +116,8 @@ def test_toxicity_scores_equal_a_plain_version(spark, toxicity_model):
 def test_every_telling_term_is_learned(spark):
     abuse = " ".join(f"{number}x" for number in range(10_000, 16_000))
     docs = documents(spark, [f"{number} {abuse * (number < 20)}" for number in range(200)])
-    model = toxicity.train_toxicity_model(docs, labels(spark, "toxic", [(number, int(number < 20)) for number in range(200)]))
+    known = labels(spark, "toxic", [(number, int(number < 20)) for number in range(200)])
+    model = toxicity.train_toxicity_model(docs, known)
     assert model.lexicons.weigh(pa.array(abuse.split())).min() > 0
 
 

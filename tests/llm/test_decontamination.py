@@ -24,7 +24,8 @@ def _all_pairs(docs: list[Row], items: list[Row], search: Search) -> list[tuple]
     wanted, pairs = [(item_id, shingles(own, min(len(own), search.shingle))) for item_id, own in sought], []
     for doc_id, text in docs:
         held = words(text)
-        present = set().union(*(shingles(held, width) for width in {min(len(own), search.shingle) for _, own in sought}))
+        widths = {min(len(own), search.shingle) for _, own in sought}
+        present = set().union(*(shingles(held, width) for width in widths))
         pairs += [(doc_id, item_id, len(own & present) / len(own)) for item_id, own in wanted]
     return unordered([pair for pair in pairs if pair[2] >= search.containment])
 
@@ -59,7 +60,8 @@ def test_the_more_shingles_must_be_shared_the_shorter_the_signatures_and_the_mor
 
 def test_items_of_one_to_four_words_are_found_whole(spark):
     items = list(enumerate(["Quokka", "red herring!", "to be or", "Who wrote Moby Dick?"]))
-    texts = ["Who wrote Moby Dick?", "who wrote it", f"{prose(Random(1), 9_000)} a quokka, a Red Herring", "to be", "or to be or"]
+    long = f"{prose(Random(1), 9_000)} a quokka, a Red Herring"
+    texts = ["Who wrote Moby Dick?", "who wrote it", long, "to be", "or to be or"]
     found = _found(documents(spark, texts), _benchmark(spark, items), Search())
     assert found == [(0, 3, 1), (2, 0, 1), (2, 1, 1), (4, 2, 1)]
 

@@ -36,7 +36,8 @@ def _around(random: np.random.Generator, centers: np.ndarray, cosine: float) ->
 
 def test_the_traversal_visits_exactly_the_cells_within_the_slack_nearest_first():
     random = np.random.default_rng(0)
-    index, vectors = MultiIndex(random.normal(size=(7, 2)) / 3, random.normal(size=(5, 3)) / 3, 0.6), random.normal(size=(200, 5))
+    index = MultiIndex(random.normal(size=(7, 2)) / 3, random.normal(size=(5, 3)) / 3, slack=0.6)
+    vectors = random.normal(size=(200, 5))
     grid = np.array([[*first, *second] for first in index.first for second in index.second])
     for vector, cells in zip(vectors, index.cells(pa.array(list(vectors))).to_pylist()):
         distances = ((grid - vector / np.linalg.norm(vector)) ** 2).sum(axis=1)
@@ -46,7 +47,8 @@ def test_the_traversal_visits_exactly_the_cells_within_the_slack_nearest_first()
 @pytest.mark.parametrize("tuning", [Tuning(), Tuning(cell_vectors=1, sample_values=64_000)], ids=["coarse", "fine"])
 def test_links_just_above_the_threshold_are_recalled_and_none_is_false(spark, tuning):
     random = np.random.default_rng(1)
-    vectors, labels = _around(random, random.normal(size=(1_500, 64)).repeat(2, axis=0), 0.935), np.arange(3_000) // 1_501
+    vectors = _around(random, random.normal(size=(1_500, 64)).repeat(2, axis=0), 0.935)
+    labels = np.arange(3_000) // 1_501
     expected = _all_pairs(vectors, labels)
     found = values(embedding_groups(_table(spark, vectors, labels), within="label", tuning=tuning), *RESULT)
     assert all(own in (true, (true[0], 0, true[0], True)) for own, true in zip(found, expected, strict=True))
@@ -71,7 +73,8 @@ def test_crowds_are_cut_into_blocks_and_cores_without_losing_or_repeating_a_link
     parts += [_around(random, loose.repeat(90, axis=0), 0.93), loose.repeat(70, axis=0), random.normal(size=(100, 16))]
     vectors = random.permutation(np.concatenate(parts))
     labels = (np.arange(len(vectors)) % 20 == 0).astype(int)
-    assert values(embedding_groups(_table(spark, vectors, labels), within="label"), *RESULT) == _all_pairs(vectors, labels)
+    found = embedding_groups(_table(spark, vectors, labels), within="label")
+    assert values(found, *RESULT) == _all_pairs(vectors, labels)
 
 
 def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
@@ -97,10 +100,12 @@ def test_odd_rows(spark):
     rows = [(number, vector, "a") for number, vector in enumerate(unusable, 100)]
     rows += [(1, [1.0, 2.0], None), (2, [1.0, 2.0], None), (3, [1.0, 2.0], "b"), (4, [1.0, 2.0, 0.0], "a")]
     rows += [(7, [1.0, 2.0], "a"), (7, [1.0, 2.0], "a"), (None, [1e300, 2e300], "a"), (9, [1e-310, 2e-310], "a")]
-    rows += [(None, [-1.0, 0.0], "a"), (10, [3.0], "a"), (11, [0.5], "a"), (12, [1.0] * 50_000, "a"), (13, [2.0] * 50_000, "a")]
+    rows += [(None, [-1.0, 0.0], "a"), (10, [3.0], "a"), (11, [0.5], "a")]
+    rows += [(12, [1.0] * 50_000, "a"), (13, [2.0] * 50_000, "a")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
-    clashing = table.withColumns({name: F.lit(name) for name in ("id", "key", "group", "vector", "node", "kept", "a.b")})
+    clashing = table.withColumns({name: F.lit(name) for name in "id key group vector node kept a.b".split()})
     expected = [(own, 0, own, True) for own in (*range(100, 114), 1, 2, 3, 4, None)]
-    expected += [(own, 3, 7, own == 7) for own in (7, 7, None, 9)] + [(own, 1, own & ~1, own % 2 == 0) for own in range(10, 14)]
+    expected += [(own, 3, 7, own == 7) for own in (7, 7, None, 9)]
+    expected += [(10, 1, 10, True), (11, 1, 10, False), (12, 1, 12, True), (13, 1, 12, False)]
     assert unordered(values(embedding_groups(clashing, within="label"), *RESULT)) == unordered(expected)
     assert embedding_groups(table.limit(0)).collect() == []

@@ -60,7 +60,8 @@ def test_likeness_is_the_share_of_lexicons_with_equal_hashes(spark):
         return {"whole": whole} | {entry[:2]: entry[2:] for entry in entries}
 
     words = prose(Random(8), 400).split()
-    prints = _one_by_one([" ".join(words[start : start + size]) for start in (0, 3, 50) for size in (0, 1, 30, 300)], 0, 9)
+    texts = [" ".join(words[start : start + size]) for start in (0, 3, 50) for size in (0, 1, 30, 300)]
+    prints = _one_by_one(texts, 0, 9)
     pairs = spark.createDataFrame(list(product(prints, repeat=2)), "a string, b string")
     for *sides, found in values(pairs.withColumn("likeness", likeness(F.col("a"), F.col("b"))), "a", "b", "likeness"):
         left, right = map(by_lexicon, sides)

@@ -77,7 +77,8 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 
 def _added_spans(spark, model, texts: list[str]) -> set[tuple]:
     rows = rows_of(find_pii(documents(spark, texts), model))
-    return {(row["text"], own["kind"], own["start"], own["end"]) for row in rows for own in row["spans"] if not own["certain"]}
+    added = ((row["text"], own) for row in rows for own in row["spans"] if not own["certain"])
+    return {(text, own["kind"], own["start"], own["end"]) for text, own in added}
 
 
 def test_every_kind_is_recalled_precisely_in_hand_written_sentences(spark, model):
@@ -94,12 +95,13 @@ def test_added_spans_equal_trying_every_generator_at_every_place(spark, model):
         def leaf(levels: list) -> int:
             return reduce(lambda node, level: 2 * node + int(row[level[0][node]] > level[1][node]), levels, 0)
 
-        return np.interp(sum(leaves[leaf(levels)] for levels, leaves in model.classifier.trees), *model.classifier.curve)
+        trees, curve = model.classifier
+        return np.interp(sum(leaves[leaf(levels)] for levels, leaves in trees), *curve)
 
     texts, expected = [*annotated_sentences(), *REDACTIONS], set()
     patterns = [regex.compile(own.pattern, given_names=GIVEN_NAMES, ignore_unused=True) for own in DOUBTFUL]
     for text in texts:
-        tried = ((own, pattern.match(text, start)) for own, pattern in zip(DOUBTFUL, patterns) for start in range(len(text)))
+        tried = ((own, pattern.match(text, at)) for own, pattern in zip(DOUBTFUL, patterns) for at in range(len(text)))
         proposed = [Candidate(0, *match.span(), own.kind, own.check(match[0])) for own, match in tried if match]
         scores = {own: chance(features(text, own, model.common_words)) for own in proposed}
         certain, taken = {place for _, start, end in _certain_spans(text) for place in range(start, end)}, set()

@@ -66,7 +66,8 @@ def test_personal_data_is_counted_and_digested_from_its_certain_spans(spark):
 
 def _data_folder(spark, folder, docs, known: list[tuple], items: list[str]) -> str:
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(folder / "documents.parquet"))
-    labels(spark, "quality", known).withColumn("toxic", 1 - F.col("quality")).write.parquet(str(folder / "labels.parquet"))
+    both = labels(spark, "quality", known).withColumn("toxic", 1 - F.col("quality"))
+    both.write.parquet(str(folder / "labels.parquet"))
     documents(spark, items).withColumnRenamed("doc_id", "item_id").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -100,7 +101,7 @@ def test_every_stage_takes_odd_tables(spark, tmp_path, rows, counts):
 def test_every_ready_made_query_takes_odd_tables(spark, tmp_path, rows):
     odd = with_clashing_columns(documents(spark, rows))
     folder = _data_folder(spark, tmp_path, odd, [(6, 1), (8, 0), (None, 0), (5, None)], [text for _, text in rows[-1:]])
-    vectors = odd.selectExpr("doc_id AS vec_id", "array(float(length(text)), 1F) AS embedding", "int(doc_id % 2) AS label")
+    vectors = odd.selectExpr("doc_id vec_id", "array(float(length(text)), 1F) embedding", "int(doc_id % 2) label")
     vectors.write.parquet(f"{folder}/embeddings.parquet")
     per_row = [
         *(queries.shuffled_shards, queries.secret_findings, queries.repeated_passages, queries.quality_scores),

@@ -15,7 +15,7 @@ from tests.support import data_folder, stored_rows, values
 COLUMNS = "doc_id", "n_features", "weight", "score", "rank"
 
 
-def _one_by_one(rows: list[Row], target: list[str | None], longest: int = 2, size: int = 10_000, percent: int = 25) -> list:
+def _one_by_one(rows: list[Row], target: list, longest: int = 2, size: int = 10_000, percent: int = 25) -> list:
     """The draw by its definition, in plain Python."""
 
     def words(text: str | None) -> list[bytes]:
@@ -28,7 +28,8 @@ def _one_by_one(rows: list[Row], target: list[str | None], longest: int = 2, siz
 
     source, wanted = (Counter(b for text in texts for b in buckets(text)) for texts in ([t for _, t in rows], target))
     totals, scored = (source.total() + size, wanted.total() + size), []
-    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * totals[0] / ((n + 1) * totals[1]))) for b, n in source.items()}
+    ratios = {bucket: (wanted[bucket] + 1) * totals[0] / ((count + 1) * totals[1]) for bucket, count in source.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     for doc_id, text in rows:
         own = [gains[bucket] for bucket in buckets(text)]
         drawn = int(sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
@@ -69,7 +70,8 @@ def test_the_drawn_documents_lean_toward_the_target(spark):
     random = Random(2)
     topics = [[f"{name}{number}" for number in range(30)] for name in ("law", "sport")]
     texts = [" ".join(random.choices(topics[number % 2], k=40)) for number in range(400)]
-    drawn = values(resample(documents(spark, texts), documents(spark, [" ".join(random.choices(topics[0], k=9_000))])), "text")
+    target = documents(spark, [" ".join(random.choices(topics[0], k=9_000))])
+    drawn = values(resample(documents(spark, texts), target), "text")
     assert len(drawn) == 100 and sum("law" in text for text in drawn) > 90
 
 
@@ -77,4 +79,5 @@ def test_empty_tables(spark):
     nothing, rows = documents(spark, []), odd_rows()
     assert resample(nothing, nothing).isEmpty()
     docs = documents(spark, rows)
-    assert unordered(values(with_draws(with_weights(docs, fit_importance(docs, nothing))), *COLUMNS)) == _one_by_one(rows, [])
+    drawn = with_draws(with_weights(docs, fit_importance(docs, nothing)))
+    assert unordered(values(drawn, *COLUMNS)) == _one_by_one(rows, [])

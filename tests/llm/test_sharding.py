@@ -56,7 +56,8 @@ def _in_memory_order(texts: list[str], seed: int, buckets: int) -> list[int]:
 
     piles = [[] for _ in range(buckets)]
     for doc_id, text in enumerate(texts):
-        hashes = [spark_hash(packed(2 * seed + half, 4), packed(doc_id), text.encode(), bytes(4), bytes(4)) for half in (0, 1)]
+        fields = packed(doc_id), text.encode(), bytes(4), bytes(4)
+        hashes = [spark_hash(packed(2 * seed + half, 4), *fields) for half in (0, 1)]
         piles[spark_hash(*map(packed, [*hashes, 0])) % buckets].append((hashes, doc_id))
     for bucket, pile in enumerate(piles):
         pile.sort()
