@@ -39,7 +39,8 @@ def test_the_seen_part_of_a_sorted_log_is_not_read(spark, small_row_groups):
 def test_an_as_of_join_equals_looking_at_all_events_also_in_a_hot_group(spark, large_table_plans):
     random, groups = Random(2), ["hot"] * 8 + ["cold", "other", None]
     rows = [(number, random.choice(groups), random.randrange(300)) for number in range(600)]
-    events = [(random.choice(groups[:-1]), time, random.choice([None, time + random.randrange(9)])) for time in range(20, 300, 2)]
+    times = range(20, 300, 2)
+    events = [(random.choice(groups[:-1]), time, random.choice([None, time + random.randrange(9)])) for time in times]
     joined = as_of_join(
         spark.createDataFrame(rows, "id long, key string, time long"),
         spark.createDataFrame(events, "key string, time long, value long"),

@@ -22,7 +22,8 @@ ODD_KEYS = ["", " 7", "O'Neil\\", "${spark.app.name}", "é😀"]
 def listings(spark, small_row_groups, tmp_path_factory) -> Table:
     """Listings that are written in no order of their keys. A third of them share one key, and a few have odd ones."""
     row, table = F.col("id"), Warehouse(spark, str(tmp_path_factory.mktemp("laid-out"))).table("listings")
-    key = F.when(row < 9, F.get(F.lit(ODD_KEYS), row.cast("int"))).when(row % 3 == 0, "hot").otherwise(F.md5(row.cast("string")))
+    odd = F.get(F.lit(ODD_KEYS), row.cast("int"))
+    key = F.when(row < 9, odd).when(row % 3 == 0, "hot").otherwise(F.md5(row.cast("string")))
     rows = spark.range(ROWS).select("id", key.alias("listing_key"), F.lit("{}").alias("data"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         table.replace(rows.withColumn("updated_at", F.timestamp_seconds(-row)).to(SCHEMAS["listings"]))
@@ -62,8 +63,9 @@ def test_any_number_of_odd_keys_gives_the_same_answers(spark, listings, large_ta
     monkeypatch.setattr(fetch, "MAX_SOUGHT_KEYS", limits[0])
     monkeypatch.setattr(fetch, "MAX_LISTED_KEYS", limits[1])
     keys = [*ODD_KEYS, "hot", "hot", "7", None]
-    log = frame(spark, "api_requests", [request(seq, "listing_get", {"ListingKey": key}) for seq, key in enumerate(keys)])
-    assert values(lookup_listings(log, listings.read()), "seq", "id") == list(enumerate([0, 1, 2, 3, 4, 9, 9, None, None]))
+    log = [request(seq, "listing_get", {"ListingKey": key}) for seq, key in enumerate(keys)]
+    answers = lookup_listings(frame(spark, "api_requests", log), listings.read())
+    assert values(answers, "seq", "id") == list(enumerate([0, 1, 2, 3, 4, 9, 9, None, None]))
 
 
 def test_no_keys_find_nothing(spark, listings, large_table_plans):

@@ -35,8 +35,10 @@ def _busy_day(seed: int) -> dict[str, list[dict]]:
         return {"ListPrice": str(random.randrange(1_000)), "_file_source": random.choice(sources)}
 
     def content() -> str | None:
-        records = [f"{key}|{random.choice(['ACT', 'ACT', 'SOLD'])}|{random.randrange(1_000)}" for key in random.choices(keys, k=9)]
-        return random.choice([*["\n".join(["LIST_NO|STATUS|LIST_PRICE", *records])] * 5, "LIST_NO\nk1", "LIST_NO", None])
+        statuses, held = ["ACT", "ACT", "SOLD"], random.choices(keys, k=9)
+        records = [f"{key}|{random.choice(statuses)}|{random.randrange(1_000)}" for key in held]
+        snapshot = "\n".join(["LIST_NO|STATUS|LIST_PRICE", *records])
+        return random.choice([*[snapshot] * 5, "LIST_NO\nk1", "LIST_NO", None])
 
     def api_request(seq: int) -> dict:
         body = {"ListingKey": random.choice([*keys, *["k0"] * 60, "", None])} | document()
@@ -45,12 +47,13 @@ def _busy_day(seed: int) -> dict[str, list[dict]]:
 
     def stored(row_id: int) -> dict:
         key, status = random.choice([*keys[:90], *["k0"] * 40, None]), random.choice(["ACT", None, "SOLD"])
-        return listing(row_id, key, document(), random.choice([-2, -1, 2, 3]), listprice=str(row_id), listingstatus=status)
+        columns = {"listprice": str(row_id), "listingstatus": status}
+        return listing(row_id, key, document(), random.choice([-2, -1, 2, 3]), **columns)
 
     return {
         "listings": [*map(stored, range(400))],
         "file_ledger": [],
-        "feed_files": [feed_file(file_id, random.randint(1, 7), random.choice(kinds), content()) for file_id in range(18)],
+        "feed_files": [feed_file(own, random.randint(1, 7), random.choice(kinds), content()) for own in range(18)],
         "api_requests": [*map(api_request, range(4_000))],
     }
 
@@ -76,7 +79,8 @@ def test_a_busy_day_ends_as_it_does_step_by_step_also_after_a_stop(spark, tmp_pa
 
     keys = {"doc_status": top("ListingStatus"), "doc_price": top("ListPrice"), "file_source": top("_file_source")}
     written = read_keys(warehouse.table("listings").read(), **keys)
-    shown = written.withColumns({"stored_id": F.when(F.col("id") < 400, F.col("id")), "auto_sold": has_key("auto_marked_sold")})
+    stored_id = F.when(F.col("id") < 400, F.col("id"))
+    shown = written.withColumns({"stored_id": stored_id, "auto_sold": has_key("auto_marked_sold")})
     assert_same_rows(rows_of(shown), [{name: row[name] for name in row.keys() - {"written_by"}} for row in table.rows])
     assert len(set(values(written, "id"))) == len(table.rows) and len(warehouse.table("listings").writes()) == 1
     assert dict(values(warehouse.table("file_ledger").read(), "file_name", "hash")) == table.hashes

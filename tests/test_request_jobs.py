@@ -100,7 +100,8 @@ def test_a_late_update_is_applied_unless_its_record_has_moved_on(spark, warehous
 
 def test_the_account_of_a_job_follows_the_gaps_of_the_log_and_not_its_length(spark, warehouse_of):
     warehouse, accounts = warehouse_of(crm_notes=[{"id": 1}]), []
-    log = [request(seq, "note_update" if seq % 2 else "contact_get", {"content": str(seq)}, note_id=1) for seq in range(900)]
+    actions = "contact_get", "note_update"
+    log = [request(seq, actions[seq % 2], {"content": str(seq)}, note_id=1) for seq in range(900)]
     for known in (log[:300], log[:401] + log[402:600], log):
         jobs.update_notes(warehouse, _log(spark, *known))
         accounts.append(values(warehouse.table("seen_note_delete.note_update").read(), "low", "high"))

@@ -21,7 +21,8 @@ ROWS = 4_000
 
 @pytest.fixture(scope="module")
 def indexed(spark, small_row_groups, tmp_path_factory) -> Warehouse:
-    rows = [listing(row, f"k{row}", {"ListPrice": str(row * 37 % ROWS), "Remarks": f"lot {row:x}."}) for row in range(ROWS)]
+    documents = ({"ListPrice": str(row * 37 % ROWS), "Remarks": f"lot {row:x}."} for row in range(ROWS))
+    rows = [listing(row, f"k{row}", document) for row, document in enumerate(documents)]
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path_factory.mktemp("indexed"), listings=rows))
     search_index.refresh_postings(warehouse)
     return warehouse
@@ -49,7 +50,8 @@ def test_all_three_searches_find_the_same_in_the_search_table(spark, odd_dir, cr
 
 
 def test_a_price_filter_reaches_the_scan(indexed, capsys):
-    for name, page in _three_searches(search_index.listings_to_search(indexed), min_price=1_000, max_price=1_019).items():
+    pages = _three_searches(search_index.listings_to_search(indexed), min_price=1_000, max_price=1_019)
+    for name, page in pages.items():
         assert len(values(page, "id")) == 20
         assert scanned_rows(page, indexed.table(search_index.SEARCH_TABLE)) <= 200
         page.select("id").explain()
@@ -70,19 +72,22 @@ def test_an_outdated_index_is_passed_over_until_it_is_refreshed(spark, warehouse
     warehouse.table("listings").append(frame(spark, "listings", [listing(2, "b", {"ListPrice": "6"})]))
     for refreshed in (False, True):
         assert ("price" in search_index.listings_to_search(warehouse).columns) == refreshed
-        assert values(search_index.listings_to_search(warehouse), "id") == values(search_index.hunt(warehouse, terms), "id") == [1, 2]
+        assert values(search_index.listings_to_search(warehouse), "id") == [1, 2]
+        assert values(search_index.hunt(warehouse, terms), "id") == [1, 2]
         search_index.refresh_postings(warehouse)
     assert len(warehouse.table(search_index.POSTINGS).writes()) == 2
 
 
 def test_the_postings_miss_no_row_for_terms_of_any_length(spark):
-    random, signs = Random(0), ["a", "B", "?", "%", " ", "\n", "é", "É", "İ", "ı", "i", "ſ", "S", "\N{KELVIN SIGN}", "k", "😀"]
-    texts = ["", None, *("".join(random.choices(signs, k=random.randint(1, 60))) for _ in range(300)), json.dumps({"é": 1})]
+    random, signs = Random(0), "aB?% \néÉİıiſS\N{KELVIN SIGN}k😀"
+    texts = ["", None, *("".join(random.choices(signs, k=random.randint(1, 60))) for _ in range(300))]
+    texts.append(json.dumps({"é": 1}))
     rows = spark.createDataFrame(list(enumerate(texts, -70)), "id long, data string")
     postings = materialize(trigram_postings(rows, "data", "id"), "postings")
     pieces = [text[-length:] for length in (1, 2, 3, 4, 40) for text in random.sample(texts[2:], 3)]
     for piece in ["", "iis", "kB", *pieces]:
         terms = {"exact": Term(piece), "any_case": Term(piece, ignore_case=True)}
-        matching, named = values(finders.search_documents(rows, terms), "id"), values(candidate_rows(postings, [piece], "id"), "id")
+        matching = values(finders.search_documents(rows, terms), "id")
+        named = values(candidate_rows(postings, [piece], "id"), "id")
         assert matching and set(matching) <= set(named)
         assert len(piece) < 10 or len(named) == 1

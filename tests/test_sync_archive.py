@@ -41,7 +41,8 @@ def arrive(spark, tmp_path):
     def run(warehouse: Warehouse, *files: dict, **options: int) -> None:
         (tmp_path / "feed_files.parquet").mkdir(exist_ok=True)
         if files:
-            pq.write_table(arrow_table("feed_files", list(files)), tmp_path / "feed_files.parquet" / f"{uuid4()}.parquet")
+            delivery = tmp_path / "feed_files.parquet" / f"{uuid4()}.parquet"
+            pq.write_table(arrow_table("feed_files", list(files)), delivery)
         run_feed_sync(warehouse, stream_table(spark, str(tmp_path), "feed_files"), **options)
 
     return run
@@ -81,7 +82,8 @@ def _spoil_fields(file: Path, downloads: set[int], keys: set[str]) -> int:
 def test_a_late_batch_reads_only_the_batches_and_the_fields_that_it_needs(spark, arrive, small_row_groups):
     warehouse, others = Warehouse.scratch(spark), [f"other {number}" for number in range(1_000)]
     old = [_snapshot(1, 1, "a", ["moves", "goes"], 1), _snapshot(2, 1, "b", others, 1)]
-    newer = [_snapshot(3, 3, "a", ["stays"], 3), _snapshot(4, 3, "b", [*others, "moves"], 3), _snapshot(5, 4, "b", [*others, "moves"], 4)]
+    newer = [_snapshot(3, 3, "a", ["stays"], 3)]
+    newer += [_snapshot(4, 3, "b", [*others, "moves"], 3), _snapshot(5, 4, "b", [*others, "moves"], 4)]
     late = _snapshot(6, 2, "a", ["moves", "stays", "brief"], 2)
     arrive(warehouse, *old)
     arrive(warehouse, *newer)
@@ -96,26 +98,31 @@ def test_a_late_batch_reads_only_the_batches_and_the_fields_that_it_needs(spark,
 
 def test_the_cleanup_report_equals_syncing_files_singly(spark, data_dir):
     files, listings, ledger = (stored_rows(data_dir, name) for name in ("feed_files", "listings", "file_ledger"))
-    fates = {"removed": [own for own in files if own["landed_at"] < at(2)], "kept": [own for own in files if own["landed_at"] >= at(2)]}
+    removed = [file for file in files if file["landed_at"] < at(2)]
+    fates = {"removed": removed, "kept": [file for file in files if file not in removed]}
     baseline, counts = _singly(fates["removed"], listings, ledger), {}
     for fate, some in fates.items():
         counts[f"files_{fate}"] = Counter(file["file_name"] for file in some)
-        counts[f"records_{fate}"] = Counter(own["file_name"] for own in some for record in parse_feed(own["content"]) if record.get("LIST_NO"))
+        records = ((file["file_name"], record) for file in some for record in parse_feed(file["content"]))
+        counts[f"records_{fate}"] = Counter(name for name, record in records if record.get("LIST_NO"))
     for name, table in {"baseline_live": baseline, "current_live": _singly(files, listings, ledger)}.items():
         counts[name] = Counter(row["file_source"] for row in table.rows if row["listingstatus"] != "SOLD")
     expected = [
-        {"file_name": name, "baseline_hash": baseline.hashes.get(name)} | {column: own[name] for column, own in counts.items()}
+        {"file_name": name, "baseline_hash": baseline.hashes.get(name)}
+        | {column: own[name] for column, own in counts.items()}
         for name in {row["file_name"] for row in files + ledger}
     ]
     assert_same_rows(rows_of(ingest.compact_sync_archive(spark, data_dir)), expected)
 
 
 def test_the_sync_goes_on_after_a_cleanup_with_only_what_that_kept(spark, arrive):
-    warehouse, stored = Warehouse.scratch(spark), [listing(1, "z", {"_file_source": "idx_sf_a.txt"}, listprice="0", listingstatus=None)]
+    warehouse = Warehouse.scratch(spark)
+    stored = [listing(1, "z", {"_file_source": "idx_sf_a.txt"}, listprice="0", listingstatus=None)]
     stored[0] |= {"streetname": None, "city": None}
     warehouse.table("listings").replace(frame(spark, "listings", stored))
     # Download 4 is unchanged, so its records lie under the removed download 2. The late file makes it count again.
-    files = [_snapshot(1, 1, "a", "pq", 1), _snapshot(2, 2, "a", "qr", 2), feed_file(3, 2, "cc", None), _snapshot(4, 5, "a", "qr", 2)]
+    files = [_snapshot(1, 1, "a", "pq", 1), _snapshot(2, 2, "a", "qr", 2), feed_file(3, 2, "cc", None)]
+    files.append(_snapshot(4, 5, "a", "qr", 2))
     late, too_late = _snapshot(5, 3, "a", "qs", 3), _snapshot(6, 2.5, "a", "t", 9)
     arrive(warehouse, *files)
 

@@ -110,7 +110,8 @@ def test_tables_survive_a_trip_through_a_database(spark, tmp_path):
 def test_a_database_table_is_read_in_even_parts_whatever_its_keys(spark, tmp_path, key):
     rows = spark.range(400).selectExpr(*key, "id AS payload")
     # Derby runs inside the JVM of the test and opens no port.
-    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", keys={"keyed": rows.columns[:-1]}, connections=4)
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    database = Database(spark, url, keys={"keyed": rows.columns[:-1]}, connections=4)
     table = database.table("keyed")
     table.create(rows)
     assert table.read().isEmpty()

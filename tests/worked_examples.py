@@ -447,7 +447,8 @@ A_BROKEN_SCHEDULE = Example(
     {
         "sync_runs": _rows(
             "run_id job started_at duration",
-            *[(1, "sync_a", at(0), 1.0), (2, "sync_a", at(3_900 / 3_600), 1.0), (3, "sync_a", at(7_800.5 / 3_600), 1e300)],
+            *[(1, "sync_a", at(0), 1.0), (2, "sync_a", at(3_900 / 3_600), 1.0)],
+            (3, "sync_a", at(7_800.5 / 3_600), 1e300),
             *[(4, "sync_a", at(6), 1.0), (5, "Sync_b", at(0), 36_000.0), (6, "Sync_b", at(9), 3_600.000_000_6)],
             *[(8, "Sync_b", at(10), 0.0), (7, "Sync_b", at(10), 1.0), (9, "cleanup_a", at(0), math.inf)],
             *[(10, "cleanup_a", at(0), math.nan), (11, "cleanup_a", at(0), -5.0), (12, "cleanup_a", at(49), 1.0)],
