@@ -3,6 +3,8 @@
 Unlike desc() and asc_nulls_last(), they can be packed into a struct and then compared, sampled or aggregated.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,12 @@ def newest_first(time: Column | str) -> Column:
 def nulls_last(column: str) -> list[Column]:
     """Keys that sort a column ascending with its nulls at the end."""
     return [F.isnull(column), F.col(column)]
+
+
+def count_leading(ordered: Column, size: int, test: Callable[[Column], Column]) -> Column:
+    """By binary search, how many elements pass a test, in an array of at most `size` in which those come first."""
+    return F.aggregate(
+        F.lit([2**power for power in reversed(range(max(size, 1).bit_length()))]),
+        F.lit(0),
+        lambda found, step: F.when(test(F.get(ordered, found + step - 1)), found + step).otherwise(found),
+    )

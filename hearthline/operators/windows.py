@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hearthline.functions.ordering import count_leading
 from hearthline.operators.rows import computed_once
 from hearthline.operators.sizes import is_small
 from hearthline.session import shuffle_partitions
@@ -62,13 +63,9 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order, keys_like: Data
         return computed_once(rows, _group=_packed(group), _slice=F.lit(0)).withColumn("_split", F.lit(False))
 
     keyed = computed_once(rows, _group=_packed(group), _key=key)
-    binary_search = F.aggregate(
-        F.lit([2**power for power in reversed(range(len(cut_groups).bit_length()))]),
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= F.col("_key"), found + step).otherwise(found),
-    )
+    passed = count_leading(cuts, len(cut_groups), lambda cut: cut <= F.col("_key"))
     marked = keyed.withColumn("_split", F.expr(f"xxhash64(_group) IN ({large})"))
-    return computed_once(marked, _slice=F.when(F.col("_split"), binary_search).otherwise(0)).drop("_key")
+    return computed_once(marked, _slice=F.when(F.col("_split"), passed).otherwise(0)).drop("_key")
 
 
 def _within_slice(order: Order) -> WindowSpec:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.contacts import engagement_score, format_phone, full_name
 from hearthline.functions.json_text import json_object, with_members
+from hearthline.functions.ordering import count_leading
 from hearthline.functions.text import matches_search, number, positive_number
 from hearthline.functions.times import instant, parse_utc, period_start, utc_text
 from tests.support import at, frame, rows_of, values
@@ -99,3 +100,11 @@ def test_engagement_score_spans_its_whole_range(spark):
     ]
     scored = frame(spark, "crm_contacts", contacts).withColumn("score", engagement_score())
     assert values(scored, "id", "score") == [(1, 0), (2, 25), (3, 100)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 8])
+def test_a_binary_search_counts_the_smaller_elements(spark, size):
+    ordered = [place // 2 * 3 for place in range(size)]
+    smaller = count_leading(F.lit(ordered).cast("array<int>"), size, lambda element: element < F.col("id"))
+    found = values(spark.range(-1, 12).withColumn("smaller", smaller), "id", "smaller")
+    assert found == [(sought, sum(element < sought for element in ordered)) for sought in range(-1, 12)]
