@@ -3,49 +3,117 @@
 The search table holds the listings with their search fields as columns, in order of price. The posting table holds the
 trigrams of its documents. Each is labelled with the write of the listings that it mirrors. A search uses it only while
 that write is the last, and otherwise reads the listings, so an outdated table costs time but never gives a wrong row.
+
+A refresh parses and indexes only the rows that have changed, whichever job changed them. The others keep their fields
+and their row numbers, so their postings stay good. The postings of a row that has gone stay behind: at worst they name
+one more document to check. Now and then a refresh starts afresh, which sheds them and restores one order of price.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.listings.finders import Term, search_documents
 from hearthline.listings.search_fields import SEARCH_FIELDS, with_search_fields
 from hearthline.operators.fetch import rows_with_keys
+from hearthline.operators.joins import probably_among, salted_join
 from hearthline.operators.trigrams import candidate_rows, trigram_postings
+from hearthline.schemas import SCHEMAS
 from hearthline.sources.layout import Layout
-from hearthline.sources.scratch import materialize
-from hearthline.sources.warehouse import Warehouse
+from hearthline.sources.scratch import materialize, temporary_scratch
+from hearthline.sources.warehouse import Table, Warehouse
 
 SEARCH_TABLE, POSTINGS = "listing_search", "listing_trigrams"
 
-_ROW_NO = "row_no"
+# A table is built afresh at every so many writes, and whenever this share of its rows has come or gone.
+REBUILD_EVERY = 64
+REBUILD_SHARE = 0.5
+
+# Beside a listing: the number by which postings name it, a digest of its columns, and the version that it came with.
+_ROW_NO, _DIGEST, _SINCE = "row_no", "row_digest", "since_version"
+
+_LABEL = "listings-"
 
 
 def _version(warehouse: Warehouse) -> str:
-    return f"listings-{len(warehouse.table('listings').writes())}"
+    return f"{_LABEL}{len(warehouse.table('listings').writes())}"
 
 
-def refresh_search_table(warehouse: Warehouse) -> DataFrame:
-    """Write the search table, unless it is current, and return it."""
-    version, listings = _version(warehouse), warehouse.table("listings").read()
+def _number(version: str) -> int:
+    return int(version.removeprefix(_LABEL))
+
+
+def _last_version(table: Table) -> str | None:
+    """The version that the next write of a table may build on, or None if it has to start afresh."""
+    labels = table.labels()
+    return labels[-1] if len(labels) % REBUILD_EVERY and labels[-1].startswith(_LABEL) else None
+
+
+def _digest() -> Column:
+    """A 128-bit hash of a listing's columns, which also tells which of them are null."""
+    names = SCHEMAS["listings"].names
+    halves = (F.xxhash64(F.lit(half), *names, *map(F.isnull, names)).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
+def _differences(listings: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The digests that the two tables do not hold equally often. Only digests are shuffled."""
+    signed = listings.select(_DIGEST, F.lit(1).alias("sign")).union(indexed.select(_DIGEST, F.lit(-1)))
+    balances = signed.groupBy(_DIGEST).agg(F.sum("sign").alias("balance"))
+    return materialize(balances.where("balance != 0").select(_DIGEST), "differences")
+
+
+def _entries(listings: DataFrame, version: str, first_number: int) -> DataFrame:
+    """Listings as new rows of the search table, numbered in order of price."""
     by_price = Layout(["price", "id"]).arranged(with_search_fields(listings, *SEARCH_FIELDS))
-    # The rows are numbered in order of price, so the files are sorted by both.
-    table = warehouse.table(SEARCH_TABLE, Layout([_ROW_NO], bloom=[_ROW_NO], ranged=False))
-    return table.replace(by_price.withColumn(_ROW_NO, F.monotonically_increasing_id()), version)
+    numbered = by_price.withColumn(_ROW_NO, F.monotonically_increasing_id() + first_number)
+    return numbered.withColumn(_SINCE, F.lit(_number(version)))
+
+
+@temporary_scratch()
+def refresh_search_table(warehouse: Warehouse) -> DataFrame:
+    """Bring the search table up to date with the listings, unless it is current, and return it."""
+    # Numbers rise with the price among the rows of one refresh, so each stretch of a file is sorted by both.
+    layout, version = Layout([_ROW_NO], bloom=[_ROW_NO]), _version(warehouse)
+    table = warehouse.table(SEARCH_TABLE, layout)
+    if version in table.labels():
+        return table.written(version)
+    listings = warehouse.table("listings").read().withColumn(_DIGEST, _digest())
+    if last := _last_version(table):
+        indexed = table.written(last)
+        changed = _differences(listings, indexed)
+        rows, highest = indexed.agg(F.count("*"), F.max(_ROW_NO)).first()
+        if changed.count() < REBUILD_SHARE * rows:
+            suspects = probably_among(listings, changed, _DIGEST)
+            fresh = salted_join(materialize(suspects, "changed-listings"), changed, [_DIGEST], "id", "left_semi")
+            added = materialize(_entries(fresh.select(*listings.columns), version, highest + 1), "search-entries")
+            kept = salted_join(indexed, changed, [_DIGEST], _ROW_NO, "left_anti")
+            return table.replace(added.unionByName(kept), version)
+    return warehouse.table(SEARCH_TABLE, layout._replace(ranged=False)).replace(_entries(listings, version, 0), version)
 
 
 def refresh_postings(warehouse: Warehouse) -> DataFrame:
-    """Write the posting table and the search table that it points into, unless they are current. Returns the first."""
-    version, postings = _version(warehouse), trigram_postings(refresh_search_table(warehouse), "data", _ROW_NO)
-    return warehouse.table(POSTINGS, Layout(["gram", "word"])).replace(postings, version)
+    """Bring the posting table and the search table that it points into up to date, and return the first.
+
+    Rows are indexed by the version that they came with, so postings that have missed some refreshes catch up at once.
+    """
+    rows, version = refresh_search_table(warehouse), _version(warehouse)
+    table = warehouse.table(POSTINGS, Layout(["gram", "word"]))
+    if version not in table.labels():
+        last = _last_version(table)
+        covered = F.col(_SINCE) <= _number(last) if last else F.lit(False)
+        write = table.replace if rows.where(covered).isEmpty() else table.append
+        write(trigram_postings(rows.where(~covered), "data", _ROW_NO), version)
+    return table.read()
 
 
 def listings_to_search(warehouse: Warehouse) -> DataFrame:
     """What to hand to the functions of listings.search: the search table if it is current, or else the listings."""
     table, version = warehouse.table(SEARCH_TABLE), _version(warehouse)
-    return table.written(version).drop(_ROW_NO) if version in table.labels() else warehouse.table("listings").read()
+    if version in table.labels():
+        return table.written(version).drop(_ROW_NO, _DIGEST, _SINCE)
+    return warehouse.table("listings").read()
 
 
 def hunt(warehouse: Warehouse, terms: Mapping[str, Term]) -> DataFrame:
@@ -56,7 +124,7 @@ def hunt(warehouse: Warehouse, terms: Mapping[str, Term]) -> DataFrame:
     postings, version = warehouse.table(POSTINGS), _version(warehouse)
     listings = warehouse.table("listings").read()
     if version in postings.labels():
-        named = candidate_rows(postings.written(version), (term.text for term in terms.values()), _ROW_NO)
+        named = candidate_rows(postings.read(), (term.text for term in terms.values()), _ROW_NO)
         rows = warehouse.table(SEARCH_TABLE).written(version)
         listings = rows_with_keys(rows, materialize(named, "candidates"), _ROW_NO).select(*listings.columns)
     return search_documents(listings, terms)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.status import ACTIVE
 from hearthline.jobs import search_index
 from hearthline.jobs.load import rebuild_listings
+from hearthline.jobs.requests import upsert_manual_listings
 from hearthline.listings import finders, search
 from hearthline.listings.cards import CARD_FIELDS, with_card_fields
 from hearthline.listings.documents import FILE_SOURCE, top_value
@@ -135,6 +136,20 @@ def indexed_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hunted(search_index.hunt(warehouse, CLUES))
 
 
+def refreshed_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hunt after the day's hand-entered documents, through trigrams refreshed for just the changed rows.
+
+    Listings that the day created have no `id` here.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir)
+    search_index.refresh_postings(warehouse)
+    upsert_manual_listings(warehouse, read_table(spark, data_dir, "api_requests"))
+    search_index.refresh_postings(warehouse)
+    last_stored = read_table(spark, data_dir, "listings").agg(F.max("id")).scalar()
+    stored_id = F.when(F.col("id") <= last_stored, F.col("id"))
+    return _hunted(search_index.hunt(warehouse, CLUES)).withColumn("id", stored_id)
+
+
 def find_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two lookups by street and house number, each falling back to the street alone."""
     found = finders.find_by_address(read_table(spark, data_dir, "listings"), "quillon", ["27", "9999"])

@@ -160,3 +160,12 @@ FROM listings WHERE price BETWEEN 6000 AND 7000
 INDEXED_SEARCH_PAGES = SEARCH_LISTINGS_PAGE
 LOOKUP_WRITTEN_LISTINGS = LOOKUP_LISTINGS
 INDEXED_DOCUMENT_SEARCH = SEARCH_DOCUMENTS
+
+REFRESHED_DOCUMENT_SEARCH = f"""
+WITH {REQUESTS},
+puts AS (
+    SELECT {top('ListingKey', 'sent')} AS listing_key, arg_max(sent, seq) AS sent FROM requests
+    WHERE action = 'listing_put' AND listing_key <> '' GROUP BY 1),
+upserted AS (SELECT * REPLACE (coalesce(sent, data) AS data) FROM listings FULL JOIN puts USING (listing_key))
+{SEARCH_DOCUMENTS.replace("FROM listings", "FROM upserted")}
+"""

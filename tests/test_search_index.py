@@ -1,6 +1,7 @@
 """The search table and the trigram postings give what the listings do, and read less. All documents are made up."""
 
 import json
+from collections import Counter
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from hearthline.jobs import search_index
 from hearthline.listings import finders, search
 from hearthline.listings.finders import Term
 from hearthline.listings.search import Criteria
+from hearthline.listings.search_fields import SEARCH_FIELDS, with_search_fields
 from hearthline.operators.rows import stacked
 from hearthline.operators.trigrams import candidate_rows, trigram_postings
 from hearthline.plans.site import FEATURED
@@ -78,6 +80,75 @@ def test_an_outdated_index_is_passed_over_until_it_is_refreshed(spark, warehouse
     assert len(warehouse.table(search_index.POSTINGS).writes()) == 2
 
 
+def _home(row: int, remark: str = "plain", **columns: object) -> dict:
+    return listing(row, f"k{row}", {"ListPrice": str(row), "Remarks": f"{remark} lot"}, **columns)
+
+
+def _assert_mirrors(warehouse: Warehouse, *words: str) -> None:
+    """The search table and a hunt for the words give what the listings themselves do."""
+    listings, terms = warehouse.table("listings").read(), {word: Term(word) for word in words}
+    searched, parsed = search_index.listings_to_search(warehouse), with_search_fields(listings, *SEARCH_FIELDS)
+    assert Counter(searched.collect()) == Counter(parsed.select(*searched.columns).collect())
+    assert "price" in searched.columns
+    found = values(search_index.hunt(warehouse, terms), "id", *terms)
+    assert found and found == values(finders.search_documents(listings, terms), "id", *terms)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_refresh_indexes_only_the_rows_that_changed(spark, warehouse_of, request, large):
+    if large:
+        request.getfixturevalue("large_table_plans")
+    steady = [_home(row) for row in range(10, 300)]
+    warehouse = warehouse_of(listings=[*steady, _home(1, "old"), _home(2, "old"), *[_home(3)] * 2, _home(4, city="x")])
+    search_index.refresh_postings(warehouse)
+    before = set(values(warehouse.table(search_index.SEARCH_TABLE).read(), "id", "row_no"))
+
+    changed = [_home(1, "edited"), _home(3), _home(4, postalcode="x"), _home(5, "old")]
+    warehouse.table("listings").replace(frame(spark, "listings", steady + changed))
+    search_index.refresh_postings(warehouse)
+    renumbered = set(values(warehouse.table(search_index.SEARCH_TABLE).read(), "id", "row_no")) - before
+    assert sorted(row for row, _ in renumbered) == [1, 3, 4, 5]
+    added = warehouse.table(search_index.POSTINGS).written("listings-1")
+    assert values(candidate_rows(added, ["lot"], "row"), "row") == sorted(number for _, number in renumbered)
+    _assert_mirrors(warehouse, "old", "edited")
+
+
+def test_postings_catch_up_on_missed_refreshes_even_where_numbers_were_reused(spark, warehouse_of):
+    steady = [_home(row) for row in range(20)]
+    warehouse = warehouse_of(listings=[*steady, _home(90, "old")])
+    search_index.refresh_postings(warehouse)
+    for others in ([], [_home(91, "first")], [_home(91, "first"), _home(92, "second")]):
+        warehouse.table("listings").replace(frame(spark, "listings", steady + others))
+        search_index.refresh_search_table(warehouse)
+    search_index.refresh_postings(warehouse)
+    assert [write.mode for write in warehouse.table(search_index.POSTINGS).writes()] == ["replace", "append"]
+    _assert_mirrors(warehouse, "old", "first", "second")
+
+
+def test_the_tables_start_afresh_after_many_refreshes_or_a_large_change(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(search_index, "REBUILD_EVERY", 2)
+    warehouse = warehouse_of(listings=[_home(row, "old" if row == 0 else "plain") for row in range(20)])
+    search_index.refresh_postings(warehouse)
+    left_behind = []
+    for edited in (1, 2, 15):
+        rows = [_home(row, "edited" if row < edited else "plain") for row in range(20)]
+        warehouse.table("listings").replace(frame(spark, "listings", rows))
+        left_behind.append(candidate_rows(search_index.refresh_postings(warehouse), ["old"], "row").count())
+    modes = [write.mode for write in warehouse.table(search_index.POSTINGS).writes()]
+    assert modes == ["replace", "append", "replace", "replace"] and left_behind == [1, 0, 0]
+    _assert_mirrors(warehouse, "old", "edited")
+
+
+def test_a_price_filter_still_reaches_the_scan_after_a_refresh(spark, warehouse_of, small_row_groups, large_table_plans):
+    warehouse = warehouse_of(listings=[_home(row) for row in range(1, ROWS) if row % 10])
+    search_index.refresh_search_table(warehouse)
+    warehouse.table("listings").append(frame(spark, "listings", [_home(row) for row in range(10, ROWS, 10)]))
+    assert set(values(search_index.refresh_search_table(warehouse), "since_version")) == {0, 1}
+    page = search.search_priced(search_index.listings_to_search(warehouse), min_price=1_000, max_price=1_019)
+    assert values(page, "id") == list(range(1_000, 1_020))
+    assert scanned_rows(page, warehouse.table(search_index.SEARCH_TABLE)) <= 500
+
+
 def test_the_postings_miss_no_row_for_terms_of_any_length(spark):
     random, signs = Random(0), "aB?% \néÉİıiſS\N{KELVIN SIGN}k😀"
     texts = ["", None, *("".join(random.choices(signs, k=random.randint(1, 60))) for _ in range(300))]
