@@ -475,9 +475,27 @@ SIX_STORED_LISTINGS = Example(
     },
 )
 
+A_FEW_EDITS = Example(
+    {
+        "listings": [listing(row, f"k{row}", {"City": "Tarnwood" if row < 3 else "Elm"}) for row in range(1, 21)],
+        "api_requests": [
+            request(1, "listing_put", {"ListingKey": "k1", "City": "Elm"}),
+            request(2, "listing_put", {"ListingKey": "k5", "StreetName": "Quillon Street"}),
+            request(3, "listing_put", {"ListingKey": "own-1", "City": "tarnwood"}),
+        ],
+    },
+    {
+        "refreshed_document_search": [
+            "id listing_key has_street has_word",
+            *[(2, "k2", False, True), (5, "k5", True, False), (None, "own-1", False, True)],
+        ]
+    },
+)
+
 EXAMPLES = [
     SIX_LISTINGS,
     SIX_STORED_LISTINGS,
+    A_FEW_EDITS,
     A_LONG_PAGE,
     TWO_DROPS,
     THREE_SNAPSHOTS,
