@@ -83,9 +83,10 @@ def full_load(warehouse: Warehouse, source: FeedSource, force: bool = False) ->
         raise NoFeedError("No feed file has any content.")
 
     origins, sources = warehouse.table(LOADED_FROM), rows.where(keyed).select("listing_key", "file_name")
+    incoming = rows.where(keyed).drop("copies", "file_name")
     written, _ = concurrently(
         warehouse.spark,
-        lambda: table.replace(upsert_listings(current, rows.where(keyed).drop("copies", "file_name"))),
+        lambda: table.ranged_like(current, incoming).replace(upsert_listings(current, incoming)),
         lambda: origins.replace(replace_keys(origins.read(like=sources), sources.select("listing_key"), sources)),
     )
     log.info("Loaded %d listings; dropped %d keyless and %d repeated records.", keys, total - with_key, with_key - keys)
@@ -120,4 +121,5 @@ def reconcile_listings(
         loaded_from = warehouse.table(LOADED_FROM).read(like=records.select("listing_key", "file_name"))
         spared = unaccounted_keys(current, loaded_from, files, records).withColumn("change", F.lit(VANISHED))
         changes = changes.join(spared, ["listing_key", "change"], "left_anti")
-    return table.replace(apply_change_set(current, snapshot, materialize(changes, "changes")))
+    reconciled = apply_change_set(current, snapshot, materialize(changes, "changes"))
+    return table.ranged_like(current, snapshot).replace(reconciled)

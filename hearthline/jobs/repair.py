@@ -14,7 +14,7 @@ from hearthline.listings.duplicates import check_unique, dedup_latest, dedup_lat
 from hearthline.operators.rows import stacked
 from hearthline.session import concurrently
 from hearthline.sources.scratch import materialize, temporary_scratch
-from hearthline.sources.warehouse import Warehouse
+from hearthline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,18 +47,23 @@ def _report(kept: DataFrame, before: tuple[int, int, int]) -> RepairReport:
     return report
 
 
+def _rewrite(table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a table by rows that have no new keys, so that its own keys can give the ranges of the files."""
+    return table.ranged_like(table.read()).replace(rows)
+
+
 def keep_newest(warehouse: Warehouse) -> RepairReport:
     """Keep one newest row per key, then check the written table and raise DuplicateKeyError if a key still repeats."""
     table = warehouse.table("listings")
     before = _assess(table.read())
-    return _report(check_unique(table.replace(dedup_latest(table.read()))), before)
+    return _report(check_unique(_rewrite(table, dedup_latest(table.read()))), before)
 
 
 def keep_last_inserted(warehouse: Warehouse) -> RepairReport:
     """Keep the row with the highest id per key."""
     table = warehouse.table("listings")
     before = _assess(table.read())
-    return _report(table.replace(dedup_max_id(table.read())), before)
+    return _report(_rewrite(table, dedup_max_id(table.read())), before)
 
 
 def prune_superseded(warehouse: Warehouse, dry_run: bool = False) -> RepairReport:
@@ -66,13 +71,13 @@ def prune_superseded(warehouse: Warehouse, dry_run: bool = False) -> RepairRepor
     table = warehouse.table("listings")
     before = _assess(table.read())
     survivors = dedup_latest_with_ties(table.read())
-    return _report(survivors if dry_run else table.replace(survivors), before)
+    return _report(survivors if dry_run else _rewrite(table, survivors), before)
 
 
 def backfill_columns(warehouse: Warehouse) -> DataFrame:
     """Rebuild the promoted columns from the documents, which stay as they are, like `updated_at`."""
     table = warehouse.table("listings")
-    return table.replace(promote_fields(table.read()))
+    return _rewrite(table, promote_fields(table.read()))
 
 
 def clear_orphans(warehouse: Warehouse) -> DataFrame:

@@ -50,9 +50,10 @@ def replay_day(warehouse: Warehouse, source: FeedSource, requests: DataFrame) ->
         lambda: materialize(hand_entered(requests), "documents"),
     )
     timeline = build_timeline(records, documents)
+    keys = records.select("listing_key").union(documents.select("listing_key")).distinct()
     written = concurrently(
         spark,
-        lambda: listings.replace(final_listings(current, timeline), label),
+        lambda: listings.ranged_like(current, keys).replace(final_listings(current, timeline), label),
         lambda: warehouse.table(ANSWERS).append(answer_fetches(current, timeline, requests), label),
     )
     ledger.replace(record_files(hashes, states), label)

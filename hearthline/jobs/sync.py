@@ -92,9 +92,15 @@ def write_listings(warehouse: Warehouse, changes: FeedChanges, label: str | None
     Write the ledger only afterwards, so that a run that stops in between never hides a file from the next one.
     """
     table = warehouse.table("listings")
+    current = table.read(before=label)
     if changes.versions.isEmpty():
-        return apply_changes(table.read(before=label), None)
-    return table.replace(apply_changes(table.read(before=label), changes, replay), label)
+        return apply_changes(current, None)
+    synced, target = concurrently(
+        warehouse.spark,
+        lambda: apply_changes(current, changes, replay),
+        lambda: table.ranged_like(current, changes.keys),
+    )
+    return target.replace(synced, label)
 
 
 def log_downloads(warehouse: Warehouse, states: DataFrame, label: str | None) -> DataFrame:

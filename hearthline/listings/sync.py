@@ -42,6 +42,7 @@ class FeedChanges(NamedTuple):
 
     last_records: DataFrame  # The last record of each key, with the time at which its file was `replaced_at`.
     versions: DataFrame  # The downloads that have keyed records, and so retire what they lack.
+    keys: DataFrame  # The key of each of the last records, from a stored table.
 
 
 def sync_records(files: DataFrame) -> DataFrame:
@@ -67,7 +68,9 @@ def changes_from(records: DataFrame, states: DataFrame) -> tuple[FeedChanges, Da
     last = last_per_key(narrow, ["listing_key", "landed_at"], feed_order())
     final = F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("listing_key"))
     supplies = materialize(last.withColumn("final", final), "supplies")
-    return FeedChanges(records.join(supplies.where("final").select(*place, "replaced_at"), place), versions), supplies
+    finals = supplies.where("final")
+    last_records = records.join(finals.select(*place, "replaced_at"), place)
+    return FeedChanges(last_records, versions, finals.select("listing_key")), supplies
 
 
 def _incoming(changes: FeedChanges) -> DataFrame:

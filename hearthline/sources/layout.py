@@ -2,12 +2,22 @@
 
 Sorted rows give every file, row group and page a narrow range of values, which Parquet records and Spark compares with
 a filter. A Bloom filter lets it skip also the row groups whose range spans a wanted value that they do not hold.
+
+Left to itself, Spark finds the files' ranges by computing all rows, with all their columns, once more. A job that knows
+the keys which it is about to write spares that pass by having the ranges cut from those keys alone.
 """
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from hearthline.functions.ordering import count_leading
+from hearthline.session import shuffle_partitions
 
 # What a reader must take to get one row: the index of a row group, and one page of each column.
 ROW_GROUP_BYTES = 16 * 2**20
@@ -16,6 +26,36 @@ PAGE_ROWS = 2_000
 # A row group is read if any wanted value passes its Bloom filter, and thousands may be wanted at once.
 BLOOM_ERROR_RATE = 1e-6
 
+# There is a range for each shuffle partition, as long as each gets about this many rows.
+MIN_RANGE_ROWS = 5_000
+SAMPLES_PER_RANGE = 100
+
+
+class Ranges(NamedTuple):
+    """Consecutive ranges of a sort order. They cover all possible keys, so they decide only how even the files are."""
+
+    count: int = 1
+    starts: str = "[]"  # The first key of each range after the first, as a JSON array of objects.
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Self:
+        """Ranges that share the rows of `keys` evenly. The sample's size follows the ranges, and not the data."""
+        total = keys.count()
+        count = min(shuffle_partitions(keys.sparkSession), math.ceil(total / MIN_RANGE_ROWS))
+        if count <= 1:
+            return cls()
+        drawn = keys.sample(min(1.0, count * SAMPLES_PER_RANGE / total), seed=0)
+        sample = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+        starts = f"transform(sequence(1L, {count - 1}), n -> get(sample, int(n * size(sample) div {count})))"
+        return cls(count, sample.select(F.to_json(F.expr(starts))).first()[0])
+
+    def dealt(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The rows with one partition for each range."""
+        kind = rows.select(*order).schema.toNullable()
+        starts = F.sort_array(F.array_compact(F.from_json(F.lit(self.starts), ArrayType(kind))))
+        key = F.struct(*order).cast(kind)
+        return rows.repartitionById(self.count, count_leading(starts, self.count - 1, lambda start: start <= key))
+
 
 class Layout(NamedTuple):
     """A sort order, and the columns that get Bloom filters.
@@ -27,10 +67,22 @@ class Layout(NamedTuple):
     order: Sequence[str]
     bloom: Sequence[str] = ()
     ranged: bool = True
+    ranges: Ranges | None = None
+
+    def ranged_like(self, *tables: DataFrame) -> Self:
+        """This layout with ranges that suit the rows of some stored tables together. Only their keys are read.
+
+        A table may lack the later columns of the order, as new rows do that have no ids yet.
+        """
+        parts = (table.select(*(name for name in self.order if name in table.columns)) for table in tables)
+        keys = reduce(lambda some, others: some.unionByName(others, allowMissingColumns=True), parts)
+        return self._replace(ranges=Ranges.of(keys))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the partitions and the order in which they are written."""
-        return (rows.repartitionByRange(*self.order) if self.ranged else rows).sortWithinPartitions(*self.order)
+        if self.ranged:
+            rows = self.ranges.dealt(rows, self.order) if self.ranges else rows.repartitionByRange(*self.order)
+        return rows.sortWithinPartitions(*self.order)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer for the rows."""

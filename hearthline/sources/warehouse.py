@@ -9,6 +9,7 @@ and a job may read the table that it is replacing. Nothing is ever deleted. A ta
 """
 
 from collections.abc import Collection
+from copy import copy
 from itertools import takewhile
 from typing import NamedTuple, Self
 
@@ -100,6 +101,12 @@ class Table:
             return self._scan(writes)
         raise FileNotFoundError(f"The table at {self.path} has no write labelled {label}.")
 
+    def ranged_like(self, *tables: DataFrame) -> Self:
+        """This table, set to write rows with much the same keys as some stored tables without computing them twice."""
+        prepared = copy(self)
+        prepared.layout = self.layout and self.layout.ranged_like(*tables)
+        return prepared
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written.
 

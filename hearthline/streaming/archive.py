@@ -37,6 +37,12 @@ def _first_downloads(downloads: DataFrame) -> DataFrame:
     return first.select(*CONTENT, "file_id", "landed_at")
 
 
+def _supplied(records: DataFrame, last: DataFrame, versions: DataFrame) -> FeedChanges:
+    """The changes made by those of the records that a stored table names as the `last` of their keys."""
+    last_records = records.join(last.drop("listing_key"), [*_COPY, "record_no"])
+    return FeedChanges(last_records, versions, last.select("listing_key"))
+
+
 class FeedArchive:
     """The archive as a run sees it: what was there before the run's label, and what the run has added."""
 
@@ -47,8 +53,8 @@ class FeedArchive:
         self.index = self._contents.read(before=label, like=warehouse.spark.createDataFrame([], _ENTRY))
 
     def add(self, files: DataFrame, downloads: DataFrame) -> None:
-        """Parse and store those contents of the hashed downloads that the archive lacks. Unchanged files add none."""
-        copies = materialize(_first_downloads(downloads).join(self.index, CONTENT, "left_anti"), "downloads")
+        """Parse and store those contents of stored, hashed downloads that the archive lacks. Unchanged ones add none."""
+        copies = _first_downloads(downloads).join(self.index, CONTENT, "left_anti")
         parsed = keyed_records(chosen_files(files, copies))
         self._added = self._records.append(parsed.to(self._added.schema), self.label)
         sized = copies.join(self._added.groupBy(*DOWNLOAD).count(), DOWNLOAD, "left")
@@ -90,10 +96,10 @@ class FeedArchive:
 
         def last_supplies(keyed: DataFrame) -> DataFrame:
             supplies = salted_join(keyed, versions.drop("hash"), _COPY, "record_no", "inner")
-            return last_per_key(supplies, ["listing_key"], ["landed_at", *feed_order()]).drop("listing_key")
+            return materialize(last_per_key(supplies, ["listing_key"], ["landed_at", *feed_order()]), "supplies")
 
         if late is None:
-            return FeedChanges(records.join(last_supplies(records.drop("fields")), [*_COPY, "record_no"]), versions)
+            return _supplied(records, last_supplies(records.drop("fields")), versions)
 
         own = materialize(versions.join(late, "file_name", "left_semi"), "file-versions")
         copies = own.select(*_COPY).distinct()
@@ -101,5 +107,5 @@ class FeedArchive:
         keys = materialize(held.select("listing_key").distinct(), "affected-keys")
         affected, place = key_filter(keys), F.struct("copy_id", "record_no")
         keyed = salted_join(records.drop("fields").where(affected), keys, ["listing_key"], place, "left_semi")
-        last = materialize(last_supplies(keyed), "supplies")
-        return FeedChanges(self._scan(last).where(affected).join(last, [*_COPY, "record_no"]), own)
+        last = last_supplies(keyed)
+        return _supplied(self._scan(last).where(affected), last, own)

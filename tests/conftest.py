@@ -37,6 +37,7 @@ def _as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 5)
         patch.setattr(windows, "SINGLE_SLICE_ROWS", 0)
         patch.setattr(components, "MIN_EDGES_PER_TASK", 10)
+        patch.setattr(layout, "MIN_RANGE_ROWS", 1)
         yield
 
 

@@ -1,5 +1,6 @@
 """Written tables are laid out by key, and a fetch reads little more than the rows that it asks for."""
 
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -8,23 +9,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.crm.views import lookup_contacts
+from hearthline.jobs.load import full_load, reconcile_listings
+from hearthline.jobs.sync import sync_drops
 from hearthline.listings.search import fetch_listings, lookup_listings
 from hearthline.operators import fetch
 from hearthline.schemas import SCHEMAS
 from hearthline.sources.warehouse import Table, Warehouse
-from tests.support import frame, request, scanned_rows, session_settings, values
+from tests.support import feed_file, frame, listing, request, scanned_rows, session_settings, values
 
 ROWS, ROW_GROUP = 18_000, 100
 ODD_KEYS = ["", " 7", "O'Neil\\", "${spark.app.name}", "é😀"]
 
 
-@pytest.fixture(scope="module")
-def listings(spark, small_row_groups, tmp_path_factory) -> Table:
+@pytest.fixture(scope="module", params=["ranged by Spark", "ranged by the keys"])
+def listings(request, spark, small_row_groups, tmp_path_factory) -> Table:
     """Listings that are written in no order of their keys. A third of them share one key, and a few have odd ones."""
     row, table = F.col("id"), Warehouse(spark, str(tmp_path_factory.mktemp("laid-out"))).table("listings")
     odd = F.get(F.lit(ODD_KEYS), row.cast("int"))
     key = F.when(row < 9, odd).when(row % 3 == 0, "hot").otherwise(F.md5(row.cast("string")))
     rows = spark.range(ROWS).select("id", key.alias("listing_key"), F.lit("{}").alias("data"))
+    if request.param == "ranged by the keys":
+        table = table.ranged_like(rows)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         table.replace(rows.withColumn("updated_at", F.timestamp_seconds(-row)).to(SCHEMAS["listings"]))
     return table
@@ -34,6 +39,16 @@ def _keys(spark, ids: range):
     return spark.range(ids.start, ids.stop, ids.step).select(F.md5(F.col("id").cast("string")).alias("listing_key"))
 
 
+def _file_sizes(table: Table) -> list[int]:
+    """The rows in each file of the last write, after checking that all files together are in order."""
+    rows = duckdb.sql(f"""
+        SELECT filename, listing_key IS NOT NULL, coalesce(listing_key, ''), id
+        FROM read_parquet('{table.writes()[-1].path.removeprefix("file:")}/*.parquet', file_row_number = true)
+        ORDER BY filename, file_row_number""").fetchall()
+    assert all(before[1:] < after[1:] for before, after in pairwise(rows))
+    return list(Counter(file for file, *_ in rows).values())
+
+
 def test_files_and_row_groups_hold_ranges_of_their_own_and_share_a_hot_key(listings):
     groups = duckdb.sql(f"""
         SELECT stats_min_value, stats_max_value, file_name, bloom_filter_length
@@ -44,6 +59,39 @@ def test_files_and_row_groups_hold_ranges_of_their_own_and_share_a_hot_key(listi
     assert len({file for _, highest, file, _ in groups if highest == "hot"}) > 1
 
 
+def test_ranges_from_the_keys_compute_each_row_once_and_fill_the_files_evenly(spark, listings):
+    stored, table = listings.read(), Warehouse.scratch(spark).table("listings")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table.ranged_like(stored).replace(stored.mapInArrow(counted, stored.schema))
+    sizes = _file_sizes(table)
+    assert computed.value == sum(sizes) == ROWS
+    assert len(sizes) == 4 and max(sizes) < 1.4 * ROWS / 4
+
+
+@pytest.mark.parametrize("keys", [[], [None] * 9, ["same"] * 9, ODD_KEYS], ids=["none", "null", "equal", "odd"])
+def test_keys_unlike_the_rows_lose_no_row_and_keep_the_order(spark, large_table_plans, keys):
+    rows = [listing(number, key) for number, key in enumerate([*ODD_KEYS, None, "same", "zebra"] * 3)]
+    table = Warehouse.scratch(spark).table("listings")
+    unlike = frame(spark, "listings", [listing(1, key) for key in keys])
+    table.ranged_like(unlike, unlike.select("listing_key")).replace(frame(spark, "listings", rows))
+    assert sum(_file_sizes(table)) == len(rows)
+
+
+@pytest.mark.parametrize("job", [full_load, sync_drops, reconcile_listings])
+def test_jobs_spread_new_keys_that_all_lie_beyond_the_stored_ones(spark, warehouse_of, large_table_plans, job):
+    warehouse = warehouse_of(listings=[listing(number, f"MA{number}") for number in range(20)])
+    content = "\n".join(["LIST_NO|STATUS", *(f"new-{number}|ACT" for number in range(380))])
+    job(warehouse, frame(spark, "feed_files", [feed_file(1, 1, "sf", content)]))
+    sizes = _file_sizes(warehouse.table("listings"))
+    assert sum(sizes) == 400 and max(sizes) < 140
+
+
 @pytest.mark.parametrize("wanted", [1, 5, 25])
 def test_the_rows_read_follow_the_keys_asked_for(spark, listings, large_table_plans, wanted):
     ids = range(10, 10 + 3 * wanted, 3)
