@@ -10,14 +10,14 @@ Texts are tokenized once and never shuffled. Counting and weighing links needs o
 
 import re
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import accumulate, chain, compress
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
@@ -25,13 +25,13 @@ from tiktoken import Encoding
 from hearthline.llm.bpe import Encoder, Memo, unpacked
 from hearthline.llm.bpe_vocabulary import DEFAULT_PATTERN, cut_into_chunks, read_vocabulary, token_bytes
 from hearthline.llm.frames import (
-    digest,
     in_batches,
     lists,
     pieces,
     segment_sums,
     structs,
     text_or_empty,
+    unused_name,
     with_fields,
 )
 from hearthline.operators.joins import salted_join
@@ -40,7 +40,7 @@ from hearthline.sources.scratch import materialize
 # The sign that SentencePiece writes for a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# Up to this many distinct pairs of ids, at 17 bytes each, are sent to every task. More are joined.
+# Up to this many distinct pairs of ids, at 17 bytes each, are sent to every task. Rarer ones are joined.
 MAX_SHARED_PAIRS = 4_000_000
 
 _PLAIN_CHUNK = re.compile(rb"[\x00-\xc3]{1,256}")
@@ -216,40 +216,51 @@ def count_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     return split.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("id_b")))
 
 
-def _support_by_lookup(aligned: DataFrame, counts: DataFrame, widths: list[np.ndarray]) -> DataFrame:
+def _least_shared_count(counts: DataFrame, max_shared_pairs: int) -> int:
+    """The least power of two that at most so many counts reach, or 0 if all are that few. Collects up to 63 rows."""
+    levels = sorted(counts.groupBy(F.length(F.bin("count_sum"))).count().collect(), reverse=True)
+    reached = accumulate(pairs for _, pairs in levels)
+    return next((2**bits for (bits, _), pairs in zip(levels, reached) if pairs > max_shared_pairs), 0)
+
+
+def _add_shared_pairs(aligned: DataFrame, counts: DataFrame, widths: list[np.ndarray], others: str) -> DataFrame:
+    """Add the support by a bounded table of counts and, as the column `others`, the links' pairs that it lacks."""
     table = [column.to_numpy() for column in counts.toArrow().sort_by("pair").columns]
-    shared = aligned.sparkSession.sparkContext.broadcast([np.append(own, own.dtype.type(0)) for own in table])
+    ended = [np.append(table[0], -1), *(np.append(own, own.dtype.type(0)) for own in table[1:])]
+    shared = aligned.sparkSession.sparkContext.broadcast(ended)
 
     def support(rows: pa.StructArray) -> pa.Array:
         known, *values = shared.value
-        sums = np.zeros((len(values), len(rows)), np.int64)
+        sums, misses = np.zeros((len(values), len(rows)), np.int64), []
         for pairs, lengths in _links(*_tokens(rows, widths)):
             encoded = pc.dictionary_encode(pairs)
             distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             places = np.searchsorted(known[:-1], distinct)
-            sums += [segment_sums((own[places] * (known[places] == distinct))[codes], lengths) for own in values]
-        return structs(**dict(zip(_SUPPORT, sums)))
-
-    return with_fields(aligned, in_batches(support, F.struct(*_SIDES), "struct<n_best long, count_sum long>"))
-
-
-def _support_by_join(aligned: DataFrame, counts: DataFrame, widths: list[np.ndarray]) -> DataFrame:
-    def distinct_pairs(rows: pa.StructArray) -> pa.Array:
-        parts = [np.split(pairs, np.cumsum(lengths)[:-1]) for pairs, lengths in _links(*_tokens(rows, widths))]
-        pairs, uses = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in zip(*parts)))
-        return lists(structs(pair=np.concatenate(pairs), uses=np.concatenate(uses)), [*map(len, pairs)])
-
-    def total(name: str) -> Column:
-        return F.sum(F.col("uses") * F.col(name).cast("long")).alias(name)
-
-    columns = digest(*_SIDES).alias("text"), F.monotonically_increasing_id().alias("spread"), F.struct("*").alias("row")
-    rows = materialize(aligned.select(*columns), "aligned")
-    texts = rows.select("text", *(f"row.{name}" for name in _SIDES)).distinct()
-    pairs = in_batches(distinct_pairs, F.struct(*_SIDES), "array<struct<pair long, uses long>>")
-    found = salted_join(texts.select("text", F.inline(pairs)), counts, ["pair"], "text", "inner")
-    joined = salted_join(rows, found.groupBy("text").agg(*map(total, _SUPPORT)), ["text"], "spread")
-    result = F.col("row").withField("n_best", F.zeroifnull("n_best")).withField("count_sum", F.zeroifnull("count_sum"))
-    return joined.select(result.alias("row")).select("row.*")
+            found = known[places] == distinct
+            sums += [segment_sums((own[places] * found)[codes], lengths) for own in values]
+            missed = np.flatnonzero(~found[codes])
+            misses.append((pairs[missed], np.searchsorted(np.cumsum(lengths), missed, side="right")))
+        lacking, owners = map(np.concatenate, zip(*misses))
+        by_row = lists(lacking[owners.argsort(kind="stable")], np.bincount(owners, minlength=len(rows)))
+        return structs(**dict(zip(_SUPPORT, sums)), **{others: by_row})
+
+    returns = f"struct<n_best long, count_sum long, {others} array<long>>"
+    return with_fields(aligned, in_batches(support, F.struct(*_SIDES), returns))
+
+
+def _add_rare_pairs(supported: DataFrame, counts: DataFrame, others: str) -> DataFrame:
+    """Raise the support by the pairs in the column `others`, which goes. Only the rows that have any are shuffled."""
+    row = F.struct("*").dropFields(others).alias("row")
+    numbered = supported.select(F.monotonically_increasing_id().alias("number"), F.col(others).alias("pairs"), row)
+    rows, has_rare = materialize(numbered, "aligned", compact=True), F.size("pairs") > 0
+    links = rows.select("number", F.explode("pairs").alias("pair"))
+    found = salted_join(links, counts, ["pair"], "number", "inner", keys_like=links)
+    sums = found.groupBy("number").agg(*(F.sum(F.col(name).cast("long")).alias(name) for name in _SUPPORT))
+    raised = F.col("row")
+    for name in _SUPPORT:
+        raised = raised.withField(name, F.col("row")[name] + F.zeroifnull(name))
+    completed = rows.where(has_rare).join(sums, "number", "left").select(raised.alias("row"))
+    return rows.where(~has_rare).select("row").union(completed).select("row.*")
 
 
 def with_link_support(
@@ -257,10 +268,13 @@ def with_link_support(
 ) -> DataFrame:
     """Add how usual each row's links are by `count_links`: `n_best` have a best pair, and `count_sum` adds the counts.
 
-    A pair that `counts` lacks counts 0, and rows without tokens get zeros. `max_shared_pairs` changes the plan, never
-    a result: up to it nothing is shuffled.
+    A pair that `counts` lacks counts 0, and rows without tokens get zeros. `max_shared_pairs` changes the cost, never
+    a result: up to so many of the most frequent pairs are looked up within the scan. They hold most of the links, and
+    only the links of the others are joined.
     """
     coded = counts.selectExpr("bigint(id_a) << 32 | id_b AS pair", "best AS n_best", "count AS count_sum")
-    stored = materialize(coded, "link-counts")
-    support = _support_by_lookup if stored.count() <= max_shared_pairs else _support_by_join
-    return support(aligned, stored, pair.widths())
+    stored, others = materialize(coded, "link-counts"), unused_name(aligned, "other_pairs")
+    least = _least_shared_count(stored, max_shared_pairs)
+    frequent = F.col("count_sum") >= least
+    supported = _add_shared_pairs(aligned, stored.where(frequent), pair.widths(), others)
+    return _add_rare_pairs(supported, stored.where(~frequent), others) if least else supported.drop(others)

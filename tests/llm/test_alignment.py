@@ -2,6 +2,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hearthline.llm import queries
+from hearthline.llm import alignment, queries
 from hearthline.llm.alignment import Tokens, align_tokens, count_links, group_numbers, with_link_support
 from hearthline.sources.scratch import materialize
 from tests.llm.corpora import Row, documents, odd_rows, prose, unordered, with_clashing_columns
@@ -81,7 +82,7 @@ def test_one_group_may_span_a_hundred_thousand_staggered_tokens():
     assert not any(own.any() for own in group_numbers(a, b))
 
 
-@pytest.mark.parametrize("max_shared_pairs", [10**6, 0], ids=["shared counts", "joined counts"])
+@pytest.mark.parametrize("max_shared_pairs", [10**6, 200, 0], ids=["shared counts", "some of each", "joined counts"])
 def test_tricky_and_odd_rows_match_the_libraries(spark, large_table_plans, pair, max_shared_pairs):
     random = Random(3)
     texts = ["".join(random.choices(TRICKY, k=random.randint(1, 12))) for _ in range(1_500)]
@@ -93,6 +94,17 @@ def test_tricky_and_odd_rows_match_the_libraries(spark, large_table_plans, pair,
     assert unordered(values(result, "doc_id", *COUNTS, "groups")) == _by_the_libraries(rows)
 
 
+def test_only_the_links_of_rare_pairs_reach_the_join(spark, large_table_plans, pair):
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_folder("sf0.001"), "documents")]
+    docs = documents(spark, rows).selectExpr("*", "doc_id AS other_pairs", "doc_id AS number")
+    aligned = materialize(align_tokens(docs, pair), "aligned")
+    counts = materialize(count_links(aligned, pair), "counts")
+    with patch.object(alignment, "salted_join", wraps=alignment.salted_join) as join:
+        result = with_link_support(aligned, counts, pair, max_shared_pairs=counts.count() // 2)
+    assert 0 < join.call_args.args[0].count() < 0.1 * sum(values(aligned, "n_links"))
+    assert unordered(values(result, "other_pairs", *COUNTS, "groups")) == _by_the_libraries(rows)
+
+
 def test_the_ready_made_query_matches_the_libraries(spark):
     folder = data_folder("sf0.001")
     expected = _by_the_libraries([(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")])
