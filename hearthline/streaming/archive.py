@@ -53,7 +53,7 @@ class FeedArchive:
         self.index = self._contents.read(before=label, like=warehouse.spark.createDataFrame([], _ENTRY))
 
     def add(self, files: DataFrame, downloads: DataFrame) -> None:
-        """Parse and store those contents of stored, hashed downloads that the archive lacks. Unchanged ones add none."""
+        """Parse and keep the contents of stored, hashed downloads that the archive lacks. Unchanged ones add none."""
         copies = _first_downloads(downloads).join(self.index, CONTENT, "left_anti")
         parsed = keyed_records(chosen_files(files, copies))
         self._added = self._records.append(parsed.to(self._added.schema), self.label)
