@@ -9,7 +9,11 @@ from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from random import Random
+from string import ascii_letters
+from typing import NamedTuple
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +27,14 @@ from hearthline.sources.warehouse import Table
 MIDNIGHT = datetime(2025, 4, 14, tzinfo=UTC)
 
 
+class Shuffled(NamedTuple):
+    """The result of some work, and the rows and bytes that it shuffled."""
+
+    result: object
+    rows: int
+    size: int
+
+
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -129,6 +141,30 @@ def scanned_rows(result: DataFrame, table: Table) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
+def shuffled(spark: SparkSession, run: Callable[[], object]) -> Shuffled:
+    """Run something, and add up what the tasks of all its jobs write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = run()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    # A long session soon forgets its skipped stages, which wrote nothing.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [*map(inner.statusStore().lastStageAttempt, known)]
+    assert stages, "Nothing has run."
+    rows, size = sum(own.shuffleWriteRecords() for own in stages), sum(own.shuffleWriteBytes() for own in stages)
+    return Shuffled(result, rows, size)
+
+
+def noise(seed: object, length: int) -> str:
+    """Made-up text that hardly compresses, so that its share of a shuffle shows."""
+    return "".join(Random(str(seed)).choices(ascii_letters, k=length))
+
+
 def sql_of(query: Callable) -> str | None:
     """The statement that lies beside a ready-made query, if it has one."""
     module = f"{query.__module__}_sql"
