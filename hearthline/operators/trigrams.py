@@ -2,18 +2,20 @@
 
 A posting is (gram, word, bits): the rows that hold three characters, as a bitmap of 64 consecutive row numbers. Texts
 are folded to lower-case ASCII, so one table serves searches with and without regard to case. It never leaves out a
-row that holds the text, and the rows that it names must still be checked.
+row that holds the text, and the rows that it names must still be checked. Several postings may share a trigram and a
+word; their bits then count together.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.bitmaps import bit_of, members, word_of
+from hearthline.functions.bitmaps import members, word_of
 from hearthline.functions.text import any_of
 
 GRAM = 3
@@ -25,23 +27,90 @@ GRAMS_PER_TERM = 12
 CAPITALS = ascii_uppercase + "İıſ\N{KELVIN SIGN}"
 LETTERS = ascii_lowercase + "iisk"
 
-_BEYOND_ASCII, _STAND_IN = r"[^\x00-\x7f]", "?"
+# A task indexes about this many characters at a time, and hands over its postings whenever it has this many.
+PIECE_CHARACTERS = 2**20
+RUN_POSTINGS = 2**21
+
+_FOLDING = str.maketrans(CAPITALS, LETTERS)
+_BATCH_POSTINGS = 2**16
+
+# Part of a folded text, with the place of its row in its word.
+_Stretch = tuple[int, bytes]
+
+
+def _folded(text: str) -> bytes:
+    """The text in lower-case ASCII, with a question mark for any other character."""
+    return text.translate(_FOLDING).encode("ascii", "replace")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[_Stretch]]]:
+    """Gather the texts of neighboring rows of one word into pieces of bounded size. Long texts are cut with overlap."""
+    piece, own_word, size = [], None, 0
+    for batch in batches:
+        for word, place, text in zip(*(column.to_pylist() for column in batch.columns)):
+            # With the padding a trigram starts at every place, so shorter terms are found as the starts of trigrams.
+            padded = _folded(text.decode(errors="replace")) + b"?" * GRAM
+            for start in range(0, len(padded) - GRAM + 1, PIECE_CHARACTERS):
+                if piece and (word != own_word or size >= PIECE_CHARACTERS):
+                    yield own_word, piece
+                    piece, size = [], 0
+                stretch = padded[start : start + PIECE_CHARACTERS + GRAM - 1]
+                piece.append((place, stretch))
+                own_word, size = word, size + len(stretch)
+    if piece:
+        yield own_word, piece
+
+
+def _bitmaps(piece: list[_Stretch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a piece, as numbers, and the bits of the rows that hold each."""
+    places, texts = zip(*piece)
+    lengths, characters = [*map(len, texts)], np.frombuffer(b"".join(texts), np.uint8).astype(np.uint32)
+    keys = np.repeat(np.array(places, np.uint32), lengths)
+    for offset in range(GRAM):
+        keys[: len(keys) - offset] |= characters[offset:] << 8 * (GRAM - offset)
+    overhanging = np.cumsum(lengths)[:, None] - np.arange(1, GRAM)
+    keys = np.sort(np.delete(keys, overhanging.ravel()))
+    grams = keys >> 8
+    firsts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[firsts], np.bitwise_or.reduceat(np.int64(1) << (keys & 0xFF), firsts)
+
+
+def _sorted_run(parts: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+    grams, words, bits = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    letters = grams[order].astype(">u4").view(np.uint8).reshape(-1, 4)[:, -GRAM:].tobytes()
+    starts = np.arange(0, len(letters) + 1, GRAM, dtype=np.int32)
+    spelled = pa.StringArray.from_buffers(len(order), pa.py_buffer(starts), pa.py_buffer(letters))
+    return pa.table({"gram": spelled, "word": words[order], "bits": bits[order]}).to_batches(_BATCH_POSTINGS)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, held = [], 0
+    for word, piece in _pieces(batches):
+        grams, bits = _bitmaps(piece)
+        parts.append((grams, np.full(len(grams), word, np.int64), bits))
+        held += len(grams)
+        if held >= RUN_POSTINGS:
+            yield from _sorted_run(parts)
+            parts, held = [], 0
+    if parts:
+        yield from _sorted_run(parts)
 
 
 def trigram_postings(rows: DataFrame, text: str, number: str) -> DataFrame:
-    """The postings of a text column. The unique integers in `number` should be consecutive within each task."""
-    folded = F.regexp_replace(F.translate(text, CAPITALS, LETTERS), _BEYOND_ASCII, _STAND_IN)
-    # With the padding a trigram starts at every place, so shorter terms are found as the beginnings of trigrams.
-    padded = F.concat(folded, F.lit(_STAND_IN * GRAM)).cast("binary")
-    texts = rows.select(padded.alias("bytes"), word_of(F.col(number)).alias("word"), bit_of(F.col(number)).alias("bit"))
-    places = texts.withColumn("place", F.explode_outer(F.sequence(F.lit(1), F.length("bytes") - GRAM + 1)))
-    gram = F.substring("bytes", F.col("place"), GRAM).cast("string").alias("gram")
-    return places.groupBy(gram, "word").agg(F.bit_or("bit").alias("bits"))
+    """The postings of a text column. The unique integers in `number` should be consecutive within each task.
+
+    Nothing is shuffled. A task gives its postings in runs that are sorted by trigram, and holds one run at a time.
+    """
+    place = F.col(number).bitwiseAND(63).alias("place")
+    content = F.col(text).cast("binary").alias("text")
+    texts = rows.dropna(subset=[text, number]).select(word_of(F.col(number)).alias("word"), place, content)
+    return texts.mapInArrow(_runs, "gram string, word long, bits long")
 
 
 def _required(term: str) -> list[Column]:
     """Tests of `gram`, each of which some trigram of a text passes if the text holds the term."""
-    folded = re.sub(_BEYOND_ASCII, _STAND_IN, term.translate(str.maketrans(CAPITALS, LETTERS)))
+    folded = _folded(term).decode()
     if len(folded) < GRAM:
         return [F.col("gram").startswith(folded)]
     grams = list(dict.fromkeys(folded[start : start + GRAM] for start in range(len(folded) - GRAM + 1)))
