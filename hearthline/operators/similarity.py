@@ -1,28 +1,34 @@
-"""Find all pairs of texts within two edits of each other, without comparing all pairs.
+"""Find all pairs of texts within two edits of each other, with a bounded amount of work for each text.
 
-Texts meet only if they share a signature, and signatures are chosen so that no close pair can miss:
+In a block of ordinary size the texts simply meet, and a glance at their characters dismisses nearly all pairs. That is
+far cheaper than shuffling many rows for each text. In a crowded block texts meet only if they share a signature, and
+signatures are chosen so that no close pair can miss:
 
 * Segments. Cut the shorter text in three. Two edits leave one part intact and move it by at most two places.
-  This takes few signatures, but in a crowded block many texts share a part such as ' street'.
+  This takes few signatures, but very many texts may share a part such as ' street'.
 * Deletions. Two close texts become equal when at most two characters are deleted from each. Only near neighbors
   share these signatures, but their number grows with the square of the length.
 
-Deletions serve the texts of ordinary length in crowded blocks, and segments serve the rest.
+Deletions serve the texts of ordinary length in blocks where even a segment is crowded, and segments serve the rest.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.bitmaps import bit_of
 from hearthline.operators.joins import salted_join
+from hearthline.operators.rows import union_all
 from hearthline.session import shuffle_partitions
 from hearthline.sources.scratch import materialize
 
 MAX_DISTANCE = 2
-CROWDED_BLOCK = 32
 LONG_TEXT = 64
 
+# Meeting this many texts costs a text no more than its deletion signatures would.
+CROWDED_BLOCK = 4_096
+
 _PARTS = MAX_DISTANCE + 1
 
 # Where a text's own segments lie, and where a text that is `longer` may hold them: (longer, part, shift).
@@ -59,9 +65,36 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     return dealt.select("block", "item", F.explode_outer(variants).alias("signature"))
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+def _characters(text: str) -> Column:
+    """The set of a text's characters, folded into 64 bits. One edit changes at most two of them."""
+    none = F.lit(0).cast("long")
+    return F.aggregate(F.split(text, ""), none, lambda seen, character: seen.bitwiseOR(bit_of(F.ascii(character))))
+
+
+def _close_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """(block, a, b, distance) for the close items that agree in some columns. In a self-join each pair counts once."""
     # Spark's estimate of an exploded table is far too low to choose a broadcast by.
-    return left.hint("merge").join(right.withColumnRenamed("item", "other"), ["signature", "block"])
+    met = left.hint("merge").join(right.withColumnRenamed("item", "other"), on)
+    item, other = F.col("item"), F.col("other")
+    possible = F.bit_count(item["_characters"].bitwiseXOR(other["_characters"])) <= 2 * MAX_DISTANCE
+    if left is right:
+        possible &= item["_text"] < other["_text"]
+    distance = F.when(possible, F.levenshtein(item["_text"], other["_text"], MAX_DISTANCE)).alias("distance")
+    ends = F.least(item, other).alias("a"), F.greatest(item, other).alias("b")
+    return met.select("block", *ends, distance).where("distance > 0")
+
+
+def _by_signature(texts: DataFrame) -> DataFrame:
+    """The close pairs among the stored texts of crowded blocks."""
+    shared = _segment_signatures(texts, _OWN_SEGMENTS).groupBy("block", "signature").count()
+    fullest = materialize(shared.groupBy("block").agg(F.max("count").alias("count")), "blocks")
+    texts = salted_join(texts, fullest, ["block"], spread_by="item", how="inner")
+
+    crowded, on = F.col("count") > CROWDED_BLOCK, ["signature", "block"]
+    by_deletion = _deletion_signatures(texts.where(crowded & (F.length("text") <= LONG_TEXT + MAX_DISTANCE)))
+    by_segment = texts.where(~crowded | (F.length("text") > LONG_TEXT))
+    index, probes = (_segment_signatures(by_segment, segments) for segments in (_OWN_SEGMENTS, _PROBED_SEGMENTS))
+    return _close_pairs(index, probes, on).union(_close_pairs(by_deletion, by_deletion, on)).distinct()
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -71,20 +104,17 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     `a` and `b` with the other columns of each row; `a` has the lesser text.
     """
     payload = [name for name in rows.columns if name != text and name not in block]
-    items = materialize(rows.select(F.struct(*block).alias("block"), F.struct(text, *payload).alias("item")), "texts")
-    sizes = items.groupBy("block").count().where("count > 1")
-    texts = salted_join(items, sizes, ["block"], spread_by="item", how="inner").withColumn("text", F.col("item")[text])
+    item = F.struct(F.col(text).alias("_text"), _characters(text).alias("_characters"), *payload)
+    items = materialize(rows.select(F.struct(*block).alias("block"), item.alias("item")), "texts")
+    sizes = items.groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_BLOCK).select("block"), "blocks")
+    ordinary, others = (salted_join(items, crowded, ["block"], "item", how) for how in ("left_anti", "left_semi"))
 
-    crowded = F.col("count") > CROWDED_BLOCK
-    by_deletion = _deletion_signatures(texts.where(crowded & (F.length("text") <= LONG_TEXT + MAX_DISTANCE)))
-    by_segment = texts.where(~crowded | (F.length("text") > LONG_TEXT))
-    index, probes = (_segment_signatures(by_segment, segments) for segments in (_OWN_SEGMENTS, _PROBED_SEGMENTS))
+    found = [_close_pairs(ordinary, ordinary, ["block"])]
+    if not crowded.isEmpty():
+        found.append(_by_signature(materialize(others, "texts").withColumn("text", F.col("item._text"))))
 
-    candidates = _meet(index, probes).union(_meet(by_deletion, by_deletion).where("item < other"))
-    pairs = candidates.select(
-        "block.*",
-        F.least("item", "other").alias("a"),
-        F.greatest("item", "other").alias("b"),
-        F.levenshtein(F.col("item")[text], F.col("other")[text], MAX_DISTANCE).alias("distance"),
-    )
-    return pairs.where("distance > 0").distinct()
+    def row(end: str) -> Column:
+        return F.struct(F.col(end)["_text"].alias(text), *(F.col(end)[name].alias(name) for name in payload)).alias(end)
+
+    return union_all(found).select("block.*", row("a"), row("b"), "distance")
