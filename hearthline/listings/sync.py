@@ -8,7 +8,7 @@ A file without keyed records is more likely broken than sold out, so it does not
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.feeds.downloads import DOWNLOAD, download_order, feed_order
@@ -28,8 +28,9 @@ from hearthline.listings.changes import (
     update_listings,
 )
 from hearthline.listings.documents import FILE_SOURCE, SOLD_AT, Shape, to_listings, top_value
-from hearthline.operators.joins import salted_join
-from hearthline.operators.rows import last_per_key
+from hearthline.operators.fetch import narrowed_to, split_by_keys
+from hearthline.operators.joins import likely_matches, salted_join
+from hearthline.operators.rows import absent_from, last_per_key
 from hearthline.operators.windows import with_previous
 from hearthline.sources.scratch import materialize
 
@@ -69,7 +70,8 @@ def changes_from(records: DataFrame, states: DataFrame) -> tuple[FeedChanges, Da
     final = F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("listing_key"))
     supplies = materialize(last.withColumn("final", final), "supplies")
     finals = supplies.where("final")
-    last_records = records.join(finals.select(*place, "replaced_at"), place)
+    chosen = finals.select(*place, "replaced_at")
+    last_records = likely_matches(records, chosen, place).join(chosen, place)
     return FeedChanges(last_records, versions, finals.select("listing_key")), supplies
 
 
@@ -85,23 +87,32 @@ def apply_changes(current: DataFrame, changes: FeedChanges | None, replay: bool
     A stored row that was unsold gets `source_replaced_at`, the time of the first version of the file that it came from.
     Set `replay` if some of these files were applied before, out of order. A listing that one of them retired then
     gets the earlier time of a file that arrived late.
+
+    The join by key shuffles no stored document: each is either overwritten or passes the join by.
     """
     if changes is None:
         return current.withColumns({"source_replaced_at": F.lit(None).cast("timestamp"), "outcome": F.lit(UNTOUCHED)})
-    incoming, replaced_at = materialize(_incoming(changes), "incoming"), F.col("replaced_at")
+    incoming, replaced_at = materialize(_incoming(changes), "incoming", compact=True), F.col("replaced_at")
+    keys = incoming.select("listing_key")
 
     retirable = is_unsold()
     if replay:
         retirable |= holds(top_value(SOLD_AT) == utc_text(F.col("updated_at"))) & F.isnotnull("listing_key")
-    first_versions = changes.versions.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
-    sourced = current.withColumn("file_name", F.when(retirable, top_value(FILE_SOURCE)))
-    dated = salted_join(sourced, first_versions, ["file_name"], spread_by="id").drop("file_name")
-
-    noted = dated.withColumn("source_replaced_at", F.when(is_unsold(), replaced_at))
-    updated = update_listings(noted, incoming, stored=current)
-    vanished = (F.col("outcome") == UNTOUCHED) & (is_unsold() | (replaced_at < F.col("updated_at")))
-    stored = mark_sold(updated, F.when(vanished, replaced_at)).drop("replaced_at")
-    return stored.unionByName(new_listings(incoming, current), allowMissingColumns=True)
+    earliest = changes.versions.groupBy("file_name").agg(F.min("landed_at").alias("replaced_at"))
+    first_versions = materialize(earliest, "file-versions")
+
+    def dated(rows: DataFrame, data: Column) -> DataFrame:
+        sourced = rows.withColumns({"file_name": F.when(retirable, top_value(FILE_SOURCE)), "data": data})
+        met = salted_join(sourced, first_versions, ["file_name"], spread_by="id").drop("file_name")
+        return met.withColumn("source_replaced_at", F.when(is_unsold(), replaced_at))
+
+    supplied, others = split_by_keys(current, keys, spread_by="id")
+    overwritten = update_listings(dated(supplied, F.lit(None).cast("string")), incoming, stored=current)
+    vanished = is_unsold() | (replaced_at < F.col("updated_at"))
+    remaining = mark_sold(dated(others, F.col("data")), F.when(vanished, replaced_at))
+    stored = overwritten.where(F.col("outcome") == UPDATED).unionByName(remaining).drop("replaced_at")
+    unknown = narrowed_to(incoming, absent_from(keys, current, ["listing_key"]))
+    return stored.unionByName(new_listings(unknown, current), allowMissingColumns=True)
 
 
 def _key_events(synced: DataFrame, supplies: DataFrame) -> DataFrame:

@@ -52,3 +52,18 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, spread_by: Column | str) -
     """Exactly the rows of a table that have one of the keys. Hardly any other row is shuffled."""
     found = salted_join(narrowed_to(table, keys), keys.distinct(), keys.columns, spread_by, "left_semi")
     return found.select(*table.columns)
+
+
+def split_by_keys(table: DataFrame, keys: DataFrame, spread_by: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that probably have one of some stored keys, and exactly the rows that have none of them.
+
+    Keys are shuffled, but hardly any row. A few rows of the second part may be in the first too, so follow that up with
+    an exact join.
+    """
+    [(name, kind)] = table.select(*keys.columns).dtypes
+    keys = keys.select(F.col(name).try_cast(kind))
+    if is_small(keys):
+        return tuple(table.join(keys, name, how).select(*table.columns) for how in ("left_semi", "left_anti"))
+    suspected = F.isnotnull(name) & might_be_among(F.col(name), keys)
+    mistaken = materialize(table.where(suspected).select(name).subtract(keys), "keys")
+    return table.where(suspected), table.where(~suspected).union(rows_with_keys(table, mistaken, spread_by))

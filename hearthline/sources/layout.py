@@ -62,12 +62,14 @@ class Layout(NamedTuple):
 
     The order should end in a unique column, which spreads a frequent value over several files. If the layout is
     `ranged`, a shuffle gives each file a range of its own. Otherwise each task sorts just the rows that it has.
+    Without an order, rows are written as they come. A `compact` layout spends more time to take less space.
     """
 
     order: Sequence[str]
     bloom: Sequence[str] = ()
     ranged: bool = True
     ranges: Ranges | None = None
+    compact: bool = False
 
     def ranged_like(self, *tables: DataFrame) -> Self:
         """This layout with ranges that suit the rows of some stored tables together. Only their keys are read.
@@ -80,6 +82,8 @@ class Layout(NamedTuple):
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the partitions and the order in which they are written."""
+        if not self.order:
+            return rows
         if self.ranged:
             rows = self.ranges.dealt(rows, self.order) if self.ranges else rows.repartitionByRange(*self.order)
         return rows.sortWithinPartitions(*self.order)
@@ -91,6 +95,8 @@ class Layout(NamedTuple):
             "parquet.page.row.count.limit": PAGE_ROWS,
             "parquet.bloom.filter.adaptive.enabled": True,
         }
+        if self.compact:
+            options["compression"] = "zstd"
         for column in self.bloom:
             options[f"parquet.bloom.filter.enabled#{column}"] = True
             options[f"parquet.bloom.filter.fpp#{column}"] = BLOOM_ERROR_RATE

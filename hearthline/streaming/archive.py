@@ -14,7 +14,7 @@ from hearthline.feeds.ledger import PROCESSED
 from hearthline.feeds.records import keyed_records
 from hearthline.listings.sync import FeedChanges, file_versions
 from hearthline.operators.fetch import key_filter
-from hearthline.operators.joins import salted_join
+from hearthline.operators.joins import likely_matches, salted_join
 from hearthline.operators.rows import first_per_key, last_per_key
 from hearthline.sources.layout import Layout
 from hearthline.sources.scratch import materialize
@@ -26,7 +26,7 @@ RECORDS, CONTENTS = "synced_records", "synced_contents"
 CONTENT = ["file_name", "hash"]
 _COPY = ["file_name", "copy_id"]
 
-_LAYOUT = Layout(["file_id", "record_no"], bloom=["listing_key"], ranged=False)
+_LAYOUT = Layout(["file_id", "record_no"], bloom=["listing_key"], ranged=False, compact=True)
 _RECORD = "file_name string, file_id long, record_no long, listing_key string, fields map<string, string>"
 _ENTRY = "file_name string, hash string, copy_id long, records long, batch string"
 
@@ -39,7 +39,8 @@ def _first_downloads(downloads: DataFrame) -> DataFrame:
 
 def _supplied(records: DataFrame, last: DataFrame, versions: DataFrame) -> FeedChanges:
     """The changes made by those of the records that a stored table names as the `last` of their keys."""
-    last_records = records.join(last.drop("listing_key"), [*_COPY, "record_no"])
+    chosen, place = last.drop("listing_key"), [*_COPY, "record_no"]
+    last_records = likely_matches(records, chosen, place).join(chosen, place)
     return FeedChanges(last_records, versions, last.select("listing_key"))
 
 

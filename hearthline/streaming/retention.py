@@ -24,6 +24,7 @@ from hearthline.listings.sync import apply_changes
 from hearthline.operators.rows import replace_keys, union_all
 from hearthline.schemas import SCHEMAS
 from hearthline.session import concurrently
+from hearthline.sources.layout import Layout
 from hearthline.sources.scratch import materialize, temporary_scratch
 from hearthline.sources.warehouse import Warehouse
 from hearthline.streaming.archive import RECORDS, FeedArchive
@@ -36,6 +37,7 @@ STREAM = "feed-sync"
 BASELINE, CUTOFFS, REMOVED, TOO_LATE = "baseline_listings", "archive_cutoffs", "removed_downloads", "too_late_downloads"
 
 _LABEL = "cleanup-"
+_BASELINE_LAYOUT = Layout([], compact=True)
 _LOGGED = (
     "file_id long, landed_at timestamp, file_name string, feed_type string, hash string, file_path string,"
     " state string, landed_micros long"
@@ -79,7 +81,7 @@ def begin_baseline(warehouse: Warehouse, label: str) -> None:
     """Keep the listings from which the first batch starts, unless they are the data folder's, which stay anyway."""
     listings, logged = warehouse.table("listings"), warehouse.table(DOWNLOAD_LOG).labels()
     if not any(own.startswith(STREAM) for own in logged) and set(listings.labels()) - {label}:
-        warehouse.table(BASELINE).replace(listings.read(before=label), label)
+        warehouse.table(BASELINE, _BASELINE_LAYOUT).replace(listings.read(before=label), label)
 
 
 def resynced_listings(warehouse: Warehouse) -> DataFrame:
@@ -112,10 +114,11 @@ def _clean_up(warehouse: Warehouse, cutoff: int) -> DataFrame:
     # A late file may have changed the state of a download since that was logged.
     old = logged.where(is_old).drop("state", "landed_micros")
     states = materialize(download_states(old, ledger), "download-states")
+    baseline = warehouse.table(BASELINE, _BASELINE_LAYOUT)
     removed, *_ = concurrently(
         spark,
         lambda: warehouse.table(REMOVED).append(archive.with_record_counts(states), label),
-        lambda: warehouse.table(BASELINE).replace(apply_changes(listings, archive.changes(states)), label),
+        lambda: baseline.replace(apply_changes(listings, archive.changes(states)), label),
         lambda: warehouse.table(FIRST_LEDGER).replace(record_files(ledger, states), label),
         lambda: archive.keep_only(logged.where(~is_old)),
     )
