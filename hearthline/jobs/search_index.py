@@ -99,7 +99,8 @@ def refresh_postings(warehouse: Warehouse) -> DataFrame:
     Rows are indexed by the version that they came with, so postings that have missed some refreshes catch up at once.
     """
     rows, version = refresh_search_table(warehouse), _version(warehouse)
-    table = warehouse.table(POSTINGS, Layout(["gram", "word"]))
+    # Postings come in long sorted runs, in each of which a scan skips to the pages of its trigrams.
+    table = warehouse.table(POSTINGS, Layout([]))
     if version not in table.labels():
         last = _last_version(table)
         covered = F.col(_SINCE) <= _number(last) if last else F.lit(False)

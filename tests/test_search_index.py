@@ -11,12 +11,13 @@ from hearthline.listings import finders, search
 from hearthline.listings.finders import Term
 from hearthline.listings.search import Criteria
 from hearthline.listings.search_fields import SEARCH_FIELDS, with_search_fields
+from hearthline.operators import trigrams
 from hearthline.operators.rows import stacked
 from hearthline.operators.trigrams import candidate_rows, trigram_postings
 from hearthline.plans.site import FEATURED
 from hearthline.sources.scratch import materialize
 from hearthline.sources.warehouse import Warehouse
-from tests.support import frame, listing, scanned_rows, values, write_tables
+from tests.support import frame, listing, noise, scanned_rows, shuffled, values, write_tables
 
 ROWS = 4_000
 
@@ -162,3 +163,17 @@ def test_the_postings_miss_no_row_for_terms_of_any_length(spark):
         named = values(candidate_rows(postings, [piece], "id"), "id")
         assert matching and set(matching) <= set(named)
         assert len(piece) < 10 or len(named) == 1
+
+
+def test_postings_are_written_without_a_shuffle_and_skipped_in_every_run(
+    spark, warehouse_of, small_row_groups, monkeypatch
+):
+    monkeypatch.setattr(trigrams, "RUN_POSTINGS", 5_000)
+    warehouse = warehouse_of(listings=[_home(row, noise(row, 20) if row else "#42") for row in range(1_000)])
+    search_index.refresh_search_table(warehouse)
+    work = shuffled(spark, lambda: search_index.refresh_postings(warehouse))
+    postings = work.result.count()
+    assert work.rows == 0 and postings > 3 * trigrams.RUN_POSTINGS
+    named = candidate_rows(work.result, ["#42"], "row")
+    assert scanned_rows(named, warehouse.table(search_index.POSTINGS)) < 0.1 * postings
+    _assert_mirrors(warehouse, "#42", noise(999, 20))
