@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.feeds.downloads import DOWNLOAD
 from hearthline.feeds.ledger import changed_files, download_states, hashed, record_files
 from hearthline.listings.changes import hand_entered
-from hearthline.listings.replay import answer_fetches, build_timeline, final_listings
-from hearthline.listings.sync import sync_records
+from hearthline.listings.replay import answer_fetches, build_timeline, final_listings, priced_records
 from hearthline.session import concurrently
 from hearthline.sources.folders import FeedSource, feed_files_from
 from hearthline.sources.scratch import materialize, temporary_scratch
@@ -46,7 +45,7 @@ def replay_day(warehouse: Warehouse, source: FeedSource, requests: DataFrame) ->
     states = materialize(download_states(hashed(files), hashes), "download-states")
     records, documents = concurrently(
         spark,
-        lambda: materialize(sync_records(changed_files(files, states)), "records"),
+        lambda: materialize(priced_records(changed_files(files, states)), "records"),
         lambda: materialize(hand_entered(requests), "documents"),
     )
     timeline = build_timeline(records, documents)

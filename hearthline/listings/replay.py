@@ -6,6 +6,7 @@ So the state of a key at any moment follows from its last write, its last record
 between the two. Before its first write, each stored row of a key is retired by the first version of its own file.
 
 Fetches are merged into these histories by as-of joins, so no key is too busy: nothing pairs its fetches and writes.
+Only the keys that a request names have their writes put in order. For all others one aggregation gives the final state.
 """
 
 from typing import NamedTuple
@@ -19,9 +20,9 @@ from hearthline.functions.status import SOLD
 from hearthline.functions.text import holds
 from hearthline.listings.changes import SYNCED_COLUMNS, is_unsold, mark_sold, new_listings, requests_with_keys
 from hearthline.listings.documents import FILE_SOURCE, Shape, read_keys, to_listings, top, top_value
-from hearthline.listings.sync import VERSION
-from hearthline.operators.fetch import rows_with_keys
-from hearthline.operators.joins import salted_join
+from hearthline.listings.sync import VERSION, sync_records
+from hearthline.operators.fetch import rows_with_keys, split_by_keys
+from hearthline.operators.joins import might_be_among, salted_join
 from hearthline.operators.rows import last_per_key
 from hearthline.operators.windows import as_of_join, numbered, with_previous
 from hearthline.sources.scratch import materialize
@@ -32,7 +33,7 @@ FEED, PUT, RETIRED, STORED, NOT_FOUND = "feed", "put", "retired", "stored", "not
 # At equal times files take their turn before requests.
 _FILE_TURN, _REQUEST_TURN = 0, 1
 
-_KEY = ["listing_key"]
+_KEY, _PLACE = ["listing_key"], [*DOWNLOAD, "record_no"]
 _SHOWN_KEYS = {"doc_price": top("ListPrice"), "file_source": top(FILE_SOURCE)}
 
 
@@ -64,18 +65,21 @@ class Timeline(NamedTuple):
     writes: DataFrame  # (listing_key, moment, write, supply, sold_before). Each of the last three starts with a moment.
 
 
+def priced_records(files: DataFrame) -> DataFrame:
+    """The sync records of the files with their `list_price`, so that a timeline need not read their fields."""
+    return sync_records(files, "LIST_PRICE")
+
+
 def _supplies(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """The writes of the files: the last record of each key in each."""
-    price = F.col("fields")["LIST_PRICE"].alias("listprice")
-    narrow = records.select(*_KEY, *DOWNLOAD, "record_no", "listingstatus", price)
-    placed = salted_join(narrow, versions, DOWNLOAD, "record_no", "inner")
-    return last_per_key(placed, [*_KEY, *DOWNLOAD], ["record_no"]).select(
+    """The writes of the files. Of several records of a key in one file, that with the highest number counts."""
+    narrow = records.select(*_KEY, *_PLACE, "listingstatus", F.col("list_price").alias("listprice"))
+    return salted_join(narrow, versions, DOWNLOAD, "record_no", "inner").select(
         *_KEY,
         "moment",
         "retire",
         F.col("listprice").alias("doc_price"),
         F.col("file_name").alias("file_source"),
-        F.struct("moment", *DOWNLOAD, "record_no", "listprice", "listingstatus").alias("supply"),
+        F.struct("moment", *_PLACE, "listprice", "listingstatus").alias("supply"),
     )
 
 
@@ -89,26 +93,33 @@ def _puts(documents: DataFrame, versions: DataFrame) -> DataFrame:
     return followed.withColumn("retire", _mirrored(F.col("next"))).drop("back", "next")
 
 
+def _with_sold_before(puts: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Add to stored puts the moment at which their key was retired since its previous write, if it was.
+
+    Records need none, because they bring a status of their own.
+    """
+    own = last_per_key(rows_with_keys(supplies, puts.select(*_KEY), "moment"), [*_KEY, "moment"], ["supply.record_no"])
+    both = materialize(own.unionByName(puts, allowMissingColumns=True), "writes")
+    chained = with_previous(both, _KEY, ["moment"], "retire", "sold_before").where(F.isnull("supply"))
+    return chained.withColumn("sold_before", F.when(F.col("sold_before") < F.col("moment"), F.col("sold_before")))
+
+
 def build_timeline(records: DataFrame, documents: DataFrame) -> Timeline:
-    """Put stored sync records and hand-entered documents into one order."""
+    """Put stored priced records and hand-entered documents into one order."""
     downloads = numbered(materialize(records.select(*VERSION).distinct(), "downloads"), [], sync_order())
     moment = _moment(F.unix_micros("landed_at"), _FILE_TURN, F.col("position"))
     timed = downloads.select(*DOWNLOAD, moment.alias("moment"))
     backwards = [highest_first("moment.place")]
     versions = materialize(with_previous(timed, ["file_name"], backwards, "moment", "retire"), "file-versions")
 
-    both = _supplies(records, versions).unionByName(_puts(documents, versions), allowMissingColumns=True)
-    chained = with_previous(materialize(both, "writes"), _KEY, ["moment"], "retire", "previous_retire")
+    supplies = _supplies(records, versions)
+    puts = materialize(_with_sold_before(materialize(_puts(documents, versions), "writes"), supplies), "writes")
     by = F.when(F.isnull("supply"), PUT).otherwise(FEED).alias("written_by")
-    writes = chained.select(
-        *_KEY,
-        "moment",
-        F.struct("moment", by, "retire", *_SHOWN_KEYS).alias("write"),
-        "supply",
-        F.when(F.col("previous_retire") < F.col("moment"), F.col("previous_retire")).alias("sold_before"),
-    )
-    first_versions = versions.groupBy(F.col("file_name").alias("file_source")).agg(F.min("moment").alias("retire"))
-    return Timeline(records, documents, first_versions, materialize(writes, "writes"))
+    write = F.struct("moment", "supply.record_no", by, "retire", *_SHOWN_KEYS).alias("write")
+    both = supplies.unionByName(puts, allowMissingColumns=True)
+    earliest = versions.groupBy(F.col("file_name").alias("file_source")).agg(F.min("moment").alias("retire"))
+    first_versions = materialize(earliest, "file-versions")
+    return Timeline(records, documents, first_versions, both.select(*_KEY, "moment", write, "supply", "sold_before"))
 
 
 def _sold_since_supply() -> Column:
@@ -155,7 +166,7 @@ def answer_fetches(current: DataFrame, timeline: Timeline, requests: DataFrame)
     """Answer every listing_get request with the newest row of its key as the table stood at that moment."""
     moment = _moment(F.unix_micros("received_at"), _REQUEST_TURN, F.col("seq")).alias("moment")
     asked = materialize(requests_with_keys(requests, "listing_get").select("seq", *_KEY, moment), "fetches")
-    writes = rows_with_keys(timeline.writes, asked.select(*_KEY), "moment")
+    writes = materialize(rows_with_keys(timeline.writes, asked.select(*_KEY), "moment"), "writes")
     wanted = read_keys(rows_with_keys(current, asked.select(*_KEY), "id"), **_SHOWN_KEYS)
     narrow = wanted.select(*_KEY, "id", "updated_at", "listprice", "listingstatus", *_SHOWN_KEYS)
     dated = salted_join(narrow, timeline.first_versions, ["file_source"], "id")
@@ -190,35 +201,52 @@ def answer_fetches(current: DataFrame, timeline: Timeline, requests: DataFrame)
     )
 
 
-def _last_states(timeline: Timeline) -> DataFrame:
-    """Per written key: its first and last write, its last record as the row `fed`, and any later document."""
+def _last_writes(timeline: Timeline) -> DataFrame:
+    """Store, per written key, its first and last write, its last record and its last retirement before a write."""
     latest = (F.max(name).alias(name) for name in ("write", "supply", "sold_before"))
     first_write = F.min("moment").alias("first_write")
-    keys = materialize(timeline.writes.groupBy(*_KEY).agg(first_write, *latest), "written-keys")
-    place = [*DOWNLOAD, "record_no"]
-    last_records = timeline.records.join(keys.select(*(f"supply.{name}" for name in place)), place, "left_semi")
-    fed = to_listings(last_records, Shape.NESTED, F.col("landed_at"))
+    return materialize(timeline.writes.groupBy(*_KEY).agg(first_write, *latest), "written-keys")
+
+
+def _with_last_states(rows: DataFrame, keys: DataFrame, timeline: Timeline, current: DataFrame) -> DataFrame:
+    """The rows of written keys with their last writes, their last record as the row `fed`, and any later document.
+
+    The records come last, so that they are shuffled once, and hardly any that a later one has replaced.
+    """
     last_puts = keys.where(F.col("write.written_by") == PUT).select(F.col("write.moment.place").alias("seq"))
     entered = timeline.documents.join(last_puts, "seq", "left_semi").select(*_KEY, F.col("data").alias("entered"))
-    with_rows = keys.join(fed.select(*_KEY, F.struct(*SYNCED_COLUMNS, "data").alias("fed")), _KEY, "left")
-    return materialize(with_rows.join(entered, _KEY, "left"), "incoming")
+    matched = salted_join(rows, keys.join(entered, _KEY, "left"), _KEY, "id", "inner", keys_like=current)
+
+    last_place = F.struct(*(f"supply.{name}" for name in _PLACE)).alias("place")
+    placed = timeline.records.withColumn("place", F.struct(*_PLACE))
+    likely = placed.where(might_be_among(F.col("place"), keys.select(last_place)))
+    supplied = to_listings(likely, Shape.NESTED, F.col("landed_at"), "place")
+    fed = supplied.select("place", F.struct(*SYNCED_COLUMNS, "data").alias("fed"))
+    return salted_join(matched.select("*", last_place), fed, ["place"], "id")
 
 
 def final_listings(current: DataFrame, timeline: Timeline) -> DataFrame:
-    """The listings table at the end. Stored rows keep their ids, and created ones get unused ids."""
-    states, fed = _last_states(timeline), F.col("fed")
-    by_feed = F.when(F.col("first_write.turn") == _FILE_TURN, F.col("listing_key")).alias("listingid")
-    sourced = current.withColumn("file_source", F.when(is_unsold(), top_value(FILE_SOURCE)))
-    dated = salted_join(sourced, timeline.first_versions, ["file_source"], "id")
-    rows = dated.unionByName(new_listings(states.select(*_KEY, by_feed), current), allowMissingColumns=True)
+    """The listings table at the end. Stored rows keep their ids, and created ones get unused ids.
 
-    matched = salted_join(rows, states, _KEY, "id", keys_like=current)
+    The join by key shuffles no stored document: each is either overwritten or passes the join by.
+    """
+
+    def dated(rows: DataFrame, data: Column) -> DataFrame:
+        sourced = rows.withColumns({"file_source": F.when(is_unsold(), top_value(FILE_SOURCE)), "data": data})
+        return salted_join(sourced, timeline.first_versions, ["file_source"], "id")
+
+    keys, fed = _last_writes(timeline), F.col("fed")
+    reached, others = split_by_keys(current, keys.select(*_KEY), "id")
+    remaining = mark_sold(dated(others, F.col("data")), _time(F.col("retire")))
+
+    by_feed = F.when(F.col("first_write.turn") == _FILE_TURN, F.col("listing_key")).alias("listingid")
+    created = new_listings(keys.select(*_KEY, by_feed), current)
+    rows = dated(reached, F.lit(None).cast("string")).unionByName(created, allowMissingColumns=True)
     values = {name: F.nvl2(fed, fed[name], F.col(name)) for name in SYNCED_COLUMNS}
     values["listingstatus"] = F.when(_sold_since_supply(), SOLD).otherwise(values["listingstatus"])
-    values["data"] = F.coalesce("entered", fed["data"], "data")
-    values["updated_at"] = F.coalesce(_time(F.col("write.moment")), "updated_at")
-    # A row that its own file retires shows its sold marks only if no write replaces the document afterwards.
-    early = matched.withColumn("retire", _own_retirement())
-    written = early.withColumn("listingstatus", F.nvl2("retire", F.lit(SOLD), "listingstatus")).withColumns(values)
-    last_retirement = F.when(F.isnull("write"), F.col("retire")).when(is_unsold(), F.col("write.retire"))
-    return mark_sold(written, _time(last_retirement)).select(*current.columns)
+    values |= {"data": F.coalesce("entered", fed["data"]), "updated_at": _time(F.col("write.moment"))}
+    # A row that its own file retires before its first write keeps that status, but the write replaces its sold marks.
+    status = F.nvl2(_own_retirement(), F.lit(SOLD), "listingstatus")
+    written = _with_last_states(rows, keys, timeline, current).withColumn("listingstatus", status).withColumns(values)
+    settled = mark_sold(written, _time(F.when(is_unsold(), F.col("write.retire"))))
+    return settled.select(*current.columns).union(remaining.select(*current.columns))

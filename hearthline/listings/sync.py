@@ -46,10 +46,10 @@ class FeedChanges(NamedTuple):
     keys: DataFrame  # The key of each of the last records, from a stored table.
 
 
-def sync_records(files: DataFrame) -> DataFrame:
-    """The keyed records of the files, with the columns that a sync needs."""
-    status = F.col("status").alias("listingstatus")
-    return keyed_records(files, ["STATUS"]).select(*VERSION, "record_no", "listing_key", status, "fields")
+def sync_records(files: DataFrame, *picked: str) -> DataFrame:
+    """The keyed records of the files, with the columns that a sync needs and one for each `picked` field."""
+    status, records = F.col("status").alias("listingstatus"), keyed_records(files, ["STATUS", *picked])
+    return records.select(*VERSION, "record_no", "listing_key", status, "fields", *map(str.lower, picked))
 
 
 def file_versions(downloads: DataFrame, states: DataFrame) -> DataFrame:

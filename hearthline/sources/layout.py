@@ -47,12 +47,13 @@ class Ranges(NamedTuple):
         drawn = keys.sample(min(1.0, count * SAMPLES_PER_RANGE / total), seed=0)
         sample = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
         starts = f"transform(sequence(1L, {count - 1}), n -> get(sample, int(n * size(sample) div {count})))"
-        return cls(count, sample.select(F.to_json(F.expr(starts))).first()[0])
+        return cls(count, sample.select(F.to_json(F.array_compact(F.expr(starts)))).first()[0])
 
     def dealt(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The rows with one partition for each range."""
         kind = rows.select(*order).schema.toNullable()
-        starts = F.sort_array(F.array_compact(F.from_json(F.lit(self.starts), ArrayType(kind))))
+        # Spark folds this into a constant. With a lambda in it, as in array_compact, it would sort anew for every row.
+        starts = F.sort_array(F.from_json(F.lit(self.starts), ArrayType(kind)))
         key = F.struct(*order).cast(kind)
         return rows.repartitionById(self.count, count_leading(starts, self.count - 1, lambda start: start <= key))
 

@@ -14,6 +14,7 @@ from hearthline.jobs.sync import sync_drops
 from hearthline.listings.search import fetch_listings, lookup_listings
 from hearthline.operators import fetch
 from hearthline.schemas import SCHEMAS
+from hearthline.sources.layout import Ranges
 from hearthline.sources.warehouse import Table, Warehouse
 from tests.support import feed_file, frame, listing, request, scanned_rows, session_settings, values
 
@@ -127,3 +128,12 @@ def test_contacts_are_fetched_by_id_alike(spark, small_row_groups, large_table_p
     answers = lookup_contacts(frame(spark, "api_requests", asked), contacts.read())
     assert values(answers, "seq", "found") == list(enumerate([True, True, False, False]))
     assert scanned_rows(answers, contacts) <= 2 * ROW_GROUP
+
+
+def test_the_starts_of_the_ranges_are_not_sorted_anew_for_every_row(spark, large_table_plans, capsys):
+    rows = spark.range(2_000)
+    dealt = Ranges.of(rows).dealt(rows, ["id"])
+    dealt.explain("formatted")
+    assert "sort_array" not in capsys.readouterr().out
+    parts = [part for _, part in values(dealt.withColumn("part", F.spark_partition_id()), "id", "part")]
+    assert parts == sorted(parts) and set(parts) == {0, 1, 2, 3}

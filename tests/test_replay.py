@@ -16,8 +16,10 @@ from tests.support import (
     failing_write,
     feed_file,
     listing,
+    noise,
     request,
     rows_of,
+    shuffled,
     stored_rows,
     values,
     write_tables,
@@ -84,3 +86,23 @@ def test_a_busy_day_ends_as_it_does_step_by_step_also_after_a_stop(spark, tmp_pa
     assert_same_rows(rows_of(shown), [{name: row[name] for name in row.keys() - {"written_by"}} for row in table.rows])
     assert len(set(values(written, "id"))) == len(table.rows) and len(warehouse.table("listings").writes()) == 1
     assert dict(values(warehouse.table("file_ledger").read(), "file_name", "hash")) == table.hashes
+
+
+def test_only_the_documents_that_last_are_shuffled(spark, warehouse_of, large_table_plans):
+    keys, length = 100, 10_000
+
+    def snapshot(hour: int) -> dict:
+        records = (f"k{key}|{hour}|{noise((hour, key), length)}" for key in range(keys))
+        return feed_file(hour, hour, "sf", "\n".join(["LIST_NO|LIST_PRICE|REMARKS", "k1|9|repeated below", *records]))
+
+    warehouse = warehouse_of(
+        listings=[listing(key, f"k{key}", {"REMARKS": noise(key, length)}) for key in range(2 * keys)],
+        feed_files=[*map(snapshot, (1, 2, 3))],
+        api_requests=[request(150, "listing_get", {"ListingKey": "k1"})],
+    )
+    inputs = [warehouse.table(name).read() for name in ("feed_files", "api_requests")]
+    work = shuffled(spark, lambda: replay_day(warehouse, *inputs))
+    assert values(work.result.answers, "written_by", "listprice", "doc_price") == [("feed", "2", "2")]
+    assert values(work.result.listings, "listprice") == ["3"] * keys + [None] * keys
+    # Without broadcasts the three files move twice, and each final document once for a join and once to be sorted.
+    assert work.size < 10.5 * keys * length
